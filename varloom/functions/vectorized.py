@@ -20,6 +20,12 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows that have `counts` items each: every item's row, and its 0-based place in that row."""
+    rows = np.repeat(np.arange(len(counts)), counts)
+    return rows, np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
+
+
 def similar_sizes(sizes: np.ndarray, budget: int) -> Iterator[np.ndarray]:
     """Row numbers in groups of similar size, each holding about `budget` cells when padded."""
     classes = np.ceil(2 * np.log2(np.maximum(sizes, 1)))
