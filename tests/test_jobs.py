@@ -1,5 +1,7 @@
-"""Every job with an exact result, against its brute-force version."""
+"""The results of the jobs, against brute-force versions and against SQL."""
 
+import duckdb
+import numpy as np
 import pytest
 
 from tests.naive import alignments as naive_alignments
@@ -13,6 +15,8 @@ from tests.naive import studies as naive_studies
 from tests.naive import variants as naive_variants
 from tests.support import assert_same_rows
 from varloom.jobs.catalog import JOBS
+from varloom.jobs.sql import equivalent_sql, jobs_with_sql
+from varloom.schemas import TABLES
 
 MODULES = (naive_genome, naive_files, naive_reads, naive_alignments, naive_mapping_quality, naive_calling, naive_variants, naive_effects, naive_studies)
 BRUTE_FORCE = {name: getattr(module, name) for module in MODULES for name in JOBS if hasattr(module, name)}
@@ -24,3 +28,39 @@ def test_job_equals_brute_force(finished, project, name):
     expected = list(BRUTE_FORCE[name](project))
     assert expected
     assert_same_rows(finished(name).table, expected)
+
+
+@pytest.mark.parametrize("name", jobs_with_sql())
+def test_job_equals_its_sql(finished, project, name):
+    with duckdb.connect() as database:
+        for table in TABLES:
+            database.read_parquet(f"{project.folder}/{table}.parquet").create_view(table)
+        expected = database.sql(equivalent_sql(name))
+        assert expected.columns == finished(name).table.column_names
+        assert_same_rows(finished(name).table, [dict(zip(expected.columns, row)) for row in expected.fetchall()])
+
+
+def test_estimated_duplication_is_within_three_percent(finished, project):
+    expected, rows = naive_reads.fingerprints(project), finished("approx_read_duplication").rows
+    assert {row.sample_name: row.pair_count for row in rows} == {sample: len(own) for sample, own in expected.items()}
+    for row in rows:
+        assert row.distinct_pairs == pytest.approx(len(set(expected[row.sample_name])), rel=0.03, abs=2)
+        assert row.duplication_rate == pytest.approx(1 - row.distinct_pairs / row.pair_count)
+
+
+def test_population_frequencies_maximize_the_likelihood(finished, project):
+    def log_likelihood(triples, freq):
+        linear = 10 ** ((triples.min(axis=1, keepdims=True) - triples) / 10)
+        with np.errstate(divide="ignore"):
+            return np.log(linear @ np.array([(1 - freq) ** 2, 2 * freq * (1 - freq), freq**2])).sum(axis=0)
+
+    found = {(row.record_id, row.alt_index): row for row in finished("cohort_allele_frequencies").rows}
+    for allele in naive_variants.split_multiallelics(project):
+        row = found.pop((allele.record_id, allele.alt_index))
+        triples = np.array([g.pl for g in allele.genotypes if g.pl and len(set(g.pl)) > 1])
+        assert row.sample_count == len(triples)
+        if row.sample_count:
+            assert log_likelihood(triples, row.allele_freq) >= log_likelihood(triples, np.linspace(0, 1, 501)).max() - 1e-6
+        else:
+            assert row.allele_freq is None
+    assert not found

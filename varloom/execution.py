@@ -5,12 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.functions import exprs, named
 from varloom.storage import shared_folder
 
 BROADCAST_LIMIT_BYTES = 48 * 1024 * 1024
+ROWS_PER_SLICE = 250_000
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -25,22 +27,59 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure a stored or checkpointed frame and choose how joins should treat it.
+def checkpoint_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Checkpoint `df`, and compute SQL aggregates over it in the same pass.
+
+    A task that is retried may count twice, so use sums only as upper bounds or to tell none from some.
+    """
+    figures = Observation()
+    return checkpoint(df.observe(figures, *named(**aggregates))), figures.get
+
+
+def total_bytes(df: DataFrame) -> str:
+    """Aggregate: about how much memory the rows take."""
+    sizes = [f"{8 * len(df.columns)}L"]
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif "<" in kind:
+            sizes.append(f"2L * coalesce(octet_length(cast({name} AS string)), 0)")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
+
+
+def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
+    """Choose how joins treat a frame whose `total_bytes` are known.
 
     Within the limit it is broadcast. Beyond it, or where the session has turned broadcasts off,
     joins shuffle both sides and adaptive execution splits the keys that are hot.
     """
-    if not df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        if size <= BROADCAST_LIMIT_BYTES:
-            return F.broadcast(df)
-    return df.hint("merge")
+    return F.broadcast(df) if _can_broadcast(df.sparkSession, size) else df.hint("merge")
+
+
+def _can_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= BROADCAST_LIMIT_BYTES and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
     """Compute the smaller side of a join ahead of it, so that its true size decides the strategy."""
-    return broadcast_if_small(checkpoint(df))
+    rows, figures = checkpoint_measuring(df, size=total_bytes(df))
+    return broadcast_if_small(rows, figures["size"])
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], row_key: str) -> DataFrame:
+    """Join rows to the one row that sums up their group, whatever its `group_size`.
+
+    If the summaries are too many to broadcast, each large group is salted by `row_key` into as
+    many slices as it needs, and its summary is repeated for each.
+    """
+    groups, figures = checkpoint_measuring(groups, size=total_bytes(groups))
+    if _can_broadcast(rows.sparkSession, figures["size"]):
+        return rows.join(F.broadcast(groups), keys)
+    sliced = groups.withColumns(exprs(slices=f"ceil(group_size / {ROWS_PER_SLICE})"))
+    large = lookup_table(sliced.where("slices > 1").select(*keys, "slices"))
+    salted = rows.join(large, keys, "left").withColumns(exprs(salt=f"pmod(xxhash64({row_key}), coalesce(slices, 1))"))
+    repeated = sliced.withColumns(exprs(salt="explode(sequence(0, slices - 1))"))
+    return salted.drop("slices").join(repeated.drop("slices").hint("merge"), [*keys, "salt"]).drop("salt")
 
 
 def fan_out(df: DataFrame, *keys) -> DataFrame:
@@ -50,8 +89,9 @@ def fan_out(df: DataFrame, *keys) -> DataFrame:
     and would merge those that are about to grow a hundredfold.
     """
     spark = df.sparkSession
-    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(count, *keys)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    count = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(count, spark.sparkContext.defaultParallelism), *keys)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

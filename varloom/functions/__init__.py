@@ -17,3 +17,10 @@ def named(**expressions: str) -> list[Column]:
 def exprs(**expressions: str) -> dict[str, Column]:
     """Columns for `withColumns`, from `name="SQL expression"` pairs."""
     return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def bind(body: str, **values: str) -> str:
+    """SQL for `body` with local names, each computed once. A value may use the names before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

@@ -4,20 +4,22 @@ import re
 
 from varloom.functions.text import decimal_number
 
+NOT_LABELS = ("PASS", ".", "")
+
 
 def _entry(key: str) -> str:
     if not re.fullmatch(r"[\w.]+", key):
         raise ValueError(f"{key!r} is not an INFO key")
-    return rf"r'(?:\A|;){re.escape(key)}(?:=([^;]*))?(?=;|\z)'"
+    return rf"r';{re.escape(key)}(?:=([^;]*))?;'"
 
 
 def has_info(key: str, info: str = "info") -> str:
-    return f"({info} RLIKE {_entry(key)})"
+    return f"(concat(';', {info}, ';') RLIKE {_entry(key)})"
 
 
 def info_text(key: str, info: str = "info") -> str:
     """The value of a key's first entry; empty if the key is absent or a bare flag."""
-    return f"regexp_extract({info}, {_entry(key)}, 1)"
+    return f"regexp_extract(concat(';', {info}, ';'), {_entry(key)}, 1)"
 
 
 def info_number(key: str, info: str = "info") -> str:
@@ -38,7 +40,7 @@ def with_info(key: str, value: str, info: str = "info") -> str:
 
 def labels_of(filters: str = "filters") -> str:
     """The names in FILTER that mark a failure."""
-    return f"filter(split(coalesce({filters}, ''), ';'), name -> name NOT IN ('PASS', '.', ''))"
+    return f"array_except(split(coalesce({filters}, ''), ';'), array{NOT_LABELS})"
 
 
 def is_unlabelled(filters: str = "filters") -> str:

@@ -1,6 +1,6 @@
 """Base qualities, stored as characters with the code of the Phred value plus 33."""
 
-from varloom.functions.sequence import code_at, count_of
+from varloom.functions.sequence import count_of
 
 PHRED_OFFSET = 33
 
@@ -25,10 +25,5 @@ def leading_below(quals: str, quality: int) -> str:
 
 def trailing_below(quals: str, quality: int) -> str:
     """The length of the run of poor qualities at the end."""
-    return leading_below(f"reverse({quals})", quality)
-
-
-def window_is_good(codes: str, last: str, size: int, quality: int) -> str:
-    """Whether the `size` qualities that end at place `last` of a binary column average `quality` or more."""
-    total = " + ".join(code_at(codes, f"{last} - {back}") for back in range(size))
-    return f"({total} >= {size * (quality + PHRED_OFFSET)})"
+    ends_poorly = f"ascii(right({quals}, 1)) < {PHRED_OFFSET + quality}"
+    return f"if({ends_poorly}, {leading_below(f'reverse({quals})', quality)}, 0)"

@@ -1,12 +1,17 @@
 """Per-base arithmetic on whole Arrow batches, where a Spark lambda per base is ten times slower."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from varloom.functions.quality import PHRED_OFFSET
+
+IS_ACGT = np.isin(np.arange(256), list(b"ACGT"))
+
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _COMPLEMENT = np.zeros(256, dtype=np.uint8)
 _COMPLEMENT[list(b"ACGT")] = list(b"TGCA")
@@ -26,6 +31,12 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
 
 
+def starts_group(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Whether each row differs from the one before in any of the non-null `keys`."""
+    changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    return np.append(True, np.any(changes, axis=0))
+
+
 def similar_sizes(sizes: np.ndarray, budget: int) -> Iterator[np.ndarray]:
     """Row numbers in groups of similar size, each holding about `budget` cells when padded."""
     classes = np.ceil(2 * np.log2(np.maximum(sizes, 1)))
@@ -36,18 +47,86 @@ def similar_sizes(sizes: np.ndarray, budget: int) -> Iterator[np.ndarray]:
             yield rows[first : first + step]
 
 
+def _sum_per_string(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(np.pad(values, (0, 1)), bounds[:-1], dtype=np.int32) * (np.diff(bounds) > 0)
+
+
 def quality_sum(quals: Column | str, at_least: int = 15) -> Column:
     """The sum of the base qualities that reach a threshold; 0 for null."""
 
     def total(batch: pa.Array) -> pa.Array:
         codes, bounds = flat_bytes(batch)
-        running = np.zeros(len(codes) + 1, dtype=np.int64)
-        np.cumsum((codes - 33) * (codes >= 33 + at_least), out=running[1:])
-        return pa.array(np.diff(running[bounds]).astype(np.int32))
+        return pa.array(_sum_per_string((codes - PHRED_OFFSET) * (codes >= PHRED_OFFSET + at_least), bounds))
 
     return F.arrow_udf(total, "int")(quals)
 
 
+def base_counts(bases: Column | str, quals: Column | str) -> Column:
+    """How many of a read's upper-case bases are G or C (`gc`), and how many reach `q20` and `q30`."""
+
+    def count(reads: pa.Array, qualities: pa.Array) -> pa.Array:
+        (letters, bounds), (codes, _) = flat_bytes(reads), flat_bytes(qualities)
+        kinds = (letters == ord("G")) | (letters == ord("C")), codes >= PHRED_OFFSET + 20, codes >= PHRED_OFFSET + 30
+        return pa.StructArray.from_arrays([_sum_per_string(kind, bounds) for kind in kinds], ["gc", "q20", "q30"])
+
+    return F.arrow_udf(count, "struct<gc int, q20 int, q30 int>")(bases, quals)
+
+
+def quality_windows(quals: Column | str, size: int, quality: int) -> Column:
+    """Where a read's `first_poor` and its `last_good` window of `size` bases end, 1-based; null if it has none.
+
+    A window is good if its mean quality is at least `quality`.
+    """
+
+    def find(batch: pa.Array) -> pa.Array:
+        codes, bounds = flat_bytes(batch)
+        starts, ends = bounds[:-1], bounds[1:]
+        running = np.cumulative_sum(codes, dtype=np.int64, include_initial=True)
+        is_good = running[size:] - running[:-size] >= size * (quality + PHRED_OFFSET)
+        poor, good = np.append(np.flatnonzero(~is_good), len(codes)) + size, np.append(-1, np.flatnonzero(is_good) + size)
+        found = poor[np.searchsorted(poor, starts + size)], good[np.searchsorted(good, ends, side="right") - 1]
+        fields = [pa.array((end - starts).astype(np.int32), mask=(end < starts + size) | (end > ends)) for end in found]
+        return pa.StructArray.from_arrays(fields, ["first_poor", "last_good"])
+
+    return F.arrow_udf(find, "struct<first_poor int, last_good int>")(quals)
+
+
+def mask_poor_bases(bases: Column | str, quals: Column | str, quality: int) -> Column:
+    """The bases with N for each whose quality is under the threshold."""
+
+    def mask(reads: pa.Array, qualities: pa.Array) -> pa.Array:
+        letters, bounds = flat_bytes(reads)
+        masked = np.where(flat_bytes(qualities)[0] < PHRED_OFFSET + quality, np.uint8(ord("N")), letters)
+        return pa.StringArray.from_buffers(len(reads), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(masked))
+
+    return F.arrow_udf(mask, "string")(bases, quals)
+
+
+def compare_bases(left: Column | str, right: Column | str) -> Column:
+    """For equally long upper-case sequences: the places `compared`, where both have ACGT, and their `mismatches`."""
+
+    def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        (first, bounds), (second, _) = flat_bytes(lefts), flat_bytes(rights)
+        compared = IS_ACGT[first] & IS_ACGT[second]
+        counts = [_sum_per_string(compared, bounds), _sum_per_string(compared & (first != second), bounds)]
+        return pa.StructArray.from_arrays(counts, ["compared", "mismatches"])
+
+    return F.arrow_udf(compare, "struct<compared int, mismatches int>")(left, right)
+
+
+def count_by_cycle(reads: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    """For upper-case reads sorted by `keys`: the `quality_sum` and the count of each base per key and `cycle_no`."""
+    (bases, bounds), (quals, _) = flat_bytes(reads["bases"]), flat_bytes(reads["quals"])
+    sizes, is_first = np.diff(bounds), starts_group(reads, keys)
+    cycles = np.maximum.reduceat(sizes, np.flatnonzero(is_first))
+    first_cells = (np.cumsum(cycles) - cycles)[np.cumsum(is_first) - 1]
+    cells = np.repeat(first_cells - bounds[:-1], sizes) + np.arange(len(bases))
+    group, cycle = expand(cycles)
+    columns = {key: reads[key].take(np.flatnonzero(is_first)[group]) for key in keys}
+    columns |= {"cycle_no": cycle.astype(np.int32) + 1, "quality_sum": np.bincount(cells, quals - PHRED_OFFSET).astype(np.int64)}
+    return pa.record_batch(columns | {base: np.bincount(cells[bases == ord(base)], minlength=len(cycle)) for base in "ACGTN"})
+
+
 def fragment_length(first: Column | str, second: Column | str, min_overlap: int, max_mismatches: int) -> Column:
     """The longest n for which two upper-case mates' first n bases are each other's reverse complement.
 

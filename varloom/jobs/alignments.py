@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.execution import checkpoint, in_parallel
 from varloom.operators import alignments, duplicates
 from varloom.operators.optical import optical_clusters
-from varloom.operators.samples import samples_of
 from varloom.plans.calling import write_marked
 from varloom.sources.lines import scan_text
 from varloom.sources.project import Tables
@@ -73,12 +72,12 @@ def remove_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def optical_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group duplicates that lie close together on a flow-cell tile, and name the one to keep."""
-    return optical_clusters(checkpoint(duplicates.templates(Tables(spark, data_dir).read("alignments"))))
+    templates = checkpoint(duplicates.templates(Tables(spark, data_dir).read("alignments")))
+    return optical_clusters(checkpoint(duplicates.duplicate_sets(templates)))
 
 
 def duplicate_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each sample's duplication rate and estimated library size."""
-    rows = Tables(spark, data_dir).read("alignments")
-    metrics = checkpoint(duplicates.duplicate_metrics(duplicates.judge_templates(rows), samples_of(rows)))
+    metrics = checkpoint(duplicates.Duplicates(Tables(spark, data_dir).read("alignments")).metrics())
     write_table(metrics, f"{output_folder(spark, out_dir, 'duplicates')}/metrics.tsv", [], files=metrics.select("sample_name"))
     return metrics

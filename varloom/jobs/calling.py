@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint, in_parallel
-from varloom.operators import calling, joint, phasing, site_statistics
+from varloom.operators import assembly, calling, joint, phasing, site_statistics
 from varloom.operators.genome import Genome
 from varloom.operators.gvcf import sample_gvcfs
 from varloom.operators.pileup import Pileup
@@ -58,6 +58,11 @@ def phase_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return phasing.phase_variants(checkpoint(calling.call_genotypes(pileup)), pileup)
 
 
+def call_assembled_haplotypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call clustered variants and long indels per sample by reassembling the reads of its active regions."""
+    return assembly.call_assembled_haplotypes(_pileup(spark, data_dir))
+
+
 def site_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute depth, mapping quality and strand bias at every called site."""
     return site_statistics.site_annotations(_site_evidence(spark, data_dir))

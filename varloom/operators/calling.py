@@ -5,74 +5,57 @@ against a genotype that lacks the allele, it therefore adds one fixed amount to
 copy and another to those with two. Two sums per allele give every likelihood, at any depth.
 """
 
-from math import log10
-
+import numpy as np
 from pyspark.sql import DataFrame
 
-from varloom.functions import exprs, named
+from varloom.functions import bind, exprs
 from varloom.functions.alleles import NON_REF
-from varloom.functions.genotypes import MAX_GENOTYPE_QUALITY, alleles_at, genotype_quality
+from varloom.functions.genotypes import MAX_GENOTYPE_QUALITY, alleles_at, genotype_quality, pl_index
 from varloom.operators.genome import Genome
 from varloom.operators.intervals import merge_intervals
-from varloom.operators.pileup import PIECE, Pileup
+from varloom.operators.pileup import PIECE, Pileup, Weight
 
 CALL_COLUMNS = ["sample_name", "chrom", "pos", "ref_allele", "alt_alleles", "gt", "ad", "dp", "gq", "pl"]
 
 _LARGEST_INT = 2**31 - 1
 
 
-def _gain(copies: int) -> str:
+def _gain(copies: int) -> Weight:
     """The Phred-scaled support that one observation gives to a genotype with so many copies of its allele."""
-    errors = [min(10 ** (-quality / 10), 0.75) for quality in range(94)]
-    gains = [10 * log10((copies * (1 - e) + (2 - copies) * e / 3) / 2 / (e / 3)) for e in errors]
-    return f"get(array({', '.join(f'{gain!r}D' for gain in gains)}), quality)"
+
+    def gain(quality: np.ndarray, is_reverse: np.ndarray) -> np.ndarray:
+        error = np.minimum(10 ** (-quality / 10), 0.75)
+        return 10 * np.log10((copies * (1 - error) + (2 - copies) * error / 3) / 2 / (error / 3))
+
+    return gain
 
 
-def _rounded(phred: str) -> str:
+def rounded_pl(phred: str) -> str:
+    """A Phred-scaled value as a PL entry: rounded half up, and no more than an integer holds."""
     return f"cast(least(floor({phred} + 0.5D), {_LARGEST_INT}) AS int)"
 
 
-def genotype_positions(pileup: Pileup, closed_for: DataFrame | None = None) -> DataFrame:
-    """Every observed position with its `dp`, partitioned like `Pileup.tally`.
+def genotype_positions(pileup: Pileup, varying_only: bool = False) -> DataFrame:
+    """The positions of `Pileup.tally`, each with its depth `dp` and its genotype.
 
     `call` describes a genotype other than 0/0. Where it is null, `gq`, `het_pl` and `hom_pl` tell
     how sure the reference call is against one and against two copies of anything else.
     """
-    is_ref = "allele = ref_base"
-    positions = (
-        pileup.tally(closed_for, reads="1", one=_gain(1), two=_gain(2))
-        .groupBy(*PIECE, "pos")
-        .agg(
-            *named(
-                ref_code="max(if(reads > 0, ascii(ref_base), 0))",
-                dp="cast(sum(reads) AS int)",
-                **{f"ref_{name}": f"sum(if({is_ref}, {name}, 0))" for name in ("reads", "one", "two")},
-                others=f"sort_array(collect_list(if({is_ref}, NULL, struct(allele, reads, one, two))))",
-            )
-        )
-    )
-    alleles = f"""CASE WHEN size(others) > 0 THEN concat(
-        array(struct(char(ref_code) AS allele, ref_reads AS reads, ref_one AS one, ref_two AS two)),
-        others,
-        array(struct('{NON_REF}' AS allele, 0L AS reads, 0D AS one, 0D AS two))) END"""
+    positions = pileup.tally(varying_only, reads=lambda quality, is_reverse: 1, one=_gain(1), two=_gain(2))
+    alleles = f"concat(array(ref), others, array(struct('{NON_REF}' AS allele, 0D AS reads, 0D AS one, 0D AS two)))"
     support = "flatten(transform(alleles, (b, k) -> transform(slice(alleles, 1, k + 1), (a, j) -> if(j = k, a.two, a.one + b.one))))"
-
-    def least_pl(with_ref: bool) -> str:
-        return f"array_min(filter(pl, (value, n) -> n > 0 AND ({alleles_at('n')}[0] = 0) = {with_ref}))"
-
+    pl = bind(f"transform(support, value -> {rounded_pl('best - value')})", support=support, best="array_max(support)")
+    one_copy = f"transform(sequence(1, size(alleles) - 1), k -> pl[{pl_index('0', 'k')}])"
+    two_copies = f"transform(sequence(1, size(alleles) - 1), k -> array_min(slice(pl, {pl_index('1', 'k')} + 1, k)))"
+    call = "struct(alleles.allele AS observed, cast(alleles.reads AS array<int>) AS ad, pl AS pl)"
+    varying = f"""struct(int(aggregate(alleles, 0D, (total, a) -> total + a.reads)) AS dp,
+        array_min({one_copy}) AS het_pl, array_min({two_copies}) AS hom_pl, if(pl[0] > 0, {call}, NULL) AS call)"""
+    unvaried = f"""struct(int(ref.reads) AS dp,
+        {rounded_pl("ref.two - ref.one")} AS het_pl, {rounded_pl("ref.two")} AS hom_pl, NULL AS call)"""
     return (
-        positions.withColumns(exprs(alleles=alleles))
-        .withColumns(exprs(support=support))
-        .withColumns(exprs(best="array_max(support)"))
-        .withColumns(exprs(pl=f"CASE WHEN best IS NOT NULL THEN transform(support, value -> {_rounded('best - value')}) END"))
-        .withColumns(
-            exprs(
-                het_pl=f"if(pl IS NULL, {_rounded('ref_two - ref_one')}, {least_pl(True)})",
-                hom_pl=f"if(pl IS NULL, {_rounded('ref_two')}, {least_pl(False)})",
-                call=f"CASE WHEN pl[0] > 0 THEN struct(alleles.allele AS observed, cast(alleles.reads AS array<int>) AS ad, pl) END",
-            )
-        )
-        .select(*PIECE, "pos", "dp", "het_pl", "hom_pl", "call", *named(gq=f"least(het_pl, hom_pl, {MAX_GENOTYPE_QUALITY})"))
+        positions.withColumns(exprs(genotype=f"if(size(others) = 0, {unvaried}, {bind(varying, alleles=alleles, pl=pl)})"))
+        .select(*PIECE, "pos", "genotype.*")
+        .withColumns(exprs(gq=f"least(het_pl, hom_pl, {MAX_GENOTYPE_QUALITY})"))
     )
 
 
@@ -105,7 +88,7 @@ def variant_calls(positions: DataFrame) -> DataFrame:
 
 def call_genotypes(pileup: Pileup) -> DataFrame:
     """One record per sample and position whose likeliest genotype is not 0/0."""
-    return variant_calls(genotype_positions(pileup))
+    return variant_calls(genotype_positions(pileup, varying_only=True))
 
 
 def active_regions(calls: DataFrame, genome: Genome, min_size: int = 100, padding: int = 100) -> DataFrame:

@@ -55,7 +55,7 @@ def transcript_layouts(transcripts: DataFrame) -> DataFrame:
     first, last = oriented("start_pos + 1", "end_pos")
     before = "aggregate(slice(counted, 1, n), 0L, (total, w) -> total + w.last - w.first + 1)"
     return (
-        transcripts.withColumns(exprs(outside=_complement(_oriented_spans("exons")), tx_first=first, tx_last=last))
+        transcripts.withColumns(exprs(outside=_complement(_oriented_spans("exons")), tx_first=first, tx_last=last, is_coding="cds_bases IS NOT NULL"))
         .withColumns(exprs(exons=_complement("outside"), introns="slice(outside, 2, size(outside) - 2)"))
         .withColumns(exprs(counted=f"if(cds_bases IS NULL, exons, {_oriented_spans('cds')})"))
         .withColumns(
@@ -96,9 +96,9 @@ def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = F
         WHEN transcript_id IS NULL THEN 'intergenic_region'
         WHEN {touches("introns", high="s.first + 1")} THEN 'splice_donor_variant'
         WHEN {touches("introns", low="s.last - 1")} THEN 'splice_acceptor_variant'
-        WHEN cds_bases IS NOT NULL AND {touches("numbered")} THEN 'cds'
-        WHEN cds_bases IS NOT NULL AND {touches("exons", high="coding_first - 1")} THEN '5_prime_UTR_variant'
-        WHEN cds_bases IS NOT NULL AND {touches("exons", low="coding_last + 1")} THEN '3_prime_UTR_variant'
+        WHEN is_coding AND {touches("numbered")} THEN 'cds'
+        WHEN is_coding AND {touches("exons", high="coding_first - 1")} THEN '5_prime_UTR_variant'
+        WHEN is_coding AND {touches("exons", low="coding_last + 1")} THEN '3_prime_UTR_variant'
         WHEN {touches("exons")} THEN 'non_coding_transcript_exon_variant'
         WHEN span_last < tx_first THEN 'upstream_gene_variant'
         WHEN span_first > tx_last THEN 'downstream_gene_variant'
@@ -121,6 +121,7 @@ def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = F
                 transcript_id="coalesce(transcript_id, '')",
             )
         )
+        .withColumns(exprs(cds_bases="CASE WHEN distance = 0 OR region = 'cds' THEN cds_bases END"))
     )
 
 

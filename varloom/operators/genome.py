@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.execution import broadcast_if_small, checkpoint
+from varloom.execution import broadcast_if_small, checkpoint_measuring, total_bytes
 from varloom.functions import exprs, named
 from varloom.functions.text import joined_in_order
 from varloom.operators.intervals import SPAN, Span, overlap_join, overlap_size
@@ -25,18 +25,19 @@ class Genome:
         self.tiles = tiles
 
     @cached_property
+    def _measured_contigs(self) -> tuple[DataFrame, dict]:
+        contigs = self.tiles.groupBy("chrom").agg(*named(first_tile="min(tile_id)", contig_length="sum(length(bases))"))
+        return checkpoint_measuring(contigs, size=total_bytes(contigs))
+
+    @property
     def contigs(self) -> DataFrame:
         """`chrom`, `contig_length` and `first_tile`, by which contigs are ordered."""
-        totals = named(first_tile="min(tile_id)", contig_length="sum(length(bases))")
-        return checkpoint(self.tiles.groupBy("chrom").agg(*totals))
-
-    @cached_property
-    def _contig_lookup(self) -> DataFrame:
-        return broadcast_if_small(self.contigs)
+        return self._measured_contigs[0]
 
     def with_contig(self, df: DataFrame) -> DataFrame:
         """Add `first_tile` and `contig_length`; both are null on a contig that the genome lacks."""
-        return df.join(self._contig_lookup, "chrom", "left")
+        contigs, figures = self._measured_contigs
+        return df.join(broadcast_if_small(contigs, figures["size"]), "chrom", "left")
 
     def tile_spans(self) -> DataFrame:
         """The tiles under names that no other table uses, for joins by position."""

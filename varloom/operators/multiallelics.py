@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from varloom.functions import exprs, named
+from varloom.functions import bind, exprs, named
 from varloom.functions.alleles import extended
 from varloom.functions.genotypes import biallelic_pl, map_alleles, restated_pl
 from varloom.functions.info import info_text
@@ -14,6 +14,10 @@ PER_ALTERNATE_KEYS = ("AC", "AF", "MLEAC", "MLEAF")
 
 _SITE = ["chrom", "pos"]
 _UPPER_CASE = {"ref_allele": "upper(ref_allele)", "alt_alleles": "transform(alt_alleles, alt -> upper(alt))"}
+_UNKNOWN = {
+    "ad": "array_repeat(int(NULL), size(alt_alleles) + 1)",
+    "pl": "array_repeat(int(NULL), int((size(alt_alleles) + 1) * (size(alt_alleles) + 2) div 2))",
+}
 
 
 def restate_genotypes(**changed: str) -> str:
@@ -83,7 +87,7 @@ def join_multiallelics(variants: DataFrame) -> DataFrame:
             qual="array_max(parts.qual)",
             record_count=f"cast({_sum('parts.records')} AS int)",
             conflicts=f"cast(records - {_sum('parts.records')} AS int)",
-            genotypes=_joined_genotypes(),
+            genotypes=f"if(respelled = array(alt_alleles), {_unchanged_genotypes()}, {_joined_genotypes()})",
             **dict.fromkeys(("variant_id", "filters", "info"), "cast(NULL AS string)"),
         ),
     )
@@ -95,7 +99,7 @@ def _sum(numbers: str) -> str:
 
 def _by_spelling(variants: DataFrame) -> DataFrame:
     """Fold records with equal alleles into one, however many they are, keeping each field's first value."""
-    spelling = [*_SITE, "ref_allele", "alt_alleles"]
+    spelling = ["pos", "chrom", "ref_allele", "alt_alleles"]
     firsts = {name: f"min(CASE WHEN {name} IS NOT NULL THEN struct(record_id, {name} AS value) END)" for name in ("gt", "ad", "dp", "gq", "pl")}
     sample = f"CASE WHEN sample_name IS NOT NULL THEN struct(sample_name, {', '.join(firsts)}) END"
     return (
@@ -109,26 +113,33 @@ def _by_spelling(variants: DataFrame) -> DataFrame:
     )
 
 
+def _unchanged_genotypes() -> str:
+    """The genotypes at the many positions that have only one spelling."""
+    ad, pl = (f"coalesce(g.{field}.value, {_UNKNOWN[field]})" for field in ("ad", "pl"))
+    return f"""transform(parts[0].samples, g ->
+        cast(struct(g.sample_name, g.gt.value, {ad}, g.dp.value, g.gq.value, NULL, NULL, {pl}, NULL) AS {GENOTYPE}))"""
+
+
 def _joined_genotypes() -> str:
     """Merge the entries of sample `s` over the parts. GT holds the first two alternates that it is called with."""
 
-    def merged(field: str, restated: str, size: str) -> str:
+    def merged(field: str, restated: str) -> str:
         offers = f"""sort_array(filter(transform(parts, (p, n) ->
             struct(p.samples[s].{field}.record_id AS id, {restated} AS entries)), offer -> offer.id IS NOT NULL))"""
-        return f"""aggregate({offers}, array_repeat(cast(NULL AS int), cast({size} AS int)),
+        return f"""aggregate({offers}, {_UNKNOWN[field]},
             (known, offer) -> zip_with(known, offer.entries, (old, new) -> coalesce(old, new)))"""
 
-    alleles = "(size(alt_alleles) + 1)"
-    ad = merged("ad", "transform(numbers[n], number -> get(p.samples[s].ad.value, number))", alleles)
-    pl = merged("pl", restated_pl("p.samples[s].pl.value", "numbers[n]"), f"{alleles} * ({alleles} + 1) div 2")
+    ad = merged("ad", "transform(numbers[n], number -> get(p.samples[s].ad.value, number))")
+    pl = merged("pl", restated_pl("p.samples[s].pl.value", "numbers[n]"))
     renumbered = map_alleles(
         "p.samples[s].gt.value", lambda number: f"if({number} = 0, 0, array_position(alt_alleles, get(respelled[n], {number} - 1)))"
     )
     carried = "cast(array_distinct(regexp_extract_all(array_join(calls, '/'), '[1-9][0-9]*', 0)) AS array<int>)"
-    gt = f"""transform(array(array_compact(transform(parts, (p, n) -> {renumbered}))), calls -> CASE
+    gt = f"""CASE
         WHEN size(calls) < 2 THEN get(calls, 0)
         WHEN size({carried}) > 1 THEN array_join(cast(sort_array(slice({carried}, 1, 2)) AS array<string>), '/')
-        ELSE coalesce(get(filter(calls, call -> call RLIKE '[1-9]'), 0), array_max(calls)) END)[0]"""
+        ELSE coalesce(get(filter(calls, call -> call RLIKE '[1-9]'), 0), array_max(calls)) END"""
+    gt = bind(gt, calls=f"array_compact(transform(parts, (p, n) -> {renumbered}))")
     dp, gq = (f"array_min(transform(parts, p -> p.samples[s].{name})).value" for name in ("dp", "gq"))
     return f"""transform(parts[0].samples.sample_name, (name, s) ->
         cast(struct(name, {gt}, {ad}, {dp}, {gq}, NULL, NULL, {pl}, NULL) AS {GENOTYPE}))"""

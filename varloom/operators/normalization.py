@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from varloom.execution import broadcast_if_small, checkpoint, union_all
+from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, lookup_table, total_bytes, union_all
 from varloom.functions import exprs, named
 from varloom.functions.alleles import allele_type
 from varloom.functions.genotypes import map_alleles, restated_pl
@@ -25,16 +25,17 @@ FIRST_FLANK = 1024
 def with_growing_flank(alleles: DataFrame, attempt: Callable[[DataFrame, int], DataFrame], flank: int) -> DataFrame:
     """Apply `attempt(rows, flank)`, and again with a wider flank to the few rows that it marks `ran_out`.
 
-    A repeat of any length is thus crossed in a logarithmic number of passes.
+    A repeat of any length is thus crossed in a logarithmic number of passes. The result is a lookup table.
     """
-    settled, pending = [], alleles
+    settled, pending, size = [], alleles, 0
     while True:
-        tried = checkpoint(attempt(pending, flank))
+        tried = attempt(fan_out(pending, *pending.columns), flank)
+        tried, figures = checkpoint_measuring(tried, size=total_bytes(tried), pending="count_if(ran_out)")
         settled.append(tried.where("NOT ran_out").drop("ran_out"))
-        pending = tried.where("ran_out").select(*alleles.columns)
-        if pending.isEmpty():
-            return union_all(*settled)
-        flank *= 16
+        size += figures["size"]
+        if not figures["pending"]:
+            return broadcast_if_small(union_all(*settled), size)
+        pending, flank = tried.where("ran_out").select(*alleles.columns), flank * 16
 
 
 def left_align(variants: DataFrame, genome: Genome, flank: int = FIRST_FLANK) -> DataFrame:
@@ -70,7 +71,7 @@ def left_align(variants: DataFrame, genome: Genome, flank: int = FIRST_FLANK) ->
 
     upper = variants.withColumns(exprs(ref_allele="upper(ref_allele)", alt_allele="upper(alt_allele)"))
     respelled = with_growing_flank(upper.select(*VARIANT).distinct(), attempt, flank)
-    moved = upper.join(broadcast_if_small(respelled), VARIANT).withColumns(exprs(pos="pos - shift", ref_allele="new_ref", alt_allele="new_alt"))
+    moved = upper.join(respelled, VARIANT).withColumns(exprs(pos="pos - shift", ref_allele="new_ref", alt_allele="new_alt"))
     return moved.select(*variants.columns, "shift", "ref_ok")
 
 
@@ -97,7 +98,7 @@ def check_ref(variants: DataFrame, genome: Genome) -> DataFrame:
     status = """CASE WHEN genome_bases IS NULL THEN 'off_genome' WHEN genome_bases = upper(ref_allele) THEN 'match'
         WHEN swapped_with > 0 THEN 'swapped' ELSE 'mismatch' END"""
     return (
-        sized.join(spans, ["chrom", "pos", "ref_size"])
+        sized.join(lookup_table(spans), ["chrom", "pos", "ref_size"])
         .withColumns(exprs(genome_bases="CASE WHEN length(genome_bases) = ref_size THEN upper(genome_bases) END"))
         .withColumns(exprs(swapped_with="cast(array_position(transform(alt_alleles, alt -> upper(alt)), genome_bases) AS int)"))
         .withColumns(exprs(status=status, fixed_ref="coalesce(genome_bases, upper(ref_allele))"))

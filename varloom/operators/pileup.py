@@ -1,31 +1,36 @@
 """What the reads show at each position of the core.
 
 The core is cut into pieces of at most one page. Reads are cut at the same borders into segments
-that carry the genome's bases with them, and are shuffled once, as segments. Rows per base exist
-only inside a task, between that shuffle and the aggregate that consumes them.
+that carry the genome's bases with them, and are shuffled as segments. No row per sequenced base
+is ever made, except at the sites that a caller asks for.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from varloom.execution import broadcast_if_small, checkpoint, fan_out, lookup_table, union_all
+from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, lookup_table, total_bytes, union_all
 from varloom.functions import exprs, flags, named
 from varloom.functions.cigar import END_POS, sizes_of
 from varloom.functions.flags import IS_MAPPED, IS_PRIMARY, IS_REVERSE, lacks
 from varloom.functions.quality import PHRED_OFFSET
 from varloom.functions.sequence import code_at
+from varloom.functions.tally import tally_segments, whole_groups
 from varloom.operators.alignments import BLOCK_SPAN, aligned_blocks
 from varloom.operators.genome import Genome
 from varloom.operators.intervals import POSITION, merge_within_bins, overlap_size, with_bins
-from varloom.operators.samples import for_every_sample
 
 PAGE = 2048
-PIECE = ["sample_name", "chrom", "piece_start"]
+PIECE = ["piece_start", "chrom", "sample_name"]
+
+# What an observation adds to a sum, given arrays of adjusted qualities and of whether the read is reversed.
+Weight = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _PIECE_SPAN = ("piece_start", "piece_end")
-_ACGT = ", ".join(str(ord(base)) for base in "ACGT")
+_STRIPE = 128
 
 
 @dataclass(frozen=True)
@@ -52,16 +57,16 @@ class Pileup:
         self._core = core
         self._evidence = evidence
         self._hot_reads = hot_reads
-        self._reads = alignments.where(
+        self.reads = alignments.where(
             f"""{IS_MAPPED} AND {IS_PRIMARY} AND {lacks(flags.QC_FAIL | flags.DUPLICATE)} AND mapq >= {evidence.min_mapq}"""
         )
 
     @cached_property
-    def _pieces(self) -> DataFrame:
+    def _measured_pieces(self) -> tuple[DataFrame, dict]:
         """The core's pieces. Those with reads have their bases, and as many more as their longest deletion."""
-        inside = self._core.join(self.genome.contigs, "chrom").where("start_pos < contig_length")
+        inside = self.genome.with_contig(self._core).where("start_pos < contig_length")
         pieces = merge_within_bins(inside.withColumns(exprs(end_pos="least(end_pos, contig_length)")), PAGE)
-        spans = self._reads.selectExpr(
+        spans = self.reads.selectExpr(
             "sample_name",
             "chrom",
             "pos - 1 AS start_pos",
@@ -78,13 +83,19 @@ class Pileup:
         loaded = pieces.join(load, ["chrom", "bin"], "left").selectExpr(
             "chrom", "bin", "start_pos AS piece_start", "end_pos AS piece_end", "is_hot", "overhang"
         )
-        fetched = self.genome.fetch(loaded, ("piece_start", "coalesce(piece_end + overhang, piece_start)"), "piece_bases")
-        return checkpoint(fetched.withColumns(exprs(piece_bases="cast(upper(piece_bases) AS binary)")).drop("overhang"))
+        fetched = self.genome.fetch(fan_out(loaded, "chrom", "piece_start"), ("piece_start", "coalesce(piece_end + overhang, piece_start)"), "piece_bases")
+        fetched = fetched.withColumns(exprs(piece_bases="cast(upper(piece_bases) AS binary)")).drop("overhang")
+        return checkpoint_measuring(fetched, size=total_bytes(fetched), hot="count_if(is_hot)")
+
+    @property
+    def pieces(self) -> DataFrame:
+        """The disjoint pieces of the core that the genome has, from `piece_start` to `piece_end`."""
+        return self._measured_pieces[0]
 
     def _segments(self, pieces: DataFrame, *carried: str) -> DataFrame:
         """The aligned stretches within the pieces. `indel` spells the gap, if any, after the last base."""
         blocks = aligned_blocks(
-            self._reads.where("bases IS NOT NULL AND quals IS NOT NULL"),
+            self.reads.where("bases IS NOT NULL AND quals IS NOT NULL"),
             "sample_name",
             "read_name",
             "chrom",
@@ -116,81 +127,96 @@ class Pileup:
             )
         )
 
-    def _observe(self, segments: DataFrame, places: str = "sequence(1, length(expected))") -> DataFrame:
-        """One row per usable base at the 1-based `places` of each segment, with character codes for bases."""
-        return (
-            segments.withColumns(exprs(place=f"explode({places})"))
-            .withColumns(
-                exprs(
-                    pos="start_pos + place",
-                    base=code_at("bases", "place"),
-                    ref=code_at("expected", "place"),
-                    quality=f"{code_at('quals', 'place')} - {PHRED_OFFSET}",
-                    indel="if(place = length(expected), indel, NULL)",
-                )
-            )
-            .where(f"quality >= {self._evidence.min_quality} AND base IN ({_ACGT}) AND ref IN ({_ACGT})")
-        )
+    def tally(self, varying_only: bool = False, **weights: Weight) -> DataFrame:
+        """One row per sample and observed position; with `varying_only`, only where a read differs from the genome.
 
-    def _condensed(self, segments: DataFrame) -> DataFrame:
-        """Equal observations as one segment of a single base, with their number as its `weight`."""
-        counted = self._observe(segments).groupBy(*PIECE, "pos", "is_reverse", "base", "ref", "quality", "indel")
-        codes = {"bases": "base", "quals": f"quality + {PHRED_OFFSET}", "expected": "ref"}
-        return counted.agg(*named(weight="count(*)")).select(
-            *PIECE,
-            "is_reverse",
-            "indel",
-            "weight",
-            *named(start_pos="pos - 1", **{name: f"cast(char({code}) AS binary)" for name, code in codes.items()}),
-        )
+        `ref` and each of the sorted `others` hold an `allele` and its sum of each weight. An allele
+        is a base, '+' and inserted bases, or '-' and deleted bases.
+        """
+        quality, is_reverse = np.meshgrid(np.arange(256) - PHRED_OFFSET, [False, True], indexing="ij")
+        adjusted = np.where(quality < self._evidence.trusted_quality, self._evidence.doubtful_quality, quality)
+        tables = {name: (quality >= self._evidence.min_quality) * 1.0 * weight(adjusted, is_reverse) for name, weight in weights.items()}
+        sums = f"struct<allele string, {', '.join(f'{name} double' for name in weights)}>"
 
-    def _closing_marks(self, samples: DataFrame) -> DataFrame:
-        """A weightless observation at the last position of every piece, for every sample."""
-        mark = named(start_pos="piece_end - 1", bases="binary('A')", expected="binary('A')", quals="binary('~')", weight="0L")
-        return for_every_sample(self._pieces.select("chrom", "piece_start", *mark), samples)
+        def tallied(segments: DataFrame, add_up: Callable) -> DataFrame:
+            schema = f"piece_start bigint, chrom string, sample_name string, pos bigint, ref {sums}, others array<{sums}>"
+            return segments.sortWithinPartitions(*PIECE, "start_pos").mapInArrow(add_up, schema)
 
-    def tally(self, closed_for: DataFrame | None = None, **values: str) -> DataFrame:
-        """Per sample, position and `allele`, the sums of SQL `values` on `quality` and `is_reverse`.
+        def by_piece(batches):
+            return (tally_segments(batch, PIECE, tables, varying_only) for batch in whole_groups(batches, PIECE))
 
-        An allele is a base, '+' and inserted bases, or '-' and deleted bases. Rows are partitioned
-        by `PIECE`. For the samples in `closed_for`, each piece's last position has a row even without reads.
-        """
-        pieces = broadcast_if_small(self._pieces)
-        parts = [self._segments(pieces.where("NOT is_hot")).withColumns(exprs(weight="1L"))]
-        if not self._pieces.where("is_hot").isEmpty():
-            parts.append(self._condensed(self._segments(pieces.where("is_hot"))))
-        if closed_for is not None:
-            parts.append(self._closing_marks(closed_for))
-        adjusted = f"if(quality < {self._evidence.trusted_quality}, {self._evidence.doubtful_quality}, quality)"
-        return (
-            self._observe(fan_out(union_all(*parts), *PIECE))
-            .withColumns(exprs(quality=adjusted, base="if(indel IS NULL, base, 0)"))
-            .groupBy(*PIECE, "pos", "ref", "base", "indel")
-            .agg(*named(**{name: f"sum(weight * ({value}))" for name, value in values.items()}))
-            .select(*PIECE, "pos", *named(allele="coalesce(indel, char(base))", ref_base="char(ref)"), *values)
-        )
+        def by_batch(batches):
+            return (tally_segments(batch, PIECE, tables, varying_only=False) for batch in batches)
+
+        pieces, figures = self._measured_pieces
+        pieces = broadcast_if_small(pieces, figures["size"])
+        positions = tallied(fan_out(self._segments(pieces.where("NOT is_hot")), *PIECE), by_piece)
+        if figures["hot"]:
+            deep = _add_up(tallied(self._segments(pieces.where("is_hot")), by_batch), list(weights))
+            positions = union_all(positions, deep.where("size(others) > 0") if varying_only else deep)
+        return positions
 
     def allele_counts(self) -> DataFrame:
         """Observations per sample, position and allele, by strand, with their summed adjusted qualities."""
-        counts = self.tally(forward_count="if(is_reverse, 0, 1)", reverse_count="if(is_reverse, 1, 0)", quality_sum="quality")
-        return counts.drop("piece_start")
+        weights = {
+            "forward_count": lambda quality, is_reverse: ~is_reverse,
+            "reverse_count": lambda quality, is_reverse: is_reverse,
+            "quality_sum": lambda quality, is_reverse: quality,
+        }
+        return (
+            self.tally(**weights)
+            .selectExpr("sample_name", "chrom", "pos", "ref.allele AS ref_base", "inline(concat(array(ref), others))")
+            .where("forward_count + reverse_count > 0")
+            .selectExpr("sample_name", "chrom", "pos", "allele", "ref_base", *(f"bigint({name}) AS {name}" for name in weights))
+        )
 
     def observations_at(self, sites: DataFrame) -> DataFrame:
-        """One row per read at each `chrom` and `pos` of the sites; other bases are never expanded."""
-        by_page = with_bins(sites, PAGE, POSITION).groupBy("chrom", "bin").agg(*named(sites="collect_set(pos)"))
-        pieces = lookup_table(self._pieces.join(by_page, ["chrom", "bin"]))
-        segments = self._segments(pieces, "sites", "read_name", "mapq", "skipped", "read_length")
-        places = "filter(transform(sites, site -> site - start_pos), place -> place BETWEEN 1 AND length(expected))"
-        return self._observe(segments, places).select(
-            "sample_name",
-            "read_name",
-            "chrom",
-            "pos",
-            "is_reverse",
-            "mapq",
+        """One row per read at each `chrom` and `pos` of the sites."""
+        stripes = f"sequence(0, int((piece_end - piece_start) div {_STRIPE}) + 1)"
+        by_page = with_bins(sites, PAGE, POSITION).groupBy("chrom", "bin").agg(*named(sites="sort_array(collect_set(pos))"))
+        indexed = self.pieces.join(by_page, ["chrom", "bin"]).withColumns(
+            exprs(sites_before=f"transform({stripes}, n -> size(filter(sites, site -> site <= piece_start + n * {_STRIPE})))")
+        )
+        # A segment looks only at the sites in the stripes of its piece that it touches.
+        first = f"sites_before[int((start_pos - piece_start) div {_STRIPE})]"
+        last = f"sites_before[int((start_pos + size - piece_start) div {_STRIPE}) + 1]"
+        return (
+            self._segments(lookup_table(indexed), "sites", "sites_before", "size", "read_name", "mapq", "skipped", "read_length")
+            .withColumns(exprs(pos=f"explode(slice(sites, {first} + 1, {last} - {first}))"))
+            .withColumns(exprs(place="pos - start_pos"))
+            .where("place BETWEEN 1 AND size")
+            .withColumns(exprs(base="string(substr(bases, place, 1))", ref_base="string(substr(expected, place, 1))"))
+            .withColumns(exprs(indel="if(place = size, indel, NULL)"))
+            .where(f"{code_at('quals', 'place')} >= {self._evidence.min_quality + PHRED_OFFSET}")
+            .where("contains('ACGT', base) AND contains('ACGT', ref_base)")
+            .select(
+                "sample_name",
+                "read_name",
+                "chrom",
+                "pos",
+                "is_reverse",
+                "mapq",
+                *named(
+                    allele="coalesce(indel, base)",
+                    is_ref="indel IS NULL AND base = ref_base",
+                    end_distance="least(skipped + place - 1, read_length - skipped - place)",
+                ),
+            )
+        )
+
+
+def _add_up(partial: DataFrame, names: list[str]) -> DataFrame:
+    """Merge the rows that several batches made for one position."""
+    sums = f"struct(allele, {', '.join(names)})"
+    return (
+        partial.selectExpr(*PIECE, "pos", "ref.allele AS ref_base", "inline(concat(array(ref), others))")
+        .groupBy(*PIECE, "pos", "ref_base", "allele")
+        .agg(*named(**{name: f"sum({name})" for name in names}))
+        .groupBy(*PIECE, "pos")
+        .agg(
             *named(
-                allele="coalesce(indel, char(base))",
-                is_ref="indel IS NULL AND base = ref",
-                end_distance="least(skipped + place - 1, read_length - skipped - place)",
-            ),
+                ref=f"max(if(allele = ref_base, {sums}, NULL))",
+                others=f"sort_array(collect_list(if(allele = ref_base, NULL, {sums})))",
+            )
         )
+    )

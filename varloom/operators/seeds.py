@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint, fan_out, lookup_table, union_all
 from varloom.functions import exprs, named
 from varloom.functions.text import matches
 from varloom.operators.genome import Genome
 
+_WORD = ["word", "kmer"]
 _CONTEXT = 40
 
 
@@ -21,20 +23,25 @@ class Seeding:
 
 
 def seed_index(genome: Genome, seeding: Seeding = Seeding()) -> DataFrame:
-    """One row per plus-strand `kmer` of A, C, G and T, with its `occurrences` and its `places`.
+    """One row per plus-strand `kmer` of A, C, G and T, with its hash `word`, its `occurrences` and its `places`.
 
     Frequent words are found by counting and set aside before any places are gathered. Each keeps
     only the place with its most common surroundings, enough to align a read from inside a repeat.
     """
     words = _words(genome, seeding.word_length)
-    counts = words.groupBy("kmer").agg(*named(occurrences="count(*)"))
+    counts = words.groupBy(*_WORD).agg(*named(occurrences="count(*)"))
     frequent = lookup_table(counts.where(f"occurrences > {seeding.max_occurrences}"))
-    listed = words.join(frequent, "kmer", "left_anti").groupBy("kmer").agg(*named(occurrences="count(*)", places="collect_list(place)"))
+    listed = (
+        fan_out(words.join(frequent, _WORD, "left_anti"), "word")
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy(*_WORD)))
+        .where("place = places[0]")
+        .select(*_WORD, *named(occurrences="bigint(size(places))"), "places")
+    )
     typical = (
-        words.join(frequent, "kmer")
-        .groupBy("kmer", "occurrences", "context")
+        words.join(frequent, _WORD)
+        .groupBy(*_WORD, "occurrences", "context")
         .agg(*named(copies="count(*)", place="min(place)"))
-        .groupBy("kmer", "occurrences")
+        .groupBy(*_WORD, "occurrences")
         .agg(*named(places="array(min_by(place, struct(-copies, place)))"))
     )
     return union_all(listed, typical)
@@ -57,6 +64,7 @@ def _words(genome: Genome, length: int) -> DataFrame:
         .select(
             "kmer",
             *named(
+                word="xxhash64(cast(kmer AS binary))",
                 place="struct(chrom, start_pos + at AS pos)",
                 context=f"xxhash64(substr(bases, greatest(at - {_CONTEXT}, 1), {length + 2 * _CONTEXT}))",
             ),

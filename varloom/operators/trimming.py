@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.functions import exprs
-from varloom.functions.quality import below, count_below, leading_below, trailing_below, window_is_good
+from varloom.functions.quality import count_below, leading_below, trailing_below
 from varloom.functions.sequence import count_of
+from varloom.functions.vectorized import quality_windows
 from varloom.operators.adapters import AdapterSearch, locate_adapters
 from varloom.operators.reads import PAIR, READ, distinct_reads
 
@@ -40,37 +41,27 @@ class WindowTrimming:
 
 
 def _keep(reads: DataFrame, count: str, skip: str = "0") -> DataFrame:
-    """Keep `count` bases after the first `skip`. Both may use `codes`, the qualities as bytes."""
-    return (
-        reads.withColumns(exprs(codes="cast(quals AS binary)", skip=skip))
-        .withColumns(exprs(kept=count))
-        .withColumns(exprs(bases="substr(bases, skip + 1, kept)", quals="substr(quals, skip + 1, kept)"))
-        .drop("codes", "skip", "kept")
-    )
+    """Keep `count` bases after the first `skip`."""
+    cut = exprs(bases="substr(bases, skip + 1, kept)", quals="substr(quals, skip + 1, kept)")
+    return reads.withColumns(exprs(skip=skip)).withColumns(exprs(kept=count)).withColumns(cut).drop("skip", "kept")
 
 
 def trim_ends(reads: DataFrame, leading: int = 3, trailing: int = 3) -> DataFrame:
     """Remove the bases under a quality from each end."""
-    return _keep(reads, f"length(codes) - skip - {trailing_below('quals', trailing)}", leading_below("quals", leading))
+    return _keep(reads, f"length(quals) - skip - {trailing_below('quals', trailing)}", leading_below("quals", leading))
 
 
 def trim_sliding_window(reads: DataFrame, size: int = 4, quality: int = 15) -> DataFrame:
     """Keep the windows before the first whose mean quality is too low, less any poor bases at their end."""
-    # A poor window holds a poor base, so the search starts at the first of those.
-    first_poor = f"regexp_instr(quals, r'[{below(quality)}]')"
-    first_bad_end = f"""aggregate(sequence(greatest({first_poor}, {size}), length(codes)), length(codes) + 1,
-        (found, last) -> if(found < last OR {window_is_good("codes", "last", size, quality)}, found, last))"""
-    through_good = f"""CASE WHEN length(codes) < {size} THEN 0 WHEN {first_poor} = 0 THEN length(codes)
-        ELSE coalesce(nullif({first_bad_end}, {size}) - 1, 0) END"""
-    return _keep(_keep(reads, through_good), f"length(codes) - {trailing_below('quals', quality)}")
+    through_good = f"if(length(quals) < {size} OR windows.first_poor = {size}, 0, coalesce(windows.first_poor - 1, length(quals)))"
+    cut = _keep(reads.withColumn("windows", quality_windows("quals", size, quality)), through_good).drop("windows")
+    return _keep(cut, f"length(quals) - {trailing_below('quals', quality)}")
 
 
 def trim_tail(reads: DataFrame, size: int = 4, quality: int = 20) -> DataFrame:
     """Keep everything through the last window whose mean quality is high enough."""
-    search = f"""aggregate(sequence(length(codes), {size}, -1), 0,
-        (found, last) -> if(found = 0 AND {window_is_good("codes", "last", size, quality)}, last, found))"""
-    ends_well = window_is_good("codes", "length(codes)", size, quality)
-    return _keep(reads, f"CASE WHEN length(codes) < {size} THEN 0 WHEN {ends_well} THEN length(codes) ELSE {search} END")
+    measured = reads.withColumn("windows", quality_windows("quals", size, quality))
+    return _keep(measured, "coalesce(windows.last_good, 0)").drop("windows")
 
 
 def filter_reads(reads: DataFrame, **reasons: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint, lookup_table, union_all
 from varloom.functions import exprs, named
-from varloom.functions.text import percent_decode
 from varloom.operators.ordering import in_order
 
 Paths = str | Sequence[str]
@@ -16,13 +15,14 @@ Paths = str | Sequence[str]
 def scan_text(spark: SparkSession, paths: Paths, name_glob: str = "*") -> DataFrame:
     """The lines of plain or gzipped files in and below `paths`.
 
-    `piece` is the file that a line is stored in. `file_name` is the file it belongs to, which for
+    `piece` is the URI of the file that holds a line. `file_name` is the file it belongs to, which for
     a piece that Spark wrote is the folder. `split_start` is the byte at which its task began.
     """
+    folder = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1)"
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
     return reader.text([paths] if isinstance(paths, str) else list(paths)).select(
         *named(
-            file_name=percent_decode("regexp_replace(_metadata.file_path, '/part-[0-9]+-[^/]*$', '')"),
+            file_name=f"if(_metadata.file_name RLIKE '^part-[0-9]+-', {folder}, _metadata.file_path)",
             piece="_metadata.file_path",
             split_start="_metadata.file_block_start",
             line_text="value",

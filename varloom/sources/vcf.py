@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.execution import broadcast_if_small, checkpoint
+from varloom.execution import broadcast_if_small, checkpoint_measuring, total_bytes
 from varloom.functions import exprs, named
 from varloom.functions.genotypes import cell_value, parse_field
 from varloom.functions.info import info_number, info_text
@@ -18,15 +18,16 @@ class VcfText:
 
     def __init__(self, lines: DataFrame):
         self._columns = lines.columns
-        self.headers = checkpoint(
+        headers = (
             lines.where("startswith(line_text, '#CHROM')")
             .groupBy("file_name")
             .agg(*named(fields=tab_fields("min_by(line_text, line_id)")))
             .selectExpr("file_name", "size(fields) AS field_count", "slice(fields, 10, size(fields)) AS sample_names")
         )
+        self.headers, figures = checkpoint_measuring(headers, size=total_bytes(headers))
         self._content = (
             lines.where(f"NOT startswith(line_text, '#') AND NOT {is_blank('line_text')}")
-            .join(broadcast_if_small(self.headers), "file_name", "left")
+            .join(broadcast_if_small(self.headers, figures["size"]), "file_name", "left")
             .withColumns(exprs(fields=tab_fields("line_text"), pos=whole_number(r"get(split(line_text, '\t', 3), 1)")))
         )
 

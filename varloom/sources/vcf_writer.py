@@ -5,10 +5,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.execution import checkpoint, in_parallel, union_all
+from varloom.execution import checkpoint_measuring, union_all
 from varloom.functions import exprs, named
 from varloom.functions.genotypes import field_text
-from varloom.functions.info import labels_of
+from varloom.functions.info import NOT_LABELS, labels_of
 from varloom.functions.text import or_else
 from varloom.operators.genome import Genome, contig_order
 from varloom.operators.samples import for_every_sample
@@ -16,8 +16,8 @@ from varloom.schemas import EFFECT_FIELDS, GENOTYPE_FIELDS
 from varloom.sources.lines import fixed_lines, write_lines
 
 _VERSION = "##fileformat=VCFv4.2"
-_COLUMNS = r"#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"
-_FILTER_LINE = """concat('##FILTER=<ID=', name, ',Description="Failed ', name, '">')"""
+_COLUMNS = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"
+_FILTER_LINE = '##FILTER=<ID=%s,Description="Failed the filter of this name">'
 
 # Number, type and description of the INFO and FORMAT keys that this library writes.
 _INFO = {
@@ -48,15 +48,17 @@ _FORMAT = {
 }
 
 
-def _definitions(genome: Genome) -> DataFrame:
+def _definitions(genome: Genome, labels: Iterable[str] = ()) -> DataFrame:
+    """The header up to, but without, the line that names the columns."""
     declared = [
         f'##{section}=<ID={key},Number={number},Type={kind},Description="{description}">'
         for section, keys in (("INFO", _INFO), ("FORMAT", _FORMAT))
         for key, (number, kind, description) in keys.items()
     ]
+    opening = [_VERSION, *declared, *(_FILTER_LINE % label for label in labels)]
     contig = "concat('##contig=<ID=', chrom, ',length=', contig_length, '>')"
     contigs = genome.contigs.select("first_tile", *named(header_no="1", line_text=contig))
-    return union_all(fixed_lines(genome.tiles.sparkSession, [_VERSION, *declared]), contigs)
+    return union_all(fixed_lines(genome.tiles.sparkSession, opening), contigs)
 
 
 def _joined_when(texts: Mapping[str, str], present: Mapping[str, str]) -> str:
@@ -68,21 +70,6 @@ def _format_column(names: Iterable[str], present: Mapping[str, str]) -> str:
     return _joined_when({name: f"'{name.upper()}'" for name in names}, present)
 
 
-def _cohort_header(variants: DataFrame, genome: Genome) -> DataFrame:
-    """The definitions, then the labels and the samples that the records turn out to have."""
-    names = f"""concat(transform(genotypes.sample_name, name -> struct(true AS is_sample, name AS name)),
-        transform({labels_of()}, name -> struct(false AS is_sample, name AS name)))"""
-    found = variants.selectExpr(f"inline({names})").agg(
-        *named(
-            samples="sort_array(collect_set(if(is_sample, name, NULL)))",
-            labels="sort_array(collect_set(if(is_sample, NULL, name)))",
-        )
-    )
-    lines = rf"""concat(transform(labels, name -> {_FILTER_LINE}), array(concat_ws('\t', '{_COLUMNS}', samples)))"""
-    closing = found.selectExpr(f"posexplode({lines})").selectExpr("pos + 2 AS header_no", "col AS line_text")
-    return union_all(_definitions(genome), checkpoint(closing))
-
-
 def _with_line_text(variants: DataFrame) -> DataFrame:
     present = {name: f"has_{name}" for name in GENOTYPE_FIELDS}
     any_value = {f"has_{name}": f"exists(genotypes, g -> g.{name} IS NOT NULL)" for name in GENOTYPE_FIELDS}
@@ -107,9 +94,13 @@ def _with_line_text(variants: DataFrame) -> DataFrame:
 def _lines_and_header(variants: DataFrame, genome: Genome, *carried) -> tuple[DataFrame, DataFrame, list]:
     """Format every record once; sorting reads the lines twice, first to choose the pieces' borders."""
     within_contig = [name for name in ("pos", "record_id", "alt_index") if name in variants.columns]
-    lines = genome.with_contig(_with_line_text(variants).select("chrom", *within_contig, "line_text", *carried))
-    lines, header = in_parallel(variants.sparkSession, lambda: checkpoint(lines), lambda: _cohort_header(variants, genome))
-    return lines, header, [*contig_order(), *within_contig]
+    carried = ["chrom", *within_contig, "line_text", "filters", *named(samples="sort_array(genotypes.sample_name)"), *carried]
+    lines = genome.with_contig(_with_line_text(variants).select(*carried))
+    lines, found = checkpoint_measuring(lines, samples="max(samples)", filters="collect_set(filters)")
+    labels = sorted({label for filters in found["filters"] for label in filters.split(";")} - set(NOT_LABELS))
+    columns = fixed_lines(variants.sparkSession, ["\t".join([_COLUMNS, *(found["samples"] or [])])])
+    header = union_all(_definitions(genome, labels), columns.withColumn("header_no", F.lit(2)))
+    return lines.drop("samples", "filters"), header, [*contig_order(), *within_contig]
 
 
 def write_vcf(variants: DataFrame, genome: Genome, path: str) -> None:
@@ -135,7 +126,7 @@ def write_gvcfs(records: DataFrame, samples: DataFrame, genome: Genome, path: st
     values = {key.lower(): values[key.lower()] for key in _FORMAT}
     present = {name: f"{name} IS NOT NULL" for name in values}
     line = rf"""concat_ws('\t', chrom, pos, '.', ref_allele, array_join(alt_alleles, ','), '.', '.',
-        if(size(alt_alleles) = 1, concat('END=', end_pos), '.'),
+        if(size(alt_alleles) = 1 OR end_pos != pos + length(ref_allele) - 1, concat('END=', end_pos), '.'),
         {_format_column(values, present)}, {_joined_when(values, present)})"""
     lines = genome.with_contig(records.alias("g").select("sample_name", "chrom", "pos", *named(line_text=line)))
     header = union_all(
@@ -153,7 +144,7 @@ def write_relabelled(lines: DataFrame, records: DataFrame, path: str) -> None:
     )
     header = union_all(
         lines.where("startswith(line_text, '#')").withColumns(exprs(header_no="if(startswith(line_text, '#CHROM'), 2, 0)")),
-        used.distinct().join(declared, ["file_name", "name"], "left_anti").select("file_name", *named(header_no="1", line_text=_FILTER_LINE)),
+        used.distinct().join(declared, ["file_name", "name"], "left_anti").select("file_name", *named(header_no="1", line_text=f"format_string('{_FILTER_LINE}', name)")),
     )
     line = rf"concat_ws('\t', slice(fields, 1, 6), {or_else('filters', '.')}, slice(fields, 8, size(fields)))"
     write_lines(records.select("file_name", "line_id", *named(line_text=line)), path, ["line_id"], header, ["file_name"], gzip=True)
