@@ -41,7 +41,9 @@ def score_of(row):
 def with_mates(rows):
     for template in grouped(sorted(rows, key=lambda row: row.aln_id), "sample_name", "read_name").values():
         for row in template:
-            mate = next((other for other in template if other is not row and is_primary(other) and is_primary(row)), None)
+            mate = next(
+                (other for other in template if other is not row and is_primary(other) and is_primary(row)), None
+            )
             tagged = mate and is_mapped(mate)
             yield Row(row, mate_cigar=mate.cigar if tagged else None, mate_mapq=mate.mapq if tagged else None), mate
 
@@ -82,7 +84,9 @@ def coordinate_key(data, row):
 
 def sort_by_coordinate(data):
     for rows in grouped(data.alignments, "sample_name").values():
-        yield from (Row(row, sort_rank=n) for n, row in enumerate(sorted(rows, key=lambda row: coordinate_key(data, row)), 1))
+        yield from (
+            Row(row, sort_rank=n) for n, row in enumerate(sorted(rows, key=lambda row: coordinate_key(data, row)), 1)
+        )
 
 
 def restrict_to_intervals(data):
@@ -95,8 +99,22 @@ def export_sam(data):
     for r in data.alignments:
         tags = [tag for tag in r.aux_tags or [] if not tag.startswith("RG:")] + [f"RG:Z:{r.sample_name}"]
         mate_chrom = "=" if r.mate_chrom is not None and r.mate_chrom == r.chrom else r.mate_chrom
-        fields = [r.read_name, r.flag, r.chrom, r.pos or 0, r.mapq, r.cigar, mate_chrom, r.mate_pos or 0, r.tlen, r.bases, r.quals]
-        yield Row(r, line_text="\t".join("*" if field is None else str(field) for field in fields + tags), tag_count=len(tags))
+        fields = [
+            r.read_name,
+            r.flag,
+            r.chrom,
+            r.pos or 0,
+            r.mapq,
+            r.cigar,
+            mate_chrom,
+            r.mate_pos or 0,
+            r.tlen,
+            r.bases,
+            r.quals,
+        ]
+        yield Row(
+            r, line_text="\t".join("*" if field is None else str(field) for field in fields + tags), tag_count=len(tags)
+        )
 
 
 def five_prime_end(row):
@@ -133,7 +151,9 @@ def duplicates(data, precedence):
 def optical_duplicate_clusters(data):
     spots, rows = [], []
     for template in templates(data):
-        if len(template.ends) == 2 and (name := re.fullmatch(r"((?:[^:]*:){5})([0-9]{1,18}):([0-9]{1,18})", template.read_name)):
+        if len(template.ends) == 2 and (
+            name := re.fullmatch(r"((?:[^:]*:){5})([0-9]{1,18}):([0-9]{1,18})", template.read_name)
+        ):
             spots.append(Row(template, tile=name[1], x=int(name[2]), y=int(name[3])))
     for others in grouped(spots, "sample_name", "ends", "tile").values():
         while others:
@@ -144,7 +164,10 @@ def optical_duplicate_clusters(data):
                 others = [other for other, is_near in zip(others, near) if not is_near]
             keeper = min(cluster, key=by_score).read_name
             if len(cluster) > 1:
-                rows += [Row(t, keeper_name=keeper, cluster_size=len(cluster), is_optical=t.read_name != keeper) for t in cluster]
+                rows += [
+                    Row(t, keeper_name=keeper, cluster_size=len(cluster), is_optical=t.read_name != keeper)
+                    for t in cluster
+                ]
     return rows
 
 

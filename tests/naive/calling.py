@@ -19,17 +19,25 @@ Observation = namedtuple("Observation", "allele quality is_reverse mapq end_dist
 def observations(data):
     seen = defaultdict(list)
     for row in data.alignments:
-        if not is_mapped(row) or row.flag & (256 | 512 | 1024 | 2048) or row.mapq < 20 or None in (row.bases, row.quals):
+        if not is_mapped(row) or row.flag & (256 | 512 | 1024 | 2048) or row.mapq < 20 or None in (
+            row.bases, row.quals
+        ):
             continue
         read, contig, ops = row.bases.upper(), data.upper.get(row.chrom, ""), [*operations(row.cigar), (0, "")]
         for pos, place, number, within in aligned_bases(row):
             quality = ord(row.quals[place]) - 33
-            if pos > len(contig) or pos not in data.core[row.chrom] or quality < 10 or not {read[place], contig[pos - 1]} <= set("ACGT"):
+            if pos > len(contig) or pos not in data.core[row.chrom] or quality < 10 or not {
+                read[place], contig[pos - 1]
+            } <= set("ACGT"):
                 continue
             size, kind = ops[number + 1] if within + 1 == ops[number][0] else (0, "")
-            allele = {"I": "+" + read[place + 1 : place + 1 + size], "D": "-" + contig[pos : pos + size]}.get(kind, read[place])
+            allele = {
+                "I": "+" + read[place + 1 : place + 1 + size], "D": "-" + contig[pos : pos + size]
+            }.get(kind, read[place])
             distance = min(place, len(read) - 1 - place)
-            observation = Observation(allele, quality if quality >= 18 else 6, bool(row.flag & 16), row.mapq, distance, row.read_name)
+            observation = Observation(
+                allele, quality if quality >= 18 else 6, bool(row.flag & 16), row.mapq, distance, row.read_name
+            )
             seen[row.sample_name, row.chrom, pos].append(observation)
     return dict(seen)
 
@@ -54,13 +62,18 @@ def genotype(base, seen):
     alleles = [base, *sorted({o.allele for o in seen} - {base}), "<NON_REF>"]
     counts = Counter((o.allele, 10 ** (-o.quality / 10)) for o in seen)
     raw = [
-        sum(-10 * n * math.log10(mean(1 - e if alleles[a] == allele else e / 3 for a in pair)) for (allele, e), n in counts.items())
+        sum(
+            -10 * n * math.log10(mean(1 - e if alleles[a] == allele else e / 3 for a in pair))
+            for (allele, e), n in counts.items()
+        )
         for pair in genotypes_of(len(alleles))
     ]
     pl = [math.floor(value - min(raw) + 0.5) for value in raw]
     called = genotypes_of(len(alleles))[pl.index(0)]
     ref = base + max((allele[1:] for allele in alleles if allele[0] == "-"), key=len, default="")
-    spelled = [{"+": base + a[1:] + ref[1:], "-": base + ref[len(a) :], "<": a}.get(a[0], a + ref[1:]) for a in alleles[1:]]
+    spelled = [
+        {"+": base + a[1:] + ref[1:], "-": base + ref[len(a) :], "<": a}.get(a[0], a + ref[1:]) for a in alleles[1:]
+    ]
     return Row(
         ref_allele=ref,
         alt_alleles=spelled,
@@ -139,9 +152,17 @@ def fisher_strand(a, b, c, d):
 
 def site_annotations(data):
     for site, base, everyone, carried in called_sites(data):
-        table = [sum((o.allele != base, o.is_reverse) == (alt, reverse) for o in carried) for alt in (0, 1) for reverse in (0, 1)]
+        table = [
+            sum((o.allele != base, o.is_reverse) == (alt, reverse) for o in carried)
+            for alt in (0, 1)
+            for reverse in (0, 1)
+        ]
         a, b, c, d = (count + 1 for count in table)
-        sor = math.log(a * d / (b * c) + b * c / (a * d)) + math.log(min(a, b) / max(a, b)) - math.log(min(c, d) / max(c, d))
+        sor = (
+            math.log(a * d / (b * c) + b * c / (a * d)) + math.log(min(a, b) / max(a, b)) - math.log(
+                min(c, d) / max(c, d)
+            )
+        )
         yield Row(
             site | dict(zip(("ref_forward", "ref_reverse", "alt_forward", "alt_reverse"), table)),
             dp=len(everyone),
@@ -185,7 +206,11 @@ def call_sample_gvcfs(data):
             for _, run in groupby(keyed, key=lambda item: item[0]):
                 _, positions, calls = zip(*run)
                 place = {"sample_name": sample, "chrom": chrom, "pos": positions[0], "end_pos": positions[-1]}
-                yield Row(calls[0] | place, min_dp=None) if calls[0].gt != "0/0" else Row(block(calls, contig[positions[0] - 1]) | place)
+                yield (
+                    Row(calls[0] | place, min_dp=None)
+                    if calls[0].gt != "0/0"
+                    else Row(block(calls, contig[positions[0] - 1]) | place)
+                )
 
 
 def block(calls, base):
@@ -214,9 +239,14 @@ def stream_gvcf_upsert(data):
 @cache
 def import_cohort_store(data):
     current = sorted(stream_gvcf_upsert(data), key=lambda record: record.pos)
-    starts = dict(grouped((r for r in current if len(r.alt_alleles) > 1 and r.pos in data.core[r.chrom]), "chrom", "pos"))
+    starts = dict(
+        grouped((r for r in current if len(r.alt_alleles) > 1 and r.pos in data.core[r.chrom]), "chrom", "pos")
+    )
     covering = {
-        (r.chrom, pos, r.sample_name): r for r in current for pos in range(r.pos, r.end_pos + 1) if (r["chrom"], pos) in starts
+        (r.chrom, pos, r.sample_name): r
+        for r in current
+        for pos in range(r.pos, r.end_pos + 1)
+        if (r["chrom"], pos) in starts
     }
     cells = []
     for (chrom, pos, _), record in sorted(covering.items()):
@@ -239,7 +269,9 @@ def allele_quality(triples, heterozygosity):
         weights = -np.array(triple) * math.log(10) / 10 + np.log([1, 2, 1])
         ways = np.logaddexp.reduce([np.pad(ways + weights[k], (k, 2 - k), constant_values=-np.inf) for k in range(3)])
     priors = [heterozygosity / k for k in range(1, len(ways))]
-    joint = ways + np.log([1 - sum(priors), *priors]) - [math.log(math.comb(len(ways) - 1, k)) for k in range(len(ways))]
+    joint = ways + np.log([1 - sum(priors), *priors]) - [
+        math.log(math.comb(len(ways) - 1, k)) for k in range(len(ways))
+    ]
     return float(10 * (np.logaddexp.reduce(joint) - joint[0]) / math.log(10))
 
 
@@ -267,13 +299,28 @@ def joint_genotype(data):
         if len(kept) > 1:
             alts, ac = [site.alt_alleles[n - 1] for n in kept[1:]], [copies.count(n) for n in range(1, len(kept))]
             qual = max(quality.values())
-            sites.append(Row(site, alt_alleles=alts, qual=qual, ac=ac, an=len(copies), calls=calls, qd=ratio(qual, carrier_depth), kept=kept, cells=cells))
+            sites.append(
+                Row(
+                    site,
+                    alt_alleles=alts,
+                    qual=qual,
+                    ac=ac,
+                    an=len(copies),
+                    calls=calls,
+                    qd=ratio(qual, carrier_depth),
+                    kept=kept,
+                    cells=cells,
+                )
+            )
     return sites
 
 
 def update_cohort_calls(data):
     earlier = [record for record in data.gvcf_records if record.called_at < datetime(2024, 5, 1, tzinfo=UTC)]
-    before, after = ({(s.chrom, s.pos): s for s in joint_genotype(source)} for source in (Data(data.folder, gvcf_records=earlier), data))
+    before, after = (
+        {(s.chrom, s.pos): s for s in joint_genotype(source)}
+        for source in (Data(data.folder, gvcf_records=earlier), data)
+    )
     for chrom, pos in before.keys() | after.keys():
         old, new = before.get((chrom, pos), {}), after.get((chrom, pos), {})
         if not old or not new:
@@ -282,7 +329,11 @@ def update_cohort_calls(data):
             respelled = (old.ref_allele, old.alt_alleles) != (new.ref_allele, new.alt_alleles)
             kind = "alleles" if respelled else "counts" if old.ac != new.ac else "same"
         fields = {"alts": "alt_alleles", "ac": "ac", "an": "an"}
-        sides = {f"{age}_{short}": site.get(name) for age, site in (("old", old), ("new", new)) for short, name in fields.items()}
+        sides = {
+            f"{age}_{short}": site.get(name)
+            for age, site in (("old", old), ("new", new))
+            for short, name in fields.items()
+        }
         yield Row(sides, chrom=chrom, pos=pos, change_kind=kind)
 
 
@@ -290,7 +341,9 @@ def call_cohort(data):
     """The annotated sites of alignments whose duplicates have been dealt with."""
     records = [Row(record, record_id=n, called_at=0) for n, record in enumerate(call_sample_gvcfs(data))]
     measured = {(a.chrom, a.pos): a | b for a, b in zip(site_annotations(data), rank_sum_annotations(data))}
-    return [Row(site | measured[site.chrom, site.pos]) for site in joint_genotype(Data(data.folder, gvcf_records=records))]
+    return [
+        Row(site | measured[site.chrom, site.pos]) for site in joint_genotype(Data(data.folder, gvcf_records=records))
+    ]
 
 
 def alignments_to_cohort_variants(data):

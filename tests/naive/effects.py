@@ -34,7 +34,11 @@ def laid_out(transcript):
         "non_coding_transcript_exon_variant": exonic,
         "intron_variant": set(positions([transcript])),
     }
-    near = {pos for n, intron in enumerate(introns) for pos in exons[n][-3:] + intron[2:8] + intron[::-1][2:8] + exons[n + 1][:3]}
+    near = {
+        pos
+        for n, intron in enumerate(introns)
+        for pos in exons[n][-3:] + intron[2:8] + intron[::-1][2:8] + exons[n + 1][:3]
+    }
     return Row(transcript, step=step, along=along, exonic=exonic, coding=coding, regions=regions, near=near)
 
 
@@ -47,9 +51,13 @@ def annotate_regions(data):
         for t in transcripts[chrom]:
             distance = max(t.start_pos + 1 - span[-1], span[0] - t.end_pos, 0)
             if distance <= 5000:
-                outside = "upstream_gene_variant" if (span[0] <= t.start_pos) == (t.step == 1) else "downstream_gene_variant"
+                outside = (
+                    "upstream_gene_variant" if (span[0] <= t.start_pos) == (t.step == 1) else "downstream_gene_variant"
+                )
                 region = next((name for name, members in t.regions.items() if members.intersection(span)), outside)
-                own.append(Row(t | variant, region=region, distance=distance, near_splice=bool(t.near.intersection(span))))
+                own.append(
+                    Row(t | variant, region=region, distance=distance, near_splice=bool(t.near.intersection(span)))
+                )
         nothing = dict.fromkeys(("distance", "gene_id", "gene_name", "cds_bases"))
         rows += own or [Row(variant | nothing, transcript_id="", region="intergenic_region", near_splice=False)]
     return rows
@@ -103,7 +111,9 @@ def position_names(transcript):
 
 
 def hgvs_snp_names(data):
-    snps = (r for r in annotate_regions(data) if len(r.ref_allele) == len(r.alt_allele) == 1 and r.cds_bases is not None)
+    snps = (
+        r for r in annotate_regions(data) if len(r.ref_allele) == len(r.alt_allele) == 1 and r.cds_bases is not None
+    )
     for rows in grouped(snps, "transcript_id").values():
         names, inside = position_names(rows[0]), set(rows[0].along)
         for row in (row for row in rows if row.pos in inside):
@@ -122,13 +132,21 @@ def effects(data):
         impact = "HIGH" if row.region in SPLICE_SITES else "MODIFIER"
         row = coding_effect(row) if row.region == "cds" else Row(row, annotation=row.region, impact=impact)
         if row.near_splice and row.region not in SPLICE_SITES:
-            row.update(annotation=row.annotation + "&splice_region_variant", impact=row.impact.replace("MODIFIER", "LOW"))
+            row.update(
+                annotation=row.annotation + "&splice_region_variant", impact=row.impact.replace("MODIFIER", "LOW")
+            )
         found[identity(row)].append(row)
-    return {variant: sorted(own, key=lambda e: (IMPACTS.index(e.impact), e.distance, e.transcript_id)) for variant, own in found.items()}
+    return {
+        variant: sorted(own, key=lambda e: (IMPACTS.index(e.impact), e.distance, e.transcript_id))
+        for variant, own in found.items()
+    }
 
 
 def annotate_variants(data):
-    return [Row(effects(data)[identity(row)][0] | row, effect_count=len(effects(data)[identity(row)])) for row in passing(data)]
+    return [
+        Row(effects(data)[identity(row)][0] | row, effect_count=len(effects(data)[identity(row)]))
+        for row in passing(data)
+    ]
 
 
 def gene_impact_summary(data):

@@ -32,7 +32,9 @@ def fastq_rename_plan(data):
     renamed = {name: f"{parts[0]}_{parts[3]}.fastq.gz" if len(parts) > 3 else None for name, parts in fields.items()}
     claims = Counter(renamed.values())
     for name, new_name in renamed.items():
-        status = "skipped" if new_name is None else "collision" if claims[new_name] > 1 or new_name in files else "rename"
+        status = (
+            "skipped" if new_name is None else "collision" if claims[new_name] > 1 or new_name in files else "rename"
+        )
         yield Row(files[name], new_name=new_name, status=status)
 
 
@@ -41,7 +43,9 @@ def sample_vcf_map(data):
     names = sorted(name.removesuffix(".gz") for name in gvcfs if name.endswith(".vcf.gz") and name != ".vcf.gz")
     for line_no, name in enumerate(names, 1):
         sample = name.removesuffix(".vcf")
-        yield Row(gvcfs[f"{name}.gz"], sample_name=sample, line_no=line_no, is_stale=f"{sample}_R1.fastq.gz" not in fastqs)
+        yield Row(
+            gvcfs[f"{name}.gz"], sample_name=sample, line_no=line_no, is_stale=f"{sample}_R1.fastq.gz" not in fastqs
+        )
 
 
 def mapped_reads_stats(data):

@@ -48,7 +48,12 @@ def feature_lines(data):
         if not line.line_text.startswith("#") and len(fields) == 9:
             start, end = whole(fields[3]), whole(fields[4])
             if start and end and start <= end:
-                yield Row(line_id=line.line_id, chrom=fields[0], feature_type=fields[2], start_pos=start - 1, end_pos=end), fields
+                yield (
+                    Row(
+                        line_id=line.line_id, chrom=fields[0], feature_type=fields[2], start_pos=start - 1, end_pos=end
+                    ),
+                    fields,
+                )
 
 
 def written_attributes(text):
@@ -140,10 +145,14 @@ def fetch_reference(data):
 def build_transcripts(data):
     features = list(read_gff(data))
     by_id = {feature.feature_id: feature for feature in reversed(features) if feature.feature_id is not None}
-    children = grouped((Row(f, parent=parent) for f in features for parent in f.parents), "parent", "chrom", "feature_type")
+    children = grouped(
+        (Row(f, parent=parent) for f in features for parent in f.parents), "parent", "chrom", "feature_type"
+    )
     transcripts = []
     for name, feature in by_id.items():
-        exons, cds = (sorted({(f.start_pos, f.end_pos) for f in children[name, feature.chrom, kind]}) for kind in ("exon", "CDS"))
+        exons, cds = (
+            sorted({(f.start_pos, f.end_pos) for f in children[name, feature.chrom, kind]}) for kind in ("exon", "CDS")
+        )
         if not exons and not cds:
             continue
         gene_id = feature.parents[0] if feature.parents else name
@@ -172,7 +181,9 @@ def build_annotation_database(data):
     given = {}
     for record in read_fasta(data):
         if record.file_name == "protein.fa":
-            given.setdefault(("protein.fa", record.record_name.replace("1-p1", "1", 1)), record.residues.removesuffix("*"))
+            given.setdefault(
+                ("protein.fa", record.record_name.replace("1-p1", "1", 1)), record.residues.removesuffix("*")
+            )
         else:
             given.setdefault((record.file_name, record.record_name), record.residues)
 
@@ -188,7 +199,9 @@ def build_annotation_database(data):
                 protein_length=len(protein),
                 cds_status=status(("cds.fa", t.transcript_id), t.cds_bases),
                 protein_status=status(("protein.fa", t.transcript_id), protein),
-                is_complete=t.cds_bases[:3] == "ATG" and len(t.cds_bases) % 3 == 0 and full != protein and "*" not in protein,
+                is_complete=t.cds_bases[:3] == "ATG" and len(
+                    t.cds_bases
+                ) % 3 == 0 and full != protein and "*" not in protein,
             )
 
 

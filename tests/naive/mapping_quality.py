@@ -18,7 +18,13 @@ def contig_stats(data):
     for sample, rows in by_sample(data).items():
         counts = Counter((row.chrom if row.chrom in data.contigs else "*", row.flag & 4) for row in rows)
         for chrom, bases in (data.contigs | {"*": ""}).items():
-            yield Row(sample_name=sample, chrom=chrom, contig_length=len(bases), mapped_rows=counts[chrom, 0], unmapped_rows=counts[chrom, 4])
+            yield Row(
+                sample_name=sample,
+                chrom=chrom,
+                contig_length=len(bases),
+                mapped_rows=counts[chrom, 0],
+                unmapped_rows=counts[chrom, 4],
+            )
 
 
 def having(rows, present=0, absent=0):
@@ -30,7 +36,9 @@ def flag_stats(data):
         for failed, rows in (False, having(own, absent=512)), (True, having(own, 512)):
             primary = having(rows, absent=256 | 2048)
             paired = having(primary, 1)
-            elsewhere = [r for r in having(paired, absent=12) if None not in (r.chrom, r.mate_chrom) and r.chrom != r.mate_chrom]
+            elsewhere = [
+                r for r in having(paired, absent=12) if None not in (r.chrom, r.mate_chrom) and r.chrom != r.mate_chrom
+            ]
             categories = {
                 "total_rows": rows,
                 "primary_rows": primary,
@@ -49,7 +57,9 @@ def flag_stats(data):
                 "mate_elsewhere": elsewhere,
                 "mate_elsewhere_q5": [row for row in elsewhere if row.mapq >= 5],
             }
-            yield Row({name: len(members) for name, members in categories.items()}, sample_name=sample, qc_failed=failed)
+            yield Row(
+                {name: len(members) for name, members in categories.items()}, sample_name=sample, qc_failed=failed
+            )
 
 
 def mapping_summary(data):
@@ -84,7 +94,9 @@ def alignment_summary(data):
                 mean_length=mean(len(row.bases) for row in rows if row.bases is not None),
                 aligned_bases=pairs.total(),
                 mismatch_rate=ratio(sum(count for (a, b), count in compared.items() if a != b), sum(compared.values())),
-                indel_rate=ratio(sum(kind in "ID" for row in mapped for _, kind in operations(row.cigar)), pairs.total()),
+                indel_rate=ratio(
+                    sum(kind in "ID" for row in mapped for _, kind in operations(row.cigar)), pairs.total()
+                ),
                 strand_balance=mean(not row.flag & 16 for row in mapped),
                 chimera_rate=mean(row.mate_chrom != row.chrom or abs(row.tlen) > 100_000 for row in with_mate),
             )
@@ -105,7 +117,11 @@ def insert_sizes(data):
 
 
 def insert_size_histogram(data):
-    return [Row(group, insert_size=size, pair_count=n) for group, sizes in insert_sizes(data) for size, n in Counter(sizes).items()]
+    return [
+        Row(group, insert_size=size, pair_count=n)
+        for group, sizes in insert_sizes(data)
+        for size, n in Counter(sizes).items()
+    ]
 
 
 def insert_size_metrics(data):
@@ -152,13 +168,19 @@ def core_depths(data):
 
 
 def core_depth_histogram(data):
-    return [Row(sample_name=sample, depth=depth, positions=n) for sample, own in core_depths(data) for depth, n in Counter(own).items()]
+    return [
+        Row(sample_name=sample, depth=depth, positions=n)
+        for sample, own in core_depths(data)
+        for depth, n in Counter(own).items()
+    ]
 
 
 def approx_depth_quantiles(data):
     for sample, own in core_depths(data):
         for pct in (5, 25, 50, 75, 95, 99) if own else ():
-            yield Row(sample_name=sample, pct=pct, covered_positions=len(own), depth=own[math.ceil(pct * len(own) / 100) - 1])
+            yield Row(
+                sample_name=sample, pct=pct, covered_positions=len(own), depth=own[math.ceil(pct * len(own) / 100) - 1]
+            )
 
 
 def marker_gene_coverage(data):
@@ -184,7 +206,13 @@ def stream_marker_coverage(data):
             start, end = marker.start_pos, marker.end_pos
             inside = [sum(start < base[0] <= end for base in aligned_bases(row)) for row in own]
             if total := sum(inside):
-                yield Row(marker, sample_name=sample, read_count=sum(map(bool, inside)), aligned_bases=total, mean_depth=total / (end - start))
+                yield Row(
+                    marker,
+                    sample_name=sample,
+                    read_count=sum(map(bool, inside)),
+                    aligned_bases=total,
+                    mean_depth=total / (end - start),
+                )
 
 
 def mapping_quality_report(data):

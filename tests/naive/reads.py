@@ -85,7 +85,9 @@ def trim_adapters(data):
 
 def with_pairing(reads):
     survivors = {tuple(read[key] for key in KEY) for read in reads if not read.status}
-    return [Row(read, status=read.status or ("paired" if mate_key(read) in survivors else "unpaired")) for read in reads]
+    return [
+        Row(read, status=read.status or ("paired" if mate_key(read) in survivors else "unpaired")) for read in reads
+    ]
 
 
 @cache
@@ -125,7 +127,9 @@ def trim_report(data):
     before = grouped(valid_reads(data).values(), "sample_name")
     for sample, trimmed in grouped(trim_reads_tail(data), "sample_name").items():
         after = [read for read in trimmed if read.status.endswith("paired")]
-        for stage, reads, drops in ("before", before[sample], Counter()), ("after", after, Counter(r.status for r in trimmed)):
+        for stage, reads, drops in ("before", before[sample], Counter()), (
+            "after", after, Counter(r.status for r in trimmed)
+        ):
             bases, values = "".join(read.bases for read in reads), qualities("".join(read.quals for read in reads))
             yield Row(
                 {reason: drops[reason] for reason in ("low_quality", "too_many_n", "too_short")},
@@ -157,7 +161,13 @@ def quality_by_cycle(data):
 def file_stats(reads):
     sizes = [len(read.bases) for read in reads]
     average = half_up(Fraction(sum(sizes), len(sizes) or 1), 1)
-    return Row(num_seqs=len(sizes), sum_len=sum(sizes), min_len=min(sizes, default=0), avg_len=average, max_len=max(sizes, default=0))
+    return Row(
+        num_seqs=len(sizes),
+        sum_len=sum(sizes),
+        min_len=min(sizes, default=0),
+        avg_len=average,
+        max_len=max(sizes, default=0),
+    )
 
 
 def over_files(label, files):
@@ -175,7 +185,10 @@ def sequence_stats(data):
 
 
 def raw_fastq_stats(data):
-    return [Row(over_files("raw", files), id=sample) for sample, files in grouped(sequence_stats(data), "sample_name").items()]
+    return [
+        Row(over_files("raw", files), id=sample)
+        for sample, files in grouped(sequence_stats(data), "sample_name").items()
+    ]
 
 
 def trimmed_fastq_stats(data):

@@ -57,12 +57,18 @@ def split_all_effects(data):
         ann = info_of(record.info).get("ANN", "")
         for effect_no, entry in enumerate([] if ann in ("", ".") else ann.split(","), 1):
             pieces = entry.split("|") + [""] * 16
-            yield Row({name: piece or None for name, piece in zip(EFFECT, pieces)}, line_id=record.line_id, effect_no=effect_no)
+            yield Row(
+                {name: piece or None for name, piece in zip(EFFECT, pieces)},
+                line_id=record.line_id,
+                effect_no=effect_no,
+            )
 
 
 def apply_recalibration(data):
     for record in vcf_records(data):
-        mode, score = "SNP" if record.variant_type in ("SNP", "MNP") else "INDEL", numeric(info_of(record.info).get("VQSLOD"))
+        mode, score = (
+            "SNP" if record.variant_type in ("SNP", "MNP") else "INDEL", numeric(info_of(record.info).get("VQSLOD"))
+        )
         labels = labels_of(record.filters)
         if score is not None and score < {"SNP": 0, "INDEL": -2}[mode]:
             labels.add("LOW_VQSLOD")
@@ -77,13 +83,21 @@ def known_positions(data):
 def recalibration_tranches(data):
     trusted = known_positions(data)
     for mode, records in grouped((r for r in apply_recalibration(data) if r.vqslod is not None), "recal_mode").items():
-        origins = grouped((Row(r, origin="known" if (r.chrom, r.pos) in trusted else "novel") for r in records), "origin")
+        origins = grouped(
+            (Row(r, origin="known" if (r.chrom, r.pos) in trusted else "novel") for r in records), "origin"
+        )
         scores = sorted((record.vqslod for record in origins["known"]), reverse=True)
         for tranche in ("90.0", "99.0", "99.9", "100.0") if scores else ():
-            row = Row(recal_mode=mode, tranche=tranche, min_vqslod=scores[math.ceil(Fraction(tranche) * len(scores) / 100) - 1])
+            row = Row(
+                recal_mode=mode,
+                tranche=tranche,
+                min_vqslod=scores[math.ceil(Fraction(tranche) * len(scores) / 100) - 1],
+            )
             for origin in "known", "novel":
                 reached = [record for record in origins[origin] if record.vqslod >= row.min_vqslod]
-                row[f"{origin}_count"], row[f"{origin}_titv"] = len(reached), titv((r.ref_allele, r.alt_text) for r in reached)
+                row[f"{origin}_count"], row[f"{origin}_titv"] = (
+                    len(reached), titv((r.ref_allele, r.alt_text) for r in reached)
+                )
             yield row
 
 
@@ -94,7 +108,11 @@ def variants_to_table(data):
             for cell in record.samples:
                 gt = cell.gt and "".join(alleles[int(t)] if t.isdigit() else t for t in re.split(r"(\d+)", cell.gt))
                 cells += [Row(cell, gt=gt)[key] or "NA" for key in FIELDS]
-            yield Row(record, ann_fields=(info_of(record.info).get("ANN", "NA").split("|") + [""] * 16)[:16], sample_cells=cells)
+            yield Row(
+                record,
+                ann_fields=(info_of(record.info).get("ANN", "NA").split("|") + [""] * 16)[:16],
+                sample_cells=cells,
+            )
 
 
 def wide_rows(data):
@@ -105,7 +123,12 @@ def wide_rows(data):
             name, _, key = heading.rpartition(".")
             samples.setdefault(name, Row(sample_name=name))[key.lower()] = value
         site = dict(zip(["chrom", "pos", "ref_allele", "alt_text", "variant_type", *EFFECT], values))
-        yield Row(line | site, pos=int(fields[1]), samples=list(samples.values()), written=(fields[0], int(fields[1]), *fields[2:4]))
+        yield Row(
+            line | site,
+            pos=int(fields[1]),
+            samples=list(samples.values()),
+            written=(fields[0], int(fields[1]), *fields[2:4]),
+        )
 
 
 def frequency(ad):
@@ -118,14 +141,27 @@ def genotypes_long(data):
 
 
 def allele_frequency_table(data):
-    return [Row(row | cell, alt_allele_freq=frequency(cell.ad)) for row in wide_rows(data) for cell in row.samples if frequency(cell.ad)]
+    return [
+        Row(row | cell, alt_allele_freq=frequency(cell.ad))
+        for row in wide_rows(data)
+        for cell in row.samples
+        if frequency(cell.ad)
+    ]
 
 
 def marker_mutation_prevalence(data):
-    changing = (row for row in sorted(wide_rows(data), key=lambda row: row.line_id) if row.impact in ("HIGH", "MODERATE"))
-    inside = (row for row in changing if any(m.chrom == row.chrom and m.start_pos < row.pos <= m.end_pos for m in data.markers))
+    changing = (
+        row for row in sorted(wide_rows(data), key=lambda row: row.line_id) if row.impact in ("HIGH", "MODERATE")
+    )
+    inside = (
+        row
+        for row in changing
+        if any(m.chrom == row.chrom and m.start_pos < row.pos <= m.end_pos for m in data.markers)
+    )
     for written, rows in grouped(inside, "written").items():
-        shares = {c.sample_name: frequency(c.ad) for row in reversed(rows) for c in row.samples if frequency(c.ad) is not None}.values()
+        shares = {
+            c.sample_name: frequency(c.ad) for row in reversed(rows) for c in row.samples if frequency(c.ad) is not None
+        }.values()
         yield Row(
             rows[0] | dict(zip(("chrom", "pos", "ref_allele", "alt_text"), written)),
             typed_samples=len(shares),

@@ -5,7 +5,20 @@ from collections import Counter
 from functools import cache
 
 from tests.naive.alignments import contig_key
-from tests.naive.common import Row, allele_type, genotypes_of, grouped, info_of, labels_of, mean, numeric, pl_at, ratio, titv, whole
+from tests.naive.common import (
+    Row,
+    allele_type,
+    genotypes_of,
+    grouped,
+    info_of,
+    labels_of,
+    mean,
+    numeric,
+    pl_at,
+    ratio,
+    titv,
+    whole,
+)
 
 # Each rule as its label, the value it tests, and the least and greatest value that pass.
 LENIENT = [("DP1", "DP", 1, None), ("QD2", "QD", 2, None), ("QUAL30", "qual", 30, None)]
@@ -29,7 +42,9 @@ def split_multiallelics(data):
             genotypes = [
                 Row(
                     g,
-                    gt=g["gt"] and "".join(str(int(int(t) == k)) if t.isdigit() else t for t in re.split(r"(\d+)", g["gt"])),
+                    gt=g["gt"] and "".join(
+                        str(int(int(t) == k)) if t.isdigit() else t for t in re.split(r"(\d+)", g["gt"])
+                    ),
                     ad=g["ad"] and [g["ad"][0], g["ad"][k]],
                     pl=g["pl"] and [g["pl"][0], pl_at(g["pl"], 0, k), pl_at(g["pl"], k, k)],
                 )
@@ -40,11 +55,19 @@ def split_multiallelics(data):
 
 
 def join_multiallelics(data):
-    for (chrom, pos), records in grouped(sorted(data.cohort_variants, key=lambda r: r.record_id), "chrom", "pos").items():
+    for (chrom, pos), records in grouped(
+        sorted(data.cohort_variants, key=lambda r: r.record_id), "chrom", "pos"
+    ).items():
         ref = max((record.ref_allele.upper() for record in records), key=len)
         agreeing = [record for record in records if ref.startswith(record.ref_allele.upper())]
         spelled = [
-            [None, *(a.upper() + ("" if allele_type("", a) == "SYMBOLIC" else ref[len(r.ref_allele) :]) for a in r.alt_alleles)]
+            [
+                None,
+                *(
+                    a.upper() + ("" if allele_type("", a) == "SYMBOLIC" else ref[len(r.ref_allele) :])
+                    for a in r.alt_alleles
+                ),
+            ]
             for r in agreeing
         ]
         alleles = list(dict.fromkeys(allele for own in spelled for allele in own))
@@ -53,7 +76,14 @@ def join_multiallelics(data):
             offers = [(own, g) for own, r in zip(spelled, agreeing) for g in r.genotypes if g["sample_name"] == name]
             ad = [next((g["ad"][own.index(a)] for own, g in offers if a in own and g["ad"]), None) for a in alleles]
             pl = [
-                next((pl_at(g["pl"], own.index(a), own.index(b)) for own, g in offers if a in own and b in own and g["pl"]), None)
+                next(
+                    (
+                        pl_at(g["pl"], own.index(a), own.index(b))
+                        for own, g in offers
+                        if a in own and b in own and g["pl"]
+                    ),
+                    None,
+                )
                 for a, b in ((alleles[j], alleles[k]) for j, k in genotypes_of(len(alleles)))
             ]
             genotypes.append(Row(sample_name=name, ad=ad, pl=pl))
@@ -97,7 +127,9 @@ def check_ref(data):
         ref, alts = record.ref_allele.upper(), [alt.upper() for alt in record.alt_alleles]
         bases = data.upper.get(record.chrom, "")[record.pos - 1 : record.pos - 1 + len(ref)]
         bases = bases if len(bases) == len(ref) else None
-        status = "off_genome" if bases is None else "match" if bases == ref else "swapped" if bases in alts else "mismatch"
+        status = (
+            "off_genome" if bases is None else "match" if bases == ref else "swapped" if bases in alts else "mismatch"
+        )
         if status == "swapped":
             alts[alts.index(bases)] = ref
         yield Row(record, status=status, genome_bases=bases, fixed_ref=bases or ref, fixed_alts=alts)
@@ -106,7 +138,11 @@ def check_ref(data):
 @cache
 def normalize_variants(data):
     return [
-        Row(r, variant_id=f"{r.chrom}:{r.pos}:{r.pos}:{r.ref_allele}:{r.alt_allele}", variant_type=allele_type(r.ref_allele, r.alt_allele))
+        Row(
+            r,
+            variant_id=f"{r.chrom}:{r.pos}:{r.pos}:{r.ref_allele}:{r.alt_allele}",
+            variant_type=allele_type(r.ref_allele, r.alt_allele),
+        )
         for r in left_align(data)
         if r.ac
     ]
@@ -145,7 +181,10 @@ def sample_genotype_qc(data):
     for row in passing(data):
         copies = [None if g.gt is None or "." in g.gt else g.gt.count("1") for g in row.genotypes]
         alone = sum(map(bool, copies)) == 1
-        calls += [Row(g, copies=n, alone=alone, change=(row.ref_allele, row.alt_allele)) for g, n in zip(row.genotypes, copies)]
+        calls += [
+            Row(g, copies=n, alone=alone, change=(row.ref_allele, row.alt_allele))
+            for g, n in zip(row.genotypes, copies)
+        ]
     for sample, own in grouped(calls, "sample_name").items():
         kinds, carried = Counter(call.copies for call in own), [call for call in own if call.copies]
         yield Row(
@@ -180,9 +219,20 @@ def as_text(value):
 
 
 def export_vcf(data):
-    for line_no, r in enumerate(sorted(data.cohort_variants, key=lambda r: (contig_key(data, r.chrom), r.pos, r.record_id)), 1):
-        keys = ["gt", *(key for key in ("ad", "dp", "gq", "pgt", "pid", "pl", "ps") if any(g[key] is not None for g in r.genotypes))]
+    for line_no, r in enumerate(
+        sorted(data.cohort_variants, key=lambda r: (contig_key(data, r.chrom), r.pos, r.record_id)), 1
+    ):
+        keys = [
+            "gt",
+            *(
+                key
+                for key in ("ad", "dp", "gq", "pgt", "pid", "pl", "ps")
+                if any(g[key] is not None for g in r.genotypes)
+            ),
+        ]
         cells = [":".join(as_text(g[key]) for key in keys) for g in sorted(r.genotypes, key=lambda g: g["sample_name"])]
         qual = None if r.qual is None else f"{r.qual:.2f}"
-        site = [r.chrom, r.pos, r.variant_id, r.ref_allele, r.alt_alleles, qual, r.filters, r.info, ":".join(keys).upper()]
+        site = [
+            r.chrom, r.pos, r.variant_id, r.ref_allele, r.alt_alleles, qual, r.filters, r.info, ":".join(keys).upper()
+        ]
         yield Row(line_no=line_no, line_text="\t".join([*map(as_text, site), *cells]))

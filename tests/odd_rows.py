@@ -20,7 +20,10 @@ class OddRows:
     def __init__(self, cohort_samples, seed=1):
         self.rng = random.Random(seed)
         self.cohort_samples = cohort_samples
-        main = self.bases(2300) + "NNNN" + self.bases(200).lower() + "at" * 900 + self.bases(400) + "A" * 30 + self.bases(66)
+        main = (
+            self.bases(2300) + "NNNN" + self.bases(200)
+            .lower() + "at" * 900 + self.bases(400) + "A" * 30 + self.bases(66)
+        )
         self.contigs = {"odd_z": "GGCATATATGCC", CONTIG: main, "odd_é": "AAAAAC" + self.bases(54)}
         self.main = main.upper()
 
@@ -50,7 +53,14 @@ class OddRows:
             line("gene", 9, 5, "ID=reversed"),
             line("gene", 0, 5, "ID=zero"),
             line("gene", 1, 5, "ID=x") + "\ttenth",
-            line("region", 1, 9, "note=a protein_coding_gene;flag;=v;Name=a+b%2Bc%zz%;Name=second;description=%C3%A9%FF=", "?", score="1e3"),
+            line(
+                "region",
+                1,
+                9,
+                "note=a protein_coding_gene;flag;=v;Name=a+b%2Bc%zz%;Name=second;description=%C3%A9%FF=",
+                "?",
+                score="1e3",
+            ),
             line("region", "007", 9, ".", score="1e999", phase="3"),
             line("exon", 1, 9, "Parent=nobody"),
             line("mRNA", 1, 70, "ID=over%2Chang", chrom="odd_é"),
@@ -68,7 +78,9 @@ class OddRows:
             coding_end = exons[-1][1] - self.rng.choice((0, 5, 35))
             cds = [(max(start, coding_start), min(end, coding_end)) for start, end in exons]
             texts += [line("exon", *span, f"Parent=t{n}", strand) for span in exons if n % 5 != 1 and self.maybe(span)]
-            texts += [line("CDS", *span, f"ID=c{n};Parent=t{n}", strand) for span in cds if n % 5 != 2 and self.maybe(span)] * 2
+            texts += [
+                line("CDS", *span, f"ID=c{n};Parent=t{n}", strand) for span in cds if n % 5 != 2 and self.maybe(span)
+            ] * 2
             texts.append(line("mRNA", exons[0][0] - n % 2 * 3, exons[-1][1], f"ID=t{n};Parent=g{n // 2},other", strand))
             texts.append(line("protein_coding_gene", exons[0][0], exons[-1][1], f"ID=g{n // 2};Name=G%3B|{n}", strand))
         return [{"line_text": text} for text in texts]
@@ -88,29 +100,42 @@ class OddRows:
         files = {
             "core.bed": ["track name=odd", "", "#a\t1\t2", "a 1 2", "a\t5\t5", "a\t-1\t5", *core, *core[:2]],
             "chain.bed": [*chain, ("chain", 65_536, 65_540, "", "", "x"), ("track", 1, 2, ".")],
-            "markers.bed": [(CONTIG, 1950, 2150, *".....", ".", "x=1;ID=m%201;ID=m2")] * 2 + [(CONTIG, 2040, 2044), (CONTIG, 4090, 4900), ("odd_unknown", 0, 9)],
+            "markers.bed": [(CONTIG, 1950, 2150, *".....", ".", "x=1;ID=m%201;ID=m2")] * 2 + [
+                (CONTIG, 2040, 2044), (CONTIG, 4090, 4900), ("odd_unknown", 0, 9)
+            ],
         }
         for name, lines in files.items():
             for line in lines:
                 yield {"file_name": name, "line_text": line if isinstance(line, str) else "\t".join(map(str, line))}
 
     def quals(self, count):
-        return "".join(self.rng.choices("@F~5/+#!", self.rng.choice(((9, 60, 1, 2, 2, 1, 1, 1), (1, 3, 1, 1, 2, 2, 3, 1))), k=count))
+        return "".join(
+            self.rng.choices(
+                "@F~5/+#!", self.rng.choice(((9, 60, 1, 2, 2, 1, 1, 1), (1, 3, 1, 1, 2, 2, 3, 1))), k=count
+            )
+        )
 
     def raw_reads(self):
         reads = []
         for n in range(120):
             start, size = self.rng.randrange(2000), self.rng.choice((20, 29, 30, 45, 60, 61, 200))
             fragment = self.main[start : start + size]
-            for mate, strand, adapter in (1, fragment, "AGATCGGAAGAGC"), (2, reverse_complement(fragment), "CTGTCTCTTATAC"):
+            for mate, strand, adapter in (1, fragment, "AGATCGGAAGAGC"), (
+                2, reverse_complement(fragment), "CTGTCTCTTATAC"
+            ):
                 bases = (strand + adapter + self.bases(60))[: self.rng.choice((60, 60, 60, 75, 35, 4, 3))]
                 noise = self.rng.choice((0, 0, 0.05, 0.15))
                 bases = "".join(self.rng.choice("NNnacgt") if self.rng.random() < noise else base for base in bases)
                 reads.append((SAMPLES[n % 2], f"pair {n}/1", mate, bases, self.quals(len(bases))))
-        broken = [("", ""), (None, "F"), ("A", None), ("AC", "F"), ("AX", "FF"), ("AC", "F "), ("AC", "Fé"), ("ACGT", "@@@@")]
+        broken = [
+            ("", ""), (None, "F"), ("A", None), ("AC", "F"), ("AX", "FF"), ("AC", "F "), ("AC", "Fé"), ("ACGT", "@@@@")
+        ]
         reads += [(SAMPLES[2], f"@broken{n // 2}", n % 2 + 1, *read) for n, read in enumerate(broken)]
         for n, read in enumerate(reads):
-            row = dict(zip(("sample_name", "read_name", "mate", "bases", "quals"), read), sequenced_at=START + timedelta(minutes=n))
+            row = dict(
+                zip(("sample_name", "read_name", "mate", "bases", "quals"), read),
+                sequenced_at=START + timedelta(minutes=n),
+            )
             yield from [row] * (1 if read[0] == SAMPLES[2] else self.rng.choice((0, 1, 1, 1, 1, 1, 1, 1, 2, 3)))
 
     def alignment(self, sample, name, flag, pos, ops, haplotype=0, **changes):
@@ -118,36 +143,65 @@ class OddRows:
         for size, kind in ops:
             if kind in "M=X":
                 stretch = self.main[at : at + size].ljust(size, "A")
-                bases += "".join("CGTAA"["ACGTN".index(b)] if (at + n) % 46 == 23 * haplotype else b for n, b in enumerate(stretch))
+                bases += "".join(
+                    "CGTAA"["ACGTN".index(b)] if (at + n) % 46 == 23 * haplotype else b for n, b in enumerate(stretch)
+                )
             bases += self.bases(size) if kind in "IS" else ""
             at += size if kind in "MDN=X" else 0
         row = {"sample_name": sample, "read_name": name, "flag": flag, "chrom": CONTIG, "pos": pos, "tlen": 0}
-        row |= {"mapq": self.rng.choice((60, 60, 60, 37, 20, 19, 4)), "cigar": "".join(f"{size}{kind}" for size, kind in ops)}
+        row |= {
+            "mapq": self.rng.choice((60, 60, 60, 37, 20, 19, 4)),
+            "cigar": "".join(f"{size}{kind}" for size, kind in ops),
+        }
         noisy = "".join(self.rng.choice("acgtN") if self.rng.random() < 0.02 else base for base in bases)
         return row | {"bases": noisy, "quals": self.quals(len(bases))} | changes
 
     def operations(self):
         ops = [(self.rng.randint(1, 40), self.rng.choice("MM=X"))]
         for _ in range(self.rng.choice((0, 0, 1, 2))):
-            ops += [(self.rng.choice((1, 1, 2, 70)), kind) for kind in self.rng.choice(("I", "D", "N", "ID", "DI", "PI", ""))]
+            ops += [
+                (self.rng.choice((1, 1, 2, 70)), kind)
+                for kind in self.rng.choice(("I", "D", "N", "ID", "DI", "PI", ""))
+            ]
             ops += [(self.rng.randint(1, 40), "M")] * (self.rng.random() < 0.9)
-        return self.rng.choice(([], [], [(3, "S")], [(2, "H"), (1, "S")])) + ops + self.rng.choice(([], [], [(4, "S"), (2, "H")], [(5, "H")]))
+        return self.rng.choice(([], [], [(3, "S")], [(2, "H"), (1, "S")])) + ops + self.rng.choice(
+            ([], [], [(4, "S"), (2, "H")], [(5, "H")])
+        )
 
     def alignments(self):
         for n in range(420):
             sample, start = self.rng.choice(SAMPLES[:2]), self.rng.choice((1, 1930, 1990, 2030, 2070, 2260, 4060, 4750))
-            for mate_bit, extra in [(64, 0), (128, 0), (64, self.rng.choice((256, 2048, 2304)))][: self.rng.choice((1, 2, 2, 2, 2, 3))]:
-                bits = sum(bit for bit, chance in {1: 0.95, 2: 0.7, 4: 0.04, 8: 0.1, 16: 0.5, 32: 0.5, 512: 0.04, 1024: 0.04}.items() if self.maybe(1, chance))
-                row = self.alignment(sample, f"@r{n}", mate_bit | extra | bits, start + self.rng.randrange(60), self.operations(), n % 2)
+            for mate_bit, extra in [(64, 0), (128, 0), (64, self.rng.choice((256, 2048, 2304)))][
+                : self.rng.choice((1, 2, 2, 2, 2, 3))
+            ]:
+                bits = sum(
+                    bit
+                    for bit, chance in {
+                        1: 0.95, 2: 0.7, 4: 0.04, 8: 0.1, 16: 0.5, 32: 0.5, 512: 0.04, 1024: 0.04
+                    }.items()
+                    if self.maybe(1, chance)
+                )
+                row = self.alignment(
+                    sample, f"@r{n}", mate_bit | extra | bits, start + self.rng.randrange(60), self.operations(), n % 2
+                )
                 row |= {"mate_chrom": self.rng.choice((CONTIG, CONTIG, "odd_z", None)), "mate_pos": self.maybe(start)}
-                row |= {"tlen": self.rng.choice((0, 200, -200, 201, 230, -260, 300_000)), "aux_tags": self.maybe(["RG:Z:old", "MC:Z:1M", "XA:Z:a b"])}
+                row |= {
+                    "tlen": self.rng.choice((0, 200, -200, 201, 230, -260, 300_000)),
+                    "aux_tags": self.maybe(["RG:Z:old", "MC:Z:1M", "XA:Z:a b"]),
+                }
                 row["chrom"] = self.maybe(CONTIG, 0.97) or "odd_unknown"
                 yield row | {name: self.maybe(row[name], 0.98) for name in ("chrom", "pos", "cigar", "bases", "quals")}
         spots = {(self.rng.randrange(900), self.rng.randrange(900)) for _ in range(60)}
         spots |= {(51_000 + 100 * n, 51_500 + 37 * n) for n in range(16)} | {(10**17 + 90 * n, 5) for n in range(3)}
         for x, y in sorted(spots):
             name = f"I:1:F:1:{self.rng.choice((1, 1, 1, 2)) if x < 900 else 1}:{x}:{y}"
-            yield self.alignment(SAMPLES[0], name, 99, *self.rng.choice(((300, [(20, "M")]), (302, [(2, "S"), (18, "M")]))), quals="F" * 20)
+            yield self.alignment(
+                SAMPLES[0],
+                name,
+                99,
+                *self.rng.choice(((300, [(20, "M")]), (302, [(2, "S"), (18, "M")]))),
+                quals="F" * 20,
+            )
             if x > 900 or self.maybe(name):
                 yield self.alignment(SAMPLES[0], name, 147, 400, [(20, "M")], quals=self.rng.choice("F5") * 20)
         yield self.alignment(SAMPLES[2], "failed", 4 | 512, 5, [(5, "M")]) | dict.fromkeys(("chrom", "pos", "cigar"))
@@ -155,36 +209,82 @@ class OddRows:
     def likelihoods(self, alleles, called):
         pl = [0 if pair == called else self.rng.choice((0, 3, 20, 45, 300, 9000)) for pair in genotypes_of(alleles)]
         shift = self.rng.choice((0, 0, 0, 50_000))
-        return {"ad": self.maybe([self.rng.choice((0, 1, 15, 79, 2999)) for _ in range(alleles)]), "pl": self.maybe([value + shift for value in pl])}
+        return {
+            "ad": self.maybe([self.rng.choice((0, 1, 15, 79, 2999)) for _ in range(alleles)]),
+            "pl": self.maybe([value + shift for value in pl]),
+        }
 
     def gvcf_records(self):
         for _ in range(260):
-            pos, row = self.rng.randrange(2030, 2110), {"alt_alleles": ["<NON_REF>"], "gt": "0/0", "min_dp": self.maybe(4)}
+            pos, row = (
+                self.rng.randrange(2030, 2110), {"alt_alleles": ["<NON_REF>"], "gt": "0/0", "min_dp": self.maybe(4)}
+            )
             ref, end_pos = self.main[pos - 1], pos + self.rng.choice((0, 3, 12, 700))
             row |= self.likelihoods(2, (0, 0)) | {"ad": None}
             if self.maybe(True, 0.6):
                 ref = self.main[pos - 1 : pos + self.rng.choice((0, 0, 1, 3))]
-                alts = list(dict.fromkeys(alt for alt in (self.bases(1), ref[0] + "TT", self.bases(1) + ref[1:]) if alt != ref))[: self.rng.randint(1, 3)]
+                alts = list(
+                    dict.fromkeys(alt for alt in (self.bases(1), ref[0] + "TT", self.bases(1) + ref[1:]) if alt != ref)
+                )[: self.rng.randint(1, 3)]
                 called, end_pos = self.rng.choice(genotypes_of(len(alts) + 1)), pos + len(ref) - 1
-                row = {"alt_alleles": [*alts, "<NON_REF>"], "gt": "{}/{}".format(*called)} | self.likelihoods(len(alts) + 2, called)
+                row = (
+                    {"alt_alleles": [*alts, "<NON_REF>"], "gt": "{}/{}".format(*called)}
+                    | self.likelihoods(len(alts) + 2, called)
+                )
             called_at = START + timedelta(days=self.rng.choice((0, 5, 20)))
-            yield row | {"sample_name": self.rng.choice(SAMPLES), "chrom": CONTIG, "pos": pos, "end_pos": end_pos, "ref_allele": ref, "dp": self.maybe(9), "called_at": called_at}
+            yield row | {
+                "sample_name": self.rng.choice(SAMPLES),
+                "chrom": CONTIG,
+                "pos": pos,
+                "end_pos": end_pos,
+                "ref_allele": ref,
+                "dp": self.maybe(9),
+                "called_at": called_at,
+            }
 
     def sites(self):
-        yield from [("odd_z", 7, "TAT", ["T"]), ("odd_z", 9, "T", ["TAT"]), ("odd_z", 3, "CAT", ["CGT", "cat"]), ("odd_z", 12, "CC", ["C"])]
-        yield from [("odd_é", 4, "AA", ["A", "AAA", "<DEL>"]), ("odd_unknown", 5, "AA", ["A"]), (CONTIG, 4301, "ATA", ["A", "ATATA", "*"])]
+        yield from [
+            ("odd_z", 7, "TAT", ["T"]),
+            ("odd_z", 9, "T", ["TAT"]),
+            ("odd_z", 3, "CAT", ["CGT", "cat"]),
+            ("odd_z", 12, "CC", ["C"]),
+        ]
+        yield from [
+            ("odd_é", 4, "AA", ["A", "AAA", "<DEL>"]),
+            ("odd_unknown", 5, "AA", ["A"]),
+            (CONTIG, 4301, "ATA", ["A", "ATATA", "*"]),
+        ]
         for _ in range(330):
             pos = self.rng.choice((self.rng.randrange(80, 900), self.rng.randrange(80, 900), 555))
             ref = self.main[pos - 1 : pos + self.rng.choice((0, 0, 0, 0, 1, 2, 3, 6, 45))]
-            spellings = (self.bases(len(ref)), self.bases(len(ref)), ref[0], ref + ref[-3:], ref + self.bases(3), self.bases(2), "N", "*")
+            spellings = (
+                self.bases(len(ref)),
+                self.bases(len(ref)),
+                ref[0],
+                ref + ref[-3:],
+                ref + self.bases(3),
+                self.bases(2),
+                "N",
+                "*",
+            )
             alts = [self.rng.choice(spellings) for _ in range(self.rng.choice((1, 1, 1, 2, 3)))]
             yield CONTIG, pos, self.rng.choice((ref,) * 12 + (ref.lower(), self.bases(len(ref)))), alts
 
     def info(self, alternates):
         counts = ",".join(self.rng.choice("1111111120.") for _ in range(alternates))
         entries = [f"AC={counts}", "AF=0.5,1e-2,x", "MLEAC=7", "DB", "XQD=0"]
-        values = {"DP": (0, 1, 80), "QD": (1.99, 2, 25), "FS": (60, 200, "2.5e2"), "MQ": (39, 60), "SOR": (3, 3.1), "ReadPosRankSum": (-21, "-8.", "+.5")}
-        entries += [f"{key}={self.rng.choice((*options, options[1], options[1], '.', 'NaN'))}" for key, options in values.items()]
+        values = {
+            "DP": (0, 1, 80),
+            "QD": (1.99, 2, 25),
+            "FS": (60, 200, "2.5e2"),
+            "MQ": (39, 60),
+            "SOR": (3, 3.1),
+            "ReadPosRankSum": (-21, "-8.", "+.5"),
+        }
+        entries += [
+            f"{key}={self.rng.choice((*options, options[1], options[1], '.', 'NaN'))}"
+            for key, options in values.items()
+        ]
         return self.maybe(";".join([*self.rng.sample(entries, len(entries)), "QD=0"]), 0.97)
 
     def cohort_variants(self):
@@ -193,7 +293,10 @@ class OddRows:
             for name in self.rng.sample(self.cohort_samples, len(self.cohort_samples)):
                 called = self.rng.choice(genotypes_of(len(alts) + 1)) if self.maybe(True, 0.1) else (0, 0)
                 gt = self.rng.choice(("{0}/{1}", "{0}/{1}", "{1}|{0}", "./{1}", "./.")).format(*called)
-                genotypes.append({"sample_name": name, "gt": self.maybe(gt), "dp": self.maybe(pos % 50)} | self.likelihoods(len(alts) + 1, called))
+                genotypes.append(
+                    {"sample_name": name, "gt": self.maybe(gt), "dp": self.maybe(pos % 50)}
+                    | self.likelihoods(len(alts) + 1, called)
+                )
             yield {
                 "chrom": chrom,
                 "pos": pos,
@@ -207,7 +310,13 @@ class OddRows:
 
     def known_sites(self):
         for chrom, pos, ref, alts in list(self.sites())[:40] * 2:
-            yield {"chrom": chrom, "pos": pos, "ref_allele": ref, "alt_alleles": alts, "filters": self.rng.choice((None, ".", "PASS", "Low"))}
+            yield {
+                "chrom": chrom,
+                "pos": pos,
+                "ref_allele": ref,
+                "alt_alleles": alts,
+                "filters": self.rng.choice((None, ".", "PASS", "Low")),
+            }
 
     def vcf_lines(self):
         texts = [
@@ -228,22 +337,60 @@ class OddRows:
     def wide_lines(self):
         site = "CHROM POS REF ALT TYPE Allele Annotation Annotation_Impact Gene_Name Gene_ID Feature_Type Feature_ID"
         site += " Transcript_BioType Rank HGVS.c HGVS.p cDNA.pos CDS.pos AA.pos Distance Errors"
-        depths = ["15,1", "4,9,6", "7", "0,0", "12,0", "2999,1", "1999,1", "1998,1", "79,1", "1,1999", "NA", "", "3,.", "3,", "03,05"]
+        depths = [
+            "15,1",
+            "4,9,6",
+            "7",
+            "0,0",
+            "12,0",
+            "2999,1",
+            "1999,1",
+            "1998,1",
+            "79,1",
+            "1,1999",
+            "NA",
+            "",
+            "3,.",
+            "3,",
+            "03,05",
+        ]
         for file_name, samples in ("odd_a.tsv", SAMPLES), ("odd_b.tsv", SAMPLES[::-1][:2]):
-            header = site.split() + [f"{sample}.{key}" for sample in samples for key in "GT AD DP GQ PGT PID PL PS".split()]
+            header = site.split() + [
+                f"{sample}.{key}" for sample in samples for key in "GT AD DP GQ PGT PID PL PS".split()
+            ]
             lines = [header, [""], header, [CONTIG, "2041"]]
             for _ in range(25):
-                effect = ["T", "missense_variant", self.rng.choice(("HIGH", "MODERATE", "LOW")), "", self.rng.choice(("NA", "g1", "g2"))]
-                cells = [text for _ in samples for text in ("A/T", self.rng.choice(depths), "x", "09", "NA", "", "1,NA,3", "5")]
+                effect = [
+                    "T",
+                    "missense_variant",
+                    self.rng.choice(("HIGH", "MODERATE", "LOW")),
+                    "",
+                    self.rng.choice(("NA", "g1", "g2")),
+                ]
+                cells = [
+                    text
+                    for _ in samples
+                    for text in ("A/T", self.rng.choice(depths), "x", "09", "NA", "", "1,NA,3", "5")
+                ]
                 place = [CONTIG, self.rng.choice(("1950", "1951", "2041", "02041", "2150", "2151", "1.5"))]
                 lines.append([*place, "A", self.rng.choice(("T", "NA", "T,G")), "SNP", *effect, *["NA"] * 11, *cells])
             yield from ({"file_name": file_name, "line_text": "\t".join(fields)} for fields in lines)
 
     def project_files(self):
-        report = "9 + 1 primary mapped\r\n5000000000 + 1 in total\r\n2 + 0 duplicates\r\n7 + 1 mapped (1%)\r\n8 + 0 mapped"
-        names = "_R1 ö.x_R1 ö.x_R2 lone_R2 sub/a_R1 .hid_S1_L1_R1_1 q_S1_L1_R1_1 q_S1_L2_R1_1 q_S1_L1_R2_1 ö.x_S_L_R1_1 w_x_y_z".split()
-        files = dict.fromkeys([*(f"fastq/{name}.fastq.gz" for name in names), "fastq/up_R1.FASTQ.GZ", "xfastq/a_R1.fastq.gz"])
+        report = (
+            "9 + 1 primary mapped\r\n5000000000 + 1 in total\r\n2 + 0 duplicates\r\n7 + 1 mapped (1%)\r\n8 + 0 mapped"
+        )
+        names = "_R1 ö.x_R1 ö.x_R2 lone_R2 sub/a_R1".split()
+        names += ".hid_S1_L1_R1_1 q_S1_L1_R1_1 q_S1_L2_R1_1 q_S1_L1_R2_1 ö.x_S_L_R1_1 w_x_y_z".split()
+        files = dict.fromkeys(
+            [*(f"fastq/{name}.fastq.gz" for name in names), "fastq/up_R1.FASTQ.GZ", "xfastq/a_R1.fastq.gz"]
+        )
         files |= dict.fromkeys(f"gvcf/{stem}.vcf.gz" for stem in ("", "ö.x", "ö", "ö.g", "ö-", "sub/a"))
-        texts = {"good": report, "cut": report[:50], "none": None, "sub/a": report, "indented": report.replace("\n2", "\n 2")}
+        texts = {
+            "good": report, "cut": report[:50], "none": None, "sub/a": report, "indented": report.replace("\n2", "\n 2")
+        }
         files |= {f"flagstat/{name}.bam.flagstat.txt": text for name, text in texts.items()}
-        return [{"file_path": path, "size_bytes": 2**33, "modified_at": START, "file_text": text} for path, text in files.items()]
+        return [
+            {"file_path": path, "size_bytes": 2**33, "modified_at": START, "file_text": text}
+            for path, text in files.items()
+        ]

@@ -78,7 +78,10 @@ def _shaped(value, kind: pa.DataType):
 
 
 def _sort_key(row: tuple):
-    return repr([value for value in row if not isinstance(value, float)]), [value for value in row if isinstance(value, float)]
+    return (
+        repr([value for value in row if not isinstance(value, float)]),
+        [value for value in row if isinstance(value, float)],
+    )
 
 
 def _agree(left, right) -> bool:
@@ -101,7 +104,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected) -> None:
 
 def genome_of(spark, **contigs: str) -> Genome:
     """A genome from whole contigs, cut into tiles of an awkward width."""
-    tiles = [(chrom, start, bases[start : start + 97]) for chrom, bases in contigs.items() for start in range(0, len(bases), 97)]
+    tiles = [
+        (chrom, start, bases[start : start + 97])
+        for chrom, bases in contigs.items()
+        for start in range(0, len(bases), 97)
+    ]
     return Genome(frame(spark, GENOME, [(n, *tile) for n, tile in enumerate(tiles)]))
 
 
@@ -111,7 +118,9 @@ def lines_of(spark, texts, file_name: str = "file") -> DataFrame:
 
 
 def stored_rows(folder: Path) -> list[Row]:
-    return [Row(row) for piece in sorted(Path(folder).glob("part-*")) for row in pq.ParquetFile(piece).read().to_pylist()]
+    return [
+        Row(row) for piece in sorted(Path(folder).glob("part-*")) for row in pq.ParquetFile(piece).read().to_pylist()
+    ]
 
 
 def subfolders(folder: Path) -> dict[str, Path]:

@@ -22,8 +22,15 @@ def clipped_reads(contig, variants, name):
         diagonals = [pos - n for n, (pos, _) in enumerate(read) if pos]
         diagonal = max(diagonals, key=diagonals.count)
         kept = [n for n, (pos, _) in enumerate(read) if pos == diagonal + n]
-        cigar = "".join(f"{size}{kind}" for size, kind in ((kept[0], "S"), (len(kept), "M"), (99 - kept[-1], "S")) if size)
-        yield {"read_name": f"{name}{start}", "pos": diagonal + kept[0], "cigar": cigar, "bases": "".join(base for _, base in read)}
+        cigar = "".join(
+            f"{size}{kind}" for size, kind in ((kept[0], "S"), (len(kept), "M"), (99 - kept[-1], "S")) if size
+        )
+        yield {
+            "read_name": f"{name}{start}",
+            "pos": diagonal + kept[0],
+            "cigar": cigar,
+            "bases": "".join(base for _, base in read),
+        }
 
 
 def test_long_indels_and_clustered_snps_are_recovered(spark):
@@ -40,12 +47,17 @@ def test_long_indels_and_clustered_snps_are_recovered(spark):
         snp(1800): "1/1",
         (1806, contig[1805:1809], contig[1805]): "0/1",
     }
-    reads = [*clipped_reads(contig, planted, "a"), *clipped_reads(contig, [v for v in planted if planted[v] == "1/1"], "b")]
+    reads = [
+        *clipped_reads(contig, planted, "a"), *clipped_reads(contig, [v for v in planted if planted[v] == "1/1"], "b")
+    ]
     shared = {"sample_name": "s", "flag": 0, "chrom": "c", "mapq": 60, "quals": "F" * 100}
     core = frame(spark, "chrom string, start_pos bigint, end_pos bigint", [("c", 0, 2400)])
     pileup = Pileup(frame(spark, ALIGNMENTS, [read | shared for read in reads]), genome_of(spark, c=contig), core)
     data = Data("", contigs={"c": contig})
-    expected = {identity(respelled(data, Row(chrom="c", pos=pos, ref_allele=ref, alt_allele=alt))): gt for (pos, ref, alt), gt in planted.items()}
+    expected = {
+        identity(respelled(data, Row(chrom="c", pos=pos, ref_allele=ref, alt_allele=alt))): gt
+        for (pos, ref, alt), gt in planted.items()
+    }
     assert {identity(row): row.gt for row in rows_of(call_assembled_haplotypes(pileup))} == expected
 
 
@@ -56,5 +68,15 @@ def test_confident_pileup_snps_are_confirmed(finished, project):
     for row in rows:
         assert row.pos in project.core[row.chrom] and project.upper[row.chrom].startswith(row.ref_allele, row.pos - 1)
         assert 2 <= row.haplotype_count <= 128 and row.pl[0] > 0 == min(row.pl)
-    confident = [c for c in call_genotypes(project) if c.gq >= 20 and len(c.alt_alleles) == 2 and len(c.ref_allele + c.alt_alleles[0]) == 2]
-    assert mean(found.get((c.sample_name, c.chrom, c.pos, c.ref_allele, c.alt_alleles[0])) == c.gt for c in confident if c.chrom != "odd_main") >= 0.9
+    confident = [
+        c
+        for c in call_genotypes(project)
+        if c.gq >= 20 and len(c.alt_alleles) == 2 and len(c.ref_allele + c.alt_alleles[0]) == 2
+    ]
+    assert (
+        mean(
+            found.get((c.sample_name, c.chrom, c.pos, c.ref_allele, c.alt_alleles[0])) == c.gt
+            for c in confident
+            if c.chrom != "odd_main"
+        ) >= 0.9
+    )

@@ -18,25 +18,43 @@ from varloom.functions.statistics import fisher_strand, strand_odds_ratio
 
 def test_shares_round_exact_ties_to_even(spark):
     depths = [(ref, alt) for ref in range(170) for alt in range(170)] + [(1999, 1), (10**18 - 1, 10**18 - 1)]
-    shares = frame(spark, "ref bigint, alt bigint", depths).selectExpr("*", f"{alt_thousandths('ref', 'alt')} / 1000 AS share")
+    shares = frame(spark, "ref bigint, alt bigint", depths).selectExpr(
+        "*", f"{alt_thousandths('ref', 'alt')} / 1000 AS share"
+    )
     assert all(row.share == share_of_reads(row.ref, row.alt) for row in rows_of(shares))
 
 
 def test_strand_bias(spark):
-    tables = [(10, 10, 10, 0), (0, 0, 0, 0), (0, 0, 3, 4), (7, 7, 7, 7), (3, 25, 25, 3), (900, 0, 0, 900), (2100, 2300, 2250, 2200)]
+    tables = [
+        (10, 10, 10, 0),
+        (0, 0, 0, 0),
+        (0, 0, 3, 4),
+        (7, 7, 7, 7),
+        (3, 25, 25, 3),
+        (900, 0, 0, 900),
+        (2100, 2300, 2250, 2200),
+    ]
     measures = f"{fisher_strand(*'abcd')} AS fs", f"{strand_odds_ratio(*'abcd')} AS sor"
     rows = rows_of(frame(spark, "a bigint, b bigint, c bigint, d bigint", tables).selectExpr(*measures))
     assert (round(rows[0].fs, 3), round(rows[0].sor, 3)) == (19.589, 4.804)
-    assert [row.fs for row in rows] == pytest.approx([naive_calling.fisher_strand(*table) for table in tables], abs=1e-7)
+    assert [row.fs for row in rows] == pytest.approx(
+        [naive_calling.fisher_strand(*table) for table in tables], abs=1e-7
+    )
 
 
 @pytest.mark.parametrize("samples", [1, 700])
 def test_allele_quality_equals_the_sum_over_all_counts(spark, samples):
     rng = random.Random(samples)
     kinds = [[0, 30, 400], [500, 0, 500], [9000, 90, 0], [0, 3, 6], [4, 0, 2]]
-    cohorts = [[kinds[1], *rng.choices(kinds, weights, k=samples - 1)] for weights in ((1, 0, 0, 0, 0), (1, 2, 1, 0, 0), (0, 0, 1, 0, 0), (0, 0, 0, 1, 1))]
+    cohorts = [
+        [kinds[1], *rng.choices(kinds, weights, k=samples - 1)]
+        for weights in ((1, 0, 0, 0, 0), (1, 2, 1, 0, 0), (0, 0, 1, 0, 0), (0, 0, 0, 1, 1))
+    ]
     sites = frame(spark, "pls array<array<int>>", [([*cohort, None, [1, None, 3]],) for cohort in cohorts])
-    found = [row.qualities[0] for row in rows_of(sites.select(allele_qualities("pls", F.array(F.lit(0.0029))).alias("qualities")))]
+    found = [
+        row.qualities[0]
+        for row in rows_of(sites.select(allele_qualities("pls", F.array(F.lit(0.0029))).alias("qualities")))
+    ]
     assert found == pytest.approx([naive_calling.allele_quality(cohort, 0.0029) for cohort in cohorts], abs=1e-6)
 
 
@@ -64,9 +82,16 @@ def test_banded_alignment_is_optimal_and_its_cigar_earns_its_score(spark):
             at = rng.randrange(len(read))
             read[at : at + rng.randrange(4)] = random_bases(rng, rng.randrange(4))
         cases.append(("".join(read), window))
-    aligned = frame(spark, "read string, window string", cases).withColumn("fit", align_in_band("read", "window", 6, F.lit(True)))
+    aligned = frame(spark, "read string, window string", cases).withColumn(
+        "fit", align_in_band("read", "window", 6, F.lit(True))
+    )
     for row in rows_of(aligned.select("read", "window", "fit.*")):
         assert row.score == best_local_score(row.read, row.window, 13)
         cigar = f"{row.read_start}S" + (row.gapped_cigar or f"{row.read_end - row.read_start}M")
-        pairs = [(row.read[place], row.window[pos]) for pos, place, _, _ in aligned_bases(Row(pos=row.window_start, cigar=cigar))]
-        assert row.score == sum(1 if a == b else -4 for a, b in pairs) - sum(6 + size for size, kind in operations(cigar) if kind in "ID")
+        pairs = [
+            (row.read[place], row.window[pos])
+            for pos, place, _, _ in aligned_bases(Row(pos=row.window_start, cigar=cigar))
+        ]
+        assert row.score == sum(1 if a == b else -4 for a, b in pairs) - sum(
+            6 + size for size, kind in operations(cigar) if kind in "ID"
+        )

@@ -18,7 +18,17 @@ from varloom.jobs.catalog import JOBS
 from varloom.jobs.sql import equivalent_sql, jobs_with_sql
 from varloom.schemas import TABLES
 
-MODULES = (naive_genome, naive_files, naive_reads, naive_alignments, naive_mapping_quality, naive_calling, naive_variants, naive_effects, naive_studies)
+MODULES = (
+    naive_genome,
+    naive_files,
+    naive_reads,
+    naive_alignments,
+    naive_mapping_quality,
+    naive_calling,
+    naive_variants,
+    naive_effects,
+    naive_studies,
+)
 BRUTE_FORCE = {name: getattr(module, name) for module in MODULES for name in JOBS if hasattr(module, name)}
 BRUTE_FORCE["stream_mapping_summary"] = naive_mapping_quality.mapping_summary
 
@@ -60,7 +70,9 @@ def test_population_frequencies_maximize_the_likelihood(finished, project):
         triples = np.array([g.pl for g in allele.genotypes if g.pl and len(set(g.pl)) > 1])
         assert row.sample_count == len(triples)
         if row.sample_count:
-            assert log_likelihood(triples, row.allele_freq) >= log_likelihood(triples, np.linspace(0, 1, 501)).max() - 1e-6
+            assert (
+                log_likelihood(triples, row.allele_freq) >= log_likelihood(triples, np.linspace(0, 1, 501)).max() - 1e-6
+            )
         else:
             assert row.allele_freq is None
     assert not found

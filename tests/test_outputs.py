@@ -37,8 +37,12 @@ def cell_of(record, sample):
 def test_genome_files(finished, project):
     job, contigs = finished("prepare_reference"), list(naive_genome.prepare_reference(project))
     assert text_of(job.folder / "genome.fa") == naive_genome.fasta_text(project)
-    assert fields_of(job.folder / "genome.fa.fai") == [[c.chrom, str(c.contig_length), str(c.fasta_offset), "60", "61"] for c in contigs]
-    assert fields_of(job.folder / "genome.dict")[1:] == [["@SQ", f"SN:{c.chrom}", f"LN:{c.contig_length}", f"M5:{c.md5_hex}"] for c in contigs]
+    assert fields_of(job.folder / "genome.fa.fai") == [
+        [c.chrom, str(c.contig_length), str(c.fasta_offset), "60", "61"] for c in contigs
+    ]
+    assert fields_of(job.folder / "genome.dict")[1:] == [
+        ["@SQ", f"SN:{c.chrom}", f"LN:{c.contig_length}", f"M5:{c.md5_hex}"] for c in contigs
+    ]
     assert text_of(job.folder / "genes.bed") == "".join(f"{row.bed_text}\n" for row in naive_genome.gff_to_bed(project))
 
 
@@ -64,7 +68,11 @@ def test_trimmed_fastq_holds_the_survivors_in_one_order(finished, project, name)
     ],
 )
 def test_malformed_lines_are_set_aside(finished, project, name, table, well_formed, skipped):
-    content = {line.line_id for line in getattr(project, table) if line.line_text.strip() and not line.line_text.startswith(skipped)}
+    content = {
+        line.line_id
+        for line in getattr(project, table)
+        if line.line_text.strip() and not line.line_text.startswith(skipped)
+    }
     expected = content - {row.line_id for row in well_formed(project)}
     assert expected and {row.line_id for row in stored_rows(finished(name).folder / "quarantine")} == expected
 
@@ -73,13 +81,21 @@ def test_malformed_lines_are_set_aside(finished, project, name, table, well_form
 def test_alignments_are_written_per_sample_in_coordinate_order(finished, project, name):
     job = finished(name)
     for sample, returned in grouped(job.rows, "sample_name").items():
-        keys = [naive_alignments.coordinate_key(project, row) for row in stored_rows(subfolders(job.folder / "alignments")[sample])]
+        keys = [
+            naive_alignments.coordinate_key(project, row)
+            for row in stored_rows(subfolders(job.folder / "alignments")[sample])
+        ]
         assert keys == sorted(keys) and len(keys) == len(returned)
 
 
 def test_alignments_can_be_read_by_region(spark, finished, project):
     def touches(row):
-        return row.chrom == "odd_main" and row.pos and row.pos <= 2050 and (naive_alignments.end_of(row) if row.cigar else row.pos) > 2040
+        return (
+            row.chrom == "odd_main"
+            and row.pos
+            and row.pos <= 2050
+            and (naive_alignments.end_of(row) if row.cigar else row.pos) > 2040
+        )
 
     found = read_alignments(spark, str(finished("sort_by_coordinate").folder / "alignments"), ("odd_main", 2040, 2050))
     assert_same_rows(found, list(filter(touches, project.alignments)))
@@ -99,7 +115,9 @@ def test_mapping_reports(spark, finished, project):
     assert_same_rows(mapping_summary(parsed), naive_quality.mapping_summary(project))
     for sample, rows in grouped(naive_quality.depth_per_position(project), "sample_name").items():
         rows.sort(key=lambda row: (naive_alignments.contig_key(project, row.chrom), row.pos))
-        assert fields_of(subfolders(folder / "depth.tsv")[sample]) == [[row.chrom, str(row.pos), str(row.depth)] for row in rows]
+        assert fields_of(subfolders(folder / "depth.tsv")[sample]) == [
+            [row.chrom, str(row.pos), str(row.depth)] for row in rows
+        ]
     for report in "contigs", "insert_size_histogram", "insert_size_metrics", "alignment_summary":
         tables = subfolders(folder / f"{report}.tsv")
         assert tables.keys() == {row.sample_name for row in project.alignments}
@@ -126,7 +144,9 @@ def test_joint_vcf_has_every_sample_for_the_kept_alleles(finished, project):
     for record in vcf_records(finished("joint_genotype").folder / "joint.vcf", project):
         site, info = sites.pop((record["#CHROM"], int(record.POS))), info_of(record.INFO)
         assert (info["AC"], info["AN"]) == (naive_variants.as_text(site.ac), str(site.an))
-        assert [float(share) for share in info["AF"].split(",")] == pytest.approx([count / site.an for count in site.ac], abs=1e-6)
+        assert [float(share) for share in info["AF"].split(",")] == pytest.approx(
+            [count / site.an for count in site.ac], abs=1e-6
+        )
         called = {call.sample_name: call.gt for call in site.calls}
         assert {sample: cell_of(record, sample)["GT"] for sample in samples} == dict.fromkeys(samples, "./.") | called
         for cell in (cell for cell in site.cells if cell.sample_name in called):
@@ -149,8 +169,12 @@ def test_exported_vcf_reads_back_to_the_same_records(spark, finished, project):
 def test_normalized_vcf_and_warnings(finished, project):
     job = finished("normalize_variants")
     records = vcf_records(job.folder / "normalized.vcf", project)
-    assert sorted((r.ID, int(info_of(r.INFO)["AC"])) for r in records) == sorted((row.variant_id, row.ac) for row in job.rows)
-    assert {row.record_id for row in stored_rows(job.folder / "ref_warnings")} == {row.record_id for row in job.rows if not row.ref_ok}
+    assert sorted((r.ID, int(info_of(r.INFO)["AC"])) for r in records) == sorted(
+        (row.variant_id, row.ac) for row in job.rows
+    )
+    assert {row.record_id for row in stored_rows(job.folder / "ref_warnings")} == {
+        row.record_id for row in job.rows if not row.ref_ok
+    }
 
 
 def test_hard_filtering_writes_four_vcfs(finished, project):
@@ -172,7 +196,10 @@ def test_annotated_vcf_has_all_effects_in_order(finished, project):
     names = {(naive_variants.identity(row), row.transcript_id): row for row in naive_effects.hgvs_snp_names(project)}
     for record in vcf_records(finished("annotate_variants").folder / "annotated.vcf", project):
         variant = record["#CHROM"], int(record.POS), record.REF, record.ALT
-        entries = [Row(zip(naive_studies.EFFECT, entry.split("|"), strict=True)) for entry in info_of(record.INFO)["ANN"].split(",")]
+        entries = [
+            Row(zip(naive_studies.EFFECT, entry.split("|"), strict=True))
+            for entry in info_of(record.INFO)["ANN"].split(",")
+        ]
         for entry, effect in zip(entries, naive_effects.effects(project)[variant], strict=True):
             assert (entry.allele, entry.annotation, entry.impact) == (record.ALT, effect.annotation, effect.impact)
             assert entry.hgvs_c[:2] in ("c.", "n.", "g.")
@@ -184,7 +211,10 @@ def test_wide_tables_follow_their_vcfs(finished):
     job = finished("variants_to_table")
     for file_name, rows in grouped(sorted(job.rows, key=lambda row: row.line_id), "file_name").items():
         headings, *lines = fields_of(subfolders(job.folder / "wide.tsv")[file_name])
-        assert lines == [[r.chrom, str(r.pos), r.ref_allele, r.alt_text, r.variant_type, *r.ann_fields, *r.sample_cells] for r in rows]
+        assert lines == [
+            [r.chrom, str(r.pos), r.ref_allele, r.alt_text, r.variant_type, *r.ann_fields, *r.sample_cells]
+            for r in rows
+        ]
         assert len(headings) == len(lines[0]) and headings[20] == "Errors" and headings[21].endswith(".GT")
 
 
@@ -206,7 +236,9 @@ def test_relabelled_files_keep_their_header_and_order(finished, project):
             assert headings[0] == "#CHROM" and [f[6:8] for f in lines] == [[r.filters or ".", r.info] for r in expected]
 
 
-@pytest.mark.parametrize("name", ["raw_fastq_stats", "trimmed_fastq_stats", "variant_calling_stats", "fastq_rename_plan"])
+@pytest.mark.parametrize(
+    "name", ["raw_fastq_stats", "trimmed_fastq_stats", "variant_calling_stats", "fastq_rename_plan"]
+)
 def test_reports_hold_the_returned_rows(finished, name):
     job = finished(name)
     expected = sorted(["NA" if value is None else str(value) for value in row.values()] for row in job.rows)
@@ -215,4 +247,6 @@ def test_reports_hold_the_returned_rows(finished, name):
 
 def test_sample_map_has_no_header(finished):
     job = finished("sample_vcf_map")
-    assert fields_of(job.folder / "sample_map.tsv") == [[row.sample_name, row.file_path] for row in sorted(job.rows, key=lambda row: row.line_no)]
+    assert fields_of(job.folder / "sample_map.tsv") == [
+        [row.sample_name, row.file_path] for row in sorted(job.rows, key=lambda row: row.line_no)
+    ]

@@ -25,7 +25,12 @@ from varloom.sources.sam import read_alignments
 def as_record(record_id, site):
     called = {call.sample_name: call.gt for call in site.calls}
     genotypes = [
-        {"sample_name": cell.sample_name, "gt": called.get(cell.sample_name, "./."), "ad": cell.ad and [cell.ad[n] for n in site.kept], "pl": None}
+        {
+            "sample_name": cell.sample_name,
+            "gt": called.get(cell.sample_name, "./."),
+            "ad": cell.ad and [cell.ad[n] for n in site.kept],
+            "pl": None,
+        }
         for cell in site.cells
     ]
     info = f"AC={as_text(site.ac)};DP={site.dp};QD={site.qd};FS={site.fs};ReadPosRankSum={site.read_pos_rank_sum}"
@@ -42,7 +47,9 @@ def test_frequencies_follow_exactly_from_the_written_alignments(spark, finished,
 
 def test_the_other_switches_remove_duplicates_and_agree_on_clear_variants(spark, finished, project):
     def variants(job, least_depth):
-        return {(row.sample_name, row.chrom, row.pos, row.alt_allele) for row in job.rows if row.alt_depth >= least_depth}
+        return {
+            (row.sample_name, row.chrom, row.pos, row.alt_allele) for row in job.rows if row.alt_depth >= least_depth
+        }
 
     job, clear = finished("reads_to_frequencies_soft"), variants(finished("reads_to_frequencies"), 5)
     mapped = Data(project.folder, alignments=rows_of(read_alignments(spark, str(only_version(job.folder / "map")))))
@@ -63,10 +70,14 @@ def write_input_files(folder: Path) -> dict:
         for mate, strands in (1, fragments), (2, map(reverse_complement, fragments)):
             text = "".join(f"@r{n}/{mate} note\n{strand[:100]}\n+\n{'@' * 100}\n" for n, strand in enumerate(strands))
             (folder / "fastq" / f"{sample}_R{mate}.fastq.gz").write_bytes(gzip.compress(text.encode()))
-    (folder / "genome.fa").write_text(">c a contig\n" + "".join(contig[n : n + 70] + "\n" for n in range(0, len(contig), 70)))
+    (folder / "genome.fa").write_text(
+        ">c a contig\n" + "".join(contig[n : n + 70] + "\n" for n in range(0, len(contig), 70))
+    )
     (folder / "genes.gff").write_text("c\t.\tmRNA\t301\t600\t.\t+\t.\tID=t\nc\t.\tCDS\t301\t600\t.\t+\t0\tParent=t\n")
     (folder / "core.bed").write_text("c\t0\t1500")
-    return {("pure", "304", "T", "stop_gained", "p.K2*"): 1, ("mixed one", "901", "C", "downstream_gene_variant", "NA"): 0.5}
+    return {
+        ("pure", "304", "T", "stop_gained", "p.K2*"): 1, ("mixed one", "901", "C", "downstream_gene_variant", "NA"): 0.5
+    }
 
 
 def test_the_command_line_finds_planted_variants_in_files_and_then_has_nothing_to_redo(spark, tmp_path, capsys):
@@ -77,7 +88,9 @@ def test_the_command_line_finds_planted_variants_in_files_and_then_has_nothing_t
         assert {line.split()[1] for line in capsys.readouterr().out.splitlines()} == {action}
     headings, *lines = fields_of(only_version(tmp_path / "run" / "tables") / "long.tsv")
     rows = [Row(zip(headings, fields)) for fields in lines]
-    found = {(row.sample_name, row.POS, row.ALT, row.Annotation, row["HGVS.p"]): float(row.alt_allele_freq) for row in rows}
+    found = {
+        (row.sample_name, row.POS, row.ALT, row.Annotation, row["HGVS.p"]): float(row.alt_allele_freq) for row in rows
+    }
     assert found == pytest.approx(planted, abs=0.1)
 
 
@@ -89,7 +102,9 @@ def test_the_command_line_runs_and_lists_jobs(spark, project, tmp_path, capsys):
 
 
 def test_settings_are_validated():
-    changed = with_changes(RunSettings(), json.loads('{"trimmer": "window", "mapping": {"seeding": {"word_length": 21}}}'))
+    changed = with_changes(
+        RunSettings(), json.loads('{"trimmer": "window", "mapping": {"seeding": {"word_length": 21}}}')
+    )
     assert changed.trimming == changed.window_trimming and changed.mapping.seeding.word_length == 21
     assert replace(changed.mapping, seeding=RunSettings().mapping.seeding) == RunSettings().mapping
     for changes in {"duplicates": "keep"}, {"joint": {"min_qualty": 10}}:

@@ -56,7 +56,11 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit("Give either --tables, or all of --fastq, --fasta, --gff and --bed.")
     spark = build_session()
     with StagedRun(spark, options.out) as run:
-        analyse(run, Tables(spark, options.tables) if options.tables else Files(spark, *files, options.known_sites), settings)
+        analyse(
+            run,
+            Tables(spark, options.tables) if options.tables else Files(spark, *files, options.known_sites),
+            settings,
+        )
     for stage, action in run.actions.items():
         print(f"{stage:24} {action:8} {run.paths[stage]}")
 

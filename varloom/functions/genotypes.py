@@ -45,7 +45,7 @@ def map_alleles(gt: str, replacement: Callable[[str], str]) -> str:
 
 
 def cell_value(key: str) -> str:
-    """The text that a sample's split `cell` has for one of the `format_keys`; null if absent, left off, empty or '.'."""
+    """What a sample's split `cell` has for one of the `format_keys`; null if absent, left off, empty or '.'."""
     return unless_in(f"get(cell, cast(array_position(format_keys, '{key.upper()}') AS int) - 1)", "", ".")
 
 

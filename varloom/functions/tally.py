@@ -90,4 +90,6 @@ def collapse_bands(positions: pa.RecordBatch, keys: Sequence[str], least: Sequen
     bounds = np.searchsorted(seen // depth_range, np.arange(len(firsts) + 1)).astype(np.int32)
     columns = {name: positions[name].take(firsts) for name in positions.column_names}
     columns |= {name: np.minimum.reduceat(positions[name].to_numpy(), firsts) for name in least}
-    return pa.record_batch(columns | {"end_pos": np.maximum.reduceat(pos, firsts), "depths": pa.ListArray.from_arrays(bounds, depths)})
+    return pa.record_batch(
+        columns | {"end_pos": np.maximum.reduceat(pos, firsts), "depths": pa.ListArray.from_arrays(bounds, depths)}
+    )

@@ -83,7 +83,9 @@ def quality_windows(quals: Column | str, size: int, quality: int) -> Column:
         starts, ends = bounds[:-1], bounds[1:]
         running = np.cumulative_sum(codes, dtype=np.int64, include_initial=True)
         is_good = running[size:] - running[:-size] >= size * (quality + PHRED_OFFSET)
-        poor, good = np.append(np.flatnonzero(~is_good), len(codes)) + size, np.append(-1, np.flatnonzero(is_good) + size)
+        poor, good = (
+            np.append(np.flatnonzero(~is_good), len(codes)) + size, np.append(-1, np.flatnonzero(is_good) + size)
+        )
         found = poor[np.searchsorted(poor, starts + size)], good[np.searchsorted(good, ends, side="right") - 1]
         fields = [pa.array((end - starts).astype(np.int32), mask=(end < starts + size) | (end > ends)) for end in found]
         return pa.StructArray.from_arrays(fields, ["first_poor", "last_good"])
@@ -123,8 +125,12 @@ def count_by_cycle(reads: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch
     cells = np.repeat(first_cells - bounds[:-1], sizes) + np.arange(len(bases))
     group, cycle = expand(cycles)
     columns = {key: reads[key].take(np.flatnonzero(is_first)[group]) for key in keys}
-    columns |= {"cycle_no": cycle.astype(np.int32) + 1, "quality_sum": np.bincount(cells, quals - PHRED_OFFSET).astype(np.int64)}
-    return pa.record_batch(columns | {base: np.bincount(cells[bases == ord(base)], minlength=len(cycle)) for base in "ACGTN"})
+    columns |= {
+        "cycle_no": cycle.astype(np.int32) + 1, "quality_sum": np.bincount(cells, quals - PHRED_OFFSET).astype(np.int64)
+    }
+    return pa.record_batch(
+        columns | {base: np.bincount(cells[bases == ord(base)], minlength=len(cycle)) for base in "ACGTN"}
+    )
 
 
 def fragment_length(first: Column | str, second: Column | str, min_overlap: int, max_mismatches: int) -> Column:

@@ -24,7 +24,10 @@ def fix_mates(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soft-clip alignments that hang over a contig's end, and zero the mapping quality of unmapped reads."""
     tables = Tables(spark, data_dir)
-    return alignments.clean_alignments(tables.read("alignments"), tables.genome).select("aln_id", "mapq", "cigar", "was_changed")
+    return (
+        alignments.clean_alignments(tables.read("alignments"), tables.genome)
+        .select("aln_id", "mapq", "cigar", "was_changed")
+    )
 
 
 def sort_by_coordinate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,7 +36,9 @@ def sort_by_coordinate(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = tables.read("alignments")
     ranked, _ = in_parallel(
         spark,
-        lambda: alignments.rank_by_coordinate(rows.select("aln_id", "sample_name", "chrom", "pos", "flag"), tables.genome),
+        lambda: alignments.rank_by_coordinate(
+            rows.select("aln_id", "sample_name", "chrom", "pos", "flag"), tables.genome
+        ),
         lambda: write_alignments(rows, tables.genome, f"{output_folder(spark, out_dir, 'sorted')}/alignments"),
     )
     return ranked.drop("flag")
@@ -66,7 +71,9 @@ def remove_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables, path = Tables(spark, data_dir), f"{output_folder(spark, out_dir, 'deduplicated')}/alignments"
     write_alignments(duplicates.remove_duplicates(tables.read("alignments")), tables.genome, path)
     return read_alignments(spark, path).selectExpr(
-        *_PLACEMENT, f"{alignments.tag_value('MC:Z')} AS mate_cigar", f"int({alignments.tag_value('MQ:i')}) AS mate_mapq"
+        *_PLACEMENT,
+        f"{alignments.tag_value('MC:Z')} AS mate_cigar",
+        f"int({alignments.tag_value('MQ:i')}) AS mate_mapq",
     )
 
 
@@ -79,5 +86,7 @@ def optical_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each sample's duplication rate and estimated library size."""
     metrics = checkpoint(duplicates.Duplicates(Tables(spark, data_dir).read("alignments")).metrics())
-    write_table(metrics, f"{output_folder(spark, out_dir, 'duplicates')}/metrics.tsv", [], files=metrics.select("sample_name"))
+    write_table(
+        metrics, f"{output_folder(spark, out_dir, 'duplicates')}/metrics.tsv", [], files=metrics.select("sample_name")
+    )
     return metrics

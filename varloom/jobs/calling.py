@@ -79,7 +79,9 @@ def call_sample_gvcfs(spark: SparkSession, data_dir: str, out_dir: str | None =
     samples = checkpoint(samples_of(Tables(spark, data_dir).read("alignments")))
     records = checkpoint(sample_gvcfs(pileup, samples))
     write_gvcfs(records, samples, pileup.genome, f"{output_folder(spark, out_dir, 'gvcf')}/g.vcf")
-    return records.select("sample_name", "chrom", "pos", "end_pos", "ref_allele", "alt_alleles", "gt", "ad", "dp", "min_dp", "gq", "pl")
+    return records.select(
+        "sample_name", "chrom", "pos", "end_pos", "ref_allele", "alt_alleles", "gt", "ad", "dp", "min_dp", "gq", "pl"
+    )
 
 
 def import_cohort_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,22 +96,32 @@ def joint_genotype(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "joint")
     cohort = CohortStore(spark, f"{folder}/store").merge(tables.read("gvcf_records"), tables.core)
     calls = "transform(filter(genotypes, g -> g.gt != './.'), g -> struct(g.sample_name AS sample_name, g.gt AS gt))"
-    return _write_call_set(cohort, tables.genome, f"{folder}/joint.vcf").withColumn("calls", F.expr(calls)).drop("genotypes")
+    return (
+        _write_call_set(cohort, tables.genome, f"{folder}/joint.vcf")
+        .withColumn("calls", F.expr(calls))
+        .drop("genotypes")
+    )
 
 
-def update_cohort_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = FIRST_RELEASE) -> DataFrame:
+def update_cohort_calls(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = FIRST_RELEASE
+) -> DataFrame:
     """Call the cohort as it stood before `since`, merge in the later records, and report how each site changed."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "cohort-update")
-    store, records, is_later = CohortStore(spark, f"{folder}/store"), tables.read("gvcf_records"), F.col("called_at") >= since
+    store, records, is_later = (
+        CohortStore(spark, f"{folder}/store"), tables.read("gvcf_records"), F.col("called_at") >= since
+    )
     first = store.merge(records.where(~is_later), tables.core)
     old, new = in_parallel(
         spark,
         lambda: _write_call_set(first, tables.genome, f"{folder}/first.vcf"),
-        lambda: _write_call_set(store.merge(records.where(is_later), tables.core), tables.genome, f"{folder}/updated.vcf"),
+        lambda: _write_call_set(
+            store.merge(records.where(is_later), tables.core), tables.genome, f"{folder}/updated.vcf"
+        ),
     )
     return joint.compare_call_sets(old, new)
 
 
 def cohort_allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each allele's population frequency from genotype likelihoods, so thin samples count by their evidence."""
+    """Estimate population allele frequencies from likelihoods, so that thin samples count by their evidence."""
     return joint.population_frequencies(Tables(spark, data_dir).read("cohort_variants", spread=True))

@@ -26,7 +26,9 @@ def _variants_and_transcripts(spark: SparkSession, data_dir: str) -> list[DataFr
 
 def annotate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every variant relative to each transcript within 5,000 bases."""
-    return effects.annotate_regions(*_variants_and_transcripts(spark, data_dir)).select(*_EFFECT, "region", "distance", "near_splice")
+    return effects.annotate_regions(*_variants_and_transcripts(spark, data_dir)).select(
+        *_EFFECT, "region", "distance", "near_splice"
+    )
 
 
 def annotate_coding_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,9 @@ def hgvs_indel_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.where("gene_id IS NOT NULL").select(*_EFFECT, "annotation", "hgvs_c", "hgvs_p")
 
 
-def annotate_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None, transcripts_path: str | None = None) -> DataFrame:
+def annotate_variants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, transcripts_path: str | None = None
+) -> DataFrame:
     """Write the passing variants with all their effects as a VCF; return each one's most severe effect.
 
     The transcript table is written to the output folder, unless `transcripts_path` names an earlier one.
@@ -63,15 +67,21 @@ def annotate_variants(spark: SparkSession, data_dir: str, out_dir: str | None =
             return spark.read.parquet(transcripts_path)
         return save(genome.build_transcripts(spark, data_dir), f"{folder}/transcripts")
 
-    passing, transcripts = in_parallel(spark, lambda: checkpoint(select_passing(labelled_cohort(tables, spread=True))), transcript_table)
+    passing, transcripts = in_parallel(
+        spark, lambda: checkpoint(select_passing(labelled_cohort(tables, spread=True))), transcript_table
+    )
     annotated = checkpoint(annotation.annotate_variants(passing, transcripts, tables.genome))
     write_vcf(annotated, tables.genome, f"{folder}/annotated.vcf")
-    return annotated.select(*ROW_ID, *VARIANT, "annotation", "impact", "transcript_id", "gene_id", "gene_name", "effect_count")
+    return annotated.select(
+        *ROW_ID, *VARIANT, "annotation", "impact", "transcript_id", "gene_id", "gene_name", "effect_count"
+    )
 
 
 def gene_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each gene's passing variants by impact, and the samples that carry a high-impact one."""
     labelled, transcripts = in_parallel(
-        spark, lambda: labelled_cohort(Tables(spark, data_dir)), lambda: checkpoint(genome.build_transcripts(spark, data_dir))
+        spark,
+        lambda: labelled_cohort(Tables(spark, data_dir)),
+        lambda: checkpoint(genome.build_transcripts(spark, data_dir)),
     )
     return cohort_reports.gene_impact_summary(select_passing(labelled), transcripts)

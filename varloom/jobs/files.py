@@ -47,11 +47,15 @@ def sample_vcf_map(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def mapped_reads_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gather mapped, duplicate and unmapped counts from the samples' flag reports, and list unreadable reports."""
-    reports = checkpoint(parse_flag_reports(listed_flag_reports(Tables(spark, data_dir).read("project_files"))).drop("file_text"))
+    reports = checkpoint(
+        parse_flag_reports(listed_flag_reports(Tables(spark, data_dir).read("project_files"))).drop("file_text")
+    )
     summary, folder = mapping_summary(reports.where("is_parsed")), output_folder(spark, out_dir, "mapped-reads")
     in_parallel(
         spark,
         lambda: write_table(summary, f"{folder}/mapped_reads.tsv", ["sample_id"]),
-        lambda: write_table(reports.where("NOT is_parsed").select("file_path"), f"{folder}/unparsed.tsv", ["file_path"]),
+        lambda: write_table(
+            reports.where("NOT is_parsed").select("file_path"), f"{folder}/unparsed.tsv", ["file_path"]
+        ),
     )
     return summary

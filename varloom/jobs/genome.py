@@ -49,10 +49,14 @@ def read_bed(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def fetch_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the genome's bases under every BED interval."""
     tables = Tables(spark, data_dir)
-    return fetch_regions(parse_bed(tables.read("bed_lines")).select("line_id", "chrom", "start_pos", "end_pos"), tables.genome)
+    return fetch_regions(
+        parse_bed(tables.read("bed_lines")).select("line_id", "chrom", "start_pos", "end_pos"), tables.genome
+    )
 
 
-def gff_to_bed(spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = gff.GENE_FEATURE) -> DataFrame:
+def gff_to_bed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = gff.GENE_FEATURE
+) -> DataFrame:
     """Write the features that mention `pattern` as a sorted ten-column BED."""
     rows = gff.gff_to_bed(Tables(spark, data_dir).gff_lines, pattern)
     write_bed(rows, f"{output_folder(spark, out_dir, 'genes')}/genes.bed")

@@ -12,7 +12,9 @@ from varloom.storage import output_folder
 def mapping_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all five mapping-quality reports for every sample, and return their headline figures."""
     tables = Tables(spark, data_dir)
-    return write_mapping_reports(tables.read("alignments"), tables.genome, output_folder(spark, out_dir, "mapping-reports"))
+    return write_mapping_reports(
+        tables.read("alignments"), tables.genome, output_folder(spark, out_dir, "mapping-reports")
+    )
 
 
 def contig_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,9 @@ def mapping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def alignment_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summarize aligned share, error rates, strand balance and chimeras, and write read-length histograms."""
     tables = Tables(spark, data_dir)
-    write_read_lengths(tables.read("alignments"), f"{output_folder(spark, out_dir, 'alignment-summary')}/read_lengths.tsv")
+    write_read_lengths(
+        tables.read("alignments"), f"{output_folder(spark, out_dir, 'alignment-summary')}/read_lengths.tsv"
+    )
     return alignment_stats.alignment_summary(tables.read("alignments", spread=True), tables.genome)
 
 

@@ -41,5 +41,19 @@ def stream_marker_coverage(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_gvcf_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the table of current per-sample calls up to date as new, repeated and late records arrive."""
     folder = output_folder(spark, out_dir, "call-stream")
-    current = monitors.track_current_calls(replay(Tables(spark, data_dir).read("gvcf_records"), f"{folder}/inbox"), folder)
-    return current.select("sample_name", "chrom", "pos", "record_id", "end_pos", "ref_allele", "alt_alleles", "gt", "dp", "gq", "called_at")
+    current = monitors.track_current_calls(
+        replay(Tables(spark, data_dir).read("gvcf_records"), f"{folder}/inbox"), folder
+    )
+    return current.select(
+        "sample_name",
+        "chrom",
+        "pos",
+        "record_id",
+        "end_pos",
+        "ref_allele",
+        "alt_alleles",
+        "gt",
+        "dp",
+        "gq",
+        "called_at",
+    )

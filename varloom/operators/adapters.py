@@ -46,7 +46,9 @@ def detect_adapters(measured: DataFrame, search: AdapterSearch = AdapterSearch()
     )
 
 
-def locate_adapters(reads: DataFrame, search: AdapterSearch = AdapterSearch(), adapters: DataFrame | None = None) -> DataFrame:
+def locate_adapters(
+    reads: DataFrame, search: AdapterSearch = AdapterSearch(), adapters: DataFrame | None = None
+) -> DataFrame:
     """Every valid read once, uncut, with `clean_length`: how many bases precede the adapter.
 
     Pass `adapters` (`sample_name`, `mate`, `adapter`) to skip the pass that detects them.
@@ -54,12 +56,16 @@ def locate_adapters(reads: DataFrame, search: AdapterSearch = AdapterSearch(), a
     measured = with_fragment_length(reads, search)
     if adapters is None:
         adapters = detect_adapters(measured, search)
-    known = measured.join(lookup_table(adapters.select("sample_name", "mate", "adapter")), ["sample_name", "mate"], "left")
+    known = measured.join(
+        lookup_table(adapters.select("sample_name", "mate", "adapter")), ["sample_name", "mate"], "left"
+    )
     clean_length = "coalesce(fragment_length, nullif(instr(bases, adapter), 0) - 1, length(bases))"
     return known.select(*READ, "bases", "quals", "fragment_length", *named(clean_length=clean_length))
 
 
-def trim_adapters(reads: DataFrame, search: AdapterSearch = AdapterSearch(), adapters: DataFrame | None = None) -> DataFrame:
+def trim_adapters(
+    reads: DataFrame, search: AdapterSearch = AdapterSearch(), adapters: DataFrame | None = None
+) -> DataFrame:
     """Cut each valid read at its adapter; `cut_by` tells whether the 'overlap' or the 'adapter' showed it."""
     return locate_adapters(reads, search, adapters).select(
         *READ,

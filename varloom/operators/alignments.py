@@ -51,7 +51,10 @@ def with_mate(alignments: DataFrame, **details: Column) -> DataFrame:
         *(column.alias(name) for name, column in details.items()),
     )
     template = Window.partitionBy(*TEMPLATE, F.expr(f"if({IS_PRIMARY}, NULL, aln_id)")).orderBy("aln_id")
-    mate = F.when(F.row_number().over(template) == 1, F.lead("own").over(template)).otherwise(F.first("own").over(template))
+    mate = (
+        F.when(F.row_number().over(template) == 1, F.lead("own").over(template))
+        .otherwise(F.first("own").over(template))
+    )
     return alignments.withColumn("own", own).withColumn("mate", mate)
 
 
@@ -94,12 +97,17 @@ def clean_alignments(alignments: DataFrame, genome: Genome) -> DataFrame:
         THEN try_element_at(filter({ALIGNED_BLOCKS}, block -> block.block_start < contig_length), -1) END"""
     kept = "least(last.block_size, contig_length - last.block_start)"
     clipped = f"""concat_ws('', slice({OPERATIONS}, 1, last.op_index), {kept}, right({OPERATIONS}[last.op_index], 1),
-        concat(nullif({total_of("MIS=X")} - last.read_offset - {kept}, 0), 'S'), regexp_extract(cigar, '[0-9]+H$', 0))"""
+        concat(nullif({total_of("MIS=X")} - last.read_offset - {kept}, 0), 'S'), regexp_extract(cigar,
+            '[0-9]+H$', 0))"""
     return (
         genome.with_contig(alignments)
         .withColumns(exprs(last=last_inside))
-        .withColumns(exprs(new_cigar=f"if(last IS NULL, cigar, {clipped})", new_mapq=f"if({has(flags.UNMAPPED)}, 0, mapq)"))
-        .withColumns(exprs(was_changed="new_mapq != mapq OR NOT new_cigar <=> cigar", cigar="new_cigar", mapq="new_mapq"))
+        .withColumns(
+            exprs(new_cigar=f"if(last IS NULL, cigar, {clipped})", new_mapq=f"if({has(flags.UNMAPPED)}, 0, mapq)")
+        )
+        .withColumns(
+            exprs(was_changed="new_mapq != mapq OR NOT new_cigar <=> cigar", cigar="new_cigar", mapq="new_mapq")
+        )
         .select(*alignments.columns, "was_changed")
     )
 

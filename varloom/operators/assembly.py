@@ -33,7 +33,7 @@ _MAX_READ_PHRED = 45
 
 @dataclass(frozen=True)
 class Assembly:
-    """The graphs' word sizes, a window's size and padding, its haplotypes, and the support that a word needs."""
+    """The graphs' word sizes, a window's size and padding, the haplotypes per locus, and what a word needs."""
 
     word_sizes: tuple[int, ...] = (10, 25)
     window: int = 300
@@ -45,7 +45,7 @@ class Assembly:
 
 
 def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -> DataFrame:
-    """One biallelic call per sample and core variant that it carries, with the `haplotype_count` of its window."""
+    """One biallelic call per sample and core variant that it carries, with the `haplotype_count` of its locus."""
     calls = checkpoint(call_genotypes(pileup).select(*_CONTIG, "pos", "ref_allele", "alt_alleles", "called"))
     reads = pileup.reads.where("bases IS NOT NULL AND quals IS NOT NULL").select(
         *_CONTIG,
@@ -60,21 +60,21 @@ def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -
     )
     windows = checkpoint(_windows(union_all(calls, _clip_points(reads)), pileup, settings))
     extents = lookup_table(windows.select(*_WINDOW, *SPAN))
-    gathered = overlap_join(reads, extents, ("pos - 1", "read_end"), SPAN, _CONTIG, width=512)
-    distinct = gathered.groupBy(
-        *_WINDOW,
-        "clipped_left",
-        *named(offset="pos - 1 - start_pos"),
-        mask_poor_bases("bases", "quals", settings.min_quality).alias("bases"),
+    window_reads = checkpoint(
+        overlap_join(reads, extents, ("pos - 1", "read_end"), SPAN, _CONTIG, width=512)
+        .withColumn("bases", mask_poor_bases("bases", "quals", settings.min_quality))
+        .groupBy(*_WINDOW, "clipped_left", "bases", *named(offset="pos - 1 - start_pos"))
+        .agg(*named(copies="count(*)"))
+        .transform(fan_out, *_WINDOW, "bases")
     )
-    window_reads = checkpoint(fan_out(distinct.agg(*named(copies="count(*)")), *_WINDOW, "offset"))
-    assembled = (
+    loci = checkpoint(
         fan_out(windows, *_WINDOW)
-        .join(_supported_words(window_reads, settings), _WINDOW, "left")
+        .join(_supported_words(window_reads, windows, settings), _WINDOW, "left")
         .join(_hints(calls, extents), _WINDOW, "left")
-        .select(*_WINDOW, "start_pos", "own_end", assemble("bases", "words", "hints", settings.max_haplotypes).alias("haplotypes"))
-    )
-    called = _genotype(window_reads, lookup_table(assembled).where("size(haplotypes) > 1"))
+        .withColumn("loci", assemble("window", "words", "hints", settings.max_haplotypes))
+        .selectExpr(*_WINDOW, "start_pos", "own_end", "posexplode_outer(loci) AS (locus, haplotypes)")
+    ).where("locus IS NOT NULL")
+    called = _genotype(_score_reads(window_reads, loci), loci)
     core = pileup.pieces.select("chrom", "piece_start", "piece_end")
     return overlap_join(called, core, POSITION, ("piece_start", "piece_end")).select(*called.columns)
 
@@ -86,7 +86,8 @@ def _soft_clip(pattern: str) -> str:
 
 def _clip_points(reads: DataFrame) -> DataFrame:
     """Where several reads break off: often the only trace that a long indel leaves in alignments."""
-    points = f"array_compact(array(if(clipped_left >= {_MIN_CLIP}, pos, NULL), if(clipped_right >= {_MIN_CLIP}, read_end, NULL)))"
+    points = f"""array_compact(array(if(clipped_left >= {_MIN_CLIP}, pos, NULL), if(clipped_right >= {_MIN_CLIP},
+        read_end, NULL)))"""
     return reads.selectExpr(*_CONTIG, f"explode({points}) AS pos").groupBy(*_CONTIG, "pos").count().where("count > 1")
 
 
@@ -98,32 +99,42 @@ def _windows(active: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame
         .where("start_pos < end_pos")
         .withColumns(exprs(parts=f"ceil({size} / {settings.window})"))
         .withColumns(exprs(part="explode(sequence(1, parts))"))
-        .withColumns(exprs(own_start=f"start_pos + {size} * (part - 1) div parts", own_end=f"start_pos + {size} * part div parts"))
+        .withColumns(
+            exprs(
+                own_start=f"start_pos + {size} * (part - 1) div parts", own_end=f"start_pos + {size} * part div parts"
+            )
+        )
         .select(
             *_WINDOW,
             "own_end",
-            *named(start_pos=f"greatest(own_start - {settings.padding}, start_pos)", end_pos=f"least(own_end + {settings.padding}, end_pos)"),
+            *named(
+                start_pos=f"greatest(own_start - {settings.padding}, start_pos)",
+                end_pos=f"least(own_end + {settings.padding}, end_pos)",
+            ),
         )
     )
-    return pileup.genome.fetch(parts).withColumns(exprs(bases="upper(bases)"))
+    return pileup.genome.fetch(parts, name="window").withColumns(exprs(window="upper(window)"))
 
 
-def _supported_words(reads: DataFrame, settings: Assembly) -> DataFrame:
-    """Each window's graph edges. The support needed grows with depth, which bounds their number."""
+def _supported_words(reads: DataFrame, windows: DataFrame, settings: Assembly) -> DataFrame:
+    """The words that reads hold and their window does not. The support needed grows with depth, which bounds them."""
     sizes = ", ".join(str(size + 1) for size in settings.word_sizes)
-    counted = (
-        reads.withColumns(exprs(stretch="explode(split(bases, '[^ACGT]+'))"))
+    needed = f"greatest({settings.min_support}, {settings.min_support_percent} * sequenced / length(window) / 100)"
+    inside = "substr(left(bases, length(window) - offset + clipped_left), greatest(clipped_left - offset, 0) + 1)"
+    sequenced = reads.groupBy(*_WINDOW).agg(*named(sequenced="sum(copies * length(bases))"))
+    thresholds = windows.join(sequenced, _WINDOW).select(*_WINDOW, "window", *named(needed=needed))
+    return (
+        reads.join(lookup_table(thresholds), _WINDOW)
+        .withColumns(exprs(stretch=f"explode(split({inside}, '[^ACGT]+'))"))
+        .where("NOT contains(window, stretch)")
         .withColumns(exprs(size=f"explode(array({sizes}))"))
         .where("length(stretch) >= size")
         .withColumns(exprs(at="explode(sequence(1, length(stretch) - size + 1))"))
-        .groupBy(*_WINDOW, *named(word="substr(stretch, at, size)"))
+        .withColumns(exprs(word="substr(stretch, at, size)"))
+        .where("NOT contains(window, word)")
+        .groupBy(*_WINDOW, "needed", "word")
         .agg(*named(support="sum(copies)"))
-        .where(f"support >= {settings.min_support}")
-    )
-    depths = reads.groupBy(*_WINDOW).agg(*named(depth=f"sum(copies * length(bases)) / {settings.window + 2 * settings.padding}"))
-    return (
-        counted.join(lookup_table(depths), _WINDOW)
-        .where(f"100 * support >= {settings.min_support_percent} * depth")
+        .where("support >= needed")
         .groupBy(*_WINDOW)
         .agg(*named(words="sort_array(collect_list(struct(word, support)))"))
     )
@@ -133,47 +144,65 @@ def _hints(calls: DataFrame, extents: DataFrame) -> DataFrame:
     alleles = calls.withColumns(exprs(alt="explode(transform(array_remove(called, 0), n -> alt_alleles[n - 1]))"))
     inside = overlap_join(alleles.where(f"NOT {is_symbolic('alt')}"), extents, POSITION, SPAN, _CONTIG, width=512)
     event = "struct(pos - 1 - start_pos AS offset, ref_allele AS ref, alt)"
-    return inside.where("pos - 1 + length(ref_allele) <= end_pos").groupBy(*_WINDOW).agg(*named(hints=f"collect_set({event})"))
+    return (
+        inside.where("pos - 1 + length(ref_allele) <= end_pos")
+        .groupBy(*_WINDOW)
+        .agg(*named(hints=f"collect_set({event})"))
+    )
 
 
-def _score_reads(reads: DataFrame, assembled: DataFrame) -> DataFrame:
-    """Each read's `scores` on its window's haplotypes. Those that are alike under the read are aligned once."""
-    stretches = f"""transform(haplotypes, h -> aggregate(h.events, offset - clipped_left - {_BAND},
+def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
+    """Each read's alignment `scores` on the haplotypes of each locus that it reaches."""
+    extents = loci.select(
+        *_WINDOW,
+        "locus",
+        "haplotypes",
+        *named(
+            low="array_min(flatten(haplotypes.events).offset)",
+            high="array_max(transform(flatten(haplotypes.events), e -> e.offset + length(e.ref)))",
+        ),
+    )
+    stretch = f"""aggregate(haplotype.events, offset - clipped_left - {_BAND},
         (start, e) -> start + if(e.offset < offset, length(e.alt) - length(e.ref), 0),
-        start -> concat(repeat('N', int(-start)), substr(h.bases, greatest(start, 0) + 1, size + {2 * _BAND}))))"""
-    read = ["read_id", *_WINDOW, "copies", "choices"]
+        start -> concat(repeat('N', int(-start)), substr(haplotype.bases, greatest(start, 0) + 1,
+            length(bases) + {2 * _BAND})))"""
+    read = ["read_id", *_WINDOW, "locus", "copies"]
     return (
-        reads.join(assembled, _WINDOW)
-        .withColumns(exprs(read_id="xxhash64(offset, clipped_left, bases)", size="length(bases)"))
-        .withColumns(exprs(stretches=stretches))
-        .withColumns(exprs(different="array_distinct(stretches)"))
-        .withColumns(exprs(choices="transform(stretches, stretch -> int(array_position(different, stretch)) - 1)"))
-        .selectExpr(*read, "bases", "posexplode_outer(different) AS (number, stretch)")
-        .select(*read, "number", align_in_band("bases", "stretch", _BAND, F.lit(False))["score"].alias("score"))
+        reads.join(lookup_table(extents), _WINDOW)
+        .where(f"offset - clipped_left - {_BAND} < high AND low < offset + length(bases) + {_BAND}")
+        .selectExpr(
+            "*",
+            "xxhash64(offset, clipped_left, bases) AS read_id",
+            "posexplode_outer(haplotypes) AS (number, haplotype)",
+        )
+        .select(*read, "number", align_in_band("bases", F.expr(stretch), _BAND, F.lit(False))["score"].alias("score"))
         .groupBy(*read)
-        .agg(*named(found="sort_array(collect_list(struct(number, score)))"))
-        .select(*_WINDOW, "copies", *named(scores="transform(choices, n -> found[n].score)"))
+        .agg(*named(scores="sort_array(collect_list(struct(number, score))).score"))
     )
 
 
-def _genotype(reads: DataFrame, assembled: DataFrame) -> DataFrame:
+def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
     """Genotype each event by how much better every read fits the haplotypes with it than those without."""
-    own_events = "filter(array_distinct(flatten(haplotypes.events)), e -> start_pos + e.offset BETWEEN own_start AND own_end - 1)"
-    events = assembled.selectExpr(*_WINDOW, "start_pos", "haplotypes.events AS carried", f"explode({own_events}) AS event").select(
+    own_events = """filter(array_distinct(flatten(haplotypes.events)), e -> start_pos + e.offset BETWEEN own_start
+        AND own_end - 1)"""
+    events = loci.withColumns(exprs(event=f"explode({own_events})")).select(
         *_WINDOW,
+        "locus",
         *named(
             pos="start_pos + event.offset + 1",
             ref_allele="event.ref",
             alt_allele="event.alt",
-            haplotype_count="size(carried)",
-            carriers="transform(carried, events -> array_contains(events, event))",
+            haplotype_count="size(haplotypes)",
+            carriers="transform(haplotypes, h -> array_contains(h.events, event))",
         ),
     )
-    best_with, best_without = (f"array_max(filter(scores, (score, n) -> carriers[n] = {wanted}))" for wanted in ("true", "false"))
-    lead = f"greatest(least({_PHRED_PER_POINT} * ({best_with} - {best_without}), {_MAX_READ_PHRED}), -{_MAX_READ_PHRED})"
+    best_with, best_without = (
+        f"array_max(filter(scores, (score, n) -> carriers[n] = {wanted}))" for wanted in ("true", "false")
+    )
+    lead = f"""greatest(least({_PHRED_PER_POINT} * ({best_with} - {best_without}), {_MAX_READ_PHRED}),
+        -{_MAX_READ_PHRED})"""
     return (
-        _score_reads(reads, assembled)
-        .join(events, _WINDOW)
+        scores.join(lookup_table(events), [*_WINDOW, "locus"])
         .withColumns(exprs(lead=lead))
         .groupBy(*_CONTIG, "pos", "ref_allele", "alt_allele", "haplotype_count")
         .agg(

@@ -43,7 +43,8 @@ def genotype_positions(pileup: Pileup, varying_only: bool = False) -> DataFrame:
     """
     positions = pileup.tally(varying_only, reads=lambda quality, is_reverse: 1, one=_gain(1), two=_gain(2))
     alleles = f"concat(array(ref), others, array(struct('{NON_REF}' AS allele, 0D AS reads, 0D AS one, 0D AS two)))"
-    support = "flatten(transform(alleles, (b, k) -> transform(slice(alleles, 1, k + 1), (a, j) -> if(j = k, a.two, a.one + b.one))))"
+    support = """flatten(transform(alleles, (b, k) -> transform(slice(alleles, 1, k + 1), (a, j) ->
+        if(j = k, a.two, a.one + b.one))))"""
     pl = bind(f"transform(support, value -> {rounded_pl('best - value')})", support=support, best="array_max(support)")
     one_copy = f"transform(sequence(1, size(alleles) - 1), k -> pl[{pl_index('0', 'k')}])"
     two_copies = f"transform(sequence(1, size(alleles) - 1), k -> array_min(slice(pl, {pl_index('1', 'k')} + 1, k)))"
@@ -53,7 +54,9 @@ def genotype_positions(pileup: Pileup, varying_only: bool = False) -> DataFrame:
     unvaried = f"""struct(int(ref.reads) AS dp,
         {rounded_pl("ref.two - ref.one")} AS het_pl, {rounded_pl("ref.two")} AS hom_pl, NULL AS call)"""
     return (
-        positions.withColumns(exprs(genotype=f"if(size(others) = 0, {unvaried}, {bind(varying, alleles=alleles, pl=pl)})"))
+        positions.withColumns(
+            exprs(genotype=f"if(size(others) = 0, {unvaried}, {bind(varying, alleles=alleles, pl=pl)})")
+        )
         .select(*PIECE, "pos", "genotype.*")
         .withColumns(exprs(gq=f"least(het_pl, hom_pl, {MAX_GENOTYPE_QUALITY})"))
     )

@@ -35,7 +35,8 @@ def _oriented_spans(spans: str) -> str:
 def _complement(spans: str) -> str:
     """The stretches that no span covers, including the two endless outer ones."""
     closed = f"sort_array(concat({spans}, array(struct({_FAR + 1}L AS first, {_FAR + 1}L AS last))))"
-    return f"""aggregate({closed}, struct({-_FAR - 1}L AS reach, cast(array() AS array<struct<first bigint, last bigint>>) AS gaps),
+    return f"""aggregate({closed}, struct({-_FAR - 1}L AS reach, cast(array() AS array<struct<first bigint,
+        last bigint>>) AS gaps),
         (walk, s) -> struct(greatest(walk.reach, s.last) AS reach, if(s.first > walk.reach + 1,
             concat(walk.gaps, array(struct(walk.reach + 1 AS first, s.first - 1 AS last))), walk.gaps) AS gaps),
         walk -> walk.gaps)"""
@@ -43,7 +44,8 @@ def _complement(spans: str) -> str:
 
 def bases_within(spans: str, low: str, high: str) -> str:
     """How many positions of the oriented spans lie from `low` to `high`."""
-    return f"aggregate({spans}, 0L, (total, w) -> total + greatest(least(w.last, {high}) - greatest(w.first, {low}) + 1, 0))"
+    return f"""aggregate({spans}, 0L, (total, w) -> total + greatest(least(w.last, {high}) - greatest(w.first,
+        {low}) + 1, 0))"""
 
 
 def transcript_layouts(transcripts: DataFrame) -> DataFrame:
@@ -55,7 +57,14 @@ def transcript_layouts(transcripts: DataFrame) -> DataFrame:
     first, last = oriented("start_pos + 1", "end_pos")
     before = "aggregate(slice(counted, 1, n), 0L, (total, w) -> total + w.last - w.first + 1)"
     return (
-        transcripts.withColumns(exprs(outside=_complement(_oriented_spans("exons")), tx_first=first, tx_last=last, is_coding="cds_bases IS NOT NULL"))
+        transcripts.withColumns(
+            exprs(
+                outside=_complement(_oriented_spans("exons")),
+                tx_first=first,
+                tx_last=last,
+                is_coding="cds_bases IS NOT NULL",
+            )
+        )
         .withColumns(exprs(exons=_complement("outside"), introns="slice(outside, 2, size(outside) - 2)"))
         .withColumns(exprs(counted=f"if(cds_bases IS NULL, exons, {_oriented_spans('cds')})"))
         .withColumns(
@@ -86,10 +95,14 @@ def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = F
         fan_out(variants.where(f"NOT {is_symbolic('alt_allele')}").select(*VARIANT).distinct(), "chrom", "pos")
         .withColumns(exprs(low=f"pos + if({is_anchored}, 1, 0)", high="pos + length(ref_allele) - 1"))
     )
-    reach = layouts.selectExpr("chrom", "transcript_id", f"start_pos - {flank} AS reach_start", f"end_pos + {flank} AS reach_end")
+    reach = layouts.selectExpr(
+        "chrom", "transcript_id", f"start_pos - {flank} AS reach_start", f"end_pos + {flank} AS reach_end"
+    )
     nearby = overlap_join(spans, reach, ("low - 1", "high"), ("reach_start", "reach_end"), width=4096, how="left")
     matches_first = Window.partitionBy(*VARIANT).orderBy(F.asc_nulls_last("transcript_id"))
-    nearby = nearby.withColumn("place", F.row_number().over(matches_first)).where("transcript_id IS NOT NULL OR place = 1")
+    nearby = (
+        nearby.withColumn("place", F.row_number().over(matches_first)).where("transcript_id IS NOT NULL OR place = 1")
+    )
 
     span_first, span_last = oriented("low", "high")
     region = f"""CASE
@@ -116,7 +129,8 @@ def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = F
         .withColumns(
             exprs(
                 region=region,
-                distance="CASE WHEN transcript_id IS NOT NULL THEN greatest(tx_first - span_last, span_first - tx_last, 0) END",
+                distance="""CASE WHEN transcript_id IS NOT NULL THEN greatest(tx_first - span_last,
+                    span_first - tx_last, 0) END""",
                 near_splice=f"transcript_id IS NOT NULL AND ({' OR '.join(near_splice)})",
                 transcript_id="coalesce(transcript_id, '')",
             )
@@ -132,13 +146,18 @@ def annotate_effects(located: DataFrame) -> DataFrame:
     their `cds_pos` and `aa_pos`, and for substitutions the touched amino acids `ref_aa` and `alt_aa`.
     """
     start = "greatest(s.first, span_first)"
-    edits = f"""CASE WHEN region = 'cds' THEN transform(filter(numbered, s -> {start} <= least(s.last, span_last)), s -> struct(
+    edits = f"""CASE WHEN region = 'cds' THEN transform(filter(numbered, s -> {start} <= least(s.last, span_last)),
+        s -> struct(
         cast(s.before + {start} - s.first + 1 AS int) AS place,
-        substr({on_strand("alt_allele")}, {start} - span_first + 1, least(s.last, span_last) - {start} + 1) AS bases)) END"""
+        substr({on_strand("alt_allele")}, {start} - span_first + 1,
+            least(s.last, span_last) - {start} + 1) AS bases)) END"""
     codons = """CASE WHEN growth = 0 THEN filter(sort_array(array_distinct(flatten(transform(edits,
-        e -> sequence((e.place + 2) div 3, (e.place + length(e.bases) + 1) div 3))))), n -> 3 * n <= length(cds_bases)) END"""
+        e -> sequence((e.place + 2) div 3, (e.place + length(e.bases) + 1) div 3))))), n ->
+            3 * n <= length(cds_bases)) END"""
     edited = "CASE WHEN growth = 0 THEN aggregate(edits, cds_bases, (text, e) -> overlay(text, e.bases, e.place)) END"
-    before, after = (f"transform(codons, n -> {amino_acid(f'substr({text}, 3 * n - 2, 3)')})" for text in ("cds_bases", "edited"))
+    before, after = (
+        f"transform(codons, n -> {amino_acid(f'substr({text}, 3 * n - 2, 3)')})" for text in ("cds_bases", "edited")
+    )
     coding_effect = """CASE
         WHEN region != 'cds' THEN NULL
         WHEN growth % 3 != 0 THEN 'frameshift_variant'
@@ -158,11 +177,14 @@ def annotate_effects(located: DataFrame) -> DataFrame:
         located.withColumns(exprs(edits=edits, growth="length(alt_allele) - length(ref_allele)"))
         .withColumns(exprs(codons=codons, edited=edited, cds_pos="array_min(edits.place)"))
         .withColumns(exprs(old_aas=before, new_aas=after, aa_pos="cast((cds_pos + 2) div 3 AS int)"))
-        .withColumns(exprs(coding_effect=coding_effect, ref_aa="array_join(old_aas, '')", alt_aa="array_join(new_aas, '')"))
+        .withColumns(
+            exprs(coding_effect=coding_effect, ref_aa="array_join(old_aas, '')", alt_aa="array_join(new_aas, '')")
+        )
         .withColumns(exprs(coding_impact=coding_impact))
         .withColumns(
             exprs(
-                annotation=f"concat(coalesce(coding_effect, region), if({beside_splice_site}, '&splice_region_variant', ''))",
+                annotation=f"""concat(coalesce(coding_effect, region), if({beside_splice_site},
+                    '&splice_region_variant', ''))""",
                 impact=f"""coalesce(coding_impact,
                     CASE WHEN region IN {_SPLICE_SITES} THEN 'HIGH' WHEN near_splice THEN 'LOW' ELSE 'MODIFIER' END)""",
             )

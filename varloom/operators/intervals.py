@@ -114,7 +114,9 @@ def _merge_neighbours(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 def restrict_to_intervals(df: DataFrame, intervals: DataFrame, span: Span = POSITION, width: int = 4096) -> DataFrame:
     """Keep the distinct rows whose span touches the intervals; `overlap_bases` counts the shared positions."""
     target = ("target_start", "target_end")
-    pieces = merge_within_bins(intervals, width).selectExpr("chrom", "start_pos AS target_start", "end_pos AS target_end")
+    pieces = merge_within_bins(intervals, width).selectExpr(
+        "chrom", "start_pos AS target_start", "end_pos AS target_end"
+    )
     return (
         overlap_join(df, pieces, span, target, width=width)
         .groupBy(*df.columns)

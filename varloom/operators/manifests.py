@@ -52,7 +52,9 @@ def plan_fastq_renames(listing: DataFrame, folder: str = "fastq") -> DataFrame:
     claims = union_all(files.select("new_name"), files.selectExpr("name AS new_name"))
     claimants = claims.groupBy("new_name").agg(*named(claimants="count(*)"))
     status = "CASE WHEN new_name IS NULL THEN 'skipped' WHEN claimants > 1 THEN 'collision' ELSE 'rename' END"
-    return files.join(lookup_table(claimants.where("claimants > 1")), "new_name", "left").select("file_path", "new_name", *named(status=status))
+    return files.join(lookup_table(claimants.where("claimants > 1")), "new_name", "left").select(
+        "file_path", "new_name", *named(status=status)
+    )
 
 
 def sample_map(listing: DataFrame, folder: str = "gvcf", fastq_folder: str = "fastq") -> DataFrame:

@@ -42,7 +42,9 @@ def split_multiallelics(variants: DataFrame) -> DataFrame:
     return (
         variants.selectExpr("*", "posexplode(alt_alleles) AS (alt_index, alt_allele)")
         .withColumns(exprs(alt_index="alt_index + 1"))
-        .withColumns(exprs(**{key.lower(): f"get(split({info_text(key)}, ','), alt_index - 1)" for key in ("AC", "AF")}))
+        .withColumns(
+            exprs(**{key.lower(): f"get(split({info_text(key)}, ','), alt_index - 1)" for key in ("AC", "AF")})
+        )
         .withColumns(
             exprs(
                 ac=whole_number("ac", "int"),
@@ -62,19 +64,34 @@ def conflicting_records(variants: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def join_multiallelics(variants: DataFrame) -> DataFrame:
-    """One record per position, with `record_count` and `conflicts`. Each value comes from the first record that has it."""
+    """One record per position, with `record_count` and `conflicts`.
+
+    Each depth and likelihood comes from the first record that has it, and is null if none has.
+    """
     sites = (
         _by_spelling(variants)
         .groupBy(*_SITE)
-        .agg(*named(parts="sort_array(collect_list(struct(first_id, ref_allele, alt_alleles, records, qual, samples)))"))
-        .withColumns(exprs(ref_allele="array_min(transform(parts, p -> struct(-length(p.ref_allele), p.first_id, p.ref_allele))).ref_allele"))
-        .withColumns(exprs(records=_sum("parts.records"), parts="filter(parts, p -> startswith(ref_allele, p.ref_allele))"))
-        .withColumns(exprs(respelled=f"transform(parts, p -> {extended('p.alt_alleles', 'p.ref_allele', 'ref_allele')})"))
+        .agg(
+            *named(parts="sort_array(collect_list(struct(first_id, ref_allele, alt_alleles, records, qual, samples)))")
+        )
+        .withColumns(
+            exprs(
+                ref_allele="""array_min(transform(parts, p -> struct(-length(p.ref_allele), p.first_id,
+                    p.ref_allele))).ref_allele"""
+            )
+        )
+        .withColumns(
+            exprs(records=_sum("parts.records"), parts="filter(parts, p -> startswith(ref_allele, p.ref_allele))")
+        )
+        .withColumns(
+            exprs(respelled=f"transform(parts, p -> {extended('p.alt_alleles', 'p.ref_allele', 'ref_allele')})")
+        )
         .withColumns(exprs(alt_alleles="array_distinct(flatten(respelled))"))
         .withColumns(
             exprs(
                 numbers="""transform(respelled, own ->
-                    concat(array(0), transform(alt_alleles, alt -> cast(nullif(array_position(own, alt), 0) AS int))))"""
+                    concat(array(0), transform(alt_alleles, alt -> cast(nullif(array_position(own, alt),
+                        0) AS int))))"""
             )
         )
     )
@@ -100,7 +117,10 @@ def _sum(numbers: str) -> str:
 def _by_spelling(variants: DataFrame) -> DataFrame:
     """Fold records with equal alleles into one, however many they are, keeping each field's first value."""
     spelling = ["pos", "chrom", "ref_allele", "alt_alleles"]
-    firsts = {name: f"min(CASE WHEN {name} IS NOT NULL THEN struct(record_id, {name} AS value) END)" for name in ("gt", "ad", "dp", "gq", "pl")}
+    firsts = {
+        name: f"min(CASE WHEN {name} IS NOT NULL THEN struct(record_id, {name} AS value) END)"
+        for name in ("gt", "ad", "dp", "gq", "pl")
+    }
     sample = f"CASE WHEN sample_name IS NOT NULL THEN struct(sample_name, {', '.join(firsts)}) END"
     return (
         variants.withColumns(exprs(**_UPPER_CASE))
@@ -109,7 +129,14 @@ def _by_spelling(variants: DataFrame) -> DataFrame:
         .agg(*named(first_id="min(record_id)", records="count(*)", qual="max(qual)", **firsts))
         .repartition(*_SITE)
         .groupBy(*spelling)
-        .agg(*named(first_id="min(first_id)", records="max(records)", qual="max(qual)", samples=f"sort_array(collect_list({sample}))"))
+        .agg(
+            *named(
+                first_id="min(first_id)",
+                records="max(records)",
+                qual="max(qual)",
+                samples=f"sort_array(collect_list({sample}))",
+            )
+        )
     )
 
 
@@ -132,7 +159,8 @@ def _joined_genotypes() -> str:
     ad = merged("ad", "transform(numbers[n], number -> get(p.samples[s].ad.value, number))")
     pl = merged("pl", restated_pl("p.samples[s].pl.value", "numbers[n]"))
     renumbered = map_alleles(
-        "p.samples[s].gt.value", lambda number: f"if({number} = 0, 0, array_position(alt_alleles, get(respelled[n], {number} - 1)))"
+        "p.samples[s].gt.value",
+        lambda number: f"if({number} = 0, 0, array_position(alt_alleles, get(respelled[n], {number} - 1)))",
     )
     carried = "cast(array_distinct(regexp_extract_all(array_join(calls, '/'), '[1-9][0-9]*', 0)) AS array<int>)"
     gt = f"""CASE

@@ -43,14 +43,19 @@ def left_align(variants: DataFrame, genome: Genome, flank: int = FIRST_FLANK) ->
 
     def attempt(alleles: DataFrame, size: int) -> DataFrame:
         before = f"if(length(ref_allele) = length(alt_allele), 0, greatest(least(pos - 1, {size}), 0))"
-        fetched = genome.fetch(alleles.withColumns(exprs(before=before)), ("pos - 1 - before", "pos - 1 + length(ref_allele)"))
-        movable = f"ref_ok AND ref_allele != alt_allele AND {matches('ref_allele', '[ACGTN]+')} AND {matches('alt_allele', '[ACGTN]+')}"
+        fetched = genome.fetch(
+            alleles.withColumns(exprs(before=before)), ("pos - 1 - before", "pos - 1 + length(ref_allele)")
+        )
+        movable = f"""ref_ok AND ref_allele != alt_allele AND {matches('ref_allele', '[ACGTN]+')}
+            AND {matches('alt_allele', '[ACGTN]+')}"""
         flanked = {
             side: f"cast(concat(upper(left(bases, before)), {side}_allele) AS binary)" for side in ("ref", "alt")
         }
         # With the flank in front of both alleles, sliding left is just trimming their common end.
         return (
-            fetched.withColumns(exprs(ref_ok="ref_allele != '' AND upper(substr(bases, before + 1)) = ref_allele", **flanked))
+            fetched.withColumns(
+                exprs(ref_ok="ref_allele != '' AND upper(substr(bases, before + 1)) = ref_allele", **flanked)
+            )
             .withColumns(exprs(movable=movable, shorter="least(length(ref), length(alt))"))
             .withColumns(exprs(common=f"if(movable, {shared_suffix('ref', 'alt', 'shorter')}, 0)"))
             .withColumns(exprs(tail="least(common, shorter - 1)"))
@@ -62,7 +67,8 @@ def left_align(variants: DataFrame, genome: Genome, flank: int = FIRST_FLANK) ->
                     ran_out="movable AND common = shorter AND before < pos - 1",
                     shift="if(movable, before - head, 0)",
                     **{
-                        f"new_{side}": f"if(movable, cast(substr({side}, head + 1, length({side}) - tail - head) AS string), {side}_allele)"
+                        f"new_{side}": f"""if(movable, cast(substr({side}, head + 1,
+                            length({side}) - tail - head) AS string), {side}_allele)"""
                         for side in flanked
                     },
                 ),
@@ -71,7 +77,9 @@ def left_align(variants: DataFrame, genome: Genome, flank: int = FIRST_FLANK) ->
 
     upper = variants.withColumns(exprs(ref_allele="upper(ref_allele)", alt_allele="upper(alt_allele)"))
     respelled = with_growing_flank(upper.select(*VARIANT).distinct(), attempt, flank)
-    moved = upper.join(respelled, VARIANT).withColumns(exprs(pos="pos - shift", ref_allele="new_ref", alt_allele="new_alt"))
+    moved = upper.join(respelled, VARIANT).withColumns(
+        exprs(pos="pos - shift", ref_allele="new_ref", alt_allele="new_alt")
+    )
     return moved.select(*variants.columns, "shift", "ref_ok")
 
 
@@ -92,24 +100,35 @@ def normalize_variants(variants: DataFrame, genome: Genome) -> DataFrame:
 
 
 def check_ref(variants: DataFrame, genome: Genome) -> DataFrame:
-    """Add the `genome_bases` under REF, the repaired alleles, and a `status`: match, swapped, mismatch or off_genome."""
+    """Add the `genome_bases` under REF, repaired alleles, and `status`: match, swapped, mismatch or off_genome."""
     sized = variants.withColumns(exprs(ref_size="length(ref_allele)"))
-    spans = genome.fetch(sized.select("chrom", "pos", "ref_size").distinct(), ("pos - 1", "pos - 1 + ref_size"), "genome_bases")
+    spans = genome.fetch(
+        sized.select("chrom", "pos", "ref_size").distinct(), ("pos - 1", "pos - 1 + ref_size"), "genome_bases"
+    )
     status = """CASE WHEN genome_bases IS NULL THEN 'off_genome' WHEN genome_bases = upper(ref_allele) THEN 'match'
         WHEN swapped_with > 0 THEN 'swapped' ELSE 'mismatch' END"""
     return (
         sized.join(lookup_table(spans), ["chrom", "pos", "ref_size"])
         .withColumns(exprs(genome_bases="CASE WHEN length(genome_bases) = ref_size THEN upper(genome_bases) END"))
-        .withColumns(exprs(swapped_with="cast(array_position(transform(alt_alleles, alt -> upper(alt)), genome_bases) AS int)"))
+        .withColumns(
+            exprs(swapped_with="cast(array_position(transform(alt_alleles, alt -> upper(alt)), genome_bases) AS int)")
+        )
         .withColumns(exprs(status=status, fixed_ref="coalesce(genome_bases, upper(ref_allele))"))
-        .withColumns(exprs(fixed_alts="transform(alt_alleles, (alt, n) -> upper(if(status = 'swapped' AND n + 1 = swapped_with, ref_allele, alt)))"))
+        .withColumns(
+            exprs(
+                fixed_alts="""transform(alt_alleles, (alt, n) -> upper(if(status = 'swapped'
+                    AND n + 1 = swapped_with, ref_allele, alt)))"""
+            )
+        )
         .drop("ref_size")
     )
 
 
 def ref_warnings(checked: DataFrame) -> DataFrame:
     """The records of `check_ref` whose REF is not the genome's, without their genotypes."""
-    return checked.where("status != 'match'").select("record_id", "chrom", "pos", "ref_allele", "genome_bases", "status")
+    return checked.where("status != 'match'").select(
+        "record_id", "chrom", "pos", "ref_allele", "genome_bases", "status"
+    )
 
 
 def enforce_ref(checked: DataFrame, mode: str = "warn") -> DataFrame:
@@ -121,7 +140,9 @@ def enforce_ref(checked: DataFrame, mode: str = "warn") -> DataFrame:
     if mode not in REF_CHECK_MODES:
         raise ValueError(f"mode must be one of {REF_CHECK_MODES}, not {mode!r}")
     if mode == "exit" and (wrong := ref_warnings(checked).first()):
-        raise ValueError(f"REF {wrong.ref_allele} at {wrong.chrom}:{wrong.pos} is not the genome's {wrong.genome_bases}")
+        raise ValueError(
+            f"REF {wrong.ref_allele} at {wrong.chrom}:{wrong.pos} is not the genome's {wrong.genome_bases}"
+        )
     if mode == "exclude":
         checked = checked.where("status = 'match'")
     if mode == "fix":
@@ -141,7 +162,8 @@ def _with_swaps_undone(checked: DataFrame) -> DataFrame:
         pl=restated_pl("g.pl", numbers),
     )
     copies = "regexp_extract_all(array_join(genotypes.gt, '/'), '[0-9]+', 0)"
-    counts = f"transform(alt_alleles, (alt, n) -> cast(size(filter({copies}, copy -> cast(copy AS int) = n + 1)) AS string))"
+    counts = f"""transform(alt_alleles, (alt, n) ->
+        cast(size(filter({copies}, copy -> cast(copy AS int) = n + 1)) AS string))"""
     info = with_info("AC", f"array_join({counts}, ',')", with_info("AF", "NULL"))
     swapped = checked.withColumns(exprs(genotypes=f"if(status = 'swapped', {genotypes}, genotypes)"))
     return swapped.withColumns(exprs(info=f"if(status = 'swapped', {info}, info)"))

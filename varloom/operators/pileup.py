@@ -51,14 +51,20 @@ class Pileup:
     """
 
     def __init__(
-        self, alignments: DataFrame, genome: Genome, core: DataFrame, evidence: Evidence = Evidence(), hot_reads: int = 20_000
+        self,
+        alignments: DataFrame,
+        genome: Genome,
+        core: DataFrame,
+        evidence: Evidence = Evidence(),
+        hot_reads: int = 20_000,
     ):
         self.genome = genome
         self._core = core
         self._evidence = evidence
         self._hot_reads = hot_reads
         self.reads = alignments.where(
-            f"""{IS_MAPPED} AND {IS_PRIMARY} AND {lacks(flags.QC_FAIL | flags.DUPLICATE)} AND mapq >= {evidence.min_mapq}"""
+            f"""{IS_MAPPED} AND {IS_PRIMARY} AND {lacks(flags.QC_FAIL | flags.DUPLICATE)}
+                AND mapq >= {evidence.min_mapq}"""
         )
 
     @cached_property
@@ -83,7 +89,11 @@ class Pileup:
         loaded = pieces.join(load, ["chrom", "bin"], "left").selectExpr(
             "chrom", "bin", "start_pos AS piece_start", "end_pos AS piece_end", "is_hot", "overhang"
         )
-        fetched = self.genome.fetch(fan_out(loaded, "chrom", "piece_start"), ("piece_start", "coalesce(piece_end + overhang, piece_start)"), "piece_bases")
+        fetched = self.genome.fetch(
+            fan_out(loaded, "chrom", "piece_start"),
+            ("piece_start", "coalesce(piece_end + overhang, piece_start)"),
+            "piece_bases",
+        )
         fetched = fetched.withColumns(exprs(piece_bases="cast(upper(piece_bases) AS binary)")).drop("overhang")
         return checkpoint_measuring(fetched, size=total_bytes(fetched), hot="count_if(is_hot)")
 
@@ -106,11 +116,14 @@ class Pileup:
         )
         indel = """CASE WHEN block_start + block_size > piece_end THEN NULL
             WHEN inserted > 0 THEN concat('+', cast(substr(bases, skipped + size + 1, inserted) AS string))
-            WHEN deleted > 0 THEN concat('-', cast(substr(piece_bases, start_pos + size - piece_start + 1, deleted) AS string)) END"""
+            WHEN deleted > 0 THEN concat('-', cast(substr(piece_bases, start_pos + size - piece_start + 1,
+                deleted) AS string)) END"""
         return (
             with_bins(blocks, PAGE, BLOCK_SPAN)
             .join(pieces, ["chrom", "bin"])
-            .withColumns(exprs(start_pos="greatest(block_start, piece_start)", size=overlap_size(BLOCK_SPAN, _PIECE_SPAN)))
+            .withColumns(
+                exprs(start_pos="greatest(block_start, piece_start)", size=overlap_size(BLOCK_SPAN, _PIECE_SPAN))
+            )
             .where("size > 0")
             .withColumns(exprs(skipped="read_offset + start_pos - block_start", read_length="length(bases)"))
             .select(
@@ -135,11 +148,15 @@ class Pileup:
         """
         quality, is_reverse = np.meshgrid(np.arange(256) - PHRED_OFFSET, [False, True], indexing="ij")
         adjusted = np.where(quality < self._evidence.trusted_quality, self._evidence.doubtful_quality, quality)
-        tables = {name: (quality >= self._evidence.min_quality) * 1.0 * weight(adjusted, is_reverse) for name, weight in weights.items()}
+        tables = {
+            name: (quality >= self._evidence.min_quality) * 1.0 * weight(adjusted, is_reverse)
+            for name, weight in weights.items()
+        }
         sums = f"struct<allele string, {', '.join(f'{name} double' for name in weights)}>"
 
         def tallied(segments: DataFrame, add_up: Callable) -> DataFrame:
-            schema = f"piece_start bigint, chrom string, sample_name string, pos bigint, ref {sums}, others array<{sums}>"
+            schema = f"""piece_start bigint, chrom string, sample_name string, pos bigint, ref {sums},
+                others array<{sums}>"""
             return segments.sortWithinPartitions(*PIECE, "start_pos").mapInArrow(add_up, schema)
 
         def by_piece(batches):
@@ -167,21 +184,30 @@ class Pileup:
             self.tally(**weights)
             .selectExpr("sample_name", "chrom", "pos", "ref.allele AS ref_base", "inline(concat(array(ref), others))")
             .where("forward_count + reverse_count > 0")
-            .selectExpr("sample_name", "chrom", "pos", "allele", "ref_base", *(f"bigint({name}) AS {name}" for name in weights))
+            .selectExpr(
+                "sample_name", "chrom", "pos", "allele", "ref_base", *(f"bigint({name}) AS {name}" for name in weights)
+            )
         )
 
     def observations_at(self, sites: DataFrame) -> DataFrame:
         """One row per read at each `chrom` and `pos` of the sites."""
         stripes = f"sequence(0, int((piece_end - piece_start) div {_STRIPE}) + 1)"
-        by_page = with_bins(sites, PAGE, POSITION).groupBy("chrom", "bin").agg(*named(sites="sort_array(collect_set(pos))"))
+        by_page = (
+            with_bins(sites, PAGE, POSITION).groupBy("chrom", "bin").agg(*named(sites="sort_array(collect_set(pos))"))
+        )
         indexed = self.pieces.join(by_page, ["chrom", "bin"]).withColumns(
-            exprs(sites_before=f"transform({stripes}, n -> size(filter(sites, site -> site <= piece_start + n * {_STRIPE})))")
+            exprs(
+                sites_before=f"""transform({stripes}, n ->
+                    size(filter(sites, site -> site <= piece_start + n * {_STRIPE})))"""
+            )
         )
         # A segment looks only at the sites in the stripes of its piece that it touches.
         first = f"sites_before[int((start_pos - piece_start) div {_STRIPE})]"
         last = f"sites_before[int((start_pos + size - piece_start) div {_STRIPE}) + 1]"
         return (
-            self._segments(lookup_table(indexed), "sites", "sites_before", "size", "read_name", "mapq", "skipped", "read_length")
+            self._segments(
+                lookup_table(indexed), "sites", "sites_before", "size", "read_name", "mapq", "skipped", "read_length"
+            )
             .withColumns(exprs(pos=f"explode(slice(sites, {first} + 1, {last} - {first}))"))
             .withColumns(exprs(place="pos - start_pos"))
             .where("place BETWEEN 1 AND size")

@@ -41,7 +41,9 @@ def unpair(pairs: DataFrame) -> DataFrame:
     """One row per read again. Mates stay in one partition, so regrouping them needs no shuffle."""
     both = "array(struct(1 AS mate, mate_1 AS content), struct(2 AS mate, mate_2 AS content))"
     others = [name for name in pairs.columns if name not in ("mate_1", "mate_2")]
-    return pairs.selectExpr(*others, f"inline({both})").where("content IS NOT NULL").select(*others, "mate", "content.*")
+    return (
+        pairs.selectExpr(*others, f"inline({both})").where("content IS NOT NULL").select(*others, "mate", "content.*")
+    )
 
 
 def distinct_reads(reads: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def seed_table(index: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
 def _words(genome: Genome, length: int) -> DataFrame:
     overhanging = genome.tiles.selectExpr("chrom", "start_pos", f"start_pos + length(bases) + {length - 1} AS end_pos")
     windows = genome.fetch(fan_out(overhanging, "chrom", "start_pos")).where(f"length(bases) >= {length}")
-    windows = checkpoint(windows.withColumns(exprs(is_clean=matches("bases", "[ACGTacgt]*"), bases="cast(upper(bases) AS binary)")))
+    windows = checkpoint(
+        windows.withColumns(exprs(is_clean=matches("bases", "[ACGTacgt]*"), bases="cast(upper(bases) AS binary)"))
+    )
     return (
         windows.withColumns(exprs(at=f"explode(sequence(1, length(bases) - {length - 1}))"))
         .withColumns(exprs(kmer=f"cast(substr(bases, at, {length}) AS string)"))

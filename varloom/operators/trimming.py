@@ -53,7 +53,8 @@ def trim_ends(reads: DataFrame, leading: int = 3, trailing: int = 3) -> DataFram
 
 def trim_sliding_window(reads: DataFrame, size: int = 4, quality: int = 15) -> DataFrame:
     """Keep the windows before the first whose mean quality is too low, less any poor bases at their end."""
-    through_good = f"if(length(quals) < {size} OR windows.first_poor = {size}, 0, coalesce(windows.first_poor - 1, length(quals)))"
+    through_good = f"""if(length(quals) < {size} OR windows.first_poor = {size}, 0, coalesce(windows.first_poor - 1,
+        length(quals)))"""
     cut = _keep(reads.withColumn("windows", quality_windows("quals", size, quality)), through_good).drop("windows")
     return _keep(cut, f"length(quals) - {trailing_below('quals', quality)}")
 

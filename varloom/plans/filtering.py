@@ -9,7 +9,15 @@ from varloom.execution import checkpoint, in_parallel, save
 from varloom.operators.filtering import INDEL_RULES, hard_filter
 from varloom.operators.genome import Genome
 from varloom.operators.normalization import normalize_variants
-from varloom.operators.recalibration import MODES, Recalibration, apply_mode, score_variants, train_models, tranches, with_features
+from varloom.operators.recalibration import (
+    MODES,
+    Recalibration,
+    apply_mode,
+    score_variants,
+    train_models,
+    tranches,
+    with_features,
+)
 from varloom.sources.project import Tables
 from varloom.sources.tsv import write_table
 from varloom.sources.vcf_writer import write_vcf, write_vcf_subsets
@@ -50,21 +58,31 @@ def write_hard_filtered(labelled: DataFrame, genome: Genome, path: str) -> None:
     write_vcf_subsets(labelled, genome, path, subsets)
 
 
-def recalibrate(normalized: DataFrame, known_sites: DataFrame, folder: str, settings: Recalibration = Recalibration()) -> DataFrame:
+def recalibrate(
+    normalized: DataFrame, known_sites: DataFrame, folder: str, settings: Recalibration = Recalibration()
+) -> DataFrame:
     """Fit and write each mode's model, or the reason that it has none, and return stored rows with their scores."""
     featured = with_features(normalized, known_sites, settings)
     models, training_rows = train_models(featured, settings)
     files = Folder(normalized.sparkSession, f"{folder}/models")
     for mode in MODES:
         if mode not in models:
-            _log.warning("No %s model: %d training rows, %d needed", mode, training_rows[mode], settings.min_training_rows)
-        outcome = {"status": "fitted", **asdict(models[mode])} if mode in models else {"status": "too_few_training_rows"}
-        files.write_json(f"{mode}.json", {"annotations": settings.annotations, "training_rows": training_rows[mode], **outcome})
+            _log.warning(
+                "No %s model: %d training rows, %d needed", mode, training_rows[mode], settings.min_training_rows
+            )
+        outcome = (
+            {"status": "fitted", **asdict(models[mode])} if mode in models else {"status": "too_few_training_rows"}
+        )
+        files.write_json(
+            f"{mode}.json", {"annotations": settings.annotations, "training_rows": training_rows[mode], **outcome}
+        )
     return score_variants(featured, models, settings)
 
 
 def write_scores(scored: DataFrame, path: str) -> DataFrame:
-    columns = ["record_id", "alt_index", "chrom", "pos", "ref_allele", "alt_allele", "recal_mode", "is_training", "vqslod"]
+    columns = [
+        "record_id", "alt_index", "chrom", "pos", "ref_allele", "alt_allele", "recal_mode", "is_training", "vqslod"
+    ]
     return save(scored.select(*columns).where("recal_mode IS NOT NULL"), path)
 
 
@@ -80,12 +98,16 @@ def soft_filter(scored: DataFrame, settings: Recalibration = Recalibration()) ->
     return apply_mode(apply_mode(scored, "INDEL", settings), "SNP", settings).fillna("PASS", ["filters"])
 
 
-def write_soft_filtered(scored: DataFrame, genome: Genome, folder: str, settings: Recalibration = Recalibration()) -> None:
+def write_soft_filtered(
+    scored: DataFrame, genome: Genome, folder: str, settings: Recalibration = Recalibration()
+) -> None:
     """Write scores and tranches, the VCF after the indel pass, and all and the passing rows after the SNP pass."""
     in_parallel(
         scored.sparkSession,
         lambda: write_scores(scored, f"{folder}/scores"),
         lambda: write_tranches(scored, f"{folder}/tranches.tsv"),
         lambda: write_vcf(apply_mode(scored, "INDEL", settings), genome, f"{folder}/indels_labelled.vcf"),
-        lambda: write_vcf_subsets(soft_filter(scored, settings), genome, f"{folder}/labelled.vcf", {"all": "true", "pass": _PASSES}),
+        lambda: write_vcf_subsets(
+            soft_filter(scored, settings), genome, f"{folder}/labelled.vcf", {"all": "true", "pass": _PASSES}
+        ),
     )

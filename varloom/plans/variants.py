@@ -44,7 +44,9 @@ def write_result_tables(annotated: DataFrame, genome: Genome, folder: str) -> No
     header = wide.agg(*named(sample_names="first(sample_names)"))
     in_parallel(
         annotated.sparkSession,
-        lambda: write_wide_table(genome.with_contig(wide), header, f"{folder}/wide.tsv", [*contig_order(), "pos", *ROW_ID]),
+        lambda: write_wide_table(
+            genome.with_contig(wide), header, f"{folder}/wide.tsv", [*contig_order(), "pos", *ROW_ID]
+        ),
         lambda: write_long_table(allele_frequencies(wide_to_long(wide)), f"{folder}/long.tsv", ["chrom", *ROW_ID]),
     )
 
@@ -54,20 +56,36 @@ def _label_stages(run: StagedRun, normalized: Output, project: Project, settings
         rules = [settings.snp_rules, settings.indel_rules]
         labelled = run.table("label", lambda _: hard_filter(normalized.rows, *rules), [normalized], rules)
         if exports:
-            run.export("hard_filtered.vcf", lambda path: write_hard_filtered(labelled.rows, project.genome, path), [labelled])
+            run.export(
+                "hard_filtered.vcf", lambda path: write_hard_filtered(labelled.rows, project.genome, path), [labelled]
+            )
         return labelled
 
     learning, known = settings.recalibration, run.source(project.path("known_sites"))
-    scored = run.table("score", lambda path: recalibrate(normalized.rows, project.known_sites, path, learning), [normalized, known], learning)
+    scored = run.table(
+        "score",
+        lambda path: recalibrate(normalized.rows, project.known_sites, path, learning),
+        [normalized, known],
+        learning,
+    )
     if exports:
-        run.export("soft_filtered", lambda path: write_soft_filtered(scored.rows, project.genome, path, learning), [scored])
+        run.export(
+            "soft_filtered", lambda path: write_soft_filtered(scored.rows, project.genome, path, learning), [scored]
+        )
     return run.table("label", lambda _: soft_filter(scored.rows, learning), [scored])
 
 
-def variant_stages(run: StagedRun, cohort: Output, project: Project, settings: RunSettings, exports: bool = True) -> dict[str, Output]:
+def variant_stages(
+    run: StagedRun, cohort: Output, project: Project, settings: RunSettings, exports: bool = True
+) -> dict[str, Output]:
     """The stages 'normalize', 'label', 'pass', 'annotate' and 'long', by name. `exports` adds their VCFs and tables."""
     genome, gff = run.source(project.path("genome")), run.source(project.path("gff_lines"))
-    modelling = run.alongside(run.table, "transcripts", lambda _: build_transcripts(parse_gff(project.gff_lines), project.genome), [genome, gff])
+    modelling = run.alongside(
+        run.table,
+        "transcripts",
+        lambda _: build_transcripts(parse_gff(project.gff_lines), project.genome),
+        [genome, gff],
+    )
 
     def normalize(_: str) -> DataFrame:
         variants = cohort.rows
@@ -90,5 +108,7 @@ def variant_stages(run: StagedRun, cohort: Output, project: Project, settings: R
     if exports:
         run.export("annotated.vcf", lambda path: write_vcf(annotated.rows, project.genome, path), [annotated])
         run.export("tables", lambda path: write_result_tables(annotated.rows, project.genome, path), [annotated])
-    long = run.table("long", lambda _: sample_frequencies(annotated.rows).select(*ROW_ID, *FREQUENCY_COLUMNS), [annotated])
+    long = run.table(
+        "long", lambda _: sample_frequencies(annotated.rows).select(*ROW_ID, *FREQUENCY_COLUMNS), [annotated]
+    )
     return {"normalize": normalized, "label": labelled, "pass": passing, "annotate": annotated, "long": long}

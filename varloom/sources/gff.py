@@ -69,6 +69,8 @@ def gff_to_bed(lines: DataFrame, pattern: str = GENE_FEATURE, whole_line: bool =
     name = "coalesce(substr(get(filter(split(fields[8], ';'), entry -> startswith(entry, 'ID=')), 0), 4), '.')"
     bed_text = rf"""CASE WHEN size(fields) = 9 THEN concat_ws('\t', chrom, start_pos, end_pos, {name},
         fields[5], fields[6], fields[1], feature_type, fields[7], fields[8]) END"""
-    rows = _feature_lines(lines).select("line_id", "chrom", "start_pos", "end_pos", "feature_type", *named(bed_text=bed_text))
+    rows = _feature_lines(lines).select(
+        "line_id", "chrom", "start_pos", "end_pos", "feature_type", *named(bed_text=bed_text)
+    )
     wanted = F.col("bed_text").contains(pattern) if whole_line else F.col("feature_type") == pattern
     return with_rank(rows.where(wanted), "line_no", ["chrom", "start_pos", "end_pos", "line_id"])

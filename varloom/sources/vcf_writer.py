@@ -94,7 +94,9 @@ def _with_line_text(variants: DataFrame) -> DataFrame:
 def _lines_and_header(variants: DataFrame, genome: Genome, *carried) -> tuple[DataFrame, DataFrame, list]:
     """Format every record once; sorting reads the lines twice, first to choose the pieces' borders."""
     within_contig = [name for name in ("pos", "record_id", "alt_index") if name in variants.columns]
-    carried = ["chrom", *within_contig, "line_text", "filters", *named(samples="sort_array(genotypes.sample_name)"), *carried]
+    carried = [
+        "chrom", *within_contig, "line_text", "filters", *named(samples="sort_array(genotypes.sample_name)"), *carried
+    ]
     lines = genome.with_contig(_with_line_text(variants).select(*carried))
     lines, found = checkpoint_measuring(lines, samples="max(samples)", filters="collect_set(filters)")
     labels = sorted({label for filters in found["filters"] for label in filters.split(";")} - set(NOT_LABELS))
@@ -143,8 +145,18 @@ def write_relabelled(lines: DataFrame, records: DataFrame, path: str) -> None:
         "file_name", "regexp_extract(line_text, 'ID=([^,>]*)') AS name"
     )
     header = union_all(
-        lines.where("startswith(line_text, '#')").withColumns(exprs(header_no="if(startswith(line_text, '#CHROM'), 2, 0)")),
-        used.distinct().join(declared, ["file_name", "name"], "left_anti").select("file_name", *named(header_no="1", line_text=f"format_string('{_FILTER_LINE}', name)")),
+        lines.where("startswith(line_text, '#')")
+        .withColumns(exprs(header_no="if(startswith(line_text, '#CHROM'), 2, 0)")),
+        used.distinct()
+        .join(declared, ["file_name", "name"], "left_anti")
+        .select("file_name", *named(header_no="1", line_text=f"format_string('{_FILTER_LINE}', name)")),
     )
     line = rf"concat_ws('\t', slice(fields, 1, 6), {or_else('filters', '.')}, slice(fields, 8, size(fields)))"
-    write_lines(records.select("file_name", "line_id", *named(line_text=line)), path, ["line_id"], header, ["file_name"], gzip=True)
+    write_lines(
+        records.select("file_name", "line_id", *named(line_text=line)),
+        path,
+        ["line_id"],
+        header,
+        ["file_name"],
+        gzip=True,
+    )

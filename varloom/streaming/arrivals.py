@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 # Nothing may be dropped for being late, so state has no watermark. RocksDB keeps it off the heap.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -37,7 +39,11 @@ def run_stream(
     Without an `interval` such as '1 minute', the stream stops when it has caught up.
     """
     conf = stream.sparkSession.conf
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle_batch)
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(handle_batch)
+    )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so ours need not stay.
     added = [key for key in LARGE_STATE if large_state and conf.get(key, None) is None]

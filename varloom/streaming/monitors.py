@@ -66,7 +66,9 @@ def track_mapping(alignments: DataFrame, folder: str, interval: str | None = Non
     return table.read(totals.schema)
 
 
-def track_marker_coverage(alignments: DataFrame, markers: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
+def track_marker_coverage(
+    alignments: DataFrame, markers: DataFrame, folder: str, interval: str | None = None
+) -> DataFrame:
     """Reads, aligned bases and mean depth of each sample in each marker that it reaches."""
     totals = marker_totals(alignments, lookup_table(markers.select("line_id", "chrom", "start_pos", "end_pos")))
     table = UpsertTable(alignments.sparkSession, f"{folder}/coverage", ["sample_name", "line_id"])

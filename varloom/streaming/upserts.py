@@ -30,7 +30,14 @@ class UpsertTable:
     next batch folds them into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], precedence: Sequence[str] = (_BATCH,), max_parts: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (_BATCH,),
+        max_parts: int = 16,
+    ):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._keys = list(keys)
@@ -61,4 +68,8 @@ class UpsertTable:
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))
-        return rows.groupBy(*self._keys).agg(F.max_by(values, F.struct(*self._precedence)).alias("row")).select(*self._keys, "row.*")
+        return (
+            rows.groupBy(*self._keys)
+            .agg(F.max_by(values, F.struct(*self._precedence)).alias("row"))
+            .select(*self._keys, "row.*")
+        )
