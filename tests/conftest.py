@@ -11,6 +11,13 @@ from tests.support import FinishedJob, write_project
 from varloom.jobs.catalog import JOBS
 from varloom.session import build_session
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Nothing here runs long enough to repay the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder under TEST_DATA_DIR whose tables the job tests use")
@@ -19,7 +26,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -13,6 +13,7 @@ from tests.support import frame, rows_of
 from varloom.functions.genotypes import alt_thousandths
 from varloom.functions.likelihoods import allele_qualities, likeliest_frequencies
 from varloom.functions.local_alignment import align_in_band
+from varloom.functions.sequence import spell_out_amino_acids
 from varloom.functions.statistics import fisher_strand, strand_odds_ratio
 
 
@@ -95,3 +96,11 @@ def test_banded_alignment_is_optimal_and_its_cigar_earns_its_score(spark):
         assert row.score == sum(1 if a == b else -4 for a, b in pairs) - sum(
             6 + size for size, kind in operations(cigar) if kind in "ID"
         )
+
+
+def test_amino_acids_can_be_spelled_out(spark):
+    names = frame(spark, "name string", [("p.K76T",), ("p.Q3Gfs*2",), (None,)])
+    assert (
+        [row[0] for row in names.selectExpr(spell_out_amino_acids("name")).collect()]
+        == ["p.Lys76Thr", "p.Gln3Glyfs*2", None]
+    )

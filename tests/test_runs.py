@@ -55,7 +55,7 @@ def test_the_other_switches_remove_duplicates_and_agree_on_clear_variants(spark,
     mapped = Data(project.folder, alignments=rows_of(read_alignments(spark, str(only_version(job.folder / "map")))))
     kept = read_alignments(spark, str(only_version(job.folder / "duplicates") / "alignments"))
     assert_same_rows(kept.drop("aux_tags"), naive_alignments.remove_duplicates(mapped))
-    assert (only_version(job.folder / "score") / "models" / "SNP.json").exists()
+    assert (only_version(job.folder / "models") / "SNP.json").exists()
     assert len(clear & variants(job, 1)) >= 0.8 * len(clear) > 0
 
 

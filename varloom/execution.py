@@ -8,11 +8,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.storage import shared_folder
 
-BROADCAST_LIMIT_BYTES = 48 * 1024 * 1024
-ROWS_PER_SLICE = 250_000
+# Session settings with their defaults: the most bytes to broadcast, and the most rows of one group in one task.
+BROADCAST_LIMIT = ("spark.varloom.broadcastLimitBytes", str(48 * 1024 * 1024))
+ROWS_PER_SLICE = ("spark.varloom.rowsPerSlice", "100000")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -50,14 +51,14 @@ def total_bytes(df: DataFrame) -> str:
 def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
     """Choose how joins treat a frame whose `total_bytes` are known.
 
-    Within the limit it is broadcast. Beyond it, or where the session has turned broadcasts off,
-    joins shuffle both sides and adaptive execution splits the keys that are hot.
+    Within the limit it is broadcast. Beyond it, joins shuffle both sides and adaptive execution
+    splits the keys that are hot.
     """
     return F.broadcast(df) if _can_broadcast(df.sparkSession, size) else df.hint("merge")
 
 
 def _can_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= BROADCAST_LIMIT_BYTES and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return size <= int(spark.conf.get(*BROADCAST_LIMIT))
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -75,10 +76,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], row_key: st
     groups, figures = checkpoint_measuring(groups, size=total_bytes(groups))
     if _can_broadcast(rows.sparkSession, figures["size"]):
         return rows.join(F.broadcast(groups), keys)
-    sliced = groups.withColumns(exprs(slices=f"ceil(group_size / {ROWS_PER_SLICE})"))
+    rows_per_slice = int(rows.sparkSession.conf.get(*ROWS_PER_SLICE))
+    sliced = derive(groups, slices=f"ceil(group_size / {rows_per_slice})")
     large = lookup_table(sliced.where("slices > 1").select(*keys, "slices"))
-    salted = rows.join(large, keys, "left").withColumns(exprs(salt=f"pmod(xxhash64({row_key}), coalesce(slices, 1))"))
-    repeated = sliced.withColumns(exprs(salt="explode(sequence(0, slices - 1))"))
+    salted = derive(rows.join(large, keys, "left"), salt=f"pmod(xxhash64({row_key}), coalesce(slices, 1))")
+    repeated = derive(sliced, salt="explode(sequence(0, slices - 1))")
     return salted.drop("slices").join(repeated.drop("slices").hint("merge"), [*keys, "salt"]).drop("salt")
 
 

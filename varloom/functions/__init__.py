@@ -1,11 +1,13 @@
 """Row-level building blocks.
 
 Most functions here take and return Spark SQL text, so they nest inside one another and inside
-the lambdas of higher-order functions. `named` and `exprs` turn that text into columns. The few
+the lambdas of higher-order functions. `named` and `derive` turn that text into columns. The few
 vectorized NumPy functions return columns directly.
 """
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,9 +16,14 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
-def exprs(**expressions: str) -> dict[str, Column]:
-    """Columns for `withColumns`, from `name="SQL expression"` pairs."""
-    return {name: F.expr(sql) for name, sql in expressions.items()}
+def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns from `name="SQL expression"` pairs, in order: each sees those before it."""
+    independent = {}
+    for name, sql in expressions.items():
+        if not independent.keys().isdisjoint(re.findall(r"\w+", sql)):
+            df, independent = df.withColumns(independent), {}
+        independent[name] = F.expr(sql)
+    return df.withColumns(independent)
 
 
 def bind(body: str, **values: str) -> str:
@@ -24,3 +31,8 @@ def bind(body: str, **values: str) -> str:
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"
     return body
+
+
+def only_if(condition: str, value: str) -> str:
+    """SQL for a value that is null, and is not computed, unless the condition holds."""
+    return f"CASE WHEN {condition} THEN {value} END"

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
-from varloom.functions.text import WHOLE_NUMBER, matches, unless_in, whole_number, whole_numbers
-from varloom.schemas import GENOTYPE_FIELDS
+from varloom.functions import only_if
+from varloom.functions.text import WHOLE_NUMBER, joined, matches, unless_in, whole_number, whole_numbers
+from varloom.schemas import GENOTYPE, GENOTYPE_FIELDS
 
 MAX_GENOTYPE_QUALITY = 99
 
@@ -27,9 +28,9 @@ def biallelic_pl(pl: str, alt: str) -> str:
 
 def restated_pl(pl: str, numbers: str) -> str:
     """PL for a new list of alleles, given the old number of each; a null number gives null entries."""
-    return f"""CASE WHEN {pl} IS NOT NULL THEN flatten(transform({numbers}, (high, place) ->
-        transform(slice({numbers}, 1, place + 1), low ->
-            CASE WHEN low + high IS NOT NULL THEN get({pl}, {pl_index("low", "high")}) END))) END"""
+    entry = only_if("low + high IS NOT NULL", f"get({pl}, {pl_index('low', 'high')})")
+    by_higher_allele = f"transform({numbers}, (high, k) -> transform(slice({numbers}, 1, k + 1), low -> {entry}))"
+    return only_if(f"{pl} IS NOT NULL", f"flatten({by_higher_allele})")
 
 
 def genotype_quality(pl: str) -> str:
@@ -44,6 +45,23 @@ def map_alleles(gt: str, replacement: Callable[[str], str]) -> str:
         token -> if(ascii(token) BETWEEN 48 AND 57, {replaced}, token)), '')"""
 
 
+def renumbered(gt: str, numbers: str) -> str:
+    """GT for a new list of alleles, given the old number of each; an allele that is gone becomes a dot."""
+    return map_alleles(gt, lambda number: f"nullif(array_position({numbers}, {number}), 0) - 1")
+
+
+def genotype_struct(sample_name: str, **fields: str) -> str:
+    """An entry of `genotypes`; the fields that are not given are null."""
+    values = ", ".join(fields.get(name, "NULL") for name in GENOTYPE_FIELDS)
+    return f"cast(struct({sample_name}, {values}) AS {GENOTYPE})"
+
+
+def restate_genotypes(**changed: str) -> str:
+    """`genotypes` with some fields replaced by SQL expressions on the sample's entry `g`."""
+    fields = {name: f"g.{name}" for name in GENOTYPE_FIELDS} | changed
+    return f"transform(genotypes, g -> {genotype_struct('g.sample_name', **fields)})"
+
+
 def cell_value(key: str) -> str:
     """What a sample's split `cell` has for one of the `format_keys`; null if absent, left off, empty or '.'."""
     return unless_in(f"get(cell, cast(array_position(format_keys, '{key.upper()}') AS int) - 1)", "", ".")
@@ -60,7 +78,7 @@ def parse_field(name: str, text: str) -> str:
 def field_text(name: str, genotype: str) -> str:
     """A field of a genotype struct as text, null if it is null."""
     if GENOTYPE_FIELDS[name].startswith("array"):
-        return f"array_join(cast({genotype}.{name} AS array<string>), ',', '.')"
+        return joined(f"{genotype}.{name}")
     return f"cast({genotype}.{name} AS string)"
 
 

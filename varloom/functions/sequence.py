@@ -6,6 +6,10 @@ from itertools import product
 CODONS = ["".join(bases) for bases in product("TCAG", repeat=3)]
 AMINO_ACIDS = "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG"
 
+# The one-letter and the three-letter abbreviations of the amino acids.
+ONE_LETTER = "ACDEFGHIKLMNPQRSTVWXY"
+THREE_LETTERS = "Ala Cys Asp Glu Phe Gly His Ile Lys Leu Met Asn Pro Gln Arg Ser Thr Val Trp Xaa Tyr".split()
+
 
 def reverse_complement(bases: str) -> str:
     """The other strand of upper-case bases."""
@@ -27,18 +31,19 @@ def translate_codons(bases: str) -> str:
     return f"array_join(transform(regexp_extract_all({bases}, '...', 0), codon -> {amino_acid('codon')}), '')"
 
 
+def spell_out_amino_acids(text: str) -> str:
+    """The text with three-letter abbreviations in place of its upper-case one-letter ones."""
+    longer = f"get(array{tuple(THREE_LETTERS)}, instr('{ONE_LETTER}', letter) - 1)"
+    return f"array_join(transform(split({text}, ''), letter -> coalesce({longer}, letter)), '')"
+
+
 def count_of(text: str, letters: str) -> str:
     """How many characters of the text lie in the character class `letters`."""
     return f"(length({text}) - length(regexp_replace({text}, r'[{letters}]+', '')))"
 
 
-def code_at(sequence: str, place: str) -> str:
-    """The character code at a 1-based place. Pass a binary column, which is indexed in constant time."""
-    return f"ascii(cast(substr({sequence}, {place}, 1) AS string))"
-
-
 def shared_prefix(left: str, right: str, limit: str) -> str:
-    """How many leading characters two sequences have in common, up to `limit`."""
+    """How many leading characters two sequences have in common, up to `limit`. Binary ones are compared faster."""
     return _longest(limit, f"substr({left}, 1, shared + step) = substr({right}, 1, shared + step)")
 
 

@@ -36,6 +36,11 @@ def or_else(value: str, placeholder: str) -> str:
     return f"coalesce(cast({value} AS string), '{placeholder}')"
 
 
+def joined(values: str, separator: str = ",") -> str:
+    """An array as text, with a dot for each null entry."""
+    return f"array_join(cast({values} AS array<string>), '{separator}', '.')"
+
+
 def tab_fields(line: str) -> str:
     return rf"split({line}, '\t')"
 
@@ -44,6 +49,11 @@ def is_blank(line: str) -> str:
     return matches(line, r"\s*")
 
 
+def id_attribute(attributes: str) -> str:
+    """The value of the first `ID=` entry among `;`-separated attributes, as written; null if there is none."""
+    return f"substr(get(filter(split({attributes}, ';'), entry -> startswith(entry, 'ID=')), 0), 4)"
+
+
 def percent_decode(text: str) -> str:
     """Decode %XX escapes as UTF-8. Unlike in a URL, '+' and a stray '%' stand for themselves."""
     protected = f"replace(regexp_replace({text}, '%(?![0-9A-Fa-f]{{2}})', '%25'), '+', '%2B')"

@@ -49,7 +49,9 @@ def hgvs_indel_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every insertion, deletion and multi-base change inside a transcript in HGVS notation."""
     variants, transcripts = _variants_and_transcripts(spark, data_dir)
     changes = variants.where("variant_type IN ('INDEL', 'MNP')")
-    names = annotation.named_effects(changes, transcripts, Tables(spark, data_dir).genome, flank=0)
+    names = annotation.named_effects(
+        changes, transcripts, Tables(spark, data_dir).genome, annotation.Annotation(flank=0)
+    )
     return names.where("gene_id IS NOT NULL").select(*_EFFECT, "annotation", "hgvs_c", "hgvs_p")
 
 

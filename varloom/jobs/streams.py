@@ -1,4 +1,7 @@
-"""Jobs that backfill the streaming tables by replaying a stored table in batches."""
+"""Jobs that backfill the streaming tables by replaying a stored table in batches.
+
+Started again with the same `out_dir`, they go on where they stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +17,7 @@ def stream_trim_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = output_folder(spark, out_dir, "pair-stream")
     stream = PairingStream(spark, folder)
     stream.run(replay(Tables(spark, data_dir).reads, f"{folder}/inbox"))
-    stream.write_unpaired(f"{folder}/unpaired")
+    stream.finish()
     return stream.pairs()
 
 

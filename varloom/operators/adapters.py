@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from varloom.execution import lookup_table
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.functions.vectorized import fragment_length
 from varloom.operators.reads import READ, pair_up, unpair, valid_reads
 
@@ -39,7 +39,7 @@ def detect_adapters(measured: DataFrame, search: AdapterSearch = AdapterSearch()
     return (
         measured.groupBy("sample_name", "mate", *named(tail=tail))
         .agg(*named(reads="count(*)"))
-        .withColumns(exprs(reads="if(tail IS NULL, 0, reads)"))
+        .transform(derive, reads="if(tail IS NULL, 0, reads)")
         .groupBy("sample_name", "mate")
         .agg(*named(commonest="min_by(tail, struct(-reads, tail))", support="max(reads)", tail_count="sum(reads)"))
         .selectExpr("sample_name", "mate", f"if({convincing}, commonest, NULL) AS adapter", "support", "tail_count")

@@ -5,24 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varloom.functions import exprs, flags, named
+from varloom.functions import derive, flags, named, only_if
 from varloom.functions.cigar import ALIGNED_BLOCKS, END_POS, OPERATIONS, total_of
 from varloom.functions.flags import IS_MAPPED, IS_PRIMARY, IS_REVERSE, has, with_bit
 from varloom.functions.vectorized import quality_sum
 from varloom.operators.genome import Genome, contig_order
 from varloom.operators.intervals import restrict_to_intervals
 from varloom.operators.ordering import with_rank
-from varloom.schemas import ALIGNMENTS
+from varloom.schemas import ALIGNMENTS, column_names
 
-COLUMNS = [column.split()[0] for column in ALIGNMENTS.split(",")]
+COLUMNS = column_names(ALIGNMENTS)
 TEMPLATE = ["sample_name", "read_name"]
 
 BLOCK_SPAN = ("block_start", "block_start + block_size")
 
 
-def tag_value(tag: str, tags: str = "aux_tags") -> str:
+def tag_value(tag: str) -> str:
     """The text of a tag, given as 'TAG:TYPE'; null if the row lacks it."""
-    return f"substr(get(filter({tags}, tag -> startswith(tag, '{tag}:')), 0), {len(tag) + 2})"
+    return f"substr(get(filter(aux_tags, tag -> startswith(tag, '{tag}:')), 0), {len(tag) + 2})"
 
 
 def with_tags(tags: Mapping[str, str]) -> str:
@@ -51,17 +51,15 @@ def with_mate(alignments: DataFrame, **details: Column) -> DataFrame:
         *(column.alias(name) for name, column in details.items()),
     )
     template = Window.partitionBy(*TEMPLATE, F.expr(f"if({IS_PRIMARY}, NULL, aln_id)")).orderBy("aln_id")
-    mate = (
-        F.when(F.row_number().over(template) == 1, F.lead("own").over(template))
-        .otherwise(F.first("own").over(template))
-    )
+    is_first = F.row_number().over(template) == 1
+    mate = F.when(is_first, F.lead("own").over(template)).otherwise(F.first("own").over(template))
     return alignments.withColumn("own", own).withColumn("mate", mate)
 
 
 def add_mate_tags(alignments: DataFrame) -> DataFrame:
     """Give primary rows the CIGAR and quality of their mapped mate, as columns and as the MC and MQ tags."""
     tags = with_tags({"MC:Z": "mate.cigar", "MQ:i": "mate.mapq"})
-    described = with_mate(alignments).withColumns(exprs(mate_cigar="mate.cigar", mate_mapq="mate.mapq", aux_tags=tags))
+    described = derive(with_mate(alignments), mate_cigar="mate.cigar", mate_mapq="mate.mapq", aux_tags=tags)
     return described.drop("own", "mate")
 
 
@@ -76,40 +74,34 @@ def fix_mates(alignments: DataFrame) -> DataFrame:
     flag = with_bit(flag, flags.MATE_REVERSE, has(flags.REVERSE, "mate.flag"))
     flag = with_bit(flag, flags.PROPER_PAIR, f"{has(flags.PROPER_PAIR)} AND {insert} IS NOT NULL")
     repaired = {"flag": flag, "mate_chrom": "mate.chrom", "mate_pos": "mate.pos", "tlen": f"coalesce({insert}, 0)"}
-    return (
-        with_mate(alignments, anchor=anchor, score=quality_sum("quals"))
-        .withColumns(
-            exprs(
-                **{name: f"if(mate IS NULL, {name}, {value})" for name, value in repaired.items()},
-                aux_tags=with_tags({"MC:Z": "mate.cigar", "MQ:i": "mate.mapq", "ms:i": "mate.score"}),
-                mate_score="mate.score",
-                mate_cigar="mate.cigar",
-                mate_mapq="mate.mapq",
-            )
-        )
-        .drop("own", "mate")
-    )
+    return derive(
+        with_mate(alignments, anchor=anchor, score=quality_sum("quals")),
+        **{name: f"if(mate IS NULL, {name}, {value})" for name, value in repaired.items()},
+        aux_tags=with_tags({"MC:Z": "mate.cigar", "MQ:i": "mate.mapq", "ms:i": "mate.score"}),
+        mate_score="mate.score",
+        mate_cigar="mate.cigar",
+        mate_mapq="mate.mapq",
+    ).drop("own", "mate")
 
 
 def clean_alignments(alignments: DataFrame, genome: Genome) -> DataFrame:
     """Soft-clip what hangs over a contig's end and zero the quality of unmapped reads; adds `was_changed`."""
-    last_inside = f"""CASE WHEN {IS_MAPPED} AND {END_POS} > contig_length
-        THEN try_element_at(filter({ALIGNED_BLOCKS}, block -> block.block_start < contig_length), -1) END"""
-    kept = "least(last.block_size, contig_length - last.block_start)"
-    clipped = f"""concat_ws('', slice({OPERATIONS}, 1, last.op_index), {kept}, right({OPERATIONS}[last.op_index], 1),
-        concat(nullif({total_of("MIS=X")} - last.read_offset - {kept}, 0), 'S'), regexp_extract(cigar,
-            '[0-9]+H$', 0))"""
-    return (
-        genome.with_contig(alignments)
-        .withColumns(exprs(last=last_inside))
-        .withColumns(
-            exprs(new_cigar=f"if(last IS NULL, cigar, {clipped})", new_mapq=f"if({has(flags.UNMAPPED)}, 0, mapq)")
-        )
-        .withColumns(
-            exprs(was_changed="new_mapq != mapq OR NOT new_cigar <=> cigar", cigar="new_cigar", mapq="new_mapq")
-        )
-        .select(*alignments.columns, "was_changed")
-    )
+    last_inside = f"try_element_at(filter({ALIGNED_BLOCKS}, block -> block.block_start < contig_length), -1)"
+    clipped = f"""concat_ws('',
+        slice({OPERATIONS}, 1, last.op_index),
+        concat(kept, right({OPERATIONS}[last.op_index], 1)),
+        concat(nullif({total_of("MIS=X")} - last.read_offset - kept, 0), 'S'),
+        regexp_extract(cigar, '[0-9]+H$', 0))"""
+    return derive(
+        genome.with_contig(alignments),
+        last=only_if(f"{IS_MAPPED} AND {END_POS} > contig_length", last_inside),
+        kept="least(last.block_size, contig_length - last.block_start)",
+        new_cigar=f"if(last IS NULL, cigar, {clipped})",
+        new_mapq=f"if({has(flags.UNMAPPED)}, 0, mapq)",
+        was_changed="new_mapq != mapq OR NOT new_cigar <=> cigar",
+        cigar="new_cigar",
+        mapq="new_mapq",
+    ).select(*alignments.columns, "was_changed")
 
 
 def coordinate_order() -> list[Column | str]:

@@ -2,6 +2,7 @@
 
 Spark cuts the active regions into windows, counts the words of their reads, scores reads against
 haplotypes and sums the likelihoods. Only the walk through one window's pruned graph is plain Python.
+Unlike the pileup, this judges each event on its own against everything else at its locus.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint, fan_out, lookup_table, union_all
-from varloom.functions import exprs, named
+from varloom.functions import derive, named, only_if
 from varloom.functions.alleles import is_symbolic
 from varloom.functions.cigar import END_POS, sizes_of
 from varloom.functions.genotypes import genotype_quality
@@ -86,34 +87,24 @@ def _soft_clip(pattern: str) -> str:
 
 def _clip_points(reads: DataFrame) -> DataFrame:
     """Where several reads break off: often the only trace that a long indel leaves in alignments."""
-    points = f"""array_compact(array(if(clipped_left >= {_MIN_CLIP}, pos, NULL), if(clipped_right >= {_MIN_CLIP},
-        read_end, NULL)))"""
+    left, right = only_if(f"clipped_left >= {_MIN_CLIP}", "pos"), only_if(f"clipped_right >= {_MIN_CLIP}", "read_end")
+    points = f"array_compact(array({left}, {right}))"
     return reads.selectExpr(*_CONTIG, f"explode({points}) AS pos").groupBy(*_CONTIG, "pos").count().where("count > 1")
 
 
 def _windows(active: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
     """Equal parts of the active regions, padded, with their bases. Each reports from `own_start` to `own_end`."""
-    size = "(end_pos - start_pos)"
-    parts = (
-        active_regions(active, pileup.genome, padding=settings.padding)
-        .where("start_pos < end_pos")
-        .withColumns(exprs(parts=f"ceil({size} / {settings.window})"))
-        .withColumns(exprs(part="explode(sequence(1, parts))"))
-        .withColumns(
-            exprs(
-                own_start=f"start_pos + {size} * (part - 1) div parts", own_end=f"start_pos + {size} * part div parts"
-            )
-        )
-        .select(
-            *_WINDOW,
-            "own_end",
-            *named(
-                start_pos=f"greatest(own_start - {settings.padding}, start_pos)",
-                end_pos=f"least(own_end + {settings.padding}, end_pos)",
-            ),
-        )
-    )
-    return pileup.genome.fetch(parts, name="window").withColumns(exprs(window="upper(window)"))
+    parts = derive(
+        active_regions(active, pileup.genome, padding=settings.padding).where("start_pos < end_pos"),
+        size="end_pos - start_pos",
+        parts=f"ceil(size / {settings.window})",
+        part="explode(sequence(1, parts))",
+        own_start="start_pos + size * (part - 1) div parts",
+        own_end="start_pos + size * part div parts",
+        start_pos=f"greatest(own_start - {settings.padding}, start_pos)",
+        end_pos=f"least(own_end + {settings.padding}, end_pos)",
+    ).select(*_WINDOW, "own_end", *SPAN)
+    return derive(pileup.genome.fetch(parts, name="window"), window="upper(window)")
 
 
 def _supported_words(reads: DataFrame, windows: DataFrame, settings: Assembly) -> DataFrame:
@@ -125,12 +116,11 @@ def _supported_words(reads: DataFrame, windows: DataFrame, settings: Assembly) -
     thresholds = windows.join(sequenced, _WINDOW).select(*_WINDOW, "window", *named(needed=needed))
     return (
         reads.join(lookup_table(thresholds), _WINDOW)
-        .withColumns(exprs(stretch=f"explode(split({inside}, '[^ACGT]+'))"))
+        .transform(derive, stretch=f"explode(split({inside}, '[^ACGT]+'))")
         .where("NOT contains(window, stretch)")
-        .withColumns(exprs(size=f"explode(array({sizes}))"))
+        .transform(derive, size=f"explode(array({sizes}))")
         .where("length(stretch) >= size")
-        .withColumns(exprs(at="explode(sequence(1, length(stretch) - size + 1))"))
-        .withColumns(exprs(word="substr(stretch, at, size)"))
+        .transform(derive, at="explode(sequence(1, length(stretch) - size + 1))", word="substr(stretch, at, size)")
         .where("NOT contains(window, word)")
         .groupBy(*_WINDOW, "needed", "word")
         .agg(*named(support="sum(copies)"))
@@ -141,7 +131,7 @@ def _supported_words(reads: DataFrame, windows: DataFrame, settings: Assembly) -
 
 
 def _hints(calls: DataFrame, extents: DataFrame) -> DataFrame:
-    alleles = calls.withColumns(exprs(alt="explode(transform(array_remove(called, 0), n -> alt_alleles[n - 1]))"))
+    alleles = derive(calls, alt="explode(transform(array_remove(called, 0), n -> alt_alleles[n - 1]))")
     inside = overlap_join(alleles.where(f"NOT {is_symbolic('alt')}"), extents, POSITION, SPAN, _CONTIG, width=512)
     event = "struct(pos - 1 - start_pos AS offset, ref_allele AS ref, alt)"
     return (
@@ -162,10 +152,12 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
             high="array_max(transform(flatten(haplotypes.events), e -> e.offset + length(e.ref)))",
         ),
     )
-    stretch = f"""aggregate(haplotype.events, offset - clipped_left - {_BAND},
+    under_read = f"substr(haplotype.bases, greatest(start, 0) + 1, length(bases) + {2 * _BAND})"
+    stretch = f"""aggregate(
+        haplotype.events,
+        offset - clipped_left - {_BAND},
         (start, e) -> start + if(e.offset < offset, length(e.alt) - length(e.ref), 0),
-        start -> concat(repeat('N', int(-start)), substr(haplotype.bases, greatest(start, 0) + 1,
-            length(bases) + {2 * _BAND})))"""
+        start -> concat(repeat('N', int(-start)), {under_read}))"""
     read = ["read_id", *_WINDOW, "locus", "copies"]
     return (
         reads.join(lookup_table(extents), _WINDOW)
@@ -183,43 +175,31 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
 
 def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
     """Genotype each event by how much better every read fits the haplotypes with it than those without."""
-    own_events = """filter(array_distinct(flatten(haplotypes.events)), e -> start_pos + e.offset BETWEEN own_start
-        AND own_end - 1)"""
-    events = loci.withColumns(exprs(event=f"explode({own_events})")).select(
-        *_WINDOW,
-        "locus",
-        *named(
-            pos="start_pos + event.offset + 1",
-            ref_allele="event.ref",
-            alt_allele="event.alt",
-            haplotype_count="size(haplotypes)",
-            carriers="transform(haplotypes, h -> array_contains(h.events, event))",
-        ),
-    )
-    best_with, best_without = (
-        f"array_max(filter(scores, (score, n) -> carriers[n] = {wanted}))" for wanted in ("true", "false")
+    is_own = "start_pos + e.offset BETWEEN own_start AND own_end - 1"
+    call = ["pos", "ref_allele", "alt_allele"]
+    events = derive(
+        loci,
+        event=f"explode(filter(array_distinct(flatten(haplotypes.events)), e -> {is_own}))",
+        pos="start_pos + event.offset + 1",
+        ref_allele="event.ref",
+        alt_allele="event.alt",
+        carriers="transform(haplotypes, h -> array_contains(h.events, event))",
+    ).select(*_WINDOW, "locus", *call, "carriers")
+    leads = derive(
+        scores.join(lookup_table(events), [*_WINDOW, "locus"]),
+        haplotype_count="size(carriers)",
+        best_with="array_max(filter(scores, (score, n) -> carriers[n]))",
+        best_without="array_max(filter(scores, (score, n) -> NOT carriers[n]))",
+        lead=f"greatest(least({_PHRED_PER_POINT} * (best_with - best_without), {_MAX_READ_PHRED}), -{_MAX_READ_PHRED})",
     )
-    lead = f"""greatest(least({_PHRED_PER_POINT} * ({best_with} - {best_without}), {_MAX_READ_PHRED}),
-        -{_MAX_READ_PHRED})"""
-    return (
-        scores.join(lookup_table(events), [*_WINDOW, "locus"])
-        .withColumns(exprs(lead=lead))
-        .groupBy(*_CONTIG, "pos", "ref_allele", "alt_allele", "haplotype_count")
-        .agg(
-            *named(
-                ad="cast(array(sum(if(lead < 0, copies, 0)), sum(if(lead > 0, copies, 0))) AS array<int>)",
-                support="array(0D, sum(copies * 10 * log10((1 + pow(10, lead / 10)) / 2)), sum(copies * lead))",
-            )
-        )
-        .where("array_max(support) >= 0.5")
-        .withColumns(exprs(pl=f"transform(support, value -> {rounded_pl('array_max(support) - value')})"))
-        .select(
-            *_CONTIG,
-            "pos",
-            "ref_allele",
-            "alt_allele",
-            *named(gt="if(pl[1] = 0, '0/1', '1/1')", ad="ad", dp="ad[0] + ad[1]", gq=genotype_quality("pl")),
-            "pl",
-            "haplotype_count",
-        )
+    totals = named(
+        ad="cast(array(sum(if(lead < 0, copies, 0)), sum(if(lead > 0, copies, 0))) AS array<int>)",
+        support="array(0D, sum(copies * 10 * log10((1 + pow(10, lead / 10)) / 2)), sum(copies * lead))",
     )
+    return derive(
+        leads.groupBy(*_CONTIG, *call, "haplotype_count").agg(*totals).where("array_max(support) >= 0.5"),
+        pl=f"transform(support, value -> {rounded_pl('array_max(support) - value')})",
+        gt="if(pl[1] = 0, '0/1', '1/1')",
+        dp="ad[0] + ad[1]",
+        gq=genotype_quality("pl"),
+    ).select(*_CONTIG, *call, "gt", "ad", "dp", "gq", "pl", "haplotype_count")

@@ -8,7 +8,7 @@ copy and another to those with two. Two sums per allele give every likelihood, a
 import numpy as np
 from pyspark.sql import DataFrame
 
-from varloom.functions import bind, exprs
+from varloom.functions import bind, derive
 from varloom.functions.alleles import NON_REF
 from varloom.functions.genotypes import MAX_GENOTYPE_QUALITY, alleles_at, genotype_quality, pl_index
 from varloom.operators.genome import Genome
@@ -43,22 +43,26 @@ def genotype_positions(pileup: Pileup, varying_only: bool = False) -> DataFrame:
     """
     positions = pileup.tally(varying_only, reads=lambda quality, is_reverse: 1, one=_gain(1), two=_gain(2))
     alleles = f"concat(array(ref), others, array(struct('{NON_REF}' AS allele, 0D AS reads, 0D AS one, 0D AS two)))"
-    support = """flatten(transform(alleles, (b, k) -> transform(slice(alleles, 1, k + 1), (a, j) ->
-        if(j = k, a.two, a.one + b.one))))"""
+    of_genotype = "(a, j) -> if(j = k, a.two, a.one + b.one)"
+    support = f"flatten(transform(alleles, (b, k) -> transform(slice(alleles, 1, k + 1), {of_genotype})))"
     pl = bind(f"transform(support, value -> {rounded_pl('best - value')})", support=support, best="array_max(support)")
     one_copy = f"transform(sequence(1, size(alleles) - 1), k -> pl[{pl_index('0', 'k')}])"
     two_copies = f"transform(sequence(1, size(alleles) - 1), k -> array_min(slice(pl, {pl_index('1', 'k')} + 1, k)))"
     call = "struct(alleles.allele AS observed, cast(alleles.reads AS array<int>) AS ad, pl AS pl)"
-    varying = f"""struct(int(aggregate(alleles, 0D, (total, a) -> total + a.reads)) AS dp,
-        array_min({one_copy}) AS het_pl, array_min({two_copies}) AS hom_pl, if(pl[0] > 0, {call}, NULL) AS call)"""
-    unvaried = f"""struct(int(ref.reads) AS dp,
-        {rounded_pl("ref.two - ref.one")} AS het_pl, {rounded_pl("ref.two")} AS hom_pl, NULL AS call)"""
+    varying = f"""struct(
+        int(aggregate(alleles, 0D, (total, a) -> total + a.reads)) AS dp,
+        array_min({one_copy}) AS het_pl,
+        array_min({two_copies}) AS hom_pl,
+        if(pl[0] > 0, {call}, NULL) AS call)"""
+    unvaried = f"""struct(
+        int(ref.reads) AS dp,
+        {rounded_pl("ref.two - ref.one")} AS het_pl,
+        {rounded_pl("ref.two")} AS hom_pl,
+        NULL AS call)"""
     return (
-        positions.withColumns(
-            exprs(genotype=f"if(size(others) = 0, {unvaried}, {bind(varying, alleles=alleles, pl=pl)})")
-        )
+        derive(positions, genotype=f"if(size(others) = 0, {unvaried}, {bind(varying, alleles=alleles, pl=pl)})")
         .select(*PIECE, "pos", "genotype.*")
-        .withColumns(exprs(gq=f"least(het_pl, hom_pl, {MAX_GENOTYPE_QUALITY})"))
+        .transform(derive, gq=f"least(het_pl, hom_pl, {MAX_GENOTYPE_QUALITY})")
     )
 
 
@@ -73,20 +77,16 @@ def variant_calls(positions: DataFrame) -> DataFrame:
         WHEN '+' THEN concat(observed[0], substr(allele, 2), deleted)
         WHEN '-' THEN concat(observed[0], substr(deleted, length(allele)))
         ELSE concat(allele, deleted) END)"""
-    return (
-        positions.selectExpr("sample_name", "chrom", "pos", "inline(if(call IS NULL, array(), array(call)))")
-        .withColumns(exprs(deleted=deleted, called=alleles_at("array_position(pl, 0) - 1")))
-        .withColumns(
-            exprs(
-                ref_allele="concat(observed[0], deleted)",
-                alt_alleles=spelled,
-                gt="concat(called[0], '/', called[1])",
-                dp="aggregate(ad, 0, (total, reads) -> total + reads)",
-                gq=genotype_quality("pl"),
-            )
-        )
-        .select(*CALL_COLUMNS, "called", "observed")
-    )
+    return derive(
+        positions.selectExpr("sample_name", "chrom", "pos", "inline(if(call IS NULL, array(), array(call)))"),
+        deleted=deleted,
+        called=alleles_at("array_position(pl, 0) - 1"),
+        ref_allele="concat(observed[0], deleted)",
+        alt_alleles=spelled,
+        gt="concat(called[0], '/', called[1])",
+        dp="aggregate(ad, 0, (total, reads) -> total + reads)",
+        gq=genotype_quality("pl"),
+    ).select(*CALL_COLUMNS, "called", "observed")
 
 
 def call_genotypes(pileup: Pileup) -> DataFrame:
@@ -97,7 +97,9 @@ def call_genotypes(pileup: Pileup) -> DataFrame:
 def active_regions(calls: DataFrame, genome: Genome, min_size: int = 100, padding: int = 100) -> DataFrame:
     """Each sample's called positions, widened to `min_size`, padded, and merged where they meet."""
     reach = min_size // 2 + padding
-    spans = genome.with_contig(calls.select("sample_name", "chrom", "pos")).withColumns(
-        exprs(start_pos=f"greatest(pos - {reach}, 0)", end_pos=f"least(pos + {reach}, contig_length)")
+    spans = derive(
+        genome.with_contig(calls.select("sample_name", "chrom", "pos")),
+        start_pos=f"greatest(pos - {reach}, 0)",
+        end_pos=f"least(pos + {reach}, contig_length)",
     )
     return merge_intervals(spans, ["sample_name", "chrom"]).withColumnRenamed("members", "active_count")

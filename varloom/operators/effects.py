@@ -1,87 +1,54 @@
-"""Where a variant lies in each nearby transcript, and what it does to the protein.
-
-Positions on minus-strand transcripts are negated, so that every transcript runs towards larger
-numbers and no rule needs two cases. Such oriented spans go from `first` to `last`, inclusive.
-"""
+"""Where a variant lies in each nearby transcript, and what it does to the protein."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.execution import fan_out, lookup_table
-from varloom.functions import exprs
+from varloom.functions import derive, only_if
 from varloom.functions.alleles import is_symbolic
 from varloom.functions.sequence import amino_acid, on_strand
-from varloom.operators.intervals import overlap_join
+from varloom.operators.intervals import SPAN, overlap_join
+from varloom.operators.layouts import oriented, touches, transcript_layouts
 from varloom.operators.normalization import VARIANT
 
 IMPACTS = ("HIGH", "MODERATE", "LOW", "MODIFIER")
 SEVERITY = f"array_position(array{IMPACTS}, impact)"
 FLANK = 5000
 
-_SPLICE_SITES = "('splice_donor_variant', 'splice_acceptor_variant')"
-_FAR = 2**61
-
-
-def oriented(low: str, high: str) -> tuple[str, str]:
-    """The first and last position, along the transcript, of the 1-based positions from `low` to `high`."""
-    return f"if(strand = '-', -({high}), {low})", f"if(strand = '-', -({low}), {high})"
-
-
-def _oriented_spans(spans: str) -> str:
-    first, last = oriented("s.start_pos + 1", "s.end_pos")
-    return f"transform(if(strand = '-', reverse({spans}), {spans}), s -> struct({first} AS first, {last} AS last))"
-
-
-def _complement(spans: str) -> str:
-    """The stretches that no span covers, including the two endless outer ones."""
-    closed = f"sort_array(concat({spans}, array(struct({_FAR + 1}L AS first, {_FAR + 1}L AS last))))"
-    return f"""aggregate({closed}, struct({-_FAR - 1}L AS reach, cast(array() AS array<struct<first bigint,
-        last bigint>>) AS gaps),
-        (walk, s) -> struct(greatest(walk.reach, s.last) AS reach, if(s.first > walk.reach + 1,
-            concat(walk.gaps, array(struct(walk.reach + 1 AS first, s.first - 1 AS last))), walk.gaps) AS gaps),
-        walk -> walk.gaps)"""
-
-
-def bases_within(spans: str, low: str, high: str) -> str:
-    """How many positions of the oriented spans lie from `low` to `high`."""
-    return f"""aggregate({spans}, 0L, (total, w) -> total + greatest(least(w.last, {high}) - greatest(w.first,
-        {low}) + 1, 0))"""
-
-
-def transcript_layouts(transcripts: DataFrame) -> DataFrame:
-    """Transcripts with oriented spans, worked out once for all variants.
-
-    `numbered` holds the spans that HGVS counts from 1, each with the count of bases `before` it:
-    the CDS, or the exons of a transcript without `cds_bases`. `unnumbered` is all else but introns.
-    """
-    first, last = oriented("start_pos + 1", "end_pos")
-    before = "aggregate(slice(counted, 1, n), 0L, (total, w) -> total + w.last - w.first + 1)"
-    return (
-        transcripts.withColumns(
-            exprs(
-                outside=_complement(_oriented_spans("exons")),
-                tx_first=first,
-                tx_last=last,
-                is_coding="cds_bases IS NOT NULL",
-            )
-        )
-        .withColumns(exprs(exons=_complement("outside"), introns="slice(outside, 2, size(outside) - 2)"))
-        .withColumns(exprs(counted=f"if(cds_bases IS NULL, exons, {_oriented_spans('cds')})"))
-        .withColumns(
-            exprs(
-                numbered=f"transform(counted, (s, n) -> struct(s.first AS first, s.last AS last, {before} AS before))",
-                unnumbered=_complement("concat(counted, introns)"),
-                coding_first="array_min(counted.first)",
-                coding_last="array_max(counted.last)",
-            )
-        )
-        .drop("outside", "counted", "cds")
-    )
-
-
-def touches(spans: str, low: str = "s.first", high: str = "s.last") -> str:
-    """Whether the variant shares a position with the part of any span `s` that lies from `low` to `high`."""
-    return f"exists({spans}, s -> greatest(s.first, {low}, span_first) <= least(s.last, {high}, span_last))"
+_REGION = f"""CASE
+    WHEN transcript_id IS NULL THEN 'intergenic_region'
+    WHEN {touches("introns", high="s.first + 1")} THEN 'splice_donor_variant'
+    WHEN {touches("introns", low="s.last - 1")} THEN 'splice_acceptor_variant'
+    WHEN is_coding AND {touches("numbered")} THEN 'cds'
+    WHEN is_coding AND {touches("exons", high="coding_first - 1")} THEN '5_prime_UTR_variant'
+    WHEN is_coding AND {touches("exons", low="coding_last + 1")} THEN '3_prime_UTR_variant'
+    WHEN {touches("exons")} THEN 'non_coding_transcript_exon_variant'
+    WHEN span_last < tx_first THEN 'upstream_gene_variant'
+    WHEN span_first > tx_last THEN 'downstream_gene_variant'
+    ELSE 'intron_variant' END"""
+
+# An intron's bases 3 to 8 from either end, and the three exon bases on either side of it.
+_NEAR_SPLICE = f"""
+    {touches("introns", "s.first + 2", "s.first + 7")}
+    OR {touches("introns", "s.last - 7", "s.last - 2")}
+    OR {touches("slice(exons, 1, size(exons) - 1)", low="s.last - 2")}
+    OR {touches("slice(exons, 2, size(exons))", high="s.first + 2")}"""
+
+_CODING_EFFECT = """CASE
+    WHEN region != 'cds' THEN NULL
+    WHEN growth % 3 != 0 THEN 'frameshift_variant'
+    WHEN growth > 0 THEN 'inframe_insertion'
+    WHEN growth < 0 THEN 'inframe_deletion'
+    WHEN startswith(cds_bases, 'ATG') AND NOT startswith(edited, 'ATG') THEN 'start_lost'
+    WHEN array_contains(zip_with(old_aas, new_aas, (old, new) -> old != '*' AND new = '*'), true) THEN 'stop_gained'
+    WHEN array_contains(zip_with(old_aas, new_aas, (old, new) -> old = '*' AND new != '*'), true) THEN 'stop_lost'
+    WHEN old_aas != new_aas THEN 'missense_variant'
+    ELSE 'synonymous_variant' END"""
+
+_CODING_IMPACT = """CASE
+    WHEN coding_effect IN ('frameshift_variant', 'start_lost', 'stop_gained', 'stop_lost') THEN 'HIGH'
+    WHEN coding_effect IN ('missense_variant', 'inframe_insertion', 'inframe_deletion') THEN 'MODERATE'
+    WHEN coding_effect = 'synonymous_variant' THEN 'LOW' END"""
 
 
 def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = FLANK) -> DataFrame:
@@ -90,52 +57,34 @@ def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = F
     Adds `region`, `distance` and `near_splice`, and keeps the transcript's layout for later steps.
     """
     layouts = lookup_table(transcript_layouts(transcripts))
-    is_anchored = "length(ref_allele) NOT IN (1, length(alt_allele)) AND left(ref_allele, 1) = left(alt_allele, 1)"
-    spans = (
-        fan_out(variants.where(f"NOT {is_symbolic('alt_allele')}").select(*VARIANT).distinct(), "chrom", "pos")
-        .withColumns(exprs(low=f"pos + if({is_anchored}, 1, 0)", high="pos + length(ref_allele) - 1"))
+    nearby = _nearby_transcripts(variants, layouts, flank).join(layouts.drop("chrom"), "transcript_id", "left")
+    span_first, span_last = oriented("low", "high")
+    return derive(
+        nearby,
+        span_first=span_first,
+        span_last=span_last,
+        region=_REGION,
+        distance=only_if("transcript_id IS NOT NULL", "greatest(tx_first - span_last, span_first - tx_last, 0)"),
+        near_splice=f"transcript_id IS NOT NULL AND ({_NEAR_SPLICE})",
+        transcript_id="coalesce(transcript_id, '')",
+        cds_bases=only_if("distance = 0 OR region = 'cds'", "cds_bases"),
     )
-    reach = layouts.selectExpr(
-        "chrom", "transcript_id", f"start_pos - {flank} AS reach_start", f"end_pos + {flank} AS reach_end"
+
+
+def _nearby_transcripts(variants: DataFrame, transcripts: DataFrame, flank: int) -> DataFrame:
+    """Each variant's span from `low` to `high`, without the base that anchors an indel, and the ids in reach."""
+    distinct = variants.where(f"NOT {is_symbolic('alt_allele')}").select(*VARIANT).distinct()
+    is_anchored = "length(ref_allele) NOT IN (1, length(alt_allele)) AND left(ref_allele, 1) = left(alt_allele, 1)"
+    spans = derive(fan_out(distinct, *VARIANT), low=f"pos + int({is_anchored})", high="pos + length(ref_allele) - 1")
+    reach = transcripts.selectExpr(
+        "chrom", "transcript_id", f"start_pos - {flank} AS start_pos", f"end_pos + {flank} AS end_pos"
     )
-    nearby = overlap_join(spans, reach, ("low - 1", "high"), ("reach_start", "reach_end"), width=4096, how="left")
     matches_first = Window.partitionBy(*VARIANT).orderBy(F.asc_nulls_last("transcript_id"))
-    nearby = (
-        nearby.withColumn("place", F.row_number().over(matches_first)).where("transcript_id IS NOT NULL OR place = 1")
-    )
-
-    span_first, span_last = oriented("low", "high")
-    region = f"""CASE
-        WHEN transcript_id IS NULL THEN 'intergenic_region'
-        WHEN {touches("introns", high="s.first + 1")} THEN 'splice_donor_variant'
-        WHEN {touches("introns", low="s.last - 1")} THEN 'splice_acceptor_variant'
-        WHEN is_coding AND {touches("numbered")} THEN 'cds'
-        WHEN is_coding AND {touches("exons", high="coding_first - 1")} THEN '5_prime_UTR_variant'
-        WHEN is_coding AND {touches("exons", low="coding_last + 1")} THEN '3_prime_UTR_variant'
-        WHEN {touches("exons")} THEN 'non_coding_transcript_exon_variant'
-        WHEN span_last < tx_first THEN 'upstream_gene_variant'
-        WHEN span_first > tx_last THEN 'downstream_gene_variant'
-        ELSE 'intron_variant' END"""
-    near_splice = [
-        touches("introns", "s.first + 2", "s.first + 7"),
-        touches("introns", "s.last - 7", "s.last - 2"),
-        touches("slice(exons, 1, size(exons) - 1)", low="s.last - 2"),
-        touches("slice(exons, 2, size(exons))", high="s.first + 2"),
-    ]
     return (
-        nearby.select(*spans.columns, "transcript_id")
-        .join(layouts.drop("chrom"), "transcript_id", "left")
-        .withColumns(exprs(span_first=span_first, span_last=span_last))
-        .withColumns(
-            exprs(
-                region=region,
-                distance="""CASE WHEN transcript_id IS NOT NULL THEN greatest(tx_first - span_last,
-                    span_first - tx_last, 0) END""",
-                near_splice=f"transcript_id IS NOT NULL AND ({' OR '.join(near_splice)})",
-                transcript_id="coalesce(transcript_id, '')",
-            )
-        )
-        .withColumns(exprs(cds_bases="CASE WHEN distance = 0 OR region = 'cds' THEN cds_bases END"))
+        overlap_join(spans, reach, ("low - 1", "high"), SPAN, width=4096, how="left")
+        .withColumn("place", F.row_number().over(matches_first))
+        .where("transcript_id IS NOT NULL OR place = 1")
+        .select(*spans.columns, "transcript_id")
     )
 
 
@@ -145,49 +94,40 @@ def annotate_effects(located: DataFrame) -> DataFrame:
     Rows in a CDS also get `coding_effect` and `coding_impact`, which disregard nearby splice sites,
     their `cds_pos` and `aa_pos`, and for substitutions the touched amino acids `ref_aa` and `alt_aa`.
     """
-    start = "greatest(s.first, span_first)"
-    edits = f"""CASE WHEN region = 'cds' THEN transform(filter(numbered, s -> {start} <= least(s.last, span_last)),
-        s -> struct(
-        cast(s.before + {start} - s.first + 1 AS int) AS place,
-        substr({on_strand("alt_allele")}, {start} - span_first + 1,
-            least(s.last, span_last) - {start} + 1) AS bases)) END"""
-    codons = """CASE WHEN growth = 0 THEN filter(sort_array(array_distinct(flatten(transform(edits,
-        e -> sequence((e.place + 2) div 3, (e.place + length(e.bases) + 1) div 3))))), n ->
-            3 * n <= length(cds_bases)) END"""
-    edited = "CASE WHEN growth = 0 THEN aggregate(edits, cds_bases, (text, e) -> overlay(text, e.bases, e.place)) END"
-    before, after = (
-        f"transform(codons, n -> {amino_acid(f'substr({text}, 3 * n - 2, 3)')})" for text in ("cds_bases", "edited")
-    )
-    coding_effect = """CASE
-        WHEN region != 'cds' THEN NULL
-        WHEN growth % 3 != 0 THEN 'frameshift_variant'
-        WHEN growth > 0 THEN 'inframe_insertion'
-        WHEN growth < 0 THEN 'inframe_deletion'
-        WHEN startswith(cds_bases, 'ATG') AND NOT startswith(edited, 'ATG') THEN 'start_lost'
-        WHEN array_contains(zip_with(old_aas, new_aas, (old, new) -> old != '*' AND new = '*'), true) THEN 'stop_gained'
-        WHEN array_contains(zip_with(old_aas, new_aas, (old, new) -> old = '*' AND new != '*'), true) THEN 'stop_lost'
-        WHEN old_aas != new_aas THEN 'missense_variant'
-        ELSE 'synonymous_variant' END"""
-    coding_impact = """CASE
-        WHEN coding_effect IN ('frameshift_variant', 'start_lost', 'stop_gained', 'stop_lost') THEN 'HIGH'
-        WHEN coding_effect IN ('missense_variant', 'inframe_insertion', 'inframe_deletion') THEN 'MODERATE'
-        WHEN coding_effect = 'synonymous_variant' THEN 'LOW' END"""
-    beside_splice_site = f"near_splice AND region NOT IN {_SPLICE_SITES}"
-    return (
-        located.withColumns(exprs(edits=edits, growth="length(alt_allele) - length(ref_allele)"))
-        .withColumns(exprs(codons=codons, edited=edited, cds_pos="array_min(edits.place)"))
-        .withColumns(exprs(old_aas=before, new_aas=after, aa_pos="cast((cds_pos + 2) div 3 AS int)"))
-        .withColumns(
-            exprs(coding_effect=coding_effect, ref_aa="array_join(old_aas, '')", alt_aa="array_join(new_aas, '')")
-        )
-        .withColumns(exprs(coding_impact=coding_impact))
-        .withColumns(
-            exprs(
-                annotation=f"""concat(coalesce(coding_effect, region), if({beside_splice_site},
-                    '&splice_region_variant', ''))""",
-                impact=f"""coalesce(coding_impact,
-                    CASE WHEN region IN {_SPLICE_SITES} THEN 'HIGH' WHEN near_splice THEN 'LOW' ELSE 'MODIFIER' END)""",
-            )
-        )
-        .drop("edits", "codons", "edited", "old_aas", "new_aas")
+    is_splice_site = "region IN ('splice_donor_variant', 'splice_acceptor_variant')"
+    splice_note = f"if(near_splice AND NOT {is_splice_site}, '&splice_region_variant', '')"
+    other_impact = f"CASE WHEN {is_splice_site} THEN 'HIGH' WHEN near_splice THEN 'LOW' ELSE 'MODIFIER' END"
+    return derive(
+        _with_codon_changes(located),
+        cds_pos="array_min(edits.place)",
+        aa_pos="int((cds_pos + 2) div 3)",
+        ref_aa="array_join(old_aas, '')",
+        alt_aa="array_join(new_aas, '')",
+        coding_effect=_CODING_EFFECT,
+        coding_impact=_CODING_IMPACT,
+        annotation=f"concat(coalesce(coding_effect, region), {splice_note})",
+        impact=f"coalesce(coding_impact, {other_impact})",
+    ).drop("edits", "codons", "edited", "old_aas", "new_aas")
+
+
+def _with_codon_changes(located: DataFrame) -> DataFrame:
+    """Put a substitution into the CDS, one edit per CDS span that it meets, and translate the touched codons."""
+    first, last = "greatest(s.first, span_first)", "least(s.last, span_last)"
+    edit = f"""struct(
+        int(s.before + {first} - s.first + 1) AS place,
+        substr({on_strand("alt_allele")}, {first} - span_first + 1, {last} - {first} + 1) AS bases)"""
+    touched = "flatten(transform(edits, e -> sequence((e.place + 2) div 3, (e.place + length(e.bases) + 1) div 3)))"
+    whole_codons = f"filter(sort_array(array_distinct({touched})), n -> 3 * n <= length(cds_bases))"
+
+    def amino_acids(bases: str) -> str:
+        return f"transform(codons, n -> {amino_acid(f'substr({bases}, 3 * n - 2, 3)')})"
+
+    return derive(
+        located,
+        growth="length(alt_allele) - length(ref_allele)",
+        edits=only_if("region = 'cds'", f"transform(filter(numbered, s -> {first} <= {last}), s -> {edit})"),
+        codons=only_if("growth = 0", whole_codons),
+        edited=only_if("growth = 0", "aggregate(edits, cds_bases, (text, e) -> overlay(text, e.bases, e.place))"),
+        old_aas=amino_acids("cds_bases"),
+        new_aas=amino_acids("edited"),
     )

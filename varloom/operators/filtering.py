@@ -6,8 +6,11 @@ from string import Formatter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions import exprs, named
+from varloom.execution import union_all
+from varloom.functions import derive, named
 from varloom.functions.info import info_number, is_unlabelled, with_labels
+from varloom.operators.genome import Genome, contig_order
+from varloom.operators.ordering import in_order
 
 # A rule maps a label to the Spark SQL condition under which a record gets it. `{KEY}` stands for
 # the numeric value of that INFO key; a record without one never fails the rule.
@@ -41,7 +44,7 @@ def select_variant_type(variants: DataFrame, *types: str) -> DataFrame:
 def hard_filter(variants: DataFrame, snp_rules: Rules = SNP_RULES, indel_rules: Rules = INDEL_RULES) -> DataFrame:
     """Label normalized SNPs and indels with every rule they fail, in one pass. Other types are dropped."""
     labels = f"if(variant_type = 'SNP', {_failed(snp_rules)}, {_failed(indel_rules)})"
-    return select_variant_type(variants, "SNP", "INDEL").withColumns(exprs(filters=with_labels(labels)))
+    return derive(select_variant_type(variants, "SNP", "INDEL"), filters=with_labels(labels))
 
 
 def _failed(rules: Rules) -> str:
@@ -54,6 +57,12 @@ def _failed(rules: Rules) -> str:
     return f"cast(array({', '.join(labels)}) AS array<string>)"
 
 
+def merge_variants(genome: Genome, *call_sets: DataFrame) -> DataFrame:
+    """The records of several call sets of the same samples in contig order. Repeated records all stay."""
+    merged = union_all(*call_sets)
+    return in_order(genome.with_contig(merged), *contig_order(), "pos", "record_id").select(*merged.columns)
+
+
 def select_passing(variants: DataFrame) -> DataFrame:
     """Drop labelled records. Those that were never filtered stay."""
     return variants.where(is_unlabelled())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.execution import broadcast_if_small, checkpoint_measuring, total_bytes
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.functions.text import joined_in_order
 from varloom.operators.intervals import SPAN, Span, overlap_join, overlap_size
 
@@ -83,8 +83,7 @@ def retile(pieces: DataFrame, width: int, keys: tuple[str, ...] = ("chrom",)) ->
     part = f"substr(bases, {first} - start_pos + 1, (tile + 1) * {width} - {first})"
     return (
         pieces.where("bases != ''")
-        .withColumns(exprs(bases="cast(bases AS binary)"))
-        .withColumns(exprs(tile=f"explode(sequence(start_pos div {width}, {last}))"))
+        .transform(derive, bases="cast(bases AS binary)", tile=f"explode(sequence(start_pos div {width}, {last}))")
         .selectExpr(*keys, "tile", "start_pos", f"cast({part} AS string) AS part")
         .groupBy(*keys, "tile")
         .agg(*named(bases=joined_in_order("start_pos", "part")))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 
 # SAM and VCF positions end here. The last bin is open-ended, so that a span with an absurd end
 # is still handled exactly but cannot fan out without bound.
@@ -22,6 +22,7 @@ Region = tuple[str, int, int]
 Span = tuple[str, str]
 SPAN: Span = ("start_pos", "end_pos")
 POSITION: Span = ("pos - 1", "pos")
+TARGET: Span = ("target_start", "target_end")
 
 
 def bin_of(offset: str, width: int) -> str:
@@ -42,13 +43,17 @@ def with_bins(df: DataFrame, width: int, span: Span = SPAN, name: str = "bin") -
     return df.withColumn(name, F.expr(first if is_one_position else f"explode(sequence({first}, {last}))"))
 
 
+def as_targets(intervals: DataFrame, *carried: str) -> DataFrame:
+    """Intervals under the names in `TARGET`, to be joined to rows that have a span of their own."""
+    return intervals.selectExpr(*carried, "chrom", "start_pos AS target_start", "end_pos AS target_end")
+
+
 def cut_at_bins(df: DataFrame, width: int) -> DataFrame:
     """Cut `start_pos` to `end_pos` into one piece for each `bin`."""
-    return with_bins(df, width).withColumns(
-        exprs(
-            start_pos=f"if(bin = {bin_of('start_pos', width)}, start_pos, bin * {width})",
-            end_pos=f"if(bin = {bin_of('end_pos - 1', width)}, end_pos, (bin + 1) * {width})",
-        )
+    return derive(
+        with_bins(df, width),
+        start_pos=f"if(bin = {bin_of('start_pos', width)}, start_pos, bin * {width})",
+        end_pos=f"if(bin = {bin_of('end_pos - 1', width)}, end_pos, (bin + 1) * {width})",
     )
 
 
@@ -96,7 +101,7 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str] = ("chrom",), widt
     Only the pieces at a bin's edges, two at most, meet those of other bins.
     """
     at_edge = f"start_pos <= bin * {width} OR end_pos >= (bin + 1) * {width}"
-    pieces = merge_within_bins(intervals, width, keys).withColumns(exprs(bin=f"if({at_edge}, -1, bin)"))
+    pieces = derive(merge_within_bins(intervals, width, keys), bin=f"if({at_edge}, -1, bin)")
     return _merge_neighbours(pieces, [*keys, "bin"]).drop("bin")
 
 
@@ -111,16 +116,19 @@ def _merge_neighbours(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def positions_in(df: DataFrame, intervals: DataFrame, width: int = 4096) -> DataFrame:
+    """Keep the rows whose `pos` lies in at least one of the intervals."""
+    pieces = as_targets(merge_within_bins(intervals, width))
+    return overlap_join(df, pieces, POSITION, TARGET, width=width).select(*df.columns)
+
+
 def restrict_to_intervals(df: DataFrame, intervals: DataFrame, span: Span = POSITION, width: int = 4096) -> DataFrame:
     """Keep the distinct rows whose span touches the intervals; `overlap_bases` counts the shared positions."""
-    target = ("target_start", "target_end")
-    pieces = merge_within_bins(intervals, width).selectExpr(
-        "chrom", "start_pos AS target_start", "end_pos AS target_end"
-    )
+    pieces = as_targets(merge_within_bins(intervals, width))
     return (
-        overlap_join(df, pieces, span, target, width=width)
+        overlap_join(df, pieces, span, TARGET, width=width)
         .groupBy(*df.columns)
-        .agg(*named(overlap_bases=f"sum({overlap_size(span, target)})"))
+        .agg(*named(overlap_bases=f"sum({overlap_size(span, TARGET)})"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.execution import lookup_table, union_all
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.operators.ordering import with_rank
 
 FASTQ_SUFFIX = ".fastq.gz"
@@ -44,10 +44,13 @@ def plan_fastq_renames(listing: DataFrame, folder: str = "fastq") -> DataFrame:
     """
     files = (
         files_in(listing, folder, FASTQ_SUFFIX)
-        .withColumns(exprs(name=f"concat(stem, '{FASTQ_SUFFIX}')"))
+        .transform(derive, name=f"concat(stem, '{FASTQ_SUFFIX}')")
         .where("NOT startswith(name, '.')")
-        .withColumns(exprs(fields="split(name, '_')"))
-        .withColumns(exprs(new_name=f"concat(fields[0], '_', get(fields, 3), '{FASTQ_SUFFIX}')"))
+        .transform(
+            derive,
+            fields="split(name, '_')",
+            new_name=f"concat(fields[0], '_', get(fields, 3), '{FASTQ_SUFFIX}')",
+        )
     )
     claims = union_all(files.select("new_name"), files.selectExpr("name AS new_name"))
     claimants = claims.groupBy("new_name").agg(*named(claimants="count(*)"))

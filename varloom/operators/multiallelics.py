@@ -2,172 +2,140 @@
 
 from pyspark.sql import DataFrame
 
-from varloom.functions import bind, exprs, named
+from varloom.execution import lookup_table
+from varloom.functions import bind, derive, named, only_if
 from varloom.functions.alleles import extended
-from varloom.functions.genotypes import biallelic_pl, map_alleles, restated_pl
+from varloom.functions.genotypes import biallelic_pl, genotype_struct, map_alleles, restate_genotypes, restated_pl
 from varloom.functions.info import info_text
-from varloom.functions.text import decimal_number, whole_number
-from varloom.schemas import GENOTYPE, GENOTYPE_FIELDS
+from varloom.functions.text import decimal_number, joined, whole_number
 
 # The INFO keys that hold one value for each alternate allele.
 PER_ALTERNATE_KEYS = ("AC", "AF", "MLEAC", "MLEAF")
 
 _SITE = ["chrom", "pos"]
-_UPPER_CASE = {"ref_allele": "upper(ref_allele)", "alt_alleles": "transform(alt_alleles, alt -> upper(alt))"}
 _UNKNOWN = {
     "ad": "array_repeat(int(NULL), size(alt_alleles) + 1)",
     "pl": "array_repeat(int(NULL), int((size(alt_alleles) + 1) * (size(alt_alleles) + 2) div 2))",
 }
 
 
-def restate_genotypes(**changed: str) -> str:
-    """`genotypes` with some fields replaced by SQL expressions on the sample's struct `g`."""
-    fields = ", ".join(changed.get(name, f"g.{name}") for name in GENOTYPE_FIELDS)
-    return f"transform(genotypes, g -> cast(struct(g.sample_name, {fields}) AS {GENOTYPE}))"
-
-
 def split_multiallelics(variants: DataFrame) -> DataFrame:
     """One record per alternate, with its 1-based `alt_index`, `alt_allele`, `ac` and `af`.
 
     In genotypes the other alternates count as REF, and AD and PL keep the entries of this one.
     """
+
+    def own_entry(values: str) -> str:
+        return f"get(split({values}, ','), alt_index - 1)"
+
+    key, values = "substring_index(entry, '=', 1)", "substr(entry, instr(entry, '=') + 1)"
+    entry = f"if({key} IN {PER_ALTERNATE_KEYS}, concat({key}, '=', coalesce({own_entry(values)}, '.')), entry)"
+    gt = map_alleles("g.gt", lambda number: f"int({number} = alt_index)")
     genotypes = restate_genotypes(
-        gt=f"if(g.gt = '0/0', g.gt, {map_alleles('g.gt', lambda number: f'if({number} = alt_index, 1, 0)')})",
-        ad="CASE WHEN g.ad IS NOT NULL THEN array(get(g.ad, 0), get(g.ad, alt_index)) END",
-        pl=f"CASE WHEN g.pl IS NOT NULL THEN {biallelic_pl('g.pl', 'alt_index')} END",
+        gt=f"if(g.gt = '0/0', g.gt, {gt})",
+        ad=only_if("g.ad IS NOT NULL", "array(get(g.ad, 0), get(g.ad, alt_index))"),
+        pl=only_if("g.pl IS NOT NULL", biallelic_pl("g.pl", "alt_index")),
     )
-    own_value = "coalesce(get(split(substr(entry, instr(entry, '=') + 1), ','), alt_index - 1), '.')"
-    info = f"""array_join(transform(split(info, ';'), entry -> if(entry RLIKE '^({"|".join(PER_ALTERNATE_KEYS)})=',
-        concat(substring_index(entry, '=', 1), '=', {own_value}), entry)), ';')"""
-    return (
-        variants.selectExpr("*", "posexplode(alt_alleles) AS (alt_index, alt_allele)")
-        .withColumns(exprs(alt_index="alt_index + 1"))
-        .withColumns(
-            exprs(**{key.lower(): f"get(split({info_text(key)}, ','), alt_index - 1)" for key in ("AC", "AF")})
-        )
-        .withColumns(
-            exprs(
-                ac=whole_number("ac", "int"),
-                af=decimal_number("af"),
-                info=f"if(size(alt_alleles) = 1, info, {info})",
-                genotypes=f"if(size(alt_alleles) = 1, genotypes, {genotypes})",
-                alt_alleles="array(alt_allele)",
-            )
-        )
+    return derive(
+        variants.selectExpr("*", "posexplode(alt_alleles) AS (alt_index, alt_allele)"),
+        alt_index="alt_index + 1",
+        ac=whole_number(own_entry(info_text("AC")), "int"),
+        af=decimal_number(own_entry(info_text("AF"))),
+        info=f"if(size(alt_alleles) = 1, info, array_join(transform(split(info, ';'), entry -> {entry}), ';'))",
+        genotypes=f"if(size(alt_alleles) = 1, genotypes, {genotypes})",
+        alt_alleles="array(alt_allele)",
     )
 
 
-def conflicting_records(variants: DataFrame, joined: DataFrame) -> DataFrame:
-    """The records that `join_multiallelics` left out, because their REF disagrees with `joined_ref`."""
-    disputed = joined.where("conflicts > 0").selectExpr(*_SITE, "ref_allele AS joined_ref")
-    return variants.join(disputed, _SITE).where("NOT startswith(joined_ref, upper(ref_allele))")
-
-
 def join_multiallelics(variants: DataFrame) -> DataFrame:
-    """One record per position, with `record_count` and `conflicts`.
+    """One record per position, against its longest REF, with its `record_count` and the `conflicts` left out.
 
     Each depth and likelihood comes from the first record that has it, and is null if none has.
     """
-    sites = (
-        _by_spelling(variants)
-        .groupBy(*_SITE)
-        .agg(
-            *named(parts="sort_array(collect_list(struct(first_id, ref_allele, alt_alleles, records, qual, samples)))")
-        )
-        .withColumns(
-            exprs(
-                ref_allele="""array_min(transform(parts, p -> struct(-length(p.ref_allele), p.first_id,
-                    p.ref_allele))).ref_allele"""
-            )
-        )
-        .withColumns(
-            exprs(records=_sum("parts.records"), parts="filter(parts, p -> startswith(ref_allele, p.ref_allele))")
-        )
-        .withColumns(
-            exprs(respelled=f"transform(parts, p -> {extended('p.alt_alleles', 'p.ref_allele', 'ref_allele')})")
-        )
-        .withColumns(exprs(alt_alleles="array_distinct(flatten(respelled))"))
-        .withColumns(
-            exprs(
-                numbers="""transform(respelled, own ->
-                    concat(array(0), transform(alt_alleles, alt -> cast(nullif(array_position(own, alt),
-                        0) AS int))))"""
-            )
-        )
-    )
-    return sites.select(
-        *_SITE,
-        "ref_allele",
-        "alt_alleles",
-        *named(
-            record_id="parts[0].first_id",
-            qual="array_max(parts.qual)",
-            record_count=f"cast({_sum('parts.records')} AS int)",
-            conflicts=f"cast(records - {_sum('parts.records')} AS int)",
-            genotypes=f"if(respelled = array(alt_alleles), {_unchanged_genotypes()}, {_joined_genotypes()})",
-            **dict.fromkeys(("variant_id", "filters", "info"), "cast(NULL AS string)"),
-        ),
-    )
-
-
-def _sum(numbers: str) -> str:
-    return f"aggregate({numbers}, 0L, (total, n) -> total + n)"
+    part = "struct(first_id, ref_allele, alt_alleles, records, qual, samples)"
+    sites = _by_spelling(variants).groupBy(*_SITE)
+    longest = "array_min(transform(parts, p -> struct(-length(p.ref_allele), p.first_id, p.ref_allele)))"
+    own_numbers = "concat(array(0), transform(alt_alleles, alt -> int(nullif(array_position(own, alt), 0))))"
+    return derive(
+        sites.agg(*named(parts=f"sort_array(collect_list({part}))", records="sum(records)")),
+        ref_allele=f"{longest}.ref_allele",
+        parts="filter(parts, p -> startswith(ref_allele, p.ref_allele))",
+        respelled=f"transform(parts, p -> {extended('p.alt_alleles', 'p.ref_allele', 'ref_allele')})",
+        alt_alleles="array_distinct(flatten(respelled))",
+        numbers=f"transform(respelled, own -> {own_numbers})",
+        genotypes=f"if(respelled = array(alt_alleles), {_unchanged_genotypes()}, {_joined_genotypes()})",
+        record_id="parts[0].first_id",
+        qual="array_max(parts.qual)",
+        record_count="int(aggregate(parts, 0L, (total, p) -> total + p.records))",
+        conflicts="int(records - record_count)",
+        variant_id="string(NULL)",
+        filters="string(NULL)",
+        info="string(NULL)",
+    ).drop("parts", "records", "respelled", "numbers")
+
+
+def conflicting_records(variants: DataFrame, sites: DataFrame) -> DataFrame:
+    """The records that `join_multiallelics` left out of its `sites`, because their REF disagrees with `joined_ref`."""
+    disputed = sites.where("conflicts > 0").selectExpr(*_SITE, "ref_allele AS joined_ref")
+    return variants.join(lookup_table(disputed), _SITE).where("NOT startswith(joined_ref, upper(ref_allele))")
 
 
 def _by_spelling(variants: DataFrame) -> DataFrame:
-    """Fold records with equal alleles into one, however many they are, keeping each field's first value."""
+    """Fold records with equal alleles into one part, however many they are, keeping each field's first `value`."""
     spelling = ["pos", "chrom", "ref_allele", "alt_alleles"]
     firsts = {
-        name: f"min(CASE WHEN {name} IS NOT NULL THEN struct(record_id, {name} AS value) END)"
+        name: f"min(if({name} IS NULL, NULL, struct(record_id, {name} AS value)))"
         for name in ("gt", "ad", "dp", "gq", "pl")
     }
-    sample = f"CASE WHEN sample_name IS NOT NULL THEN struct(sample_name, {', '.join(firsts)}) END"
+    samples = f"sort_array(collect_list(if(sample_name IS NULL, NULL, struct(sample_name, {', '.join(firsts)}))))"
     return (
-        variants.withColumns(exprs(**_UPPER_CASE))
+        derive(variants, ref_allele="upper(ref_allele)", alt_alleles="transform(alt_alleles, alt -> upper(alt))")
         .selectExpr(*spelling, "record_id", "qual", "inline_outer(genotypes)")
         .groupBy(*spelling, "sample_name")
         .agg(*named(first_id="min(record_id)", records="count(*)", qual="max(qual)", **firsts))
         .repartition(*_SITE)
         .groupBy(*spelling)
-        .agg(
-            *named(
-                first_id="min(first_id)",
-                records="max(records)",
-                qual="max(qual)",
-                samples=f"sort_array(collect_list({sample}))",
-            )
-        )
+        .agg(*named(first_id="min(first_id)", records="max(records)", qual="max(qual)", samples=samples))
     )
 
 
 def _unchanged_genotypes() -> str:
-    """The genotypes at the many positions that have only one spelling."""
-    ad, pl = (f"coalesce(g.{field}.value, {_UNKNOWN[field]})" for field in ("ad", "pl"))
-    return f"""transform(parts[0].samples, g ->
-        cast(struct(g.sample_name, g.gt.value, {ad}, g.dp.value, g.gq.value, NULL, NULL, {pl}, NULL) AS {GENOTYPE}))"""
+    """The genotypes at the many positions that have only one part."""
+    fields = {name: f"g.{name}.value" for name in ("gt", "dp", "gq")}
+    fields |= {name: f"coalesce(g.{name}.value, {unknown})" for name, unknown in _UNKNOWN.items()}
+    return f"transform(parts[0].samples, g -> {genotype_struct('g.sample_name', **fields)})"
 
 
 def _joined_genotypes() -> str:
-    """Merge the entries of sample `s` over the parts. GT holds the first two alternates that it is called with."""
+    """The genotypes merged over the parts: part `p` is the n-th, and the sample is the s-th."""
+    merged = genotype_struct(
+        "name",
+        gt=_joined_gt(),
+        ad=_first_entries("ad", "transform(numbers[n], number -> get(p.samples[s].ad.value, number))"),
+        pl=_first_entries("pl", restated_pl("p.samples[s].pl.value", "numbers[n]")),
+        dp="array_min(transform(parts, p -> p.samples[s].dp)).value",
+        gq="array_min(transform(parts, p -> p.samples[s].gq)).value",
+    )
+    return f"transform(parts[0].samples.sample_name, (name, s) -> {merged})"
 
-    def merged(field: str, restated: str) -> str:
-        offers = f"""sort_array(filter(transform(parts, (p, n) ->
-            struct(p.samples[s].{field}.record_id AS id, {restated} AS entries)), offer -> offer.id IS NOT NULL))"""
-        return f"""aggregate({offers}, {_UNKNOWN[field]},
-            (known, offer) -> zip_with(known, offer.entries, (old, new) -> coalesce(old, new)))"""
 
-    ad = merged("ad", "transform(numbers[n], number -> get(p.samples[s].ad.value, number))")
-    pl = merged("pl", restated_pl("p.samples[s].pl.value", "numbers[n]"))
+def _first_entries(field: str, restated: str) -> str:
+    offers = f"transform(parts, (p, n) -> struct(p.samples[s].{field}.record_id AS id, {restated} AS entries))"
+    return f"""aggregate(
+        sort_array(filter({offers}, offer -> offer.id IS NOT NULL)),
+        {_UNKNOWN[field]},
+        (known, offer) -> zip_with(known, offer.entries, (old, new) -> coalesce(old, new)))"""
+
+
+def _joined_gt() -> str:
+    """The sample's call with the joined allele numbers. Called with several alternates, it has the first two."""
     renumbered = map_alleles(
         "p.samples[s].gt.value",
         lambda number: f"if({number} = 0, 0, array_position(alt_alleles, get(respelled[n], {number} - 1)))",
     )
-    carried = "cast(array_distinct(regexp_extract_all(array_join(calls, '/'), '[1-9][0-9]*', 0)) AS array<int>)"
-    gt = f"""CASE
-        WHEN size(calls) < 2 THEN get(calls, 0)
-        WHEN size({carried}) > 1 THEN array_join(cast(sort_array(slice({carried}, 1, 2)) AS array<string>), '/')
-        ELSE coalesce(get(filter(calls, call -> call RLIKE '[1-9]'), 0), array_max(calls)) END"""
-    gt = bind(gt, calls=f"array_compact(transform(parts, (p, n) -> {renumbered}))")
-    dp, gq = (f"array_min(transform(parts, p -> p.samples[s].{name})).value" for name in ("dp", "gq"))
-    return f"""transform(parts[0].samples.sample_name, (name, s) ->
-        cast(struct(name, {gt}, {ad}, {dp}, {gq}, NULL, NULL, {pl}, NULL) AS {GENOTYPE}))"""
+    one_call = "coalesce(get(filter(calls, call -> call RLIKE '[1-9]'), 0), array_max(calls))"
+    return bind(
+        f"if(size(calls) > 1 AND size(carried) > 1, {joined('sort_array(slice(carried, 1, 2))', '/')}, {one_call})",
+        calls=f"array_compact(transform(parts, (p, n) -> {renumbered}))",
+        carried="cast(array_distinct(regexp_extract_all(array_join(calls, '/'), '[1-9][0-9]*', 0)) AS array<int>)",
+    )

@@ -4,21 +4,19 @@ The genome is consulted once per distinct allele. Records with their genotypes j
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, lookup_table, total_bytes, union_all
-from varloom.functions import exprs, named
+from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, total_bytes, union_all
+from varloom.functions import derive
 from varloom.functions.alleles import allele_type
-from varloom.functions.genotypes import map_alleles, restated_pl
-from varloom.functions.info import with_info
 from varloom.functions.sequence import shared_prefix, shared_suffix
 from varloom.functions.text import matches
 from varloom.operators.genome import Genome
-from varloom.operators.multiallelics import restate_genotypes, split_multiallelics
+from varloom.operators.multiallelics import split_multiallelics
 
 VARIANT = ["chrom", "pos", "ref_allele", "alt_allele"]
-REF_CHECK_MODES = ("warn", "exit", "exclude", "fix")
 FIRST_FLANK = 1024
 
 
@@ -40,130 +38,44 @@ def with_growing_flank(alleles: DataFrame, attempt: Callable[[DataFrame, int], D
 
 def left_align(variants: DataFrame, genome: Genome, flank: int = FIRST_FLANK) -> DataFrame:
     """Respell single-alternate rows in upper case. Adds `shift`, and `ref_ok`; rows whose REF is wrong do not move."""
-
-    def attempt(alleles: DataFrame, size: int) -> DataFrame:
-        before = f"if(length(ref_allele) = length(alt_allele), 0, greatest(least(pos - 1, {size}), 0))"
-        fetched = genome.fetch(
-            alleles.withColumns(exprs(before=before)), ("pos - 1 - before", "pos - 1 + length(ref_allele)")
-        )
-        movable = f"""ref_ok AND ref_allele != alt_allele AND {matches('ref_allele', '[ACGTN]+')}
-            AND {matches('alt_allele', '[ACGTN]+')}"""
-        flanked = {
-            side: f"cast(concat(upper(left(bases, before)), {side}_allele) AS binary)" for side in ("ref", "alt")
-        }
-        # With the flank in front of both alleles, sliding left is just trimming their common end.
-        return (
-            fetched.withColumns(
-                exprs(ref_ok="ref_allele != '' AND upper(substr(bases, before + 1)) = ref_allele", **flanked)
-            )
-            .withColumns(exprs(movable=movable, shorter="least(length(ref), length(alt))"))
-            .withColumns(exprs(common=f"if(movable, {shared_suffix('ref', 'alt', 'shorter')}, 0)"))
-            .withColumns(exprs(tail="least(common, shorter - 1)"))
-            .withColumns(exprs(head=f"if(movable, {shared_prefix('ref', 'alt', 'shorter - tail - 1')}, 0)"))
-            .select(
-                *VARIANT,
-                "ref_ok",
-                *named(
-                    ran_out="movable AND common = shorter AND before < pos - 1",
-                    shift="if(movable, before - head, 0)",
-                    **{
-                        f"new_{side}": f"""if(movable, cast(substr({side}, head + 1,
-                            length({side}) - tail - head) AS string), {side}_allele)"""
-                        for side in flanked
-                    },
-                ),
-            )
-        )
-
-    upper = variants.withColumns(exprs(ref_allele="upper(ref_allele)", alt_allele="upper(alt_allele)"))
-    respelled = with_growing_flank(upper.select(*VARIANT).distinct(), attempt, flank)
-    moved = upper.join(respelled, VARIANT).withColumns(
-        exprs(pos="pos - shift", ref_allele="new_ref", alt_allele="new_alt")
-    )
+    upper = derive(variants, ref_allele="upper(ref_allele)", alt_allele="upper(alt_allele)")
+    respelled = with_growing_flank(upper.select(*VARIANT).distinct(), partial(_respell, genome), flank)
+    moved = derive(upper.join(respelled, VARIANT), pos="pos - shift", ref_allele="new_ref", alt_allele="new_alt")
     return moved.select(*variants.columns, "shift", "ref_ok")
 
 
+def _respell(genome: Genome, alleles: DataFrame, flank: int) -> DataFrame:
+    """With the genome's flank in front of both alleles, sliding left is just trimming their common end."""
+    before = f"if(length(ref_allele) = length(alt_allele), 0, greatest(least(pos - 1, {flank}), 0))"
+    are_bases = f"{matches('ref_allele', '[ACGTN]+')} AND {matches('alt_allele', '[ACGTN]+')}"
+    return derive(
+        genome.fetch(derive(alleles, before=before), ("pos - 1 - before", "pos - 1 + length(ref_allele)")),
+        ref_ok="ref_allele != '' AND upper(substr(bases, before + 1)) = ref_allele",
+        ref="binary(concat(upper(left(bases, before)), ref_allele))",
+        alt="binary(concat(upper(left(bases, before)), alt_allele))",
+        movable=f"ref_ok AND ref_allele != alt_allele AND {are_bases}",
+        shorter="least(length(ref), length(alt))",
+        common=f"if(movable, {shared_suffix('ref', 'alt', 'shorter')}, 0)",
+        tail="least(common, shorter - 1)",
+        head=f"if(movable, {shared_prefix('ref', 'alt', 'shorter - tail - 1')}, 0)",
+        ran_out="movable AND common = shorter AND before < pos - 1",
+        shift="if(movable, before - head, 0)",
+        new_ref="if(movable, string(substr(ref, head + 1, length(ref) - tail - head)), ref_allele)",
+        new_alt="if(movable, string(substr(alt, head + 1, length(alt) - tail - head)), alt_allele)",
+    ).select(*VARIANT, "ref_ok", "ran_out", "shift", "new_ref", "new_alt")
+
+
 def drop_monomorphic(variants: DataFrame) -> DataFrame:
     """Keep the split rows whose alternate somebody carries."""
     return variants.where("ac > 0")
 
 
 def set_variant_id(variants: DataFrame) -> DataFrame:
-    return variants.withColumns(exprs(variant_id="concat_ws(':', chrom, pos, pos, ref_allele, alt_allele)"))
+    return derive(variants, variant_id="concat_ws(':', chrom, pos, pos, ref_allele, alt_allele)")
 
 
 def normalize_variants(variants: DataFrame, genome: Genome) -> DataFrame:
     """Split, drop unused alternates, left-align and rename. Adds `variant_type`; rows that become equal all stay."""
     aligned = left_align(drop_monomorphic(split_multiallelics(variants)), genome)
-    typed = exprs(alt_alleles="array(alt_allele)", variant_type=allele_type("ref_allele", "alt_allele"))
-    return set_variant_id(aligned).withColumns(typed).drop("af", "shift")
-
-
-def check_ref(variants: DataFrame, genome: Genome) -> DataFrame:
-    """Add the `genome_bases` under REF, repaired alleles, and `status`: match, swapped, mismatch or off_genome."""
-    sized = variants.withColumns(exprs(ref_size="length(ref_allele)"))
-    spans = genome.fetch(
-        sized.select("chrom", "pos", "ref_size").distinct(), ("pos - 1", "pos - 1 + ref_size"), "genome_bases"
-    )
-    status = """CASE WHEN genome_bases IS NULL THEN 'off_genome' WHEN genome_bases = upper(ref_allele) THEN 'match'
-        WHEN swapped_with > 0 THEN 'swapped' ELSE 'mismatch' END"""
-    return (
-        sized.join(lookup_table(spans), ["chrom", "pos", "ref_size"])
-        .withColumns(exprs(genome_bases="CASE WHEN length(genome_bases) = ref_size THEN upper(genome_bases) END"))
-        .withColumns(
-            exprs(swapped_with="cast(array_position(transform(alt_alleles, alt -> upper(alt)), genome_bases) AS int)")
-        )
-        .withColumns(exprs(status=status, fixed_ref="coalesce(genome_bases, upper(ref_allele))"))
-        .withColumns(
-            exprs(
-                fixed_alts="""transform(alt_alleles, (alt, n) -> upper(if(status = 'swapped'
-                    AND n + 1 = swapped_with, ref_allele, alt)))"""
-            )
-        )
-        .drop("ref_size")
-    )
-
-
-def ref_warnings(checked: DataFrame) -> DataFrame:
-    """The records of `check_ref` whose REF is not the genome's, without their genotypes."""
-    return checked.where("status != 'match'").select(
-        "record_id", "chrom", "pos", "ref_allele", "genome_bases", "status"
-    )
-
-
-def enforce_ref(checked: DataFrame, mode: str = "warn") -> DataFrame:
-    """The records of `check_ref` as a variant table again, after acting on wrong REFs.
-
-    'warn' keeps them, 'exit' raises, 'exclude' drops them, and 'fix' repairs their alleles. Fixing
-    a swap also swaps the genotypes and recounts AC.
-    """
-    if mode not in REF_CHECK_MODES:
-        raise ValueError(f"mode must be one of {REF_CHECK_MODES}, not {mode!r}")
-    if mode == "exit" and (wrong := ref_warnings(checked).first()):
-        raise ValueError(
-            f"REF {wrong.ref_allele} at {wrong.chrom}:{wrong.pos} is not the genome's {wrong.genome_bases}"
-        )
-    if mode == "exclude":
-        checked = checked.where("status = 'match'")
-    if mode == "fix":
-        checked = _with_swaps_undone(checked).withColumns(exprs(ref_allele="fixed_ref", alt_alleles="fixed_alts"))
-    return checked.drop("genome_bases", "swapped_with", "status", "fixed_ref", "fixed_alts")
-
-
-def _with_swaps_undone(checked: DataFrame) -> DataFrame:
-    def exchanged(number: str) -> str:
-        return f"CASE {number} WHEN 0 THEN swapped_with WHEN swapped_with THEN 0 ELSE {number} END"
-
-    numbers = f"transform(sequence(0, size(alt_alleles)), n -> {exchanged('n')})"
-    genotypes = restate_genotypes(
-        gt=map_alleles("g.gt", exchanged),
-        pgt=map_alleles("g.pgt", exchanged),
-        ad=f"transform(g.ad, (reads, n) -> get(g.ad, {exchanged('n')}))",
-        pl=restated_pl("g.pl", numbers),
-    )
-    copies = "regexp_extract_all(array_join(genotypes.gt, '/'), '[0-9]+', 0)"
-    counts = f"""transform(alt_alleles, (alt, n) ->
-        cast(size(filter({copies}, copy -> cast(copy AS int) = n + 1)) AS string))"""
-    info = with_info("AC", f"array_join({counts}, ',')", with_info("AF", "NULL"))
-    swapped = checked.withColumns(exprs(genotypes=f"if(status = 'swapped', {genotypes}, genotypes)"))
-    return swapped.withColumns(exprs(info=f"if(status = 'swapped', {info}, info)"))
+    typed = derive(aligned, alt_alleles="array(alt_allele)", variant_type=allele_type("ref_allele", "alt_allele"))
+    return set_variant_id(typed).drop("af", "shift")

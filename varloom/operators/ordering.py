@@ -6,11 +6,11 @@ similar size, and only one summary row per chunk passes through a window over th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint, lookup_table
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 
 _COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
 
@@ -62,9 +62,9 @@ def with_running(
 
 def _in_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The checkpoint pins the chunks, whose borders would differ from one evaluation to the next."""
-    places = exprs(_chunk="spark_partition_id()", _place="monotonically_increasing_id()")
-    return checkpoint(in_order(df, *keys, *order).withColumns(places))
+    ordered = in_order(df, *keys, *order)
+    return checkpoint(derive(ordered, _chunk="spark_partition_id()", _place="monotonically_increasing_id()"))
 
 
-def _earlier_chunks(keys: Sequence[str]):
+def _earlier_chunks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,19 +5,19 @@ that carry the genome's bases with them, and are shuffled as segments. No row pe
 is ever made, except at the sites that a caller asks for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, lookup_table, total_bytes, union_all
-from varloom.functions import exprs, flags, named
+from varloom.functions import derive, flags, named
 from varloom.functions.cigar import END_POS, sizes_of
 from varloom.functions.flags import IS_MAPPED, IS_PRIMARY, IS_REVERSE, lacks
 from varloom.functions.quality import PHRED_OFFSET
-from varloom.functions.sequence import code_at
 from varloom.functions.tally import tally_segments, whole_groups
 from varloom.operators.alignments import BLOCK_SPAN, aligned_blocks
 from varloom.operators.genome import Genome
@@ -62,16 +62,14 @@ class Pileup:
         self._core = core
         self._evidence = evidence
         self._hot_reads = hot_reads
-        self.reads = alignments.where(
-            f"""{IS_MAPPED} AND {IS_PRIMARY} AND {lacks(flags.QC_FAIL | flags.DUPLICATE)}
-                AND mapq >= {evidence.min_mapq}"""
-        )
+        is_usable = f"{IS_MAPPED} AND {IS_PRIMARY} AND {lacks(flags.QC_FAIL | flags.DUPLICATE)}"
+        self.reads = alignments.where(f"{is_usable} AND mapq >= {evidence.min_mapq}")
 
     @cached_property
     def _measured_pieces(self) -> tuple[DataFrame, dict]:
         """The core's pieces. Those with reads have their bases, and as many more as their longest deletion."""
         inside = self.genome.with_contig(self._core).where("start_pos < contig_length")
-        pieces = merge_within_bins(inside.withColumns(exprs(end_pos="least(end_pos, contig_length)")), PAGE)
+        pieces = merge_within_bins(derive(inside, end_pos="least(end_pos, contig_length)"), PAGE)
         spans = self.reads.selectExpr(
             "sample_name",
             "chrom",
@@ -94,7 +92,7 @@ class Pileup:
             ("piece_start", "coalesce(piece_end + overhang, piece_start)"),
             "piece_bases",
         )
-        fetched = fetched.withColumns(exprs(piece_bases="cast(upper(piece_bases) AS binary)")).drop("overhang")
+        fetched = derive(fetched, piece_bases="cast(upper(piece_bases) AS binary)").drop("overhang")
         return checkpoint_measuring(fetched, size=total_bytes(fetched), hot="count_if(is_hot)")
 
     @property
@@ -102,8 +100,11 @@ class Pileup:
         """The disjoint pieces of the core that the genome has, from `piece_start` to `piece_end`."""
         return self._measured_pieces[0]
 
-    def _segments(self, pieces: DataFrame, *carried: str) -> DataFrame:
-        """The aligned stretches within the pieces. `indel` spells the gap, if any, after the last base."""
+    def _segments(self, pieces: DataFrame) -> DataFrame:
+        """The aligned stretches within the pieces, each with the genome bases that are `expected` there.
+
+        `skipped` counts the read's bases before it, and `indel` spells the gap, if any, after its last base.
+        """
         blocks = aligned_blocks(
             self.reads.where("bases IS NOT NULL AND quals IS NOT NULL"),
             "sample_name",
@@ -114,30 +115,22 @@ class Pileup:
             "cast(upper(bases) AS binary) AS bases",
             "cast(quals AS binary) AS quals",
         )
-        indel = """CASE WHEN block_start + block_size > piece_end THEN NULL
-            WHEN inserted > 0 THEN concat('+', cast(substr(bases, skipped + size + 1, inserted) AS string))
-            WHEN deleted > 0 THEN concat('-', cast(substr(piece_bases, start_pos + size - piece_start + 1,
-                deleted) AS string)) END"""
-        return (
-            with_bins(blocks, PAGE, BLOCK_SPAN)
-            .join(pieces, ["chrom", "bin"])
-            .withColumns(
-                exprs(start_pos="greatest(block_start, piece_start)", size=overlap_size(BLOCK_SPAN, _PIECE_SPAN))
-            )
-            .where("size > 0")
-            .withColumns(exprs(skipped="read_offset + start_pos - block_start", read_length="length(bases)"))
-            .select(
-                *PIECE,
-                "start_pos",
-                "is_reverse",
-                *carried,
-                *named(
-                    bases="substr(bases, skipped + 1, size)",
-                    quals="substr(quals, skipped + 1, size)",
-                    expected="substr(piece_bases, start_pos - piece_start + 1, size)",
-                    indel=indel,
-                ),
-            )
+        indel = """CASE
+            WHEN block_start + block_size > piece_end THEN NULL
+            WHEN inserted > 0 THEN concat('+', string(substr(bases, skipped + size + 1, inserted)))
+            WHEN deleted > 0 THEN concat('-', string(substr(piece_bases, in_piece + size + 1, deleted))) END"""
+        size = overlap_size(BLOCK_SPAN, _PIECE_SPAN)
+        return derive(
+            with_bins(blocks, PAGE, BLOCK_SPAN).join(pieces, ["chrom", "bin"]).where(f"{size} > 0"),
+            start_pos="greatest(block_start, piece_start)",
+            size=size,
+            read_length="length(bases)",
+            skipped="read_offset + start_pos - block_start",
+            in_piece="start_pos - piece_start",
+            indel=indel,
+            bases="substr(bases, skipped + 1, size)",
+            quals="substr(quals, skipped + 1, size)",
+            expected="substr(piece_bases, in_piece + 1, size)",
         )
 
     def tally(self, varying_only: bool = False, **weights: Weight) -> DataFrame:
@@ -152,24 +145,12 @@ class Pileup:
             name: (quality >= self._evidence.min_quality) * 1.0 * weight(adjusted, is_reverse)
             for name, weight in weights.items()
         }
-        sums = f"struct<allele string, {', '.join(f'{name} double' for name in weights)}>"
-
-        def tallied(segments: DataFrame, add_up: Callable) -> DataFrame:
-            schema = f"""piece_start bigint, chrom string, sample_name string, pos bigint, ref {sums},
-                others array<{sums}>"""
-            return segments.sortWithinPartitions(*PIECE, "start_pos").mapInArrow(add_up, schema)
-
-        def by_piece(batches):
-            return (tally_segments(batch, PIECE, tables, varying_only) for batch in whole_groups(batches, PIECE))
-
-        def by_batch(batches):
-            return (tally_segments(batch, PIECE, tables, varying_only=False) for batch in batches)
-
         pieces, figures = self._measured_pieces
         pieces = broadcast_if_small(pieces, figures["size"])
-        positions = tallied(fan_out(self._segments(pieces.where("NOT is_hot")), *PIECE), by_piece)
+        segments = fan_out(self._segments(pieces.where("NOT is_hot")), *PIECE)
+        positions = _tally_partitions(segments, tables, whole_pieces=True, varying_only=varying_only)
         if figures["hot"]:
-            deep = _add_up(tallied(self._segments(pieces.where("is_hot")), by_batch), list(weights))
+            deep = _add_up(_tally_partitions(self._segments(pieces.where("is_hot")), tables), list(weights))
             positions = union_all(positions, deep.where("size(others) > 0") if varying_only else deep)
         return positions
 
@@ -191,44 +172,48 @@ class Pileup:
 
     def observations_at(self, sites: DataFrame) -> DataFrame:
         """One row per read at each `chrom` and `pos` of the sites."""
-        stripes = f"sequence(0, int((piece_end - piece_start) div {_STRIPE}) + 1)"
-        by_page = (
-            with_bins(sites, PAGE, POSITION).groupBy("chrom", "bin").agg(*named(sites="sort_array(collect_set(pos))"))
-        )
-        indexed = self.pieces.join(by_page, ["chrom", "bin"]).withColumns(
-            exprs(
-                sites_before=f"""transform({stripes}, n ->
-                    size(filter(sites, site -> site <= piece_start + n * {_STRIPE})))"""
-            )
+        pages = with_bins(sites, PAGE, POSITION).groupBy("chrom", "bin")
+        stripe_starts = f"sequence(piece_start, piece_end + {_STRIPE}, {_STRIPE})"
+        indexed = derive(
+            self.pieces.join(pages.agg(*named(sites="sort_array(collect_set(pos))")), ["chrom", "bin"]),
+            sites_before=f"transform({stripe_starts}, start -> size(filter(sites, site -> site <= start)))",
         )
         # A segment looks only at the sites in the stripes of its piece that it touches.
-        first = f"sites_before[int((start_pos - piece_start) div {_STRIPE})]"
-        last = f"sites_before[int((start_pos + size - piece_start) div {_STRIPE}) + 1]"
-        return (
-            self._segments(
-                lookup_table(indexed), "sites", "sites_before", "size", "read_name", "mapq", "skipped", "read_length"
-            )
-            .withColumns(exprs(pos=f"explode(slice(sites, {first} + 1, {last} - {first}))"))
-            .withColumns(exprs(place="pos - start_pos"))
-            .where("place BETWEEN 1 AND size")
-            .withColumns(exprs(base="string(substr(bases, place, 1))", ref_base="string(substr(expected, place, 1))"))
-            .withColumns(exprs(indel="if(place = size, indel, NULL)"))
-            .where(f"{code_at('quals', 'place')} >= {self._evidence.min_quality + PHRED_OFFSET}")
-            .where("contains('ACGT', base) AND contains('ACGT', ref_base)")
-            .select(
-                "sample_name",
-                "read_name",
-                "chrom",
-                "pos",
-                "is_reverse",
-                "mapq",
-                *named(
-                    allele="coalesce(indel, base)",
-                    is_ref="indel IS NULL AND base = ref_base",
-                    end_distance="least(skipped + place - 1, read_length - skipped - place)",
-                ),
-            )
+        nearby = derive(
+            self._segments(lookup_table(indexed)),
+            first=f"sites_before[int(in_piece div {_STRIPE})]",
+            last=f"sites_before[int((in_piece + size) div {_STRIPE}) + 1]",
+            pos="explode(slice(sites, first + 1, last - first))",
+            place="pos - start_pos",
+        )
+        observed = derive(
+            nearby.where("place BETWEEN 1 AND size"),
+            base="string(substr(bases, place, 1))",
+            ref_base="string(substr(expected, place, 1))",
+            quality=f"ascii(string(substr(quals, place, 1))) - {PHRED_OFFSET}",
+            allele="if(place = size AND indel IS NOT NULL, indel, base)",
+            is_ref="allele = ref_base",
+            end_distance="least(skipped + place - 1, read_length - skipped - place)",
         )
+        is_usable = f"quality >= {self._evidence.min_quality} AND contains('ACGT', base) AND contains('ACGT', ref_base)"
+        return observed.where(is_usable).select(
+            "sample_name", "read_name", "chrom", "pos", "allele", "is_ref", "is_reverse", "mapq", "end_distance"
+        )
+
+
+def _tally_partitions(
+    segments: DataFrame, tables: dict[str, np.ndarray], whole_pieces: bool = False, varying_only: bool = False
+) -> DataFrame:
+    """Sum each partition's segments. With `whole_pieces` a position comes out once, else once per batch."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, PIECE) if whole_pieces else batches:
+            yield tally_segments(batch, PIECE, tables, varying_only)
+
+    sums = f"struct<allele string, {', '.join(f'{name} double' for name in tables)}>"
+    schema = f"piece_start bigint, chrom string, sample_name string, pos bigint, ref {sums}, others array<{sums}>"
+    needed = segments.select(*PIECE, "start_pos", "is_reverse", "bases", "quals", "expected", "indel")
+    return needed.sortWithinPartitions(*PIECE, "start_pos").mapInArrow(tally, schema)
 
 
 def _add_up(partial: DataFrame, names: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.functions.text import matches
 
 PAIR = ["sample_name", "read_name"]
@@ -54,6 +54,6 @@ def distinct_reads(reads: DataFrame) -> DataFrame:
 def audit_reads(reads: DataFrame) -> DataFrame:
     """Every read once, with its number of `copies`, its `status`, and whether it has a valid mate."""
     counted = reads.groupBy(*READ).agg(*named(content="max(struct(bases, quals))", copies="count(*)"))
-    checked = counted.select(*READ, "content.*", "copies").withColumns(exprs(status=READ_STATUS))
+    checked = derive(counted.select(*READ, "content.*", "copies"), status=READ_STATUS)
     valid_in_pair = F.expr("count_if(status = 'ok')").over(Window.partitionBy(*PAIR))
     return checked.withColumn("has_mate", valid_in_pair > F.expr("if(status = 'ok', 1, 0)"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from varloom.functions import exprs
+from varloom.functions import derive
 
 _SHARDS = 8
 
@@ -16,5 +16,5 @@ def for_every_sample(rows: DataFrame, samples: DataFrame) -> DataFrame:
 
     The samples are dealt into shards and joined by shard, so neither side has to fit in memory.
     """
-    dealt = samples.withColumns(exprs(shard=f"pmod(hash(sample_name), {_SHARDS})"))
-    return rows.withColumns(exprs(shard=f"explode(sequence(0, {_SHARDS - 1}))")).join(dealt, "shard").drop("shard")
+    dealt = derive(samples, shard=f"pmod(hash(sample_name), {_SHARDS})")
+    return derive(rows, shard=f"explode(sequence(0, {_SHARDS - 1}))").join(dealt, "shard").drop("shard")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint, fan_out, lookup_table, union_all
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.functions.text import matches
 from varloom.operators.genome import Genome
 
@@ -56,19 +56,12 @@ def seed_table(index: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
 def _words(genome: Genome, length: int) -> DataFrame:
     overhanging = genome.tiles.selectExpr("chrom", "start_pos", f"start_pos + length(bases) + {length - 1} AS end_pos")
     windows = genome.fetch(fan_out(overhanging, "chrom", "start_pos")).where(f"length(bases) >= {length}")
-    windows = checkpoint(
-        windows.withColumns(exprs(is_clean=matches("bases", "[ACGTacgt]*"), bases="cast(upper(bases) AS binary)"))
-    )
-    return (
-        windows.withColumns(exprs(at=f"explode(sequence(1, length(bases) - {length - 1}))"))
-        .withColumns(exprs(kmer=f"cast(substr(bases, at, {length}) AS string)"))
-        .where(f"is_clean OR {matches('kmer', '[ACGT]*')}")
-        .select(
-            "kmer",
-            *named(
-                word="xxhash64(cast(kmer AS binary))",
-                place="struct(chrom, start_pos + at AS pos)",
-                context=f"xxhash64(substr(bases, greatest(at - {_CONTEXT}, 1), {length + 2 * _CONTEXT}))",
-            ),
-        )
+    words = derive(
+        checkpoint(derive(windows, is_clean=matches("bases", "[ACGTacgt]*"), bases="binary(upper(bases))")),
+        at=f"explode(sequence(1, length(bases) - {length - 1}))",
+        kmer=f"string(substr(bases, at, {length}))",
+        word="xxhash64(binary(kmer))",
+        place="struct(chrom, start_pos + at AS pos)",
+        context=f"xxhash64(substr(bases, greatest(at - {_CONTEXT}, 1), {length + 2 * _CONTEXT}))",
     )
+    return words.where(f"is_clean OR {matches('kmer', '[ACGT]*')}").select(*_WORD, "place", "context")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varloom.functions import exprs
+from varloom.functions import derive
 from varloom.functions.quality import count_below, leading_below, trailing_below
 from varloom.functions.sequence import count_of
 from varloom.functions.vectorized import quality_windows
@@ -42,8 +42,8 @@ class WindowTrimming:
 
 def _keep(reads: DataFrame, count: str, skip: str = "0") -> DataFrame:
     """Keep `count` bases after the first `skip`."""
-    cut = exprs(bases="substr(bases, skip + 1, kept)", quals="substr(quals, skip + 1, kept)")
-    return reads.withColumns(exprs(skip=skip)).withColumns(exprs(kept=count)).withColumns(cut).drop("skip", "kept")
+    cut = {name: f"substr({name}, skip + 1, kept)" for name in ("bases", "quals")}
+    return derive(reads, skip=skip, kept=count, **cut).drop("skip", "kept")
 
 
 def trim_ends(reads: DataFrame, leading: int = 3, trailing: int = 3) -> DataFrame:
@@ -53,8 +53,9 @@ def trim_ends(reads: DataFrame, leading: int = 3, trailing: int = 3) -> DataFram
 
 def trim_sliding_window(reads: DataFrame, size: int = 4, quality: int = 15) -> DataFrame:
     """Keep the windows before the first whose mean quality is too low, less any poor bases at their end."""
-    through_good = f"""if(length(quals) < {size} OR windows.first_poor = {size}, 0, coalesce(windows.first_poor - 1,
-        length(quals)))"""
+    through_good = f"""CASE
+        WHEN length(quals) < {size} OR windows.first_poor = {size} THEN 0
+        ELSE coalesce(windows.first_poor - 1, length(quals)) END"""
     cut = _keep(reads.withColumn("windows", quality_windows("quals", size, quality)), through_good).drop("windows")
     return _keep(cut, f"length(quals) - {trailing_below('quals', quality)}")
 
@@ -68,18 +69,18 @@ def trim_tail(reads: DataFrame, size: int = 4, quality: int = 20) -> DataFrame:
 def filter_reads(reads: DataFrame, **reasons: str) -> DataFrame:
     """Add `drop_reason`: the name of the first SQL condition that holds, or null."""
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
-    return reads.withColumns(exprs(drop_reason=f"CASE {cases} END"))
+    return derive(reads, drop_reason=f"CASE {cases} END")
 
 
 def split_pairs(reads: DataFrame) -> DataFrame:
     """Turn `drop_reason` into `status`, where a survivor is 'paired' if its mate survives too, else 'unpaired'."""
     survivors = F.expr("count_if(drop_reason IS NULL)").over(Window.partitionBy(*PAIR))
     status = "coalesce(drop_reason, if(survivors = 2, 'paired', 'unpaired'))"
-    return reads.withColumn("survivors", survivors).withColumns(exprs(status=status)).drop("survivors", "drop_reason")
+    return derive(reads.withColumn("survivors", survivors), status=status).drop("survivors", "drop_reason")
 
 
 def _remember_raw(reads: DataFrame) -> DataFrame:
-    return reads.withColumns(exprs(raw_bases="bases", raw_quals="quals"))
+    return derive(reads, raw_bases="bases", raw_quals="quals")
 
 
 def _outcome(judged: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from varloom.execution import checkpoint, in_parallel, save
 from varloom.operators.filtering import INDEL_RULES, hard_filter
 from varloom.operators.genome import Genome
+from varloom.operators.mixtures import Mixture
 from varloom.operators.normalization import normalize_variants
 from varloom.operators.recalibration import (
     MODES,
+    Model,
     Recalibration,
+    Scaling,
     apply_mode,
     score_variants,
     train_models,
@@ -29,6 +32,7 @@ _PASSES = "filters = 'PASS'"
 
 
 def normalized_cohort(tables: Tables, spread: bool = False) -> DataFrame:
+    """The project's jointly called variants, normalized."""
     return normalize_variants(tables.read("cohort_variants", spread), tables.genome)
 
 
@@ -44,6 +48,7 @@ def write_ref_warnings(mismatches: DataFrame, path: str) -> None:
 
 
 def write_normalized(normalized: DataFrame, genome: Genome, folder: str) -> None:
+    """Write the normalized VCF and the warnings about wrong REFs."""
     mismatches = normalized.where("NOT ref_ok").select("record_id", "chrom", "pos", "ref_allele").distinct()
     in_parallel(
         normalized.sparkSession,
@@ -58,28 +63,34 @@ def write_hard_filtered(labelled: DataFrame, genome: Genome, path: str) -> None:
     write_vcf_subsets(labelled, genome, path, subsets)
 
 
-def recalibrate(
-    normalized: DataFrame, known_sites: DataFrame, folder: str, settings: Recalibration = Recalibration()
-) -> DataFrame:
-    """Fit and write each mode's model, or the reason that it has none, and return stored rows with their scores."""
-    featured = with_features(normalized, known_sites, settings)
-    models, training_rows = train_models(featured, settings)
-    files = Folder(normalized.sparkSession, f"{folder}/models")
+def write_models(normalized: DataFrame, known_sites: DataFrame, path: str, settings: Recalibration) -> None:
+    """Fit each mode's model and write it as `<mode>.json`, or write there why it has none."""
+    models, training_rows = train_models(with_features(normalized, known_sites, settings), settings)
     for mode in MODES:
-        if mode not in models:
-            _log.warning(
-                "No %s model: %d training rows, %d needed", mode, training_rows[mode], settings.min_training_rows
-            )
-        outcome = (
-            {"status": "fitted", **asdict(models[mode])} if mode in models else {"status": "too_few_training_rows"}
-        )
-        files.write_json(
-            f"{mode}.json", {"annotations": settings.annotations, "training_rows": training_rows[mode], **outcome}
-        )
-    return score_variants(featured, models, settings)
+        report = {"annotations": settings.annotations, "training_rows": training_rows[mode]}
+        if mode in models:
+            report |= {"status": "fitted", **asdict(models[mode])}
+        else:
+            report |= {"status": "too_few_training_rows"}
+            _log.warning("No %s model: only %d training rows", mode, training_rows[mode])
+        Folder(normalized.sparkSession, path).write_json(f"{mode}.json", report)
+
+
+def score_with_models(normalized: DataFrame, known_sites: DataFrame, path: str, settings: Recalibration) -> DataFrame:
+    """Score rows with the models that `write_models` wrote, which may come from another cohort."""
+    models = {}
+    for mode in MODES:
+        report = Folder(normalized.sparkSession, path).read_json(f"{mode}.json")
+        if report["annotations"] != list(settings.annotations):
+            raise ValueError(f"The models in {path} were fitted on {report['annotations']}")
+        if report["status"] == "fitted":
+            mixtures = Mixture(**report["positive"]), Mixture(**report["negative"])
+            models[mode] = Model(Scaling(**report["scaling"]), *mixtures)
+    return score_variants(with_features(normalized, known_sites, settings), models, settings)
 
 
 def write_scores(scored: DataFrame, path: str) -> DataFrame:
+    """Write the score of every non-symbolic row as a table of its own, and return that."""
     columns = [
         "record_id", "alt_index", "chrom", "pos", "ref_allele", "alt_allele", "recal_mode", "is_training", "vqslod"
     ]

@@ -7,10 +7,18 @@ from varloom.functions import named
 from varloom.operators.annotation import annotate_variants
 from varloom.operators.filtering import hard_filter, select_passing, variant_counts
 from varloom.operators.genome import Genome, contig_order
-from varloom.operators.normalization import check_ref, enforce_ref, normalize_variants
+from varloom.operators.normalization import normalize_variants
+from varloom.operators.ref_check import check_ref, enforce_ref
 from varloom.operators.tables import allele_frequencies, sample_frequencies, variants_to_wide, wide_to_long
 from varloom.operators.transcripts import build_transcripts
-from varloom.plans.filtering import recalibrate, soft_filter, write_hard_filtered, write_normalized, write_soft_filtered
+from varloom.plans.filtering import (
+    score_with_models,
+    soft_filter,
+    write_hard_filtered,
+    write_models,
+    write_normalized,
+    write_soft_filtered,
+)
 from varloom.plans.settings import RunSettings
 from varloom.plans.stages import Output, StagedRun
 from varloom.sources.gff import parse_gff
@@ -41,74 +49,66 @@ def write_result_tables(annotated: DataFrame, genome: Genome, folder: str) -> No
     """Write the wide table in contig order and the long table by sample and position."""
     cells = ["chrom", "pos", "ref_allele", "alt_text", "variant_type", "ann_fields", "sample_names", "sample_cells"]
     wide = checkpoint(variants_to_wide(annotated).select(*ROW_ID, *cells))
-    header = wide.agg(*named(sample_names="first(sample_names)"))
+    header, order = wide.agg(*named(sample_names="first(sample_names)")), [*contig_order(), "pos", *ROW_ID]
     in_parallel(
         annotated.sparkSession,
-        lambda: write_wide_table(
-            genome.with_contig(wide), header, f"{folder}/wide.tsv", [*contig_order(), "pos", *ROW_ID]
-        ),
+        lambda: write_wide_table(genome.with_contig(wide), header, f"{folder}/wide.tsv", order),
         lambda: write_long_table(allele_frequencies(wide_to_long(wide)), f"{folder}/long.tsv", ["chrom", *ROW_ID]),
     )
 
 
-def _label_stages(run: StagedRun, normalized: Output, project: Project, settings: RunSettings, exports: bool) -> Output:
-    if settings.filtering == "hard":
-        rules = [settings.snp_rules, settings.indel_rules]
-        labelled = run.table("label", lambda _: hard_filter(normalized.rows, *rules), [normalized], rules)
-        if exports:
-            run.export(
-                "hard_filtered.vcf", lambda path: write_hard_filtered(labelled.rows, project.genome, path), [labelled]
-            )
-        return labelled
+def variant_stages(run: StagedRun, cohort: Output, project: Project, settings: RunSettings) -> dict[str, Output]:
+    """The stages 'normalize', 'label', 'pass', 'annotate' and 'long' by name, with their VCFs and tables."""
 
-    learning, known = settings.recalibration, run.source(project.path("known_sites"))
-    scored = run.table(
-        "score",
-        lambda path: recalibrate(normalized.rows, project.known_sites, path, learning),
-        [normalized, known],
-        learning,
-    )
-    if exports:
-        run.export(
-            "soft_filtered", lambda path: write_soft_filtered(scored.rows, project.genome, path, learning), [scored]
-        )
-    return run.table("label", lambda _: soft_filter(scored.rows, learning), [scored])
-
-
-def variant_stages(
-    run: StagedRun, cohort: Output, project: Project, settings: RunSettings, exports: bool = True
-) -> dict[str, Output]:
-    """The stages 'normalize', 'label', 'pass', 'annotate' and 'long', by name. `exports` adds their VCFs and tables."""
-    genome, gff = run.source(project.path("genome")), run.source(project.path("gff_lines"))
-    modelling = run.alongside(
-        run.table,
-        "transcripts",
-        lambda _: build_transcripts(parse_gff(project.gff_lines), project.genome),
-        [genome, gff],
-    )
+    def model_genes() -> DataFrame:
+        return build_transcripts(parse_gff(project.gff_lines), project.genome)
 
-    def normalize(_: str) -> DataFrame:
+    def normalize() -> DataFrame:
         variants = cohort.rows
         if settings.ref_check != "warn":
             variants = checkpoint(enforce_ref(check_ref(variants, project.genome), settings.ref_check))
         return normalize_variants(variants, project.genome)
 
+    def annotate() -> DataFrame:
+        return annotate_variants(passing.rows, transcripts.rows, project.genome, settings.annotation)
+
+    def tabulate() -> DataFrame:
+        return sample_frequencies(annotated.rows).select(*ROW_ID, *FREQUENCY_COLUMNS)
+
+    genome, gff = run.source(project.path("genome")), run.source(project.path("gff_lines"))
+    modelling = run.alongside(run.table, "transcripts", model_genes, [genome, gff])
     normalized = run.table("normalize", normalize, [cohort, genome], settings.ref_check)
-    labelled = _label_stages(run, normalized, project, settings, exports)
-    passing = run.table("pass", lambda _: select_passing(labelled.rows), [labelled])
-    if exports:
-        run.export("normalized", lambda path: write_normalized(normalized.rows, project.genome, path), [normalized])
-        run.export("variant_counts.tsv", lambda path: write_table(variant_counts(labelled.rows), path, []), [labelled])
-    transcripts = modelling.result()
+    run.export("normalized", lambda path: write_normalized(normalized.rows, project.genome, path), [normalized])
 
-    def annotate(_: str) -> DataFrame:
-        return annotate_variants(passing.rows, transcripts.rows, project.genome, settings.flank)
+    label = _label_by_rules if settings.filtering == "hard" else _label_by_scores
+    labelled = label(run, normalized, project, settings)
+    run.export("variant_counts.tsv", lambda path: write_table(variant_counts(labelled.rows), path, []), [labelled])
+    passing = run.table("pass", lambda: select_passing(labelled.rows), [labelled])
 
-    annotated = run.table("annotate", annotate, [passing, transcripts], settings.flank)
-    if exports:
-        run.export("annotated.vcf", lambda path: write_vcf(annotated.rows, project.genome, path), [annotated])
-        run.export("tables", lambda path: write_result_tables(annotated.rows, project.genome, path), [annotated])
-    long = run.table(
-        "long", lambda _: sample_frequencies(annotated.rows).select(*ROW_ID, *FREQUENCY_COLUMNS), [annotated]
-    )
+    transcripts = modelling.result()
+    annotated = run.table("annotate", annotate, [passing, transcripts], settings.annotation)
+    run.export("annotated.vcf", lambda path: write_vcf(annotated.rows, project.genome, path), [annotated])
+    run.export("tables", lambda path: write_result_tables(annotated.rows, project.genome, path), [annotated])
+    long = run.table("long", tabulate, [annotated])
     return {"normalize": normalized, "label": labelled, "pass": passing, "annotate": annotated, "long": long}
+
+
+def _label_by_rules(run: StagedRun, normalized: Output, project: Project, settings: RunSettings) -> Output:
+    rules = [settings.snp_rules, settings.indel_rules]
+    labelled = run.table("label", lambda: hard_filter(normalized.rows, *rules), [normalized], rules)
+    run.export("hard_filtered.vcf", lambda path: write_hard_filtered(labelled.rows, project.genome, path), [labelled])
+    return labelled
+
+
+def _label_by_scores(run: StagedRun, normalized: Output, project: Project, settings: RunSettings) -> Output:
+    def train(path: str) -> None:
+        write_models(normalized.rows, project.known_sites, path, learning)
+
+    def score() -> DataFrame:
+        return score_with_models(normalized.rows, project.known_sites, models.path, learning)
+
+    learning, known = settings.recalibration, run.source(project.path("known_sites"))
+    models = run.stage("models", train, [normalized, known], learning)
+    scored = run.table("score", score, [models])
+    run.export("soft_filtered", lambda path: write_soft_filtered(scored.rows, project.genome, path, learning), [scored])
+    return run.table("label", lambda: soft_filter(scored.rows, learning), [scored])

@@ -84,3 +84,8 @@ TABLES = {
     "wide_lines": LINES,
     "project_files": FILE_LISTING,
 }
+
+
+def column_names(flat_schema: str) -> list[str]:
+    """The columns of a schema without structs."""
+    return [column.split()[0] for column in flat_schema.split(",")]

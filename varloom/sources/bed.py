@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.functions.text import is_blank, tab_fields, unless_in, whole_number
 from varloom.sources.lines import write_lines
 
@@ -12,8 +12,12 @@ _IS_INTERVAL = "coalesce(start_pos < end_pos, false)"
 def _split(lines: DataFrame) -> DataFrame:
     return (
         lines.where("NOT startswith(line_text, '#')")
-        .withColumns(exprs(fields=tab_fields("line_text")))
-        .withColumns(exprs(start_pos=whole_number("get(fields, 1)"), end_pos=whole_number("get(fields, 2)")))
+        .transform(
+            derive,
+            fields=tab_fields("line_text"),
+            start_pos=whole_number("get(fields, 1)"),
+            end_pos=whole_number("get(fields, 2)"),
+        )
     )
 
 

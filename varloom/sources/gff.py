@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions import exprs, named
-from varloom.functions.text import decimal_number, is_blank, percent_decode, tab_fields, whole_number
+from varloom.functions import derive, named, only_if
+from varloom.functions.text import (
+    decimal_number,
+    id_attribute,
+    is_blank,
+    or_else,
+    percent_decode,
+    tab_fields,
+    whole_number,
+)
 from varloom.operators.ordering import with_rank
 
 GENE_FEATURE = "protein_coding_gene"
@@ -16,12 +24,12 @@ _IS_FEATURE = f"coalesce(size(fields) = 9 AND {_START} BETWEEN 1 AND {_END}, fal
 
 def _split(lines: DataFrame) -> DataFrame:
     content = lines.where(f"NOT startswith(line_text, '#') AND NOT {is_blank('line_text')}")
-    return content.withColumns(exprs(fields=tab_fields("line_text")))
+    return derive(content, fields=tab_fields("line_text"))
 
 
 def _feature_lines(lines: DataFrame) -> DataFrame:
-    located = exprs(chrom="fields[0]", feature_type="get(fields, 2)", start_pos=f"{_START} - 1", end_pos=_END)
-    return _split(lines).where(_IS_FEATURE).withColumns(located)
+    features = _split(lines).where(_IS_FEATURE)
+    return derive(features, chrom="fields[0]", feature_type="get(fields, 2)", start_pos=f"{_START} - 1", end_pos=_END)
 
 
 def malformed_gff_lines(lines: DataFrame) -> DataFrame:
@@ -31,34 +39,25 @@ def malformed_gff_lines(lines: DataFrame) -> DataFrame:
 
 def parse_gff(lines: DataFrame) -> DataFrame:
     """Typed features with a 0-based start and decoded `attributes`. The first entry of a key counts."""
-    entries = """transform(filter(split(get(fields, 8), ';'), entry -> contains(entry, '=')), entry -> struct(
-        substring_index(entry, '=', 1) AS key, substr(entry, instr(entry, '=') + 1) AS value))"""
-    written = "map_from_entries(filter(entries, (entry, n) -> array_position(entries.key, entry.key) = n + 1))"
-    return (
-        _feature_lines(lines)
-        .withColumns(exprs(entries=entries))
-        .withColumns(exprs(written=written))
-        .withColumns(exprs(attributes=f"transform_values(written, (key, value) -> {percent_decode('value')})"))
-        .select(
-            "line_id",
-            "chrom",
-            *named(origin="get(fields, 1)"),
-            "feature_type",
-            "start_pos",
-            "end_pos",
-            *named(
-                score=decimal_number("get(fields, 5)"),
-                strand="CASE WHEN get(fields, 6) IN ('+', '-') THEN fields[6] END",
-                phase="CASE WHEN get(fields, 7) IN ('0', '1', '2') THEN cast(fields[7] AS int) END",
-                feature_id="attributes['ID']",
-                feature_name="attributes['Name']",
-                description="attributes['description']",
-                parents=f"coalesce(transform(split(written['Parent'], ','), id -> {percent_decode('id')}), array())",
-                attribute_count="size(attributes)",
-            ),
-            "attributes",
-        )
+    entry = "struct(substring_index(entry, '=', 1) AS key, substr(entry, instr(entry, '=') + 1) AS value)"
+    features = derive(
+        _feature_lines(lines),
+        origin="get(fields, 1)",
+        entries=f"transform(filter(split(get(fields, 8), ';'), entry -> contains(entry, '=')), entry -> {entry})",
+        written="map_from_entries(filter(entries, (entry, n) -> array_position(entries.key, entry.key) = n + 1))",
+        attributes=f"transform_values(written, (key, value) -> {percent_decode('value')})",
     )
+    details = named(
+        score=decimal_number("get(fields, 5)"),
+        strand=only_if("get(fields, 6) IN ('+', '-')", "fields[6]"),
+        phase=only_if("get(fields, 7) IN ('0', '1', '2')", "int(fields[7])"),
+        feature_id="attributes['ID']",
+        feature_name="attributes['Name']",
+        description="attributes['description']",
+        parents=f"coalesce(transform(split(written['Parent'], ','), id -> {percent_decode('id')}), array())",
+        attribute_count="size(attributes)",
+    )
+    return features.select("line_id", "chrom", "origin", "feature_type", "start_pos", "end_pos", *details, "attributes")
 
 
 def gff_to_bed(lines: DataFrame, pattern: str = GENE_FEATURE, whole_line: bool = True) -> DataFrame:
@@ -66,11 +65,9 @@ def gff_to_bed(lines: DataFrame, pattern: str = GENE_FEATURE, whole_line: bool =
 
     A feature is kept if its line contains `pattern` anywhere or, without `whole_line`, if that is its type.
     """
-    name = "coalesce(substr(get(filter(split(fields[8], ';'), entry -> startswith(entry, 'ID=')), 0), 4), '.')"
-    bed_text = rf"""CASE WHEN size(fields) = 9 THEN concat_ws('\t', chrom, start_pos, end_pos, {name},
-        fields[5], fields[6], fields[1], feature_type, fields[7], fields[8]) END"""
-    rows = _feature_lines(lines).select(
-        "line_id", "chrom", "start_pos", "end_pos", "feature_type", *named(bed_text=bed_text)
-    )
+    name = or_else(id_attribute("fields[8]"), ".")
+    columns = f"chrom, start_pos, end_pos, {name}, fields[5], fields[6], fields[1], fields[2], fields[7], fields[8]"
+    bed_text = named(bed_text=only_if("size(fields) = 9", rf"concat_ws('\t', {columns})"))
+    rows = _feature_lines(lines).select("line_id", "chrom", "start_pos", "end_pos", "feature_type", *bed_text)
     wanted = F.col("bed_text").contains(pattern) if whole_line else F.col("feature_type") == pattern
     return with_rank(rows.where(wanted), "line_no", ["chrom", "start_pos", "end_pos", "line_id"])

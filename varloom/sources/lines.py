@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint, lookup_table, union_all
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.operators.ordering import in_order
 
 Paths = str | Sequence[str]
@@ -35,7 +35,7 @@ def number_lines(text: DataFrame) -> DataFrame:
 
     Each split numbers its own lines, and only the splits' sizes are put in order.
     """
-    scanned = checkpoint(text.withColumns(exprs(place="monotonically_increasing_id()")))
+    scanned = checkpoint(derive(text, place="monotonically_increasing_id()"))
     splits = scanned.groupBy("piece", "split_start").agg(*named(lines="count(*)", first_place="min(place)"))
 
     def offset(window) -> Column:

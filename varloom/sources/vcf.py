@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.execution import broadcast_if_small, checkpoint_measuring, total_bytes
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.functions.genotypes import cell_value, parse_field
 from varloom.functions.info import info_number, info_text
 from varloom.functions.text import decimal_number, is_blank, tab_fields, whole_number
@@ -28,7 +28,7 @@ class VcfText:
         self._content = (
             lines.where(f"NOT startswith(line_text, '#') AND NOT {is_blank('line_text')}")
             .join(broadcast_if_small(self.headers, figures["size"]), "file_name", "left")
-            .withColumns(exprs(fields=tab_fields("line_text"), pos=whole_number(r"get(split(line_text, '\t', 3), 1)")))
+            .transform(derive, fields=tab_fields("line_text"), pos=whole_number(r"get(split(line_text, '\t', 3), 1)"))
         )
 
     def malformed(self) -> DataFrame:
@@ -66,7 +66,7 @@ class VcfText:
 
     def gvcf_records(self) -> DataFrame:
         """The records of single-sample gVCFs in the schema of per-sample calls."""
-        single = self.records().withColumns(exprs(cell="get(cells, 0)"))
+        single = derive(self.records(), cell="get(cells, 0)")
         return single.select(
             *named(record_id="line_id", sample_name="get(sample_names, 0)"),
             "chrom",
@@ -91,9 +91,10 @@ def read_gvcfs(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def calls_by_sample(variants: DataFrame) -> DataFrame:
     """One flat row per record and sample, with FILTER as a list, INFO's keys, and its QD."""
-    site = exprs(
+    sites = derive(
+        variants,
         filters="split(filters, ';')",
         info_keys="coalesce(transform(split(info, ';'), entry -> substring_index(entry, '=', 1)), array())",
         qd=info_number("QD"),
     )
-    return variants.withColumns(site).selectExpr("*", "inline(genotypes)").drop("genotypes")
+    return sites.selectExpr("*", "inline(genotypes)").drop("genotypes")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint_measuring, union_all
-from varloom.functions import exprs, named
+from varloom.functions import derive, named
 from varloom.functions.genotypes import field_text
 from varloom.functions.info import NOT_LABELS, labels_of
 from varloom.functions.text import or_else
@@ -87,17 +87,15 @@ def _with_line_text(variants: DataFrame) -> DataFrame:
         _format_column(GENOTYPE_FIELDS, present),
         cells,
     ]
-    flagged = variants.withColumns(exprs(**any_value | {"has_gt": "true"}))
-    return flagged.withColumns(exprs(line_text=rf"concat_ws('\t', {', '.join(fields)})"))
+    flagged = derive(variants, **any_value | {"has_gt": "true"})
+    return derive(flagged, line_text=rf"concat_ws('\t', {', '.join(fields)})")
 
 
 def _lines_and_header(variants: DataFrame, genome: Genome, *carried) -> tuple[DataFrame, DataFrame, list]:
     """Format every record once; sorting reads the lines twice, first to choose the pieces' borders."""
     within_contig = [name for name in ("pos", "record_id", "alt_index") if name in variants.columns]
-    carried = [
-        "chrom", *within_contig, "line_text", "filters", *named(samples="sort_array(genotypes.sample_name)"), *carried
-    ]
-    lines = genome.with_contig(_with_line_text(variants).select(*carried))
+    formatted = derive(_with_line_text(variants), samples="sort_array(genotypes.sample_name)")
+    lines = genome.with_contig(formatted.select("chrom", *within_contig, "line_text", "filters", "samples", *carried))
     lines, found = checkpoint_measuring(lines, samples="max(samples)", filters="collect_set(filters)")
     labels = sorted({label for filters in found["filters"] for label in filters.split(";")} - set(NOT_LABELS))
     columns = fixed_lines(variants.sparkSession, ["\t".join([_COLUMNS, *(found["samples"] or [])])])
@@ -133,30 +131,17 @@ def write_gvcfs(records: DataFrame, samples: DataFrame, genome: Genome, path: st
     lines = genome.with_contig(records.alias("g").select("sample_name", "chrom", "pos", *named(line_text=line)))
     header = union_all(
         for_every_sample(_definitions(genome), samples),
-        samples.withColumns(exprs(header_no="2", line_text=rf"concat('{_COLUMNS}\t', sample_name)")),
+        derive(samples, header_no="2", line_text=rf"concat('{_COLUMNS}\t', sample_name)"),
     )
     write_lines(lines, path, [*contig_order(), "pos"], header, ["sample_name"], gzip=True)
 
 
 def write_relabelled(lines: DataFrame, records: DataFrame, path: str) -> None:
     """Write each of the VCF files in `lines` again: its own header, then the given records with their new `filters`."""
-    used = records.selectExpr("file_name", f"explode({labels_of()}) AS name")
-    declared = lines.where("startswith(line_text, '##FILTER=<ID=')").selectExpr(
-        "file_name", "regexp_extract(line_text, 'ID=([^,>]*)') AS name"
-    )
-    header = union_all(
-        lines.where("startswith(line_text, '#')")
-        .withColumns(exprs(header_no="if(startswith(line_text, '#CHROM'), 2, 0)")),
-        used.distinct()
-        .join(declared, ["file_name", "name"], "left_anti")
-        .select("file_name", *named(header_no="1", line_text=f"format_string('{_FILTER_LINE}', name)")),
-    )
+    header = derive(lines.where("startswith(line_text, '#')"), header_no="if(startswith(line_text, '#CHROM'), 2, 0)")
+    declared = header.selectExpr("file_name", "regexp_extract(line_text, '^##FILTER=<ID=([^,>]*)') AS label")
+    used = records.selectExpr("file_name", f"explode({labels_of()}) AS label")
+    added = derive(used.subtract(declared), header_no="1", line_text=f"format_string('{_FILTER_LINE}', label)")
     line = rf"concat_ws('\t', slice(fields, 1, 6), {or_else('filters', '.')}, slice(fields, 8, size(fields)))"
-    write_lines(
-        records.select("file_name", "line_id", *named(line_text=line)),
-        path,
-        ["line_id"],
-        header,
-        ["file_name"],
-        gzip=True,
-    )
+    body = records.select("file_name", "line_id", *named(line_text=line))
+    write_lines(body, path, ["line_id"], union_all(header, added), ["file_name"], gzip=True)

@@ -6,6 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from varloom.storage import Versions
+
 # Nothing may be dropped for being late, so state has no watermark. RocksDB keeps it off the heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,10 +23,14 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: str | StructType, fil
 
 
 def replay(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
-    """Backfill: deliver a stored table to a new `inbox` in its stored order, and read it as a stream of batches."""
-    table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(inbox)
-    files = table.sparkSession.read.schema(table.schema).parquet(inbox).inputFiles()
-    return read_arrivals(table.sparkSession, inbox, table.schema, ceil(len(files) / batches))
+    """Backfill: deliver a stored table to `inbox`, once and in its stored order, and read it as a stream of batches."""
+
+    def deliver(path: str) -> dict:
+        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(path)
+        return {"files": len(table.sparkSession.read.schema(table.schema).parquet(path).inputFiles())}
+
+    delivered = Versions(table.sparkSession, inbox).publish(deliver, number=0)
+    return read_arrivals(table.sparkSession, delivered.path, table.schema, ceil(delivered.notes["files"] / batches))
 
 
 def run_stream(

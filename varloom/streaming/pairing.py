@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.execution import union_all
-from varloom.functions import exprs
+from varloom.functions import derive
 from varloom.operators.reads import PAIR, READ, READ_STATUS, pair_up
 from varloom.operators.trimming import WindowTrimming, judge_by_window, split_pairs
 from varloom.schemas import READS
@@ -42,9 +42,10 @@ class PairingStream:
         latest = self._batches.latest()
         return self._read([latest] if latest else [], "unpaired")
 
-    def write_unpaired(self, path: str) -> None:
-        """When no more reads are expected, write the lone survivors as FASTQ."""
-        write_fastq(self.waiting(), path)
+    def finish(self) -> str:
+        """When no more reads are expected, write the lone survivors as FASTQ; return that folder."""
+        unpaired = Versions(self._spark, f"{self._folder}/unpaired")
+        return unpaired.publish(lambda path: write_fastq(self.waiting(), path), len(self._batches.numbers())).path
 
     def _handle(self, batch: DataFrame, batch_no: int) -> None:
         def write(path: str) -> None:
@@ -55,8 +56,8 @@ class PairingStream:
 
     def _judge(self, reads: DataFrame) -> DataFrame:
         """Trim the valid reads. Invalid ones stay as they came, with their fault as `drop_reason`."""
-        checked = reads.withColumns(exprs(fault=f"nullif({READ_STATUS}, 'ok')", raw="struct(bases, quals)"))
-        trimmed = judge_by_window(checked.withColumns(exprs(quals="if(fault IS NULL, quals, '')")), self._settings)
+        checked = derive(reads, fault=f"nullif({READ_STATUS}, 'ok')", raw="struct(bases, quals)")
+        trimmed = judge_by_window(derive(checked, quals="if(fault IS NULL, quals, '')"), self._settings)
         return trimmed.selectExpr(
             *READ,
             "if(fault IS NULL, upper(bases), raw.bases) AS bases",
