@@ -104,6 +104,14 @@ def alignment_summary(data):
     return summaries
 
 
+def read_length_histogram(data):
+    for sample, own in by_sample(data).items():
+        for category, bit in ("FIRST", 64), ("SECOND", 128), ("PAIR", 0):
+            lengths = Counter(len(row.bases) for row in having(own, bit, 256 | 512 | 2048) if row.bases is not None)
+            for length, count in lengths.items():
+                yield Row(sample_name=sample, category=category, read_length=length, read_count=count)
+
+
 def insert_sizes(data):
     for sample, rows in by_sample(data).items():
         sizes = defaultdict(list)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from tests.naive.common import genotypes_of, reverse_complement
 
 CONTIG = "odd_main"
-SAMPLES = ("007", "Zoë a.b", "a/b=c%41")
+SAMPLES = ("007", " Zoë a.b/c=d%41*", "")
 START = datetime(2024, 4, 20, 23, 30, tzinfo=UTC)
 
 

@@ -5,7 +5,6 @@ import math
 import random
 from dataclasses import dataclass
 from pathlib import Path
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +16,7 @@ from tests.naive.common import Row
 from tests.odd_rows import OddRows
 from varloom.operators.genome import Genome
 from varloom.schemas import GENOME, LINES, TABLES
+from varloom.storage import partition_value
 
 
 @dataclass
@@ -125,7 +125,7 @@ def stored_rows(folder: Path) -> list[Row]:
 
 def subfolders(folder: Path) -> dict[str, Path]:
     """The folders of a partitioned output by the value that they hold."""
-    return {unquote(path.name.partition("=")[2]): path for path in Path(folder).glob("*=*")}
+    return {partition_value(path.name): path for path in Path(folder).glob("*=*")}
 
 
 def only_version(stage: Path) -> Path:

@@ -21,6 +21,12 @@ from varloom.plans.settings import RunSettings, with_changes
 from varloom.plans.stages import StagedRun
 from varloom.sources.sam import read_alignments
 
+# A made-up contig with a gene that starts at 301, and two variants of it.
+BACKGROUND = random_bases(random.Random(2), 1500)
+CONTIG = BACKGROUND[:298] + "CCATGAAATGG" + BACKGROUND[309:900] + "CGAT" + BACKGROUND[904:]
+WITH_STOP = CONTIG[:303] + "T" + CONTIG[304:]
+WITH_DELETION = CONTIG[:901] + CONTIG[903:]
+
 
 def as_record(record_id, site):
     called = {call.sample_name: call.gt for call in site.calls}
@@ -39,7 +45,9 @@ def as_record(record_id, site):
 
 def test_frequencies_follow_exactly_from_the_written_alignments(spark, finished, project):
     job = finished("reads_to_frequencies")
-    mapped = Data(project.folder, alignments=rows_of(read_alignments(spark, str(only_version(job.folder / "map")))))
+    mapped = Data(
+        project.folder, alignments=rows_of(read_alignments(spark, str(only_version(job.folder / "batches/0/map"))))
+    )
     records = [as_record(n, site) for n, site in enumerate(naive_calling.alignments_to_cohort_variants(mapped))]
     assert job.rows
     assert_same_rows(job.table, naive_effects.variants_to_frequencies(Data(project.folder, cohort_variants=records)))
@@ -52,41 +60,50 @@ def test_the_other_switches_remove_duplicates_and_agree_on_clear_variants(spark,
         }
 
     job, clear = finished("reads_to_frequencies_soft"), variants(finished("reads_to_frequencies"), 5)
-    mapped = Data(project.folder, alignments=rows_of(read_alignments(spark, str(only_version(job.folder / "map")))))
-    kept = read_alignments(spark, str(only_version(job.folder / "duplicates") / "alignments"))
+    mapped = Data(
+        project.folder, alignments=rows_of(read_alignments(spark, str(only_version(job.folder / "batches/0/map"))))
+    )
+    kept = read_alignments(spark, str(only_version(job.folder / "batches/0/duplicates") / "alignments"))
     assert_same_rows(kept.drop("aux_tags"), naive_alignments.remove_duplicates(mapped))
     assert (only_version(job.folder / "models") / "SNP.json").exists()
     assert len(clear & variants(job, 1)) >= 0.8 * len(clear) > 0
 
 
-def write_input_files(folder: Path) -> dict:
-    """A small project as files; returns the within-sample frequency of each planted variant."""
-    rng = random.Random(2)
-    contig = random_bases(rng, 298) + "CCATGAAATGG" + random_bases(rng, 591) + "CGAT" + random_bases(rng, 596)
-    stop, deletion = contig[:303] + "T" + contig[304:], contig[:901] + contig[903:]
-    (folder / "fastq").mkdir()
-    for sample, haplotypes in {"pure": [stop], "mixed one": [contig, deletion]}.items():
-        fragments = [haplotypes[n % len(haplotypes)][4 * n : 4 * n + 250] for n in range(310)]
-        for mate, strands in (1, fragments), (2, map(reverse_complement, fragments)):
-            text = "".join(f"@r{n}/{mate} note\n{strand[:100]}\n+\n{'@' * 100}\n" for n, strand in enumerate(strands))
-            (folder / "fastq" / f"{sample}_R{mate}.fastq.gz").write_bytes(gzip.compress(text.encode()))
-    (folder / "genome.fa").write_text(
-        ">c a contig\n" + "".join(contig[n : n + 70] + "\n" for n in range(0, len(contig), 70))
-    )
-    (folder / "genes.gff").write_text("c\t.\tmRNA\t301\t600\t.\t+\t.\tID=t\nc\t.\tCDS\t301\t600\t.\t+\t0\tParent=t\n")
+def write_genome_files(folder: Path) -> None:
+    (folder / "genome.fa").write_text(">c a contig\n" + "".join(CONTIG[n : n + 70] + "\n" for n in range(0, 1500, 70)))
+    (folder / "genes.gff").write_text("c . mRNA 301 600 . + . ID=t\nc . CDS 301 600 . + 0 Parent=t".replace(" ", "\t"))
     (folder / "core.bed").write_text("c\t0\t1500")
-    return {
-        ("pure", "304", "T", "stop_gained", "p.K2*"): 1, ("mixed one", "901", "C", "downstream_gene_variant", "NA"): 0.5
-    }
 
 
-def test_the_command_line_finds_planted_variants_in_files_and_then_has_nothing_to_redo(spark, tmp_path, capsys):
-    planted = write_input_files(tmp_path)
-    inputs = {"fastq": "fastq", "fasta": "genome.fa", "gff": "genes.gff", "bed": "core.bed", "out": "run"}
-    for action in "ran", "skipped":
+def write_sample(folder: Path, sample: str, haplotypes: list[str]) -> None:
+    (folder / "fastq").mkdir(exist_ok=True)
+    fragments = [haplotypes[n % len(haplotypes)][4 * n : 4 * n + 250] for n in range(310)]
+    for mate, strands in (1, fragments), (2, map(reverse_complement, fragments)):
+        text = "".join(f"@r{n}/{mate} note\n{strand[:100]}\n+\n{'@' * 100}\n" for n, strand in enumerate(strands))
+        (folder / "fastq" / f"{sample}_R{mate}.fastq.gz").write_bytes(gzip.compress(text.encode()))
+
+
+def test_the_command_line_finds_planted_variants_and_adds_a_sample_without_redoing_the_others(spark, tmp_path, capsys):
+    def stages_that_ran():
+        inputs = {"fastq": "fastq", "fasta": "genome.fa", "gff": "genes.gff", "bed": "core.bed", "out": "run"}
         main(["run", *(f"--{option}={tmp_path / name}" for option, name in inputs.items())])
-        assert {line.split()[1] for line in capsys.readouterr().out.splitlines()} == {action}
-    headings, *lines = fields_of(only_version(tmp_path / "run" / "tables") / "long.tsv")
+        return {
+            name: path for name, action, path in map(str.split, capsys.readouterr().out.splitlines()) if action == "ran"
+        }
+
+    write_genome_files(tmp_path)
+    write_sample(tmp_path, "pure", [WITH_STOP])
+    assert "batches/0/map" in stages_that_ran()
+    assert not stages_that_ran()
+    write_sample(tmp_path, "mixed [1]", [CONTIG, WITH_DELETION])
+    ran = stages_that_ran()
+    assert "batches/1/map" in ran and not any(name.startswith(("batches/0", "index", "transcripts")) for name in ran)
+
+    planted = {
+        ("pure", "304", "T", "stop_gained", "p.K2*"): 1,
+        ("mixed [1]", "901", "C", "downstream_gene_variant", "NA"): 0.5,
+    }
+    headings, *lines = fields_of(Path(ran["tables"]) / "long.tsv")
     rows = [Row(zip(headings, fields)) for fields in lines]
     found = {
         (row.sample_name, row.POS, row.ALT, row.Annotation, row["HGVS.p"]): float(row.alt_allele_freq) for row in rows

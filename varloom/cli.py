@@ -62,7 +62,7 @@ def _run(options: argparse.Namespace) -> None:
             settings,
         )
     for stage, action in run.actions.items():
-        print(f"{stage:24} {action:8} {run.paths[stage]}")
+        print(f"{stage:28} {action:8} {run.paths[stage]}")
 
 
 def _job(options: argparse.Namespace) -> None:

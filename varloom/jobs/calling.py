@@ -16,6 +16,7 @@ from varloom.sources.project import Tables
 from varloom.sources.vcf_writer import write_gvcfs, write_vcf
 from varloom.storage import output_folder
 
+# Where `update_cohort_calls` divides the earlier records from the later ones, unless it is told otherwise.
 FIRST_RELEASE = datetime(2024, 5, 1, tzinfo=UTC)
 
 

@@ -42,6 +42,11 @@ def alignment_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
     return alignment_stats.alignment_summary(tables.read("alignments", spread=True), tables.genome)
 
 
+def read_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each sample's first reads, second reads and both by length."""
+    return alignment_stats.read_length_histogram(Tables(spark, data_dir).read("alignments"))
+
+
 def insert_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each sample's pairs by orientation and insert size, without rare orientations."""
     return insert_sizes.insert_size_histogram(Tables(spark, data_dir).read("alignments"))

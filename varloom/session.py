@@ -13,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     # A whole run compiles far more than the default of 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,17 +1,19 @@
 """The inputs of a project, either as a folder of Parquet tables or as the usual files."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.execution import checkpoint
+from varloom.execution import checkpoint, fan_out, union_all
 from varloom.operators.genome import Genome
 from varloom.schemas import TABLES
 from varloom.sources.bed import parse_bed
 from varloom.sources.fasta import read_genome
-from varloom.sources.fastq import read_fastq
+from varloom.sources.fastq import fastq_files, read_fastq
 from varloom.sources.lines import read_lines
 from varloom.sources.vcf import read_vcf
 from varloom.storage import Folder
@@ -62,6 +64,14 @@ class Tables:
     def reads(self) -> DataFrame:
         return self.read("raw_reads")
 
+    @property
+    def read_sets(self) -> dict[str, object]:
+        """The sets of reads that can be processed apart, each with what shows a change. A table is one set."""
+        return {"raw_reads": Folder(self.spark, self.path("raw_reads")).fingerprint()}
+
+    def reads_of(self, read_sets: Sequence[str]) -> DataFrame:
+        return union_all(*map(self.read, read_sets))
+
     @property
     def gff_lines(self) -> DataFrame:
         return self.read("gff_lines")
@@ -85,7 +95,6 @@ class Files:
     def path(self, name: str) -> str:
         """The file that stands for a table."""
         paths = {
-            "raw_reads": self.fastq,
             "genome": self.fasta,
             "gff_lines": self.gff,
             "bed_lines": self.bed,
@@ -104,9 +113,14 @@ class Files:
         return parse_bed(read_lines(self.spark, self.bed))
 
     @cached_property
-    def reads(self) -> DataFrame:
+    def read_sets(self) -> dict[str, list]:
+        """The sets of reads that can be processed apart, each with what shows a change. A sample is one set."""
+        return fastq_files(self.spark, self.fastq)
+
+    def reads_of(self, read_sets: Sequence[str]) -> DataFrame:
         """The reads, unpacked once: gzip cannot be split, and trimming passes over them several times."""
-        return checkpoint(read_fastq(self.spark, self.fastq))
+        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file[0]) for name in read_sets for file in self.read_sets[name]]
+        return checkpoint(fan_out(read_fastq(self.spark, paths), "sample_name", "read_name"))
 
     @cached_property
     def gff_lines(self) -> DataFrame:

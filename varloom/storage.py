@@ -10,8 +10,9 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,6 +87,17 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} has already been written")
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: str, column: str) -> DataFrame:
+    """Read Parquet that is partitioned by a text column without nulls, in which Spark stores '' as null."""
+    return spark.read.schema(schema).parquet(path).fillna("", [column])
+
+
+def partition_value(folder_name: str) -> str:
+    """The text that a `column=value` folder stands for."""
+    value = folder_name.partition("=")[2]
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
 @dataclass(frozen=True)
 class Version:
     """One complete output: its number, its folder's name and path, and what its writer noted."""
