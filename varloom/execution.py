@@ -93,7 +93,8 @@ def fan_out(df: DataFrame, *keys) -> DataFrame:
     spark = df.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     count = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(count, spark.sparkContext.defaultParallelism), *keys)
+    # Spark drops a repartition that repeats the keys of the aggregate below it, but not in another order.
+    return df.repartition(max(count, spark.sparkContext.defaultParallelism), *reversed(keys))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

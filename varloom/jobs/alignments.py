@@ -16,13 +16,19 @@ _PLACEMENT = ["aln_id", "sample_name", "read_name", "flag", "chrom", "pos"]
 
 
 def fix_mates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair mate positions, mate flags and insert sizes, and add the mate's score, CIGAR and quality."""
+    """Make each alignment's mate fields agree with the row of its mate.
+
+    Aligners and filters can leave them stale. Rows without a mate are returned unchanged.
+    """
     fixed = alignments.fix_mates(Tables(spark, data_dir).read("alignments"))
     return fixed.select("aln_id", "flag", "mate_chrom", "mate_pos", "tlen", "mate_score", "mate_cigar", "mate_mapq")
 
 
 def clean_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soft-clip alignments that hang over a contig's end, and zero the mapping quality of unmapped reads."""
+    """Remove two kinds of impossible values that make other programs reject alignments.
+
+    Bases aligned past a contig's end become a soft clip, and unmapped reads lose their mapping quality.
+    """
     tables = Tables(spark, data_dir)
     return (
         alignments.clean_alignments(tables.read("alignments"), tables.genome)
@@ -31,7 +37,10 @@ def clean_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_coordinate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each sample's alignments in coordinate order, and return every row's rank in it."""
+    """Write each sample's alignments in genome order, so that they can be read by region.
+
+    The result gives every row's place in that order.
+    """
     tables = Tables(spark, data_dir)
     rows = tables.read("alignments")
     ranked, _ = in_parallel(
@@ -45,13 +54,19 @@ def sort_by_coordinate(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def restrict_to_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the alignments that overlap the core regions."""
+    """Select the alignments that reach into the core regions.
+
+    `overlap_bases` says how many core positions each one spans.
+    """
     tables = Tables(spark, data_dir)
     return alignments.alignments_in(tables.read("alignments"), tables.core)
 
 
 def export_sam(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write SAM text per sample, and return the records as they read back."""
+    """Write each sample's alignments as SAM, for programs that cannot read Parquet.
+
+    The result is parsed from the written files, and so shows what such a program would see.
+    """
     tables, path = Tables(spark, data_dir), f"{output_folder(spark, out_dir, 'sam')}/alignments.sam"
     write_sam(tables.read("alignments"), tables.genome, path)
     return parse_sam(scan_text(spark, path)).selectExpr(
@@ -60,14 +75,22 @@ def export_sam(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def mark_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flag all but the best template of each molecule, drop optical duplicates, and write sorted alignments."""
+    """Flag the read pairs that repeat a molecule, so that calling counts each molecule once.
+
+    The pair with the best base qualities stays unflagged. Copies made on the flow cell are dropped. The
+    rest is written sorted, with the duplicate metrics.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "marked")
     write_marked(tables.read("alignments"), tables.genome, folder)
     return read_alignments(spark, f"{folder}/alignments").select(*_PLACEMENT)
 
 
 def remove_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the first template of each molecule, add mate tags, and write sorted alignments."""
+    """Drop the read pairs that repeat a molecule, instead of flagging them.
+
+    The first pair in file order stays. The rest is written sorted, with each mate's CIGAR and quality
+    as tags.
+    """
     tables, path = Tables(spark, data_dir), f"{output_folder(spark, out_dir, 'deduplicated')}/alignments"
     write_alignments(duplicates.remove_duplicates(tables.read("alignments")), tables.genome, path)
     return read_alignments(spark, path).selectExpr(
@@ -78,13 +101,19 @@ def remove_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def optical_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group duplicates that lie close together on a flow-cell tile, and name the one to keep."""
+    """Show which duplicates are one cluster that the sequencer read several times.
+
+    There is a row per member of such a group, with the member that is kept.
+    """
     templates = checkpoint(duplicates.templates(Tables(spark, data_dir).read("alignments")))
     return optical_clusters(checkpoint(duplicates.duplicate_sets(templates)))
 
 
 def duplicate_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each sample's duplication rate and estimated library size."""
+    """Write how duplicated each library is, and how many molecules it probably holds.
+
+    A library size near the pairs already seen means that more sequencing would add little.
+    """
     metrics = checkpoint(duplicates.Duplicates(Tables(spark, data_dir).read("alignments")).metrics())
     write_table(
         metrics, f"{output_folder(spark, out_dir, 'duplicates')}/metrics.tsv", [], files=metrics.select("sample_name")

@@ -38,44 +38,70 @@ def _write_call_set(cohort: Cohort, genome: Genome, path: str) -> DataFrame:
 
 
 def pileup_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the alleles that each sample's reads show at every core position, by strand."""
+    """Count what each sample's reads show at every core position: the evidence behind the calls.
+
+    There is a row per observed base, insertion or deletion, with its reads on either strand.
+    """
     return _pileup(spark, data_dir).allele_counts()
 
 
 def call_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call diploid SNP and indel genotypes per sample, with likelihoods."""
+    """Find the positions at which each sample differs from the genome.
+
+    Each call has its diploid genotype, its reads per allele and the likelihoods of all genotypes.
+    """
     return calling.call_genotypes(_pileup(spark, data_dir)).select(*calling.CALL_COLUMNS)
 
 
 def active_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the padded regions in which each sample shows variation."""
+    """Outline the stretches around each sample's calls, within which phasing and reassembly work.
+
+    `active_count` is the number of calls in a stretch.
+    """
     pileup = _pileup(spark, data_dir)
     return calling.active_regions(calling.call_genotypes(pileup), pileup.genome)
 
 
 def phase_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Phase neighbouring heterozygous calls by the read pairs that span them."""
+    """Tell which alleles of nearby heterozygous calls lie on the same copy, from read pairs that cover both.
+
+    Only sites that could be linked to a neighbour are returned.
+    """
     pileup = _pileup(spark, data_dir)
     return phasing.phase_variants(checkpoint(calling.call_genotypes(pileup)), pileup)
 
 
 def call_assembled_haplotypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call clustered variants and long indels per sample by reassembling the reads of its active regions."""
+    """Call variants from haplotypes reassembled out of the reads, rather than from their alignments.
+
+    This finds long indels and dense clusters that the pileup misses. There is a row per sample and
+    variant that it carries.
+    """
     return assembly.call_assembled_haplotypes(_pileup(spark, data_dir))
 
 
 def site_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute depth, mapping quality and strand bias at every called site."""
+    """Measure at every called site the signs of an artifact: odd depth, poor mapping and strand bias.
+
+    Strand counts are those of the samples that carry a variant there.
+    """
     return site_statistics.site_annotations(_site_evidence(spark, data_dir))
 
 
 def rank_sum_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test at every called site whether alternate reads map worse, or show the variant nearer their ends."""
+    """Compare the reads that show a variant with those that do not, at every called site.
+
+    A strongly negative score means that the variant comes from badly mapped reads or from read ends.
+    """
     return site_statistics.rank_sum_annotations(_site_evidence(spark, data_dir))
 
 
 def call_sample_gvcfs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each sample's gVCF over the core: phased variant records and banded reference blocks."""
+    """Write a gVCF for each sample, so that the cohort can be genotyped without its reads.
+
+    Every core position lies in one record: a call, or a block that says how sure the sample is to match
+    the genome. The written calls are phased.
+    """
     pileup = _pileup(spark, data_dir)
     samples = checkpoint(samples_of(Tables(spark, data_dir).read("alignments")))
     records = checkpoint(sample_gvcfs(pileup, samples))
@@ -86,14 +112,22 @@ def call_sample_gvcfs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def import_cohort_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the gVCF records into the cohort store; return each sample's evidence at every variant site."""
+    """Line up all samples' gVCF records at the sites where any of them has a variant, and store that.
+
+    There is a row per site and sample with data there. Given an earlier `out_dir`, the records are
+    merged into its store.
+    """
     tables = Tables(spark, data_dir)
     store = CohortStore(spark, f"{output_folder(spark, out_dir, 'cohort')}/store")
     return store.merge(tables.read("gvcf_records"), tables.core).cells().drop("pgt", "pid", "ps")
 
 
 def joint_genotype(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Genotype all samples together from the cohort store, and write the VCF of confident sites."""
+    """Decide from all samples together which variants are real, and write the cohort's VCF.
+
+    Weak evidence in several samples adds up here. The result has a row per confident site with its
+    calls.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "joint")
     cohort = CohortStore(spark, f"{folder}/store").merge(tables.read("gvcf_records"), tables.core)
     calls = "transform(filter(genotypes, g -> g.gt != './.'), g -> struct(g.sample_name AS sample_name, g.gt AS gt))"
@@ -107,7 +141,10 @@ def joint_genotype(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def update_cohort_calls(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = FIRST_RELEASE
 ) -> DataFrame:
-    """Call the cohort as it stood before `since`, merge in the later records, and report how each site changed."""
+    """Show what the records called from `since` on change in a cohort that was called before.
+
+    Both call sets are written. Earlier samples are genotyped at the new sites too.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "cohort-update")
     store, records, is_later = (
         CohortStore(spark, f"{folder}/store"), tables.read("gvcf_records"), F.col("called_at") >= since
@@ -124,5 +161,9 @@ def update_cohort_calls(
 
 
 def cohort_allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate population allele frequencies from likelihoods, so that thin samples count by their evidence."""
+    """Estimate how common each allele is in the population.
+
+    It uses likelihoods rather than calls, so a thinly covered sample counts only as far as its reads
+    go.
+    """
     return joint.population_frequencies(Tables(spark, data_dir).read("cohort_variants", spread=True))

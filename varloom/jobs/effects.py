@@ -25,14 +25,20 @@ def _variants_and_transcripts(spark: SparkSession, data_dir: str) -> list[DataFr
 
 
 def annotate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate every variant relative to each transcript within 5,000 bases."""
+    """Say for every variant in which part of each nearby transcript it lies.
+
+    A variant with no transcript within 5,000 bases has one intergenic row.
+    """
     return effects.annotate_regions(*_variants_and_transcripts(spark, data_dir)).select(
         *_EFFECT, "region", "distance", "near_splice"
     )
 
 
 def annotate_coding_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict what each coding variant does to the protein, with its impact."""
+    """Say what each variant in a coding sequence does to the protein, and how severe that is.
+
+    Each variant is judged on its own, even if another falls in the same codon.
+    """
     coding = effects.annotate_regions(*_variants_and_transcripts(spark, data_dir)).where("region = 'cds'")
     return effects.annotate_effects(coding).selectExpr(
         *_EFFECT, "coding_effect AS annotation", "coding_impact AS impact", "cds_pos", "aa_pos", "ref_aa", "alt_aa"
@@ -40,13 +46,17 @@ def annotate_coding_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hgvs_snp_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name every SNP inside a coding transcript in HGVS notation."""
+    """Name the SNPs in coding transcripts the way the literature does, such as c.227A>C and p.K76T."""
     located = effects.annotate_regions(*_variants_and_transcripts(spark, data_dir))
     return hgvs.name_coding_snps(effects.annotate_effects(located)).select(*_EFFECT, "hgvs_c", "hgvs_p")
 
 
 def hgvs_indel_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name every insertion, deletion and multi-base change inside a transcript in HGVS notation."""
+    """Name the indels and multi-base changes in transcripts, such as c.13_15del and p.Q5del.
+
+    As HGVS asks, a change in a repeat is placed as far along the transcript as it can go. `hgvs_p` is
+    null outside the coding sequence.
+    """
     variants, transcripts = _variants_and_transcripts(spark, data_dir)
     changes = variants.where("variant_type IN ('INDEL', 'MNP')")
     names = annotation.named_effects(
@@ -58,9 +68,10 @@ def hgvs_indel_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_variants(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, transcripts_path: str | None = None
 ) -> DataFrame:
-    """Write the passing variants with all their effects as a VCF; return each one's most severe effect.
+    """Write the passing variants as a VCF with all their effects on nearby transcripts.
 
-    The transcript table is written to the output folder, unless `transcripts_path` names an earlier one.
+    The result has each variant's most severe effect. The transcript table is written to the output
+    folder, unless `transcripts_path` names an earlier one.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "annotated")
 
@@ -80,7 +91,10 @@ def annotate_variants(
 
 
 def gene_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each gene's passing variants by impact, and the samples that carry a high-impact one."""
+    """Show which genes the passing variants hit, how hard, and in how many samples.
+
+    Every gene has a row. A variant counts once per gene, by its worst effect on any transcript.
+    """
     labelled, transcripts = in_parallel(
         spark,
         lambda: labelled_cohort(Tables(spark, data_dir)),

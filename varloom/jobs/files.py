@@ -16,7 +16,10 @@ _log = logging.getLogger(__name__)
 
 
 def discover_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find the samples by their FASTQ names; write the manifest of complete ones, and the others as errors."""
+    """Work out from the FASTQ file names which samples a run has.
+
+    Complete samples go to the manifest. Those without a second file are logged and written as errors.
+    """
     samples = checkpoint(manifests.discover_samples(Tables(spark, data_dir).read("project_files")))
     incomplete, folder = samples.where("status != 'ok'"), output_folder(spark, out_dir, "samples")
     errors, *_ = in_parallel(
@@ -31,14 +34,21 @@ def discover_samples(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def fastq_rename_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the plan for renaming instrument-style FASTQ files, flagging renames that would overwrite data."""
+    """Propose sample-style names for files that still carry the instrument's names.
+
+    The new name drops the lane, so two files may claim it; such rows have the status 'collision'. Only
+    the plan is written.
+    """
     plan = checkpoint(manifests.plan_fastq_renames(Tables(spark, data_dir).read("project_files")))
     write_table(plan, f"{output_folder(spark, out_dir, 'renames')}/rename_plan.tsv", ["file_path"])
     return plan
 
 
 def sample_vcf_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the map from samples to their gVCF files, and flag samples that have no reads any more."""
+    """Write the list of samples and gVCF files that a cohort import starts from.
+
+    `is_stale` warns of a gVCF left over from a sample whose reads are gone.
+    """
     rows = manifests.sample_map(Tables(spark, data_dir).read("project_files"))
     path = f"{output_folder(spark, out_dir, 'sample-map')}/sample_map.tsv"
     write_table(rows, path, ["line_no"], columns=["sample_name", "file_path"], header=False)
@@ -46,7 +56,10 @@ def sample_vcf_map(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def mapped_reads_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gather mapped, duplicate and unmapped counts from the samples' flag reports, and list unreadable reports."""
+    """Condense a folder of per-sample flag reports into one table of mapped, duplicate and unmapped reads.
+
+    Reports that lack one of the counts are listed apart.
+    """
     reports = checkpoint(
         parse_flag_reports(listed_flag_reports(Tables(spark, data_dir).read("project_files"))).drop("file_text")
     )

@@ -18,18 +18,28 @@ from varloom.storage import output_folder
 
 
 def prepare_reference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the genome's FASTA, dictionary, index and gene BED; return one row per contig."""
+    """Write the genome as FASTA with the side files that other programs expect: dictionary, index and gene BED.
+
+    The FASTA is read back and compared before the job ends. The result describes each contig.
+    """
     tables = Tables(spark, data_dir)
     return write_genome_files(tables.genome, tables.gff_lines, output_folder(spark, out_dir, "genome"))
 
 
 def read_fasta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the coding and protein FASTA files into one row per record."""
+    """Turn the lines of the supplier's FASTA files into whole sequences.
+
+    There is a row per header line, even if its name repeats or it has no sequence.
+    """
     return parse_fasta(Tables(spark, data_dir).read("fasta_lines"))
 
 
 def read_gff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the gene models into a table of typed features, and set malformed lines aside."""
+    """Load the gene models as a typed table, so that later jobs need not parse text.
+
+    There is a row per feature line. The written table also has all attributes; malformed lines are set
+    aside.
+    """
     lines, folder = Tables(spark, data_dir).gff_lines, output_folder(spark, out_dir, "features")
     features, _ = in_parallel(
         spark,
@@ -40,14 +50,22 @@ def read_gff(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def read_bed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the BED files, set malformed lines aside, and give each interval the merged span that holds it."""
+    """Load the target regions, and show which of them run together.
+
+    Each interval comes with the extent of the chain of overlapping or touching intervals in its file.
+    Malformed lines are set aside.
+    """
     lines = Tables(spark, data_dir).read("bed_lines")
     quarantine(malformed_bed_lines(lines), f"{output_folder(spark, out_dir, 'intervals')}/quarantine")
     return with_merged_span(parse_bed(lines), ["file_name", "chrom"])
 
 
 def fetch_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the genome's bases under every BED interval."""
+    """Get the sequence of every BED interval, for instance to design primers or to check a panel.
+
+    Bases are those of the plus strand with their case. `is_complete` is false where the genome ends
+    first.
+    """
     tables = Tables(spark, data_dir)
     return fetch_regions(
         parse_bed(tables.read("bed_lines")).select("line_id", "chrom", "start_pos", "end_pos"), tables.genome
@@ -57,20 +75,30 @@ def fetch_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 def gff_to_bed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = gff.GENE_FEATURE
 ) -> DataFrame:
-    """Write the features that mention `pattern` as a sorted ten-column BED."""
+    """Write the genes as a sorted BED, the form that interval tools take.
+
+    A feature is kept if its BED line mentions `pattern` anywhere. The result has the written lines.
+    """
     rows = gff.gff_to_bed(Tables(spark, data_dir).gff_lines, pattern)
     write_bed(rows, f"{output_folder(spark, out_dir, 'genes')}/genes.bed")
     return rows.select("line_id", "line_no", "chrom", "start_pos", "end_pos", "feature_type", "bed_text")
 
 
 def build_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link genes, transcripts, exons and CDS into transcript models with spliced coding sequences."""
+    """Assemble each transcript's exons, coding spans and spliced coding sequence from the GFF.
+
+    These models are what variants are annotated against.
+    """
     tables = Tables(spark, data_dir)
     return transcripts.build_transcripts(gff.parse_gff(tables.gff_lines), tables.genome)
 
 
 def build_annotation_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the transcript table, check it against the supplier's sequences, and list what fails."""
+    """Write the transcript table, and check that it yields the sequences that the supplier lists.
+
+    A mismatch usually means that genome and gene models are of different releases. The result has a row
+    per coding transcript; those that fail a check are also written out.
+    """
     folder = output_folder(spark, out_dir, "annotation-database")
     models, records = in_parallel(
         spark,
@@ -85,6 +113,9 @@ def build_annotation_database(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def build_seed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the mapping index; return every position whose word is not over-frequent."""
+    """Write the index that mapping looks words up in, so that it is built once per genome.
+
+    The result lists every position with its word, except for words too frequent to place a read.
+    """
     index = save(seed_index(Tables(spark, data_dir).genome), f"{output_folder(spark, out_dir, 'seeds')}/index")
     return seed_table(index)

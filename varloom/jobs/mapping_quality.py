@@ -10,7 +10,10 @@ from varloom.storage import output_folder
 
 
 def mapping_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all five mapping-quality reports for every sample, and return their headline figures."""
+    """Write every report on each sample's alignments: contigs, flags, depth, insert sizes and error rates.
+
+    The result is one row per sample with the figures to look at first.
+    """
     tables = Tables(spark, data_dir)
     return write_mapping_reports(
         tables.read("alignments"), tables.genome, output_folder(spark, out_dir, "mapping-reports")
@@ -18,23 +21,36 @@ def mapping_quality_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def contig_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count mapped and unmapped alignments per sample and contig, empty contigs included."""
+    """Show how each sample's reads are spread over the contigs.
+
+    Contigs without reads have zeros, and reads without a known contig count under '*'.
+    """
     tables = Tables(spark, data_dir)
     return alignment_stats.contig_stats(tables.read("alignments"), tables.genome)
 
 
 def flag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sample's alignments by flag category, for QC-passed and QC-failed reads."""
+    """Break each sample's alignments down by what their flags say.
+
+    Every sample has one row for reads that passed the instrument's check and one for those that failed
+    it.
+    """
     return alignment_stats.flag_stats(Tables(spark, data_dir).read("alignments"))
 
 
 def mapping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sample's mapped, duplicate and unmapped reads straight from its alignments."""
+    """Count each sample's mapped, duplicate and unmapped reads straight from its alignments.
+
+    These are the figures of `mapped_reads_stats`, for when no flag reports have been written.
+    """
     return alignment_stats.mapping_summary(flag_stats(spark, data_dir))
 
 
 def alignment_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Summarize aligned share, error rates, strand balance and chimeras, and write read-length histograms."""
+    """Measure how well each sample's reads fit the genome.
+
+    First reads, second reads and both get a row each. Histograms of read lengths are written alongside.
+    """
     tables = Tables(spark, data_dir)
     write_read_lengths(
         tables.read("alignments"), f"{output_folder(spark, out_dir, 'alignment-summary')}/read_lengths.tsv"
@@ -43,38 +59,56 @@ def alignment_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def read_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sample's first reads, second reads and both by length."""
+    """Count each sample's first reads, second reads and both by length.
+
+    Many short reads point to short fragments or to heavy trimming.
+    """
     return alignment_stats.read_length_histogram(Tables(spark, data_dir).read("alignments"))
 
 
 def insert_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sample's pairs by orientation and insert size, without rare orientations."""
+    """Give the distribution of fragment lengths in each library.
+
+    Pairs are counted per orientation; an orientation that few of a sample's pairs have is left out.
+    """
     return insert_sizes.insert_size_histogram(Tables(spark, data_dir).read("alignments"))
 
 
 def insert_size_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each sample's insert sizes: median, mode, spread, central widths and outlier-free mean."""
+    """Describe each library's fragment lengths by their centre and spread.
+
+    Chimeric pairs give huge sizes, so mean and deviation leave out sizes far above the median.
+    """
     return insert_sizes.insert_size_metrics(insert_size_histogram(spark, data_dir))
 
 
 def depth_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sample's read depth at every covered position."""
+    """Count the reads on every position that a sample covers.
+
+    Duplicates, secondary and failed alignments do not count, nor do deleted bases.
+    """
     return coverage.depth_per_position(coverage.depth_runs(Tables(spark, data_dir).read("alignments")))
 
 
 def core_depth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sample's covered core positions by depth."""
+    """Count each sample's covered core positions by depth, to show how even its coverage is."""
     tables = Tables(spark, data_dir)
     return coverage.depth_histogram(coverage.depth_runs(tables.read("alignments")), tables.core)
 
 
 def approx_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give percentiles of each sample's depth over the covered core, for a quick coverage check."""
+    """Give six percentiles of each sample's depth, as a quick check before calling.
+
+    Only covered core positions count. The values come from the depth histogram, and are in fact exact.
+    """
     return coverage.depth_quantiles(core_depth_histogram(spark, data_dir))
 
 
 def marker_gene_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well each sample covers each marker gene, to tell absent mutations from absent data."""
+    """Show whether each sample has enough reads on each marker gene for a missing mutation to mean something.
+
+    Every sample and marker has a row, with depths and the share of positions at 1, 5 and 10 reads.
+    """
     tables = Tables(spark, data_dir)
     rows = tables.read("alignments")
     return coverage.marker_coverage(coverage.depth_runs(rows), tables.markers, samples_of(rows))

@@ -13,7 +13,11 @@ from varloom.streaming.pairing import PairingStream
 
 
 def stream_trim_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Trim reads as they arrive and release each pair once both mates have survived."""
+    """Trim reads while they arrive, so that mapping can start before a run has ended.
+
+    A pair is released as soon as both mates have survived. Those still alone at the end are written as
+    unpaired.
+    """
     folder = output_folder(spark, out_dir, "pair-stream")
     stream = PairingStream(spark, folder)
     stream.run(replay(Tables(spark, data_dir).reads, f"{folder}/inbox"))
@@ -22,27 +26,39 @@ def stream_trim_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_run_yield(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each sample's yield and quality per day up to date while reads arrive late and repeated."""
+    """Follow how many reads and good bases each sample gets per day while a run goes on.
+
+    Late reads still count for their day, and repeated ones count once.
+    """
     folder = output_folder(spark, out_dir, "yield-stream")
     return monitors.track_yield(replay(Tables(spark, data_dir).reads, f"{folder}/inbox"), folder)
 
 
 def stream_mapping_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the report of mapped, duplicate and unmapped reads up to date as alignments arrive."""
+    """Follow each sample's mapped, duplicate and unmapped reads while alignments arrive.
+
+    The report is written anew after every batch.
+    """
     folder = output_folder(spark, out_dir, "mapping-stream")
     rows = Tables(spark, data_dir).read("alignments").select("sample_name", "flag")
     return monitors.track_mapping(replay(rows, f"{folder}/inbox"), folder)
 
 
 def stream_marker_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track the coverage of the marker genes as alignments arrive, to see when a sample has enough."""
+    """Follow the depth on the marker genes while alignments arrive, to know when sequencing can stop.
+
+    A sample has a row for each marker that its reads have reached.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "coverage-stream")
     rows = tables.read("alignments").select("sample_name", "flag", "chrom", "pos", "cigar")
     return monitors.track_marker_coverage(replay(rows, f"{folder}/inbox"), tables.markers, folder)
 
 
 def stream_gvcf_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the table of current per-sample calls up to date as new, repeated and late records arrive."""
+    """Maintain the table of each sample's latest calls while gVCF records arrive.
+
+    A record replaces another at its position only if it was called later, whenever it comes.
+    """
     folder = output_folder(spark, out_dir, "call-stream")
     current = monitors.track_current_calls(
         replay(Tables(spark, data_dir).read("gvcf_records"), f"{folder}/inbox"), folder

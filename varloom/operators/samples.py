@@ -8,11 +8,12 @@ _SHARDS = 8
 
 
 def samples_of(df: DataFrame) -> DataFrame:
+    """The distinct `sample_name` values."""
     return df.select("sample_name").distinct()
 
 
 def for_every_sample(rows: DataFrame, samples: DataFrame) -> DataFrame:
-    """Repeat the rows for each sample.
+    """Repeat the rows for each sample, where the result itself needs that many rows.
 
     The samples are dealt into shards and joined by shard, so neither side has to fit in memory.
     """

@@ -8,11 +8,12 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +58,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(target))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._locate(name))
+
     def size(self, name: str = "") -> int:
         """The bytes in and below this folder or one of its entries; 0 if it does not exist."""
         target = self._locate(name)
@@ -87,6 +91,11 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} has already been written")
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str | StructType) -> DataFrame:
+    """The rows of any number of Parquet folders, which may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: str, column: str) -> DataFrame:
     """Read Parquet that is partitioned by a text column without nulls, in which Spark stores '' as null."""
     return spark.read.schema(schema).parquet(path).fillna("", [column])
@@ -120,6 +129,9 @@ class Versions:
         names = self.folder.names(self._MARKERS)
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
+    def is_complete(self, number: int) -> bool:
+        return self.folder.has(f"{self._MARKERS}/{number}.json")
+
     def get(self, number: int) -> Version:
         marker = self.folder.read_json(f"{self._MARKERS}/{number}.json")
         return Version(number, marker["folder"], f"{self.folder.path}/{marker['folder']}", marker["notes"])
@@ -133,10 +145,9 @@ class Versions:
 
         A `number` that is already complete is not written again, so a repeated attempt is harmless.
         """
-        numbers = self.numbers()
         if number is None:
-            number = max(numbers, default=-1) + 1
-        if number not in numbers:
+            number = max(self.numbers(), default=-1) + 1
+        if not self.is_complete(number):
             name = f"v{number}-{uuid.uuid4().hex[:8]}"
             notes = write(f"{self.folder.path}/{name}") or {}
             self.folder.write_json(f"{self._MARKERS}/{number}.json", {"folder": name, "notes": notes})

@@ -8,7 +8,7 @@ from varloom.operators.reads import PAIR, READ, READ_STATUS, pair_up
 from varloom.operators.trimming import WindowTrimming, judge_by_window, split_pairs
 from varloom.schemas import READS
 from varloom.sources.fastq import write_fastq
-from varloom.storage import Version, Versions
+from varloom.storage import Version, Versions, read_parquet
 from varloom.streaming.arrivals import run_stream
 from varloom.streaming.upserts import publish_batch
 
@@ -68,4 +68,4 @@ class PairingStream:
     def _read(self, batches: list[Version], status: str) -> DataFrame:
         wanted = f"status={status}"
         paths = [f"{batch.path}/{wanted}" for batch in batches if wanted in self._batches.folder.names(batch.name)]
-        return self._spark.read.schema(READS).parquet(*paths)
+        return read_parquet(self._spark, paths, READS)

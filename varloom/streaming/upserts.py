@@ -1,13 +1,13 @@
 """Exactly-once output of batches to plain Parquet."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varloom.execution import union_all
-from varloom.storage import Versions
+from varloom.storage import Versions, read_parquet
 
 _BATCH = "batch_no"
 
@@ -17,7 +17,7 @@ def publish_batch(versions: Versions, batch: DataFrame, batch_no: int, write: Ca
 
     A repeated batch is still read to its end, because only then does Spark commit its state.
     """
-    if batch_no in versions.numbers():
+    if versions.is_complete(batch_no):
         batch.write.format("noop").mode("append").save()
     else:
         versions.publish(write, batch_no)
@@ -26,8 +26,8 @@ def publish_batch(versions: Versions, batch: DataFrame, batch_no: int, write: Ca
 class UpsertTable:
     """A table with one row per key: the greatest by `precedence`, by default that of the latest batch.
 
-    A batch writes only its own rows and readers merge the parts. Once there are `max_parts`, the
-    next batch folds them into one.
+    A batch writes only its own rows, and readers merge the parts. Every `fold` parts of one level
+    become one part of the next, so parts stay few and a row is rewritten only a few times.
     """
 
     def __init__(
@@ -36,21 +36,24 @@ class UpsertTable:
         path: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (_BATCH,),
-        max_parts: int = 16,
+        fold: int = 8,
     ):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._keys = list(keys)
         self._precedence = list(precedence)
-        self._max_parts = max_parts
+        self._fold = fold
 
     def upsert(self, batch: DataFrame, batch_no: int) -> None:
         def write(path: str) -> dict:
-            rows, earlier = batch.withColumn(_BATCH, F.lit(batch_no).cast("bigint")), self._parts()
-            if len(earlier) >= self._max_parts:
-                rows, earlier = self._merged(union_all(rows, self._scan(earlier, rows.schema))), []
+            rows = batch.withColumn(_BATCH, F.lit(batch_no).cast("bigint"))
+            parts, level = self._parts(), 0
+            while list(parts.values()).count(level) >= max(self._fold - 1, 1):
+                level += 1
+            if folded := [name for name in parts if parts[name] < level]:
+                rows = self._merged(union_all(rows, self._scan(folded, rows.schema)))
             rows.write.parquet(path)
-            return {"earlier_parts": earlier}
+            return {"level": level, "other_parts": {name: parts[name] for name in parts if name not in folded}}
 
         publish_batch(self._versions, batch, batch_no, write)
 
@@ -59,12 +62,13 @@ class UpsertTable:
         stored = self._scan(self._parts(), StructType(list(schema)).add(_BATCH, "long"))
         return self._merged(stored).select(*schema.names)
 
-    def _parts(self) -> list[str]:
+    def _parts(self) -> dict[str, int]:
+        """The folders that make up the table, each with its level."""
         latest = self._versions.latest()
-        return [*latest.notes["earlier_parts"], latest.name] if latest else []
+        return latest.notes["other_parts"] | {latest.name: latest.notes["level"]} if latest else {}
 
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self._versions.folder.path}/{name}" for name in parts))
+    def _scan(self, parts: Iterable[str], schema: StructType) -> DataFrame:
+        return read_parquet(self._spark, [f"{self._versions.folder.path}/{name}" for name in parts], schema)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))
