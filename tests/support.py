@@ -1,5 +1,6 @@
 """Helpers for building inputs, reading outputs and comparing rows."""
 
+import csv
 import gzip
 import math
 import random
@@ -66,6 +67,11 @@ def fields_of(folder: Path) -> list[list[str]]:
     return [line.split("\t") for line in text_of(folder).split("\n")[:-1] if not line.startswith("##")]
 
 
+def report_of(folder: Path) -> list[list[str]]:
+    """The cells of a tab-separated report, which quotes empty and awkward text."""
+    return list(csv.reader(text_of(folder).splitlines(), delimiter="\t"))
+
+
 def _shaped(value, kind: pa.DataType):
     """A value as nested tuples with exactly the fields of its type."""
     if value is None:

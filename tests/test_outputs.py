@@ -1,7 +1,5 @@
 """The files that jobs write."""
 
-import csv
-
 import pytest
 
 from tests.naive import alignments as naive_alignments
@@ -13,7 +11,7 @@ from tests.naive import reads as naive_reads
 from tests.naive import studies as naive_studies
 from tests.naive import variants as naive_variants
 from tests.naive.common import Row, genotypes_of, grouped, info_of, pl_at
-from tests.support import assert_same_rows, fields_of, only_version, stored_rows, subfolders, text_of
+from tests.support import assert_same_rows, fields_of, only_version, report_of, stored_rows, subfolders, text_of
 from varloom.operators.alignment_stats import mapping_summary
 from varloom.sources.flag_reports import parse_flag_reports, read_flag_reports
 from varloom.sources.sam import read_alignments, read_sam
@@ -244,8 +242,7 @@ def test_relabelled_files_keep_their_header_and_order(finished, project):
 def test_reports_hold_the_returned_rows(finished, name):
     job = finished(name)
     expected = sorted(["NA" if value is None else str(value) for value in row.values()] for row in job.rows)
-    lines = text_of(next(job.folder.glob("*.tsv"))).splitlines()
-    assert list(csv.reader(lines, delimiter="\t")) == [job.table.column_names, *expected]
+    assert report_of(next(job.folder.glob("*.tsv"))) == [job.table.column_names, *expected]
 
 
 def test_sample_map_has_no_header(finished):

@@ -13,7 +13,7 @@ from varloom.storage import shared_folder
 
 # Session settings with their defaults: the most bytes to broadcast, and the most rows of one group in one task.
 BROADCAST_LIMIT = ("spark.varloom.broadcastLimitBytes", str(48 * 1024 * 1024))
-ROWS_PER_SLICE = ("spark.varloom.rowsPerSlice", "100000")
+ROWS_PER_SLICE = ("spark.varloom.rowsPerSlice", "1000000")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -67,18 +67,22 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, figures["size"])
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], row_key: str) -> DataFrame:
-    """Join rows to the one row that sums up their group, whatever its `group_size`.
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: list[str], row_key: str, size: int | None = None
+) -> DataFrame:
+    """Join rows to the few `groups` rows that describe their key, whatever its `group_size`.
 
-    If the summaries are too many to broadcast, each large group is salted by `row_key` into as
-    many slices as it needs, and its summary is repeated for each.
+    If `groups` is too large to broadcast, each large group is salted by `row_key` into as many slices
+    as it needs. Pass `size` if `groups` has already been checkpointed and its `total_bytes` measured.
     """
-    groups, figures = checkpoint_measuring(groups, size=total_bytes(groups))
-    if _can_broadcast(rows.sparkSession, figures["size"]):
+    if size is None:
+        groups, figures = checkpoint_measuring(groups, size=total_bytes(groups))
+        size = figures["size"]
+    if _can_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(groups), keys)
     rows_per_slice = int(rows.sparkSession.conf.get(*ROWS_PER_SLICE))
     sliced = derive(groups, slices=f"ceil(group_size / {rows_per_slice})")
-    large = lookup_table(sliced.where("slices > 1").select(*keys, "slices"))
+    large = lookup_table(sliced.where("slices > 1").select(*keys, "slices").distinct())
     salted = derive(rows.join(large, keys, "left"), salt=f"pmod(xxhash64({row_key}), coalesce(slices, 1))")
     repeated = derive(sliced, salt="explode(sequence(0, slices - 1))")
     return salted.drop("slices").join(repeated.drop("slices").hint("merge"), [*keys, "salt"]).drop("salt")

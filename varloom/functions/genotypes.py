@@ -85,12 +85,9 @@ def field_text(name: str, genotype: str) -> str:
 def alt_thousandths(ref_depth: str, alt_depth: str) -> str:
     """The alternate's share of the reads in thousandths, ties going to the even one; null without reads.
 
-    The arithmetic is exact, since a double cannot hold most ties.
+    Scaling before dividing makes every tie end in .5, which a double holds exactly.
     """
-    scaled = f"(cast({alt_depth} AS decimal(19)) * 1000)"
-    total = f"nullif(cast({ref_depth} AS bigint) + {alt_depth}, 0)"
-    floor = f"({scaled} div {total})"
-    return f"({floor} + if(2 * ({scaled} % {total}) + {floor} % 2 > {total}, 1, 0))"
+    return f"bigint(rint(try_divide(1000D * {alt_depth}, bigint({ref_depth}) + {alt_depth})))"
 
 
 def depth_in_text(ad: str, side: int) -> str:

@@ -1,6 +1,7 @@
 """The INFO and FILTER fields of variant records, kept as their `;`-joined text."""
 
 import re
+from collections.abc import Iterable
 
 from varloom.functions.text import decimal_number
 
@@ -23,9 +24,16 @@ def info_text(key: str, info: str = "info") -> str:
 
 
 def info_number(key: str, info: str = "info") -> str:
+    """The value of a key's first entry if that is a finite number, else null."""
     return decimal_number(info_text(key, info))
 
 
+def info_numbers(keys: Iterable[str], info: str = "info") -> str:
+    """An array with the `info_number` of each key. It searches INFO only once per key."""
+    texts = ", ".join(info_text(key, info) for key in keys)
+    return f"transform(cast(array({texts}) AS array<string>), text -> {decimal_number('text')})"
+
+
 def info_entries(**values: str) -> str:
     """INFO text from `KEY="SQL expression"` pairs, leaving out null values."""
     entries = ", ".join(f"concat('{key}=', {value})" for key, value in values.items())

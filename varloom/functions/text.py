@@ -45,6 +45,15 @@ def tab_fields(line: str) -> str:
     return rf"split({line}, '\t')"
 
 
+def tab_field(line: str, number: int) -> str:
+    """The 1-based field of a line, without splitting all of it; the last field if it has fewer."""
+    return rf"substring_index(substring_index({line}, '\t', {number}), '\t', -1)"
+
+
+def tab_field_count(line: str) -> str:
+    return rf"(octet_length({line}) - octet_length(replace({line}, '\t')) + 1)"
+
+
 def is_blank(line: str) -> str:
     return matches(line, r"\s*")
 

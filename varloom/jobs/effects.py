@@ -97,7 +97,7 @@ def gene_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled, transcripts = in_parallel(
         spark,
-        lambda: labelled_cohort(Tables(spark, data_dir)),
+        lambda: labelled_cohort(Tables(spark, data_dir), spread=True),
         lambda: checkpoint(genome.build_transcripts(spark, data_dir)),
     )
     return cohort_reports.gene_impact_summary(select_passing(labelled), transcripts)

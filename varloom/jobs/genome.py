@@ -40,7 +40,8 @@ def read_gff(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     There is a row per feature line. The written table also has all attributes; malformed lines are set
     aside.
     """
-    lines, folder = Tables(spark, data_dir).gff_lines, output_folder(spark, out_dir, "features")
+    lines = Tables(spark, data_dir).read("gff_lines", spread=True)
+    folder = output_folder(spark, out_dir, "features")
     features, _ = in_parallel(
         spark,
         lambda: save(gff.parse_gff(lines), f"{folder}/features"),

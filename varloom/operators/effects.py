@@ -17,6 +17,8 @@ FLANK = 5000
 
 _REGION = f"""CASE
     WHEN transcript_id IS NULL THEN 'intergenic_region'
+    WHEN span_last < extent_first THEN 'upstream_gene_variant'
+    WHEN span_first > extent_last THEN 'downstream_gene_variant'
     WHEN {touches("introns", high="s.first + 1")} THEN 'splice_donor_variant'
     WHEN {touches("introns", low="s.last - 1")} THEN 'splice_acceptor_variant'
     WHEN is_coding AND {touches("numbered")} THEN 'cds'
@@ -65,7 +67,7 @@ def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = F
         span_last=span_last,
         region=_REGION,
         distance=only_if("transcript_id IS NOT NULL", "greatest(tx_first - span_last, span_first - tx_last, 0)"),
-        near_splice=f"transcript_id IS NOT NULL AND ({_NEAR_SPLICE})",
+        near_splice=f"if(span_last >= extent_first AND span_first <= extent_last, {_NEAR_SPLICE}, false)",
         transcript_id="coalesce(transcript_id, '')",
         cds_bases=only_if("distance = 0 OR region = 'cds'", "cds_bases"),
     )

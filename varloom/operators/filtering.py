@@ -1,14 +1,14 @@
 """Filtering by fixed thresholds. Filters label records; only `select_passing` drops them."""
 
+import re
 from collections.abc import Mapping
-from string import Formatter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.execution import union_all
-from varloom.functions import derive, named
-from varloom.functions.info import info_number, is_unlabelled, with_labels
+from varloom.functions import bind, derive, named, only_if
+from varloom.functions.info import info_numbers, is_unlabelled, with_labels
 from varloom.operators.genome import Genome, contig_order
 from varloom.operators.ordering import in_order
 
@@ -35,6 +35,8 @@ INDEL_RULES: Rules = {
     "ReadPosRankSum-20": "{ReadPosRankSum} < -20.0",
 }
 
+_PLACEHOLDER = re.compile(r"\{([A-Za-z_][\w.]*)\}")
+
 
 def select_variant_type(variants: DataFrame, *types: str) -> DataFrame:
     """The normalized rows of the given types."""
@@ -43,17 +45,21 @@ def select_variant_type(variants: DataFrame, *types: str) -> DataFrame:
 
 def hard_filter(variants: DataFrame, snp_rules: Rules = SNP_RULES, indel_rules: Rules = INDEL_RULES) -> DataFrame:
     """Label normalized SNPs and indels with every rule they fail, in one pass. Other types are dropped."""
-    labels = f"if(variant_type = 'SNP', {_failed(snp_rules)}, {_failed(indel_rules)})"
-    return derive(select_variant_type(variants, "SNP", "INDEL"), filters=with_labels(labels))
+    conditions = [*snp_rules.values(), *indel_rules.values()]
+    keys = sorted({key for condition in conditions for key in _PLACEHOLDER.findall(condition)})
+    labels = f"if(variant_type = 'SNP', {_failed(snp_rules, keys)}, {_failed(indel_rules, keys)})"
+    filters = bind(with_labels(labels), info_values=info_numbers(keys))
+    return derive(select_variant_type(variants, "SNP", "INDEL"), filters=filters)
 
 
-def _failed(rules: Rules) -> str:
+def _failed(rules: Rules, keys: list[str]) -> str:
+    """An array with each rule's label where it fails, given the `info_values` of the `keys`."""
     labels = []
     for label, condition in rules.items():
-        if not label or set(label) & set("; \t'\\"):
+        if not re.fullmatch(r"[^;\s'\\]+", label):
             raise ValueError(f"{label!r} cannot be a FILTER label")
-        filled = "".join(text + (info_number(key) if key else "") for text, key, _, _ in Formatter().parse(condition))
-        labels.append(f"CASE WHEN {filled} THEN '{label}' END")
+        filled = _PLACEHOLDER.sub(lambda found: f"info_values[{keys.index(found[1])}]", condition)
+        labels.append(only_if(filled, f"'{label}'"))
     return f"cast(array({', '.join(labels)}) AS array<string>)"
 
 

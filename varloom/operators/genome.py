@@ -27,7 +27,7 @@ class Genome:
     @cached_property
     def _measured_contigs(self) -> tuple[DataFrame, dict]:
         contigs = self.tiles.groupBy("chrom").agg(*named(first_tile="min(tile_id)", contig_length="sum(length(bases))"))
-        return checkpoint_measuring(contigs, size=total_bytes(contigs))
+        return checkpoint_measuring(contigs, size=total_bytes(contigs), bases="coalesce(sum(contig_length), 0)")
 
     @property
     def contigs(self) -> DataFrame:
@@ -40,10 +40,12 @@ class Genome:
         return df.join(broadcast_if_small(contigs, figures["size"]), "chrom", "left")
 
     def tile_spans(self) -> DataFrame:
-        """The tiles under names that no other table uses, for joins by position."""
-        return self.tiles.selectExpr(
+        """The tiles for joins by position: under names that no other table uses, and broadcast if they are few."""
+        spans = self.tiles.selectExpr(
             "chrom", "start_pos AS tile_start", "start_pos + length(bases) AS tile_end", "bases AS tile_bases"
         )
+        # A tile that lies across the border of two bins is joined in both.
+        return broadcast_if_small(spans, 2 * self._measured_contigs[1]["bases"])
 
     def fetch(self, regions: DataFrame, span: Span = SPAN, name: str = "bases") -> DataFrame:
         """Add to each distinct row the bases under its span, as far as the genome has them.

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, lookup_table, total_bytes, union_all
+from varloom.execution import checkpoint_measuring, fan_out, join_groups, total_bytes, union_all
 from varloom.functions import derive, flags, named
 from varloom.functions.cigar import END_POS, sizes_of
 from varloom.functions.flags import IS_MAPPED, IS_PRIMARY, IS_REVERSE, lacks
@@ -82,10 +82,10 @@ class Pileup:
             .groupBy("chrom", "bin", "sample_name")
             .agg(*named(reads="count(*)", overhang="max(overhang)"))
             .groupBy("chrom", "bin")
-            .agg(*named(is_hot=f"max(reads) > {self._hot_reads}", overhang="max(overhang)"))
+            .agg(*named(group_size="sum(reads)", is_hot=f"max(reads) > {self._hot_reads}", overhang="max(overhang)"))
         )
         loaded = pieces.join(load, ["chrom", "bin"], "left").selectExpr(
-            "chrom", "bin", "start_pos AS piece_start", "end_pos AS piece_end", "is_hot", "overhang"
+            "chrom", "bin", "start_pos AS piece_start", "end_pos AS piece_end", "group_size", "is_hot", "overhang"
         )
         fetched = self.genome.fetch(
             fan_out(loaded, "chrom", "piece_start"),
@@ -100,7 +100,7 @@ class Pileup:
         """The disjoint pieces of the core that the genome has, from `piece_start` to `piece_end`."""
         return self._measured_pieces[0]
 
-    def _segments(self, pieces: DataFrame) -> DataFrame:
+    def _segments(self, pieces: DataFrame, pieces_bytes: int) -> DataFrame:
         """The aligned stretches within the pieces, each with the genome bases that are `expected` there.
 
         `skipped` counts the read's bases before it, and `indel` spells the gap, if any, after its last base.
@@ -120,8 +120,9 @@ class Pileup:
             WHEN inserted > 0 THEN concat('+', string(substr(bases, skipped + size + 1, inserted)))
             WHEN deleted > 0 THEN concat('-', string(substr(piece_bases, in_piece + size + 1, deleted))) END"""
         size = overlap_size(BLOCK_SPAN, _PIECE_SPAN)
+        on_pages = join_groups(with_bins(blocks, PAGE, BLOCK_SPAN), pieces, ["chrom", "bin"], "read_name", pieces_bytes)
         return derive(
-            with_bins(blocks, PAGE, BLOCK_SPAN).join(pieces, ["chrom", "bin"]).where(f"{size} > 0"),
+            on_pages.where(f"{size} > 0"),
             start_pos="greatest(block_start, piece_start)",
             size=size,
             read_length="length(bases)",
@@ -146,11 +147,11 @@ class Pileup:
             for name, weight in weights.items()
         }
         pieces, figures = self._measured_pieces
-        pieces = broadcast_if_small(pieces, figures["size"])
-        segments = fan_out(self._segments(pieces.where("NOT is_hot")), *PIECE)
+        segments = fan_out(self._segments(pieces.where("NOT is_hot"), figures["size"]), *PIECE)
         positions = _tally_partitions(segments, tables, whole_pieces=True, varying_only=varying_only)
         if figures["hot"]:
-            deep = _add_up(_tally_partitions(self._segments(pieces.where("is_hot")), tables), list(weights))
+            partial = _tally_partitions(self._segments(pieces.where("is_hot"), figures["size"]), tables)
+            deep = _add_up(partial, list(weights))
             positions = union_all(positions, deep.where("size(others) > 0") if varying_only else deep)
         return positions
 
@@ -178,9 +179,10 @@ class Pileup:
             self.pieces.join(pages.agg(*named(sites="sort_array(collect_set(pos))")), ["chrom", "bin"]),
             sites_before=f"transform({stripe_starts}, start -> size(filter(sites, site -> site <= start)))",
         )
+        indexed, figures = checkpoint_measuring(indexed, size=total_bytes(indexed))
         # A segment looks only at the sites in the stripes of its piece that it touches.
         nearby = derive(
-            self._segments(lookup_table(indexed)),
+            self._segments(indexed, figures["size"]),
             first=f"sites_before[int(in_piece div {_STRIPE})]",
             last=f"sites_before[int((in_piece + size) div {_STRIPE}) + 1]",
             pos="explode(slice(sites, first + 1, last - first))",

@@ -9,7 +9,7 @@ from varloom.operators.filtering import hard_filter, select_passing, variant_cou
 from varloom.operators.genome import Genome, contig_order
 from varloom.operators.normalization import normalize_variants
 from varloom.operators.ref_check import check_ref, enforce_ref
-from varloom.operators.tables import allele_frequencies, sample_frequencies, variants_to_wide, wide_to_long
+from varloom.operators.tables import sample_frequencies, variants_to_wide
 from varloom.operators.transcripts import build_transcripts
 from varloom.plans.filtering import (
     score_with_models,
@@ -49,11 +49,12 @@ def write_result_tables(annotated: DataFrame, genome: Genome, folder: str) -> No
     """Write the wide table in contig order and the long table by sample and position."""
     cells = ["chrom", "pos", "ref_allele", "alt_text", "variant_type", "ann_fields", "sample_names", "sample_cells"]
     wide = checkpoint(variants_to_wide(annotated).select(*ROW_ID, *cells))
-    header, order = wide.agg(*named(sample_names="first(sample_names)")), [*contig_order(), "pos", *ROW_ID]
+    header = wide.agg(*named(sample_names="first(sample_names)"))
+    order = [*contig_order(), "pos", *ROW_ID]
     in_parallel(
         annotated.sparkSession,
         lambda: write_wide_table(genome.with_contig(wide), header, f"{folder}/wide.tsv", order),
-        lambda: write_long_table(allele_frequencies(wide_to_long(wide)), f"{folder}/long.tsv", ["chrom", *ROW_ID]),
+        lambda: write_long_table(wide, f"{folder}/long.tsv", ["chrom", *ROW_ID]),
     )
 
 

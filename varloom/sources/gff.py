@@ -10,6 +10,8 @@ from varloom.functions.text import (
     is_blank,
     or_else,
     percent_decode,
+    tab_field,
+    tab_field_count,
     tab_fields,
     whole_number,
 )
@@ -17,9 +19,9 @@ from varloom.operators.ordering import with_rank
 
 GENE_FEATURE = "protein_coding_gene"
 
-_START = whole_number("get(fields, 3)")
-_END = whole_number("get(fields, 4)")
-_IS_FEATURE = f"coalesce(size(fields) = 9 AND {_START} BETWEEN 1 AND {_END}, false)"
+_START = whole_number(tab_field("line_text", 4))
+_END = whole_number(tab_field("line_text", 5))
+_IS_FEATURE = f"coalesce({tab_field_count('line_text')} = 9 AND {_START} BETWEEN 1 AND {_END}, false)"
 
 
 def _split(lines: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from varloom.execution import broadcast_if_small, checkpoint_measuring, total_by
 from varloom.functions import derive, named
 from varloom.functions.genotypes import cell_value, parse_field
 from varloom.functions.info import info_number, info_text
-from varloom.functions.text import decimal_number, is_blank, tab_fields, whole_number
+from varloom.functions.text import decimal_number, is_blank, tab_field, tab_field_count, tab_fields, whole_number
 from varloom.schemas import GENOTYPE_FIELDS
 from varloom.sources.lines import Paths, read_lines
 
-_IS_RECORD = "coalesce(size(fields) = field_count AND pos IS NOT NULL, false)"
+_IS_RECORD = f"coalesce({tab_field_count('line_text')} = field_count AND pos IS NOT NULL, false)"
 
 
 class VcfText:
@@ -28,7 +28,7 @@ class VcfText:
         self._content = (
             lines.where(f"NOT startswith(line_text, '#') AND NOT {is_blank('line_text')}")
             .join(broadcast_if_small(self.headers, figures["size"]), "file_name", "left")
-            .transform(derive, fields=tab_fields("line_text"), pos=whole_number(r"get(split(line_text, '\t', 3), 1)"))
+            .transform(derive, fields=tab_fields("line_text"), pos=whole_number(tab_field("line_text", 2)))
         )
 
     def malformed(self) -> DataFrame:
