@@ -1,7 +1,8 @@
 """How work is run: reliable checkpoints, size-checked broadcasts and concurrent writes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from varloom.storage import shared_folder
 BROADCAST_LIMIT = ("spark.varloom.broadcastLimitBytes", str(48 * 1024 * 1024))
 ROWS_PER_SLICE = ("spark.varloom.rowsPerSlice", "1000000")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
@@ -28,6 +31,22 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each action's shuffle files when it ends, and not at some later garbage collection.
+
+    This suits a chain of steps that each end in a checkpoint or a table: it then needs the disk
+    of its largest step only.
+    """
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def checkpoint_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Checkpoint `df`, and compute SQL aggregates over it in the same pass.
 
@@ -68,24 +87,25 @@ def lookup_table(df: DataFrame) -> DataFrame:
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: list[str], row_key: str, size: int | None = None
+    rows: DataFrame, groups: DataFrame, keys: list[str], row_key: str, size: int | None = None, how: str = "inner"
 ) -> DataFrame:
     """Join rows to the few `groups` rows that describe their key, whatever its `group_size`.
 
     If `groups` is too large to broadcast, each large group is salted by `row_key` into as many slices
     as it needs. Pass `size` if `groups` has already been checkpointed and its `total_bytes` measured.
+    With `how="left"`, rows without a group stay; their keys must not be hot.
     """
     if size is None:
         groups, figures = checkpoint_measuring(groups, size=total_bytes(groups))
         size = figures["size"]
     if _can_broadcast(rows.sparkSession, size):
-        return rows.join(F.broadcast(groups), keys)
+        return rows.join(F.broadcast(groups), keys, how)
     rows_per_slice = int(rows.sparkSession.conf.get(*ROWS_PER_SLICE))
     sliced = derive(groups, slices=f"ceil(group_size / {rows_per_slice})")
     large = lookup_table(sliced.where("slices > 1").select(*keys, "slices").distinct())
     salted = derive(rows.join(large, keys, "left"), salt=f"pmod(xxhash64({row_key}), coalesce(slices, 1))")
     repeated = derive(sliced, salt="explode(sequence(0, slices - 1))")
-    return salted.drop("slices").join(repeated.drop("slices").hint("merge"), [*keys, "salt"]).drop("salt")
+    return salted.drop("slices").join(repeated.drop("slices").hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def fan_out(df: DataFrame, *keys) -> DataFrame:
