@@ -1,0 +1,42 @@
+"""Connected components by alternating large-star and small-star steps.
+
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). No
+step adds edges, and a chain of n nodes needs about log n steps. A node's neighbours are never
+gathered: its least one is found by aggregation and joined back, salted if the node is a large hub.
+"""
+
+from pyspark.sql import DataFrame
+
+from varloom.execution import ROWS_PER_SLICE, checkpoint, checkpoint_measuring, join_groups, total_bytes
+from varloom.functions import named
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From edges (a, b) between non-null longs: each `node` with an edge to another, and its least reachable `root`."""
+    spark = edges.sparkSession
+    edges, figures = checkpoint_measuring(_simple(edges), rows="count(1)")
+    # Steps are many and edges usually few, so they get no more tasks than their number calls for.
+    tasks = max(spark.sparkContext.defaultParallelism, 2 * figures["rows"] // int(spark.conf.get(*ROWS_PER_SLICE)))
+    while True:
+        both_ways = edges.coalesce(tasks).selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        nodes = _least_neighbours(both_ways).coalesce(tasks)
+        # When every node has either no smaller neighbour or no other than that one, the components are stars.
+        nodes, figures = checkpoint_measuring(
+            nodes, size=total_bytes(nodes), unsettled="count_if(root < node AND group_size > 1)"
+        )
+        if not figures["unsettled"]:
+            return nodes.select("node", "root")
+        larger = join_groups(both_ways.where("other > node"), nodes, ["node"], "other", figures["size"])
+        downward = checkpoint(larger.selectExpr("other AS node", "root AS other").distinct().coalesce(tasks))
+        smaller = join_groups(downward, _least_neighbours(downward).coalesce(tasks), ["node"], "other")
+        edges = _simple(smaller.selectExpr("if(other = root, node, other) AS a", "root AS b"))
+        edges = checkpoint(edges.coalesce(tasks))
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each edge once, without loops."""
+    return edges.where("a != b").select(*named(a="greatest(a, b)", b="least(a, b)")).distinct()
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(*named(root="min(least(node, other))", group_size="count(1)"))
