@@ -7,7 +7,6 @@ Pieces are taken from the longest down, and each goes to the cheapest sequence t
 
 import heapq
 import math
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from varloom.execution import fan_out
 from varloom.functions.vectorized import expand, flat_bytes
 from varloom.llm.texts import CHUNK_BYTES, binary_slices, chunks, struct_of, whole_text
-from varloom.llm.tokenizing import WordCachingTokenizer
+from varloom.llm.tokenizing import WordCachingTokenizer, worker_tokenizer
 
 _CHUNKS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES = (
@@ -67,8 +66,7 @@ def pack_sequences(
     id_type = np.min_scalar_type(max(WordCachingTokenizer(definition.value).greatest_id, end_id))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = WordCachingTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition)
         for batch in batches:
             for rows in chunks(batch["text"], 2 * CHUNK_BYTES):
                 ids, bounds = tokenizer.encode(batch["text"][rows])

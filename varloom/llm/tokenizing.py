@@ -1,10 +1,12 @@
 """Token ids from a byte-level BPE file of the tokenizers library, which sees each distinct word only once."""
 
 import json
+import os
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from varloom.functions.vectorized import flat_bytes
@@ -13,7 +15,7 @@ from varloom.llm.texts import binary_slices, factorize
 # The first bytes of all characters that Unicode calls white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # The memory of encoded words starts afresh beyond either size.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 800_000, 16 << 20
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_400_000, 32 << 20
 _WORDS_PER_CALL = 2048
 
 
@@ -81,3 +83,11 @@ class WordCachingTokenizer:
         ids = np.array(encoding.ids, dtype=np.uint32)
         token_starts = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
         return binary_slices(ids, np.searchsorted(token_starts, np.cumsum([0, *map(len, words)])))
+
+
+def worker_tokenizer(definition: Broadcast) -> WordCachingTokenizer:
+    """One tokenizer for all the tasks of a worker process. It is kept on the broadcast, and released with it."""
+    if not hasattr(definition, "tokenizer"):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        definition.tokenizer = WordCachingTokenizer(definition.value)
+    return definition.tokenizer
