@@ -1,6 +1,6 @@
 """Repairs and ordering of alignment rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def aligned_blocks(mapped: DataFrame, *carried: str) -> DataFrame:
     return mapped.selectExpr(*carried, f"inline({ALIGNED_BLOCKS})")
 
 
-def with_mate(alignments: DataFrame, **details: Column) -> DataFrame:
+def with_mate(alignments: DataFrame, keys: Sequence[str] = TEMPLATE, **details: Column) -> DataFrame:
     """Add `mate`, a struct that describes the other primary row of a primary row's template.
 
     Other rows each form a group of their own, so a read with very many hits makes no large group.
@@ -50,7 +50,7 @@ def with_mate(alignments: DataFrame, **details: Column) -> DataFrame:
         *named(cigar=f"if({IS_MAPPED}, cigar, NULL)", mapq=f"if({IS_MAPPED}, mapq, NULL)"),
         *(column.alias(name) for name, column in details.items()),
     )
-    template = Window.partitionBy(*TEMPLATE, F.expr(f"if({IS_PRIMARY}, NULL, aln_id)")).orderBy("aln_id")
+    template = Window.partitionBy(*keys, F.expr(f"if({IS_PRIMARY}, NULL, aln_id)")).orderBy("aln_id")
     is_first = F.row_number().over(template) == 1
     mate = F.when(is_first, F.lead("own").over(template)).otherwise(F.first("own").over(template))
     return alignments.withColumn("own", own).withColumn("mate", mate)
@@ -63,10 +63,11 @@ def add_mate_tags(alignments: DataFrame) -> DataFrame:
     return described.drop("own", "mate")
 
 
-def fix_mates(alignments: DataFrame) -> DataFrame:
+def fix_mates(alignments: DataFrame, keys: Sequence[str] = TEMPLATE) -> DataFrame:
     """Rebuild mate position, mate flags and signed insert size from the mates themselves.
 
     The mate's score, CIGAR and mapping quality are added as columns and as the ms, MC and MQ tags.
+    `keys` name a template; rows that are already partitioned by them are not shuffled.
     """
     anchor = F.expr(f"CASE WHEN {IS_MAPPED} THEN if({IS_REVERSE}, {END_POS} + 1, pos) END")
     insert = "if(mate.chrom = chrom, mate.anchor - own.anchor, NULL)"
@@ -75,7 +76,7 @@ def fix_mates(alignments: DataFrame) -> DataFrame:
     flag = with_bit(flag, flags.PROPER_PAIR, f"{has(flags.PROPER_PAIR)} AND {insert} IS NOT NULL")
     repaired = {"flag": flag, "mate_chrom": "mate.chrom", "mate_pos": "mate.pos", "tlen": f"coalesce({insert}, 0)"}
     return derive(
-        with_mate(alignments, anchor=anchor, score=quality_sum("quals")),
+        with_mate(alignments, keys, anchor=anchor, score=quality_sum("quals")),
         **{name: f"if(mate IS NULL, {name}, {value})" for name, value in repaired.items()},
         aux_tags=with_tags({"MC:Z": "mate.cigar", "MQ:i": "mate.mapq", "ms:i": "mate.score"}),
         mate_score="mate.score",

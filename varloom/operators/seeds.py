@@ -25,40 +25,49 @@ class Seeding:
 def seed_index(genome: Genome, seeding: Seeding = Seeding()) -> DataFrame:
     """One row per plus-strand `kmer` of A, C, G and T, with its hash `word`, its `occurrences` and its `places`.
 
-    Frequent words are found by counting and set aside before any places are gathered. Each keeps
-    only the place with its most common surroundings, enough to align a read from inside a repeat.
+    Frequent words are found by counting and set aside before any places are gathered. Each keeps one
+    place for every distinct context, the bases around it, with the number of `copies` that it stands for.
     """
     words = _words(genome, seeding.word_length)
     counts = words.groupBy(*_WORD).agg(*named(occurrences="count(*)"))
     frequent = lookup_table(counts.where(f"occurrences > {seeding.max_occurrences}"))
+    own_place = F.expr("struct(place.chrom, place.pos, 1L AS copies)")
     listed = (
         fan_out(words.join(frequent, _WORD, "left_anti"), "word")
-        .withColumn("places", F.collect_list("place").over(Window.partitionBy(*_WORD)))
-        .where("place = places[0]")
+        .withColumn("places", F.collect_list(own_place).over(Window.partitionBy(*_WORD)))
+        .where(own_place == F.expr("places[0]"))
         .select(*_WORD, *named(occurrences="bigint(size(places))"), "places")
     )
-    typical = (
+    by_context = (
         words.join(frequent, _WORD)
         .groupBy(*_WORD, "occurrences", "context")
         .agg(*named(copies="count(*)", place="min(place)"))
         .groupBy(*_WORD, "occurrences")
-        .agg(*named(places="array(min_by(place, struct(-copies, place)))"))
+        .agg(*named(places="collect_list(struct(place.chrom, place.pos, copies))"))
     )
-    return union_all(listed, typical)
+    return union_all(listed, by_context)
 
 
 def seed_table(index: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """The index as one row per position, without the frequent words."""
     listed = index.where(f"occurrences <= {seeding.max_occurrences}")
-    return listed.selectExpr("inline(places)", "kmer", "cast(occurrences AS int) AS occurrences")
+    return listed.selectExpr("inline(places)", "kmer", "cast(occurrences AS int) AS occurrences").drop("copies")
 
 
 def _words(genome: Genome, length: int) -> DataFrame:
-    overhanging = genome.tiles.selectExpr("chrom", "start_pos", f"start_pos + length(bases) + {length - 1} AS end_pos")
-    windows = genome.fetch(fan_out(overhanging, "chrom", "start_pos")).where(f"length(bases) >= {length}")
+    padded = genome.tiles.select(
+        "chrom",
+        *named(
+            own_size="length(bases)",
+            before=f"int(least(start_pos, {_CONTEXT}))",
+            end_pos=f"start_pos + length(bases) + {length - 1 + _CONTEXT}",
+            start_pos=f"greatest(start_pos - {_CONTEXT}, 0)",
+        ),
+    )
+    windows = genome.fetch(fan_out(padded, "chrom", "start_pos")).where(f"length(bases) >= before + {length}")
     words = derive(
         checkpoint(derive(windows, is_clean=matches("bases", "[ACGTacgt]*"), bases="binary(upper(bases))")),
-        at=f"explode(sequence(1, length(bases) - {length - 1}))",
+        at=f"explode(sequence(before + 1, least(before + own_size, length(bases) - {length - 1})))",
         kmer=f"string(substr(bases, at, {length}))",
         word="xxhash64(binary(kmer))",
         place="struct(chrom, start_pos + at AS pos)",
