@@ -35,7 +35,7 @@ def clipped_reads(contig, variants, name):
 
 def test_long_indels_and_clustered_snps_are_recovered(spark):
     rng = random.Random(11)
-    contig = random_bases(rng, 2400)
+    contig = random_bases(rng, 5400)
 
     def snp(pos):
         return pos, contig[pos - 1], "CGTA"["ACGT".index(contig[pos - 1])]
@@ -46,19 +46,25 @@ def test_long_indels_and_clustered_snps_are_recovered(spark):
         **dict.fromkeys(map(snp, (1400, 1403, 1404, 1411)), "0/1"),
         snp(1800): "1/1",
         (1806, contig[1805:1809], contig[1805]): "0/1",
+        (2600, contig[2599:2850], contig[2599]): "1/1",
+        (3600, contig[3599:4000], contig[3599]): "1/1",
+        snp(4800): "0/1",
     }
-    reads = [
-        *clipped_reads(contig, planted, "a"), *clipped_reads(contig, [v for v in planted if planted[v] == "1/1"], "b")
-    ]
+    rival = 4800, contig[4799], "GTAC"["ACGT".index(contig[4799])]
+    second_copy = [rival, *(variant for variant in planted if planted[variant] == "1/1")]
+    reads = [*clipped_reads(contig, planted, "a"), *clipped_reads(contig, second_copy, "b")]
+    planted[rival] = "0/1"
     shared = {"sample_name": "s", "flag": 0, "chrom": "c", "mapq": 60, "quals": "F" * 100}
-    core = frame(spark, "chrom string, start_pos bigint, end_pos bigint", [("c", 0, 2400)])
+    core = frame(spark, "chrom string, start_pos bigint, end_pos bigint", [("c", 0, 5400)])
     pileup = Pileup(frame(spark, ALIGNMENTS, [read | shared for read in reads]), genome_of(spark, c=contig), core)
     data = Data("", contigs={"c": contig})
     expected = {
         identity(respelled(data, Row(chrom="c", pos=pos, ref_allele=ref, alt_allele=alt))): gt
         for (pos, ref, alt), gt in planted.items()
     }
-    assert {identity(row): row.gt for row in rows_of(call_assembled_haplotypes(pileup))} == expected
+    rows = rows_of(call_assembled_haplotypes(pileup))
+    assert {identity(row): row.gt for row in rows} == expected
+    assert [row.ad[0] for row in rows if row.pos == 4800] == [0, 0]
 
 
 def test_confident_pileup_snps_are_confirmed(finished, project):

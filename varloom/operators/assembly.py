@@ -27,6 +27,8 @@ _WINDOW = ["own_start", *_CONTIG]
 
 _BAND = 8
 _MIN_CLIP = 8
+# How many bases at the end of a clipped read are looked for in the genome.
+_LANDING = 20
 # A mismatch costs five points, and is taken to be as unlikely as an error at quality 30.
 _PHRED_PER_POINT = 6
 _MAX_READ_PHRED = 45
@@ -34,11 +36,12 @@ _MAX_READ_PHRED = 45
 
 @dataclass(frozen=True)
 class Assembly:
-    """The graphs' word sizes, a window's size and padding, the haplotypes per locus, and what a word needs."""
+    """The graphs' word sizes, the extent of a window, the haplotypes per locus, and what a word needs."""
 
     word_sizes: tuple[int, ...] = (10, 25)
     window: int = 300
     padding: int = 100
+    max_deletion: int = 2000
     max_haplotypes: int = 128
     min_quality: int = 10
     min_support: int = 2
@@ -59,7 +62,9 @@ def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -
             clipped_right=_soft_clip("[0-9]+S([0-9]+H)?$"),
         ),
     )
-    windows = checkpoint(_windows(union_all(calls, _clip_points(reads)), pileup, settings))
+    jumps = lookup_table(_jumps(reads, pileup, settings))
+    jump_ends = jumps.selectExpr(*_CONTIG, "explode(array(jump_start, jump_end)) AS pos")
+    windows = checkpoint(_windows(union_all(calls, _clip_points(reads), jump_ends), jumps, pileup, settings))
     extents = lookup_table(windows.select(*_WINDOW, *SPAN))
     window_reads = checkpoint(
         overlap_join(reads, extents, ("pos - 1", "read_end"), SPAN, _CONTIG, width=512)
@@ -92,8 +97,32 @@ def _clip_points(reads: DataFrame) -> DataFrame:
     return reads.selectExpr(*_CONTIG, f"explode({points}) AS pos").groupBy(*_CONTIG, "pos").count().where("count > 1")
 
 
-def _windows(active: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
-    """Equal parts of the active regions, padded, with their bases. Each reports from `own_start` to `own_end`."""
+def _jumps(reads: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
+    """Stretches that reads leap over: their clipped end is found further along the genome, as after a long deletion."""
+    reach = settings.max_deletion
+    right = f"struct(true AS ahead, read_end AS edge, right(bases, {_LANDING}) AS word, clipped_right AS clipped)"
+    left = f"struct(false AS ahead, pos - 1 AS edge, left(bases, {_LANDING}) AS word, clipped_left AS clipped)"
+    clips = reads.selectExpr(*_CONTIG, f"inline(array({right}, {left}))").where(f"clipped >= {_LANDING}").distinct()
+    searched = derive(
+        clips,
+        start_pos=f"if(ahead, edge, greatest(edge - clipped - {reach}, 0))",
+        end_pos=f"if(ahead, edge + clipped + {reach}, edge)",
+    )
+    landed = derive(
+        pileup.genome.fetch(searched),
+        distance="if(ahead, instr(upper(bases), word), instr(reverse(upper(bases)), reverse(word)))",
+        size=f"distance - 1 + {_LANDING} - clipped",
+        jump_start="if(ahead, edge, edge - size)",
+        jump_end="jump_start + size",
+    )
+    return landed.where("distance > 0 AND size > 0").select(*_CONTIG, "jump_start", "jump_end").distinct()
+
+
+def _windows(active: DataFrame, jumps: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
+    """Equal parts of the active regions, padded, with their bases. Each reports from `own_start` to `own_end`.
+
+    A window in which a jump starts reaches past its end, so that both breakpoints lie in one graph.
+    """
     parts = derive(
         active_regions(active, pileup.genome, padding=settings.padding).where("start_pos < end_pos"),
         size="end_pos - start_pos",
@@ -104,6 +133,11 @@ def _windows(active: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame
         start_pos=f"greatest(own_start - {settings.padding}, start_pos)",
         end_pos=f"least(own_end + {settings.padding}, end_pos)",
     ).select(*_WINDOW, "own_end", *SPAN)
+    parts = (
+        overlap_join(parts, jumps, SPAN, ("jump_start - 1", "jump_start"), _CONTIG, how="left")
+        .groupBy(*_WINDOW, "own_end", "start_pos")
+        .agg(*named(end_pos=f"max(greatest(end_pos, jump_end + {settings.padding}))"))
+    )
     return derive(pileup.genome.fetch(parts, name="window"), window="upper(window)")
 
 
@@ -174,8 +208,12 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
 
 
 def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
-    """Genotype each event by how much better every read fits the haplotypes with it than those without."""
+    """Genotype each event by how much better every read fits the haplotypes with it than those without.
+
+    A read that fits another change at the same place better is no read of REF.
+    """
     is_own = "start_pos + e.offset BETWEEN own_start AND own_end - 1"
+    overlaps = "e.offset < event.offset + length(event.ref) AND event.offset < e.offset + length(e.ref)"
     call = ["pos", "ref_allele", "alt_allele"]
     events = derive(
         loci,
@@ -184,16 +222,18 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
         ref_allele="event.ref",
         alt_allele="event.alt",
         carriers="transform(haplotypes, h -> array_contains(h.events, event))",
-    ).select(*_WINDOW, "locus", *call, "carriers")
+        unchanged=f"transform(haplotypes, h -> NOT exists(h.events, e -> {overlaps}))",
+    ).select(*_WINDOW, "locus", *call, "carriers", "unchanged")
     leads = derive(
         scores.join(lookup_table(events), [*_WINDOW, "locus"]),
         haplotype_count="size(carriers)",
         best_with="array_max(filter(scores, (score, n) -> carriers[n]))",
         best_without="array_max(filter(scores, (score, n) -> NOT carriers[n]))",
+        shows_ref="array_max(filter(scores, (score, n) -> unchanged[n])) = best_without",
         lead=f"greatest(least({_PHRED_PER_POINT} * (best_with - best_without), {_MAX_READ_PHRED}), -{_MAX_READ_PHRED})",
     )
     totals = named(
-        ad="cast(array(sum(if(lead < 0, copies, 0)), sum(if(lead > 0, copies, 0))) AS array<int>)",
+        ad="cast(array(sum(if(lead < 0 AND shows_ref, copies, 0)), sum(if(lead > 0, copies, 0))) AS array<int>)",
         support="array(0D, sum(copies * 10 * log10((1 + pow(10, lead / 10)) / 2)), sum(copies * lead))",
     )
     return derive(
