@@ -1,23 +1,24 @@
 """Trimming reads as they arrive, and releasing each pair when both its mates have survived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from varloom.execution import union_all
+from varloom.execution import checkpoint, lookup_table, union_all
 from varloom.functions import derive
 from varloom.operators.reads import PAIR, READ, READ_STATUS, pair_up
 from varloom.operators.trimming import WindowTrimming, judge_by_window, split_pairs
 from varloom.schemas import READS
 from varloom.sources.fastq import write_fastq
-from varloom.storage import Version, Versions, read_parquet
+from varloom.storage import Versions, read_parquet
 from varloom.streaming.arrivals import run_stream
 from varloom.streaming.upserts import publish_batch
 
 
 class PairingStream:
-    """Each batch writes its reads under their `status`: 'paired', 'unpaired', or why they were set aside.
+    """Each batch writes its reads under their `status`: 'paired', 'unpaired', 'waiting', or why they were set aside.
 
-    Spark's state holds only the names already seen. Survivors without a mate wait in the latest
-    batch's 'unpaired' folder, so a read's bases are carried along only until its mate arrives.
+    Spark's state holds only the names already seen. A survivor whose mate is not in its batch is
+    written once, as 'waiting'. Later batches look up the mates of their own lone reads there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: WindowTrimming = WindowTrimming()):
@@ -33,14 +34,13 @@ class PairingStream:
 
     def pairs(self) -> DataFrame:
         """All pairs released so far, one row each."""
-        released = self._read([self._batches.get(number) for number in self._batches.numbers()], "paired")
+        released = self._read("paired")
         fields = (f"mate_{mate}.{name} AS {name}_{mate}" for mate in (1, 2) for name in ("bases", "quals"))
         return pair_up(released).selectExpr(*PAIR, *fields)
 
     def waiting(self) -> DataFrame:
         """The survivors whose mate has not come, or has not survived."""
-        latest = self._batches.latest()
-        return self._read([latest] if latest else [], "unpaired")
+        return union_all(self._read("unpaired"), self._read("waiting").join(self._read("paired"), PAIR, "left_anti"))
 
     def finish(self) -> str:
         """When no more reads are expected, write the lone survivors as FASTQ; return that folder."""
@@ -49,8 +49,13 @@ class PairingStream:
 
     def _handle(self, batch: DataFrame, batch_no: int) -> None:
         def write(path: str) -> None:
-            reads = split_pairs(union_all(self._judge(batch), self.waiting()))
-            reads.write.partitionBy("status").parquet(path)
+            reads = split_pairs(self._judge(batch)).withColumn("mates", F.count("*").over(Window.partitionBy(*PAIR)))
+            reads = checkpoint(derive(reads, status="if(status = 'unpaired' AND mates = 1, 'waiting', status)"))
+            lone = reads.where("status = 'waiting'")
+            earlier = self._read("waiting").join(lookup_table(lone.select(*PAIR)), PAIR)
+            met = split_pairs(derive(union_all(lone, earlier), drop_reason="string(NULL)"))
+            rows = union_all(reads.where("status != 'waiting'"), met.replace("unpaired", "waiting", "status"))
+            rows.drop("mates").write.partitionBy("status").parquet(path)
 
         publish_batch(self._batches, batch, batch_no, write)
 
@@ -65,7 +70,7 @@ class PairingStream:
             "coalesce(fault, drop_reason) AS drop_reason",
         )
 
-    def _read(self, batches: list[Version], status: str) -> DataFrame:
-        wanted = f"status={status}"
+    def _read(self, status: str) -> DataFrame:
+        batches, wanted = map(self._batches.get, self._batches.numbers()), f"status={status}"
         paths = [f"{batch.path}/{wanted}" for batch in batches if wanted in self._batches.folder.names(batch.name)]
         return read_parquet(self._spark, paths, READS)
