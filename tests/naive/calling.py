@@ -58,18 +58,20 @@ def pileup_alleles(data):
             )
 
 
-def genotype(base, seen):
-    alleles = [base, *sorted({o.allele for o in seen} - {base}), "<NON_REF>"]
+def genotype(base, seen, ploidy):
+    reads = Counter(sorted(o.allele for o in seen if o.allele != base))
+    alleles = [base, *sorted(dict(reads.most_common(9 if ploidy == 4 else None))), "<NON_REF>"]
+    seen = [o for o in seen if o.allele in alleles]
     counts = Counter((o.allele, 10 ** (-o.quality / 10)) for o in seen)
     raw = [
         sum(
             -10 * n * math.log10(mean(1 - e if alleles[a] == allele else e / 3 for a in pair))
             for (allele, e), n in counts.items()
         )
-        for pair in genotypes_of(len(alleles))
+        for pair in genotypes_of(len(alleles), ploidy)
     ]
     pl = [math.floor(value - min(raw) + 0.5) for value in raw]
-    called = genotypes_of(len(alleles))[pl.index(0)]
+    called = genotypes_of(len(alleles), ploidy)[pl.index(0)]
     ref = base + max((allele[1:] for allele in alleles if allele[0] == "-"), key=len, default="")
     spelled = [
         {"+": base + a[1:] + ref[1:], "-": base + ref[len(a) :], "<": a}.get(a[0], a + ref[1:]) for a in alleles[1:]
@@ -77,7 +79,7 @@ def genotype(base, seen):
     return Row(
         ref_allele=ref,
         alt_alleles=spelled,
-        gt="{}/{}".format(*called),
+        gt="/".join(map(str, called)),
         ad=[sum(o.allele == allele for o in seen) for allele in alleles],
         dp=len(seen),
         gq=min(sorted(pl)[1], 99),
@@ -90,13 +92,15 @@ def genotype(base, seen):
 @cache
 def genotyped(data):
     return {
-        (sample, chrom, pos): Row(genotype(data.upper[chrom][pos - 1], seen), sample_name=sample, chrom=chrom, pos=pos)
+        (sample, chrom, pos): Row(
+            genotype(data.upper[chrom][pos - 1], seen, data.ploidy), sample_name=sample, chrom=chrom, pos=pos
+        )
         for (sample, chrom, pos), seen in sorted(observations(data).items())
     }
 
 
 def call_genotypes(data):
-    return [call for call in genotyped(data).values() if call.gt != "0/0"]
+    return [call for call in genotyped(data).values() if any(call.called)]
 
 
 def active_regions(data):
@@ -195,39 +199,39 @@ def rank_sum_annotations(data):
 
 
 def call_sample_gvcfs(data):
-    unseen = genotype("N", [])
+    unseen, covered = genotype("N", [], data.ploidy), set()
+    for call in call_genotypes(data):
+        covered |= {(call.sample_name, call.chrom, call.pos + n) for n in range(len(call.ref_allele))}
+        yield Row(call, end_pos=call.pos + len(call.ref_allele) - 1, min_dp=None)
     for sample in {row.sample_name for row in data.alignments}:
         for chrom, contig in data.upper.items():
             keyed = []
-            for n, pos in enumerate(sorted(pos for pos in data.core[chrom] if pos <= len(contig))):
+            for pos in sorted(pos for pos in data.core[chrom] if pos <= len(contig)):
                 call = genotyped(data).get((sample, chrom, pos), unseen)
-                band = -pos if call["gt"] != "0/0" else call["gq"] // 10 * 10 if 60 <= call["gq"] < 99 else call["gq"]
-                keyed.append(((pos - n, band), pos, call))
+                band = call["gq"] // 10 * 10 if 60 <= call["gq"] < 99 else call["gq"]
+                if (sample, chrom, pos) not in covered:
+                    keyed.append(((pos - len(keyed), band), pos, call))
             for _, run in groupby(keyed, key=lambda item: item[0]):
                 _, positions, calls = zip(*run)
                 place = {"sample_name": sample, "chrom": chrom, "pos": positions[0], "end_pos": positions[-1]}
-                yield (
-                    Row(calls[0] | place, min_dp=None)
-                    if calls[0].gt != "0/0"
-                    else Row(block(calls, contig[positions[0] - 1]) | place)
-                )
+                yield Row(block(calls, contig[positions[0] - 1], data.ploidy) | place)
 
 
-def block(calls, base):
+def block(calls, base, ploidy):
     by_copies = defaultdict(list)
     for alleles, pl in {(len(call["alleles"]), tuple(call["pl"])) for call in calls}:
-        for (j, k), value in zip(genotypes_of(alleles), pl):
-            by_copies[(j > 0) + (k > 0)].append(value)
+        for numbers, value in zip(genotypes_of(alleles, ploidy), pl):
+            by_copies[ploidy - numbers.count(0)].append(value)
     depths = [call["dp"] for call in calls]
     return Row(
         ref_allele=base,
         alt_alleles=["<NON_REF>"],
-        gt="0/0",
+        gt=calls[0]["gt"],
         ad=None,
         dp=statistics.median_low(depths),
         min_dp=min(depths),
         gq=min(call["gq"] for call in calls),
-        pl=[min(by_copies[copies]) for copies in range(3)],
+        pl=[min(by_copies[copies]) for copies in range(ploidy + 1)],
     )
 
 
@@ -236,6 +240,14 @@ def stream_gvcf_upsert(data):
     return [max(records, key=lambda record: (record.called_at, record.record_id)) for records in rivals]
 
 
+def restated(pl, numbers, ploidy):
+    return {new: pl_at(pl, *(numbers[n] for n in new)) for new in genotypes_of(len(numbers), ploidy)}
+
+
+def extended_alts(record, ref):
+    return [alt if alt[0] in "*.<" else alt + ref[len(record.ref_allele) :] for alt in record.alt_alleles[:-1]]
+
+
 @cache
 def import_cohort_store(data):
     current = sorted(stream_gvcf_upsert(data), key=lambda record: record.pos)
@@ -251,23 +263,24 @@ def import_cohort_store(data):
     cells = []
     for (chrom, pos, _), record in sorted(covering.items()):
         ref = min((r.ref_allele for r in starts[chrom, pos]), key=lambda allele: (-len(allele), allele))
-        alts = sorted({alt + ref[len(r.ref_allele) :] for r in starts[chrom, pos] for alt in r.alt_alleles[:-1]})
-        own = [alt + ref[len(record.ref_allele) :] for alt in record.alt_alleles[:-1] if record.pos == pos]
+        alts = sorted({alt for r in starts[chrom, pos] for alt in extended_alts(r, ref)})
+        own = extended_alts(record, ref) if record.pos == pos else []
         other = len(record.alt_alleles)
         numbers = [0, *(own.index(alt) + 1 if alt in own else other for alt in alts)]
         depths = record.ad if other > 1 else None if record.min_dp is None else [record.min_dp]
         ad = depths and [0 if number == other else depths[number] for number in numbers]
-        pl = record.pl and [pl_at(record.pl, numbers[j], numbers[k]) for j, k in genotypes_of(len(numbers))]
-        cells.append(Row(record, pos=pos, ref_allele=ref, alt_alleles=alts, ad=ad, pl=pl))
+        pl = record.pl and list(restated(record.pl, numbers, data.ploidy).values())
+        cells.append(Row(record, record_pos=record.pos, pos=pos, ref_allele=ref, alt_alleles=alts, ad=ad, pl=pl))
     return cells
 
 
-def allele_quality(triples, heterozygosity):
+def allele_quality(samples, heterozygosity):
     """The exact recurrence over allele counts, in log space."""
     ways = np.zeros(1)
-    for triple in triples:
-        weights = -np.array(triple) * math.log(10) / 10 + np.log([1, 2, 1])
-        ways = np.logaddexp.reduce([np.pad(ways + weights[k], (k, 2 - k), constant_values=-np.inf) for k in range(3)])
+    for pl in samples:
+        ploidy = len(pl) - 1
+        terms = [ways - value * math.log(10) / 10 + math.log(math.comb(ploidy, k)) for k, value in enumerate(pl)]
+        ways = np.logaddexp.reduce([np.pad(t, (k, ploidy - k), constant_values=-np.inf) for k, t in enumerate(terms)])
     priors = [heterozygosity / k for k in range(1, len(ways))]
     joint = ways + np.log([1 - sum(priors), *priors]) - [
         math.log(math.comb(len(ways) - 1, k)) for k in range(len(ways))
@@ -282,18 +295,19 @@ def joint_genotype(data):
         site, typed = cells[0], [cell for cell in cells if cell.pl]
         quality = {
             n: allele_quality(
-                [[pl_at(cell.pl, j, k) for j, k in ((0, 0), (0, n), (n, n))] for cell in typed],
+                [list(restated(cell.pl, [0, n], data.ploidy).values()) for cell in typed],
                 0.0029 if len(alt) == len(site.ref_allele) else 0.0017,
             )
             for n, alt in enumerate(site.alt_alleles, 1)
         }
-        kept = [0, *sorted(sorted((n for n in quality if quality[n] >= 30), key=lambda n: -quality[n])[:43])]
+        room = {1: 1023, 2: 43, 4: 10}[data.ploidy]
+        kept = [0, *sorted(sorted((n for n in quality if quality[n] >= 30), key=lambda n: -quality[n])[:room])]
         calls, copies, carrier_depth = [], [], 0
         for cell in typed:
-            pl = {(j, k): pl_at(cell.pl, kept[j], kept[k]) for j, k in genotypes_of(len(kept))}
+            pl = restated(cell.pl, kept, data.ploidy)
             if len(set(pl.values())) > 1:
                 pair = min(pl, key=pl.get)
-                calls.append(Row(sample_name=cell.sample_name, gt="{}/{}".format(*pair)))
+                calls.append(Row(sample_name=cell.sample_name, gt="/".join(map(str, pair))))
                 copies += pair
                 carrier_depth += (cell.dp or 0) if any(pair) else 0
         if len(kept) > 1:
@@ -341,10 +355,14 @@ def call_cohort(data):
     """The annotated sites of alignments whose duplicates have been dealt with."""
     records = [Row(record, record_id=n, called_at=0) for n, record in enumerate(call_sample_gvcfs(data))]
     measured = {(a.chrom, a.pos): a | b for a, b in zip(site_annotations(data), rank_sum_annotations(data))}
-    return [
-        Row(site | measured[site.chrom, site.pos]) for site in joint_genotype(Data(data.folder, gvcf_records=records))
-    ]
+    sites = joint_genotype(Data(data.folder, gvcf_records=records, ploidy=data.ploidy))
+    return [Row(site | measured[site.chrom, site.pos], ploidy=data.ploidy) for site in sites]
 
 
 def alignments_to_cohort_variants(data):
     return call_cohort(Data(data.folder, alignments=list(mark_duplicates(data))))
+
+
+def call_haploid_and_pooled(data):
+    marked = list(mark_duplicates(data))
+    return [site for ploidy in (1, 4) for site in call_cohort(Data(data.folder, alignments=marked, ploidy=ploidy))]

@@ -4,7 +4,8 @@ import math
 import re
 from collections import defaultdict
 from fractions import Fraction
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import combinations_with_replacement
 
 import pyarrow.parquet as pq
 
@@ -24,6 +25,8 @@ class Row(dict):
 class Data:
     """A folder of tables, each read into a list of rows on first use."""
 
+    ploidy = 2
+
     def __init__(self, folder, **replaced):
         self.folder = str(folder)
         self.__dict__.update(replaced)
@@ -132,14 +135,14 @@ def titv(changes):
     return ratio(transitions, len(snps) - transitions)
 
 
-def genotypes_of(alleles):
-    """All pairs j <= k of so many alleles, in VCF order."""
-    return [(j, k) for k in range(alleles) for j in range(k + 1)]
+@cache
+def genotypes_of(alleles, ploidy=2):
+    """All ascending tuples of so many alleles, in VCF order."""
+    return sorted(combinations_with_replacement(range(alleles), ploidy), key=lambda numbers: numbers[::-1])
 
 
-def pl_at(pl, j, k):
-    j, k = sorted((j, k))
-    return pl[k * (k + 1) // 2 + j]
+def pl_at(pl, *numbers):
+    return pl[genotypes_of(max(numbers) + 1, len(numbers)).index(tuple(sorted(numbers)))]
 
 
 def share_of_reads(ref_depth, alt_depth):

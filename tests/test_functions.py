@@ -43,7 +43,7 @@ def test_strand_bias(spark):
     )
 
 
-@pytest.mark.parametrize("samples", [1, 700])
+@pytest.mark.parametrize("samples", [1, 700, 2000])
 def test_allele_quality_equals_the_sum_over_all_counts(spark, samples):
     rng = random.Random(samples)
     kinds = [[0, 30, 400], [500, 0, 500], [9000, 90, 0], [0, 3, 6], [4, 0, 2]]

@@ -3,6 +3,8 @@
 import gzip
 import json
 import random
+import re
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,7 +13,8 @@ import pytest
 from tests.naive import alignments as naive_alignments
 from tests.naive import calling as naive_calling
 from tests.naive import effects as naive_effects
-from tests.naive.common import Data, Row, reverse_complement
+from tests.naive.common import Data, Row, grouped, mean, reverse_complement
+from tests.naive.reads import trim_reads_tail
 from tests.naive.variants import as_text
 from tests.odd_rows import random_bases
 from tests.support import assert_same_rows, fields_of, only_version, rows_of
@@ -69,6 +72,53 @@ def test_the_other_switches_remove_duplicates_and_agree_on_clear_variants(spark,
     assert len(clear & variants(job, 1)) >= 0.8 * len(clear) > 0
 
 
+def test_evident_snps_are_found_and_found_snps_are_in_the_reads(finished, project):
+    paired = grouped((read for read in trim_reads_tail(project) if read.status == "paired"), "sample_name")
+    windows = {
+        (chrom, pos): contig[pos - 16 : pos + 15]
+        for chrom, contig in project.contigs.items()
+        for pos in project.core[chrom]
+        if pos > 15 and re.fullmatch("[ACGT]{31}", contig[pos - 16 : pos + 15])
+    }
+    rows, found, backed = grouped(finished("reads_to_frequencies").rows, "sample_name"), [], []
+    for sample, reads in paired.items():
+        strings = [f"{bases} {reverse_complement(bases)}" for bases in {read.bases for read in reads}]
+        holding = Counter(word for text in strings for word in {text[n : n + 31] for n in range(len(text))})
+        own = {(row.chrom, row.pos, row.alt_allele): row for row in rows[sample] if row.variant_type == "SNP"}
+        for (chrom, pos), window in windows.items():
+            for alt in set("ACGT") - {window[15]}:
+                word, row = window[:15] + alt + window[16:], own.get((chrom, pos, alt))
+                if holding[word] >= max(8, holding[window]):
+                    found.append(row is not None)
+                if row and row.alt_depth >= 3:
+                    backed.append(any(word[3:16] in text or word[15:28] in text for text in strings))
+    assert found and backed and mean(found) >= 0.9 and mean(backed) >= 0.9
+
+
+def test_a_cohort_update_can_be_repeated_on_its_folder(spark, finished, project):
+    job = finished("update_cohort_calls")
+    assert_same_rows(JOBS["update_cohort_calls"](spark, project.folder, str(job.folder)), job.rows)
+
+
+def test_a_run_can_join_sites_and_name_them_by_a_pattern(spark, data_root, tmp_path):
+    changes = {"normalization": {"join_sites": True, "id_pattern": "{pos}_{alt}", "site_filter": "{AC} > 1"}}
+    settings = with_changes(RunSettings(), changes)
+    assert JOBS["variants_to_frequencies"](spark, str(data_root / "sf0.001"), str(tmp_path), settings).count()
+    records = fields_of(only_version(tmp_path / "joined") / "joined.vcf")[1:]
+    assert len({tuple(f[:2]) for f in records}) == len(records) and any("," in f[4] for f in records)
+    assert all(f[2] == f"{f[1]}_{f[4]}" and not f[7].startswith("AC=1;") for f in records)
+
+
+def test_a_changed_sample_leaves_its_batch_and_the_others_stay(spark, tmp_path):
+    def batches(**samples):
+        return {batch.run.folder[-1]: batch.current for batch in StagedRun(spark, str(tmp_path)).batches(samples, 9)}
+
+    assert batches(a=1, b=1) == batches(b=1, a=1) == {"0": ["a", "b"]}
+    assert batches(a=1, b=2, c=1) == {"0": ["a"], "1": ["b", "c"]}
+    assert batches(a=1, b=2) == {"0": ["a"], "1": ["b"]}
+    assert batches(a=1, b=2, c=1) == {"0": ["a"], "1": ["b"], "3": ["c"]}
+
+
 def write_genome_files(folder: Path) -> None:
     (folder / "genome.fa").write_text(">c a contig\n" + "".join(CONTIG[n : n + 70] + "\n" for n in range(0, 1500, 70)))
     (folder / "genes.gff").write_text("c . mRNA 301 600 . + . ID=t\nc . CDS 301 600 . + 0 Parent=t".replace(" ", "\t"))

@@ -13,7 +13,7 @@ from varloom.operators.calling import CALL_COLUMNS, call_genotypes
 from varloom.operators.gvcf import sample_gvcfs
 from varloom.operators.phasing import phase_variants
 from varloom.operators.pileup import Pileup
-from varloom.operators.samples import samples_of
+from varloom.operators.samples import for_every_sample, samples_of
 from varloom.schemas import TABLES
 from varloom.sources.project import Tables
 
@@ -71,6 +71,16 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, capsys):
     assert "Broadcast" not in plan_of(session.range(10).join(execution.lookup_table(rows), "id"), capsys)
 
 
+def test_a_grid_of_rows_and_samples_fills_the_partitions_even_without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.varloom.broadcastLimitBytes", "0")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    grid = for_every_sample(session.range(1000), session.range(20).selectExpr("string(id) AS sample_name"))
+    rows = grid.selectExpr("id", "sample_name", "spark_partition_id()").collect()
+    assert len({row[:2] for row in rows}) == len(rows) == 20_000 and len({row[2] for row in rows}) >= 60
+
+
 def test_the_pileup_shuffles_its_reads_once_and_scans_only_what_it_needs(spark, project, capsys):
     plan = plan_of(JOBS["pileup_alleles"](spark, project.folder), capsys)
     assert plan.count("Exchange hashpartitioning") == 1 and "aux_tags" not in plan and "read_name" not in plan

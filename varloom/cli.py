@@ -1,17 +1,21 @@
-"""The command line: `varloom run`, `varloom job` and `varloom list`."""
+"""The command line: `varloom run`, `varloom job`, `varloom import` and `varloom list`."""
 
 import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from inspect import getdoc, signature
 from pathlib import Path
 
 from varloom.jobs.catalog import JOBS
+from varloom.plans.deliveries import import_delivery
 from varloom.plans.full_run import analyse
 from varloom.plans.settings import SWITCHES, RunSettings, with_changes
 from varloom.plans.stages import StagedRun
 from varloom.session import build_session
+from varloom.sources.bed import parse_bed
+from varloom.sources.lines import read_lines
 from varloom.sources.project import Files, Tables
 
 _INPUT_FILES = {
@@ -43,6 +47,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--out", required=True, help="the folder for the job's files and its result.parquet")
     job.set_defaults(command=_job)
 
+    delivery = commands.add_parser("import", help="merge a folder of <sample>.vcf.gz into a cohort store")
+    delivery.add_argument("folder")
+    delivery.add_argument("--date", required=True, type=datetime.fromisoformat, help="the later of two calls wins")
+    delivery.add_argument("--bed", required=True, help=_INPUT_FILES["bed"])
+    delivery.add_argument("--ploidy", type=int, default=2)
+    delivery.add_argument("--out", required=True, help="the folder of the store")
+    delivery.set_defaults(command=_import)
+
     commands.add_parser("list", help="describe the jobs").set_defaults(command=_list)
     return parser
 
@@ -71,6 +83,11 @@ def _job(options: argparse.Namespace) -> None:
     job(build_session(), options.tables, **outputs).write.parquet(f"{options.out}/result.parquet")
 
 
+def _import(options: argparse.Namespace) -> None:
+    core = parse_bed(read_lines(build_session(), options.bed))
+    import_delivery(options.folder, options.date, core, options.out, options.ploidy)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:30} {getdoc(job).splitlines()[0]}")

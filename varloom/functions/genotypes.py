@@ -1,36 +1,73 @@
-"""Diploid genotypes: GT text, likelihoods in VCF order, and the fields of a sample's cell."""
+"""Genotypes: GT text, likelihoods in VCF order, and the fields of a sample's cell."""
 
 from collections.abc import Callable
+from itertools import count
+from math import comb
 
-from varloom.functions import only_if
+from varloom.functions import bind, only_if
 from varloom.functions.text import WHOLE_NUMBER, joined, matches, unless_in, whole_number, whole_numbers
 from varloom.schemas import GENOTYPE, GENOTYPE_FIELDS
 
 MAX_GENOTYPE_QUALITY = 99
+MAX_GENOTYPES = 1024
 
 
-def pl_index(first: str, second: str) -> str:
-    """The 0-based place of a genotype in PL: j/k with j <= k stands at k(k+1)/2 + j."""
-    high = f"greatest({first}, {second})"
-    return f"cast({high} * ({high} + 1) div 2 + least({first}, {second}) AS int)"
+def pl_index(*numbers: str) -> str:
+    """The 0-based place in PL of the genotype with these alleles: j/k with j <= k stands at k(k+1)/2 + j."""
+    if len(numbers) == 2:
+        return _place([f"least({', '.join(numbers)})", f"greatest({', '.join(numbers)})"])
+    ascending = [f"ascending[{n}]" for n in range(len(numbers))]
+    return bind(_place(ascending), ascending=f"sort_array(array({', '.join(numbers)}))")
 
 
-def alleles_at(index: str) -> str:
-    """The two allele numbers, ascending, of the genotype at a 0-based place in PL."""
-    high = f"cast((sqrt(8 * ({index}) + 1) - 1) / 2 AS int)"
-    return f"array(cast({index} - {high} * ({high} + 1) div 2 AS int), {high})"
+def _place(ascending: list[str]) -> str:
+    """The n-th allele number a, counted from 1, adds the binomial coefficient of a + n - 1 over n."""
+    terms = []
+    for n, number in enumerate(ascending):
+        terms.append(f"bigint({number})")
+        for factor in range(1, n + 1):
+            terms[-1] += f" * ({number} + {factor}) div {factor + 1}"
+    return f"int({' + '.join(terms)})"
 
 
-def biallelic_pl(pl: str, alt: str) -> str:
-    """The entries of PL for no, one and two copies of one alternate."""
-    return f"array(get({pl}, 0), get({pl}, {pl_index('0', alt)}), get({pl}, {pl_index(alt, alt)}))"
+def over_genotypes(allele_count: str, ploidy: int, value: Callable[[list[str]], str]) -> str:
+    """An array in PL order, of a `value` that is made from each genotype's ascending allele numbers."""
+    numbers = [f"allele_{n}" for n in range(ploidy)]
+    lasts = [*numbers[1:], f"{allele_count} - 1"]
+    result = f"transform(sequence(0, {lasts[0]}), {numbers[0]} -> {value(numbers)})"
+    for number, last in zip(numbers[1:], lasts[1:]):
+        result = f"flatten(transform(sequence(0, {last}), {number} -> {result}))"
+    return result
 
 
-def restated_pl(pl: str, numbers: str) -> str:
+def most_alleles(max_genotypes: int, ploidy: int) -> int:
+    """How many alleles, REF included, make no more than so many genotypes."""
+    return next(alleles for alleles in count(1) if comb(alleles + ploidy, ploidy) > max_genotypes)
+
+
+def alleles_at(index: str, allele_count: str, ploidy: int = 2) -> str:
+    """The allele numbers, ascending, of the genotype at a 0-based place in PL."""
+    if ploidy == 2:
+        high = f"cast((sqrt(8 * ({index}) + 1) - 1) / 2 AS int)"
+        return f"array(cast({index} - {high} * ({high} + 1) div 2 AS int), {high})"
+    genotypes = over_genotypes(allele_count, ploidy, lambda numbers: f"array({', '.join(numbers)})")
+    return f"get({genotypes}, int({index}))"
+
+
+def biallelic_pl(pl: str, alt: str, ploidy: int = 2) -> str:
+    """The entries of PL for each number of copies of one alternate, the other copies being REF."""
+    places = (_place(["0"] * (ploidy - copies) + [alt] * copies) for copies in range(ploidy + 1))
+    return f"array({', '.join(f'get({pl}, {place})' for place in places)})"
+
+
+def restated_pl(pl: str, numbers: str, ploidy: int = 2) -> str:
     """PL for a new list of alleles, given the old number of each; a null number gives null entries."""
-    entry = only_if("low + high IS NOT NULL", f"get({pl}, {pl_index('low', 'high')})")
-    by_higher_allele = f"transform({numbers}, (high, k) -> transform(slice({numbers}, 1, k + 1), low -> {entry}))"
-    return only_if(f"{pl} IS NOT NULL", f"flatten({by_higher_allele})")
+
+    def entry(alleles: list[str]) -> str:
+        old = [f"{numbers}[{allele}]" for allele in alleles]
+        return only_if(f"{' + '.join(old)} IS NOT NULL", f"get({pl}, {pl_index(*old)})")
+
+    return only_if(f"{pl} IS NOT NULL", over_genotypes(f"size({numbers})", ploidy, entry))
 
 
 def genotype_quality(pl: str) -> str:

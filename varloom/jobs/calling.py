@@ -14,7 +14,7 @@ from varloom.operators.samples import samples_of
 from varloom.sources.cohort_store import Cohort, CohortStore
 from varloom.sources.project import Tables
 from varloom.sources.vcf_writer import write_gvcfs, write_vcf
-from varloom.storage import output_folder
+from varloom.storage import Versions, output_folder
 
 # Where `update_cohort_calls` divides the earlier records from the later ones, unless it is told otherwise.
 FIRST_RELEASE = datetime(2024, 5, 1, tzinfo=UTC)
@@ -99,8 +99,8 @@ def rank_sum_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_sample_gvcfs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a gVCF for each sample, so that the cohort can be genotyped without its reads.
 
-    Every core position lies in one record: a call, or a block that says how sure the sample is to match
-    the genome. The written calls are phased.
+    Every core position lies under the REF of a call, or else in a block that says how sure the sample is
+    to match the genome. The written calls are phased.
     """
     pileup = _pileup(spark, data_dir)
     samples = checkpoint(samples_of(Tables(spark, data_dir).read("alignments")))
@@ -130,12 +130,8 @@ def joint_genotype(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "joint")
     cohort = CohortStore(spark, f"{folder}/store").merge(tables.read("gvcf_records"), tables.core)
-    calls = "transform(filter(genotypes, g -> g.gt != './.'), g -> struct(g.sample_name AS sample_name, g.gt AS gt))"
-    return (
-        _write_call_set(cohort, tables.genome, f"{folder}/joint.vcf")
-        .withColumn("calls", F.expr(calls))
-        .drop("genotypes")
-    )
+    sites = _write_call_set(cohort, tables.genome, f"{folder}/joint.vcf")
+    return sites.withColumn("calls", F.expr(joint.CALLED_SAMPLES)).drop("genotypes")
 
 
 def update_cohort_calls(
@@ -143,19 +139,25 @@ def update_cohort_calls(
 ) -> DataFrame:
     """Show what the records called from `since` on change in a cohort that was called before.
 
-    Both call sets are written. Earlier samples are genotyped at the new sites too.
+    Both call sets are written, as new versions if the job is repeated on its folder. Earlier samples
+    are genotyped at the new sites too.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "cohort-update")
     store, records, is_later = (
         CohortStore(spark, f"{folder}/store"), tables.read("gvcf_records"), F.col("called_at") >= since
     )
-    first = store.merge(records.where(~is_later), tables.core)
+
+    def publish(cohort: Cohort, name: str) -> DataFrame:
+        sites = checkpoint(joint.joint_genotype(cohort.cells(), cohort.samples()))
+        call_sets = Versions(spark, f"{folder}/{name}")
+        call_sets.publish(lambda path: write_vcf(joint.as_variants(sites), tables.genome, path))
+        return sites
+
+    first = store.merge(records.where(~is_later), tables.core, number=0)
     old, new = in_parallel(
         spark,
-        lambda: _write_call_set(first, tables.genome, f"{folder}/first.vcf"),
-        lambda: _write_call_set(
-            store.merge(records.where(is_later), tables.core), tables.genome, f"{folder}/updated.vcf"
-        ),
+        lambda: publish(first, "first.vcf"),
+        lambda: publish(store.merge(records.where(is_later), tables.core), "updated.vcf"),
     )
     return joint.compare_call_sets(old, new)
 

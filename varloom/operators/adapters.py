@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from varloom.execution import lookup_table
+from varloom.execution import checkpoint, lookup_table
 from varloom.functions import derive, named
 from varloom.functions.vectorized import fragment_length
 from varloom.operators.reads import READ, pair_up, unpair, valid_reads
@@ -55,6 +55,7 @@ def locate_adapters(
     """
     measured = with_fragment_length(reads, search)
     if adapters is None:
+        measured = checkpoint(measured)
         adapters = detect_adapters(measured, search)
     known = measured.join(
         lookup_table(adapters.select("sample_name", "mate", "adapter")), ["sample_name", "mate"], "left"

@@ -1,8 +1,8 @@
-"""Diploid genotypes per sample from the pileup (Li 2011).
+"""Genotypes of any ploidy per sample from the pileup (Li 2011).
 
 An observation has probability 1 - e under its own allele and e / 3 under any other. Measured
-against a genotype that lacks the allele, it therefore adds one fixed amount to genotypes with one
-copy and another to those with two. Two sums per allele give every likelihood, at any depth.
+against a genotype that lacks the allele, it therefore adds a fixed amount for each number of copies.
+One sum per allele and number of copies gives every likelihood, at any depth.
 """
 
 import numpy as np
@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 
 from varloom.functions import bind, derive
 from varloom.functions.alleles import NON_REF
-from varloom.functions.genotypes import MAX_GENOTYPE_QUALITY, alleles_at, genotype_quality, pl_index
+from varloom.functions.genotypes import (
+    MAX_GENOTYPE_QUALITY,
+    MAX_GENOTYPES,
+    alleles_at,
+    genotype_quality,
+    most_alleles,
+    over_genotypes,
+)
+from varloom.functions.text import joined
 from varloom.operators.genome import Genome
 from varloom.operators.intervals import merge_intervals
 from varloom.operators.pileup import PIECE, Pileup, Weight
@@ -20,12 +28,12 @@ CALL_COLUMNS = ["sample_name", "chrom", "pos", "ref_allele", "alt_alleles", "gt"
 _LARGEST_INT = 2**31 - 1
 
 
-def _gain(copies: int) -> Weight:
+def _gain(copies: int, ploidy: int) -> Weight:
     """The Phred-scaled support that one observation gives to a genotype with so many copies of its allele."""
 
     def gain(quality: np.ndarray, is_reverse: np.ndarray) -> np.ndarray:
         error = np.minimum(10 ** (-quality / 10), 0.75)
-        return 10 * np.log10((copies * (1 - error) + (2 - copies) * error / 3) / 2 / (error / 3))
+        return 10 * np.log10((copies * (1 - error) + (ploidy - copies) * error / 3) / ploidy / (error / 3))
 
     return gain
 
@@ -35,41 +43,67 @@ def rounded_pl(phred: str) -> str:
     return f"cast(least(floor({phred} + 0.5D), {_LARGEST_INT}) AS int)"
 
 
-def genotype_positions(pileup: Pileup, varying_only: bool = False) -> DataFrame:
+def doubt_columns(ploidy: int) -> list[str]:
+    """The names of the least PL among the genotypes with one, two, ... copies of anything but REF."""
+    return [f"pl_{copies}" for copies in range(1, ploidy + 1)]
+
+
+def genotype_positions(
+    pileup: Pileup, ploidy: int = 2, varying_only: bool = False, hidden: DataFrame | None = None
+) -> DataFrame:
     """The positions of `Pileup.tally`, each with its depth `dp` and its genotype.
 
-    `call` describes a genotype other than 0/0. Where it is null, `gq`, `het_pl` and `hom_pl` tell
-    how sure the reference call is against one and against two copies of anything else.
+    `call` describes a genotype that is not all REF. Where it is null, `gq` and the `doubt_columns`
+    tell how sure the reference call is.
     """
-    positions = pileup.tally(varying_only, reads=lambda quality, is_reverse: 1, one=_gain(1), two=_gain(2))
-    alleles = f"concat(array(ref), others, array(struct('{NON_REF}' AS allele, 0D AS reads, 0D AS one, 0D AS two)))"
-    of_genotype = "(a, j) -> if(j = k, a.two, a.one + b.one)"
-    support = f"flatten(transform(alleles, (b, k) -> transform(slice(alleles, 1, k + 1), {of_genotype})))"
-    pl = bind(f"transform(support, value -> {rounded_pl('best - value')})", support=support, best="array_max(support)")
-    one_copy = f"transform(sequence(1, size(alleles) - 1), k -> pl[{pl_index('0', 'k')}])"
-    two_copies = f"transform(sequence(1, size(alleles) - 1), k -> array_min(slice(pl, {pl_index('1', 'k')} + 1, k)))"
+    gains = {f"gain_{copies}": _gain(copies, ploidy) for copies in range(1, ploidy + 1)}
+    positions = pileup.tally(varying_only, hidden, reads=lambda quality, is_reverse: 1, **gains)
+    unseen = f"struct('{NON_REF}' AS allele, {', '.join(f'0D AS {name}' for name in ['reads', *gains])})"
+    alleles = f"concat(array(ref), {'others' if ploidy == 2 else _most_observed(ploidy)}, array({unseen}))"
+
+    def support(numbers: list[str]) -> str:
+        """Each allele adds its gain once, at the last of its copies."""
+        terms = []
+        for n, number in enumerate(numbers):
+            cases = " ".join(f"WHEN {numbers[k]} THEN alleles[{number}].gain_{n + 1 - k}" for k in range(n + 1))
+            repeats = f"WHEN {numbers[n + 1]} THEN 0" if n + 1 < ploidy else ""
+            terms.append(f"CASE {number} {repeats} {cases} END")
+        return " + ".join(terms)
+
+    pl = bind(
+        f"transform(support, value -> {rounded_pl('best - value')})",
+        support=over_genotypes("size(alleles)", ploidy, support),
+        best="array_max(support)",
+    )
+    changed = over_genotypes("size(alleles)", ploidy, lambda numbers: " + ".join(f"least({n}, 1)" for n in numbers))
+    doubts = dict(enumerate(doubt_columns(ploidy), 1))
+    least = ", ".join(f"array_min(filter(pl, (value, n) -> changed[n] = {c})) AS {name}" for c, name in doubts.items())
     call = "struct(alleles.allele AS observed, cast(alleles.reads AS array<int>) AS ad, pl AS pl)"
-    varying = f"""struct(
-        int(aggregate(alleles, 0D, (total, a) -> total + a.reads)) AS dp,
-        array_min({one_copy}) AS het_pl,
-        array_min({two_copies}) AS hom_pl,
-        if(pl[0] > 0, {call}, NULL) AS call)"""
-    unvaried = f"""struct(
-        int(ref.reads) AS dp,
-        {rounded_pl("ref.two - ref.one")} AS het_pl,
-        {rounded_pl("ref.two")} AS hom_pl,
-        NULL AS call)"""
+    depth = "int(aggregate(alleles, 0D, (total, a) -> total + a.reads))"
+    varying = bind(
+        f"struct({depth} AS dp, {least}, if(pl[0] > 0, {call}, NULL) AS call)", alleles=alleles, pl=pl, changed=changed
+    )
+    own = ["0", *(f"ref.{name}" for name in gains)]
+    lost = ", ".join(f"{rounded_pl(f'{own[ploidy]} - {own[ploidy - c]}')} AS {name}" for c, name in doubts.items())
+    unvaried = f"struct(int(ref.reads) AS dp, {lost}, NULL AS call)"
     return (
-        derive(positions, genotype=f"if(size(others) = 0, {unvaried}, {bind(varying, alleles=alleles, pl=pl)})")
+        derive(positions, genotype=f"if(size(others) = 0, {unvaried}, {varying})")
         .select(*PIECE, "pos", "genotype.*")
-        .transform(derive, gq=f"least(het_pl, hom_pl, {MAX_GENOTYPE_QUALITY})")
+        .transform(derive, gq=f"least({', '.join(doubts.values())}, {MAX_GENOTYPE_QUALITY})")
     )
 
 
-def variant_calls(positions: DataFrame) -> DataFrame:
+def _most_observed(ploidy: int) -> str:
+    """As many of the `others` as the number of genotypes allows beside REF and <NON_REF>, but at least one."""
+    room = max(most_alleles(MAX_GENOTYPES, ploidy) - 2, 1)
+    ranked = "sort_array(transform(others, other -> struct(-other.reads AS rarity, other AS other)))"
+    return f"if(size(others) <= {room}, others, sort_array(slice({ranked}, 1, {room}).other))"
+
+
+def variant_calls(positions: DataFrame, ploidy: int = 2) -> DataFrame:
     """The rows that have a `call`, spelled as VCF records.
 
-    `called` keeps the two allele numbers, and `observed` the alleles as the pileup spells them.
+    `called` keeps the allele numbers, and `observed` the alleles as the pileup spells them.
     """
     deleted = "coalesce(substr(array_max(filter(observed, allele -> startswith(allele, '-'))), 2), '')"
     spelled = """transform(slice(observed, 2, size(observed)), allele -> CASE left(allele, 1)
@@ -80,18 +114,18 @@ def variant_calls(positions: DataFrame) -> DataFrame:
     return derive(
         positions.selectExpr("sample_name", "chrom", "pos", "inline(if(call IS NULL, array(), array(call)))"),
         deleted=deleted,
-        called=alleles_at("array_position(pl, 0) - 1"),
+        called=alleles_at("array_position(pl, 0) - 1", "size(observed)", ploidy),
         ref_allele="concat(observed[0], deleted)",
         alt_alleles=spelled,
-        gt="concat(called[0], '/', called[1])",
+        gt=joined("called", "/"),
         dp="aggregate(ad, 0, (total, reads) -> total + reads)",
         gq=genotype_quality("pl"),
     ).select(*CALL_COLUMNS, "called", "observed")
 
 
-def call_genotypes(pileup: Pileup) -> DataFrame:
-    """One record per sample and position whose likeliest genotype is not 0/0."""
-    return variant_calls(genotype_positions(pileup, varying_only=True))
+def call_genotypes(pileup: Pileup, ploidy: int = 2) -> DataFrame:
+    """One record per sample and position whose likeliest genotype is not all REF."""
+    return variant_calls(genotype_positions(pileup, ploidy, varying_only=True), ploidy)
 
 
 def active_regions(calls: DataFrame, genome: Genome, min_size: int = 100, padding: int = 100) -> DataFrame:

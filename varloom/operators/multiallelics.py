@@ -5,24 +5,31 @@ from pyspark.sql import DataFrame
 from varloom.execution import lookup_table
 from varloom.functions import bind, derive, named, only_if
 from varloom.functions.alleles import extended
-from varloom.functions.genotypes import biallelic_pl, genotype_struct, map_alleles, restate_genotypes, restated_pl
-from varloom.functions.info import info_text
+from varloom.functions.genotypes import (
+    biallelic_pl,
+    genotype_struct,
+    map_alleles,
+    over_genotypes,
+    restate_genotypes,
+    restated_pl,
+)
+from varloom.functions.info import info_entries, info_text, with_labels
 from varloom.functions.text import decimal_number, joined, whole_number
 
 # The INFO keys that hold one value for each alternate allele.
 PER_ALTERNATE_KEYS = ("AC", "AF", "MLEAC", "MLEAF")
 
 _SITE = ["chrom", "pos"]
-_UNKNOWN = {
-    "ad": "array_repeat(int(NULL), size(alt_alleles) + 1)",
-    "pl": "array_repeat(int(NULL), int((size(alt_alleles) + 1) * (size(alt_alleles) + 2) div 2))",
-}
+_JOINED_COLUMNS = [
+    *("record_id", *_SITE, "variant_id", "ref_allele", "alt_alleles", "qual", "info", "genotypes"),
+    *("ac", "an", "record_count", "conflicts", "unplaced"),
+]
 
 
-def split_multiallelics(variants: DataFrame) -> DataFrame:
+def split_multiallelics(variants: DataFrame, ploidy: int = 2) -> DataFrame:
     """One record per alternate, with its 1-based `alt_index`, `alt_allele`, `ac` and `af`.
 
-    In genotypes the other alternates count as REF, and AD and PL keep the entries of this one.
+    In GT and PGT the other alternates count as REF, and AD and PL keep the entries of this one.
     """
 
     def own_entry(values: str) -> str:
@@ -30,11 +37,12 @@ def split_multiallelics(variants: DataFrame) -> DataFrame:
 
     key, values = "substring_index(entry, '=', 1)", "substr(entry, instr(entry, '=') + 1)"
     entry = f"if({key} IN {PER_ALTERNATE_KEYS}, concat({key}, '=', coalesce({own_entry(values)}, '.')), entry)"
-    gt = map_alleles("g.gt", lambda number: f"int({number} = alt_index)")
+    gt, pgt = (map_alleles(field, lambda number: f"int({number} = alt_index)") for field in ("g.gt", "g.pgt"))
     genotypes = restate_genotypes(
         gt=f"if(g.gt = '0/0', g.gt, {gt})",
         ad=only_if("g.ad IS NOT NULL", "array(get(g.ad, 0), get(g.ad, alt_index))"),
-        pl=only_if("g.pl IS NOT NULL", biallelic_pl("g.pl", "alt_index")),
+        pgt=only_if("g.pgt IS NOT NULL", pgt),
+        pl=only_if("g.pl IS NOT NULL", biallelic_pl("g.pl", "alt_index", ploidy)),
     )
     return derive(
         variants.selectExpr("*", "posexplode(alt_alleles) AS (alt_index, alt_allele)"),
@@ -47,15 +55,23 @@ def split_multiallelics(variants: DataFrame) -> DataFrame:
     )
 
 
-def join_multiallelics(variants: DataFrame) -> DataFrame:
+def join_multiallelics(variants: DataFrame, ploidy: int = 2) -> DataFrame:
     """One record per position, against its longest REF, with its `record_count` and the `conflicts` left out.
 
+    It has all their labels, the first one's ID and site annotations, and `ac` and `an` counted anew.
     Each depth and likelihood comes from the first record that has it, and is null if none has.
+    A sample's call is its first, with the alternates of later records in place of REF or uncalled
+    copies. `unplaced` counts the copies that find no such room.
     """
-    part = "struct(first_id, ref_allele, alt_alleles, records, qual, samples)"
+    part = "struct(first_id, ref_allele, alt_alleles, records, qual, first_record, filters, samples)"
     sites = _by_spelling(variants).groupBy(*_SITE)
     longest = "array_min(transform(parts, p -> struct(-length(p.ref_allele), p.first_id, p.ref_allele)))"
     own_numbers = "concat(array(0), transform(alt_alleles, alt -> int(nullif(array_position(own, alt), 0))))"
+    is_plain = "respelled = array(alt_alleles) AND parts[0].records = 1"
+    plain_calls = f"transform(parts[0].samples, g -> struct({_or_uncalled('g.calls[0].gt', ploidy)} AS gt, 0L AS lost))"
+    recounted = (*PER_ALTERNATE_KEYS, "AN", ".", "")
+    annotations = f"filter(split(parts[0].first_record.info, ';'), e -> substring_index(e, '=', 1) NOT IN {recounted})"
+    counts = info_entries(AC=joined("ac"), AF=joined("transform(ac, n -> round(try_divide(n, an), 6))"), AN="an")
     return derive(
         sites.agg(*named(parts=f"sort_array(collect_list({part}))", records="sum(records)")),
         ref_allele=f"{longest}.ref_allele",
@@ -63,15 +79,21 @@ def join_multiallelics(variants: DataFrame) -> DataFrame:
         respelled=f"transform(parts, p -> {extended('p.alt_alleles', 'p.ref_allele', 'ref_allele')})",
         alt_alleles="array_distinct(flatten(respelled))",
         numbers=f"transform(respelled, own -> {own_numbers})",
-        genotypes=f"if(respelled = array(alt_alleles), {_unchanged_genotypes()}, {_joined_genotypes()})",
+        calls=f"if({is_plain}, {plain_calls}, transform(parts[0].samples, (g, s) -> {_joined_call(ploidy)}))",
+        genotypes=f"if({is_plain}, {_unchanged_genotypes(ploidy)}, {_joined_genotypes(ploidy)})",
         record_id="parts[0].first_id",
         qual="array_max(parts.qual)",
         record_count="int(aggregate(parts, 0L, (total, p) -> total + p.records))",
+        unplaced="int(aggregate(calls, 0L, (total, call) -> total + call.lost))",
+        copies="cast(regexp_extract_all(array_join(calls.gt, '/'), '[0-9]+', 0) AS array<int>)",
+        filters="array_join(flatten(parts.filters), ';')",
         conflicts="int(records - record_count)",
-        variant_id="string(NULL)",
-        filters="string(NULL)",
-        info="string(NULL)",
-    ).drop("parts", "records", "respelled", "numbers")
+        ac="transform(alt_alleles, (alt, n) -> size(filter(copies, copy -> copy = n + 1)))",
+        an="size(copies)",
+        variant_id="parts[0].first_record.variant_id",
+        labels=with_labels("array()", otherwise="if(contains(filters, 'PASS'), 'PASS', NULL)"),
+        info=f"concat_ws(';', {counts}, {annotations})",
+    ).selectExpr(*_JOINED_COLUMNS, "labels AS filters")
 
 
 def conflicting_records(variants: DataFrame, sites: DataFrame) -> DataFrame:
@@ -81,61 +103,116 @@ def conflicting_records(variants: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _by_spelling(variants: DataFrame) -> DataFrame:
-    """Fold records with equal alleles into one part, however many they are, keeping each field's first `value`."""
+    """Fold records with equal alleles into one part, however many they are.
+
+    A sample keeps each field's first `value`, and its distinct `calls` with how often each was made.
+    """
     spelling = ["pos", "chrom", "ref_allele", "alt_alleles"]
-    firsts = {
-        name: f"min(if({name} IS NULL, NULL, struct(record_id, {name} AS value)))"
-        for name in ("gt", "ad", "dp", "gq", "pl")
+    values = {name: name for name in ("ad", "dp", "gq", "pl")} | {"pgt": "struct(pgt, pid, ps)"}
+    firsts = {name: f"min(if({name} IS NULL, NULL, struct(record_id, {own} AS value)))" for name, own in values.items()}
+    # What belongs to a whole record travels with its first sample only.
+    of_record = {
+        "first_record": "min(if(place > 0, NULL, struct(record_id, variant_id, info)))",
+        "filters": "collect_set(if(place > 0, NULL, filters))",
+    }
+    combined = {
+        "first_id": "min(first_id)",
+        "qual": "max(qual)",
+        "first_record": "min(first_record)",
+        "filters": "flatten(collect_list(filters))",
     }
-    samples = f"sort_array(collect_list(if(sample_name IS NULL, NULL, struct(sample_name, {', '.join(firsts)}))))"
+    sample = f"struct(sample_name, calls, {', '.join(firsts)})"
+    samples = f"sort_array(collect_list(if(sample_name IS NULL, NULL, {sample})))"
     return (
         derive(variants, ref_allele="upper(ref_allele)", alt_alleles="transform(alt_alleles, alt -> upper(alt))")
-        .selectExpr(*spelling, "record_id", "qual", "inline_outer(genotypes)")
-        .groupBy(*spelling, "sample_name")
-        .agg(*named(first_id="min(record_id)", records="count(*)", qual="max(qual)", **firsts))
+        .selectExpr("*", "posexplode_outer(genotypes) AS (place, genotype)")
+        .select(*spelling, "record_id", "qual", "variant_id", "filters", "info", "place", "genotype.*")
+        .groupBy(*spelling, "sample_name", "gt")
+        .agg(*named(first_id="min(record_id)", records="count(*)", qual="max(qual)", **of_record, **firsts))
         .repartition(*_SITE)
+        .groupBy(*spelling, "sample_name")
+        .agg(
+            *named(**combined, records="sum(records)", calls="collect_list(struct(first_id, gt, records))"),
+            *named(**{name: f"min({name})" for name in firsts}),
+        )
         .groupBy(*spelling)
-        .agg(*named(first_id="min(first_id)", records="max(records)", qual="max(qual)", samples=samples))
+        .agg(*named(**combined, records="max(records)", samples=samples))
     )
 
 
-def _unchanged_genotypes() -> str:
-    """The genotypes at the many positions that have only one part."""
-    fields = {name: f"g.{name}.value" for name in ("gt", "dp", "gq")}
-    fields |= {name: f"coalesce(g.{name}.value, {unknown})" for name, unknown in _UNKNOWN.items()}
-    return f"transform(parts[0].samples, g -> {genotype_struct('g.sample_name', **fields)})"
+def _or_uncalled(gt: str, ploidy: int) -> str:
+    return f"coalesce({gt}, '{'/'.join('.' * ploidy)}')"
+
+
+def _unknown(field: str, ploidy: int) -> str:
+    return over_genotypes("size(alt_alleles) + 1", ploidy if field == "pl" else 1, lambda _: "int(NULL)")
+
+
+def _unchanged_genotypes(ploidy: int) -> str:
+    """The genotypes at the many positions that have only one record."""
+    fields = {name: f"g.{name}.value" for name in ("dp", "gq")}
+    fields |= {name: f"g.pgt.value.{name}" for name in ("pgt", "pid", "ps")}
+    fields |= {name: f"coalesce(g.{name}.value, {_unknown(name, ploidy)})" for name in ("ad", "pl")}
+    return f"transform(parts[0].samples, (g, s) -> {genotype_struct('g.sample_name', gt='calls[s].gt', **fields)})"
 
 
-def _joined_genotypes() -> str:
+def _joined_genotypes(ploidy: int) -> str:
     """The genotypes merged over the parts: part `p` is the n-th, and the sample is the s-th."""
     merged = genotype_struct(
         "name",
-        gt=_joined_gt(),
-        ad=_first_entries("ad", "transform(numbers[n], number -> get(p.samples[s].ad.value, number))"),
-        pl=_first_entries("pl", restated_pl("p.samples[s].pl.value", "numbers[n]")),
+        gt="calls[s].gt",
+        ad=_first_entries("ad", "transform(numbers[n], number -> get(p.samples[s].ad.value, number))", ploidy),
+        pl=_first_entries("pl", restated_pl("p.samples[s].pl.value", "numbers[n]", ploidy), ploidy),
         dp="array_min(transform(parts, p -> p.samples[s].dp)).value",
         gq="array_min(transform(parts, p -> p.samples[s].gq)).value",
+        pgt=only_if("phase IS NOT NULL", _joined_pgt()),
+        pid="phase.pid",
+        ps="phase.ps",
     )
+    merged = bind(merged, phase="array_min(transform(parts, p -> p.samples[s].pgt)).value")
     return f"transform(parts[0].samples.sample_name, (name, s) -> {merged})"
 
 
-def _first_entries(field: str, restated: str) -> str:
+def _first_entries(field: str, restated: str, ploidy: int) -> str:
     offers = f"transform(parts, (p, n) -> struct(p.samples[s].{field}.record_id AS id, {restated} AS entries))"
     return f"""aggregate(
         sort_array(filter({offers}, offer -> offer.id IS NOT NULL)),
-        {_UNKNOWN[field]},
+        {_unknown(field, ploidy)},
         (known, offer) -> zip_with(known, offer.entries, (old, new) -> coalesce(old, new)))"""
 
 
-def _joined_gt() -> str:
-    """The sample's call with the joined allele numbers. Called with several alternates, it has the first two."""
-    renumbered = map_alleles(
-        "p.samples[s].gt.value",
-        lambda number: f"if({number} = 0, 0, array_position(alt_alleles, get(respelled[n], {number} - 1)))",
-    )
-    one_call = "coalesce(get(filter(calls, call -> call RLIKE '[1-9]'), 0), array_max(calls))"
-    return bind(
-        f"if(size(calls) > 1 AND size(carried) > 1, {joined('sort_array(slice(carried, 1, 2))', '/')}, {one_call})",
-        calls=f"array_compact(transform(parts, (p, n) -> {renumbered}))",
-        carried="cast(array_distinct(regexp_extract_all(array_join(calls, '/'), '[1-9][0-9]*', 0)) AS array<int>)",
-    )
+def _with_joined_numbers(gt: str) -> str:
+    return map_alleles(gt, lambda old: f"if({old} = 0, 0, array_position(alt_alleles, get(respelled[n], {old} - 1)))")
+
+
+def _joined_pgt() -> str:
+    """On each haplotype, the first alternate that a part in the first `phase` set puts there."""
+    own = only_if("p.samples[s].pgt.value.ps <=> phase.ps", _with_joined_numbers("p.samples[s].pgt.value.pgt"))
+    return f"""array_join(aggregate(
+        array_compact(transform(parts, (p, n) -> split({own}, '[|]'))),
+        cast(array() AS array<string>),
+        (known, offer) -> zip_with(known, offer, (old, new) -> if(old NOT IN ('0', '.'), old, coalesce(new, old)))
+    ), '|')"""
+
+
+def _joined_call(ploidy: int) -> str:
+    """The sample's `gt` with the joined allele numbers, and how many copies were `lost` for lack of room."""
+    tokens = f"regexp_extract_all({_with_joined_numbers(_or_uncalled('c.gt', ploidy))}, '[0-9]+|[^0-9]', 0)"
+    offers = f"transform(p.samples[s].calls, c -> struct(c.first_id AS id, {tokens} AS tokens, c.records AS records))"
+
+    def lacking(held: str) -> str:
+        return f"filter(offer.tokens, t -> t RLIKE '^[1-9]' AND NOT array_contains({held}, t))"
+
+    room = "array_min(array_remove(array(array_position(held, '0'), array_position(held, '.')), 0L))"
+    placed = f"""if(state.tokens IS NULL, offer.tokens, aggregate(
+        {lacking("state.tokens")}, state.tokens,
+        (held, alt) -> transform(held, (t, k) -> if(k + 1 = {room}, alt, t))))"""
+    free = "size(filter(state.tokens, t -> t IN ('0', '.')))"
+    # A repeated offer places nothing more, and loses again whatever the call still lacks.
+    lost = f"""if(state.tokens IS NULL, 0, greatest(size({lacking("state.tokens")}) - {free}, 0))
+        + (offer.records - 1) * size({lacking("after")})"""
+    return f"""aggregate(
+        sort_array(flatten(transform(parts, (p, n) -> {offers}))),
+        struct(cast(NULL AS array<string>) AS tokens, 0L AS lost),
+        (state, offer) -> {bind(f"struct(after AS tokens, state.lost + {lost} AS lost)", after=placed)},
+        state -> struct(array_join(state.tokens, '') AS gt, state.lost AS lost))"""

@@ -4,9 +4,12 @@ The genome is consulted once per distinct allele. Records with their genotypes j
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
+from string import Formatter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, total_bytes, union_all
 from varloom.functions import derive
@@ -19,6 +22,26 @@ from varloom.operators.multiallelics import split_multiallelics
 VARIANT = ["chrom", "pos", "ref_allele", "alt_allele"]
 FIRST_FLANK = 1024
 
+_SPELLING = ["chrom", "pos", "ref_allele", "alt_alleles"]
+_BASES = "[ACGTN]+"
+_ID_FIELDS = {"chrom": "chrom", "pos": "pos", "ref": "ref_allele", "alt": "array_join(alt_alleles, ',')"}
+
+
+@dataclass(frozen=True)
+class Normalization:
+    """Whether to join the records of a site, how to name records, and the SQL condition that they must meet.
+
+    In the condition, {AC} is the number of called copies of the record's commonest alternate.
+    """
+
+    join_sites: bool = False
+    id_pattern: str = "{chrom}:{pos}:{pos}:{ref}:{alt}"
+    site_filter: str = "{AC} > 0"
+
+    def __post_init__(self):
+        if unknown := {name for _, name, _, _ in Formatter().parse(self.id_pattern)} - {None, *_ID_FIELDS}:
+            raise ValueError(f"An ID pattern may name {list(_ID_FIELDS)}, but not {sorted(unknown)}")
+
 
 def with_growing_flank(alleles: DataFrame, attempt: Callable[[DataFrame, int], DataFrame], flank: int) -> DataFrame:
     """Apply `attempt(rows, flank)`, and again with a wider flank to the few rows that it marks `ran_out`.
@@ -38,44 +61,62 @@ def with_growing_flank(alleles: DataFrame, attempt: Callable[[DataFrame, int], D
 
 def left_align(variants: DataFrame, genome: Genome, flank: int = FIRST_FLANK) -> DataFrame:
     """Respell single-alternate rows in upper case. Adds `shift`, and `ref_ok`; rows whose REF is wrong do not move."""
-    upper = derive(variants, ref_allele="upper(ref_allele)", alt_allele="upper(alt_allele)")
-    respelled = with_growing_flank(upper.select(*VARIANT).distinct(), partial(_respell, genome), flank)
-    moved = derive(upper.join(respelled, VARIANT), pos="pos - shift", ref_allele="new_ref", alt_allele="new_alt")
+    moved = left_align_records(derive(variants, alt_alleles="array(alt_allele)"), genome, flank)
+    return derive(moved, alt_allele="alt_alleles[0]").select(*variants.columns, "shift", "ref_ok")
+
+
+def left_align_records(variants: DataFrame, genome: Genome, flank: int = FIRST_FLANK) -> DataFrame:
+    """Like `left_align` for all of a record's alleles together: only bases that all share are dropped."""
+    upper = derive(variants, ref_allele="upper(ref_allele)", alt_alleles="transform(alt_alleles, alt -> upper(alt))")
+    respelled = with_growing_flank(upper.select(*_SPELLING).distinct(), partial(_respell, genome), flank)
+    moved = derive(upper.join(respelled, _SPELLING), pos="pos - shift", ref_allele="new_ref", alt_alleles="new_alts")
     return moved.select(*variants.columns, "shift", "ref_ok")
 
 
 def _respell(genome: Genome, alleles: DataFrame, flank: int) -> DataFrame:
-    """With the genome's flank in front of both alleles, sliding left is just trimming their common end."""
-    before = f"if(length(ref_allele) = length(alt_allele), 0, greatest(least(pos - 1, {flank}), 0))"
-    are_bases = f"{matches('ref_allele', '[ACGTN]+')} AND {matches('alt_allele', '[ACGTN]+')}"
+    """With the genome's flank in front of all alleles, sliding left is just trimming their common end."""
+    equally_long = "forall(alt_alleles, alt -> length(alt) = length(ref_allele))"
+    before = f"if({equally_long}, 0, greatest(least(pos - 1, {flank}), 0))"
+    is_change = f"alt != ref_allele AND {matches('alt', _BASES)}"
+    are_changes = f"size(alt_alleles) > 0 AND forall(alt_alleles, alt -> {is_change})"
+    trimmed = "string(substr({0}, head + 1, length({0}) - tail - head))".format
     return derive(
         genome.fetch(derive(alleles, before=before), ("pos - 1 - before", "pos - 1 + length(ref_allele)")),
         ref_ok="ref_allele != '' AND upper(substr(bases, before + 1)) = ref_allele",
         ref="binary(concat(upper(left(bases, before)), ref_allele))",
-        alt="binary(concat(upper(left(bases, before)), alt_allele))",
-        movable=f"ref_ok AND ref_allele != alt_allele AND {are_bases}",
-        shorter="least(length(ref), length(alt))",
-        common=f"if(movable, {shared_suffix('ref', 'alt', 'shorter')}, 0)",
+        alts="transform(alt_alleles, alt -> binary(concat(upper(left(bases, before)), alt)))",
+        movable=f"ref_ok AND {matches('ref_allele', _BASES)} AND {are_changes}",
+        shorter="least(length(ref), array_min(transform(alts, alt -> length(alt))))",
+        common=f"if(movable, array_min(transform(alts, alt -> {shared_suffix('ref', 'alt', 'shorter')})), 0)",
         tail="least(common, shorter - 1)",
-        head=f"if(movable, {shared_prefix('ref', 'alt', 'shorter - tail - 1')}, 0)",
+        head=f"if(movable, array_min(transform(alts, alt -> {shared_prefix('ref', 'alt', 'shorter - tail - 1')})), 0)",
         ran_out="movable AND common = shorter AND before < pos - 1",
         shift="if(movable, before - head, 0)",
-        new_ref="if(movable, string(substr(ref, head + 1, length(ref) - tail - head)), ref_allele)",
-        new_alt="if(movable, string(substr(alt, head + 1, length(alt) - tail - head)), alt_allele)",
-    ).select(*VARIANT, "ref_ok", "ran_out", "shift", "new_ref", "new_alt")
+        new_ref=f"if(movable, {trimmed('ref')}, ref_allele)",
+        new_alts=f"if(movable, transform(alts, alt -> {trimmed('alt')}), alt_alleles)",
+    ).select(*_SPELLING, "ref_ok", "ran_out", "shift", "new_ref", "new_alts")
+
+
+def drop_monomorphic(variants: DataFrame, site_filter: str = Normalization.site_filter) -> DataFrame:
+    """Keep the rows that meet the site filter, by default those whose alternate somebody carries."""
+    is_joined = dict(variants.dtypes)["ac"].startswith("array")
+    return variants.where(site_filter.replace("{AC}", "array_max(ac)" if is_joined else "ac"))
 
 
-def drop_monomorphic(variants: DataFrame) -> DataFrame:
-    """Keep the split rows whose alternate somebody carries."""
-    return variants.where("ac > 0")
+def set_variant_id(variants: DataFrame, pattern: str = Normalization.id_pattern) -> DataFrame:
+    pieces = []
+    for text, name, _, _ in Formatter().parse(pattern):
+        pieces += [F.lit(text), F.expr(_ID_FIELDS[name]) if name else F.lit("")]
+    return variants.withColumn("variant_id", F.concat_ws("", *pieces))
 
 
-def set_variant_id(variants: DataFrame) -> DataFrame:
-    return derive(variants, variant_id="concat_ws(':', chrom, pos, pos, ref_allele, alt_allele)")
+def with_variant_type(split: DataFrame) -> DataFrame:
+    return derive(split, variant_type=allele_type("ref_allele", "alt_allele"))
 
 
-def normalize_variants(variants: DataFrame, genome: Genome) -> DataFrame:
+def normalize_variants(
+    variants: DataFrame, genome: Genome, settings: Normalization = Normalization(), ploidy: int = 2
+) -> DataFrame:
     """Split, drop unused alternates, left-align and rename. Adds `variant_type`; rows that become equal all stay."""
-    aligned = left_align(drop_monomorphic(split_multiallelics(variants)), genome)
-    typed = derive(aligned, alt_alleles="array(alt_allele)", variant_type=allele_type("ref_allele", "alt_allele"))
-    return set_variant_id(typed).drop("af", "shift")
+    aligned = left_align(drop_monomorphic(split_multiallelics(variants, ploidy), settings.site_filter), genome)
+    return set_variant_id(with_variant_type(aligned), settings.id_pattern).drop("af", "shift")

@@ -134,11 +134,12 @@ class Pileup:
             expected="substr(piece_bases, in_piece + 1, size)",
         )
 
-    def tally(self, varying_only: bool = False, **weights: Weight) -> DataFrame:
+    def tally(self, varying_only: bool = False, hidden: DataFrame | None = None, **weights: Weight) -> DataFrame:
         """One row per sample and observed position; with `varying_only`, only where a read differs from the genome.
 
         `ref` and each of the sorted `others` hold an `allele` and its sum of each weight. An allele
-        is a base, '+' and inserted bases, or '-' and deleted bases.
+        is a base, '+' and inserted bases, or '-' and deleted bases. Nothing is observed at the
+        positions that `hidden`, a lookup table by piece and sample, lists under that name.
         """
         quality, is_reverse = np.meshgrid(np.arange(256) - PHRED_OFFSET, [False, True], indexing="ij")
         adjusted = np.where(quality < self._evidence.trusted_quality, self._evidence.doubtful_quality, quality)
@@ -147,10 +148,10 @@ class Pileup:
             for name, weight in weights.items()
         }
         pieces, figures = self._measured_pieces
-        segments = fan_out(self._segments(pieces.where("NOT is_hot"), figures["size"]), *PIECE)
+        segments = _hide(fan_out(self._segments(pieces.where("NOT is_hot"), figures["size"]), *PIECE), hidden)
         positions = _tally_partitions(segments, tables, whole_pieces=True, varying_only=varying_only)
         if figures["hot"]:
-            partial = _tally_partitions(self._segments(pieces.where("is_hot"), figures["size"]), tables)
+            partial = _tally_partitions(_hide(self._segments(pieces.where("is_hot"), figures["size"]), hidden), tables)
             deep = _add_up(partial, list(weights))
             positions = union_all(positions, deep.where("size(others) > 0") if varying_only else deep)
         return positions
@@ -203,6 +204,17 @@ class Pileup:
         )
 
 
+def _hide(segments: DataFrame, hidden: DataFrame | None) -> DataFrame:
+    """Give the bases at hidden positions a quality below any threshold."""
+    if hidden is None:
+        return segments
+    masked = """aggregate(
+        filter(hidden, at -> at > start_pos AND at <= start_pos + size),
+        quals,
+        (text, at) -> overlay(text PLACING X'00' FROM int(at - start_pos)))"""
+    return derive(segments.join(hidden, PIECE, "left"), quals=f"coalesce({masked}, quals)")
+
+
 def _tally_partitions(
     segments: DataFrame, tables: dict[str, np.ndarray], whole_pieces: bool = False, varying_only: bool = False
 ) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, total_bytes
 from varloom.functions import derive
 
-_SHARDS = 8
+_SHARD_BYTES = 4096
 
 
 def samples_of(df: DataFrame) -> DataFrame:
@@ -15,7 +16,13 @@ def samples_of(df: DataFrame) -> DataFrame:
 def for_every_sample(rows: DataFrame, samples: DataFrame) -> DataFrame:
     """Repeat the rows for each sample, where the result itself needs that many rows.
 
-    The samples are dealt into shards and joined by shard, so neither side has to fit in memory.
+    The rows are first spread over all partitions, once for each shard of about two hundred samples.
+    Samples that are too many to broadcast make thousands of shards, so their join spreads too.
     """
-    dealt = derive(samples, shard=f"pmod(hash(sample_name), {_SHARDS})")
-    return derive(rows, shard=f"explode(sequence(0, {_SHARDS - 1}))").join(dealt, "shard").drop("shard")
+    samples, figures = checkpoint_measuring(samples, size=total_bytes(samples))
+    shards = figures["size"] // _SHARD_BYTES + 1
+    spread = fan_out(derive(rows, shard=f"explode(sequence(0, {shards - 1}))"), "shard", *rows.columns)
+    dealt = derive(samples, shard=f"pmod(hash(sample_name), {shards})")
+    # A single shard is small under any limit.
+    dealt = dealt.hint("broadcast") if shards == 1 else broadcast_if_small(dealt, figures["size"])
+    return spread.join(dealt, "shard").drop("shard")

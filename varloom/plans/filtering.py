@@ -9,7 +9,14 @@ from varloom.execution import checkpoint, in_parallel, save
 from varloom.operators.filtering import INDEL_RULES, hard_filter
 from varloom.operators.genome import Genome
 from varloom.operators.mixtures import Mixture
-from varloom.operators.normalization import normalize_variants
+from varloom.operators.multiallelics import conflicting_records, join_multiallelics
+from varloom.operators.normalization import (
+    Normalization,
+    drop_monomorphic,
+    left_align_records,
+    normalize_variants,
+    set_variant_id,
+)
 from varloom.operators.recalibration import (
     MODES,
     Model,
@@ -21,6 +28,7 @@ from varloom.operators.recalibration import (
     tranches,
     with_features,
 )
+from varloom.sources.lines import quarantine
 from varloom.sources.project import Tables
 from varloom.sources.tsv import write_table
 from varloom.sources.vcf_writer import write_vcf, write_vcf_subsets
@@ -57,6 +65,34 @@ def write_normalized(normalized: DataFrame, genome: Genome, folder: str) -> None
     )
 
 
+def write_joined_sites(
+    variants: DataFrame, genome: Genome, folder: str, settings: Normalization = Normalization(), ploidy: int = 2
+) -> DataFrame:
+    """Normalize into one record per site, write them as a table and as a VCF, and return them.
+
+    Wrong REFs, conflicting records and the sites with `unplaced` copies are each listed beside them.
+    """
+    aligned = checkpoint(left_align_records(variants, genome))
+    joined = checkpoint(join_multiallelics(aligned, ploidy))
+    sites = save(set_variant_id(drop_monomorphic(joined, settings.site_filter), settings.id_pattern), f"{folder}/sites")
+    mismatches = aligned.where("NOT ref_ok").select("record_id", "chrom", "pos", "ref_allele")
+    in_parallel(
+        variants.sparkSession,
+        lambda: write_vcf(sites, genome, f"{folder}/joined.vcf"),
+        lambda: write_ref_warnings(mismatches, f"{folder}/ref_warnings"),
+        lambda: write_join_losses(aligned, joined, folder),
+    )
+    return sites
+
+
+def write_join_losses(variants: DataFrame, joined: DataFrame, folder: str) -> None:
+    """Set aside the records that contradict their site's REF, and list the sites whose calls lost copies."""
+    quarantine(conflicting_records(variants, joined), f"{folder}/quarantine")
+    overfull = joined.where("unplaced > 0").select("chrom", "pos", "ref_allele", "alt_alleles", "unplaced")
+    if count := save(overfull, f"{folder}/unplaced").count():
+        _log.warning("At %d sites a sample has more alternates than copies; see %s/unplaced", count, folder)
+
+
 def write_hard_filtered(labelled: DataFrame, genome: Genome, path: str) -> None:
     """Write the labelled SNPs, the labelled indels, their merge and its passing rows, as four VCFs."""
     subsets = {"snps": "variant_type = 'SNP'", "indels": "variant_type = 'INDEL'", "merged": "true", "pass": _PASSES}
@@ -67,9 +103,11 @@ def write_models(normalized: DataFrame, known_sites: DataFrame, path: str, setti
     """Fit each mode's model and write it as `<mode>.json`, or write there why it has none."""
     models, training_rows = train_models(with_features(normalized, known_sites, settings), settings)
     for mode in MODES:
-        report = {"annotations": settings.annotations, "training_rows": training_rows[mode]}
+        report = {"annotations": settings.shape(mode).annotations, "training_rows": training_rows[mode]}
         if mode in models:
-            report |= {"status": "fitted", **asdict(models[mode])}
+            report |= {"status": "fitted", "farthest_fitted": settings.farthest_fitted, **asdict(models[mode])}
+            if not (models[mode].positive.converged and models[mode].negative.converged):
+                _log.warning("The %s model was still improving after %d passes", mode, settings.max_passes)
         else:
             report |= {"status": "too_few_training_rows"}
             _log.warning("No %s model: only %d training rows", mode, training_rows[mode])
@@ -81,7 +119,7 @@ def score_with_models(normalized: DataFrame, known_sites: DataFrame, path: str,
     models = {}
     for mode in MODES:
         report = Folder(normalized.sparkSession, path).read_json(f"{mode}.json")
-        if report["annotations"] != list(settings.annotations):
+        if report["annotations"] != list(settings.shape(mode).annotations):
             raise ValueError(f"The models in {path} were fitted on {report['annotations']}")
         if report["status"] == "fitted":
             mixtures = Mixture(**report["positive"]), Mixture(**report["negative"])

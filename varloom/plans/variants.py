@@ -15,12 +15,14 @@ from varloom.plans.filtering import (
     score_with_models,
     soft_filter,
     write_hard_filtered,
+    write_joined_sites,
     write_models,
     write_normalized,
     write_soft_filtered,
 )
 from varloom.plans.settings import RunSettings
 from varloom.plans.stages import Output, StagedRun
+from varloom.schemas import VARIANTS
 from varloom.sources.gff import parse_gff
 from varloom.sources.project import Project
 from varloom.sources.tsv import write_table
@@ -64,11 +66,18 @@ def variant_stages(run: StagedRun, cohort: Output, project: Project, settings: R
     def model_genes() -> DataFrame:
         return build_transcripts(parse_gff(project.gff_lines), project.genome)
 
+    def checked() -> DataFrame:
+        if settings.ref_check == "warn":
+            return cohort.rows
+        return checkpoint(enforce_ref(check_ref(cohort.rows, project.genome), settings.ref_check))
+
+    def join_sites(path: str) -> None:
+        write_joined_sites(checked(), project.genome, path, settings.normalization, settings.ploidy)
+
     def normalize() -> DataFrame:
-        variants = cohort.rows
-        if settings.ref_check != "warn":
-            variants = checkpoint(enforce_ref(check_ref(variants, project.genome), settings.ref_check))
-        return normalize_variants(variants, project.genome)
+        """Filters and effects concern one allele each, so joined sites too go on as a row per alternate."""
+        variants = run.spark.read.schema(VARIANTS).parquet(f"{source.path}/sites") if is_joining else checked()
+        return normalize_variants(variants, project.genome, settings.normalization, settings.ploidy)
 
     def annotate() -> DataFrame:
         return annotate_variants(passing.rows, transcripts.rows, project.genome, settings.annotation)
@@ -78,7 +87,10 @@ def variant_stages(run: StagedRun, cohort: Output, project: Project, settings: R
 
     genome, gff = run.source(project.path("genome")), run.source(project.path("gff_lines"))
     modelling = run.alongside(run.table, "transcripts", model_genes, [genome, gff])
-    normalized = run.table("normalize", normalize, [cohort, genome], settings.ref_check)
+    is_joining = settings.normalization.join_sites
+    made_with = [settings.ref_check, settings.normalization, settings.ploidy]
+    source = run.stage("joined", join_sites, [cohort, genome], made_with) if is_joining else cohort
+    normalized = run.table("normalize", normalize, [source, genome], made_with)
     run.export("normalized", lambda path: write_normalized(normalized.rows, project.genome, path), [normalized])
 
     label = _label_by_rules if settings.filtering == "hard" else _label_by_scores

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.execution import checkpoint, fan_out, union_all
+from varloom.execution import checkpoint, fan_out
 from varloom.operators.genome import Genome
 from varloom.schemas import TABLES
 from varloom.sources.bed import parse_bed
@@ -64,13 +64,15 @@ class Tables:
     def reads(self) -> DataFrame:
         return self.read("raw_reads")
 
-    @property
-    def read_sets(self) -> dict[str, object]:
-        """The sets of reads that can be processed apart, each with what shows a change. A table is one set."""
-        return {"raw_reads": Folder(self.spark, self.path("raw_reads")).fingerprint()}
+    @cached_property
+    def read_sets(self) -> dict[str, list[int]]:
+        """Each sample with a checksum of its reads, which neither their order nor their copies affect."""
+        reads = self.reads.selectExpr("sample_name", "xxhash64(read_name, mate, bases, quals) AS content").distinct()
+        sums = reads.groupBy("sample_name").agg(F.array(F.count("content"), F.bit_xor("content")))
+        return dict(sums.collect())
 
     def reads_of(self, read_sets: Sequence[str]) -> DataFrame:
-        return union_all(*map(self.read, read_sets))
+        return self.reads.where(F.col("sample_name").isin(list(read_sets)))
 
     @property
     def gff_lines(self) -> DataFrame:
@@ -114,7 +116,7 @@ class Files:
 
     @cached_property
     def read_sets(self) -> dict[str, list]:
-        """The sets of reads that can be processed apart, each with what shows a change. A sample is one set."""
+        """Each sample with the paths, sizes and times of its files, which show a change."""
         return fastq_files(self.spark, self.fastq)
 
     def reads_of(self, read_sets: Sequence[str]) -> DataFrame:

@@ -64,11 +64,11 @@ class VcfText:
         site = ["chrom", "pos", "variant_id", "ref_allele", "alt_alleles", "qual", "filters", "info"]
         return self.records().selectExpr("line_id AS record_id", *site, f"{genotypes} AS genotypes", "file_name")
 
-    def gvcf_records(self) -> DataFrame:
-        """The records of single-sample gVCFs in the schema of per-sample calls."""
+    def gvcf_records(self, sample_name: str = "get(sample_names, 0)") -> DataFrame:
+        """The records of single-sample gVCFs in the schema of per-sample calls, named by a SQL expression."""
         single = derive(self.records(), cell="get(cells, 0)")
         return single.select(
-            *named(record_id="line_id", sample_name="get(sample_names, 0)"),
+            *named(record_id="line_id", sample_name=sample_name),
             "chrom",
             "pos",
             *named(end_pos=f"coalesce({whole_number(info_text('END'))}, pos + length(ref_allele) - 1)"),

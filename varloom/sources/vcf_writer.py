@@ -120,20 +120,20 @@ def write_vcf_subsets(variants: DataFrame, genome: Genome, path: str, subsets: M
     write_lines(lines.withColumn("subset", F.explode("subset")), path, order, header, ["subset"], gzip=True)
 
 
-def write_gvcfs(records: DataFrame, samples: DataFrame, genome: Genome, path: str) -> None:
-    """Write each sample's variant records and reference blocks in contig order."""
+def write_gvcfs(records: DataFrame, samples: DataFrame, genome: Genome, path: str, whole_files: bool = False) -> None:
+    """Write variant records and reference blocks in contig order, as one file for each row of `samples`."""
     values = {name: field_text(name, "g") for name in GENOTYPE_FIELDS} | {"min_dp": "cast(min_dp AS string)"}
     values = {key.lower(): values[key.lower()] for key in _FORMAT}
     present = {name: f"{name} IS NOT NULL" for name in values}
     line = rf"""concat_ws('\t', chrom, pos, '.', ref_allele, array_join(alt_alleles, ','), '.', '.',
         if(size(alt_alleles) = 1 OR end_pos != pos + length(ref_allele) - 1, concat('END=', end_pos), '.'),
         {_format_column(values, present)}, {_joined_when(values, present)})"""
-    lines = genome.with_contig(records.alias("g").select("sample_name", "chrom", "pos", *named(line_text=line)))
+    lines = genome.with_contig(records.alias("g").select(*samples.columns, "chrom", "pos", *named(line_text=line)))
     header = union_all(
         for_every_sample(_definitions(genome), samples),
         derive(samples, header_no="2", line_text=rf"concat('{_COLUMNS}\t', sample_name)"),
     )
-    write_lines(lines, path, [*contig_order(), "pos"], header, ["sample_name"], gzip=True)
+    write_lines(lines, path, [*contig_order(), "pos"], header, samples.columns, gzip=True, whole_files=whole_files)
 
 
 def write_relabelled(lines: DataFrame, records: DataFrame, path: str) -> None:
