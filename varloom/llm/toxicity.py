@@ -26,6 +26,8 @@ _GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 _STEM_LETTERS = 5
 # How many examples of no evidence are added to each feature's frequencies.
 _SMOOTHING = 4.0
+# A feature is learned only if the logs of its two frequencies lie at least this far apart.
+_LEAST_VALUE = 1.0
 
 _PUNCTUATION_TO_SPACE = np.frombuffer(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), dtype=np.uint8
@@ -83,41 +85,62 @@ def train_toxicity(
     """Fit the model on documents that `labels` (doc_id, label) marks as toxic (1) or not (0).
 
     The sample has at most `max_rows` whole documents and `max_bytes` of text. The executors hash
-    it, and only its feature numbers are collected. Null labels are ignored. Without any label,
-    every score is 0.5. `options` go to `fit_ftrl`.
+    and count it, and only the numbers of its telling features are collected. Null labels are
+    ignored. Without any label, every score is 0.5. `options` go to `fit_ftrl`.
     """
+    sample = labelled_sample(docs, labels, max_rows).where(F.octet_length("text") <= max_bytes)
+    drawn = sample.select("draw", "label", F.octet_length("text").alias("size")).toArrow().sort_by("draw")
+    count = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, side="right")
+    if count < len(drawn):
+        sample = sample.where(F.col("draw") < drawn["draw"][count].as_py())
+    truth = drawn["label"].to_numpy()[:count]
+    used, values = _telling_features(sample, float(logistic(prior_log_odds(truth))))
+    table = sample.select("draw", _feature_lists(used).alias("features")).toArrow().sort_by("draw")
+    return fit_ftrl([row.values.to_numpy() for row in table["features"]], truth, used, values, **options)
 
-    def feature_lists(texts: pa.Array) -> pa.Array:
-        owners, features = hashed_features(texts)
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))
 
-    sample = labelled_sample(docs, labels, max_rows).where(F.octet_length("text") <= max_bytes)
-    sizes = sample.select("draw", F.octet_length("text").alias("size")).toArrow().sort_by("draw")
-    too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]
-    if len(too_many):
-        sample = sample.where(F.col("draw") < int(too_many[0]))
-    table = sample.select("draw", "label", per_text(lambda: feature_lists, "array<int>").alias("features")).toArrow()
-    order = np.argsort(table["draw"].to_numpy())
-    examples = [row.values.to_numpy() for row in table["features"]]
-    return fit_ftrl([examples[row] for row in order], table["label"].to_numpy()[order], **options)
+def _feature_lists(only: np.ndarray | None = None) -> Column:
+    def prepare() -> TextFunction:
+        wanted = None if only is None else np.bincount(only, minlength=1 << FEATURE_BITS) > 0
+
+        def lists(texts: pa.Array) -> pa.Array:
+            owners, features = hashed_features(texts, wanted)
+            bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+            return pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))
+
+        return lists
+
+    return per_text(prepare, "array<int>")
+
+
+def _telling_features(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features that recur and are clearly more frequent under one label, and the value of each where present.
+
+    The value is the log ratio of the two frequencies (Wang and Manning, 2012). It lets the few
+    telling words of a long text learn faster than the many that tell little.
+    """
+    toxic, other = F.sum("label") / toxic_share, F.count_if(F.col("label") == 0) / (1 - toxic_share)
+    counted = sample.select("label", F.explode_outer(_feature_lists()).alias("feature")).groupBy("feature")
+    counted = counted.agg(F.count("feature").alias("texts"), F.log((toxic + _SMOOTHING) / (other + _SMOOTHING)))
+    telling = counted.toDF("feature", "texts", "value").where(f"texts > 1 AND abs(value) >= {_LEAST_VALUE}")
+    table = telling.toArrow().sort_by("feature")
+    return table["feature"].to_numpy(), table["value"].to_numpy()
 
 
 def fit_ftrl(
     examples: list[np.ndarray],
     labels: np.ndarray,
+    used: np.ndarray,
+    values: np.ndarray,
     passes: int = 5,
     alpha: float = 0.6,
     beta: float = 1.0,
     l1: float = 4.0,
     l2: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from each example's distinct features, one example at a time, in `passes` passes."""
-    used, values = _feature_values(examples, labels)
-    places = np.full(1 << FEATURE_BITS, -1, dtype=np.int32)
-    places[used] = np.arange(len(used))
+    """Learn one example at a time. Each lists distinct features among the sorted `used`, which have these `values`."""
     # The intercept is the last coordinate. Every example has it, and it bears no L1 penalty.
-    examples = [np.append(own[own >= 0], np.int32(len(used))) for own in map(places.take, examples)]
+    examples = [np.append(np.searchsorted(used, features), len(used)) for features in examples]
     values, penalties = np.append(values, 1.0), np.append(np.full(len(used), l1), 0.0)
     prior, pull, squares = prior_log_odds(labels), np.zeros(len(values)), np.zeros(len(values))
 
@@ -135,20 +158,6 @@ def fit_ftrl(
     return ToxicityModel(prior + float(intercept), used[kept].astype(np.int32), np.float32(weights)[kept])
 
 
-def _feature_values(examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that two or more examples have, and the value that each takes where it is present.
-
-    The value is the log ratio of the feature's frequencies under the two labels (Wang and Manning,
-    2012). It lets the few telling words of a long text learn faster than the many that tell nothing.
-    """
-    counts = np.zeros((2, 1 << FEATURE_BITS), dtype=np.int32)
-    for features, label in zip(examples, labels):
-        counts[label, features] += 1
-    used = np.flatnonzero(counts.sum(axis=0, dtype=np.int32) > 1)
-    share = logistic(prior_log_odds(labels))
-    return used, np.log((counts[1, used] / share + _SMOOTHING) / (counts[0, used] / (1 - share) + _SMOOTHING))
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that a document is toxic, in one pass without a shuffle.
 
