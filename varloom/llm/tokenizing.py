@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,10 @@ from varloom.llm.texts import binary_slices, factorize
 
 # The first bytes of all characters that Unicode calls white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_WORD_STARTS = frozenset(bytes([ord(" "), byte]) for byte in range(256) if not _MAY_START_SPACE[byte])
 # The memory of encoded words starts afresh beyond either size.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_400_000, 32 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 
 
 class WordCachingTokenizer:
@@ -78,7 +79,9 @@ class WordCachingTokenizer:
         return places
 
     def _encode_words(self, words: np.ndarray) -> pa.Array:
-        pieces = [word.decode() for word in words]
+        # A word that starts a piece wherever it stands is joined to the one before, which saves the library work.
+        starts = [n for n, word in enumerate(words) if not n or word[:2] not in _WORD_STARTS]
+        pieces = [b"".join(words[start:end]).decode() for start, end in pairwise([*starts, len(words)])]
         (encoding,) = self._library.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, dtype=np.uint32)
         token_starts = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
