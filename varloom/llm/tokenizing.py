@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -14,6 +15,7 @@ from varloom.llm.texts import binary_slices, factorize
 
 # The first bytes of all characters that Unicode calls white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _WORD_STARTS = frozenset(bytes([ord(" "), byte]) for byte in range(256) if not _MAY_START_SPACE[byte])
 # The memory of encoded words starts afresh beyond either size.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_400_000, 32 << 20
@@ -23,8 +25,8 @@ _WORDS_PER_CALL = 256
 class WordCachingTokenizer:
     """Gives the ids that the library gives for whole texts without special tokens, several times faster.
 
-    The byte-level pre-tokenizer always starts a piece at a space that is followed by anything but
-    white space. Cutting there first changes no id, and most of the words so made are already known.
+    Texts are first cut into words, at places where the byte-level pre-tokenizer would cut them too.
+    That changes no id, and most of the words so made are already known.
     """
 
     def __init__(self, definition: str):
@@ -54,12 +56,7 @@ class WordCachingTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's."""
         data, bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        starts_word = np.zeros(len(data) + 1, dtype=bool)
-        starts_word[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
-        starts_word[bounds[1:] - 1] = False
-        starts_word[bounds] = True
-        cuts = np.flatnonzero(starts_word)
+        cuts = _word_bounds(data, bounds)
         codes, words = factorize(binary_slices(data, cuts))
         places = self._remember(words)
         ids, word_bounds = flat_bytes(self._known_ids.take(places[codes]))
@@ -88,6 +85,24 @@ class WordCachingTokenizer:
         return binary_slices(ids, np.searchsorted(token_starts, np.cumsum([0, *map(len, words)])))
 
 
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places at which the pre-tokenizer always starts a piece.
+
+    They are the last space before a word, both sides of the last line feed before one, and a full
+    stop or comma after a letter.
+    """
+    is_bound = np.zeros(len(data) + 1, dtype=bool)
+    spaces, feeds = (np.flatnonzero(data[:-1] == code) for code in b" \n")
+    spaces, feeds = (places[~_MAY_START_SPACE[data[places + 1]]] for places in (spaces, feeds))
+    before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    for places in spaces, feeds, feeds + 1, before_stops[_IS_LETTER[data[before_stops]]] + 1:
+        is_bound[places] = True
+    # What follows a text's last byte belongs to another text.
+    is_bound[text_bounds[1:] - 1] = False
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
 def worker_tokenizer(definition: Broadcast) -> WordCachingTokenizer:
     """One tokenizer for all the tasks of a worker process. It is kept on the broadcast, and released with it."""
     if not hasattr(definition, "tokenizer"):
