@@ -72,9 +72,11 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, slice_rows: int =
 
 def _words(line: str) -> str:
     """SQL for a line's lower-cased words, with an empty one between adjacent spaces. This avoids the regex engine."""
-    for code in b"\t\v\f\r":
-        line = f"replace({line}, chr({code}), ' ')"
-    return f"split(lower({line}), ' ')"
+    spaced, others = line, [f"chr({code})" for code in b"\t\v\f\r"]
+    for other in others:
+        spaced = f"replace({spaced}, {other}, ' ')"
+    has_other = " OR ".join(f"contains({line}, {other})" for other in others)
+    return f"split(lower(if({has_other}, {spaced}, {line})), ' ')"
 
 
 def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
@@ -87,7 +89,7 @@ def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
 
     # About four counters for each document keep the rare words apart from the common ones.
     counter_bits = min(texts.count().bit_length() + 2, _MOST_COUNTER_BITS)
-    rarity = f"bigint(frequencies[int(shiftrightunsigned(h, {64 - counter_bits}))] & 127)"
+    rarity = f"bigint(frequencies[int(shiftrightunsigned(h, {64 - counter_bits}))])"
     hashes = f"array_distinct(array_remove(transform({_words('line')}, word -> xxhash64(word)), xxhash64('')))"
     # A token is a word's hash under its frequency class, so that sorting puts the rarest first.
     ranked = lines.withColumn("frequencies", _frequency_table(lines, counter_bits)).select(
@@ -109,7 +111,7 @@ def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _frequency_table(lines: DataFrame, counter_bits: int) -> Column:
-    """An array, indexed by the top bits of a word's hash, whose low 7 bits are the frequency on a log scale.
+    """An array, indexed by the top bits of a word's hash, of frequency classes from 0 to 127 on a log scale.
 
     Every word of the corpus is counted. Words that share a counter seem more frequent than they are,
     which costs no match: any order is correct, as long as all lines use the same.
@@ -118,7 +120,8 @@ def _frequency_table(lines: DataFrame, counter_bits: int) -> Column:
         *named(counter=f"shiftrightunsigned(xxhash64(word), {64 - counter_bits})")
     )
     counts = counters.union(lines.sparkSession.range(1 << counter_bits)).groupBy("counter").count()
-    return counts.selectExpr("sort_array(collect_list(int(128 * counter + floor(2 * log2(count)))))").scalar()
+    by_counter = "sort_array(collect_list(int(128 * counter + floor(2 * log2(count)))))"
+    return counts.selectExpr(f"transform({by_counter}, entry -> tinyint(entry % 128))").scalar()
 
 
 def _prefix_length(size: str, share: Fraction) -> str:
