@@ -75,15 +75,15 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         shared = checkpoint(derive(shared, root="coalesce(root, node)"))
         keepers = shared.groupBy("root").agg(*named(keeper="min(first)", group_size="count(1)"))
         classes = join_groups(shared, keepers, ["root"], "node").selectExpr("node", "keeper", "copies AS group_size")
-        return join_groups(rows, classes, ["node"], "row_no", how="left").select(
-            "doc_id",
-            *named(
-                fingerprint="lower(lpad(hex(node), 16, '0'))",
-                component_id="if(keeper IS NULL, doc_id, keeper.doc_id)",
-                kept="coalesce(keeper.row_no = row_no, true)",
-            ),
-            "text_hash",
-        )
+    return join_groups(rows, classes, ["node"], "row_no", how="left").select(
+        "doc_id",
+        *named(
+            fingerprint="lower(lpad(hex(node), 16, '0'))",
+            component_id="if(keeper IS NULL, doc_id, keeper.doc_id)",
+            kept="coalesce(keeper.row_no = row_no, true)",
+        ),
+        "text_hash",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
