@@ -98,6 +98,25 @@ def test_banded_alignment_is_optimal_and_its_cigar_earns_its_score(spark):
         )
 
 
+def test_a_needed_score_spares_only_the_alignments_that_miss_it(spark):
+    rng, cases = random.Random(4), []
+    for size in [0, 1, 30, 100, 244, 245, 300] * 30:
+        window = "".join(rng.choices(rng.choice(["AT", "ACGT"]), k=size + 24))
+        read = list(window[rng.randrange(6, 18) :][:size])
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(size + 1)
+            read[at : at + rng.randrange(4)] = random_bases(rng, rng.randrange(4))
+        cases.append(("".join(read), window))
+
+    def fit(needed=0):
+        return align_in_band("read", "window", 12, F.lit(True), needed)
+
+    whole = frame(spark, "read string, window string", cases).withColumn("whole", fit())
+    rows = rows_of(whole.select("whole", fit(F.col("whole.score")).alias("just"), fit(1000).alias("spared")))
+    assert all(row.just == row.whole and row.spared["score"] <= row.whole["score"] for row in rows)
+    assert sum(row.spared["score"] < row.whole["score"] for row in rows) > 100
+
+
 def test_amino_acids_can_be_spelled_out(spark):
     names = frame(spark, "name string", [("p.K76T",), ("p.Q3Gfs*2",), (None,)])
     assert (

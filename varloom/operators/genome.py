@@ -10,13 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.execution import broadcast_if_small, checkpoint_measuring, total_bytes
+from varloom.execution import broadcast_if_small, checkpoint_measuring, join_groups, total_bytes
 from varloom.functions import derive, named
 from varloom.functions.text import joined_in_order
 from varloom.operators.intervals import SPAN, Span, overlap_join, overlap_size
 
 TILE_SPAN: Span = ("tile_start", "tile_end")
 
+_PAGE = 2048
+_OVERHANG_STEP = 512
+
 
 class Genome:
     """Tiles (`tile_id`, `chrom`, `start_pos`, `bases`) of any width, and what is derived from them once."""
@@ -60,6 +63,23 @@ class Genome:
             .agg(*named(**{name: joined_in_order("tile_start", "piece")}))
         )
 
+    def fetch_windows(self, rows: DataFrame, span: Span, row_key: str, name: str = "window") -> DataFrame:
+        """Add the upper-case bases under each of very many short spans, with N for those before the contig's start.
+
+        Bases are gathered once for each page in use, and the rows are not regrouped. The rows of a deep
+        page are salted by `row_key`. They are read twice, so store them first if they are costly.
+        """
+        start, end = (f"({edge})" for edge in span)
+        overhang = f"{_OVERHANG_STEP} * (({end} - {start}) div {_OVERHANG_STEP} + 1)"
+        paged = derive(rows, page_start=f"{_PAGE} * (greatest({start}, 0) div {_PAGE})", page_overhang=overhang)
+        page = ["chrom", "page_start", "page_overhang"]
+        used = paged.groupBy(*page).agg(*named(group_size="count(*)"))
+        pages = self.fetch(used, ("page_start", f"page_start + {_PAGE} + page_overhang"), "page_bases")
+        joined = join_groups(paged, derive(pages, page_bases="binary(upper(page_bases))"), page, row_key)
+        inside = f"substr(page_bases, greatest({start}, 0) - page_start + 1, {end} - greatest({start}, 0))"
+        padded = f"concat(repeat('N', int(least({end}, 0) - least({start}, 0))), string({inside}))"
+        return joined.select(*rows.columns, *named(**{name: padded}))
+
 
 def contig_order() -> list[Column]:
     """Sort keys after `Genome.with_contig`: the genome's contigs, then others by name, then null."""
