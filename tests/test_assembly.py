@@ -8,6 +8,7 @@ from tests.naive.variants import identity, respelled
 from tests.odd_rows import random_bases
 from tests.support import frame, genome_of, rows_of
 from varloom.operators.assembly import call_assembled_haplotypes
+from varloom.operators.haplotypes import candidate_haplotypes, spell_events
 from varloom.operators.pileup import Pileup
 from varloom.schemas import ALIGNMENTS
 
@@ -67,6 +68,38 @@ def test_long_indels_and_clustered_snps_are_recovered(spark):
     assert [row.ad[0] for row in rows if row.pos == 4800] == [0, 0]
 
 
+def applied(window, events):
+    for offset, ref, alt in reversed(events):
+        assert window.startswith(ref, offset)
+        window = window[:offset] + alt + window[offset + len(ref) :]
+    return window
+
+
+def test_changes_are_spelled_as_snps_and_leftmost_gaps(spark):
+    rng = random.Random(3)
+    window = random_bases(rng, 60) + "GCATATATGCTGACCTGAG" + random_bases(rng, 400) + "TC" + random_bases(rng, 60)
+    planted = [
+        [(60, "G", "T"), (63, "T", "C")],
+        [(61, "CAT", "C")],
+        [(61, "C", "CAT"), (72, "A", "T")],
+        [(61, "CAT", "C"), (75, "T", "TAAAAA")],
+        [(72, "A", "T"), (78, window[78:481], "G")],
+    ]
+    changes = frame(spark, "window string, changed string", [(window, applied(window, events)) for events in planted])
+    spelled = {row.changed: [tuple(event) for event in row.events] for row in spell_events(changes).collect()}
+    assert spelled == {applied(window, events): events for events in planted}
+
+
+def test_changes_of_a_locus_are_combined_unless_they_overlap(spark):
+    window, changes = "ACGT" * 15, {(4, "A", "T"): 9, (4, "A", "G"): 3, (9, "C", "A"): 5, (40, "A", "C"): 1}
+    schema = "window string, support bigint, events array<struct<offset int, ref string, alt string>>"
+    rows = spark.createDataFrame([(window, support, [event]) for event, support in changes.items()], schema)
+    for limit, expected in (128, ["", "T", "A", "G", "TA", "GA"]), (3, ["", "T", "A"]):
+        loci = {row.locus: row.haplotypes for row in candidate_haplotypes(rows, ["window"], limit).collect()}
+        assert ["".join(event.alt for event in haplotype.events) for haplotype in loci[4]] == expected
+        assert len(loci[40]) == 2 and all(one.bases == applied(window, one.events) for one in loci[4] + loci[40])
+
+
 def test_confident_pileup_snps_are_confirmed(finished, project):
     rows = finished("call_assembled_haplotypes").rows
     found = {(row.sample_name, *identity(row)): row.gt for row in rows}

@@ -1,7 +1,9 @@
 """Calling by local reassembly, for clustered variants and long indels that alignments show badly.
 
-Spark cuts the active regions into windows, counts the words of their reads, scores reads against
-haplotypes and sums the likelihoods. Only the walk through one window's pruned graph is plain Python.
+Spark cuts the active regions into windows, counts the words of their reads, spells and combines the
+events, scores reads against haplotypes and sums the likelihoods. Only the walk through one window's
+pruned graph is plain Python.
+
 Unlike the pileup, this judges each event on its own against everything else at its locus.
 """
 
@@ -15,11 +17,13 @@ from varloom.functions import derive, named, only_if
 from varloom.functions.alleles import is_symbolic
 from varloom.functions.cigar import END_POS, sizes_of
 from varloom.functions.genotypes import genotype_quality
-from varloom.functions.haplotypes import assemble
+from varloom.functions.haplotypes import find_detours
 from varloom.functions.local_alignment import align_in_band
 from varloom.functions.vectorized import mask_poor_bases
 from varloom.operators.calling import active_regions, call_genotypes, rounded_pl
+from varloom.operators.haplotypes import candidate_haplotypes, spell_events
 from varloom.operators.intervals import POSITION, SPAN, overlap_join
+from varloom.operators.normalization import VARIANT, left_align
 from varloom.operators.pileup import Pileup
 
 _CONTIG = ["sample_name", "chrom"]
@@ -73,14 +77,16 @@ def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -
         .agg(*named(copies="count(*)"))
         .transform(fan_out, *_WINDOW, "bases")
     )
-    loci = checkpoint(
-        fan_out(windows, *_WINDOW)
-        .join(_supported_words(window_reads, windows, settings), _WINDOW, "left")
-        .join(_hints(calls, extents), _WINDOW, "left")
-        .withColumn("loci", assemble("window", "words", "hints", settings.max_haplotypes))
-        .selectExpr(*_WINDOW, "start_pos", "own_end", "posexplode_outer(loci) AS (locus, haplotypes)")
-    ).where("locus IS NOT NULL")
-    called = _genotype(_score_reads(window_reads, loci), loci)
+    window = [*_WINDOW, "own_end", "start_pos", "window"]
+    graphs = fan_out(windows, *_WINDOW).join(_supported_words(window_reads, windows, settings), _WINDOW)
+    detours = graphs.select(*window, F.inline(find_detours("window", "words")))
+    changes = (
+        fan_out(union_all(detours, _hints(calls, extents).join(windows.select(*window), _WINDOW)), *_WINDOW)
+        .groupBy(*window, *named(changed="overlay(window, path, leaves + 1, rejoins - leaves)"))
+        .agg(*named(support="max(support)"))
+    )
+    loci = checkpoint(candidate_haplotypes(spell_events(changes), window, settings.max_haplotypes).drop("window"))
+    called = _normalized(checkpoint(_genotype(_score_reads(window_reads, loci), loci)), pileup)
     core = pileup.pieces.select("chrom", "piece_start", "piece_end")
     return overlap_join(called, core, POSITION, ("piece_start", "piece_end")).select(*called.columns)
 
@@ -159,22 +165,28 @@ def _supported_words(reads: DataFrame, windows: DataFrame, settings: Assembly) -
         .groupBy(*_WINDOW, "needed", "word")
         .agg(*named(support="sum(copies)"))
         .where("support >= needed")
-        .groupBy(*_WINDOW)
+        .groupBy(*_WINDOW, *named(word_size="length(word)"))
         .agg(*named(words="sort_array(collect_list(struct(word, support)))"))
     )
 
 
 def _hints(calls: DataFrame, extents: DataFrame) -> DataFrame:
+    """The pileup's calls as detours. They supply changes inside repeats longer than a word, which no graph shows."""
     alleles = derive(calls, alt="explode(transform(array_remove(called, 0), n -> alt_alleles[n - 1]))")
     inside = overlap_join(alleles.where(f"NOT {is_symbolic('alt')}"), extents, POSITION, SPAN, _CONTIG, width=512)
-    event = "struct(pos - 1 - start_pos AS offset, ref_allele AS ref, alt)"
-    return (
-        inside.where("pos - 1 + length(ref_allele) <= end_pos")
-        .groupBy(*_WINDOW)
-        .agg(*named(hints=f"collect_set({event})"))
+    placed = derive(inside, leaves="int(pos - 1 - start_pos)", rejoins="leaves + length(ref_allele)")
+    return placed.where("start_pos + rejoins <= end_pos").selectExpr(
+        *_WINDOW, "leaves", "rejoins", "alt AS path", "1L AS support"
     )
 
 
+def _normalized(called: DataFrame, pileup: Pileup) -> DataFrame:
+    """Left-align the calls. Of those that turn out to be one variant, that with the most reads for it stays."""
+    call = "struct(ad[1] AS carrying, gt, ad, dp, gq, pl, haplotype_count)"
+    best = left_align(called, pileup.genome).groupBy("sample_name", *VARIANT).agg(*named(call=f"max({call})"))
+    return best.select("sample_name", *VARIANT, "call.*").drop("carrying")
+
+
 def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
     """Each read's alignment `scores` on the haplotypes of each locus that it reaches."""
     extents = loci.select(
