@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.naive import alignments, calling, effects, genome, studies
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, genome_of
 from varloom import execution
 from varloom.jobs.catalog import JOBS
-from varloom.operators.calling import CALL_COLUMNS, call_genotypes
-from varloom.operators.gvcf import sample_gvcfs
+from varloom.operators.calling import CALL_COLUMNS, call_genotypes, genotype_positions, into_reference_runs
+from varloom.operators.gvcf import GQ_BANDS, sample_gvcfs
 from varloom.operators.phasing import phase_variants
 from varloom.operators.pileup import Pileup
 from varloom.operators.samples import for_every_sample, samples_of
@@ -63,6 +63,26 @@ def test_deep_pages_and_chains_across_bins_give_the_same_calls(strained, project
     assert_same_rows(records.drop("pgt", "pid", "ps"), calling.call_sample_gvcfs(project))
 
 
+def test_the_windows_of_a_deep_page_are_spread_over_the_partitions(strained):
+    contig = "acgtTTGAC" * 700
+    spans = [(-9, -2), (-5, 7), (2040, 2060), (2047, 5000), (6290, 6400), (7000, 7010), *[(100, 150)] * 300]
+    schema = "n int, chrom string, start_pos bigint, end_pos bigint"
+    rows = frame(strained, schema, [(n, "c", *span) for n, span in enumerate(spans)])
+    fetched = genome_of(strained, c=contig).fetch_windows(rows, ("start_pos", "end_pos"), "n")
+    found = sorted(fetched.selectExpr("n", "window", "spark_partition_id() AS part").collect())
+    assert [row.window for row in found] == [("N" * 9 + contig.upper())[start + 9 : end + 9] for start, end in spans]
+    assert len({row.part for row in found[-300:]}) == 5
+
+
+def test_gvcf_positions_leave_python_once_and_mostly_as_runs(spark, project, capsys):
+    tables = Tables(spark, project.folder)
+    pileup = Pileup(tables.read("alignments"), tables.genome, tables.core)
+    runs = genotype_positions(pileup, condenser=into_reference_runs(2, GQ_BANDS))
+    assert plan_of(runs, capsys).count("MapInArrow") == 1
+    rows, positions = runs.selectExpr("count(*)", "sum(coalesce(run.end_pos, pos) - pos + 1)").first()
+    assert 2 * rows < positions == genotype_positions(pileup).count()
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, capsys):
     session = spark.newSession()
     rows = session.range(1000).selectExpr("id", "array(repeat('x', 100)) AS payload")

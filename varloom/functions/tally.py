@@ -77,19 +77,35 @@ def _pack(starts: np.ndarray, sizes: np.ndarray, new_group: np.ndarray) -> np.nd
     return apart - np.cumsum(uncovered)
 
 
-def collapse_bands(positions: pa.RecordBatch, keys: Sequence[str], least: Sequence[str]) -> pa.RecordBatch:
-    """Merge consecutive rows of adjacent `pos` and one non-null `band` into a row that also has `end_pos`.
+def collapse_unvaried(
+    positions: pa.RecordBatch, keys: Sequence[str], band: np.ndarray, least: Mapping[str, np.ndarray]
+) -> pa.RecordBatch:
+    """Keep only the first row of adjacent positions of one `band` that show nothing but REF, and describe their `run`.
 
-    It has the smallest of each `least` column, and in `depths` how many `positions` had each `dp`.
+    It has their `end_pos`, the smallest of each array in `least`, and in `depths` how many `positions`
+    had each `dp`. A position that varies, or that a deletion may cover, keeps its row with a null `run`.
     """
-    pos, band, depth = (positions[name].to_numpy(zero_copy_only=False) for name in ("pos", "band", "dp"))
-    starts_run = starts_group(positions, keys) | np.append(True, (np.diff(pos) != 1) | (band[1:] != band[:-1]))
+    pos, depth = positions["pos"].to_numpy(), positions["ref"].field("reads").to_numpy().astype(np.int64)
+    new_group = starts_group(positions, keys)
+    is_apart = _may_be_called(positions, new_group)
+    starts_run = new_group | is_apart | np.append(True, (np.diff(pos) != 1) | (np.diff(band) != 0) | is_apart[:-1])
     firsts, depth_range = np.flatnonzero(starts_run), int(depth.max()) + 1
     seen, counts = np.unique((np.cumsum(starts_run) - 1) * depth_range + depth, return_counts=True)
     depths = pa.StructArray.from_arrays([(seen % depth_range).astype(np.int32), counts], ["dp", "positions"])
     bounds = np.searchsorted(seen // depth_range, np.arange(len(firsts) + 1)).astype(np.int32)
-    columns = {name: positions[name].take(firsts) for name in positions.column_names}
-    columns |= {name: np.minimum.reduceat(positions[name].to_numpy(), firsts) for name in least}
-    return pa.record_batch(
-        columns | {"end_pos": np.maximum.reduceat(pos, firsts), "depths": pa.ListArray.from_arrays(bounds, depths)}
-    )
+    fields = {name: np.minimum.reduceat(values, firsts) for name, values in least.items()}
+    fields |= {"end_pos": np.maximum.reduceat(pos, firsts), "depths": pa.ListArray.from_arrays(bounds, depths)}
+    run = pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(is_apart[firsts]))
+    return positions.take(firsts).append_column("run", run)
+
+
+def _may_be_called(positions: pa.RecordBatch, new_group: np.ndarray) -> np.ndarray:
+    """Where a variant's REF could lie: under an observed allele, or under a deletion from before the piece."""
+    pos, others = positions["pos"].to_numpy(), positions["others"]
+    alleles, rows = others.flatten().field("allele"), others.value_parent_indices().to_numpy()
+    ref_sizes = pc.if_else(pc.starts_with(alleles, "-"), pc.binary_length(alleles), 1).to_numpy()
+    along = pos + np.cumsum(new_group) * (pos.max() + ref_sizes.max(initial=0))
+    ends = np.zeros_like(along)
+    np.maximum.at(ends, rows, along[rows] + ref_sizes)
+    from_before = positions["piece_start"].to_numpy() + positions["overhang"].to_numpy()
+    return (along < np.maximum.accumulate(ends)) | (pos <= from_before)

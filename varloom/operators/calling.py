@@ -5,7 +5,10 @@ against a genotype that lacks the allele, it therefore adds a fixed amount for e
 One sum per allele and number of copies gives every likelihood, at any depth.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from varloom.functions import bind, derive
@@ -18,10 +21,11 @@ from varloom.functions.genotypes import (
     most_alleles,
     over_genotypes,
 )
+from varloom.functions.tally import collapse_unvaried
 from varloom.functions.text import joined
 from varloom.operators.genome import Genome
 from varloom.operators.intervals import merge_intervals
-from varloom.operators.pileup import PIECE, Pileup, Weight
+from varloom.operators.pileup import PIECE, Condenser, Pileup, Weight
 
 CALL_COLUMNS = ["sample_name", "chrom", "pos", "ref_allele", "alt_alleles", "gt", "ad", "dp", "gq", "pl"]
 
@@ -48,8 +52,23 @@ def doubt_columns(ploidy: int) -> list[str]:
     return [f"pl_{copies}" for copies in range(1, ploidy + 1)]
 
 
+def into_reference_runs(ploidy: int, bands: Sequence[int]) -> Condenser:
+    """Merges unvaried positions of one quality band into a `run`, with their least `gq` and `doubt_columns`."""
+    band_of = np.array([max((low for low in bands if low <= gq), default=gq) for gq in range(MAX_GENOTYPE_QUALITY + 1)])
+    names = ["gq", *doubt_columns(ploidy)]
+
+    def merge(positions: pa.RecordBatch) -> pa.RecordBatch:
+        whole, *fewer = (positions["ref"].field(f"gain_{copies}").to_numpy() for copies in range(ploidy, 0, -1))
+        doubts = [np.minimum(np.floor(whole - gain + 0.5), _LARGEST_INT).astype(np.int32) for gain in (*fewer, 0)]
+        gq = np.min(doubts, axis=0, initial=MAX_GENOTYPE_QUALITY)
+        return collapse_unvaried(positions, PIECE, band_of[gq], dict(zip(names, (gq, *doubts))))
+
+    least = ", ".join(f"{name} int" for name in names)
+    return Condenser(merge, f"run struct<{least}, end_pos bigint, depths array<struct<dp int, positions bigint>>>")
+
+
 def genotype_positions(
-    pileup: Pileup, ploidy: int = 2, varying_only: bool = False, hidden: DataFrame | None = None
+    pileup: Pileup, ploidy: int = 2, varying_only: bool = False, condenser: Condenser | None = None
 ) -> DataFrame:
     """The positions of `Pileup.tally`, each with its depth `dp` and its genotype.
 
@@ -57,7 +76,7 @@ def genotype_positions(
     tell how sure the reference call is.
     """
     gains = {f"gain_{copies}": _gain(copies, ploidy) for copies in range(1, ploidy + 1)}
-    positions = pileup.tally(varying_only, hidden, reads=lambda quality, is_reverse: 1, **gains)
+    positions = pileup.tally(varying_only, condenser, reads=lambda quality, is_reverse: 1, **gains)
     unseen = f"struct('{NON_REF}' AS allele, {', '.join(f'0D AS {name}' for name in ['reads', *gains])})"
     alleles = f"concat(array(ref), {'others' if ploidy == 2 else _most_observed(ploidy)}, array({unseen}))"
 
@@ -88,7 +107,8 @@ def genotype_positions(
     unvaried = f"struct(int(ref.reads) AS dp, {lost}, NULL AS call)"
     return (
         derive(positions, genotype=f"if(size(others) = 0, {unvaried}, {varying})")
-        .select(*PIECE, "pos", "genotype.*")
+        .select("*", "genotype.*")
+        .drop("genotype", "ref", "others")
         .transform(derive, gq=f"least({', '.join(doubts.values())}, {MAX_GENOTYPE_QUALITY})")
     )
 

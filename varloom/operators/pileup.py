@@ -43,6 +43,17 @@ class Evidence:
     doubtful_quality: int = 6
 
 
+@dataclass(frozen=True)
+class Condenser:
+    """Merges the positions of whole pieces before they leave Python, and adds the columns in `added_schema`.
+
+    It also sees each piece's `overhang`, the longest deletion that reaches its page.
+    """
+
+    merge: Callable[[pa.RecordBatch], pa.RecordBatch]
+    added_schema: str
+
+
 class Pileup:
     """The observations of alignments over the core intervals.
 
@@ -92,7 +103,7 @@ class Pileup:
             ("piece_start", "coalesce(piece_end + overhang, piece_start)"),
             "piece_bases",
         )
-        fetched = derive(fetched, piece_bases="cast(upper(piece_bases) AS binary)").drop("overhang")
+        fetched = derive(fetched, piece_bases="cast(upper(piece_bases) AS binary)")
         return checkpoint_measuring(fetched, size=total_bytes(fetched), hot="count_if(is_hot)")
 
     @property
@@ -134,12 +145,12 @@ class Pileup:
             expected="substr(piece_bases, in_piece + 1, size)",
         )
 
-    def tally(self, varying_only: bool = False, hidden: DataFrame | None = None, **weights: Weight) -> DataFrame:
+    def tally(self, varying_only: bool = False, condenser: Condenser | None = None, **weights: Weight) -> DataFrame:
         """One row per sample and observed position; with `varying_only`, only where a read differs from the genome.
 
         `ref` and each of the sorted `others` hold an `allele` and its sum of each weight. An allele
-        is a base, '+' and inserted bases, or '-' and deleted bases. Nothing is observed at the
-        positions that `hidden`, a lookup table by piece and sample, lists under that name.
+        is a base, '+' and inserted bases, or '-' and deleted bases. Hot pages are summed in parts,
+        so they bypass the `condenser` and have nulls in its columns.
         """
         quality, is_reverse = np.meshgrid(np.arange(256) - PHRED_OFFSET, [False, True], indexing="ij")
         adjusted = np.where(quality < self._evidence.trusted_quality, self._evidence.doubtful_quality, quality)
@@ -148,10 +159,10 @@ class Pileup:
             for name, weight in weights.items()
         }
         pieces, figures = self._measured_pieces
-        segments = _hide(fan_out(self._segments(pieces.where("NOT is_hot"), figures["size"]), *PIECE), hidden)
-        positions = _tally_partitions(segments, tables, whole_pieces=True, varying_only=varying_only)
+        segments = fan_out(self._segments(pieces.where("NOT is_hot"), figures["size"]), *PIECE)
+        positions = _tally_partitions(segments, tables, varying_only, condenser)
         if figures["hot"]:
-            partial = _tally_partitions(_hide(self._segments(pieces.where("is_hot"), figures["size"]), hidden), tables)
+            partial = _tally_partitions(self._segments(pieces.where("is_hot"), figures["size"]), tables, in_parts=True)
             deep = _add_up(partial, list(weights))
             positions = union_all(positions, deep.where("size(others) > 0") if varying_only else deep)
         return positions
@@ -204,29 +215,26 @@ class Pileup:
         )
 
 
-def _hide(segments: DataFrame, hidden: DataFrame | None) -> DataFrame:
-    """Give the bases at hidden positions a quality below any threshold."""
-    if hidden is None:
-        return segments
-    masked = """aggregate(
-        filter(hidden, at -> at > start_pos AND at <= start_pos + size),
-        quals,
-        (text, at) -> overlay(text PLACING X'00' FROM int(at - start_pos)))"""
-    return derive(segments.join(hidden, PIECE, "left"), quals=f"coalesce({masked}, quals)")
-
-
 def _tally_partitions(
-    segments: DataFrame, tables: dict[str, np.ndarray], whole_pieces: bool = False, varying_only: bool = False
+    segments: DataFrame,
+    tables: dict[str, np.ndarray],
+    varying_only: bool = False,
+    condenser: Condenser | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Sum each partition's segments. With `whole_pieces` a position comes out once, else once per batch."""
+    """Sum each partition's segments. A position comes out once, or with `in_parts` once per batch."""
+    keys = [*PIECE, "overhang"] if condenser else PIECE
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, PIECE) if whole_pieces else batches:
-            yield tally_segments(batch, PIECE, tables, varying_only)
+        for batch in batches if in_parts else whole_groups(batches, PIECE):
+            if positions := tally_segments(batch, keys, tables, varying_only):
+                yield condenser.merge(positions).drop_columns("overhang") if condenser else positions
 
     sums = f"struct<allele string, {', '.join(f'{name} double' for name in tables)}>"
     schema = f"piece_start bigint, chrom string, sample_name string, pos bigint, ref {sums}, others array<{sums}>"
-    needed = segments.select(*PIECE, "start_pos", "is_reverse", "bases", "quals", "expected", "indel")
+    if condenser:
+        schema += f", {condenser.added_schema}"
+    needed = segments.select(*keys, "start_pos", "is_reverse", "bases", "quals", "expected", "indel")
     return needed.sortWithinPartitions(*PIECE, "start_pos").mapInArrow(tally, schema)
 
 
