@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from varloom.execution import fan_out, lookup_table
 from varloom.functions import derive, only_if
 from varloom.functions.alleles import is_symbolic
-from varloom.functions.sequence import amino_acid, on_strand
+from varloom.functions.sequence import amino_acid, on_strand, translate_codons
 from varloom.operators.intervals import SPAN, overlap_join
 from varloom.operators.layouts import oriented, touches, transcript_layouts
 from varloom.operators.normalization import VARIANT
@@ -56,9 +56,9 @@ _CODING_IMPACT = """CASE
 def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = FLANK) -> DataFrame:
     """One row per distinct, non-symbolic variant and transcript within `flank` bases, or one intergenic row.
 
-    Adds `region`, `distance` and `near_splice`, and keeps the transcript's layout for later steps.
+    Adds `region`, `distance` and `near_splice`, and keeps the transcript's layout and `protein` for later steps.
     """
-    layouts = lookup_table(transcript_layouts(transcripts))
+    layouts = lookup_table(derive(transcript_layouts(transcripts), protein=translate_codons("cds_bases")))
     nearby = _nearby_transcripts(variants, layouts, flank).join(layouts.drop("chrom"), "transcript_id", "left")
     span_first, span_last = oriented("low", "high")
     return derive(
@@ -70,6 +70,7 @@ def annotate_regions(variants: DataFrame, transcripts: DataFrame, flank: int = F
         near_splice=f"if(span_last >= extent_first AND span_first <= extent_last, {_NEAR_SPLICE}, false)",
         transcript_id="coalesce(transcript_id, '')",
         cds_bases=only_if("distance = 0 OR region = 'cds'", "cds_bases"),
+        protein=only_if("cds_bases IS NOT NULL", "protein"),
     )
 
 
