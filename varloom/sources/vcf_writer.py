@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varloom.execution import checkpoint_measuring, union_all
 from varloom.functions import derive, named
 from varloom.functions.genotypes import field_text
-from varloom.functions.info import NOT_LABELS, labels_of
+from varloom.functions.info import labels_of
 from varloom.functions.text import or_else
 from varloom.operators.genome import Genome, contig_order
 from varloom.operators.samples import for_every_sample
@@ -96,8 +96,8 @@ def _lines_and_header(variants: DataFrame, genome: Genome, *carried) -> tuple[Da
     within_contig = [name for name in ("pos", "record_id", "alt_index") if name in variants.columns]
     formatted = derive(_with_line_text(variants), samples="sort_array(genotypes.sample_name)")
     lines = genome.with_contig(formatted.select("chrom", *within_contig, "line_text", "filters", "samples", *carried))
-    lines, found = checkpoint_measuring(lines, samples="max(samples)", filters="collect_set(filters)")
-    labels = sorted({label for filters in found["filters"] for label in filters.split(";")} - set(NOT_LABELS))
+    lines, found = checkpoint_measuring(lines, samples="max(samples)")
+    labels = sorted(label for (label,) in lines.selectExpr(f"explode({labels_of()})").distinct().collect())
     columns = fixed_lines(variants.sparkSession, ["\t".join([_COLUMNS, *(found["samples"] or [])])])
     header = union_all(_definitions(genome, labels), columns.withColumn("header_no", F.lit(2)))
     return lines.drop("samples", "filters"), header, [*contig_order(), *within_contig]
