@@ -10,9 +10,11 @@ lines are settled by an aggregate, and crowds of near copies by comparing each w
 Settled lines still serve as matches, but search no further.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.execution import (
@@ -39,6 +41,7 @@ _BITMAP = [f"bits{word}" for word in range(4)]
 _CROWD = 32
 # Token frequencies are kept in at most 2 to this power counters, so their table has at most 16 MB.
 _MOST_COUNTER_BITS = 22
+_FAST_GROUP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, slice_rows: int = 16_384) -> DataFrame:
@@ -61,10 +64,10 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, slice_rows: int =
     with releasing_shuffles(docs.sparkSession):
         sketches = _sketch_lines(texts, similarity)
         originals = sketches.where("NOT is_copy")
-        postings = _postings(originals, "prefix")
-        loads = postings.groupBy("token").agg(*named(group_size="count(1)", pivot="min(xxhash64(token, digest))"))
+        loads = _postings(originals, "prefix").groupBy("token")
+        loads = loads.agg(*named(group_size="count(1)", pivot="min(digest ^ xxhash64(token)) ^ xxhash64(token)"))
         crowds = checkpoint(loads.where(f"group_size > {min(_CROWD, slice_rows)}"))
-        followers = _verified(_leader_pairs(postings, crowds, similarity), texts, similarity)
+        followers = _verified(_leader_pairs(originals, crowds, similarity), texts, similarity)
         hot_tokens = crowds.where(f"group_size > {slice_rows}").select("token")
         rest = _verified(_prefix_pairs(originals, followers, hot_tokens, similarity, slice_rows), texts, similarity)
     return _without(texts, union_all(sketches.where("is_copy").select(*_LINE), followers, rest))
@@ -79,9 +82,18 @@ def _words(line: str) -> str:
     return f"split(lower(if({has_other}, {spaced}, {line})), ' ')"
 
 
+def _word_set(line: str) -> str:
+    return f"array_except({_words(line)}, array(''))"
+
+
 def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
-    """A stored row for each line with words. It has a size, a prefix and a bitmap, unless it `is_copy`."""
-    lines = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, line)").where(r"line RLIKE '\\S'")
+    """A stored row for each line with words. It has a size, a prefix and a bitmap, unless it `is_copy`.
+
+    A token is a word's hash with its counter replaced by that counter's rank, so that sorting puts
+    the rarest first. Words with equal hashes stay separate entries, and can only add candidates.
+    """
+    lines = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    lines = lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
     lines = derive(lines, digest="xxhash64(line)", second_digest="xxhash64(1, line)")
     contents = lines.groupBy("digest", "second_digest")
     contents = contents.agg(*named(first="min(struct(doc, line_no))", group_size="count(1)"))
@@ -89,39 +101,53 @@ def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
 
     # About four counters for each document keep the rare words apart from the common ones.
     counter_bits = min(texts.count().bit_length() + 2, _MOST_COUNTER_BITS)
-    rarity = f"bigint(frequencies[int(shiftrightunsigned(h, {64 - counter_bits}))])"
-    hashes = f"array_distinct(array_remove(transform({_words('line')}, word -> xxhash64(word)), xxhash64('')))"
-    # A token is a word's hash under its frequency class, so that sorting puts the rarest first.
-    ranked = lines.withColumn("frequencies", _frequency_table(lines, counter_bits)).select(
-        *_LINE,
-        "second_digest",
-        *named(tokens=f"sort_array(transform({hashes}, h -> shiftleft({rarity}, 56) | h & {2**56 - 1}))"),
+    # Spark sorts an array without boxing only if its type rules out nulls.
+    token = f"coalesce(hash(word) ^ to_rank[{_counter('word', counter_bits)}], 0)"
+    ranked = lines.withColumn("to_rank", _rank_table(texts, counter_bits)).select(
+        *_LINE, "second_digest", *named(tokens=f"sort_array(transform({_word_set('line')}, word -> {token}))")
     )
-    first_tokens = f"slice(tokens, 1, {_prefix_length('size(tokens)', similarity)})"
     sketch = {
         "size": "size(tokens)",
-        "prefix": f"transform({first_tokens}, t -> int(t & {2**31 - 1}))",
+        "prefix": f"slice(tokens, 1, {_prefix_length('size(tokens)', similarity)})",
         **{name: _bitmap_word(word) for word, name in enumerate(_BITMAP)},
     }
     sketches = ranked.select(*_LINE, "second_digest", *named(**sketch))
     sketches = join_groups(sketches, repeated, ["digest", "second_digest"], "doc, line_no", how="left")
     sketches = derive(sketches, is_copy="coalesce(first < struct(doc, line_no), false)")
     sketches = sketches.select(*_LINE, "is_copy", *named(**{name: f"if(is_copy, NULL, {name})" for name in sketch}))
-    return save(sketches, output_folder(texts.sparkSession, None, "line-sketches"))
+    with _room_for_groups(texts.sparkSession, counter_bits):
+        return save(sketches, output_folder(texts.sparkSession, None, "line-sketches"))
+
 
+@contextmanager
+def _room_for_groups(spark: SparkSession, bits: int) -> Iterator[None]:
+    """Let partial aggregates keep 2 ** `bits` groups in their fast first-level map."""
+    before = spark.conf.get(_FAST_GROUP_BITS)
+    spark.conf.set(_FAST_GROUP_BITS, max(bits, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_FAST_GROUP_BITS, before)
 
-def _frequency_table(lines: DataFrame, counter_bits: int) -> Column:
-    """An array, indexed by the top bits of a word's hash, of frequency classes from 0 to 127 on a log scale.
+
+def _counter(word: str, counter_bits: int) -> str:
+    return f"shiftrightunsigned(hash({word}), {32 - counter_bits})"
+
+
+def _rank_table(texts: DataFrame, counter_bits: int) -> Column:
+    """An array with, for each counter, the bits to flip in a word's hash so that it sorts by the counter's rank.
 
     Every word of the corpus is counted. Words that share a counter seem more frequent than they are,
     which costs no match: any order is correct, as long as all lines use the same.
     """
-    counters = lines.selectExpr(f"explode({_words('line')}) AS word").select(
-        *named(counter=f"shiftrightunsigned(xxhash64(word), {64 - counter_bits})")
-    )
-    counts = counters.union(lines.sparkSession.range(1 << counter_bits)).groupBy("counter").count()
-    by_counter = "sort_array(collect_list(int(128 * counter + floor(2 * log2(count)))))"
-    return counts.selectExpr(f"transform({by_counter}, entry -> tinyint(entry % 128))").scalar()
+    words = texts.selectExpr("replace(text, chr(10), ' ') AS text").selectExpr(f"explode({_words('text')}) AS word")
+    counters, last = words.select(*named(counter=_counter("word", counter_bits))), (1 << counter_bits) - 1
+    counts = counters.union(texts.sparkSession.range(last + 1)).groupBy("counter").count()
+    by_rank = f"sort_array(collect_list(shiftleft(count, {counter_bits}) | counter))"
+    by_counter = f"sort_array(transform({by_rank}, (entry, rank) -> shiftleft(entry & {last}, {counter_bits}) | rank))"
+    # Flipping the sign bit too makes rank 0 the least of the signed tokens.
+    flips = f"shiftleft(int(entry & {last}) ^ counter, {32 - counter_bits}) ^ shiftleft(1, 31)"
+    return counts.selectExpr(f"transform({by_counter}, (entry, counter) -> {flips})").scalar()
 
 
 def _prefix_length(size: str, share: Fraction) -> str:
@@ -131,9 +157,9 @@ def _prefix_length(size: str, share: Fraction) -> str:
 
 def _bitmap_word(word: int) -> str:
     """SQL for a word in which each token flips one bit. Word 0 has all tokens; each other has its own part of them."""
-    flipped = "bits ^ shiftleft(1L, int(t & 63))"
+    flipped = "bits ^ shiftleft(1L, t)"
     if word:
-        flipped = f"if(shiftright(t, 6) % {len(_BITMAP)} = {word}, {flipped}, bits)"
+        flipped = f"if(t & {64 * (len(_BITMAP) - 1)} = {64 * word}, {flipped}, bits)"
     return f"if(size(tokens) > {64 * word}, aggregate(tokens, 0L, (bits, t) -> {flipped}), NULL)"
 
 
@@ -155,14 +181,15 @@ def _may_match(similarity: Fraction) -> Column:
     return F.expr(f"{length_filter} AND {positional_filter} AND {bitmap_filter}")
 
 
-def _leader_pairs(postings: DataFrame, crowds: DataFrame, similarity: Fraction) -> DataFrame:
+def _leader_pairs(sketches: DataFrame, crowds: DataFrame, similarity: Fraction) -> DataFrame:
     """Pair the lines that resemble a crowd's pivot with the earliest of them.
 
     The pivot is an arbitrary member, so it most likely belongs to any group of near copies that fills the crowd.
     """
-    drawn = derive(postings, pivot="xxhash64(token, digest)")
-    pivots = drawn.join(lookup_table(crowds.drop("token")), "pivot").dropDuplicates(["token"])
+    drawn = sketches.join(lookup_table(crowds.withColumnRenamed("pivot", "digest")), "digest")
+    pivots = derive(drawn, left="size - array_position(prefix, token) + 1").drop("prefix").dropDuplicates(["token"])
     pivots = pivots.select("token", "group_size", F.struct("size", "left", *_BITMAP).alias("b"))
+    postings = _postings(sketches, "prefix")
     alike = join_groups(postings, pivots, ["token"], "digest").alias("a").where(_may_match(similarity))
     alike = checkpoint(alike.select("token", F.struct(*_PLACE).alias("later")))
     leaders = alike.groupBy("token").agg(*named(earlier="min(later)", group_size="count(1)")).where("group_size > 1")
@@ -228,9 +255,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Fraction) -> DataF
         pairs = join_groups(pairs, own, [side], other, figures["size"]).drop("group_size")
     is_similar = bind(
         f"{similarity.denominator}L * shared >= {similarity.numerator}L * (size(x) + size(y) - shared) AND shared > 0",
-        x=f"array_distinct(array_remove({_words('earlier_line')}, ''))",
-        y=f"array_distinct(array_remove({_words('later_line')}, ''))",
-        shared="size(array_intersect(x, y))",
+        x=_word_set("earlier_line"),
+        y=_word_set("later_line"),
+        shared="size(x) + size(y) - size(array_union(x, y))",
     )
     return checkpoint(pairs.where(is_similar).selectExpr("later.*", "xxhash64(later_line) AS digest").distinct())
 
