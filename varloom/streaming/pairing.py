@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varloom.execution import checkpoint, lookup_table, union_all
+from varloom.execution import checkpoint, checkpoint_measuring, lookup_table, union_all
 from varloom.functions import derive
 from varloom.operators.reads import PAIR, READ, READ_STATUS, pair_up
 from varloom.operators.trimming import WindowTrimming, judge_by_window, split_pairs
@@ -13,12 +13,18 @@ from varloom.storage import Versions, read_parquet
 from varloom.streaming.arrivals import run_stream
 from varloom.streaming.upserts import publish_batch
 
+_POOLED = ("status=waiting", "status=noted")
+_EMPTY_POOL = {"parts": [], "rows": 0, "retired": 0}
+
 
 class PairingStream:
     """Each batch writes its reads under their `status`: 'paired', 'unpaired', 'waiting', or why they were set aside.
 
-    Spark's state holds only the names already seen. A survivor whose mate is not in its batch is
-    written once, as 'waiting'. Later batches look up the mates of their own lone reads there.
+    Spark's state holds only the names already seen. A read whose mate is not in its batch enters a pool,
+    in which later batches look up mates: whole if it is 'waiting', else 'noted' by its name alone.
+    A pair is retired once both its mates have come, whether or not they survived. When retired pairs
+    fill over half of the pool, the rest is carried into a new one. So the pool stays within twice the
+    reads that still lack a mate, and fewer rows are ever carried than retired.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: WindowTrimming = WindowTrimming()):
@@ -40,7 +46,7 @@ class PairingStream:
 
     def waiting(self) -> DataFrame:
         """The survivors whose mate has not come, or has not survived."""
-        return union_all(self._read("unpaired"), self._read("waiting").join(self._read("paired"), PAIR, "left_anti"))
+        return union_all(self._read("unpaired"), self._unmet(self._pool()).where("bases IS NOT NULL"))
 
     def finish(self) -> str:
         """When no more reads are expected, write the lone survivors as FASTQ; return that folder."""
@@ -48,16 +54,40 @@ class PairingStream:
         return unpaired.publish(lambda path: write_fastq(self.waiting(), path), len(self._batches.numbers())).path
 
     def _handle(self, batch: DataFrame, batch_no: int) -> None:
-        def write(path: str) -> None:
-            reads = split_pairs(self._judge(batch)).withColumn("mates", F.count("*").over(Window.partitionBy(*PAIR)))
-            reads = checkpoint(derive(reads, status="if(status = 'unpaired' AND mates = 1, 'waiting', status)"))
-            lone = reads.where("status = 'waiting'")
-            earlier = self._read("waiting").join(lookup_table(lone.select(*PAIR)), PAIR)
-            met = split_pairs(derive(union_all(lone, earlier), drop_reason="string(NULL)"))
-            rows = union_all(reads.where("status != 'waiting'"), met.replace("unpaired", "waiting", "status"))
-            rows.drop("mates").write.partitionBy("status").parquet(path)
+        publish_batch(self._batches, batch, batch_no, lambda path: self._write(batch, path))
+
+    def _write(self, batch: DataFrame, path: str) -> dict:
+        """Write a batch's reads and the earlier ones that it settles, and describe the pool after it."""
+        reads, pool = checkpoint(_count_mates(self._judge(batch))), self._pool()
+        lone = derive(reads.where("mates = 1"), is_new="true")
+        earlier = self._pooled(pool).join(lookup_table(lone.select(*PAIR)), PAIR)
+        earlier = derive(earlier, is_new="false", drop_reason="if(bases IS NULL, 'noted', NULL)")
+        met = split_pairs(_count_mates(union_all(lone, earlier)))
+        met = derive(met, status="if(status = 'unpaired' AND mates = 1, 'waiting', status)")
+        met, added = checkpoint_measuring(met, rows="count_if(is_new)", retired="count_if(mates = 2)")
+        names = met.where("is_new AND status != 'waiting'").selectExpr(*READ, "'noted' AS status")
+        rows = union_all(split_pairs(reads.where("mates > 1")), met.where("status != 'noted'"), names)
+        rows.select(*READ, "bases", "quals", "status").write.partitionBy("status").parquet(path)
+        return self._next_pool(pool, added, path)
+
+    def _next_pool(self, pool: dict, added: dict, path: str) -> dict:
+        name = path.rpartition("/")[2]
+        parts = [f"{name}/{part}" for part in self._batches.folder.names(name) if part in _POOLED]
+        pool = {key: pool[key] + more for key, more in {**added, "parts": parts}.items()}
+        if 2 * pool["retired"] <= pool["rows"]:
+            return pool
+        self._unmet(pool).write.parquet(f"{path}/carried")
+        return {"parts": [f"{name}/carried"], "rows": pool["rows"] - pool["retired"], "retired": 0}
+
+    def _pool(self) -> dict:
+        latest = self._batches.latest()
+        return latest.notes if latest else _EMPTY_POOL
 
-        publish_batch(self._batches, batch, batch_no, write)
+    def _pooled(self, pool: dict) -> DataFrame:
+        return read_parquet(self._spark, [f"{self._batches.folder.path}/{part}" for part in pool["parts"]], READS)
+
+    def _unmet(self, pool: dict) -> DataFrame:
+        return _count_mates(self._pooled(pool)).where("mates = 1").drop("mates")
 
     def _judge(self, reads: DataFrame) -> DataFrame:
         """Trim the valid reads. Invalid ones stay as they came, with their fault as `drop_reason`."""
@@ -74,3 +104,7 @@ class PairingStream:
         batches, wanted = map(self._batches.get, self._batches.numbers()), f"status={status}"
         paths = [f"{batch.path}/{wanted}" for batch in batches if wanted in self._batches.folder.names(batch.name)]
         return read_parquet(self._spark, paths, READS)
+
+
+def _count_mates(reads: DataFrame) -> DataFrame:
+    return reads.withColumn("mates", F.count("*").over(Window.partitionBy(*PAIR)))
