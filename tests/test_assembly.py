@@ -34,6 +34,22 @@ def clipped_reads(contig, variants, name):
         }
 
 
+def assembled(spark, contig, reads):
+    shared = {"sample_name": "s", "flag": 0, "chrom": "c", "mapq": 60, "quals": "F" * 100}
+    core = frame(spark, "chrom string, start_pos bigint, end_pos bigint", [("c", 0, len(contig))])
+    pileup = Pileup(frame(spark, ALIGNMENTS, [read | shared for read in reads]), genome_of(spark, c=contig), core)
+    return rows_of(call_assembled_haplotypes(pileup))
+
+
+def test_a_tandem_duplication_has_all_the_reads_across_its_junction(spark):
+    contig = random_bases(random.Random(5), 1000)
+    reads = list(clipped_reads(contig, [(500, contig[499], contig[499] + contig[420:500])], "a"))
+    crossing = sum(contig[495:500] + contig[420:425] in read["bases"] for read in reads)
+    (call,) = assembled(spark, contig, reads)
+    assert len(call.alt_allele) - len(call.ref_allele) == 80
+    assert call.ad[0] == 0 and call.ad[1] >= crossing > 10
+
+
 def test_long_indels_and_clustered_snps_are_recovered(spark):
     rng = random.Random(11)
     contig = random_bases(rng, 5400)
@@ -55,15 +71,12 @@ def test_long_indels_and_clustered_snps_are_recovered(spark):
     second_copy = [rival, *(variant for variant in planted if planted[variant] == "1/1")]
     reads = [*clipped_reads(contig, planted, "a"), *clipped_reads(contig, second_copy, "b")]
     planted[rival] = "0/1"
-    shared = {"sample_name": "s", "flag": 0, "chrom": "c", "mapq": 60, "quals": "F" * 100}
-    core = frame(spark, "chrom string, start_pos bigint, end_pos bigint", [("c", 0, 5400)])
-    pileup = Pileup(frame(spark, ALIGNMENTS, [read | shared for read in reads]), genome_of(spark, c=contig), core)
     data = Data("", contigs={"c": contig})
     expected = {
         identity(respelled(data, Row(chrom="c", pos=pos, ref_allele=ref, alt_allele=alt))): gt
         for (pos, ref, alt), gt in planted.items()
     }
-    rows = rows_of(call_assembled_haplotypes(pileup))
+    rows = assembled(spark, contig, reads)
     assert {identity(row): row.gt for row in rows} == expected
     assert [row.ad[0] for row in rows if row.pos == 4800] == [0, 0]
 

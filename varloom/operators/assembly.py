@@ -188,7 +188,11 @@ def _normalized(called: DataFrame, pileup: Pileup) -> DataFrame:
 
 
 def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
-    """Each read's alignment `scores` on the haplotypes of each locus that it reaches."""
+    """Each read's alignment `scores` on the haplotypes of each locus that it reaches.
+
+    The band grows with the locus's insertions, because a read in a duplicated stretch may belong to either copy.
+    """
+    inserted = "aggregate(events, 0, (bases, e) -> bases + greatest(length(e.alt) - length(e.ref), 0))"
     extents = loci.select(
         *_WINDOW,
         "locus",
@@ -196,24 +200,26 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
         *named(
             low="array_min(flatten(haplotypes.events).offset)",
             high="array_max(transform(flatten(haplotypes.events), e -> e.offset + length(e.ref)))",
+            band=f"int({_BAND} * (1 + array_max(transform(haplotypes.events, events -> {inserted})) div {_BAND}))",
         ),
     )
-    under_read = f"substr(haplotype.bases, greatest(start, 0) + 1, length(bases) + {2 * _BAND})"
+    under_read = "substr(haplotype.bases, greatest(start, 0) + 1, length(bases) + 2 * band)"
     stretch = f"""aggregate(
         haplotype.events,
-        offset - clipped_left - {_BAND},
+        offset - clipped_left - band,
         (start, e) -> start + if(e.offset < offset, length(e.alt) - length(e.ref), 0),
         start -> concat(repeat('N', int(-start)), {under_read}))"""
+    fit = align_in_band("bases", F.expr(stretch), F.col("band"), F.lit(False))
     read = ["read_id", *_WINDOW, "locus", "copies"]
     return (
         reads.join(lookup_table(extents), _WINDOW)
-        .where(f"offset - clipped_left - {_BAND} < high AND low < offset + length(bases) + {_BAND}")
+        .where(f"offset - clipped_left - band < high AND low < offset + length(bases) + {_BAND}")
         .selectExpr(
             "*",
             "xxhash64(offset, clipped_left, bases) AS read_id",
             "posexplode_outer(haplotypes) AS (number, haplotype)",
         )
-        .select(*read, "number", align_in_band("bases", F.expr(stretch), _BAND, F.lit(False))["score"].alias("score"))
+        .select(*read, "number", fit["score"].alias("score"))
         .groupBy(*read)
         .agg(*named(scores="sort_array(collect_list(struct(number, score))).score"))
     )
