@@ -5,10 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
-from tests.naive import alignments, calling, effects, genome, studies
+from tests.naive import alignments, calling, effects, genome, mapping_quality, studies
 from tests.support import assert_same_rows, frame, genome_of
 from varloom import execution
 from varloom.jobs.catalog import JOBS
+from varloom.operators.alignments import fix_mates
 from varloom.operators.calling import CALL_COLUMNS, call_genotypes, genotype_positions, into_reference_runs
 from varloom.operators.gvcf import GQ_BANDS, sample_gvcfs
 from varloom.operators.phasing import phase_variants
@@ -43,6 +44,7 @@ def plan_of(df, capsys) -> str:
         genome.prepare_reference,
         alignments.sort_by_coordinate,
         alignments.mark_duplicates,
+        mapping_quality.alignment_summary,
         calling.site_annotations,
         effects.hgvs_snp_names,
         studies.recalibration_tranches,
@@ -106,6 +108,12 @@ def test_the_pileup_shuffles_its_reads_once_and_scans_only_what_it_needs(spark,
     assert plan.count("Exchange hashpartitioning") == 1 and "aux_tags" not in plan and "read_name" not in plan
 
 
+def test_mates_that_lie_together_with_their_scores_are_not_shuffled_again(spark, project, capsys):
+    rows = Tables(spark, project.folder).read("alignments").selectExpr("*", "length(quals) AS score")
+    fixed = fix_mates(rows.repartition("read_name"), score="score")
+    assert plan_of(fixed, capsys).count("Exchange hashpartitioning") == 1
+
+
 def test_jobs_accept_tables_without_rows(spark, data_root, tmp_path):
     for table in TABLES:
         pq.write_table(pq.read_table(data_root / "sf0.001" / f"{table}.parquet")[:0], tmp_path / f"{table}.parquet")

@@ -63,11 +63,12 @@ def add_mate_tags(alignments: DataFrame) -> DataFrame:
     return described.drop("own", "mate")
 
 
-def fix_mates(alignments: DataFrame, keys: Sequence[str] = TEMPLATE) -> DataFrame:
+def fix_mates(alignments: DataFrame, keys: Sequence[str] = TEMPLATE, score: str | None = None) -> DataFrame:
     """Rebuild mate position, mate flags and signed insert size from the mates themselves.
 
     The mate's score, CIGAR and mapping quality are added as columns and as the ms, MC and MQ tags.
-    `keys` name a template; rows that are already partitioned by them are not shuffled.
+    `keys` name a template. Rows that are partitioned by them are not shuffled again, if they bring
+    their `quality_sum` in the column `score`: Spark forgets a partitioning across a Python function.
     """
     anchor = F.expr(f"CASE WHEN {IS_MAPPED} THEN if({IS_REVERSE}, {END_POS} + 1, pos) END")
     insert = "if(mate.chrom = chrom, mate.anchor - own.anchor, NULL)"
@@ -76,7 +77,7 @@ def fix_mates(alignments: DataFrame, keys: Sequence[str] = TEMPLATE) -> DataFram
     flag = with_bit(flag, flags.PROPER_PAIR, f"{has(flags.PROPER_PAIR)} AND {insert} IS NOT NULL")
     repaired = {"flag": flag, "mate_chrom": "mate.chrom", "mate_pos": "mate.pos", "tlen": f"coalesce({insert}, 0)"}
     return derive(
-        with_mate(alignments, keys, anchor=anchor, score=quality_sum("quals")),
+        with_mate(alignments, keys, anchor=anchor, score=F.col(score) if score else quality_sum("quals")),
         **{name: f"if(mate IS NULL, {name}, {value})" for name, value in repaired.items()},
         aux_tags=with_tags({"MC:Z": "mate.cigar", "MQ:i": "mate.mapq", "ms:i": "mate.score"}),
         mate_score="mate.score",
