@@ -81,6 +81,24 @@ def test_long_indels_and_clustered_snps_are_recovered(spark):
     assert [row.ad[0] for row in rows if row.pos == 4800] == [0, 0]
 
 
+def leftmost(contig, variant):
+    pos, ref, alt = variant
+    return identity(respelled(Data("", contigs={"c": contig}), Row(chrom="c", pos=pos, ref_allele=ref, alt_allele=alt)))
+
+
+def substitution(contig, pos):
+    return pos, contig[pos - 1], "CGTA"["ACGT".index(contig[pos - 1])]
+
+
+def test_a_deletion_is_called_beside_a_very_deep_locus(spark):
+    contig = random_bases(random.Random(21), 1000)
+    deletion = 500, contig[499:560], contig[499]
+    reads = [read for name in "ab" for read in clipped_reads(contig, [deletion], name)]
+    deep = [{"read_name": f"deep{n}", "pos": 371, "cigar": "100M", "bases": contig[370:470]} for n in range(20_000)]
+    calls = {identity(row): row.gt for row in assembled(spark, contig, reads + deep)}
+    assert calls == {leftmost(contig, deletion): "1/1"}
+
+
 def applied(window, events):
     for offset, ref, alt in reversed(events):
         assert window.startswith(ref, offset)

@@ -19,6 +19,7 @@ from varloom.functions.cigar import END_POS, sizes_of
 from varloom.functions.genotypes import genotype_quality
 from varloom.functions.haplotypes import find_detours
 from varloom.functions.local_alignment import align_in_band
+from varloom.functions.text import matches
 from varloom.functions.vectorized import mask_poor_bases
 from varloom.operators.calling import active_regions, call_genotypes, rounded_pl
 from varloom.operators.haplotypes import candidate_haplotypes, spell_events
@@ -148,24 +149,36 @@ def _windows(active: DataFrame, jumps: DataFrame, pileup: Pileup, settings: Asse
 
 
 def _supported_words(reads: DataFrame, windows: DataFrame, settings: Assembly) -> DataFrame:
-    """The words that reads hold and their window does not. The support needed grows with depth, which bounds them."""
-    sizes = ", ".join(str(size + 1) for size in settings.word_sizes)
-    needed = f"greatest({settings.min_support}, {settings.min_support_percent} * sequenced / length(window) / 100)"
-    inside = "substr(left(bases, length(window) - offset + clipped_left), greatest(clipped_left - offset, 0) + 1)"
-    sequenced = reads.groupBy(*_WINDOW).agg(*named(sequenced="sum(copies * length(bases))"))
-    thresholds = windows.join(sequenced, _WINDOW).select(*_WINDOW, "window", *named(needed=needed))
+    """The words that reads hold and their window does not.
+
+    A word needs a share of the reads that cover its own `place`, the shallowest if reads put it at several.
+    """
+    sizes = f"explode(array({', '.join(str(size + 1) for size in settings.word_sizes)}))"
+    inside = derive(
+        reads.join(lookup_table(windows.select(*_WINDOW, "window")), _WINDOW),
+        low="greatest(offset - clipped_left, 0)",
+        bases="substr(left(bases, length(window) - offset + clipped_left), greatest(clipped_left - offset, 0) + 1)",
+        high="low + length(bases)",
+    )
+
+    def at_each_place(spans: DataFrame) -> DataFrame:
+        fitting = derive(spans, word_size=sizes).where("high - low >= word_size")
+        return derive(fitting, place="explode(sequence(low, high - word_size))")
+
+    place = [*_WINDOW, "word_size", "place"]
+    spans = inside.groupBy(*_WINDOW, "low", "high").agg(*named(copies="sum(copies)"))
+    depths = at_each_place(fan_out(spans, *_WINDOW)).groupBy(*place).agg(*named(depth="sum(copies)"))
     return (
-        reads.join(lookup_table(thresholds), _WINDOW)
-        .transform(derive, stretch=f"explode(split({inside}, '[^ACGT]+'))")
-        .where("NOT contains(window, stretch)")
-        .transform(derive, size=f"explode(array({sizes}))")
-        .where("length(stretch) >= size")
-        .transform(derive, at="explode(sequence(1, length(stretch) - size + 1))", word="substr(stretch, at, size)")
-        .where("NOT contains(window, word)")
-        .groupBy(*_WINDOW, "needed", "word")
+        at_each_place(inside.where("exists(split(bases, '[^ACGT]+'), stretch -> NOT contains(window, stretch))"))
+        .transform(derive, word="substr(bases, place - low + 1, word_size)")
+        .where(f"NOT contains(window, word) AND {matches('word', '[ACGT]*')}")
+        .groupBy(*place, "word")
         .agg(*named(support="sum(copies)"))
-        .where("support >= needed")
-        .groupBy(*_WINDOW, *named(word_size="length(word)"))
+        .join(depths.hint("merge"), place)
+        .groupBy(*_WINDOW, "word_size", "word")
+        .agg(*named(support="sum(support)", depth="min(depth)"))
+        .where(f"support >= greatest({settings.min_support}, {settings.min_support_percent} * depth / 100)")
+        .groupBy(*_WINDOW, "word_size")
         .agg(*named(words="sort_array(collect_list(struct(word, support)))"))
     )
 
