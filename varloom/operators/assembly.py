@@ -80,7 +80,7 @@ def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -
     )
     window = [*_WINDOW, "own_end", "start_pos", "window"]
     graphs = fan_out(windows, *_WINDOW).join(_supported_words(window_reads, windows, settings), _WINDOW)
-    detours = graphs.select(*window, F.inline(find_detours("window", "words")))
+    detours = graphs.select(*window, F.inline(find_detours("window", "words", settings.max_haplotypes)))
     changes = (
         fan_out(union_all(detours, _hints(calls, extents).join(windows.select(*window), _WINDOW)), *_WINDOW)
         .groupBy(*window, *named(changed="overlay(window, path, leaves + 1, rejoins - leaves)"))
