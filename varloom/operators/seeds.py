@@ -28,7 +28,7 @@ def seed_index(genome: Genome, seeding: Seeding = Seeding()) -> DataFrame:
     Frequent words are found by counting and set aside before any places are gathered. Each keeps one
     place for every distinct context, the bases around it, with the number of `copies` that it stands for.
     """
-    words = _words(genome, seeding.word_length)
+    words = genome_words(genome, seeding.word_length)
     counts = words.groupBy(*_WORD).agg(*named(occurrences="count(*)"))
     frequent = lookup_table(counts.where(f"occurrences > {seeding.max_occurrences}"))
     own_place = F.expr("struct(place.chrom, place.pos, 1L AS copies)")
@@ -54,7 +54,22 @@ def seed_table(index: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     return listed.selectExpr("inline(places)", "kmer", "cast(occurrences AS int) AS occurrences").drop("copies")
 
 
-def _words(genome: Genome, length: int) -> DataFrame:
+def places_by_flanks(wanted: DataFrame, genome: Genome, seeding: Seeding = Seeding()) -> DataFrame:
+    """The `places` of each distinct `word` and `flank`: copies are merged only if that many bases a side are equal."""
+    copies = genome_words(genome, seeding.word_length).join(lookup_table(wanted), "word")
+    copies = checkpoint(copies.select("word", "flank", "place.*"))
+    span = ("pos - 1 - flank", f"pos - 1 + {seeding.word_length} + flank")
+    return (
+        genome.fetch_windows(copies, span, "pos")
+        .groupBy("word", "flank", *named(context="xxhash64(window)"))
+        .agg(*named(copies="count(*)", place="min(struct(chrom, pos))"))
+        .groupBy("word", "flank")
+        .agg(*named(places="collect_list(struct(place.chrom, place.pos, copies))"))
+    )
+
+
+def genome_words(genome: Genome, length: int) -> DataFrame:
+    """One row per `place` of each plus-strand `kmer`, with its hash `word` and the hash of its `context`."""
     padded = genome.tiles.select(
         "chrom",
         *named(
