@@ -1,6 +1,7 @@
 """Reassembly finds planted variants that alignments show only as clipped reads."""
 
 import random
+from os.path import commonprefix
 
 from tests.naive.calling import call_genotypes
 from tests.naive.common import Data, Row, mean
@@ -13,11 +14,14 @@ from varloom.operators.pileup import Pileup
 from varloom.schemas import ALIGNMENTS
 
 
-def clipped_reads(contig, variants, name):
+def clipped_reads(contig, variants, name, align_copies=False):
     """Reads along one haplotype, each aligned by its longest gapless stretch with the rest clipped."""
     bases = [(pos, base) for pos, base in enumerate(contig, 1)]
     for pos, ref, alt in sorted(variants, reverse=True):
         bases[pos - 1 : pos - 1 + len(ref)] = [(pos if n == 0 else None, base) for n, base in enumerate(alt)]
+        if align_copies:
+            for n, base in enumerate(commonprefix([alt[:0:-1], contig[:pos][::-1]])):
+                bases[pos + len(alt) - 2 - n] = pos - n, base
     for start in range(0, len(bases) - 100, 7):
         read = bases[start : start + 100]
         diagonals = [pos - n for n, (pos, _) in enumerate(read) if pos]
@@ -120,6 +124,24 @@ def test_haplotypes_that_part_and_meet_again_are_all_called(spark):
     assert {identity(row): row.gt for row in assembled(spark, contig, reads)} == expected
 
 
+def test_duplications_and_deletions_are_called_at_any_distance(spark):
+    rng = random.Random(23)
+    contig = random_bases(rng, 24_000)
+
+    def duplication(end, size, between=""):
+        return end, contig[end - 1], contig[end - 1] + between + contig[end - size : end]
+
+    def deletion(start, size):
+        return start, contig[start - 1 : start + size], contig[start - 1]
+
+    both = [duplication(800, 250), deletion(2000, 2500), duplication(9000, 3000), duplication(21_000, 130)]
+    one = [duplication(10_500, 250), deletion(12_000, 7000), duplication(23_000, 600, "GATTACA")]
+    reads = list(clipped_reads(contig, both + one, "a", align_copies=True))
+    reads += clipped_reads(contig, both, "b", align_copies=True)
+    expected = {leftmost(contig, variant): "1/1" if variant in both else "0/1" for variant in both + one}
+    assert {identity(row): row.gt for row in assembled(spark, contig, reads)} == expected
+
+
 def applied(window, events):
     for offset, ref, alt in reversed(events):
         assert window.startswith(ref, offset)

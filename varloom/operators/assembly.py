@@ -4,12 +4,16 @@ Spark cuts the active regions into windows, counts the words of their reads, spe
 events, scores reads against haplotypes and sums the likelihoods. Only the walk through one window's
 pruned graph is plain Python.
 
+Breakpoints that lie too far apart for one stretch of the genome get a spliced window: the flank that
+reads leave, followed at a `seam` by the flank that they land in. There a deletion or a tandem duplication
+of any size is a short gap across the seam.
+
 Unlike the pileup, this judges each event on its own against everything else at its locus.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.execution import checkpoint, fan_out, lookup_table, union_all
@@ -26,13 +30,15 @@ from varloom.operators.haplotypes import candidate_haplotypes, spell_events
 from varloom.operators.intervals import POSITION, SPAN, overlap_join
 from varloom.operators.normalization import VARIANT, left_align
 from varloom.operators.pileup import Pileup
+from varloom.operators.seeds import genome_words
 
 _CONTIG = ["sample_name", "chrom"]
-_WINDOW = ["own_start", *_CONTIG]
+# `leap` is the distance between a spliced window's breakpoints, negative if backwards, and 0 in a plain window.
+_WINDOW = ["own_start", "leap", *_CONTIG]
 
 _BAND = 8
 _MIN_CLIP = 8
-# How many bases at the end of a clipped read are looked for in the genome.
+# The length of the words by which clipped bases are placed in the genome.
 _LANDING = 20
 # A mismatch costs five points, and is taken to be as unlikely as an error at quality 30.
 _PHRED_PER_POINT = 6
@@ -41,12 +47,15 @@ _MAX_READ_PHRED = 45
 
 @dataclass(frozen=True)
 class Assembly:
-    """The graphs' word sizes, the extent of a window, the haplotypes per locus, and what a word needs."""
+    """The graphs' word sizes, the extent of a window, the haplotypes per locus, and what a word needs.
+
+    A deletion of up to `near_distance` bases is assembled with all that lies between its breakpoints.
+    """
 
     word_sizes: tuple[int, ...] = (10, 25)
     window: int = 300
     padding: int = 100
-    max_deletion: int = 2000
+    near_distance: int = 2000
     max_haplotypes: int = 128
     min_quality: int = 10
     min_support: int = 2
@@ -67,18 +76,21 @@ def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -
             clipped_right=_soft_clip("[0-9]+S([0-9]+H)?$"),
         ),
     )
-    jumps = lookup_table(_jumps(reads, pileup, settings))
-    jump_ends = jumps.selectExpr(*_CONTIG, "explode(array(jump_start, jump_end)) AS pos")
-    windows = checkpoint(_windows(union_all(calls, _clip_points(reads), jump_ends), jumps, pileup, settings))
-    extents = lookup_table(windows.select(*_WINDOW, *SPAN))
+    jumps = checkpoint(_jumps(reads, pileup, settings))
+    jump_ends = jumps.selectExpr(*_CONTIG, "explode(array(jump_start, jump_start + leap)) AS pos")
+    is_near = F.col("leap").between(-settings.padding, settings.near_distance)
+    plain = _windows(union_all(calls, _clip_points(reads), jump_ends), jumps.where(is_near), pileup, settings)
+    windows = checkpoint(union_all(plain, _spliced_windows(jumps.where(~is_near), pileup, settings)))
+    extents = lookup_table(_extents(windows))
     window_reads = checkpoint(
         overlap_join(reads, extents, ("pos - 1", "read_end"), SPAN, _CONTIG, width=512)
+        .where("leap = 0 OR breakpoint BETWEEN pos - clipped_left AND read_end + clipped_right - 1")
         .withColumn("bases", mask_poor_bases("bases", "quals", settings.min_quality))
-        .groupBy(*_WINDOW, "clipped_left", "bases", *named(offset="pos - 1 - start_pos"))
+        .groupBy(*_WINDOW, "clipped_left", "bases", *named(offset="pos - 1 - origin"))
         .agg(*named(copies="count(*)"))
         .transform(fan_out, *_WINDOW, "bases")
     )
-    window = [*_WINDOW, "own_end", "start_pos", "window"]
+    window = [*_WINDOW, "own_end", "start_pos", "seam", "skipped", "window"]
     graphs = fan_out(windows, *_WINDOW).join(_supported_words(window_reads, windows, settings), _WINDOW)
     detours = graphs.select(*window, F.inline(find_detours("window", "words", settings.max_haplotypes)))
     changes = (
@@ -86,8 +98,10 @@ def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -
         .groupBy(*window, *named(changed="overlay(window, path, leaves + 1, rejoins - leaves)"))
         .agg(*named(support="max(support)"))
     )
-    loci = checkpoint(candidate_haplotypes(spell_events(changes), window, settings.max_haplotypes).drop("window"))
-    called = _normalized(checkpoint(_genotype(_score_reads(window_reads, loci), loci)), pileup)
+    spelled = _with_whole_duplications(spell_events(changes))
+    loci = checkpoint(candidate_haplotypes(spelled, window, settings.max_haplotypes).drop("window"))
+    genotyped = checkpoint(_genotype(_score_reads(window_reads, loci), loci))
+    called = _normalized(checkpoint(_unspliced(genotyped, pileup)), pileup)
     core = pileup.pieces.select("chrom", "piece_start", "piece_end")
     return overlap_join(called, core, POSITION, ("piece_start", "piece_end")).select(*called.columns)
 
@@ -105,30 +119,58 @@ def _clip_points(reads: DataFrame) -> DataFrame:
 
 
 def _jumps(reads: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
-    """Stretches that reads leap over: their clipped end is found further along the genome, as after a long deletion."""
-    reach = settings.max_deletion
-    right = f"struct(true AS ahead, read_end AS edge, right(bases, {_LANDING}) AS word, clipped_right AS clipped)"
-    left = f"struct(false AS ahead, pos - 1 AS edge, left(bases, {_LANDING}) AS word, clipped_left AS clipped)"
-    clips = reads.selectExpr(*_CONTIG, f"inline(array({right}, {left}))").where(f"clipped >= {_LANDING}").distinct()
-    searched = derive(
-        clips,
-        start_pos=f"if(ahead, edge, greatest(edge - clipped - {reach}, 0))",
-        end_pos=f"if(ahead, edge + clipped + {reach}, edge)",
+    """Where reads break off, `jump_start`, and the `leap` ahead or back to where their clipped bases go on.
+
+    In each direction the rarest clipped word decides, and of those the outermost. A word with several
+    places is taken to mean the nearest if that is near, and otherwise says nothing.
+    """
+    right = "true AS at_end, read_end AS edge, read_end AS first, right(bases, clipped_right) AS clip"
+    left = "false AS at_end, pos - 1 AS edge, pos - 1 - clipped_left AS first, left(bases, clipped_left) AS clip"
+    clips = reads.selectExpr(*_CONTIG, f"inline(array(struct({right}), struct({left})))")
+    words = derive(
+        clips.where(f"length(clip) >= {_LANDING}").distinct(),
+        unmoved=f"explode(sequence(first, first + length(clip) - {_LANDING}))",
+        kmer=f"substr(clip, unmoved - first + 1, {_LANDING})",
+        clip="xxhash64(clip)",
     )
     landed = derive(
-        pileup.genome.fetch(searched),
-        distance="if(ahead, instr(upper(bases), word), instr(reverse(upper(bases)), reverse(word)))",
-        size=f"distance - 1 + {_LANDING} - clipped",
-        jump_start="if(ahead, edge, edge - size)",
-        jump_end="jump_start + size",
+        _with_nearest_places(checkpoint(words), pileup),
+        landing="explode(array_compact(array(before, after)))",
+        leap="if(at_end, landing - unmoved, unmoved - landing)",
+    )
+    return (
+        landed.where(f"leap != 0 AND (occurrences = 1 OR abs(leap) <= {settings.near_distance})")
+        .groupBy(*_CONTIG, "at_end", "edge", "clip", F.expr("leap > 0"))
+        .agg(*named(leap="min(struct(occurrences, -abs(unmoved - edge), leap)).leap"))
+        .select(*_CONTIG, "leap", *named(jump_start="if(at_end, edge, edge - leap)"))
+        .where("least(jump_start, jump_start + leap) >= 0")
+        .distinct()
     )
-    return landed.where("distance > 0 AND size > 0").select(*_CONTIG, "jump_start", "jump_end").distinct()
+
+
+def _with_nearest_places(words: DataFrame, pileup: Pileup) -> DataFrame:
+    """Add each `kmer`'s `occurrences` in the genome, and its nearest places `before` and `after` `unmoved`.
+
+    Words and places are sorted into one list, so that a repeat's reads do not each meet all its copies.
+    """
+    places = genome_words(pileup.genome, _LANDING).join(lookup_table(words.select("kmer").distinct()), "kmer")
+    places = checkpoint(places.selectExpr("kmer", "place.chrom", "place.pos - 1 AS unmoved", "place.pos - 1 AS found"))
+    asked = ["kmer", "chrom", "unmoved"]
+    copies = Window.partitionBy("kmer", "chrom")
+    nearest = union_all(places, words.select(*asked).distinct()).withColumns(
+        {
+            "before": F.max("found").over(copies.orderBy("unmoved")),
+            "after": F.min("found").over(copies.orderBy(F.desc("unmoved"))),
+        }
+    )
+    counts = places.groupBy("kmer").agg(*named(occurrences="count(*)"))
+    return words.join(nearest.where("found IS NULL").join(counts, "kmer"), asked)
 
 
 def _windows(active: DataFrame, jumps: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
     """Equal parts of the active regions, padded, with their bases. Each reports from `own_start` to `own_end`.
 
-    A window in which a jump starts reaches past its end, so that both breakpoints lie in one graph.
+    A window with the first breakpoint of a jump reaches past the second, so that both lie in one graph.
     """
     parts = derive(
         active_regions(active, pileup.genome, padding=settings.padding).where("start_pos < end_pos"),
@@ -139,15 +181,39 @@ def _windows(active: DataFrame, jumps: DataFrame, pileup: Pileup, settings: Asse
         own_end="start_pos + size * part div parts",
         start_pos=f"greatest(own_start - {settings.padding}, start_pos)",
         end_pos=f"least(own_end + {settings.padding}, end_pos)",
+        leap="0L",
     ).select(*_WINDOW, "own_end", *SPAN)
+    spans = derive(jumps, pos="jump_start + least(leap, 0)", jump_end="pos + abs(leap)").drop("jump_start", "leap")
     parts = (
-        overlap_join(parts, jumps, SPAN, ("jump_start - 1", "jump_start"), _CONTIG, how="left")
+        overlap_join(parts, lookup_table(spans), SPAN, POSITION, _CONTIG, how="left")
         .groupBy(*_WINDOW, "own_end", "start_pos")
         .agg(*named(end_pos=f"max(greatest(end_pos, jump_end + {settings.padding}))"))
     )
     return derive(pileup.genome.fetch(parts, name="window"), window="upper(window)")
 
 
+def _spliced_windows(jumps: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
+    """The two flanks of each jump as one window. From the `seam` on, its bases lie `skipped` further in the genome."""
+    flanks = derive(
+        pileup.genome.with_contig(jumps),
+        own_start="jump_start",
+        start_pos=f"greatest(jump_start - {settings.padding}, 0)",
+        seam=f"least(jump_start + {settings.padding}, contig_length) - start_pos",
+        skipped=f"greatest(jump_start + leap - {settings.padding}, 0) - start_pos - seam",
+        end_pos=f"jump_start + leap + {settings.padding}",
+    ).select(*_WINDOW, *SPAN, "seam", "skipped")
+    flanks = pileup.genome.fetch(flanks, ("start_pos", "start_pos + seam"), "left_flank")
+    flanks = pileup.genome.fetch(flanks, ("start_pos + seam + skipped", "end_pos"), "right_flank")
+    return derive(flanks, window="upper(left_flank || right_flank)").drop("left_flank", "right_flank")
+
+
+def _extents(windows: DataFrame) -> DataFrame:
+    """The stretches that windows are made of, each with the `origin` from which its offsets count."""
+    first = derive(windows, origin="start_pos", end_pos="coalesce(start_pos + seam, end_pos)", breakpoint="own_start")
+    second = derive(windows, origin="start_pos + skipped", start_pos="origin + seam", breakpoint="own_start + leap")
+    return union_all(first, second.where("leap != 0")).select(*_WINDOW, *SPAN, "origin", "breakpoint")
+
+
 def _supported_words(reads: DataFrame, windows: DataFrame, settings: Assembly) -> DataFrame:
     """The words that reads hold and their window does not.
 
@@ -187,17 +253,45 @@ def _hints(calls: DataFrame, extents: DataFrame) -> DataFrame:
     """The pileup's calls as detours. They supply changes inside repeats longer than a word, which no graph shows."""
     alleles = derive(calls, alt="explode(transform(array_remove(called, 0), n -> alt_alleles[n - 1]))")
     inside = overlap_join(alleles.where(f"NOT {is_symbolic('alt')}"), extents, POSITION, SPAN, _CONTIG, width=512)
-    placed = derive(inside, leaves="int(pos - 1 - start_pos)", rejoins="leaves + length(ref_allele)")
-    return placed.where("start_pos + rejoins <= end_pos").selectExpr(
+    placed = derive(inside, leaves="int(pos - 1 - origin)", rejoins="leaves + length(ref_allele)")
+    return placed.where("origin + rejoins <= end_pos").selectExpr(
         *_WINDOW, "leaves", "rejoins", "alt AS path", "1L AS support"
     )
 
 
+def _crosses_seam(event: str) -> str:
+    return f"(leap != 0 AND {event}.offset < seam AND seam < {event}.offset + length({event}.ref))"
+
+
+def _with_whole_duplications(changes: DataFrame) -> DataFrame:
+    """Make one event of all that happens at a backward junction: new bases there belong to the inserted copy."""
+    size = "element_at(events, -1).offset + length(element_at(events, -1).ref) - events[0].offset"
+    whole = f"""struct(
+        events[0].offset AS offset,
+        substr(window, events[0].offset + 1, {size}) AS ref,
+        substr(changed, events[0].offset + 1, {size} + length(changed) - length(window)) AS alt)"""
+    return derive(changes, events=f"if(leap < 0 AND exists(events, e -> {_crosses_seam('e')}), array({whole}), events)")
+
+
+def _unspliced(called: DataFrame, pileup: Pileup) -> DataFrame:
+    """Give the calls across a seam their full alleles, from `pos` and the offset where the genome `resumes`."""
+    between = ("least(pos - 1, resumes)", "greatest(pos, resumes)")
+    full = derive(
+        pileup.genome.fetch(called.where("resumes IS NOT NULL"), between),
+        ref_allele="if(resumes < pos, left(ref_allele, 1), upper(bases))",
+        alt_allele="if(resumes < pos, alt_allele || upper(bases), alt_allele)",
+    )
+    return union_all(called.where("resumes IS NULL"), full.drop("bases").where("ref_allele != alt_allele"))
+
+
 def _normalized(called: DataFrame, pileup: Pileup) -> DataFrame:
-    """Left-align the calls. Of those that turn out to be one variant, that with the most reads for it stays."""
-    call = "struct(ad[1] AS carrying, gt, ad, dp, gq, pl, haplotype_count)"
+    """Left-align the calls. Of those that turn out to be one variant, that with the most reads for it stays.
+
+    A call across a seam goes first, as it has weighed the reads of both breakpoints.
+    """
+    call = "struct(resumes IS NOT NULL AS is_spliced, ad[1] AS carrying, gt, ad, dp, gq, pl, haplotype_count)"
     best = left_align(called, pileup.genome).groupBy("sample_name", *VARIANT).agg(*named(call=f"max({call})"))
-    return best.select("sample_name", *VARIANT, "call.*").drop("carrying")
+    return best.select("sample_name", *VARIANT, "call.*").drop("is_spliced", "carrying")
 
 
 def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
@@ -241,15 +335,21 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
 def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
     """Genotype each event by how much better every read fits the haplotypes with it than those without.
 
-    A read that fits another change at the same place better is no read of REF.
+    A read that fits another change at the same place better is no read of REF. A long duplication keeps
+    both its old ends, so its junction has a third of the breakpoints' reads if homozygous, and else a fifth.
+    A spliced window reports only its junctions and the events that never come without one.
     """
-    is_own = "start_pos + e.offset BETWEEN own_start AND own_end - 1"
+    lacks_junction = f"NOT exists(h.events, other -> {_crosses_seam('other')})"
+    is_own = f"""if(leap = 0,
+        start_pos + e.offset BETWEEN own_start AND own_end - 1,
+        NOT exists(haplotypes, h -> array_contains(h.events, e) AND {lacks_junction}))"""
     overlaps = "e.offset < event.offset + length(event.ref) AND event.offset < e.offset + length(e.ref)"
-    call = ["pos", "ref_allele", "alt_allele"]
+    call = ["pos", "ref_allele", "alt_allele", "resumes"]
     events = derive(
         loci,
         event=f"explode(filter(array_distinct(flatten(haplotypes.events)), e -> {is_own}))",
-        pos="start_pos + event.offset + 1",
+        pos="start_pos + event.offset + 1 + if(event.offset >= seam, skipped, 0)",
+        resumes=only_if(_crosses_seam("event"), "start_pos + skipped + event.offset + length(event.ref)"),
         ref_allele="event.ref",
         alt_allele="event.alt",
         carriers="transform(haplotypes, h -> array_contains(h.events, event))",
@@ -263,9 +363,10 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
         shows_ref="array_max(filter(scores, (score, n) -> unchanged[n])) = best_without",
         lead=f"greatest(least({_PHRED_PER_POINT} * (best_with - best_without), {_MAX_READ_PHRED}), -{_MAX_READ_PHRED})",
     )
+    one_in = "sum(copies * 10 * log10(({0} - 1 + pow(10, lead / 10)) / {0}))".format
     totals = named(
         ad="cast(array(sum(if(lead < 0 AND shows_ref, copies, 0)), sum(if(lead > 0, copies, 0))) AS array<int>)",
-        support="array(0D, sum(copies * 10 * log10((1 + pow(10, lead / 10)) / 2)), sum(copies * lead))",
+        support=f"if(resumes < pos, array(0D, {one_in(5)}, {one_in(3)}), array(0D, {one_in(2)}, sum(copies * lead)))",
     )
     return derive(
         leads.groupBy(*_CONTIG, *call, "haplotype_count").agg(*totals).where("array_max(support) >= 0.5"),
