@@ -14,12 +14,15 @@ from varloom.llm import (
     bpe,
     exact_dedup,
     language_model,
+    lexical_search,
     line_dedup,
     packing,
     pii,
+    prefix_bpe,
     quality_classifier,
     quality_rules,
     simhash,
+    spelling,
     toxicity,
 )
 from varloom.storage import Folder
@@ -46,6 +49,34 @@ FROM texts
 WINDOW best AS (PARTITION BY bare ORDER BY code_points DESC, doc_id NULLS LAST)
 """
 
+# The rows of `search_benchmark_items`, for DuckDB.
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, row_number() OVER () AS row_no, text FROM benchmark
+    UNION ALL SELECT false, doc_id, row_number() OVER (), text FROM documents
+), terms AS (
+    SELECT is_item, id, row_no, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, row_no, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY row_no) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, row_no, term
+), totals AS (
+    SELECT count(DISTINCT row_no) AS documents, sum(tf) AS all_terms FROM postings
+), scores AS (
+    SELECT item.id AS item_id, item.row_no, doc_id, CAST(sum(
+        CAST(floor(1000 * ln((2 * documents + 2) / (2 * df + 1))) AS BIGINT)
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * documents // all_terms)))) AS BIGINT) AS score
+    FROM terms AS item JOIN postings USING (term), totals
+    WHERE is_item GROUP BY item.id, item.row_no, doc_id, postings.row_no
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY row_no ORDER BY score DESC, doc_id NULLS LAST) AS INT) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus. One that is too small for Spark to split is dealt over all cores, since its rows are costly."""
@@ -152,3 +183,22 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     both = bpe.decode_ids(bpe.encode_texts(read_documents(spark, data_dir), ranks), ranks)
     return both.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def tokenize_by_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text by the prefix tables and decode it again, with digests of the ids and of the decoded text."""
+    tokenizer = prefix_bpe.PrefixBpe(spark, tokenizer_file("byte_bpe_50k.json"))
+    both = tokenizer.decode(tokenizer.encode(read_documents(spark, data_dir)))
+    ids = "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256"
+    return both.selectExpr("doc_id", "n_tokens", ids, "sha2(decoded, 256) AS decoded_sha256")
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each repeated word of seven or more letters to a ten times commoner spelling that is one edit away."""
+    return spelling.group_variants(spelling.count_words(spelling.letter_runs(read_documents(spark, data_dir), 7)))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that best match each item of `benchmark.parquet`, as a check for contamination."""
+    index = lexical_search.build_index(read_documents(spark, data_dir))
+    return index.search(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
