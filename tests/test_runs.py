@@ -47,11 +47,14 @@ def as_record(record_id, site):
     return Row(site, record_id=record_id, filters=None, info=info, genotypes=genotypes)
 
 
+def with_mapped_reads(spark, job, project):
+    written = read_alignments(spark, str(only_version(job.folder / "batches/0/map") / "alignments"))
+    return Data(project.folder, alignments=rows_of(written))
+
+
 def test_frequencies_follow_exactly_from_the_written_alignments(spark, finished, project):
     job = finished("reads_to_frequencies")
-    mapped = Data(
-        project.folder, alignments=rows_of(read_alignments(spark, str(only_version(job.folder / "batches/0/map"))))
-    )
+    mapped = with_mapped_reads(spark, job, project)
     records = [as_record(n, site) for n, site in enumerate(naive_calling.alignments_to_cohort_variants(mapped))]
     assert job.rows
     assert_same_rows(job.table, naive_effects.variants_to_frequencies(Data(project.folder, cohort_variants=records)))
@@ -64,9 +67,7 @@ def test_the_other_switches_remove_duplicates_and_agree_on_clear_variants(spark,
         }
 
     job, clear = finished("reads_to_frequencies_soft"), variants(finished("reads_to_frequencies"), 5)
-    mapped = Data(
-        project.folder, alignments=rows_of(read_alignments(spark, str(only_version(job.folder / "batches/0/map"))))
-    )
+    mapped = with_mapped_reads(spark, job, project)
     kept = read_alignments(spark, str(only_version(job.folder / "batches/0/duplicates") / "alignments"))
     assert_same_rows(kept.drop("aux_tags"), naive_alignments.remove_duplicates(mapped))
     assert (only_version(job.folder / "models") / "SNP.json").exists()

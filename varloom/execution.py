@@ -16,6 +16,8 @@ from varloom.storage import shared_folder
 BROADCAST_LIMIT = ("spark.varloom.broadcastLimitBytes", str(48 * 1024 * 1024))
 ROWS_PER_SLICE = ("spark.varloom.rowsPerSlice", "1000000")
 
+_SAMPLED_PER_SLICE = 200
+_FEWEST_ROWS_PER_TASK = 500
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,6 +58,12 @@ def checkpoint_measuring(df: DataFrame, **aggregates: str) -> tuple[DataFrame, d
     return checkpoint(df.observe(figures, *named(**aggregates))), figures.get
 
 
+def save_measuring(df: DataFrame, path: str, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like `checkpoint_measuring`, into a new Parquet table."""
+    figures = Observation()
+    return save(df.observe(figures, *named(**aggregates)), path), figures.get
+
+
 def total_bytes(df: DataFrame) -> str:
     """Aggregate: about how much memory the rows take."""
     sizes = [f"{8 * len(df.columns)}L"]
@@ -73,10 +81,10 @@ def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
     Within the limit it is broadcast. Beyond it, joins shuffle both sides and adaptive execution
     splits the keys that are hot.
     """
-    return F.broadcast(df) if _can_broadcast(df.sparkSession, size) else df.hint("merge")
+    return F.broadcast(df) if can_broadcast(df.sparkSession, size) else df.hint("merge")
 
 
-def _can_broadcast(spark: SparkSession, size: int) -> bool:
+def can_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(*BROADCAST_LIMIT))
 
 
@@ -98,27 +106,55 @@ def join_groups(
     if size is None:
         groups, figures = checkpoint_measuring(groups, size=total_bytes(groups))
         size = figures["size"]
-    if _can_broadcast(rows.sparkSession, size):
+    if can_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(groups), keys, how)
     rows_per_slice = int(rows.sparkSession.conf.get(*ROWS_PER_SLICE))
     sliced = derive(groups, slices=f"ceil(group_size / {rows_per_slice})")
     large = lookup_table(sliced.where("slices > 1").select(*keys, "slices").distinct())
-    salted = derive(rows.join(large, keys, "left"), salt=f"pmod(xxhash64({row_key}), coalesce(slices, 1))")
-    repeated = derive(sliced, salt="explode(sequence(0, slices - 1))")
+    return _salted_join(rows.join(large, keys, "left"), sliced, keys, row_key, how)
+
+
+def join_skewed(
+    rows: DataFrame, table: DataFrame, keys: list[str], row_key: str, count: int, size: int | None = None
+) -> DataFrame:
+    """Join about `count` rows, any share of which may have one key, to a table that does not know their numbers.
+
+    The table is broadcast if its `size` in bytes is given and allows that. Otherwise a small sample of the
+    rows, drawn by `row_key`, finds the keys that need salting. The sample affects only how work is spread.
+    """
+    spark = rows.sparkSession
+    if size is not None and can_broadcast(spark, size):
+        return rows.join(F.broadcast(table), keys)
+    rows_per_slice = int(spark.conf.get(*ROWS_PER_SLICE))
+    if count <= rows_per_slice:
+        return rows.join(table.hint("merge"), keys)
+    one_in = rows_per_slice // _SAMPLED_PER_SLICE + 1
+    slices = named(slices=f"ceil(count(*) * {one_in} / {rows_per_slice})")
+    sampled = rows.where(f"pmod(hash({row_key}), {one_in}) = 0")
+    large = lookup_table(sampled.groupBy(*keys).agg(*slices).where("slices > 1"))
+    return _salted_join(rows.join(large, keys, "left"), table.join(large, keys, "left"), keys, row_key, "inner")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], row_key: str, how: str) -> DataFrame:
+    """Both sides bring their key's number of `slices`, or null for one."""
+    salted = derive(rows, salt=f"pmod(xxhash64({row_key}), coalesce(slices, 1))")
+    repeated = derive(table, salt="explode(sequence(0, coalesce(slices, 1) - 1))")
     return salted.drop("slices").join(repeated.drop("slices").hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def fan_out(df: DataFrame, *keys) -> DataFrame:
+def fan_out(df: DataFrame, *keys, rows: int | None = None) -> DataFrame:
     """Partition by `keys` ahead of a step that does much work per row.
 
     The partition count is explicit because adaptive execution sizes partitions by their bytes,
-    and would merge those that are about to grow a hundredfold.
+    and would merge those that are about to grow a hundredfold. Known to be few, `rows` get fewer.
     """
     spark = df.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    count = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    count = max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    if rows is not None:
+        count = min(count, rows // _FEWEST_ROWS_PER_TASK + 1)
     # Spark drops a repartition that repeats the keys of the aggregate below it, but not in another order.
-    return df.repartition(max(count, spark.sparkContext.defaultParallelism), *reversed(keys))
+    return df.repartition(count, *reversed(keys))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

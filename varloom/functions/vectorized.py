@@ -25,6 +25,13 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def reverse_complements(reads: pa.Array) -> pa.Array:
+    """The other strand of upper-case reads."""
+    letters, bounds = flat_bytes(reads)
+    buffers = bounds.astype(np.int32), letters.tobytes().translate(bytes.maketrans(b"ACGT", b"TGCA"))
+    return pc.ascii_reverse(pa.StringArray.from_buffers(len(reads), *map(pa.py_buffer, buffers)))
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For rows that have `counts` items each: every item's row, and its 0-based place in that row."""
     rows = np.repeat(np.arange(len(counts)), counts)

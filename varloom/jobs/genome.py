@@ -6,7 +6,7 @@ from varloom.execution import checkpoint, in_parallel, save
 from varloom.operators import transcripts
 from varloom.operators.genome import fetch_regions
 from varloom.operators.intervals import with_merged_span
-from varloom.operators.seeds import seed_index, seed_table
+from varloom.operators.seeds import family_report, seed_index, seed_table
 from varloom.plans.genome_files import write_genome_files
 from varloom.sources import gff
 from varloom.sources.bed import malformed_bed_lines, parse_bed, write_bed
@@ -116,7 +116,17 @@ def build_annotation_database(spark: SparkSession, data_dir: str, out_dir: str |
 def build_seed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the index that mapping looks words up in, so that it is built once per genome.
 
-    The result lists every position with its word, except for words too frequent to place a read.
+    Frequent words are stored as repeat families. The result lists every position with its word, except
+    for words with more than 500 places.
     """
-    index = save(seed_index(Tables(spark, data_dir).genome), f"{output_folder(spark, out_dir, 'seeds')}/index")
-    return seed_table(index)
+    folder = output_folder(spark, out_dir, "seeds")
+    return seed_table(seed_index(Tables(spark, data_dir).genome, path=f"{folder}/index"))
+
+
+def repeat_families(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show where the genome's repeat families lie, in which reads are hard to place and calls are least reliable.
+
+    There is a row per family and contig, with the consensus, the number of copies and how far they reach.
+    """
+    folder = output_folder(spark, out_dir, "families")
+    return family_report(seed_index(Tables(spark, data_dir).genome, path=f"{folder}/index"))

@@ -153,8 +153,9 @@ def _with_nearest_places(words: DataFrame, pileup: Pileup) -> DataFrame:
 
     Words and places are sorted into one list, so that a repeat's reads do not each meet all its copies.
     """
-    places = genome_words(pileup.genome, _LANDING).join(lookup_table(words.select("kmer").distinct()), "kmer")
-    places = checkpoint(places.selectExpr("kmer", "place.chrom", "place.pos - 1 AS unmoved", "place.pos - 1 AS found"))
+    places = genome_words(checkpoint(pileup.genome.pages()), _LANDING)
+    places = places.join(lookup_table(words.select("kmer").distinct()), "kmer")
+    places = checkpoint(places.selectExpr("kmer", "chrom", "pos - 1 AS unmoved", "pos - 1 AS found"))
     asked = ["kmer", "chrom", "unmoved"]
     copies = Window.partitionBy("kmer", "chrom")
     nearest = union_all(places, words.select(*asked).distinct()).withColumns(

@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.execution import broadcast_if_small, checkpoint_measuring, join_groups, total_bytes
+from varloom.execution import broadcast_if_small, checkpoint_measuring, fan_out, join_groups, total_bytes
 from varloom.functions import derive, named
-from varloom.functions.text import joined_in_order
+from varloom.functions.text import joined_in_order, matches
 from varloom.operators.intervals import SPAN, Span, overlap_join, overlap_size
 
 TILE_SPAN: Span = ("tile_start", "tile_end")
+PAGE = 2048
 
-_PAGE = 2048
 _OVERHANG_STEP = 512
 
 
@@ -37,6 +37,11 @@ class Genome:
         """`chrom`, `contig_length` and `first_tile`, by which contigs are ordered."""
         return self._measured_contigs[0]
 
+    @cached_property
+    def length(self) -> int:
+        """The bases of all contigs. A checkpoint's figures may count a retried task twice, so they are added here."""
+        return self.contigs.selectExpr("coalesce(sum(contig_length), 0)").first()[0]
+
     def with_contig(self, df: DataFrame) -> DataFrame:
         """Add `first_tile` and `contig_length`; both are null on a contig that the genome lacks."""
         contigs, figures = self._measured_contigs
@@ -71,14 +76,38 @@ class Genome:
         """
         start, end = (f"({edge})" for edge in span)
         overhang = f"{_OVERHANG_STEP} * (({end} - {start}) div {_OVERHANG_STEP} + 1)"
-        paged = derive(rows, page_start=f"{_PAGE} * (greatest({start}, 0) div {_PAGE})", page_overhang=overhang)
+        paged = derive(rows, page_start=page_start(span), page_overhang=overhang)
         page = ["chrom", "page_start", "page_overhang"]
         used = paged.groupBy(*page).agg(*named(group_size="count(*)"))
-        pages = self.fetch(used, ("page_start", f"page_start + {_PAGE} + page_overhang"), "page_bases")
+        pages = self.fetch(used, ("page_start", f"page_start + {PAGE} + page_overhang"), "page_bases")
         joined = join_groups(paged, derive(pages, page_bases="binary(upper(page_bases))"), page, row_key)
-        inside = f"substr(page_bases, greatest({start}, 0) - page_start + 1, {end} - greatest({start}, 0))"
-        padded = f"concat(repeat('N', int(least({end}, 0) - least({start}, 0))), string({inside}))"
-        return joined.select(*rows.columns, *named(**{name: padded}))
+        return joined.select(*rows.columns, *named(**{name: window_of("page_bases", "page_start", span)}))
+
+    def pages(self) -> DataFrame:
+        """The upper-case `page_bases` of two pages from each `page_start` on. Those of only ACGT are `is_clean`."""
+        tiles = derive(self.tiles.where("bases != ''"), bases="binary(upper(bases))")
+        numbers = f"sequence(greatest(start_pos div {PAGE} - 1, 0), (start_pos + length(bases) - 1) div {PAGE})"
+        pieces = derive(
+            tiles,
+            page_start=f"explode(transform({numbers}, number -> number * {PAGE}))",
+            first="greatest(start_pos, page_start)",
+            piece=f"string(substr(bases, first - start_pos + 1, page_start + {2 * PAGE} - first))",
+        ).select("chrom", "page_start", "first", "piece")
+        pages = fan_out(pieces, "chrom", "page_start").groupBy("chrom", "page_start")
+        pages = pages.agg(*named(bases=joined_in_order("first", "piece")))
+        return derive(pages, page_bases="binary(bases)", is_clean=matches("bases", "[ACGT]*")).drop("bases")
+
+
+def page_start(span: Span) -> str:
+    """SQL for the start of the page on which a span begins."""
+    return f"{PAGE} * (greatest({span[0]}, 0) div {PAGE})"
+
+
+def window_of(bases: str, origin: str, span: Span) -> str:
+    """SQL for the text under a span, of `bases` that start at the offset `origin`. Negative offsets give N."""
+    start, end = (f"({edge})" for edge in span)
+    inside = f"substr({bases}, greatest({start}, 0) - {origin} + 1, {end} - greatest({start}, 0))"
+    return f"concat(repeat('N', int(least({end}, 0) - least({start}, 0))), string({inside}))"
 
 
 def contig_order() -> list[Column]:

@@ -1,91 +1,171 @@
-"""The mapping index: every word of the genome with the places where it occurs."""
-
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from varloom.execution import checkpoint, fan_out, lookup_table, union_all
+"""The mapping index, in two levels: rare words lead to their places, and frequent words to a repeat family.
+
+A frequent word's home is its first place, and the words that are at home in one short stretch form a
+family. Every place of any of them is a copy. The family has one row with its consensus, and each copy
+one with its differences from that, so no row grows with the number of copies.
+"""
+
+from dataclasses import asdict, dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from varloom.execution import (
+    checkpoint_measuring,
+    fan_out,
+    in_parallel,
+    join_groups,
+    join_skewed,
+    save_measuring,
+    total_bytes,
+    union_all,
+)
 from varloom.functions import derive, named
+from varloom.functions.differences import LANE, LANE_OVERLAP, describe_family
 from varloom.functions.text import matches
-from varloom.operators.genome import Genome
+from varloom.operators.genome import PAGE, Genome, page_start, window_of
+from varloom.operators.intervals import Span
+from varloom.storage import Folder, output_folder
+
+FAMILY = ["family", "part"]
 
 _WORD = ["word", "kmer"]
-_CONTEXT = 40
+_TABLES = {
+    "pages": "chrom string, page_start bigint, page_bases binary, is_clean boolean",
+    "words": "word bigint, kmer string, chrom string, pos bigint, occurrences bigint",
+    "homes": "word bigint, family bigint, offset bigint, parts bigint, group_size bigint",
+    "families": """family bigint, part bigint, copies int, consensus string, shares binary,
+        chrom string, origin bigint, high array<bigint>, low array<bigint>, keys array<int>""",
+}
 
 
 @dataclass(frozen=True)
 class Seeding:
-    """The length of a word, and how often it may occur and still have all its places listed."""
-
-    word_length: int = 19
-    max_occurrences: int = 500
-
+    """The length of a word, how often a rare one may occur, and the extent of families.
 
-def seed_index(genome: Genome, seeding: Seeding = Seeding()) -> DataFrame:
-    """One row per plus-strand `kmer` of A, C, G and T, with its hash `word`, its `occurrences` and its `places`.
-
-    Frequent words are found by counting and set aside before any places are gathered. Each keeps one
-    place for every distinct context, the bases around it, with the number of `copies` that it stands for.
+    A family's consensus covers any read of up to `read_length` bases that has one of its words. Longer
+    reads are mapped too, but must be aligned to more copies. A family is dealt into parts, each with a
+    consensus of its own, if its words have more than `copies_per_part` places.
     """
-    words = genome_words(genome, seeding.word_length)
-    counts = words.groupBy(*_WORD).agg(*named(occurrences="count(*)"))
-    frequent = lookup_table(counts.where(f"occurrences > {seeding.max_occurrences}"))
-    own_place = F.expr("struct(place.chrom, place.pos, 1L AS copies)")
-    listed = (
-        fan_out(words.join(frequent, _WORD, "left_anti"), "word")
-        .withColumn("places", F.collect_list(own_place).over(Window.partitionBy(*_WORD)))
-        .where(own_place == F.expr("places[0]"))
-        .select(*_WORD, *named(occurrences="bigint(size(places))"), "places")
-    )
-    by_context = (
-        words.join(frequent, _WORD)
-        .groupBy(*_WORD, "occurrences", "context")
-        .agg(*named(copies="count(*)", place="min(place)"))
-        .groupBy(*_WORD, "occurrences")
-        .agg(*named(places="collect_list(struct(place.chrom, place.pos, copies))"))
-    )
-    return union_all(listed, by_context)
-
-
-def seed_table(index: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
-    """The index as one row per position, without the frequent words."""
-    listed = index.where(f"occurrences <= {seeding.max_occurrences}")
-    return listed.selectExpr("inline(places)", "kmer", "cast(occurrences AS int) AS occurrences").drop("copies")
-
-
-def places_by_flanks(wanted: DataFrame, genome: Genome, seeding: Seeding = Seeding()) -> DataFrame:
-    """The `places` of each distinct `word` and `flank`: copies are merged only if that many bases a side are equal."""
-    copies = genome_words(genome, seeding.word_length).join(lookup_table(wanted), "word")
-    copies = checkpoint(copies.select("word", "flank", "place.*"))
-    span = ("pos - 1 - flank", f"pos - 1 + {seeding.word_length} + flank")
-    return (
-        genome.fetch_windows(copies, span, "pos")
-        .groupBy("word", "flank", *named(context="xxhash64(window)"))
-        .agg(*named(copies="count(*)", place="min(struct(chrom, pos))"))
-        .groupBy("word", "flank")
-        .agg(*named(places="collect_list(struct(place.chrom, place.pos, copies))"))
-    )
 
-
-def genome_words(genome: Genome, length: int) -> DataFrame:
-    """One row per `place` of each plus-strand `kmer`, with its hash `word` and the hash of its `context`."""
-    padded = genome.tiles.select(
-        "chrom",
-        *named(
-            own_size="length(bases)",
-            before=f"int(least(start_pos, {_CONTEXT}))",
-            end_pos=f"start_pos + length(bases) + {length - 1 + _CONTEXT}",
-            start_pos=f"greatest(start_pos - {_CONTEXT}, 0)",
-        ),
-    )
-    windows = genome.fetch(fan_out(padded, "chrom", "start_pos")).where(f"length(bases) >= before + {length}")
+    word_length: int = 19
+    rare_occurrences: int = 16
+    read_length: int = 160
+    copies_per_part: int = 32_768
+
+    @property
+    def flank(self) -> int:
+        return self.read_length - self.word_length
+
+    @property
+    def lanes(self) -> int:
+        return (self.flank + self.read_length) // LANE + 2
+
+    @property
+    def span(self) -> int:
+        """The length of a consensus."""
+        return self.lanes * LANE + LANE_OVERLAP
+
+
+class SeedIndex:
+    """A written index: the genome's `pages`, its `words`, the `homes` of the frequent ones, and their `families`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        notes = Folder(spark, path).read_json("index.json")
+        self.seeding, self.sizes = Seeding(**notes["seeding"]), notes["sizes"]
+        self.pages, self.words, self.homes, self.families = (
+            spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in _TABLES.items()
+        )
+
+    def look_up(self, seeds: DataFrame, row_key: str, count: int) -> DataFrame:
+        """Join about `count` seeds by `word`: a rare one to each `chrom` and `pos`, another to a `family` and `pos`."""
+        rare = self.words.where(f"occurrences <= {self.seeding.rare_occurrences}").select("word", "chrom", "pos")
+        places = union_all(rare, self.homes.selectExpr("word", "family", "offset + 1 AS pos"))
+        return join_skewed(seeds, places, ["word"], row_key, count)
+
+    def fetch_windows(self, rows: DataFrame, span: Span, row_key: str, count: int) -> DataFrame:
+        """Add the `window` under about `count` spans of at most a page. Those past their contig's end may be lost."""
+        return _with_windows(rows, self.pages, self.sizes["pages"], span, row_key, count)
+
+
+def _with_windows(rows: DataFrame, pages: DataFrame, size: int, span: Span, row_key: str, count: int) -> DataFrame:
+    paged = derive(rows, page_start=page_start(span))
+    joined = join_skewed(paged, pages.drop("is_clean"), ["chrom", "page_start"], row_key, count, size)
+    return joined.selectExpr(*rows.columns, f"{window_of('page_bases', 'page_start', span)} AS window")
+
+
+def seed_index(genome: Genome, seeding: Seeding = Seeding(), path: str | None = None) -> SeedIndex:
+    """Write the index of the genome's plus strand under `path`, or else in the shared folder."""
+    spark = genome.tiles.sparkSession
+    path, sizes = output_folder(spark, path, "index"), {}
+
+    def write(name: str, rows: DataFrame, size: str | None = None) -> DataFrame:
+        written, measured = save_measuring(rows, f"{path}/{name}", size=size or total_bytes(rows))
+        sizes[name] = measured["size"]
+        return written
+
+    pages = write("pages", genome.pages())
+    words = genome_words(pages, seeding.word_length)
+    repeated = words.groupBy(*_WORD).agg(*named(group_size="count(*)")).where("group_size > 1")
+    repeated, figures = checkpoint_measuring(repeated, size=total_bytes(repeated))
+
+    def write_words() -> None:
+        counted = join_groups(words, repeated, _WORD, "pos", figures["size"], "left")
+        derive(counted, occurrences="coalesce(group_size, 1)").drop("group_size").write.parquet(f"{path}/words")
+
+    def describe(copies: pa.Table) -> pa.Table:
+        return describe_family(copies, seeding.span)
+
+    def write_families() -> None:
+        frequent = repeated.where(f"group_size > {seeding.rare_occurrences}")
+        homes = write("homes", _homes(join_groups(words, frequent, _WORD, "pos", figures["size"]), seeding))
+        places = join_groups(words, homes, ["word"], "pos", sizes["homes"])
+        copies = derive(places, origin="pos - 1 - offset", part="pmod(xxhash64(chrom, origin), parts)")
+        copies, span = copies.select(*FAMILY, "chrom", "origin").distinct(), ("origin", f"origin + {seeding.span}")
+        # A page has no more copies than words, so none is hot.
+        windows = _with_windows(copies, pages, sizes["pages"], span, "origin", count=0)
+        families = fan_out(windows, *FAMILY).groupBy(*FAMILY).applyInArrow(describe, _TABLES["families"])
+        # A copy is joined once for each of its keys.
+        joined_copy = f"size(keys) * (octet_length(chrom) + {16 * seeding.lanes + 48})"
+        write("families", families, f"coalesce(sum(coalesce({joined_copy}, {5 * seeding.span})), 0)")
+
+    in_parallel(spark, write_families, write_words)
+    Folder(spark, path).write_json("index.json", {"seeding": asdict(seeding), "sizes": sizes})
+    return SeedIndex(spark, path)
+
+
+def _homes(frequent: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each frequent word's `family`, the `parts` of that family, and the word's `offset` in its consensus."""
+    stretch = seeding.span - seeding.flank - seeding.read_length + 1
+    return derive(
+        frequent.groupBy("word").agg(*named(home="min(struct(chrom, pos))", group_size="count(*)")),
+        parts=f"shiftleft(1L, int(ceil(log2(ceil(group_size / {seeding.copies_per_part})))))",
+        family=f"xxhash64(home.chrom, (home.pos - 1) div {stretch}, parts)",
+        offset=f"(home.pos - 1) % {stretch} + {seeding.flank}",
+    ).drop("home")
+
+
+def seed_table(index: SeedIndex, max_occurrences: int = 500) -> DataFrame:
+    """One row per position with its `kmer`, unless that has more than so many `occurrences`."""
+    listed = index.words.where(f"occurrences <= {max_occurrences}")
+    return listed.selectExpr("chrom", "pos", "kmer", "cast(occurrences AS int) AS occurrences")
+
+
+def family_report(index: SeedIndex) -> DataFrame:
+    """For each family, or part of one, and each contig: the `contig_copies` among all its `copies`, and their span."""
+    wholes = index.families.where("consensus IS NOT NULL").select(*FAMILY, "copies", "consensus")
+    extent = {"start_pos": "greatest(min(origin), 0)", "last_start_pos": "greatest(max(origin), 0)"}
+    by_contig = index.families.where("consensus IS NULL").groupBy(*FAMILY, "chrom")
+    return by_contig.agg(*named(contig_copies="count(*)", **extent)).join(wholes.hint("merge"), FAMILY)
+
+
+def genome_words(pages: DataFrame, length: int) -> DataFrame:
+    """From the stored rows of `Genome.pages`: each `kmer` of A, C, G and T with its hash `word`, `chrom` and `pos`."""
     words = derive(
-        checkpoint(derive(windows, is_clean=matches("bases", "[ACGTacgt]*"), bases="binary(upper(bases))")),
-        at=f"explode(sequence(before + 1, least(before + own_size, length(bases) - {length - 1})))",
-        kmer=f"string(substr(bases, at, {length}))",
-        word="xxhash64(binary(kmer))",
-        place="struct(chrom, start_pos + at AS pos)",
-        context=f"xxhash64(substr(bases, greatest(at - {_CONTEXT}, 1), {length + 2 * _CONTEXT}))",
+        pages.where(f"length(page_bases) >= {length}"),
+        at=f"explode(sequence(1, least({PAGE}, length(page_bases) - {length - 1})))",
+        kmer=f"string(substr(page_bases, at, {length}))",
+        word="xxhash64(kmer)",
+        pos="page_start + at",
     )
-    return words.where(f"is_clean OR {matches('kmer', '[ACGT]*')}").select(*_WORD, "place", "context")
+    return words.where(f"is_clean OR {matches('kmer', '[ACGT]*')}").select(*_WORD, "chrom", "pos")
