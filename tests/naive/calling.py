@@ -366,3 +366,28 @@ def alignments_to_cohort_variants(data):
 def call_haploid_and_pooled(data):
     marked = list(mark_duplicates(data))
     return [site for ploidy in (1, 4) for site in call_cohort(Data(data.folder, alignments=marked, ploidy=ploidy))]
+
+
+call_genotypes_from_pages = call_genotypes
+joint_genotype_sites = joint_genotype
+
+
+def all_sites_confidence(data):
+    samples, unseen = {row.sample_name for row in data.alignments}, genotype("N", [], data.ploidy)
+    for chrom, contig in data.upper.items():
+        for pos in data.core[chrom].intersection(range(len(contig) + 1)):
+            calls = [genotyped(data).get((sample, chrom, pos), unseen) for sample in samples]
+            refs = [call for call in calls if not any(call["called"])]
+            sure, uncovered = sum(call["gq"] >= 20 for call in refs), sum(not call["dp"] for call in calls)
+            yield Row(
+                chrom=chrom,
+                pos=pos,
+                ref_base=contig[pos - 1],
+                dp=sum(call["dp"] for call in calls),
+                ref_depth=sum(call["ad"][0] for call in calls),
+                ref_gq_sum=sum(call["gq"] for call in refs),
+                variant_samples=len(calls) - len(refs),
+                ref_samples=sure,
+                unsure_samples=len(refs) - sure - uncovered,
+                uncovered_samples=uncovered,
+            )

@@ -165,3 +165,42 @@ def variants_to_frequencies(data):
         for g in row.genotypes:
             if g.ad and None not in g.ad and share_of_reads(*g.ad):
                 yield Row(row | g, ref_depth=g.ad[0], alt_depth=g.ad[1], alt_allele_freq=share_of_reads(*g.ad))
+
+
+def protein_with(data, transcript, variants):
+    spans = []
+    for span in transcript.cds:
+        bases = list(data.upper[transcript.chrom][span["start_pos"] : span["end_pos"]])
+        for variant in reversed(variants):
+            at = variant.pos - 1 - span["start_pos"]
+            if 0 <= at and variant.pos - 1 + len(variant.ref_allele) <= span["end_pos"]:
+                bases[at : at + len(variant.ref_allele)] = variant.alt_allele
+        spans += bases
+    spliced = "".join(spans)
+    return translate(spliced.translate(COMPLEMENT)[::-1] if transcript.strand == "-" else spliced).split("*")[0]
+
+
+def cohort_protein_forms(data):
+    depths = {(r.record_id, g["sample_name"]): g["ad"] or [] for r in data.cohort_variants for g in r.genotypes}
+    ordered = sorted(passing(data), key=lambda row: (row.pos, row.record_id, row.alt_index))
+    by_contig = grouped(ordered, "chrom")
+    for transcript in (row for row in build_transcripts(data) if row.cds_bases is not None):
+        own = [
+            row
+            for row in by_contig[transcript.chrom]
+            if any(span["start_pos"] < row.pos <= span["end_pos"] - len(row.ref_allele) + 1 for span in transcript.cds)
+            and data.upper[row.chrom].startswith(row.ref_allele, row.pos - 1)
+        ]
+        forms = defaultdict(list)
+        for sample in sorted(g["sample_name"] for g in data.cohort_variants[0].genotypes):
+            if all(any(depths[row.record_id, sample]) for row in own):
+                taken = []
+                for row in own:
+                    (ad,) = (g.ad for g in row.genotypes if g.sample_name == sample)
+                    is_free = not taken or row.pos >= taken[-1].pos + len(taken[-1].ref_allele)
+                    if is_free and None not in ad and (share_of_reads(*ad) or 0) > 0.5:
+                        taken.append(row)
+                forms[protein_with(data, transcript, taken)].append(sample)
+        for protein, samples in forms.items():
+            share, unchanged = len(samples) / sum(map(len, forms.values())), protein_with(data, transcript, [])
+            yield Row(transcript, protein=protein, samples=samples, share=share, is_reference=protein == unchanged)

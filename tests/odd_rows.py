@@ -394,3 +394,6 @@ class OddRows:
             {"file_path": path, "size_bytes": 2**33, "modified_at": START, "file_text": text}
             for path, text in files.items()
         ]
+
+    def clipped_alignments(self):
+        return self.alignments()

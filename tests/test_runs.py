@@ -7,6 +7,7 @@ import re
 import shutil
 from collections import Counter
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -18,11 +19,17 @@ from tests.naive.common import Data, Row, grouped, mean, reverse_complement
 from tests.naive.reads import trim_reads_tail
 from tests.naive.variants import as_text
 from tests.odd_rows import random_bases
-from tests.support import assert_same_rows, fields_of, only_version, rows_of
+from tests.support import assert_same_rows, fields_of, only_version, rows_of, subfolders
 from varloom.cli import main
 from varloom.jobs.catalog import JOBS
+from varloom.operators.calling import CALL_COLUMNS
+from varloom.operators.gvcf import sample_gvcfs
+from varloom.operators.pileup import Pileup
+from varloom.operators.samples import samples_of
 from varloom.plans.settings import RunSettings, with_changes
-from varloom.plans.stages import StagedRun
+from varloom.plans.stages import Output, StagedRun
+from varloom.sources.confidence_table import read_confidence
+from varloom.sources.project import Tables
 from varloom.sources.sam import read_alignments
 
 # A made-up contig with a gene that starts at 301, and two variants of it.
@@ -116,6 +123,32 @@ def test_a_cohort_update_can_be_repeated_on_its_folder(spark, finished, project)
     assert_same_rows(JOBS["update_cohort_calls"](spark, project.folder, str(job.folder)), job.rows)
 
 
+def test_a_cohort_update_notices_another_date(spark, finished, project, tmp_path):
+    folder = shutil.copytree(finished("update_cohort_calls").folder, tmp_path / "update")
+    rows = rows_of(JOBS["update_cohort_calls"](spark, project.folder, str(folder), datetime(1990, 1, 1, tzinfo=UTC)))
+    assert {row.change_kind for row in rows} == {"added"}
+
+
+def test_per_base_gvcfs_have_every_position_and_import_to_the_same_sites(spark, finished, project, tmp_path):
+    job = finished("all_sites_confidence")
+    for folder in subfolders(job.folder / "g.vcf").values():
+        records = fields_of(folder)[1:]
+        assert len(records) == len(job.table) and all({"AD", "DP", "GQ", "PL"} < set(f[8].split(":")) for f in records)
+    chrom, pos = job.rows[0].chrom, job.rows[0].pos
+    assert_same_rows(read_confidence(spark, str(job.folder / "positions"), (chrom, pos - 1, pos)), job.rows[:1])
+    settings = RunSettings(confidence="BP_RESOLUTION")
+    sites = rows_of(JOBS["alignments_to_cohort_variants"](spark, project.folder, str(tmp_path), settings))
+    clear = {(row.chrom, row.pos) for row in finished("alignments_to_cohort_variants").rows if row.qual > 60}
+    assert clear and clear <= {(row.chrom, row.pos) for row in sites}
+
+
+def test_a_gvcf_without_confidence_has_only_the_calls(spark, project):
+    tables = Tables(spark, project.folder)
+    pileup = Pileup(tables.read("alignments"), tables.genome, tables.core)
+    records = sample_gvcfs(pileup, samples_of(pileup.alignments), ploidy=1, confidence="NONE")
+    assert_same_rows(records.select(*CALL_COLUMNS), naive_calling.call_genotypes(Data(project.folder, ploidy=1)))
+
+
 def test_a_run_can_join_sites_and_name_them_by_a_pattern(spark, data_root, tmp_path):
     changes = {"normalization": {"join_sites": True, "id_pattern": "{pos}_{alt}", "site_filter": "{AC} > 1"}}
     settings = with_changes(RunSettings(), changes)
@@ -190,7 +223,7 @@ def test_settings_are_validated():
     )
     assert changed.trimming == changed.window_trimming and changed.mapping.seeding.word_length == 21
     assert replace(changed.mapping, seeding=RunSettings().mapping.seeding) == RunSettings().mapping
-    for changes in {"duplicates": "keep"}, {"joint": {"min_qualty": 10}}:
+    for changes in {"duplicates": "keep"}, {"confidence": "all"}, {"joint": {"min_qualty": 10}}:
         with pytest.raises(ValueError):
             with_changes(RunSettings(), changes)
 
@@ -221,6 +254,15 @@ def test_a_restart_redoes_a_partial_stage_and_those_after_it(spark, tmp_path):
     assert three_stages(spark, tmp_path, setting=2) == ["first", "second", "third"]
 
 
+def test_a_stage_can_build_on_its_intact_output_from_fewer_inputs(spark, tmp_path):
+    run, (a, b, c) = StagedRun(spark, str(tmp_path)), (Output(stamp, "") for stamp in "abc")
+    first = run.stage("merged", touch, [a])
+    assert run.made_from_fewer("merged", [a, b]) == (first.path, [b])
+    assert run.made_from_fewer("merged", [b, c]) == (None, [b, c])
+    (Path(first.path) / "data").write_text("")
+    assert run.made_from_fewer("merged", [a, b]) == (None, [a, b])
+
+
 def test_a_failed_export_fails_the_run(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), StagedRun(spark, str(tmp_path)) as run:
         run.export("broken", lambda path: 1 / 0, [])

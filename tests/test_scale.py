@@ -1,21 +1,23 @@
 """The paths that only large or skewed data takes, forced on small data; and inputs with no rows at all."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.naive import alignments, calling, effects, genome, mapping_quality, studies
-from tests.support import assert_same_rows, frame, genome_of
+from tests.support import assert_same_rows, frame, genome_of, without_broadcasts
 from varloom import execution
 from varloom.jobs.catalog import JOBS
 from varloom.operators.alignments import fix_mates
 from varloom.operators.calling import CALL_COLUMNS, call_genotypes, genotype_positions, into_reference_runs
 from varloom.operators.gvcf import GQ_BANDS, sample_gvcfs
 from varloom.operators.phasing import phase_variants
-from varloom.operators.pileup import Pileup
+from varloom.operators.pileup import PagedPileup, Pileup
 from varloom.operators.samples import for_every_sample, samples_of
 from varloom.schemas import TABLES
+from varloom.sources.paged_alignments import read_paged, write_paged
 from varloom.sources.project import Tables
 
 
@@ -108,6 +110,19 @@ def test_the_pileup_shuffles_its_reads_once_and_scans_only_what_it_needs(spark,
     assert plan.count("Exchange hashpartitioning") == 1 and "aux_tags" not in plan and "read_name" not in plan
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_paged_alignments_are_called_without_an_exchange_of_reads(spark, project, tmp_path, capsys, broadcasts):
+    write_paged(Tables(spark, project.folder).read("alignments"), str(tmp_path), buckets=5, slice_rows=40)
+    tables = Tables(spark.newSession() if broadcasts else without_broadcasts(spark), project.folder)
+    pages = read_paged(tables.spark, str(tmp_path))
+    assert pages.where("slice > 0").count()
+    calls = call_genotypes(PagedPileup(pages, tables.genome, tables.core)).select(*CALL_COLUMNS)
+    calls.explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput.*", plan := capsys.readouterr().out)
+    assert "Bucketed: true" in plan and exchanged and not [columns for columns in exchanged if "quals" in columns]
+    assert_same_rows(calls, calling.call_genotypes(project))
+
+
 def test_mates_that_lie_together_with_their_scores_are_not_shuffled_again(spark, project, capsys):
     rows = Tables(spark, project.folder).read("alignments").selectExpr("*", "length(quals) AS score")
     fixed = fix_mates(rows.repartition("read_name"), score="score")

@@ -23,14 +23,14 @@ def total_of(operations: str, cigar: str = "cigar") -> str:
 
 END_POS = f"(pos - 1 + CASE WHEN {_IS_PLAIN} THEN {_PLAIN_SIZE} ELSE {total_of('MDN=X')} END)"
 
-_LEADING_CLIPS = total_of("SH", "regexp_extract(cigar, '^([0-9]+[SH])*', 0)")
-_TRAILING_CLIPS = total_of("SH", "regexp_extract(cigar, '([0-9]+[SH])*$', 0)")
+LEADING_CLIPS = total_of("SH", "regexp_extract(cigar, '^([0-9]+[SH])*', 0)")
+TRAILING_CLIPS = total_of("SH", "regexp_extract(cigar, '([0-9]+[SH])*$', 0)")
 
 # Where the first sequenced base would lie if nothing had been clipped.
 UNCLIPPED_FIVE_PRIME = f"""CASE
     WHEN {_IS_PLAIN} THEN if({IS_REVERSE}, pos - 1 + {_PLAIN_SIZE}, pos)
-    WHEN {IS_REVERSE} THEN {END_POS} + {_TRAILING_CLIPS}
-    ELSE pos - {_LEADING_CLIPS} END"""
+    WHEN {IS_REVERSE} THEN {END_POS} + {TRAILING_CLIPS}
+    ELSE pos - {LEADING_CLIPS} END"""
 
 OPERATIONS = "regexp_extract_all(cigar, '[0-9]+[^0-9]', 0)"
 

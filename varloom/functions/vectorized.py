@@ -140,6 +140,25 @@ def count_by_cycle(reads: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch
     )
 
 
+def heavy_words(reads: pa.RecordBatch, keys: Sequence[str], length: int, share: float) -> pa.RecordBatch:
+    """For upper-case reads sorted by `keys`: each `word` with the `excess` of its count over a share of its reads."""
+    (letters, bounds), is_first = flat_bytes(reads["bases"]), starts_group(reads, keys)
+    (owners, offsets), groups = expand(np.diff(bounds)), np.cumsum(is_first) - 1
+    words, is_word = groups[owners], offsets + length <= np.diff(bounds)[owners]
+    padded = np.pad(letters, (0, length))
+    for step in range(length):
+        # The second and third bits of their codes number A, C, T and G.
+        words = words << 2 | padded[step : step + len(letters)] >> 1 & 3
+        is_word &= IS_ACGT[padded[step : step + len(letters)]]
+    words, counts = np.unique(words[is_word], return_counts=True)
+    excess = counts - (share * np.bincount(groups)).astype(np.int64)[words >> 2 * length]
+    words, excess = words[excess > 0], excess[excess > 0]
+    spelled = np.frombuffer(b"ACTG", dtype=np.uint8)[words[:, None] >> 2 * np.arange(length)[::-1] & 3]
+    columns = {key: reads[key].take(np.flatnonzero(is_first)[words >> 2 * length]) for key in keys}
+    spelled = pa.array(spelled.view(f"S{length}").ravel(), pa.binary()).cast(pa.string())
+    return pa.record_batch(columns | {"word": spelled, "excess": excess})
+
+
 def fragment_length(first: Column | str, second: Column | str, min_overlap: int, max_mismatches: int) -> Column:
     """The longest n for which two upper-case mates' first n bases are each other's reverse complement.
 

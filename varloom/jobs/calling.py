@@ -5,13 +5,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.execution import checkpoint, in_parallel
+from varloom.execution import checkpoint, in_parallel, save
 from varloom.operators import assembly, calling, joint, phasing, site_statistics
+from varloom.operators.breakpoints import Breakpoints
 from varloom.operators.genome import Genome
-from varloom.operators.gvcf import sample_gvcfs
-from varloom.operators.pileup import Pileup
+from varloom.operators.gvcf import sample_gvcfs, site_confidence
+from varloom.operators.joint import JointGenotyping
+from varloom.operators.pileup import PagedPileup, Pileup
 from varloom.operators.samples import samples_of
 from varloom.sources.cohort_store import Cohort, CohortStore
+from varloom.sources.confidence_table import read_confidence, write_confidence
+from varloom.sources.paged_alignments import read_paged, write_paged
 from varloom.sources.project import Tables
 from varloom.sources.vcf_writer import write_gvcfs, write_vcf
 from varloom.storage import Versions, output_folder
@@ -53,6 +57,31 @@ def call_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calling.call_genotypes(_pileup(spark, data_dir)).select(*calling.CALL_COLUMNS)
 
 
+def call_genotypes_from_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pages_path: str | None = None
+) -> DataFrame:
+    """Lay the alignments out by sample and page, so that calling them again and again shuffles no reads.
+
+    The layout is written to `pages` in the output folder, unless `pages_path` names an earlier one.
+    The result is that of `call_genotypes`.
+    """
+    tables = Tables(spark, data_dir)
+    if not pages_path:
+        pages_path = f"{output_folder(spark, out_dir, 'paged')}/pages"
+        write_paged(tables.read("alignments"), pages_path)
+    pileup = PagedPileup(read_paged(spark, pages_path), tables.genome, tables.core)
+    return calling.call_genotypes(pileup).select(*calling.CALL_COLUMNS)
+
+
+def find_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the junctions that clipped and split reads show in each sample, with the evidence for and against each.
+
+    A confirmed one is a long deletion if its `leap` is positive, and else a tandem duplication.
+    """
+    tables = Tables(spark, data_dir)
+    return Breakpoints(Pileup(tables.read("clipped_alignments"), tables.genome, tables.core)).junctions()
+
+
 def active_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline the stretches around each sample's calls, within which phasing and reassembly work.
 
@@ -111,6 +140,23 @@ def call_sample_gvcfs(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def all_sites_confidence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell at every core position how many samples are surely reference, variant, unsure or without reads.
+
+    This separates absent variants from absent data. Each sample's gVCF is written with a record for
+    every position, and the result as the table `positions`, which can be read by region.
+    """
+    pileup, folder = _pileup(spark, data_dir), output_folder(spark, out_dir, "all-sites")
+    samples = checkpoint(samples_of(pileup.alignments))
+    records = save(sample_gvcfs(pileup, samples, confidence="BP_RESOLUTION"), f"{folder}/records")
+    in_parallel(
+        spark,
+        lambda: write_gvcfs(records, samples, pileup.genome, f"{folder}/g.vcf"),
+        lambda: write_confidence(site_confidence(records), f"{folder}/positions"),
+    )
+    return read_confidence(spark, f"{folder}/positions")
+
+
 def import_cohort_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Line up all samples' gVCF records at the sites where any of them has a variant, and store that.
 
@@ -134,18 +180,32 @@ def joint_genotype(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return sites.withColumn("calls", F.expr(joint.CALLED_SAMPLES)).drop("genotypes")
 
 
+def joint_genotype_sites(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: JointGenotyping = JointGenotyping()
+) -> DataFrame:
+    """Genotype a cohort that is too large for a VCF: no row ever holds all samples.
+
+    The calls are written as the table `genotypes`, a row per confident site and sample with data there.
+    The result has each such site's quality and allele counts, which are those of `joint_genotype`.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "joint-sites")
+    cohort = CohortStore(spark, f"{folder}/store").merge(tables.read("gvcf_records"), tables.core)
+    blocks = checkpoint(joint.genotype_blocks(cohort.cells(), cohort.samples().count(), settings))
+    blocks.selectExpr("chrom", "pos", "inline(genotypes)").write.parquet(f"{folder}/genotypes")
+    return save(joint.merge_blocks(blocks), f"{folder}/sites")
+
+
 def update_cohort_calls(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = FIRST_RELEASE
 ) -> DataFrame:
     """Show what the records called from `since` on change in a cohort that was called before.
 
     Both call sets are written, as new versions if the job is repeated on its folder. Earlier samples
-    are genotyped at the new sites too.
+    are genotyped at the new sites too. Each `since` has a store of its own.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir, "cohort-update")
-    store, records, is_later = (
-        CohortStore(spark, f"{folder}/store"), tables.read("gvcf_records"), F.col("called_at") >= since
-    )
+    store = CohortStore(spark, f"{folder}/store-{since.astimezone(UTC):%Y%m%dT%H%M%S.%f}")
+    records, is_later = tables.read("gvcf_records"), F.col("called_at") >= since
 
     def publish(cohort: Cohort, name: str) -> DataFrame:
         sites = checkpoint(joint.joint_genotype(cohort.cells(), cohort.samples()))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varloom.execution import checkpoint, in_parallel, save
 from varloom.jobs import genome
-from varloom.operators import annotation, cohort_reports, effects, hgvs
-from varloom.operators.filtering import select_passing
-from varloom.operators.normalization import VARIANT
+from varloom.operators import annotation, cohort_reports, effects, hgvs, protein_forms
+from varloom.operators.filtering import INDEL_RULES, hard_filter, select_passing
+from varloom.operators.normalization import VARIANT, normalize_variants
 from varloom.plans.filtering import labelled_cohort, normalized_cohort
 from varloom.plans.variants import ROW_ID
 from varloom.sources.project import Tables
@@ -101,3 +101,18 @@ def gene_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: checkpoint(genome.build_transcripts(spark, data_dir)),
     )
     return cohort_reports.gene_impact_summary(select_passing(labelled), transcripts)
+
+
+def cohort_protein_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the distinct proteins that the cohort makes of each transcript, and the samples that make each.
+
+    All of a sample's dominant passing variants are applied together, which gives the combined forms by
+    which drug resistance is typed. A sample without reads at any of a transcript's variants is left out.
+    """
+    tables = Tables(spark, data_dir)
+    cohort = protein_forms.with_untyped_samples(tables.read("cohort_variants", spread=True))
+    normalized, transcripts = in_parallel(
+        spark, lambda: normalize_variants(cohort, tables.genome), lambda: genome.build_transcripts(spark, data_dir)
+    )
+    passing = select_passing(hard_filter(normalized, INDEL_RULES, INDEL_RULES))
+    return protein_forms.protein_forms(passing, transcripts, tables.read("cohort_variants"))

@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame
 from varloom.execution import checkpoint, lookup_table
 from varloom.functions import derive, named
 from varloom.functions.vectorized import fragment_length
+from varloom.operators.lone_adapters import LoneAdapterSearch, detect_lone_adapters
 from varloom.operators.reads import READ, pair_up, unpair, valid_reads
 
 
 @dataclass(frozen=True)
 class AdapterSearch:
-    """How mates must overlap, and how common a tail must be to count as the adapter."""
+    """How mates must overlap, and how common a tail must be to count as the adapter.
+
+    With `from_lone_reads`, a file whose overlaps give no adapter takes the one that its single reads show.
+    """
 
     min_overlap: int = 30
     max_mismatches: int = 5
     adapter_length: int = 12
     min_support: int = 5
     min_percent: int = 20
+    from_lone_reads: bool = False
+    lone_reads: LoneAdapterSearch = LoneAdapterSearch()
 
 
 def with_fragment_length(reads: DataFrame, search: AdapterSearch = AdapterSearch()) -> DataFrame:
@@ -57,6 +63,10 @@ def locate_adapters(
     if adapters is None:
         measured = checkpoint(measured)
         adapters = detect_adapters(measured, search)
+        if search.from_lone_reads:
+            heads = f"left(adapter, {search.adapter_length}) AS head"
+            lone = detect_lone_adapters(measured, search.lone_reads).selectExpr("sample_name", "mate", heads)
+            adapters = derive(adapters.join(lone, ["sample_name", "mate"]), adapter="coalesce(adapter, head)")
     known = measured.join(
         lookup_table(adapters.select("sample_name", "mate", "adapter")), ["sample_name", "mate"], "left"
     )

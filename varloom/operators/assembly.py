@@ -6,40 +6,43 @@ pruned graph is plain Python.
 
 Breakpoints that lie too far apart for one stretch of the genome get a spliced window: the flank that
 reads leave, followed at a `seam` by the flank that they land in. There a deletion or a tandem duplication
-of any size is a short gap across the seam.
+of any size is a short gap across the seam. `varloom.operators.breakpoints` tells which junctions
+are real, and brings in the unmapped reads from inside long insertions.
 
 Unlike the pileup, this judges each event on its own against everything else at its locus.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.execution import checkpoint, fan_out, lookup_table, union_all
+from varloom.execution import checkpoint, fan_out, in_parallel, lookup_table, union_all
 from varloom.functions import derive, named, only_if
 from varloom.functions.alleles import is_symbolic
-from varloom.functions.cigar import END_POS, sizes_of
 from varloom.functions.genotypes import genotype_quality
 from varloom.functions.haplotypes import find_detours
 from varloom.functions.local_alignment import align_in_band
 from varloom.functions.text import matches
 from varloom.functions.vectorized import mask_poor_bases
+from varloom.operators.breakpoints import Breakpoints
 from varloom.operators.calling import active_regions, call_genotypes, rounded_pl
+from varloom.operators.genome import window_of
 from varloom.operators.haplotypes import candidate_haplotypes, spell_events
 from varloom.operators.intervals import POSITION, SPAN, overlap_join
 from varloom.operators.normalization import VARIANT, left_align
 from varloom.operators.pileup import Pileup
-from varloom.operators.seeds import genome_words
 
 _CONTIG = ["sample_name", "chrom"]
 # `leap` is the distance between a spliced window's breakpoints, negative if backwards, and 0 in a plain window.
 _WINDOW = ["own_start", "leap", *_CONTIG]
 
 _BAND = 8
-_MIN_CLIP = 8
-# The length of the words by which clipped bases are placed in the genome.
-_LANDING = 20
+# A read must score this much on some haplotype to count as a read of the locus.
+_MIN_SCORE = 25
+# A change of length beyond this is long. A read crosses its first breakpoint if it has `_FLANK` bases on either side.
+_LONG_CHANGE = 15
+_FLANK = 8
 # A mismatch costs five points, and is taken to be as unlikely as an error at quality 30.
 _PHRED_PER_POINT = 6
 _MAX_READ_PHRED = 45
@@ -62,25 +65,27 @@ class Assembly:
     min_support_percent: int = 2
 
 
-def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -> DataFrame:
-    """One biallelic call per sample and core variant that it carries, with the `haplotype_count` of its locus."""
-    calls = checkpoint(call_genotypes(pileup).select(*_CONTIG, "pos", "ref_allele", "alt_alleles", "called"))
-    reads = pileup.reads.where("bases IS NOT NULL AND quals IS NOT NULL").select(
-        *_CONTIG,
-        "pos",
-        "quals",
-        *named(
-            read_end=END_POS,
-            bases="upper(bases)",
-            clipped_left=_soft_clip("^([0-9]+H)?[0-9]+S"),
-            clipped_right=_soft_clip("[0-9]+S([0-9]+H)?$"),
-        ),
+def call_assembled_haplotypes(
+    pileup: Pileup, settings: Assembly = Assembly(), pileup_calls: DataFrame | None = None
+) -> DataFrame:
+    """One biallelic call per sample and core variant that it carries, with the `haplotype_count` of its locus.
+
+    Pass the stored rows of `call_genotypes` as `pileup_calls` if they are at hand.
+    """
+    breakpoints = Breakpoints(pileup)
+    calls, jumps, mates = in_parallel(
+        pileup.reads.sparkSession,
+        lambda: pileup_calls or checkpoint(call_genotypes(pileup)),
+        lambda: checkpoint(breakpoints.junctions().select(*_CONTIG, "jump_start", "leap", "verdict")),
+        lambda: checkpoint(breakpoints.unmapped_mates()),
     )
-    jumps = checkpoint(_jumps(reads, pileup, settings))
-    jump_ends = jumps.selectExpr(*_CONTIG, "explode(array(jump_start, jump_start + leap)) AS pos")
+    calls = calls.select(*_CONTIG, "pos", "ref_allele", "alt_alleles", "called")
+    reads = union_all(breakpoints.reads, mates)
     is_near = F.col("leap").between(-settings.padding, settings.near_distance)
-    plain = _windows(union_all(calls, _clip_points(reads), jump_ends), jumps.where(is_near), pileup, settings)
-    windows = checkpoint(union_all(plain, _spliced_windows(jumps.where(~is_near), pileup, settings)))
+    near, far = jumps.where(is_near).where("verdict != 'copied'"), jumps.where(~is_near).where("verdict = 'confirmed'")
+    jump_ends = union_all(near, far).selectExpr(*_CONTIG, "explode(array(jump_start, jump_start + leap)) AS pos")
+    plain = _windows(union_all(calls, breakpoints.clip_points, jump_ends), near, pileup, settings)
+    windows = checkpoint(union_all(plain, _spliced_windows(far, pileup, settings)))
     extents = lookup_table(_extents(windows))
     window_reads = checkpoint(
         overlap_join(reads, extents, ("pos - 1", "read_end"), SPAN, _CONTIG, width=512)
@@ -106,68 +111,6 @@ def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly()) -
     return overlap_join(called, core, POSITION, ("piece_start", "piece_end")).select(*called.columns)
 
 
-def _soft_clip(pattern: str) -> str:
-    clip = f"regexp_extract(cigar, '{pattern}', 0)"
-    return f"CASE WHEN contains(cigar, 'S') THEN coalesce(get({sizes_of('S', clip)}, 0), 0) ELSE 0 END"
-
-
-def _clip_points(reads: DataFrame) -> DataFrame:
-    """Where several reads break off: often the only trace that a long indel leaves in alignments."""
-    left, right = only_if(f"clipped_left >= {_MIN_CLIP}", "pos"), only_if(f"clipped_right >= {_MIN_CLIP}", "read_end")
-    points = f"array_compact(array({left}, {right}))"
-    return reads.selectExpr(*_CONTIG, f"explode({points}) AS pos").groupBy(*_CONTIG, "pos").count().where("count > 1")
-
-
-def _jumps(reads: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
-    """Where reads break off, `jump_start`, and the `leap` ahead or back to where their clipped bases go on.
-
-    In each direction the rarest clipped word decides, and of those the outermost. A word with several
-    places is taken to mean the nearest if that is near, and otherwise says nothing.
-    """
-    right = "true AS at_end, read_end AS edge, read_end AS first, right(bases, clipped_right) AS clip"
-    left = "false AS at_end, pos - 1 AS edge, pos - 1 - clipped_left AS first, left(bases, clipped_left) AS clip"
-    clips = reads.selectExpr(*_CONTIG, f"inline(array(struct({right}), struct({left})))")
-    words = derive(
-        clips.where(f"length(clip) >= {_LANDING}").distinct(),
-        unmoved=f"explode(sequence(first, first + length(clip) - {_LANDING}))",
-        kmer=f"substr(clip, unmoved - first + 1, {_LANDING})",
-        clip="xxhash64(clip)",
-    )
-    landed = derive(
-        _with_nearest_places(checkpoint(words), pileup),
-        landing="explode(array_compact(array(before, after)))",
-        leap="if(at_end, landing - unmoved, unmoved - landing)",
-    )
-    return (
-        landed.where(f"leap != 0 AND (occurrences = 1 OR abs(leap) <= {settings.near_distance})")
-        .groupBy(*_CONTIG, "at_end", "edge", "clip", F.expr("leap > 0"))
-        .agg(*named(leap="min(struct(occurrences, -abs(unmoved - edge), leap)).leap"))
-        .select(*_CONTIG, "leap", *named(jump_start="if(at_end, edge, edge - leap)"))
-        .where("least(jump_start, jump_start + leap) >= 0")
-        .distinct()
-    )
-
-
-def _with_nearest_places(words: DataFrame, pileup: Pileup) -> DataFrame:
-    """Add each `kmer`'s `occurrences` in the genome, and its nearest places `before` and `after` `unmoved`.
-
-    Words and places are sorted into one list, so that a repeat's reads do not each meet all its copies.
-    """
-    places = genome_words(checkpoint(pileup.genome.pages()), _LANDING)
-    places = places.join(lookup_table(words.select("kmer").distinct()), "kmer")
-    places = checkpoint(places.selectExpr("kmer", "chrom", "pos - 1 AS unmoved", "pos - 1 AS found"))
-    asked = ["kmer", "chrom", "unmoved"]
-    copies = Window.partitionBy("kmer", "chrom")
-    nearest = union_all(places, words.select(*asked).distinct()).withColumns(
-        {
-            "before": F.max("found").over(copies.orderBy("unmoved")),
-            "after": F.min("found").over(copies.orderBy(F.desc("unmoved"))),
-        }
-    )
-    counts = places.groupBy("kmer").agg(*named(occurrences="count(*)"))
-    return words.join(nearest.where("found IS NULL").join(counts, "kmer"), asked)
-
-
 def _windows(active: DataFrame, jumps: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
     """Equal parts of the active regions, padded, with their bases. Each reports from `own_start` to `own_end`.
 
@@ -296,7 +239,7 @@ def _normalized(called: DataFrame, pileup: Pileup) -> DataFrame:
 
 
 def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
-    """Each read's alignment `scores` on the haplotypes of each locus that it reaches.
+    """Each read's `scores` on the haplotypes of each locus that it reaches, and the spans that it `fits` there.
 
     The band grows with the locus's insertions, because a read in a duplicated stretch may belong to either copy.
     """
@@ -311,12 +254,11 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
             band=f"int({_BAND} * (1 + array_max(transform(haplotypes.events, events -> {inserted})) div {_BAND}))",
         ),
     )
-    under_read = "substr(haplotype.bases, greatest(start, 0) + 1, length(bases) + 2 * band)"
-    stretch = f"""aggregate(
+    start = """aggregate(
         haplotype.events,
         offset - clipped_left - band,
-        (start, e) -> start + if(e.offset < offset, length(e.alt) - length(e.ref), 0),
-        start -> concat(repeat('N', int(-start)), {under_read}))"""
+        (start, e) -> start + if(e.offset < offset, length(e.alt) - length(e.ref), 0))"""
+    stretch = window_of("haplotype.bases", "0", ("start", "start + length(bases) + 2 * band"))
     fit = align_in_band("bases", F.expr(stretch), F.col("band"), F.lit(False))
     read = ["read_id", *_WINDOW, "locus", "copies"]
     return (
@@ -327,9 +269,13 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
             "xxhash64(offset, clipped_left, bases) AS read_id",
             "posexplode_outer(haplotypes) AS (number, haplotype)",
         )
-        .select(*read, "number", fit["score"].alias("score"))
+        .transform(derive, start=start)
+        .select(*read, "number", "start", fit.alias("fit"))
+        .transform(derive, first="start + fit.window_start", last="start + fit.window_end")
         .groupBy(*read)
-        .agg(*named(scores="sort_array(collect_list(struct(number, score))).score"))
+        .agg(*named(fits="sort_array(collect_list(struct(number, fit.score AS score, first, last)))"))
+        .transform(derive, scores="fits.score")
+        .where(f"array_max(scores) >= {_MIN_SCORE}")
     )
 
 
@@ -338,6 +284,8 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
 
     A read that fits another change at the same place better is no read of REF. A long duplication keeps
     both its old ends, so its junction has a third of the breakpoints' reads if homozygous, and else a fifth.
+    Beside a long change, one allele is longer and has more reads, so only those count that cross the event's
+    first breakpoint. Every strain has a duplication's old end, so REF has what its junction leaves of those.
     A spliced window reports only its junctions and the events that never come without one.
     """
     lacks_junction = f"NOT exists(h.events, other -> {_crosses_seam('other')})"
@@ -345,7 +293,10 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
         start_pos + e.offset BETWEEN own_start AND own_end - 1,
         NOT exists(haplotypes, h -> array_contains(h.events, e) AND {lacks_junction}))"""
     overlaps = "e.offset < event.offset + length(event.ref) AND event.offset < e.offset + length(e.ref)"
-    call = ["pos", "ref_allele", "alt_allele", "resumes"]
+    moved_by = "if(e.offset < event.offset, greatest(length(e.alt) - length(e.ref), e.offset - event.offset), 0)"
+    repeats_what_follows = f"""length(event.alt) > {_LONG_CHANGE + 1}
+        AND event.alt = substr(haplotypes[0].bases, event.offset + 1, length(event.alt))"""
+    call = ["pos", "ref_allele", "alt_allele", "resumes", "is_duplication"]
     events = derive(
         loci,
         event=f"explode(filter(array_distinct(flatten(haplotypes.events)), e -> {is_own}))",
@@ -355,7 +306,10 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
         alt_allele="event.alt",
         carriers="transform(haplotypes, h -> array_contains(h.events, event))",
         unchanged=f"transform(haplotypes, h -> NOT exists(h.events, e -> {overlaps}))",
-    ).select(*_WINDOW, "locus", *call, "carriers", "unchanged")
+        anchors=f"transform(haplotypes, h -> aggregate(h.events, event.offset + 1, (at, e) -> at + {moved_by}))",
+        has_long_change=f"exists(flatten(haplotypes.events), e -> abs(length(e.alt) - length(e.ref)) > {_LONG_CHANGE})",
+        is_duplication=f"coalesce(resumes < pos, {repeats_what_follows})",
+    ).select(*_WINDOW, "locus", *call, "carriers", "unchanged", "anchors", "has_long_change")
     leads = derive(
         scores.join(lookup_table(events), [*_WINDOW, "locus"]),
         haplotype_count="size(carriers)",
@@ -363,10 +317,16 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
         best_without="array_max(filter(scores, (score, n) -> NOT carriers[n]))",
         shows_ref="array_max(filter(scores, (score, n) -> unchanged[n])) = best_without",
         lead=f"greatest(least({_PHRED_PER_POINT} * (best_with - best_without), {_MAX_READ_PHRED}), -{_MAX_READ_PHRED})",
-    )
+        best="int(array_position(scores, array_max(scores))) - 1",
+        crosses=f"anchors[best] BETWEEN fits[best].first + {_FLANK} AND fits[best].last - {_FLANK}",
+    ).where("crosses OR is_duplication OR NOT has_long_change")
+    alt_reads = "sum(if(lead > 0, copies, 0))"
+    ref_reads = f"""greatest(
+        sum(if(lead < 0 AND shows_ref AND (resumes < pos) IS NOT TRUE, copies, 0)),
+        sum(if(is_duplication AND crosses AND (resumes IS NULL OR lead < 0), copies, 0)) - {alt_reads})"""
     one_in = "sum(copies * 10 * log10(({0} - 1 + pow(10, lead / 10)) / {0}))".format
     totals = named(
-        ad="cast(array(sum(if(lead < 0 AND shows_ref, copies, 0)), sum(if(lead > 0, copies, 0))) AS array<int>)",
+        ad=f"cast(array({ref_reads}, {alt_reads}) AS array<int>)",
         support=f"if(resumes < pos, array(0D, {one_in(5)}, {one_in(3)}), array(0D, {one_in(2)}, sum(copies * lead)))",
     )
     return derive(

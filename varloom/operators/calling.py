@@ -70,7 +70,7 @@ def into_reference_runs(ploidy: int, bands: Sequence[int]) -> Condenser:
 def genotype_positions(
     pileup: Pileup, ploidy: int = 2, varying_only: bool = False, condenser: Condenser | None = None
 ) -> DataFrame:
-    """The positions of `Pileup.tally`, each with its depth `dp` and its genotype.
+    """The positions of `Pileup.tally`, each with its depth `dp`, its `ref_depth` and its genotype.
 
     `call` describes a genotype that is not all REF. Where it is null, `gq` and the `doubt_columns`
     tell how sure the reference call is.
@@ -106,7 +106,7 @@ def genotype_positions(
     lost = ", ".join(f"{rounded_pl(f'{own[ploidy]} - {own[ploidy - c]}')} AS {name}" for c, name in doubts.items())
     unvaried = f"struct(int(ref.reads) AS dp, {lost}, NULL AS call)"
     return (
-        derive(positions, genotype=f"if(size(others) = 0, {unvaried}, {varying})")
+        derive(positions, genotype=f"if(size(others) = 0, {unvaried}, {varying})", ref_depth="int(ref.reads)")
         .select("*", "genotype.*")
         .drop("genotype", "ref", "others")
         .transform(derive, gq=f"least({', '.join(doubts.values())}, {MAX_GENOTYPE_QUALITY})")

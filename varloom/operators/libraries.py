@@ -38,8 +38,8 @@ class InsertSizes:
 def fit_libraries(pairs: DataFrame, genome_length: int, settings: InsertSizes = InsertSizes()) -> DataFrame:
     """One row per sample, from a row per pair that tells if it `is_sure`, and then its `insert` if the mates face.
 
-    A range holds all but the outermost hundredth of the `facing_pairs`, and half an interquartile range
-    more at either end. A sample with too few of them has `is_learned` false.
+    A range holds the `facing_pairs` but for outliers and the outermost hundredth, and half an interquartile
+    range more at either end. A sample with too few of them has `is_learned` false.
     """
     levels = ", ".join(str(level / _LEVELS) for level in range(_LEVELS + 1))
     quantiles = f"percentile(if(insert IS NULL, NULL, least(insert, {settings.longest})), array({levels}))"
@@ -53,8 +53,10 @@ def fit_libraries(pairs: DataFrame, genome_length: int, settings: InsertSizes =
         is_learned=f"facing_pairs >= {max(settings.min_pairs, 1)}",
         median_insert=f"levels[{_LEVELS // 2}]",
         spread=f"{upper} - {lower}",
-        min_insert=f"floor(greatest(levels[1] - spread / 2, {lower} - {_FENCE} * spread, 1))",
-        max_insert=f"floor(least(levels[{_LEVELS - 1}] + spread / 2, {upper} + {_FENCE} * spread))",
+        fence=f"array({lower} - {_FENCE} * spread, {upper} + {_FENCE} * spread)",
+        usual=f"filter(slice(levels, 2, {_LEVELS - 1}), size -> size BETWEEN fence[0] AND fence[1])",
+        min_insert="floor(greatest(array_min(usual) - spread / 2, fence[0], 1))",
+        max_insert="floor(least(array_max(usual) + spread / 2, fence[1]))",
         proper="facing_pairs * size(filter(levels, size -> size BETWEEN min_insert AND max_insert)) / size(levels)",
         unpaired_penalty=f"int(greatest(round(log(4, {odds})), 1))",
     )

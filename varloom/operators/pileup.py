@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from varloom.execution import checkpoint_measuring, fan_out, join_groups, total_bytes, union_all
+from varloom.execution import can_broadcast, checkpoint_measuring, fan_out, join_groups, total_bytes, union_all
 from varloom.functions import derive, flags, named
 from varloom.functions.cigar import END_POS, sizes_of
 from varloom.functions.flags import IS_MAPPED, IS_PRIMARY, IS_REVERSE, lacks
@@ -25,12 +25,15 @@ from varloom.operators.intervals import POSITION, merge_within_bins, overlap_siz
 
 PAGE = 2048
 PIECE = ["piece_start", "chrom", "sample_name"]
+PAGE_SLICE = ["sample_name", "chrom", "bin", "slice"]
+HOT_READS = 20_000
 
 # What an observation adds to a sum, given arrays of adjusted qualities and of whether the read is reversed.
 Weight = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _PIECE_SPAN = ("piece_start", "piece_end")
 _STRIPE = 128
+_HAS_BASES = "bases IS NOT NULL AND quals IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,9 @@ class Pileup:
         genome: Genome,
         core: DataFrame,
         evidence: Evidence = Evidence(),
-        hot_reads: int = 20_000,
+        hot_reads: int = HOT_READS,
     ):
+        self.alignments = alignments
         self.genome = genome
         self._core = core
         self._evidence = evidence
@@ -76,24 +80,29 @@ class Pileup:
         is_usable = f"{IS_MAPPED} AND {IS_PRIMARY} AND {lacks(flags.QC_FAIL | flags.DUPLICATE)}"
         self.reads = alignments.where(f"{is_usable} AND mapq >= {evidence.min_mapq}")
 
+    def _reads_by_page(self) -> DataFrame:
+        return derive(with_bins(self.reads, PAGE, ("pos - 1", END_POS)), slice="0")
+
+    def _on_pages(self, carried: list[str], pieces: DataFrame, pieces_bytes: int) -> DataFrame:
+        """The reads' aligned blocks with some of their columns, joined to the pieces of the pages that they touch."""
+        blocks = with_bins(aligned_blocks(self.reads.where(_HAS_BASES), *carried), PAGE, BLOCK_SPAN)
+        return join_groups(blocks, pieces, ["chrom", "bin"], "read_name", pieces_bytes)
+
+    def _by_piece(self, segments: DataFrame, tally: "_Tally") -> DataFrame:
+        return tally.of_partitions(fan_out(segments, *PIECE))
+
     @cached_property
     def _measured_pieces(self) -> tuple[DataFrame, dict]:
         """The core's pieces. Those with reads have their bases, and as many more as their longest deletion."""
         inside = self.genome.with_contig(self._core).where("start_pos < contig_length")
         pieces = merge_within_bins(derive(inside, end_pos="least(end_pos, contig_length)"), PAGE)
-        spans = self.reads.selectExpr(
-            "sample_name",
-            "chrom",
-            "pos - 1 AS start_pos",
-            f"{END_POS} AS end_pos",
-            f"if(contains(cigar, 'D'), array_max({sizes_of('D')}), 0) AS overhang",
-        )
+        overhang = f"max(if(contains(cigar, 'D'), array_max({sizes_of('D')}), 0))"
         load = (
-            with_bins(spans, PAGE)
-            .groupBy("chrom", "bin", "sample_name")
-            .agg(*named(reads="count(*)", overhang="max(overhang)"))
+            self._reads_by_page()
+            .groupBy(*PAGE_SLICE)
+            .agg(*named(reads="count(*)", overhang=overhang, is_hot=f"count(*) > {self._hot_reads} OR slice > 0"))
             .groupBy("chrom", "bin")
-            .agg(*named(group_size="sum(reads)", is_hot=f"max(reads) > {self._hot_reads}", overhang="max(overhang)"))
+            .agg(*named(group_size="sum(reads)", is_hot="any(is_hot)", overhang="max(overhang)"))
         )
         loaded = pieces.join(load, ["chrom", "bin"], "left").selectExpr(
             "chrom", "bin", "start_pos AS piece_start", "end_pos AS piece_end", "group_size", "is_hot", "overhang"
@@ -116,8 +125,7 @@ class Pileup:
 
         `skipped` counts the read's bases before it, and `indel` spells the gap, if any, after its last base.
         """
-        blocks = aligned_blocks(
-            self.reads.where("bases IS NOT NULL AND quals IS NOT NULL"),
+        carried = [
             "sample_name",
             "read_name",
             "chrom",
@@ -125,15 +133,14 @@ class Pileup:
             f"{IS_REVERSE} AS is_reverse",
             "cast(upper(bases) AS binary) AS bases",
             "cast(quals AS binary) AS quals",
-        )
+        ]
         indel = """CASE
             WHEN block_start + block_size > piece_end THEN NULL
             WHEN inserted > 0 THEN concat('+', string(substr(bases, skipped + size + 1, inserted)))
             WHEN deleted > 0 THEN concat('-', string(substr(piece_bases, in_piece + size + 1, deleted))) END"""
         size = overlap_size(BLOCK_SPAN, _PIECE_SPAN)
-        on_pages = join_groups(with_bins(blocks, PAGE, BLOCK_SPAN), pieces, ["chrom", "bin"], "read_name", pieces_bytes)
         return derive(
-            on_pages.where(f"{size} > 0"),
+            self._on_pages(carried, pieces, pieces_bytes).where(f"{size} > 0"),
             start_pos="greatest(block_start, piece_start)",
             size=size,
             read_length="length(bases)",
@@ -159,10 +166,11 @@ class Pileup:
             for name, weight in weights.items()
         }
         pieces, figures = self._measured_pieces
-        segments = fan_out(self._segments(pieces.where("NOT is_hot"), figures["size"]), *PIECE)
-        positions = _tally_partitions(segments, tables, varying_only, condenser)
+        segments = self._segments(pieces.where("NOT is_hot"), figures["size"])
+        positions = self._by_piece(segments, _Tally(tables, varying_only, condenser))
         if figures["hot"]:
-            partial = _tally_partitions(self._segments(pieces.where("is_hot"), figures["size"]), tables, in_parts=True)
+            hot = self._segments(pieces.where("is_hot"), figures["size"])
+            partial = _Tally(tables).of_partitions(hot, in_parts=True)
             deep = _add_up(partial, list(weights))
             positions = union_all(positions, deep.where("size(others) > 0") if varying_only else deep)
         return positions
@@ -215,27 +223,64 @@ class Pileup:
         )
 
 
-def _tally_partitions(
-    segments: DataFrame,
-    tables: dict[str, np.ndarray],
-    varying_only: bool = False,
-    condenser: Condenser | None = None,
-    in_parts: bool = False,
-) -> DataFrame:
-    """Sum each partition's segments. A position comes out once, or with `in_parts` once per batch."""
-    keys = [*PIECE, "overhang"] if condenser else PIECE
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if in_parts else whole_groups(batches, PIECE):
-            if positions := tally_segments(batch, keys, tables, varying_only):
-                yield condenser.merge(positions).drop_columns("overhang") if condenser else positions
-
-    sums = f"struct<allele string, {', '.join(f'{name} double' for name in tables)}>"
-    schema = f"piece_start bigint, chrom string, sample_name string, pos bigint, ref {sums}, others array<{sums}>"
-    if condenser:
-        schema += f", {condenser.added_schema}"
-    needed = segments.select(*keys, "start_pos", "is_reverse", "bases", "quals", "expected", "indel")
-    return needed.sortWithinPartitions(*PIECE, "start_pos").mapInArrow(tally, schema)
+class PagedPileup(Pileup):
+    """The same observations from the rows of `read_paged`, which lie by sample and page already and are not moved."""
+
+    def _reads_by_page(self) -> DataFrame:
+        return self.reads
+
+    def _on_pages(self, carried: list[str], pieces: DataFrame, pieces_bytes: int) -> DataFrame:
+        """Pieces that are too many to broadcast are sent to the buckets that need them."""
+        blocks = aligned_blocks(self.reads.where(_HAS_BASES), *carried, "bin", "slice")
+        if can_broadcast(blocks.sparkSession, pieces_bytes):
+            return blocks.join(pieces.hint("broadcast"), ["chrom", "bin"])
+        slices = self.reads.select(*PAGE_SLICE).distinct()
+        addressed = join_groups(slices, pieces, ["chrom", "bin"], "sample_name, slice", pieces_bytes)
+        return blocks.join(addressed.hint("merge"), PAGE_SLICE)
+
+    def _by_piece(self, segments: DataFrame, tally: "_Tally") -> DataFrame:
+        def of_page(rows: pa.Table) -> pa.Table:
+            ordered = rows.sort_by([("start_pos", "ascending")]).combine_chunks()
+            return pa.Table.from_batches([*tally(ordered.to_batches())] or [pa.record_batch({})])
+
+        needed = segments.select("bin", "slice", *tally.columns)
+        return needed.groupBy(*PAGE_SLICE).applyInArrow(of_page, tally.schema)
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """Sums batches of sorted segments into positions."""
+
+    tables: dict[str, np.ndarray]
+    varying_only: bool = False
+    condenser: Condenser | None = None
+
+    @property
+    def keys(self) -> list[str]:
+        return [*PIECE, "overhang"] if self.condenser else PIECE
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.keys, "start_pos", "is_reverse", "bases", "quals", "expected", "indel"]
+
+    @property
+    def schema(self) -> str:
+        sums = f"struct<allele string, {', '.join(f'{name} double' for name in self.tables)}>"
+        schema = f"piece_start bigint, chrom string, sample_name string, pos bigint, ref {sums}, others array<{sums}>"
+        return f"{schema}, {self.condenser.added_schema}" if self.condenser else schema
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if positions := tally_segments(batch, self.keys, self.tables, self.varying_only):
+                yield self.condenser.merge(positions).drop_columns("overhang") if self.condenser else positions
+
+    def of_partitions(self, segments: DataFrame, in_parts: bool = False) -> DataFrame:
+        """Sum each partition's segments. A position comes out once, or with `in_parts` once per batch."""
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self(batches if in_parts else whole_groups(batches, PIECE))
+
+        return segments.select(*self.columns).sortWithinPartitions(*PIECE, "start_pos").mapInArrow(tally, self.schema)
 
 
 def _add_up(partial: DataFrame, names: list[str]) -> DataFrame:

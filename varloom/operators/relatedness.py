@@ -1,25 +1,29 @@
 """How alike every two samples are, by the alleles that they share (identity by state).
 
-Sites are never expanded into pairs of samples. A batch of sites is a matrix of doses, whose
-products with itself count all pairs at once, for one tile of samples by samples at a time.
+Sites are never expanded into pairs of samples. The doses of a tile of samples are packed
+into bits and sent to each other tile, where matrix products add up all their pairs at once.
 """
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from varloom.execution import checkpoint, lookup_table, union_all
+from varloom.execution import checkpoint, fan_out, lookup_table, union_all
 from varloom.functions import derive, named
 from varloom.operators.normalization import VARIANT
 
-_TILE = 512
-_DOSES_AT_ONCE = 1 << 26
+_SITES_AT_ONCE = 4096
 _NO_DOSE = -1
+_TILES = ["top", "left", "height", "width"]
+_PACKED = "top long, left long, height long, width long, share long, top_bits binary, left_bits binary"
 
 
-def pair_distances(snps: DataFrame, cohort: DataFrame) -> DataFrame:
+def pair_distances(snps: DataFrame, cohort: DataFrame, tile: int = 1024) -> DataFrame:
     """One row per two samples of the `cohort`, over its split `snps`; of equal SNPs only the first counts.
 
     A sample's dose is its number of alternate copies. `site_count` counts the SNPs at which both
@@ -32,8 +36,12 @@ def pair_distances(snps: DataFrame, cohort: DataFrame) -> DataFrame:
     # Every record lists every sample. A site without any dose gives each pair a row even if there is no SNP.
     everyone = checkpoint(cohort.agg(*named(names="max(sort_array(genotypes.sample_name))")).where("names IS NOT NULL"))
     sites = union_all(sites, everyone.selectExpr(f"array_repeat(tinyint({_NO_DOSE}), size(names)) AS doses"))
+    tasks = snps.sparkSession.sparkContext.defaultParallelism
+    packed = sites.mapInArrow(lambda batches: _packed_tiles(batches, tile, tasks), _PACKED)
     pairs = (
-        sites.mapInArrow(_count_pairs, "a long, b long, site_count long, ibs0 long, ibs2 long")
+        fan_out(packed, *_TILES, "share")
+        .sortWithinPartitions(*_TILES)
+        .mapInArrow(_count_pairs, "a long, b long, site_count long, ibs0 long, ibs2 long")
         .groupBy("a", "b")
         .agg(*named(site_count="sum(site_count)", ibs0="sum(ibs0)", ibs2="sum(ibs2)"))
     )
@@ -43,24 +51,33 @@ def pair_distances(snps: DataFrame, cohort: DataFrame) -> DataFrame:
     return pairs.select("sample_a", "sample_b", "site_count", "ibs0", "ibs1", "ibs2", "distance")
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch["doses"].flatten().to_numpy().reshape(len(batch), -1))
-        if sum(doses.size for doses in held) >= _DOSES_AT_ONCE:
-            yield from _count_tiles(np.vstack(held))
-            held = []
-    if held:
-        yield from _count_tiles(np.vstack(held))
+def _packed_tiles(batches: Iterator[pa.RecordBatch], tile: int, tasks: int) -> Iterator[pa.RecordBatch]:
+    """For some sites and each two tiles: a bit for each dose, site and sample of either.
+
+    Only while there are fewer pairs of tiles than tasks are a pair's sites dealt into several shares.
+    """
+    columns = (batch["doses"] for batch in batches)
+    chunks = (column[at : at + _SITES_AT_ONCE] for column in columns for at in range(0, len(column), _SITES_AT_ONCE))
+    for number, sites in enumerate(chunks, TaskContext.get().partitionId()):
+        doses = sites.flatten().to_numpy().reshape(len(sites), -1)
+        starts = range(0, doses.shape[1], tile)
+        bits = {at: np.packbits([doses[:, at : at + tile] == dose for dose in range(3)], axis=1) for at in starts}
+        share = number % (tasks // max(len(starts) ** 2, 1) + 1)
+        for top, left in combinations_with_replacement(starts, 2):
+            row = top, left, bits[top].shape[2], bits[left].shape[2], share, bits[top].tobytes(), bits[left].tobytes()
+            yield pa.record_batch([[value] for value in row], [*_TILES, "share", "top_bits", "left_bits"])
 
 
-def _count_tiles(doses: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for top in range(0, doses.shape[1], _TILE):
-        for left in range(top, doses.shape[1], _TILE):
-            counts = 0
-            for sites in np.array_split(doses, len(doses) // 4096 + 1):
-                x, y = (np.float32([sites[:, at : at + _TILE] == dose for dose in range(3)]) for at in (top, left))
-                same = (x.transpose(0, 2, 1) @ y).sum(axis=0)
-                counts += np.int64([x.sum(axis=0).T @ y.sum(axis=0), x[0].T @ y[2] + x[2].T @ y[0], same])
-            a, b = np.triu_indices(counts.shape[1], top - left + 1, counts.shape[2])
-            yield pa.record_batch([top + a, left + b, *counts[:, a, b]], ["a", "b", "site_count", "ibs0", "ibs2"])
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpacked(bits: bytes, samples: int) -> np.ndarray:
+        return np.float32(np.unpackbits(np.frombuffer(bits, dtype=np.uint8).reshape(3, -1, samples), axis=1))
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (top, left, height, width), own in groupby(rows, itemgetter(*_TILES)):
+        counts = 0
+        for row in own:
+            x, y = unpacked(row["top_bits"], height), unpacked(row["left_bits"], width)
+            same = (x.transpose(0, 2, 1) @ y).sum(axis=0)
+            counts += np.int64([x.sum(axis=0).T @ y.sum(axis=0), x[0].T @ y[2] + x[2].T @ y[0], same])
+        a, b = np.triu_indices(height, top - left + 1, width)
+        yield pa.record_batch([top + a, left + b, *counts[:, a, b]], ["a", "b", "site_count", "ibs0", "ibs2"])

@@ -69,7 +69,7 @@ def variant_stages(run: StagedRun, cohort: Output, project: Project, settings: R
     def checked() -> DataFrame:
         if settings.ref_check == "warn":
             return cohort.rows
-        return checkpoint(enforce_ref(check_ref(cohort.rows, project.genome), settings.ref_check))
+        return checkpoint(enforce_ref(check_ref(cohort.rows, project.genome), settings.ref_check, settings.ploidy))
 
     def join_sites(path: str) -> None:
         write_joined_sites(checked(), project.genome, path, settings.normalization, settings.ploidy)

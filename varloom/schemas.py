@@ -83,6 +83,7 @@ TABLES = {
     "vcf_lines": LINES,
     "wide_lines": LINES,
     "project_files": FILE_LISTING,
+    "clipped_alignments": ALIGNMENTS,
 }
 
 

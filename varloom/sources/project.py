@@ -1,8 +1,7 @@
 """The inputs of a project, either as a folder of Parquet tables or as the usual files."""
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from varloom.sources.bed import parse_bed
 from varloom.sources.fasta import read_genome
 from varloom.sources.fastq import fastq_files, read_fastq
 from varloom.sources.lines import read_lines
+from varloom.sources.read_manifest import ReadManifest, literal_path
 from varloom.sources.vcf import read_vcf
 from varloom.storage import Folder
 
@@ -31,6 +31,7 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    _manifest: ReadManifest = field(init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -64,15 +65,14 @@ class Tables:
     def reads(self) -> DataFrame:
         return self.read("raw_reads")
 
-    @cached_property
-    def read_sets(self) -> dict[str, list[int]]:
-        """Each sample with a checksum of its reads, which neither their order nor their copies affect."""
-        reads = self.reads.selectExpr("sample_name", "xxhash64(read_name, mate, bases, quals) AS content").distinct()
-        sums = reads.groupBy("sample_name").agg(F.array(F.count("content"), F.bit_xor("content")))
-        return dict(sums.collect())
+    def read_sets(self, manifest_folder: str) -> dict[str, list]:
+        """Each sample with a checksum of its reads. Only files that are new to the manifest in the folder are read."""
+        self._manifest = ReadManifest(self.spark, self.path("raw_reads"), manifest_folder)
+        return self._manifest.samples()
 
     def reads_of(self, read_sets: Sequence[str]) -> DataFrame:
-        return self.reads.where(F.col("sample_name").isin(list(read_sets)))
+        """The reads of some of the samples that `read_sets` has found."""
+        return self._manifest.reads_of(read_sets)
 
     @property
     def gff_lines(self) -> DataFrame:
@@ -115,13 +115,16 @@ class Files:
         return parse_bed(read_lines(self.spark, self.bed))
 
     @cached_property
-    def read_sets(self) -> dict[str, list]:
-        """Each sample with the paths, sizes and times of its files, which show a change."""
+    def _files(self) -> dict[str, list]:
         return fastq_files(self.spark, self.fastq)
 
+    def read_sets(self, manifest_folder: str) -> dict[str, list]:
+        """Each sample with the paths, sizes and times of its files. These show a change, so no manifest is needed."""
+        return self._files
+
     def reads_of(self, read_sets: Sequence[str]) -> DataFrame:
         """The reads, unpacked once: gzip cannot be split, and trimming passes over them several times."""
-        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file[0]) for name in read_sets for file in self.read_sets[name]]
+        paths = [literal_path(file[0]) for name in read_sets for file in self._files[name]]
         return checkpoint(fan_out(read_fastq(self.spark, paths), "sample_name", "read_name"))
 
     @cached_property
