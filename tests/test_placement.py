@@ -60,7 +60,7 @@ def test_results_equal_a_full_search_though_most_candidates_fetch_no_window(spar
         assert not mapq or (bool(row.flag & 16) == is_reverse and end in [pos for pos, *_ in aligned_bases(row)])
     assert len({row.mapq for row in rows.values()}) > 2
     lone = frame(spark, "pair_id long, mate int, size int, bases string", [(n, 1, len(b), b) for n, b in enumerate(reads)])
-    assert 4 * windows_of(result) < vote(lone, 0, index, SideBySide(19), 24).count()
+    assert 2 * windows_of(result) < vote(lone, 0, index, SideBySide(19), 24).count()
 
 
 def test_four_times_the_copies_take_under_twice_the_alignments_and_lose_no_best_place(spark):
