@@ -1,7 +1,9 @@
 """All personal data and credentials here are made up for the tests."""
 
+import random
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -91,6 +93,41 @@ def test_only_the_value_of_a_secret_changes(spark):
     assert re.fullmatch(r'api_key = "\d{10}[a-f]{6}\d{4}"', row.text) and "0123456789" not in row.text
 
 
+def test_no_neighbour_hides_a_valid_value(spark):
+    values = [value for _, value in VALUES] + ["BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    neighbours = ["order 2024", "100 EUR", "7", "1234 5678", "ABCD", "DE00", "2023-02-29", "+9", "300.1.2.3"]
+    cases = [(f"{before} {value} {after}", value) for before, value, after in product(neighbours, values, neighbours)]
+    rows = rewritten(spark, [text for text, _ in cases])
+    assert not [row.text for row, (_, value) in zip(rows, cases) if value in row.text]
+
+
+def test_no_substring_that_is_a_card_number_is_left(spark):
+    rng = random.Random(1)
+    texts = [" ".join(f"{rng.randrange(10_000):04}" for _ in range(30)) for _ in range(100)]
+    for text, row in zip(texts, rewritten(spark, texts)):
+        for start in range(0, len(text) - 18, 5):
+            card = [int(c) for c in text[start : start + 19] if c != " "]
+            is_valid = (sum(card[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[::2])) % 10 == 0
+            assert not is_valid or text[start : start + 19] not in row.text
+
+
+def test_long_secrets_and_those_without_a_digit_are_replaced(spark):
+    secrets = {"token=": "aB3x" * 150, "api_key: '": "z9" * 50_000, "password: ": "correcthorsebattery"}
+    *rows, prose = rewritten(spark, [*map("".join, secrets.items()), "the key: understanding"])
+    for row, (name, secret) in zip(rows, secrets.items()):
+        assert row.pii_spans == [{"kind": "secret", "start": len(name), "end": len(name + secret)}]
+        assert secret[:12] not in row.text and secret[-12:] not in row.text
+    assert not prose.pii_spans
+
+
+def test_every_layout_of_dates_is_permuted_one_to_one(spark):
+    days = [datetime(1950, 1, 1) + timedelta(n) for n in range(8000)]
+    layouts = ["%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%m.%d.%Y", "%d-%m-%Y", "%Y-%m-%d", "%d %B %Y"]
+    texts = ["; ".join(f"{day:{layout}}" for day in days) for layout in layouts]
+    for layout, row in zip(layouts, rewritten(spark, texts)):
+        assert len({datetime.strptime(value, layout) for value in row.text.split("; ")}) == len(days)
+
+
 def test_invalid_values_and_odd_texts_are_left_alone(spark):
     invalid = ["4111111111111112", "2023-02-29", "300.1.2.3", "1.2.3.4.5", "666-12-3456", "DE00370400440532013000"]
     texts = [*invalid, "version 4.0 @ 3.14159265358979", "1" * 100_000, "a@" * 50_000, *dict(odd_rows()).values()]

@@ -4,11 +4,14 @@ A value is validated, and then permuted under a secret key among the valid value
 Equal values so get equal pseudonyms in every document, without a shuffle or a table of originals.
 """
 
+import hashlib
 import re
 import string
 import unicodedata
-from collections.abc import Callable
+from calendar import monthrange
+from collections.abc import Callable, Iterator
 from datetime import date
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +25,15 @@ from varloom.llm.texts import per_text, struct_of
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _RESULT = "struct<text string, pii_spans array<struct<kind string, start int, end int>>>"
 
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_YEARS = range(1900, 2100)
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH = f"(?i:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in _MONTHS)})"
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# A longer secret is permuted in parts of this many characters, each keyed by those before it.
+_SECRET_PART = 512
+_SECRET_NAMES = "token|secret|passw(?:or)?d|key"
+# A colon also occurs in prose, so it assigns only a value that is quoted or has a digit, or a password.
+_ASSIGNS = r"""(?:= ?|: ?(?=["']|[A-Za-z_+/-]*+[0-9]))"""
 
 
 def _alphabet(character: str) -> str:
@@ -48,12 +56,17 @@ def _email(key: bytes, value: str) -> str:
     return f"{_respell(key, 'email', name)}.{top_domain}"
 
 
-def _secret(key: bytes, value: str) -> str | None:
-    if not any(map(str.isdigit, value)):
-        return None
-    if set(value) <= set(string.hexdigits):
-        return _respell(key, "secret", value, lambda c: string.digits if c.isdigit() else "abcdef")
-    return _respell(key, "secret", value)
+def _hex_alphabet(character: str) -> str:
+    return string.digits if character.isdigit() else "abcdef"
+
+
+def _secret(key: bytes, value: str) -> str:
+    alphabet = _hex_alphabet if set(value) <= set(string.hexdigits) else _alphabet
+    parts, tweak = [], "secret"
+    for part in (value[first : first + _SECRET_PART] for first in range(0, len(value), _SECRET_PART)):
+        parts.append(_respell(key, tweak, part, alphabet))
+        tweak = hashlib.sha256(f"{tweak} {part.lower()}".encode()).hexdigest()
+    return "".join(parts)
 
 
 def _luhn_remainder(value: str) -> int:
@@ -103,6 +116,15 @@ def _phone(key: bytes, value: str) -> str | None:
     return country + _respell(key, "phone", value[len(country) :])
 
 
+def _other_day(key: bytes, old: date) -> date:
+    """Days that could be taken for a month are permuted among themselves, so every layout stays one to one."""
+    fields, days = [old.year, old.month, old.day], range(1, 13) if old.day <= 12 else range(13, 32)
+    while True:
+        year, month, day = fields = permute(key, "date", fields, [_YEARS, range(1, 13), days])
+        if day <= monthrange(year, month)[1]:
+            return date(year, month, day)
+
+
 def _date(key: bytes, value: str) -> str | None:
     """Dots mean day before month. Slashes and dashes mean month before day, unless that is no date."""
     fields = re.findall(r"\w+", value)
@@ -111,10 +133,9 @@ def _date(key: bytes, value: str) -> str | None:
         year, month, day = (fields[order.index(part)] for part in "ymd")
         try:
             number = int(month) if month.isdigit() else [name[:3] for name in _MONTHS].index(month[:3].title()) + 1
-            (ordinal,) = permute(key, "date", [date(int(year), number, int(day)).toordinal()], [_DAYS])
+            new = _other_day(key, date(int(year), number, int(day)))
         except ValueError:
             continue
-        new = date.fromordinal(ordinal)
         if month.isdigit():
             width = min(len(month), len(day))
             new_month = str(new.month).zfill(width)
@@ -128,13 +149,15 @@ def _date(key: bytes, value: str) -> str | None:
 
 
 # For each kind of value: what precedes it, its pattern, and the function that gives its pseudonym if it is valid.
-# Of two kinds that match at one place, the first counts.
+# Of the valid values that begin at one place, the first kind counts, and of that the longest.
 _FORMATS = {
     "secret": (
-        r"""(?i:\w{0,24}(?:token|secret|passw(?:or)?d|key))["']? ?[=:] ?["']?""", r"[A-Za-z0-9_+/-]{12,512}", _secret
+        rf"""(?i:\w{{0,24}}(?:passw(?:or)?d ?: ?|(?:{_SECRET_NAMES})["']? ?{_ASSIGNS}))["']?""",
+        r"[A-Za-z0-9_+/-]{12,}",
+        _secret,
     ),
     "email": ("", r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": ("", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: ?[0-9]{1,3})?", _iban),
+    "iban": ("", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
     "card": (
         r"(?<![0-9]\.)", r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card
     ),
@@ -162,7 +185,9 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: tuple[str, ...] = KINDS) ->
     The kinds are e-mail addresses, phone, card, IBAN and social security numbers, IPv4 addresses,
     dates from 1900 to 2099, and assigned secrets. A pseudonym always differs from its value, and
     does not depend on separators, ASCII case or a date's layout. What fails validation (an
-    impossible date, an octet over 255, a wrong check digit) is left alone.
+    impossible date, an octet over 255, a wrong check digit) is left alone, but is searched for valid
+    values within it. A secret is 12 or more letters, digits and `_+/-`, of any length, that are assigned
+    to a name ending in key, token, secret or password. Shorter ones and other characters stay.
 
     A null text becomes empty. Texts without personal data stay as they are, as do all other columns
     but an earlier `pii_spans`. Repeated rows get equal results, and an empty table stays empty.
@@ -174,15 +199,14 @@ def pseudonyms(key: bytes, kinds: tuple[str, ...] = KINDS) -> Column:
     """The new `text` and the `pii_spans` of `pseudonymize`, as one struct."""
     if not key or not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"Pseudonyms need a key, and kinds from {KINDS}")
-    choices = [f"{before}(?P<{kind}>{pattern})" for kind, (before, pattern, _) in _FORMATS.items() if kind in kinds]
-    finder = re.compile(rf"(?<!\w)(?:{'|'.join(choices)})(?:(?!\w)|(?=T[0-9]{{2}}:))")
+    finder = _Finder(key, kinds)
 
     def rewrite(texts: pa.Array) -> pa.Array:
-        # Every format has a digit or an at sign, which spares most texts the search.
-        suspects = pc.match_substring_regex(texts, "[0-9@]")
+        # Every format has a digit, an at sign or a secret's name, which spares most texts the search.
+        suspects = pc.match_substring_regex(texts, f"[0-9@]|(?i:{_SECRET_NAMES})")
         new_texts, spans = [], [[]] * len(texts)
         for row in np.flatnonzero(suspects):
-            new_text, spans[row] = _rewrite(texts[row].as_py(), finder, key)
+            new_text, spans[row] = finder.rewrite(texts[row].as_py())
             new_texts.append(new_text)
         return struct_of(
             text=pc.replace_with_mask(texts, suspects, pa.array(new_texts, texts.type)),
@@ -192,13 +216,31 @@ def pseudonyms(key: bytes, kinds: tuple[str, ...] = KINDS) -> Column:
     return per_text(lambda: rewrite, _RESULT)
 
 
-def _rewrite(text: str, finder: re.Pattern, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
-    pieces, spans, copied, growth = [], [], 0, 0
-    for match in finder.finditer(text):
-        kind = match.lastgroup
-        if pseudonym := _FORMATS[kind][2](key, match[kind]):
-            start, end = match.span(kind)
-            pieces += text[copied:start], pseudonym
-            spans.append((kind, start + growth, start + growth + len(pseudonym)))
-            copied, growth = end, growth + len(pseudonym) - (end - start)
-    return "".join([*pieces, text[copied:]]), spans
+class _Finder:
+    """Finds the valid values of some kinds. A match that is not valid hides nothing that lies in or across it."""
+
+    def __init__(self, key: bytes, kinds: tuple[str, ...]):
+        patterns = {kind: f"{before}({pattern})" for kind, (before, pattern, _) in _FORMATS.items() if kind in kinds}
+        ending = r"(?:(?!\w)|(?=T[0-9]{2}:))"
+        self._any = re.compile(rf"(?<!\w)(?:{'|'.join(patterns.values())}){ending}")
+        self._key, self._each = key, {kind: re.compile(pattern + ending) for kind, pattern in patterns.items()}
+
+    def _values_at(self, text: str, start: int) -> Iterator[tuple[str, re.Match, str]]:
+        """The kind, match and pseudonym of each valid value that begins at a place."""
+        for kind, pattern in self._each.items():
+            if longest := pattern.match(text, start):
+                shorter = (end for end in range(longest.end() - 1, longest.start(1), -1) if not text[end].isalnum())
+                for match in filter(None, chain([longest], (pattern.fullmatch(text, start, end) for end in shorter))):
+                    if pseudonym := _FORMATS[kind][2](self._key, match[1]):
+                        yield kind, match, pseudonym
+
+    def rewrite(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
+        pieces, spans, searched, copied, growth = [], [], 0, 0, 0
+        while candidate := self._any.search(text, searched):
+            searched = candidate.start() + 1
+            for kind, match, pseudonym in islice(self._values_at(text, candidate.start()), 1):
+                start, searched = match.span(1)
+                pieces += text[copied:start], pseudonym
+                spans.append((kind, start + growth, start + growth + len(pseudonym)))
+                copied, growth = searched, growth + len(pseudonym) - (searched - start)
+        return "".join([*pieces, text[copied:]]), spans
