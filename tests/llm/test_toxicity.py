@@ -1,14 +1,16 @@
+import math
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import column_by_id, documents, labels, prose
 from tests.support import rows_of
 from varloom.llm import jobs
-from varloom.llm.toxicity import drop_toxic, hashed_features, score_toxicity, train_toxicity
+from varloom.llm.toxicity import drop_toxic, feature_values, fit_ftrl, hashed_features, score_toxicity, train_toxicity
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -44,6 +46,29 @@ def test_a_skip_gram_is_learned_into_a_sparse_model(spark):
     assert not len(train_toxicity(docs, marks, max_bytes=300).weights)
 
 
+def test_the_weights_equal_those_of_plain_ftrl_on_every_feature():
+    rng = random.Random(2)
+    examples = [sorted({int(300 ** rng.random()) for _ in range(12)}) for _ in range(300)]
+    marks, values = [int(7 in own or 20 in own) for own in examples], [rng.uniform(0.1, 3) for _ in range(300)] + [1]
+    prior, z, n = math.log((sum(marks) + 1) / (301 - sum(marks))), [0.0] * 301, [0.0] * 301
+
+    def weight(i):
+        return -math.copysign(max(abs(z[i]) - 4 * (i < 300), 0), z[i]) / ((1 + math.sqrt(n[i])) / 0.6 + 0.1)
+
+    for own, label in list(zip(examples, marks)) * 5:
+        weights = {i: weight(i) for i in [*own, 300]}
+        error = 1 / (1 + math.exp(-prior - sum(w * values[i] for i, w in weights.items()))) - label
+        for i, w in weights.items():
+            gradient = error * values[i]
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.6 * w
+            n[i] += gradient**2
+    model = fit_ftrl(list(map(np.array, examples)), np.array(marks), np.array(values[:300]))
+    expected = {i: weight(i) * values[i] for i in range(300) if weight(i)}
+    assert dict(zip(model.features, model.weights)) == pytest.approx(expected, rel=1e-5) and len(expected) < 60
+    assert model.intercept == pytest.approx(prior + weight(300))
+    assert feature_values(list(map(np.array, examples)), np.array(marks)).min() > 0
+
+
 def test_no_labels_repeated_rows_clashing_columns_and_empty_tables(spark):
     docs = documents(spark, [(None, None), (1, "a"), (1, "a")])
     docs = docs.withColumns({"score": F.lit("x"), "label": F.lit("mine")})

@@ -5,6 +5,7 @@ Trenches", 2013). Each feature has its own learning rate, and the L1 penalty lea
 weights at exactly zero, so the model that goes to the executors is a short list.
 """
 
+import logging
 import string
 from dataclasses import dataclass
 
@@ -26,8 +27,8 @@ _GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 _STEM_LETTERS = 5
 # How many examples of no evidence are added to each feature's frequencies.
 _SMOOTHING = 4.0
-# A feature is learned only if the logs of its two frequencies lie at least this far apart.
-_LEAST_VALUE = 1.0
+# The value of a feature whose frequencies tell nothing.
+_BASE_VALUE = 0.1
 
 _PUNCTUATION_TO_SPACE = np.frombuffer(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), dtype=np.uint8
@@ -85,7 +86,7 @@ def train_toxicity(
     """Fit the model on documents that `labels` (doc_id, label) marks as toxic (1) or not (0).
 
     The sample has at most `max_rows` whole documents and `max_bytes` of text. The executors hash
-    and count it, and only the numbers of its telling features are collected. Null labels are
+    it, and all its features are collected, at about three times its size. Null labels are
     ignored. Without any label, every score is 0.5. `options` go to `fit_ftrl`.
     """
     sample = labelled_sample(docs, labels, max_rows).where(F.octet_length("text") <= max_bytes)
@@ -93,44 +94,37 @@ def train_toxicity(
     count = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, side="right")
     if count < len(drawn):
         sample = sample.where(F.col("draw") < drawn["draw"][count].as_py())
+    table = sample.select("draw", per_text(lambda: _feature_lists, "array<int>").alias("features")).toArrow()
+    examples = [table["features"][row].values.to_numpy() for row in np.argsort(table["draw"].to_numpy())]
     truth = drawn["label"].to_numpy()[:count]
-    used, values = _telling_features(sample, float(logistic(prior_log_odds(truth))))
-    table = sample.select("draw", _feature_lists(used).alias("features")).toArrow().sort_by("draw")
-    return fit_ftrl([row.values.to_numpy() for row in table["features"]], truth, used, values, **options)
+    return fit_ftrl(examples, truth, feature_values(examples, truth), **options)
 
 
-def _feature_lists(only: np.ndarray | None = None) -> Column:
-    def prepare() -> TextFunction:
-        wanted = None if only is None else np.bincount(only, minlength=1 << FEATURE_BITS) > 0
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    owners, features = hashed_features(texts)
+    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))
 
-        def lists(texts: pa.Array) -> pa.Array:
-            owners, features = hashed_features(texts, wanted)
-            bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-            return pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))
 
-        return lists
+def feature_values(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The positive value of each feature where it is present.
 
-    return per_text(prepare, "array<int>")
-
-
-def _telling_features(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The features that recur and are clearly more frequent under one label, and the value of each where present.
-
-    The value is the log ratio of the two frequencies (Wang and Manning, 2012). It lets the few
-    telling words of a long text learn faster than the many that tell little.
+    It grows with the log ratio of the feature's frequencies under the two labels (Wang and Manning,
+    2012), so that the few telling words of a long text learn faster than the many that tell little.
+    Small ratios are mostly chance, and are shrunk. One occurrence under each label is left out, or a
+    text's own rare words would betray its label.
     """
-    toxic, other = F.sum("label") / toxic_share, F.count_if(F.col("label") == 0) / (1 - toxic_share)
-    counted = sample.select("label", F.explode_outer(_feature_lists()).alias("feature")).groupBy("feature")
-    counted = counted.agg(F.count("feature").alias("texts"), F.log((toxic + _SMOOTHING) / (other + _SMOOTHING)))
-    telling = counted.toDF("feature", "texts", "value").where(f"texts > 1 AND abs(value) >= {_LEAST_VALUE}")
-    table = telling.toArrow().sort_by("feature")
-    return table["feature"].to_numpy(), table["value"].to_numpy()
+    counts, share = np.zeros((2, 1 << FEATURE_BITS), dtype=np.float32), float(logistic(prior_log_odds(labels)))
+    for features, label in zip(examples, labels):
+        counts[label, features] += 1
+    other, toxic = (np.log(np.maximum(n - 1, 0) / part + _SMOOTHING) for n, part in zip(counts, (1 - share, share)))
+    ratio = np.abs(toxic - other)
+    return _BASE_VALUE + ratio * ratio / (ratio + 1)
 
 
 def fit_ftrl(
     examples: list[np.ndarray],
     labels: np.ndarray,
-    used: np.ndarray,
     values: np.ndarray,
     passes: int = 5,
     alpha: float = 0.6,
@@ -138,38 +132,44 @@ def fit_ftrl(
     l1: float = 4.0,
     l2: float = 0.1,
 ) -> ToxicityModel:
-    """Learn one example at a time. Each lists distinct features among the sorted `used`, which have these `values`."""
+    """Learn one example at a time. Each lists its distinct features, and only the L1 penalty decides which stay."""
     # The intercept is the last coordinate. Every example has it, and it bears no L1 penalty.
-    examples = [np.append(np.searchsorted(used, features), len(used)) for features in examples]
-    values, penalties = np.append(values, 1.0), np.append(np.full(len(used), l1), 0.0)
+    values, last = np.append(values, np.float32(1)), len(values)
     prior, pull, squares = prior_log_odds(labels), np.zeros(len(values)), np.zeros(len(values))
 
-    def weights_at(at) -> np.ndarray:
-        excess = np.maximum(np.abs(pull[at]) - penalties[at], 0)
+    def weights_at(at: np.ndarray) -> np.ndarray:
+        excess = np.maximum(np.abs(pull[at]) - l1 * (at < last), 0)
         return -np.sign(pull[at]) * excess / ((beta + np.sqrt(squares[at])) / alpha + l2)
 
-    for at, label in list(zip(examples, labels)) * passes:
-        weights, value, seen = weights_at(at), values[at], squares[at]
-        gradient = (logistic(prior + weights @ value) - label) * value
+    for features, label in list(zip(examples, labels)) * passes:
+        at = np.append(features, last)
+        weights, value, seen = weights_at(at), values[at].astype(float), squares[at]
+        gradient = (logistic(prior + (weights * value).sum()) - label) * value
         squares[at] = seen + gradient**2
         pull[at] += gradient - (np.sqrt(seen + gradient**2) - np.sqrt(seen)) / alpha * weights
-    *weights, intercept = weights_at(slice(None)) * values
-    kept = np.flatnonzero(weights)
-    return ToxicityModel(prior + float(intercept), used[kept].astype(np.int32), np.float32(weights)[kept])
+    kept = np.append(np.flatnonzero((pull[:last] > l1) | (pull[:last] < -l1)), last)
+    *weights, intercept = weights_at(kept) * values[kept]
+    return ToxicityModel(prior + float(intercept), kept[:-1].astype(np.int32), np.float32(weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that a document is toxic, in one pass without a shuffle.
 
     It depends on the whole text and on nothing else. Null, empty and wordless texts score by the
-    intercept alone. Every row stays, and an earlier `score` column is replaced.
+    intercept alone. Every row stays, an empty table stays empty, and an earlier `score` is replaced.
     """
     return docs.withColumn("score", _score(docs.sparkSession, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows of `docs`, unchanged, that score under `threshold`. A model without weights drops none."""
-    return docs.where(_score(docs.sparkSession, model) < threshold) if len(model.weights) else docs
+    """The rows of `docs`, unchanged, that score under `threshold`.
+
+    A model without weights cannot tell texts apart, so it drops none, with a warning.
+    """
+    if not len(model.weights):
+        logging.getLogger(__name__).warning("The toxicity model has learned nothing, so no document is dropped")
+        return docs
+    return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
