@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: toxicity, exact copies, near copies, personal data, packing.
 
 A stage takes the session, the documents that the stage before kept, and the folder of input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+texts of any length whole, ranks a null id after all others, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +14,44 @@ from varloom.storage import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones predicts to be toxic. Null texts score as empty."""
+    """Drop the documents that a model of the labelled ones predicts to be toxic.
+
+    Null texts score as empty ones, a score at the threshold goes, and repeated rows share their fate.
+    """
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, sf_dir), jobs.DECISION_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that differ only in white space. Null, empty and blank texts are one group."""
+    """Keep the longest of the texts that differ only in white space.
+
+    Ties go to the smallest id, and of repeated rows one stays. Null, empty and blank texts are one group.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of linked SimHash fingerprints."""
+    """Keep the document with the smallest id in each group of linked SimHash fingerprints.
+
+    Null and wordless texts have the fingerprint zero and link like any other. Of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. A null text becomes empty, and `n_chars` follows the new text."""
+    """Put pseudonyms in place of personal data. Every row stays, and repeated rows stay equal.
+
+    A null text becomes empty, and `n_chars` follows the new text.
+    """
     replaced = docs.withColumn("text", pii.pseudonyms(jobs.pseudonym_key(spark))["text"])
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document in a sequence of 1,024 tokens, with its token ids."""
+    """One row for each piece of a document in a sequence of 1,024 tokens, with its token ids.
+
+    A null or empty text is one end token, and a long one many pieces. Repeated rows are each packed, ties
+    in length go by id, and other columns are dropped.
+    """
     return jobs.packed_pieces(docs)
 
 
