@@ -5,9 +5,9 @@ share one of their first few. Lines are joined on those prefixes, under the leng
 filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), and the
 bitmap filter of Sandes et al., "Bitmap Filter" (2020). What passes is verified on the words themselves.
 
-A line needs only one earlier match, so large groups are never expanded into their pairs. Identical
-lines are settled by an aggregate, and crowds of near copies by comparing each with one leader.
-Settled lines still serve as matches, but search no further.
+A line needs only one earlier match. Identical lines are settled by an aggregate, and each line in a
+crowd of near copies by a semi-join that stops at its first verified match among the crowd's earliest.
+Settled lines still serve as matches, but search no further. Only the others go through the full join.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from varloom.execution import (
     broadcast_if_small,
+    can_broadcast,
     checkpoint,
     checkpoint_measuring,
     join_groups,
@@ -29,18 +30,21 @@ from varloom.execution import (
     union_all,
 )
 from varloom.functions import bind, derive, named
-from varloom.llm.texts import whole_text
 from varloom.storage import output_folder
 
 _PLACE = ["doc", "line_no"]
 _LINE = [*_PLACE, "digest"]
+_LINES = r"split(text, '\n')"
 _AFTER_EVERY_ID = 2**63 - 1
-# A line's bitmap gains a 64-bit word for every 64 of its tokens, up to this many words.
-_BITMAP = [f"bits{word}" for word in range(4)]
-# A prefix token in more lines than this gets a leader.
-_CROWD = 32
+# A line has each 64-bit word of its bitmap if it has more tokens than this.
+_BITMAP = {"bits0": 0, "bits1": 72, "bits2": 168, "bits3": 264}
+# Crowds and hot tokens are looked for in one of so many lines. That decides only which join finds a match.
+_PROBED_ONE_IN = 8
+# How many of a crowd's earliest lines the others are held against. Spark finds up to 1,000 on the map side.
+_LEADERS = 1000
 # Token frequencies are kept in at most 2 to this power counters, so their table has at most 16 MB.
 _MOST_COUNTER_BITS = 22
+_FEWEST_COUNTER_BITS = 14
 _FAST_GROUP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
@@ -59,16 +63,15 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, slice_rows: int =
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    # Splitting a text repairs its invalid bytes, so only those that are returned whole need that done apart.
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = derive(texts, doc=f"coalesce(doc_id, {_AFTER_EVERY_ID})")
     with releasing_shuffles(docs.sparkSession):
         sketches = _sketch_lines(texts, similarity)
         originals = sketches.where("NOT is_copy")
-        loads = _postings(originals, "prefix").groupBy("token")
-        loads = loads.agg(*named(group_size="count(1)", pivot="min(digest ^ xxhash64(token)) ^ xxhash64(token)"))
-        crowds = checkpoint(loads.where(f"group_size > {min(_CROWD, slice_rows)}"))
-        followers = _verified(_leader_pairs(originals, crowds, similarity), texts, similarity)
-        hot_tokens = crowds.where(f"group_size > {slice_rows}").select("token")
+        crowds = checkpoint(_crowded_tokens(originals, similarity, slice_rows))
+        followers = checkpoint(_followers(originals, crowds.where("is_dense"), texts, similarity))
+        hot_tokens = crowds.where("slices > 1").select("token")
         rest = _verified(_prefix_pairs(originals, followers, hot_tokens, similarity, slice_rows), texts, similarity)
     return _without(texts, union_all(sketches.where("is_copy").select(*_LINE), followers, rest))
 
@@ -92,29 +95,35 @@ def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
     A token is a word's hash with its counter replaced by that counter's rank, so that sorting puts
     the rarest first. Words with equal hashes stay separate entries, and can only add candidates.
     """
-    lines = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    lines = texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)")
     lines = lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
     lines = derive(lines, digest="xxhash64(line)", second_digest="xxhash64(1, line)")
     contents = lines.groupBy("digest", "second_digest")
     contents = contents.agg(*named(first="min(struct(doc, line_no))", group_size="count(1)"))
-    repeated = contents.where("group_size > 1")
+    repeated, figures = checkpoint_measuring(contents.where("group_size > 1"), size="64 * count(1)")
 
-    # About four counters for each document keep the rare words apart from the common ones.
-    counter_bits = min(texts.count().bit_length() + 2, _MOST_COUNTER_BITS)
+    def with_first_copy(rows: DataFrame) -> DataFrame:
+        return join_groups(rows, repeated, ["digest", "second_digest"], "doc, line_no", figures["size"], "left")
+
+    is_copy, words = "coalesce(first < struct(doc, line_no), false)", _word_set("line")
+    # Copies are spared the work on their words, unless finding them would take a shuffle of all texts.
+    if marks_first := can_broadcast(texts.sparkSession, figures["size"]):
+        lines, words = with_first_copy(lines), f"if({is_copy}, NULL, {words})"
+    # About one counter for each document keeps the rare words apart from the common ones.
+    counter_bits = min(max(texts.count().bit_length(), _FEWEST_COUNTER_BITS), _MOST_COUNTER_BITS)
     # Spark sorts an array without boxing only if its type rules out nulls.
     token = f"coalesce(hash(word) ^ to_rank[{_counter('word', counter_bits)}], 0)"
     ranked = lines.withColumn("to_rank", _rank_table(texts, counter_bits)).select(
-        *_LINE, "second_digest", *named(tokens=f"sort_array(transform({_word_set('line')}, word -> {token}))")
+        *lines.drop("line").columns, *named(tokens=f"sort_array(transform({words}, word -> {token}))")
     )
     sketch = {
         "size": "size(tokens)",
         "prefix": f"slice(tokens, 1, {_prefix_length('size(tokens)', similarity)})",
-        **{name: _bitmap_word(word) for word, name in enumerate(_BITMAP)},
+        **{name: _bitmap_word(word, fewest) for word, (name, fewest) in enumerate(_BITMAP.items())},
     }
-    sketches = ranked.select(*_LINE, "second_digest", *named(**sketch))
-    sketches = join_groups(sketches, repeated, ["digest", "second_digest"], "doc, line_no", how="left")
-    sketches = derive(sketches, is_copy="coalesce(first < struct(doc, line_no), false)")
-    sketches = sketches.select(*_LINE, "is_copy", *named(**{name: f"if(is_copy, NULL, {name})" for name in sketch}))
+    sketches = ranked.select("*", *named(**sketch)).drop("tokens")
+    sketches = sketches if marks_first else with_first_copy(sketches)
+    sketches = sketches.select(*_LINE, *named(is_copy=is_copy), *sketch)
     with _room_for_groups(texts.sparkSession, counter_bits):
         return save(sketches, output_folder(texts.sparkSession, None, "line-sketches"))
 
@@ -137,10 +146,10 @@ def _counter(word: str, counter_bits: int) -> str:
 def _rank_table(texts: DataFrame, counter_bits: int) -> Column:
     """An array with, for each counter, the bits to flip in a word's hash so that it sorts by the counter's rank.
 
-    Every word of the corpus is counted. Words that share a counter seem more frequent than they are,
-    which costs no match: any order is correct, as long as all lines use the same.
+    All that stands between spaces and line feeds in the corpus is counted. Words that share a counter
+    seem more frequent than they are, which costs no match: any order is correct if all lines use it.
     """
-    words = texts.selectExpr("replace(text, chr(10), ' ') AS text").selectExpr(f"explode({_words('text')}) AS word")
+    words = texts.selectExpr("explode(split(lower(replace(text, chr(10), ' ')), ' ')) AS word")
     counters, last = words.select(*named(counter=_counter("word", counter_bits))), (1 << counter_bits) - 1
     counts = counters.union(texts.sparkSession.range(last + 1)).groupBy("counter").count()
     by_rank = f"sort_array(collect_list(shiftleft(count, {counter_bits}) | counter))"
@@ -155,45 +164,83 @@ def _prefix_length(size: str, share: Fraction) -> str:
     return f"int({size} * {share.denominator - share.numerator}L div {share.denominator} + 1)"
 
 
-def _bitmap_word(word: int) -> str:
+def _bitmap_word(word: int, fewest: int) -> str:
     """SQL for a word in which each token flips one bit. Word 0 has all tokens; each other has its own part of them."""
     flipped = "bits ^ shiftleft(1L, t)"
     if word:
         flipped = f"if(t & {64 * (len(_BITMAP) - 1)} = {64 * word}, {flipped}, bits)"
-    return f"if(size(tokens) > {64 * word}, aggregate(tokens, 0L, (bits, t) -> {flipped}), NULL)"
+    return f"if(size(tokens) > {fewest}, aggregate(tokens, 0L, (bits, t) -> {flipped}), NULL)"
 
 
-def _postings(sketches: DataFrame, prefix: str) -> DataFrame:
-    """A row for each prefix `token`, with the number of tokens `left` from there on."""
+def _postings(sketches: DataFrame, prefix: str, similarity: Fraction) -> DataFrame:
+    """A row for each prefix `token`, with its `reach`: the longest line that the tokens from there on can match."""
+    part, whole = similarity.numerator, similarity.denominator
     exploded = sketches.selectExpr("*", f"posexplode({prefix}) AS (position, token)")
-    return derive(exploded, left="size - position").drop("prefix", "position", "is_copy")
+    reach = f"int({whole + part}L * (size - position) div {part} - size)"
+    return derive(exploded, reach=reach).drop("prefix", "position", "is_copy")
 
 
-def _may_match(similarity: Fraction) -> Column:
-    """What holds for the postings `a` and `b` of the first token that two similar lines share."""
+def _bitmaps_agree(similarity: Fraction) -> str:
+    """SQL for the bitmap filter on the lines `a` and `b`. They differ in at least as many tokens as it shows bits."""
     part, whole = similarity.numerator, similarity.denominator
-    # Lines differ in at least as many tokens as their bitmaps do in bits. Word 0 stands in for parts that one lacks.
+    # Word 0 stands in for the parts that either line lacks.
     parts = [f"coalesce(a.{name} ^ b.{name}, 0L)" for name in _BITMAP]
     differing = " + ".join(f"bit_count({bits})" for bits in [" ^ ".join(parts), *parts[1:]])
-    length_filter = f"{whole}L * least(a.size, b.size) >= {part}L * greatest(a.size, b.size)"
-    positional_filter = f"{whole + part}L * least(a.left, b.left) >= {part}L * (a.size + b.size)"
-    bitmap_filter = f"{whole + part}L * ({differing}) <= {whole - part}L * (a.size + b.size)"
-    return F.expr(f"{length_filter} AND {positional_filter} AND {bitmap_filter}")
+    return f"{whole + part}L * ({differing}) <= {whole - part}L * (a.size + b.size)"
+
+
+def _may_match(similarity: Fraction) -> str:
+    """SQL for what holds at the first token that two similar lines share. Reach is length and positional filter."""
+    return f"b.size <= a.reach AND a.size <= b.reach AND {_bitmaps_agree(similarity)}"
+
+
+def _are_similar(one: str, other: str, similarity: Fraction) -> str:
+    """SQL for the exact test on two arrays of distinct words."""
+    part, whole, sizes = similarity.numerator, similarity.denominator, f"(size({one}) + size({other}))"
+    return f"{sizes} > 0 AND {whole}L * {sizes} >= {whole + part}L * size(array_union({one}, {other}))"
 
 
-def _leader_pairs(sketches: DataFrame, crowds: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pair the lines that resemble a crowd's pivot with the earliest of them.
+def _crowded_tokens(sketches: DataFrame, similarity: Fraction, slice_rows: int) -> DataFrame:
+    """The prefix tokens that need several `slices`, or whose lines are so alike that the token `is_dense`.
 
-    The pivot is an arbitrary member, so it most likely belongs to any group of near copies that fills the crowd.
+    Each probed line is compared with one other of its token, at random. Two successes mean that a line
+    has about twice `_PROBED_ONE_IN` matches there.
     """
-    drawn = sketches.join(lookup_table(crowds.withColumnRenamed("pivot", "digest")), "digest")
-    pivots = derive(drawn, left="size - array_position(prefix, token) + 1").drop("prefix").dropDuplicates(["token"])
-    pivots = pivots.select("token", "group_size", F.struct("size", "left", *_BITMAP).alias("b"))
-    postings = _postings(sketches, "prefix")
-    alike = join_groups(postings, pivots, ["token"], "digest").alias("a").where(_may_match(similarity))
-    alike = checkpoint(alike.select("token", F.struct(*_PLACE).alias("later")))
-    leaders = alike.groupBy("token").agg(*named(earlier="min(later)", group_size="count(1)")).where("group_size > 1")
-    return join_groups(alike, leaders, ["token"], "later").where("earlier < later").select("earlier", "later")
+    probed = _postings(sketches.where(f"pmod(digest, {_PROBED_ONE_IN}) = 0"), "prefix", similarity)
+    line = f"struct(size, reach, {', '.join(_BITMAP)}) AS a"
+    paired = derive(
+        probed.selectExpr("token", line, "hash(digest, token) AS draw", "spark_partition_id() div 256 AS source"),
+        b="lag(a) OVER (PARTITION BY token, source ORDER BY draw)",
+    )
+    counts = paired.groupBy("token").agg(*named(probed="count(1)", is_dense=f"count_if({_may_match(similarity)}) > 1"))
+    return derive(counts, slices=f"ceil(probed * {_PROBED_ONE_IN} / {slice_rows})").where("is_dense OR slices > 1")
+
+
+def _followers(sketches: DataFrame, dense_tokens: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
+    """The lines that match an earlier leader of their crowd. A line's crowd is that of its commonest dense token."""
+    members = (
+        sketches.selectExpr("*", "explode(prefix) AS token")
+        .join(lookup_table(dense_tokens), "token")
+        .groupBy(*_PLACE, "size", *_BITMAP)
+        .agg(*named(crowd="max(struct(probed, token, slices))"))
+        .select(*_PLACE, "size", *_BITMAP, "crowd.token", "crowd.slices")
+    )
+    members = derive(_with_lines(members, texts), digest="xxhash64(line)", words=_word_set("line")).drop("line")
+    members = checkpoint(members)
+    ranked = derive(members, rank="row_number() OVER (PARTITION BY token ORDER BY doc, line_no)")
+    leaders = derive(ranked.where(f"rank <= {_LEADERS}"), slice="explode(sequence(0, slices - 1))")
+    matches = f"""a.token = b.token AND a.slice = b.slice AND (b.doc < a.doc OR b.doc = a.doc AND b.line_no < a.line_no)
+        AND {_bitmaps_agree(similarity)} AND {_are_similar("a.words", "b.words", similarity)}"""
+    dealt = derive(members, slice="pmod(digest, slices)").alias("a")
+    return dealt.join(leaders.alias("b").hint("merge"), F.expr(matches), "left_semi").select(*_LINE)
+
+
+def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `line` at each `doc` and `line_no`. Documents without any are not split."""
+    fields = [name for name in places.columns if name != "doc"]
+    wanted = lookup_table(places.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("wanted")))
+    fetched = bind("transform(wanted, own -> struct(own AS own, get(lines, own.line_no) AS line))", lines=_LINES)
+    return texts.join(wanted, "doc").selectExpr("doc", f"inline({fetched})").select("doc", "own.*", "line")
 
 
 def _prefix_pairs(
@@ -207,8 +254,8 @@ def _prefix_pairs(
     flags = lookup_table(settled.selectExpr("digest", "true AS settled").distinct())
     sketches = derive(sketches.join(flags, "digest", "left"), settled="settled IS NOT NULL")
     shorter = f"slice(prefix, 1, {_prefix_length('size', 2 * similarity / (1 + similarity))})"
-    probes = _postings(sketches.where("NOT settled"), "prefix")
-    index = _postings(sketches, f"if(settled, prefix, {shorter})")
+    probes = _postings(sketches.where("NOT settled"), "prefix", similarity)
+    index = _postings(sketches, f"if(settled, prefix, {shorter})", similarity)
     probes, index, keys = _sliced(probes, index, hot_tokens, slice_rows)
     pairs = probes.alias("a").join(index.alias("b").hint("merge"), keys).where(_may_match(similarity))
     pairs = pairs.select(*named(probe="struct(a.doc, a.line_no)", found="struct(b.doc, b.line_no)"), "b.settled")
@@ -243,22 +290,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Fraction) -> DataF
     if not figures["rows"]:
         return pairs.selectExpr("later.*", "0L AS digest")
     uses = pairs.selectExpr("inline(array(earlier, later))").groupBy(*_PLACE).agg(*named(group_size="count(1)"))
-    wanted = lookup_table(uses.groupBy("doc").agg(*named(wanted="collect_list(struct(line_no, group_size))")))
-    fetched = bind(
-        "transform(wanted, w -> struct(struct(doc, w.line_no) AS place, w.group_size, get(lines, w.line_no) AS line))",
-        lines=r"split(text, '\n')",
-    )
-    lines = texts.join(wanted, "doc").selectExpr(f"inline({fetched})")
+    lines = _with_lines(uses, texts).selectExpr("struct(doc, line_no) AS place", "group_size", "line")
     lines, figures = checkpoint_measuring(lines, size=total_bytes(lines))
     for side, other in (("earlier", "later"), ("later", "earlier")):
         own = lines.selectExpr(f"place AS {side}", "group_size", f"line AS {side}_line")
         pairs = join_groups(pairs, own, [side], other, figures["size"]).drop("group_size")
-    is_similar = bind(
-        f"{similarity.denominator}L * shared >= {similarity.numerator}L * (size(x) + size(y) - shared) AND shared > 0",
-        x=_word_set("earlier_line"),
-        y=_word_set("later_line"),
-        shared="size(x) + size(y) - size(array_union(x, y))",
-    )
+    is_similar = bind(_are_similar("x", "y", similarity), x=_word_set("earlier_line"), y=_word_set("later_line"))
     return checkpoint(pairs.where(is_similar).selectExpr("later.*", "xxhash64(later_line) AS digest").distinct())
 
 
@@ -270,12 +307,13 @@ def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
     found = f"array_intersect(transform(lines, (line, i) -> {mark('i', 'xxhash64(line)')}), marks)"
     marked = derive(
         texts.join(lookup_table(marks), "doc", "left"),
-        lines=r"split(text, '\n')",
+        lines=_LINES,
         removed_lines=f"if(marks IS NULL, array(), transform({found}, m -> int(shiftright(m, 32))))",
     )
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), i -> lines[i])"
     return marked.select(
         "doc_id",
-        *named(text=rf"if(marks IS NULL, text, array_join({remaining}, '\n'))", n_lines="bigint(size(lines))"),
+        *named(text=rf"if(marks IS NULL, make_valid_utf8(text), array_join({remaining}, '\n'))"),
+        *named(n_lines="bigint(size(lines))"),
         "removed_lines",
     )
