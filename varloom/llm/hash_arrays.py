@@ -77,21 +77,41 @@ class LocalFolder:
         return path
 
 
+class Shard:
+    """The arrays of one `shard_file`, read from it without a copy."""
+
+    def __init__(self, source: pa.NativeFile, shard_bits: int, columns: int):
+        arrays = pa.ipc.open_stream(source).read_next_batch().columns
+        self._starts, self._tails, self._codes, rows = (array.values.to_numpy() for array in arrays)
+        self._shard_bits, self._rows = shard_bits, rows.reshape(-1, columns)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Binary search, within every hash's bucket at once: which hashes are present, and their rows."""
+        starts, tails = self._starts, self._tails
+        buckets, wanted = _split(hashes, self._shard_bits, (len(starts) - 2).bit_length(), tails.dtype)
+        first, last = starts[buckets].astype(np.int64), starts[buckets + 1].astype(np.int64) - 1
+        places = np.minimum(first, last)
+        for power in reversed(range(int((last - places).max()).bit_length())):
+            probes = np.minimum(places + (1 << power), last)
+            places += (probes - places) * (tails[probes] <= wanted)
+        hits = np.flatnonzero((first <= last) & (tails[places] == wanted))
+        return hits, self._rows.take(self._codes[places[hits]], axis=0)
+
+
 class HashArrays:
     """One written table, whose shards are mapped when they are first needed."""
 
     def __init__(self, folder: LocalFolder, table: int, shard_bits: int, columns: int):
         self._folder, self._shard_bits, self._columns = folder.resolve() / f"table={table}", shard_bits, columns
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._mapped: dict[int, Shard | None] = {}
 
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            self._mapped[shard] = []
-            for file in self._folder.glob(f"shard={shard}/part-*"):
+    def _shard(self, number: int) -> Shard | None:
+        if number not in self._mapped:
+            self._mapped[number] = None
+            for file in self._folder.glob(f"shard={number}/part-*"):
                 with pa.memory_map(str(file)) as source:
-                    batch = pa.ipc.open_stream(source).read_next_batch()
-                self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
-        return self._mapped[shard]
+                    self._mapped[number] = Shard(source, self._shard_bits, self._columns)
+        return self._mapped[number]
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """A row of counts for each hash; zeros for one that the table lacks."""
@@ -100,23 +120,11 @@ class HashArrays:
         shards = (hashes >> 64 - self._shard_bits).view(np.int64)
         bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(hashes))
         for first, end in zip(bounds, bounds[1:]):
-            if arrays := self._arrays(shards[first]):
-                starts, tails, codes, rows = arrays
-                hits, places = self._search(hashes[first:end], starts, tails)
-                found[order[first + hits]] = rows.reshape(-1, self._columns).take(codes[places], axis=0)
+            if shard := self._shard(shards[first]):
+                hits, rows = shard.look_up(hashes[first:end])
+                found[order[first + hits]] = rows
         return found
 
-    def _search(self, hashes: np.ndarray, starts: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Binary search, within every hash's bucket at once: which hashes are present, and at what places."""
-        buckets, wanted = _split(hashes, self._shard_bits, (len(starts) - 2).bit_length(), tails.dtype)
-        first, last = starts[buckets].astype(np.int64), starts[buckets + 1].astype(np.int64) - 1
-        places = np.minimum(first, last)
-        for power in reversed(range(int((last - places).max()).bit_length())):
-            probes = np.minimum(places + (1 << power), last)
-            places += (probes - places) * (tails[probes] <= wanted)
-        hits = np.flatnonzero((first <= last) & (tails[places] == wanted))
-        return hits, places[hits]
-
 
 def _split(hashes: np.ndarray, shard_bits: int, bucket_bits: int, tail_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     rest = hashes << shard_bits

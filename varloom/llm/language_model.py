@@ -4,11 +4,11 @@ Every n-gram of the training texts is counted, and none is pruned. Words are cou
 ids that are small if they are frequent. The longest n-grams are then counted from the texts, and
 each shorter order from the order above it. Each order is one table of sorted hash arrays, with a row
 for every n-gram: its own count, and what is known of the words that follow it. Scoring maps these
-tables into memory and needs no shuffle.
+tables into memory and needs no shuffle, unless the model is too large for that.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,12 +17,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.execution import releasing_shuffles, union_all
+from varloom.execution import checkpoint, checkpoint_measuring, fan_out, releasing_shuffles, union_all
 from varloom.functions import named
 from varloom.llm.gram_counts import BLOCKS, Counts, Sharding, narrow, summed, unpacked
 from varloom.llm.hash_arrays import HashArrays, LocalFolder, shard_file, write_shards
+from varloom.llm.routed_lookups import REQUESTS, Answers, answered, requests
 from varloom.llm.rows import with_fields
-from varloom.llm.texts import factorize, hash_columns, hash_strings, per_text, split_words, struct_of, whole_text
+from varloom.llm.texts import (
+    CHUNK_BYTES,
+    TextFunction,
+    factorize,
+    hash_columns,
+    hash_strings,
+    per_text,
+    split_words,
+    struct_of,
+    whole_text,
+)
 from varloom.storage import Folder, output_folder
 
 # Word ids. An unknown word is in no table, and the start symbol pads the context of a text's first words.
@@ -54,6 +65,11 @@ class LanguageModel:
     shard_bits: int
     tallies: list[dict[str, int]]
 
+    @property
+    def columns(self) -> dict[int, int]:
+        """How many counts each order has for an n-gram. The highest has no followers."""
+        return {width: 1 if width == len(self.tallies) else 5 for width in range(1, len(self.tallies) + 1)}
+
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "LanguageModel":
         fields = Folder(spark, folder).read_json("model.json")
@@ -86,15 +102,60 @@ def train_language_model(
     return model
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, mapped_bytes: int = 4 << 30) -> DataFrame:
     """Add `n_tokens`, `n_known`, `score` (the text's log10 probability), `perplexity` and `base_score`.
 
     `base_score` is the log10 probability under word counts alone, each raised by a half. Unknown
     words share one more entry of the vocabulary, so all scores are finite. Null and empty texts are
-    one end token. Every row stays, and earlier columns of these names are replaced.
+    one end token. Every row stays, an empty table stays empty, and earlier columns of these names are replaced.
+
+    Every worker maps a model of up to `mapped_bytes`. For a larger one, the lookups are shuffled to the
+    shards instead, and the scores are the same.
     """
-    words, grams = (LocalFolder.of(docs.sparkSession, folder) for folder in (model.vocabulary.folder, model.folder))
-    return with_fields(docs, per_text(lambda: _Scorer(model, words, grams).score, _SCORES))
+    spark, folders = docs.sparkSession, (model.vocabulary.folder, model.folder)
+    if (size := sum(Folder(spark, folder).size() for folder in folders)) > mapped_bytes:
+        return _score_by_routing(docs, model, size)
+    words, grams = (LocalFolder.of(spark, folder) for folder in folders)
+
+    def prepare() -> TextFunction:
+        orders = (HashArrays(grams, width, model.shard_bits, count) for width, count in model.columns.items())
+        return _Scorer(model, [HashArrays(words, 0, model.vocabulary.shard_bits, 2), *orders]).score
+
+    return with_fields(docs, per_text(prepare, _SCORES))
+
+
+def _score_by_routing(docs: DataFrame, model: LanguageModel, model_bytes: int) -> DataFrame:
+    """Batches of texts ask first for their words, and with those ids for their n-grams."""
+    numbered = docs.select(F.struct("*").alias("own"), whole_text().alias("text"))
+    numbered = numbered.withColumn("row_no", F.monotonically_increasing_id())
+    numbered, figures = checkpoint_measuring(numbered, size="coalesce(sum(octet_length(text) + 1), 0)")
+    batch = f"pmod(xxhash64(row_no), {figures['size'] // CHUNK_BYTES + 1}) AS batch"
+    batches = fan_out(numbered.selectExpr(batch, "row_no", "text"), "batch").groupBy("batch")
+    vocabulary, replicas = model.vocabulary, figures["size"] // max(model_bytes, CHUNK_BYTES) + 1
+
+    def ask_for_words(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        _, hashes, _ = _tokens(rows["text"].combine_chunks())
+        return requests(key[0].as_py(), 0, hash_columns(hashes), vocabulary.shard_bits)
+
+    def ask_for_grams(key: tuple[pa.Scalar], rows: pa.Table, answers: pa.Table) -> pa.Table:
+        codes, hashes, sizes = _tokens(rows["text"].combine_chunks())
+        ids = narrow(Answers(answers, 0).look_up(hash_columns(hashes))[:, 1])
+        padded, _ = _padded(ids[codes], sizes, len(model.columns) - 1)
+        asked = (requests(key[0].as_py(), n, _gram_hashes(padded, n), model.shard_bits) for n in model.columns)
+        return pa.concat_tables(asked)
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        scorer = _Scorer(model, [Answers(answers, table) for table in (0, *model.columns)])
+        return pa.table({"row_no": rows["row_no"], "scores": scorer.score(rows["text"].combine_chunks())})
+
+    asked = batches.applyInArrow(ask_for_words, REQUESTS)
+    words = checkpoint(answered(asked, vocabulary.folder, vocabulary.shard_bits, {0: 2}, replicas))
+    asked = batches.cogroup(words.groupBy("batch")).applyInArrow(ask_for_grams, REQUESTS)
+    answers = union_all(words, answered(asked, model.folder, model.shard_bits, model.columns, replicas))
+    scores = batches.cogroup(answers.groupBy("batch")).applyInArrow(score, f"row_no long, scores {_SCORES}")
+    added = scores.schema["scores"].dataType.names
+    kept = (F.col("own")[name].alias(name) for name in docs.columns if name not in added)
+    return numbered.join(scores.hint("merge"), "row_no").select(*kept, "scores.*")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,6 +175,11 @@ def _padded(ids: np.ndarray, sizes: np.ndarray, padding: int) -> tuple[np.ndarra
     return padded, places
 
 
+def _gram_hashes(padded: np.ndarray, width: int) -> np.ndarray:
+    """Hash i is of the n-gram that starts at place i."""
+    return hash_columns(*(padded[at : len(padded) - width + 1 + at] for at in range(width)))
+
+
 def _shard_bits(spark: SparkSession, shards: int) -> int:
     return max(shards, spark.sparkContext.defaultParallelism - 1).bit_length()
 
@@ -216,15 +282,11 @@ def _discounts(tally: dict[str, int]) -> np.ndarray:
 
 
 class _Scorer:
-    """A task's view of a model."""
+    """A task's view of a model, given the table of the words and that of each order."""
 
-    def __init__(self, model: LanguageModel, words: LocalFolder, grams: LocalFolder):
+    def __init__(self, model: LanguageModel, tables: Sequence[HashArrays | Answers]):
         self._model, self._order = model, len(model.tallies)
-        self._words = HashArrays(words, 0, model.vocabulary.shard_bits, 2)
-        self._grams = [
-            HashArrays(grams, width, model.shard_bits, 1 if width == self._order else 5)
-            for width in range(1, self._order + 1)
-        ]
+        self._words, *self._grams = tables
 
     def score(self, texts: pa.Array) -> pa.Array:
         vocabulary = self._model.vocabulary
@@ -248,13 +310,11 @@ class _Scorer:
         context = np.array([[top["total"], top["ones"], top["twos"], top["distinct"] - top["ones"] - top["twos"]]])
         probability = 1 / (self._model.vocabulary.size + 1)
         for width, (table, tally) in enumerate(zip(self._grams, self._model.tallies), 1):
-            # Row i is about the n-gram that starts at place i.
-            windows = [padded[at : len(padded) - width + 1 + at] for at in range(width)]
             if width == 1:
                 numbers, distinct = factorize(padded)
                 rows = table.look_up(hash_columns(distinct.to_numpy())).take(numbers, axis=0)
             else:
-                rows = table.look_up(hash_columns(*windows))
+                rows = table.look_up(_gram_hashes(padded, width))
             count, total, discounts = rows[places - width + 1, 0], context[:, 0], _discounts(tally)
             mass = count - discounts[np.minimum(count, 3)] + context[:, 1:] @ discounts[1:] * probability
             probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
