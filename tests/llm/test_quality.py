@@ -1,8 +1,11 @@
+import math
+import shutil
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -85,6 +88,61 @@ def test_trees_are_monotone_even_where_the_labels_are_not():
     assert signs == [{1}, {-1}, {1, -1}]
 
 
+def noisy_labels():
+    """Three made-up features of five values each, and labels that follow from them in part."""
+    rng = np.random.default_rng(1)
+    features = rng.integers(0, 5, (300, 3)).astype(float)
+    return features, (features[:, 0] - (features[:, 1] - 2) ** 2 + rng.normal(0, 1, 300) > 0).astype(int)
+
+
+def boosted_by_hand(features, truth, terms, depth, ridge, least_gain, rate):
+    """The chances after one Newton tree for each term, a list of columns. Every split is tried on the rows."""
+    log_odds = np.full(len(truth), math.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1)))
+
+    def grow(rows, columns, depth, chance):
+        def step(some):
+            return sum(truth[n] - chance[n] for n in some) / (sum(chance[n] * (1 - chance[n]) for n in some) + ridge)
+
+        def worth(*sides):
+            return sum(step(some) * sum(truth[n] - chance[n] for n in some) / 2 for some in sides)
+
+        cuts = [features[:, column] <= value for column in columns for value in range(4)]
+        sides = max((([n for n in rows if c[n]], [n for n in rows if not c[n]]) for c in cuts), key=lambda s: worth(*s))
+        if depth and worth(*sides) > worth(rows) + least_gain:
+            for side in sides:
+                grow(side, columns, depth - 1, chance)
+        else:
+            log_odds[rows] += rate * step(rows)
+
+    for columns in terms:
+        grow(list(range(len(truth))), columns, depth, 1 / (1 + np.exp(-log_odds)))
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def test_the_lookup_tables_equal_trees_boosted_by_hand_on_one_feature_after_another():
+    features, truth = noisy_labels()
+    expected = boosted_by_hand(features, truth, [[0], [1], [2]] * 4, depth=2, ridge=2, least_gain=0, rate=0.1)
+    assert fit_additive_model(features, truth, pairs=0, cycles=4).probability(features) == pytest.approx(expected)
+
+
+def test_the_node_arrays_equal_trees_boosted_by_hand():
+    features, truth = noisy_labels()
+    expected = boosted_by_hand(features, truth, [[0, 1, 2]] * 5, depth=3, ridge=1, least_gain=0.1, rate=0.2)
+    forest = fit_forest(features, truth, np.zeros(3, dtype=int), trees=5, depth=3)
+    assert forest.probability(features) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("job", "fold", "folds"), [(jobs.classify_quality, 0, 5), (jobs.classify_toxicity, 2, 4)])
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path, job, fold, folds):
+    table = pq.read_table(data_root / "sf0.001/labels.parquet")
+    rows = table.to_pylist()
+    for row in (row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % folds == fold):
+        row.update(quality=1 - row["quality"], toxic=1 - row["toxic"])
+    pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / "labels.parquet")
+    shutil.copy(data_root / "sf0.001/documents.parquet", tmp_path)
+    assert_same_rows(job(spark, str(tmp_path)), rows_of(job(spark, str(data_root / "sf0.001"))))
+
+
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, [*((n, f"text {n}") for n in range(30)), (3, "text 3"), (None, "no id")])
     marks = labels(spark, [*((n, n % 2) for n in range(2, 60)), (0, None), (1, 7), (2, 1), (None, 1)])

@@ -79,7 +79,7 @@ def encode_texts(docs: DataFrame, rank_file: str | Path) -> DataFrame:
     """Add `ids`, the tokens of the whole text as little-endian unsigned 32-bit integers, and `n_tokens`.
 
     No special tokens are added or recognized. Null and empty texts have no ids. Every row stays,
-    nothing is shuffled, and earlier columns of these names are replaced.
+    an empty table stays empty, nothing is shuffled, and earlier columns of these names are replaced.
     """
     ranks = _shared(docs, rank_file)
 

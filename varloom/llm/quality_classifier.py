@@ -48,7 +48,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add `score`, the probability that a document is good, in one pass without a shuffle.
 
     It depends on the whole text and on nothing else. A null text scores as an empty one, whose
-    statistics are all 0. Every row stays, and an earlier `score` column is replaced.
+    statistics are all 0. Every row stays, an empty table stays empty, and an earlier `score` is replaced.
     """
 
     def score(texts: pa.Array) -> pa.Array:

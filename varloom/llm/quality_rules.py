@@ -79,7 +79,8 @@ def apply_quality_rules(
 
     A document fails the base rules if it has under `min_words` words, or over `max_repeat_percent`
     of them in repeated windows; so null and empty texts fail, with counts of 0. Any other is kept
-    if its score reaches `min_score`. Every row stays, and earlier columns of these names are replaced.
+    if its score reaches `min_score`. Every row stays, an empty table stays empty, and earlier columns
+    of these names are replaced.
     """
 
     def judge(texts: pa.Array) -> pa.Array:
