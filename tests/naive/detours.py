@@ -35,13 +35,13 @@ def detours(data, counts):
                 if word not in places:
                     pending.append(path + word[-1])
                 elif len(path) > WORD and places[word] and places[word][0] == chrom:
-                    low, high = sorted([start, places[word][1]])
+                    low, high = min(start, places[word][1]), max(start, places[word][1]) + WORD
                     contig, bases = data.upper[chrom], path + word[-1]
-                    if "N" not in contig[low : high + WORD] and data.core[chrom] >= set(range(low + 1, high + WORD + 1)):
+                    if "N" not in contig[low:high] and data.core[chrom] >= set(range(low + 1, high + 1)):
                         yield Row(
                             sample_name=sample,
                             chrom=chrom,
-                            span=(low, high + WORD),
+                            span=(low, high),
                             bases=bases,
                             growth=len(bases) - WORD - places[word][1] + start,
                             least=min(map(count.get, words_of(bases))),
@@ -52,7 +52,8 @@ def detours(data, counts):
 
 def applications(contig, rows, span, reach=60):
     """Each few rows near a span that do not overlap, with the bases there after them and where each row then lies."""
-    near = sorted((r for r in rows if r.pos - reach < span[1] and span[0] < r.pos + len(r.ref_allele) + reach), key=by_pos)
+    near = [row for row in rows if row.pos - reach < span[1] and span[0] < row.pos + len(row.ref_allele) + reach]
+    near.sort(key=lambda row: (row.pos, len(row.ref_allele) + len(row.alt_allele)))
     sizes = range(1, len(near) + 1) if len(near) <= 14 else [*range(1, 5), *range(len(near) - 4, len(near) + 1)]
     for chosen in chain.from_iterable(combinations(near, size) for size in sizes):
         text, end, spans = "", max(min(span[0], chosen[0].pos) - reach, 0), []
@@ -68,10 +69,6 @@ def applications(contig, rows, span, reach=60):
             yield chosen, text + contig[end : max(end, span[1]) + reach], spans
 
 
-def by_pos(row):
-    return row.pos, len(row.ref_allele) + len(row.alt_allele)
-
-
 def judge(data, alignments, rows):
     """Lists of truths: long and other detours that rows spell, right frequencies, and deep rows that words bear out."""
     counts, by_contig = word_counts(alignments), grouped(rows, "sample_name", "chrom")

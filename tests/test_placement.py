@@ -11,6 +11,7 @@ from tests.naive.mapping import as_codes, gapless_scores, place_read
 from tests.odd_rows import random_bases
 from tests.support import assert_same_rows, frame, genome_of, report_of, rows_of, without_broadcasts
 from varloom.execution import in_parallel
+from varloom.functions import derive
 from varloom.operators.mapping import ReadPairs, map_pairs
 from varloom.operators.seeds import Seeding, seed_index
 from varloom.operators.votes import SideBySide, vote
@@ -59,7 +60,7 @@ def test_results_equal_a_full_search_though_most_candidates_fetch_no_window(spar
         assert (score_of(row), row.mapq) == (score, mapq)
         assert not mapq or (bool(row.flag & 16) == is_reverse and end in [pos for pos, *_ in aligned_bases(row)])
     assert len({row.mapq for row in rows.values()}) > 2
-    lone = frame(spark, "pair_id long, mate int, size int, bases string", [(n, 1, len(b), b) for n, b in enumerate(reads)])
+    lone = derive(frame(spark, "pair_id long, bases string", enumerate(reads)), mate="1", size="length(bases)")
     assert 2 * windows_of(result) < vote(lone, 0, index, SideBySide(19), 24).count()
 
 
@@ -75,7 +76,8 @@ def test_four_times_the_copies_take_under_twice_the_alignments_and_lose_no_best_
         rows, result, index = mapped(spark, contig, {("s", n): [bases] for n, bases in enumerate(reads)}, seeding)
         matrix = as_codes("".join(copies)).reshape(count, -1)
         for n, (start, bases) in enumerate(zip(starts, reads)):
-            row, (rival, best) = rows["s", str(n), 1], np.sort(gapless_scores(bases, matrix[:, start : start + 100]))[-2:]
+            row = rows["s", str(n), 1]
+            rival, best = np.sort(gapless_scores(bases, matrix[:, start : start + 100]))[-2:]
             assert score_of(row) >= best
             assert n % 3 == 0 or row.mapq == min(6 * (best - rival), 60)
         assert index.families.selectExpr("max(size(keys))").first()[0] <= seeding.span + 2

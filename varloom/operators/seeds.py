@@ -5,9 +5,14 @@ family. Every place of any of them is a copy. The family has one row with its co
 one with its differences from that, so no row grows with the number of copies.
 """
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.execution import (
@@ -68,14 +73,33 @@ class Seeding:
 
 
 class SeedIndex:
-    """A written index: the genome's `pages`, its `words`, the `homes` of the frequent ones, and their `families`."""
+    """A written index: the genome's `pages`, its `words`, the `homes` of the frequent ones, and their `families`.
 
-    def __init__(self, spark: SparkSession, path: str):
-        notes = Folder(spark, path).read_json("index.json")
-        self.seeding, self.sizes = Seeding(**notes["seeding"]), notes["sizes"]
-        self.pages, self.words, self.homes, self.families = (
-            spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in _TABLES.items()
-        )
+    The families may still be `in_progress`. They are then waited for when they are first needed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, in_progress: Future | None = None):
+        self._spark, self._folder, self._in_progress = spark, Folder(spark, path), in_progress
+        notes = self._folder.read_json("words.json")
+        self.seeding, self.pages_bytes = Seeding(**notes["seeding"]), notes["pages_bytes"]
+        self.pages, self.words, self.homes = map(self._read, ("pages", "words", "homes"))
+
+    def _read(self, name: str) -> DataFrame:
+        return self._spark.read.schema(_TABLES[name]).parquet(f"{self._folder.path}/{name}")
+
+    @cached_property
+    def _second_level(self) -> tuple[DataFrame, int]:
+        if self._in_progress:
+            self._in_progress.result()
+        return self._read("families"), self._folder.read_json("families.json")["size"]
+
+    @property
+    def families(self) -> DataFrame:
+        return self._second_level[0]
+
+    @property
+    def families_bytes(self) -> int:
+        return self._second_level[1]
 
     def look_up(self, seeds: DataFrame, row_key: str, count: int) -> DataFrame:
         """Join about `count` seeds by `word`: a rare one to each `chrom` and `pos`, another to a `family` and `pos`."""
@@ -85,7 +109,7 @@ class SeedIndex:
 
     def fetch_windows(self, rows: DataFrame, span: Span, row_key: str, count: int) -> DataFrame:
         """Add the `window` under about `count` spans of at most a page. Those past their contig's end may be lost."""
-        return _with_windows(rows, self.pages, self.sizes["pages"], span, row_key, count)
+        return _with_windows(rows, self.pages, self.pages_bytes, span, row_key, count)
 
 
 def _with_windows(rows: DataFrame, pages: DataFrame, size: int, span: Span, row_key: str, count: int) -> DataFrame:
@@ -96,42 +120,50 @@ def _with_windows(rows: DataFrame, pages: DataFrame, size: int, span: Span, row_
 
 def seed_index(genome: Genome, seeding: Seeding = Seeding(), path: str | None = None) -> SeedIndex:
     """Write the index of the genome's plus strand under `path`, or else in the shared folder."""
-    spark = genome.tiles.sparkSession
-    path, sizes = output_folder(spark, path, "index"), {}
+    with building_index(genome, seeding, path) as index:
+        return index
 
-    def write(name: str, rows: DataFrame, size: str | None = None) -> DataFrame:
-        written, measured = save_measuring(rows, f"{path}/{name}", size=size or total_bytes(rows))
-        sizes[name] = measured["size"]
-        return written
 
-    pages = write("pages", genome.pages())
+@contextmanager
+def building_index(genome: Genome, seeding: Seeding = Seeding(), path: str | None = None) -> Iterator[SeedIndex]:
+    """Like `seed_index`, but mapping can begin on the words while the families are still being written."""
+    spark = genome.tiles.sparkSession
+    path, pages = output_folder(spark, path, "index"), genome.pages()
+    pages, of_pages = save_measuring(pages, f"{path}/pages", size=total_bytes(pages))
     words = genome_words(pages, seeding.word_length)
     repeated = words.groupBy(*_WORD).agg(*named(group_size="count(*)")).where("group_size > 1")
-    repeated, figures = checkpoint_measuring(repeated, size=total_bytes(repeated))
+    repeated, of_repeated = checkpoint_measuring(repeated, size=total_bytes(repeated))
 
     def write_words() -> None:
-        counted = join_groups(words, repeated, _WORD, "pos", figures["size"], "left")
+        counted = join_groups(words, repeated, _WORD, "pos", of_repeated["size"], "left")
         derive(counted, occurrences="coalesce(group_size, 1)").drop("group_size").write.parquet(f"{path}/words")
 
+    def write_homes() -> tuple[DataFrame, dict]:
+        frequent = repeated.where(f"group_size > {seeding.rare_occurrences}")
+        homes = _homes(join_groups(words, frequent, _WORD, "pos", of_repeated["size"]), seeding)
+        return save_measuring(homes, f"{path}/homes", size=total_bytes(homes))
+
     def describe(copies: pa.Table) -> pa.Table:
         return describe_family(copies, seeding.span)
 
-    def write_families() -> None:
-        frequent = repeated.where(f"group_size > {seeding.rare_occurrences}")
-        homes = write("homes", _homes(join_groups(words, frequent, _WORD, "pos", figures["size"]), seeding))
-        places = join_groups(words, homes, ["word"], "pos", sizes["homes"])
+    def write_families(homes: DataFrame, of_homes: dict) -> None:
+        places = join_groups(words, homes, ["word"], "pos", of_homes["size"])
         copies = derive(places, origin="pos - 1 - offset", part="pmod(xxhash64(chrom, origin), parts)")
         copies, span = copies.select(*FAMILY, "chrom", "origin").distinct(), ("origin", f"origin + {seeding.span}")
         # A page has no more copies than words, so none is hot.
-        windows = _with_windows(copies, pages, sizes["pages"], span, "origin", count=0)
+        windows = _with_windows(copies, pages, of_pages["size"], span, "origin", count=0)
         families = fan_out(windows, *FAMILY).groupBy(*FAMILY).applyInArrow(describe, _TABLES["families"])
         # A copy is joined once for each of its keys.
-        joined_copy = f"size(keys) * (octet_length(chrom) + {16 * seeding.lanes + 48})"
-        write("families", families, f"coalesce(sum(coalesce({joined_copy}, {5 * seeding.span})), 0)")
-
-    in_parallel(spark, write_families, write_words)
-    Folder(spark, path).write_json("index.json", {"seeding": asdict(seeding), "sizes": sizes})
-    return SeedIndex(spark, path)
+        row_bytes = f"coalesce(size(keys) * (octet_length(chrom) + {16 * seeding.lanes + 48}), {5 * seeding.span})"
+        _, measured = save_measuring(families, f"{path}/families", size=f"coalesce(sum({row_bytes}), 0)")
+        Folder(spark, path).write_json("families.json", measured)
+
+    homes, _ = in_parallel(spark, write_homes, write_words)
+    Folder(spark, path).write_json("words.json", {"seeding": asdict(seeding), "pages_bytes": of_pages["size"]})
+    with ThreadPoolExecutor(1) as pool:
+        in_progress = pool.submit(inheritable_thread_target(spark)(write_families), *homes)
+        yield SeedIndex(spark, path, in_progress)
+        in_progress.result()
 
 
 def _homes(frequent: DataFrame, seeding: Seeding) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from varloom.execution import checkpoint, union_all
 from varloom.functions import named
 from varloom.schemas import RAW_READS
-from varloom.storage import Versions, read_parquet
+from varloom.storage import Folder, Versions, read_parquet
 
 _FILE = ["path", "uri", "bytes", "modified"]
 _ENTRIES = """path string, uri string, bytes bigint, modified timestamp,
@@ -43,7 +43,9 @@ class ReadManifest:
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return read_parquet(self._spark, [], RAW_READS)
-        return self._spark.read.schema(RAW_READS).option("basePath", self._table).parquet(*map(literal_path, paths))
+        # Partition folders hold column values, which Spark reads only below a base path.
+        options = {} if Folder(self._spark, self._table).uri in paths else {"basePath": self._table}
+        return self._spark.read.schema(RAW_READS).options(**options).parquet(*map(literal_path, paths))
 
     def samples(self) -> dict[str, list]:
         """Each sample's number of reads and their checksum, which neither order nor copies within a file affect."""
