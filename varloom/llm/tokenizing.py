@@ -7,11 +7,12 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from varloom.functions.vectorized import flat_bytes
-from varloom.llm.texts import binary_slices, factorize
+from varloom.llm.texts import binary_slices, factorize, hash_strings
 
 # The first bytes of all characters that Unicode calls white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -19,6 +20,7 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _WORD_STARTS = frozenset(bytes([ord(" "), byte]) for byte in range(256) if not _MAY_START_SPACE[byte])
 # The memory of encoded words starts afresh beyond either size.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_400_000, 32 << 20
+_SLOT_BITS = 23
 _WORDS_PER_CALL = 256
 
 
@@ -50,8 +52,9 @@ class WordCachingTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._known_ids = pa.array([], pa.large_binary())
+        """Each slot points at the word that was last hashed to it; at first at the empty one, which never occurs."""
+        self._slots = np.zeros(1 << _SLOT_BITS, dtype=np.int32)
+        self._known_words = self._known_ids = pa.array([b""], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's."""
@@ -64,15 +67,17 @@ class WordCachingTokenizer:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode those of the distinct words that are new, and tell where the ids of each are kept."""
-        if len(self._places) > _REMEMBERED_WORDS or self._known_ids.nbytes > _REMEMBERED_BYTES:
+        if len(self._known_words) > _REMEMBERED_WORDS or self._known_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        spellings = words.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, spellings, repeat(-1)), np.int64, len(spellings))
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._places) + np.arange(len(new))
-        self._places.update(zip(spellings[new], places[new].tolist()))
-        groups = (spellings[new[at : at + _WORDS_PER_CALL]] for at in range(0, len(new), _WORDS_PER_CALL))
+        slots = (hash_strings(words) >> 64 - _SLOT_BITS).view(np.int64)
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._known_words.take(places), words))
+        self._slots[slots[new]] = places[new] = len(self._known_words) + np.arange(len(new))
+        words = words.take(new)
+        groups = (words[at : at + _WORDS_PER_CALL].to_numpy(False) for at in range(0, len(words), _WORDS_PER_CALL))
+        self._known_words = pa.concat_arrays([self._known_words, words])
         self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, groups)])
+        pa.default_memory_pool().release_unused()
         return places
 
     def _encode_words(self, words: np.ndarray) -> pa.Array:
