@@ -29,6 +29,7 @@ _STEM_LETTERS = 5
 _SMOOTHING = 4.0
 # The value of a feature whose frequencies tell nothing.
 _BASE_VALUE = 0.1
+_BYTES_PER_TASK = 1 << 20
 
 _PUNCTUATION_TO_SPACE = np.frombuffer(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), dtype=np.uint8
@@ -94,6 +95,8 @@ def train_toxicity(
     count = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, side="right")
     if count < len(drawn):
         sample = sample.where(F.col("draw") < drawn["draw"][count].as_py())
+    # Small tasks have small results, which an executor need not keep large buffers for.
+    sample = sample.repartition(int(drawn["size"].to_numpy()[:count].sum()) // _BYTES_PER_TASK + 1, "draw")
     table = sample.select("draw", per_text(lambda: _feature_lists, "array<int>").alias("features")).toArrow()
     examples = [table["features"][row].values.to_numpy() for row in np.argsort(table["draw"].to_numpy())]
     truth = drawn["label"].to_numpy()[:count]
