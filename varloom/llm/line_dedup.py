@@ -22,6 +22,7 @@ from varloom.execution import (
     can_broadcast,
     checkpoint,
     checkpoint_measuring,
+    fan_out,
     join_groups,
     lookup_table,
     releasing_shuffles,
@@ -35,16 +36,16 @@ from varloom.storage import output_folder
 _PLACE = ["doc", "line_no"]
 _LINE = [*_PLACE, "digest"]
 _LINES = r"split(text, '\n')"
+_PROBING, _BOTH, _INDEXED = range(3)
 _AFTER_EVERY_ID = 2**63 - 1
 # A line has each 64-bit word of its bitmap if it has more tokens than this.
-_BITMAP = {"bits0": 0, "bits1": 72, "bits2": 168, "bits3": 264}
+_BITMAP = {"bits0": 0, "bits1": 64, "bits2": 144, "bits3": 224}
 # Crowds and hot tokens are looked for in one of so many lines. That decides only which join finds a match.
 _PROBED_ONE_IN = 8
 # How many of a crowd's earliest lines the others are held against. Spark finds up to 1,000 on the map side.
 _LEADERS = 1000
 # Token frequencies are kept in at most 2 to this power counters, so their table has at most 16 MB.
 _MOST_COUNTER_BITS = 22
-_FEWEST_COUNTER_BITS = 14
 _FAST_GROUP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
@@ -109,8 +110,8 @@ def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
     # Copies are spared the work on their words, unless finding them would take a shuffle of all texts.
     if marks_first := can_broadcast(texts.sparkSession, figures["size"]):
         lines, words = with_first_copy(lines), f"if({is_copy}, NULL, {words})"
-    # About one counter for each document keeps the rare words apart from the common ones.
-    counter_bits = min(max(texts.count().bit_length(), _FEWEST_COUNTER_BITS), _MOST_COUNTER_BITS)
+    # About four counters for each document keep the rare words apart from the common ones.
+    counter_bits = min(texts.count().bit_length() + 2, _MOST_COUNTER_BITS)
     # Spark sorts an array without boxing only if its type rules out nulls.
     token = f"coalesce(hash(word) ^ to_rank[{_counter('word', counter_bits)}], 0)"
     ranked = lines.withColumn("to_rank", _rank_table(texts, counter_bits)).select(
@@ -172,12 +173,12 @@ def _bitmap_word(word: int, fewest: int) -> str:
     return f"if(size(tokens) > {fewest}, aggregate(tokens, 0L, (bits, t) -> {flipped}), NULL)"
 
 
-def _postings(sketches: DataFrame, prefix: str, similarity: Fraction) -> DataFrame:
+def _postings(sketches: DataFrame, similarity: Fraction) -> DataFrame:
     """A row for each prefix `token`, with its `reach`: the longest line that the tokens from there on can match."""
     part, whole = similarity.numerator, similarity.denominator
-    exploded = sketches.selectExpr("*", f"posexplode({prefix}) AS (position, token)")
+    exploded = sketches.selectExpr("*", "posexplode(prefix) AS (position, token)")
     reach = f"int({whole + part}L * (size - position) div {part} - size)"
-    return derive(exploded, reach=reach).drop("prefix", "position", "is_copy")
+    return derive(exploded, reach=reach).drop("prefix", "is_copy")
 
 
 def _bitmaps_agree(similarity: Fraction) -> str:
@@ -206,7 +207,7 @@ def _crowded_tokens(sketches: DataFrame, similarity: Fraction, slice_rows: int)
     Each probed line is compared with one other of its token, at random. Two successes mean that a line
     has about twice `_PROBED_ONE_IN` matches there.
     """
-    probed = _postings(sketches.where(f"pmod(digest, {_PROBED_ONE_IN}) = 0"), "prefix", similarity)
+    probed = _postings(sketches.where(f"pmod(digest, {_PROBED_ONE_IN}) = 0"), similarity)
     line = f"struct(size, reach, {', '.join(_BITMAP)}) AS a"
     paired = derive(
         probed.selectExpr("token", line, "hash(digest, token) AS draw", "spark_partition_id() div 256 AS source"),
@@ -253,13 +254,15 @@ def _prefix_pairs(
     """
     flags = lookup_table(settled.selectExpr("digest", "true AS settled").distinct())
     sketches = derive(sketches.join(flags, "digest", "left"), settled="settled IS NOT NULL")
-    shorter = f"slice(prefix, 1, {_prefix_length('size', 2 * similarity / (1 + similarity))})"
-    probes = _postings(sketches.where("NOT settled"), "prefix", similarity)
-    index = _postings(sketches, f"if(settled, prefix, {shorter})", similarity)
+    shorter = _prefix_length("size", 2 * similarity / (1 + similarity))
+    role = f"tinyint(CASE WHEN settled THEN {_INDEXED} WHEN position < {shorter} THEN {_BOTH} ELSE {_PROBING} END)"
+    postings = fan_out(derive(_postings(sketches, similarity), role=role), "token")
+    # A nondeterministic filter is not moved ahead of the shuffle, so one shuffle serves both sides.
+    probes, index = (postings.where(f"role != {other} OR spark_partition_id() < 0") for other in (_INDEXED, _PROBING))
     probes, index, keys = _sliced(probes, index, hot_tokens, slice_rows)
     pairs = probes.alias("a").join(index.alias("b").hint("merge"), keys).where(_may_match(similarity))
-    pairs = pairs.select(*named(probe="struct(a.doc, a.line_no)", found="struct(b.doc, b.line_no)"), "b.settled")
-    pairs = pairs.where("found < probe OR found > probe AND NOT settled")
+    pairs = pairs.select(*named(probe="struct(a.doc, a.line_no)", found="struct(b.doc, b.line_no)"), "b.role")
+    pairs = pairs.where(f"found < probe OR found > probe AND role = {_BOTH}")
     return pairs.select(*named(earlier="least(probe, found)", later="greatest(probe, found)"))
 
 
