@@ -1,4 +1,4 @@
-"""Removal of lines that repeat an earlier line, by an exact set-similarity join. Only built-in functions are used.
+"""Removal of lines that repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words. With all words in one order, rarest first, two similar lines must
 share one of their first few. Lines are joined on those prefixes, under the length and positional
@@ -8,13 +8,12 @@ bitmap filter of Sandes et al., "Bitmap Filter" (2020). What passes is verified
 A line needs only one earlier match. Identical lines are settled by an aggregate, and each line in a
 crowd of near copies by a semi-join that stops at its first verified match among the crowd's earliest.
 Settled lines still serve as matches, but search no further. Only the others go through the full join.
+Counting and ordering words (`line_sketches`) and that join's filters (`prefix_join`) run in NumPy.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.execution import (
@@ -22,31 +21,28 @@ from varloom.execution import (
     can_broadcast,
     checkpoint,
     checkpoint_measuring,
-    fan_out,
     join_groups,
     lookup_table,
     releasing_shuffles,
-    save,
+    save_measuring,
     total_bytes,
     union_all,
 )
 from varloom.functions import bind, derive, named
+from varloom.llm.line_sketches import BITMAP, SKETCH, sketch
+from varloom.llm.prefix_join import BOTH, INDEXED, PROBING, join_postings
+from varloom.llm.rows import with_fields
 from varloom.storage import output_folder
 
 _PLACE = ["doc", "line_no"]
 _LINE = [*_PLACE, "digest"]
 _LINES = r"split(text, '\n')"
-_PROBING, _BOTH, _INDEXED = range(3)
 _AFTER_EVERY_ID = 2**63 - 1
-# A line has each 64-bit word of its bitmap if it has more tokens than this.
-_BITMAP = {"bits0": 0, "bits1": 64, "bits2": 144, "bits3": 224}
+_LONGEST_REACH = 2**31 - 1
 # Crowds and hot tokens are looked for in one of so many lines. That decides only which join finds a match.
 _PROBED_ONE_IN = 8
 # How many of a crowd's earliest lines the others are held against. Spark finds up to 1,000 on the map side.
 _LEADERS = 1000
-# Token frequencies are kept in at most 2 to this power counters, so their table has at most 16 MB.
-_MOST_COUNTER_BITS = 22
-_FAST_GROUP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, slice_rows: int = 16_384) -> DataFrame:
@@ -68,12 +64,13 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, slice_rows: int =
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = derive(texts, doc=f"coalesce(doc_id, {_AFTER_EVERY_ID})")
     with releasing_shuffles(docs.sparkSession):
-        sketches = _sketch_lines(texts, similarity)
+        sketches, postings = _sketch_lines(texts, similarity)
         originals = sketches.where("NOT is_copy")
         crowds = checkpoint(_crowded_tokens(originals, similarity, slice_rows))
         followers = checkpoint(_followers(originals, crowds.where("is_dense"), texts, similarity))
         hot_tokens = crowds.where("slices > 1").select("token")
-        rest = _verified(_prefix_pairs(originals, followers, hot_tokens, similarity, slice_rows), texts, similarity)
+        tiled, added = _in_tiles(_with_roles(originals, followers, similarity), hot_tokens, slice_rows)
+        rest = _verified(join_postings(tiled, postings + added, similarity), texts, similarity)
     return _without(texts, union_all(sketches.where("is_copy").select(*_LINE), followers, rest))
 
 
@@ -90,12 +87,8 @@ def _word_set(line: str) -> str:
     return f"array_except({_words(line)}, array(''))"
 
 
-def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
-    """A stored row for each line with words. It has a size, a prefix and a bitmap, unless it `is_copy`.
-
-    A token is a word's hash with its counter replaced by that counter's rank, so that sorting puts
-    the rarest first. Words with equal hashes stay separate entries, and can only add candidates.
-    """
+def _sketch_lines(texts: DataFrame, similarity: Fraction) -> tuple[DataFrame, int]:
+    """A stored row for each line with words, with its sketch unless it `is_copy`; and the number of prefix tokens."""
     lines = texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)")
     lines = lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
     lines = derive(lines, digest="xxhash64(line)", second_digest="xxhash64(1, line)")
@@ -106,78 +99,25 @@ def _sketch_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
     def with_first_copy(rows: DataFrame) -> DataFrame:
         return join_groups(rows, repeated, ["digest", "second_digest"], "doc, line_no", figures["size"], "left")
 
-    is_copy, words = "coalesce(first < struct(doc, line_no), false)", _word_set("line")
+    is_copy, text = "coalesce(first < struct(doc, line_no), false)", "lower(line)"
     # Copies are spared the work on their words, unless finding them would take a shuffle of all texts.
     if marks_first := can_broadcast(texts.sparkSession, figures["size"]):
-        lines, words = with_first_copy(lines), f"if({is_copy}, NULL, {words})"
-    # About four counters for each document keep the rare words apart from the common ones.
-    counter_bits = min(texts.count().bit_length() + 2, _MOST_COUNTER_BITS)
-    # Spark sorts an array without boxing only if its type rules out nulls.
-    token = f"coalesce(hash(word) ^ to_rank[{_counter('word', counter_bits)}], 0)"
-    ranked = lines.withColumn("to_rank", _rank_table(texts, counter_bits)).select(
-        *lines.drop("line").columns, *named(tokens=f"sort_array(transform({words}, word -> {token}))")
-    )
-    sketch = {
-        "size": "size(tokens)",
-        "prefix": f"slice(tokens, 1, {_prefix_length('size(tokens)', similarity)})",
-        **{name: _bitmap_word(word, fewest) for word, (name, fewest) in enumerate(_BITMAP.items())},
-    }
-    sketches = ranked.select("*", *named(**sketch)).drop("tokens")
+        lines, text = with_first_copy(lines), f"if({is_copy}, '', {text})"
+    sketches = with_fields(derive(lines, text=text), sketch(texts, similarity)).drop("line", "text")
     sketches = sketches if marks_first else with_first_copy(sketches)
-    sketches = sketches.select(*_LINE, *named(is_copy=is_copy), *sketch)
-    with _room_for_groups(texts.sparkSession, counter_bits):
-        return save(sketches, output_folder(texts.sparkSession, None, "line-sketches"))
-
-
-@contextmanager
-def _room_for_groups(spark: SparkSession, bits: int) -> Iterator[None]:
-    """Let partial aggregates keep 2 ** `bits` groups in their fast first-level map."""
-    before = spark.conf.get(_FAST_GROUP_BITS)
-    spark.conf.set(_FAST_GROUP_BITS, max(bits, int(before)))
-    try:
-        yield
-    finally:
-        spark.conf.set(_FAST_GROUP_BITS, before)
-
-
-def _counter(word: str, counter_bits: int) -> str:
-    return f"shiftrightunsigned(hash({word}), {32 - counter_bits})"
-
-
-def _rank_table(texts: DataFrame, counter_bits: int) -> Column:
-    """An array with, for each counter, the bits to flip in a word's hash so that it sorts by the counter's rank.
-
-    All that stands between spaces and line feeds in the corpus is counted. Words that share a counter
-    seem more frequent than they are, which costs no match: any order is correct if all lines use it.
-    """
-    words = texts.selectExpr("explode(split(lower(replace(text, chr(10), ' ')), ' ')) AS word")
-    counters, last = words.select(*named(counter=_counter("word", counter_bits))), (1 << counter_bits) - 1
-    counts = counters.union(texts.sparkSession.range(last + 1)).groupBy("counter").count()
-    by_rank = f"sort_array(collect_list(shiftleft(count, {counter_bits}) | counter))"
-    by_counter = f"sort_array(transform({by_rank}, (entry, rank) -> shiftleft(entry & {last}, {counter_bits}) | rank))"
-    # Flipping the sign bit too makes rank 0 the least of the signed tokens.
-    flips = f"shiftleft(int(entry & {last}) ^ counter, {32 - counter_bits}) ^ shiftleft(1, 31)"
-    return counts.selectExpr(f"transform({by_counter}, (entry, counter) -> {flips})").scalar()
-
-
-def _prefix_length(size: str, share: Fraction) -> str:
-    """SQL for how many of a line's first tokens must include a shared one, if it shares at least `share` of them."""
-    return f"int({size} * {share.denominator - share.numerator}L div {share.denominator} + 1)"
-
-
-def _bitmap_word(word: int, fewest: int) -> str:
-    """SQL for a word in which each token flips one bit. Word 0 has all tokens; each other has its own part of them."""
-    flipped = "bits ^ shiftleft(1L, t)"
-    if word:
-        flipped = f"if(t & {64 * (len(_BITMAP) - 1)} = {64 * word}, {flipped}, bits)"
-    return f"if(size(tokens) > {fewest}, aggregate(tokens, 0L, (bits, t) -> {flipped}), NULL)"
+    sketches, stored = save_measuring(
+        sketches.select(*_LINE, *named(is_copy=is_copy), *SKETCH),
+        output_folder(texts.sparkSession, None, "line-sketches"),
+        postings="coalesce(sum(size(prefix)), 0)",
+    )
+    return sketches, stored["postings"]
 
 
 def _postings(sketches: DataFrame, similarity: Fraction) -> DataFrame:
     """A row for each prefix `token`, with its `reach`: the longest line that the tokens from there on can match."""
     part, whole = similarity.numerator, similarity.denominator
     exploded = sketches.selectExpr("*", "posexplode(prefix) AS (position, token)")
-    reach = f"int({whole + part}L * (size - position) div {part} - size)"
+    reach = f"int(least({whole + part}L * (size - position) div {part} - size, {_LONGEST_REACH}))"
     return derive(exploded, reach=reach).drop("prefix", "is_copy")
 
 
@@ -185,7 +125,7 @@ def _bitmaps_agree(similarity: Fraction) -> str:
     """SQL for the bitmap filter on the lines `a` and `b`. They differ in at least as many tokens as it shows bits."""
     part, whole = similarity.numerator, similarity.denominator
     # Word 0 stands in for the parts that either line lacks.
-    parts = [f"coalesce(a.{name} ^ b.{name}, 0L)" for name in _BITMAP]
+    parts = [f"if(least(a.size, b.size) > {fewest}, a.{name} ^ b.{name}, 0L)" for name, fewest in BITMAP.items()]
     differing = " + ".join(f"bit_count({bits})" for bits in [" ^ ".join(parts), *parts[1:]])
     return f"{whole + part}L * ({differing}) <= {whole - part}L * (a.size + b.size)"
 
@@ -208,7 +148,7 @@ def _crowded_tokens(sketches: DataFrame, similarity: Fraction, slice_rows: int)
     has about twice `_PROBED_ONE_IN` matches there.
     """
     probed = _postings(sketches.where(f"pmod(digest, {_PROBED_ONE_IN}) = 0"), similarity)
-    line = f"struct(size, reach, {', '.join(_BITMAP)}) AS a"
+    line = f"struct(size, reach, {', '.join(BITMAP)}) AS a"
     paired = derive(
         probed.selectExpr("token", line, "hash(digest, token) AS draw", "spark_partition_id() div 256 AS source"),
         b="lag(a) OVER (PARTITION BY token, source ORDER BY draw)",
@@ -222,9 +162,9 @@ def _followers(sketches: DataFrame, dense_tokens: DataFrame, texts: DataFrame, s
     members = (
         sketches.selectExpr("*", "explode(prefix) AS token")
         .join(lookup_table(dense_tokens), "token")
-        .groupBy(*_PLACE, "size", *_BITMAP)
+        .groupBy(*_PLACE, "size", *BITMAP)
         .agg(*named(crowd="max(struct(probed, token, slices))"))
-        .select(*_PLACE, "size", *_BITMAP, "crowd.token", "crowd.slices")
+        .select(*_PLACE, "size", *BITMAP, "crowd.token", "crowd.slices")
     )
     members = derive(_with_lines(members, texts), digest="xxhash64(line)", words=_word_set("line")).drop("line")
     members = checkpoint(members)
@@ -244,47 +184,37 @@ def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, "doc").selectExpr("doc", f"inline({fetched})").select("doc", "own.*", "line")
 
 
-def _prefix_pairs(
-    sketches: DataFrame, settled: DataFrame, hot_tokens: DataFrame, similarity: Fraction, slice_rows: int
-) -> DataFrame:
-    """The places of all lines that may match, unless the later one is settled.
+def _with_roles(sketches: DataFrame, settled: DataFrame, similarity: Fraction) -> DataFrame:
+    """The postings of all lines, with their `role`: all are indexed, and those of unsettled lines also probe."""
+    flags = lookup_table(settled.selectExpr("digest", "true AS settled").distinct())
+    role = f"tinyint(if(settled IS NULL, {BOTH}, {INDEXED}))"
+    return _postings(derive(sketches.join(flags, "digest", "left"), role=role), similarity)
 
-    Unsettled lines probe an index of all lines. Of two that both probe, the smaller needs to be
-    indexed by a shorter prefix only, since it must share a larger part of its tokens.
+
+def _in_tiles(postings: DataFrame, hot_tokens: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+    """Deal a hot token's probes and its index into slices, and give each two slices a token of their own.
+
+    The number says how many postings that adds at most.
     """
-    flags = lookup_table(settled.selectExpr("digest", "true AS settled").distinct())
-    sketches = derive(sketches.join(flags, "digest", "left"), settled="settled IS NOT NULL")
-    shorter = _prefix_length("size", 2 * similarity / (1 + similarity))
-    role = f"tinyint(CASE WHEN settled THEN {_INDEXED} WHEN position < {shorter} THEN {_BOTH} ELSE {_PROBING} END)"
-    postings = fan_out(derive(_postings(sketches, similarity), role=role), "token")
-    # A nondeterministic filter is not moved ahead of the shuffle, so one shuffle serves both sides.
-    probes, index = (postings.where(f"role != {other} OR spark_partition_id() < 0") for other in (_INDEXED, _PROBING))
-    probes, index, keys = _sliced(probes, index, hot_tokens, slice_rows)
-    pairs = probes.alias("a").join(index.alias("b").hint("merge"), keys).where(_may_match(similarity))
-    pairs = pairs.select(*named(probe="struct(a.doc, a.line_no)", found="struct(b.doc, b.line_no)"), "b.role")
-    pairs = pairs.where(f"found < probe OR found > probe AND role = {_BOTH}")
-    return pairs.select(*named(earlier="least(probe, found)", later="greatest(probe, found)"))
-
-
-def _sliced(
-    probes: DataFrame, index: DataFrame, hot_tokens: DataFrame, slice_rows: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their join keys. A hot token's rows are dealt into slices, and each two meet in one `tile`."""
     hot_tokens, figures = checkpoint_measuring(hot_tokens, size=total_bytes(hot_tokens))
     if not figures["size"]:
-        return probes, index, ["token"]
-    sides = probes.selectExpr("token", "true AS probes").union(index.selectExpr("token", "false"))
-    slices = sides.groupBy("token").agg(
-        *named(across=f"count_if(probes) div {slice_rows} + 1", down=f"count_if(NOT probes) div {slice_rows} + 1")
+        return postings, 0
+    slices = postings.groupBy("token").agg(
+        *named(across=f"count_if(role = {BOTH}) div {slice_rows} + 1", down=f"count(1) div {slice_rows} + 1")
     )
-    slices = lookup_table(slices.join(broadcast_if_small(hot_tokens, figures["size"]), "token", "left_semi"))
-
-    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
-        side = side.join(slices, "token", "left").fillna(1, [own, other])
-        numbers = {f"{own}_no": f"pmod(digest, {own})", f"{other}_no": f"explode(sequence(0, {other} - 1))"}
-        return derive(side, **numbers, tile="across_no * down + down_no")
-
-    return deal(probes, "across", "down"), deal(index, "down", "across"), ["token", "tile"]
+    slices = slices.join(broadcast_if_small(hot_tokens, figures["size"]), "token", "left_semi")
+    slices, figures = checkpoint_measuring(slices, size=total_bytes(slices), tiles="sum(across * down)")
+
+    def copies(role: int, count: str, tile: str) -> str:
+        return f"transform(sequence(0, {count} - 1), n -> struct({role}Y AS role, hash(token, {tile}) AS token))"
+
+    indexed = copies(INDEXED, "across", "n, pmod(digest, down)")
+    probing = copies(PROBING, "down", "pmod(digest, across), n")
+    dealt = f"""CASE WHEN across IS NULL THEN array(struct(role, token)) WHEN role = {INDEXED} THEN {indexed}
+        ELSE concat({indexed}, {probing}) END"""
+    tiled = postings.join(broadcast_if_small(slices, figures["size"]), "token", "left")
+    tiled = tiled.selectExpr(*postings.drop("role", "token").columns, f"inline({dealt})")
+    return tiled, 2 * slice_rows * figures["tiles"]
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
