@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.execution import (
-    broadcast_if_small,
     can_broadcast,
     checkpoint,
     checkpoint_measuring,
@@ -30,7 +29,7 @@ from varloom.execution import (
 )
 from varloom.functions import bind, derive, named
 from varloom.llm.line_sketches import BITMAP, SKETCH, sketch
-from varloom.llm.prefix_join import BOTH, INDEXED, PROBING, join_postings
+from varloom.llm.prefix_join import join_prefixes
 from varloom.llm.rows import with_fields
 from varloom.storage import output_folder
 
@@ -41,6 +40,7 @@ _AFTER_EVERY_ID = 2**63 - 1
 _LONGEST_REACH = 2**31 - 1
 # Crowds and hot tokens are looked for in one of so many lines. That decides only which join finds a match.
 _PROBED_ONE_IN = 8
+_IS_PROBED = f"pmod(digest, {_PROBED_ONE_IN}) = 0"
 # How many of a crowd's earliest lines the others are held against. Spark finds up to 1,000 on the map side.
 _LEADERS = 1000
 
@@ -68,9 +68,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, slice_rows: int =
         originals = sketches.where("NOT is_copy")
         crowds = checkpoint(_crowded_tokens(originals, similarity, slice_rows))
         followers = checkpoint(_followers(originals, crowds.where("is_dense"), texts, similarity))
-        hot_tokens = crowds.where("slices > 1").select("token")
-        tiled, added = _in_tiles(_with_roles(originals, followers, similarity), hot_tokens, slice_rows)
-        rest = _verified(join_postings(tiled, postings + added, similarity), texts, similarity)
+        pairs = _prefix_pairs(originals, postings, followers, crowds.where("slices > 1"), similarity, slice_rows)
+        rest = _verified(pairs, texts, similarity)
     return _without(texts, union_all(sketches.where("is_copy").select(*_LINE), followers, rest))
 
 
@@ -103,7 +102,7 @@ def _sketch_lines(texts: DataFrame, similarity: Fraction) -> tuple[DataFrame, in
     # Copies are spared the work on their words, unless finding them would take a shuffle of all texts.
     if marks_first := can_broadcast(texts.sparkSession, figures["size"]):
         lines, text = with_first_copy(lines), f"if({is_copy}, '', {text})"
-    sketches = with_fields(derive(lines, text=text), sketch(texts, similarity)).drop("line", "text")
+    sketches = with_fields(lines, sketch(F.expr(text), texts, similarity)).drop("line")
     sketches = sketches if marks_first else with_first_copy(sketches)
     sketches, stored = save_measuring(
         sketches.select(*_LINE, *named(is_copy=is_copy), *SKETCH),
@@ -147,7 +146,7 @@ def _crowded_tokens(sketches: DataFrame, similarity: Fraction, slice_rows: int)
     Each probed line is compared with one other of its token, at random. Two successes mean that a line
     has about twice `_PROBED_ONE_IN` matches there.
     """
-    probed = _postings(sketches.where(f"pmod(digest, {_PROBED_ONE_IN}) = 0"), similarity)
+    probed = _postings(sketches.where(_IS_PROBED), similarity)
     line = f"struct(size, reach, {', '.join(BITMAP)}) AS a"
     paired = derive(
         probed.selectExpr("token", line, "hash(digest, token) AS draw", "spark_partition_id() div 256 AS source"),
@@ -184,37 +183,18 @@ def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, "doc").selectExpr("doc", f"inline({fetched})").select("doc", "own.*", "line")
 
 
-def _with_roles(sketches: DataFrame, settled: DataFrame, similarity: Fraction) -> DataFrame:
-    """The postings of all lines, with their `role`: all are indexed, and those of unsettled lines also probe."""
-    flags = lookup_table(settled.selectExpr("digest", "true AS settled").distinct())
-    role = f"tinyint(if(settled IS NULL, {BOTH}, {INDEXED}))"
-    return _postings(derive(sketches.join(flags, "digest", "left"), role=role), similarity)
-
-
-def _in_tiles(postings: DataFrame, hot_tokens: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
-    """Deal a hot token's probes and its index into slices, and give each two slices a token of their own.
-
-    The number says how many postings that adds at most.
-    """
-    hot_tokens, figures = checkpoint_measuring(hot_tokens, size=total_bytes(hot_tokens))
-    if not figures["size"]:
-        return postings, 0
-    slices = postings.groupBy("token").agg(
-        *named(across=f"count_if(role = {BOTH}) div {slice_rows} + 1", down=f"count(1) div {slice_rows} + 1")
-    )
-    slices = slices.join(broadcast_if_small(hot_tokens, figures["size"]), "token", "left_semi")
-    slices, figures = checkpoint_measuring(slices, size=total_bytes(slices), tiles="sum(across * down)")
-
-    def copies(role: int, count: str, tile: str) -> str:
-        return f"transform(sequence(0, {count} - 1), n -> struct({role}Y AS role, hash(token, {tile}) AS token))"
-
-    indexed = copies(INDEXED, "across", "n, pmod(digest, down)")
-    probing = copies(PROBING, "down", "pmod(digest, across), n")
-    dealt = f"""CASE WHEN across IS NULL THEN array(struct(role, token)) WHEN role = {INDEXED} THEN {indexed}
-        ELSE concat({indexed}, {probing}) END"""
-    tiled = postings.join(broadcast_if_small(slices, figures["size"]), "token", "left")
-    tiled = tiled.selectExpr(*postings.drop("role", "token").columns, f"inline({dealt})")
-    return tiled, 2 * slice_rows * figures["tiles"]
+def _prefix_pairs(
+    sketches: DataFrame, postings: int, settled: DataFrame, hot: DataFrame, similarity: Fraction, slice_rows: int
+) -> DataFrame:
+    """The places of all lines that may match. Unsettled lines probe an index of all, in tiles for `hot` tokens."""
+    flags = lookup_table(settled.selectExpr("digest", "true AS is_settled").distinct())
+    lines = derive(sketches.join(flags, "digest", "left"), is_settled="is_settled IS NOT NULL")
+    probes = lines.where(f"{_IS_PROBED} AND NOT is_settled").selectExpr("explode(prefix) AS token")
+    probes = probes.join(lookup_table(hot.select("token")), "token", "left_semi").groupBy("token").count()
+    across = f"coalesce(count, 0) * {_PROBED_ONE_IN} div {slice_rows} + 1"
+    hot = hot.join(probes, "token", "left").select("token", *named(across=across, down="slices"))
+    hot, figures = checkpoint_measuring(hot, tiles="coalesce(sum(across * down), 0)")
+    return join_prefixes(lines, postings + 2 * slice_rows * figures["tiles"], hot, similarity)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:

@@ -6,24 +6,17 @@ than they are, which costs no match: any order is correct if all lines use it.
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from varloom.execution import fan_out
-from varloom.llm.texts import (
-    binary_slices,
-    chunks,
-    factorize,
-    hash_strings,
-    per_text,
-    split_words,
-    struct_of,
-    whole_text,
-)
+from varloom.functions.vectorized import flat_bytes
+from varloom.llm.texts import binary_slices, chunks, hash_columns, struct_of
 
 # A line has each 64-bit word of its bitmap if it has more tokens than this. Each token flips one bit of
 # the first word, and the same bit of at most one other.
@@ -34,6 +27,23 @@ SKETCH = {"size": "int", "prefix": "array<int>", **dict.fromkeys(BITMAP, "long")
 _COUNTER_BITS = 20
 _PIECES = 256
 _PIECE_SCHEMA = "piece long, counts binary"
+# The arrays of so much text stay in the processor's cache.
+_CHUNK_BYTES = 512 * 1024
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of all the bytes of each word between ASCII white space, and each text's number of words."""
+    data, bounds = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+    # With the space as zero, a word that is padded to 16 bytes still tells its length.
+    padded, lengths = np.append(data ^ ord(" "), np.zeros(16, np.uint8)), ends - starts
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    hashes = hash_columns(*(eights[starts + at] & _FIRST_BYTES.take(lengths - at, mode="clip") for at in (0, 8)))
+    long = np.flatnonzero(lengths > 16)
+    hashes[long] = [xxhash.xxh64_intdigest(data[start:end]) for start, end in zip(starts[long], ends[long])]
+    return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
 def rank_counters(texts: DataFrame) -> np.ndarray:
@@ -42,16 +52,15 @@ def rank_counters(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _COUNTER_BITS, np.int64)
         for batch in batches:
-            for rows in chunks(batch["text"]):
-                words = pc.value_counts(pc.ascii_split_whitespace(batch["text"][rows]).flatten())
-                counters = hash_strings(pc.utf8_lower(words.field("values"))) >> (64 - _COUNTER_BITS)
-                np.add.at(counts, counters.astype(np.intp), words.field("counts").to_numpy())
+            for rows in chunks(batch["text"], _CHUNK_BYTES):
+                hashes, _ = hash_words(pc.ascii_lower(batch["text"][rows]))
+                np.add.at(counts, (hashes >> (64 - _COUNTER_BITS)).view(np.int64), 1)
         yield _in_pieces(counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _in_pieces(_total(batches))
 
-    pieces = texts.select(whole_text().alias("text")).mapInArrow(count, _PIECE_SCHEMA)
+    pieces = texts.select("text").mapInArrow(count, _PIECE_SCHEMA)
     counts = _total(fan_out(pieces, "piece").mapInArrow(add_up, _PIECE_SCHEMA).toArrow().to_batches())
     ranks = np.empty(len(counts), np.uint32)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
@@ -73,39 +82,47 @@ def _total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     return pieces.ravel()
 
 
-def sketch(texts: DataFrame, similarity: Fraction) -> Column:
-    """The `SKETCH` of the lower-cased line in the column `text`, by the word frequencies of `texts`."""
+def sketch(line: Column, texts: DataFrame, similarity: Fraction) -> Column:
+    """The `SKETCH` of a lower-cased line, by the word frequencies of `texts`. Neither may be null."""
     ranks = texts.sparkSession.sparkContext.broadcast(rank_counters(texts))
-    schema = ", ".join(f"{name} {kind}" for name, kind in SKETCH.items())
-    return per_text(lambda: partial(sketch_lines, ranks=ranks.value, similarity=similarity), schema)
+
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lines in batches:
+            for rows in chunks(lines, _CHUNK_BYTES):
+                yield sketch_lines(lines[rows], ranks.value, similarity)
+
+    return F.arrow_udf(compute, ", ".join(f"{name} {kind}" for name, kind in SKETCH.items()))(line)
 
 
 def sketch_lines(lines: pa.Array, ranks: np.ndarray, similarity: Fraction) -> pa.StructArray:
-    """Each line's `SKETCH`. Two lines of that similarity share a token of their prefixes.
+    """Each line's `SKETCH`. Two lines of that similarity share a token of their prefixes."""
+    owners, tokens = _rarest_first(lines, ranks)
+    bounds, (part, whole) = np.searchsorted(owners, np.arange(len(lines) + 1)), similarity.as_integer_ratio()
+    sizes = np.diff(bounds)
+    lengths = np.minimum(sizes * (whole - part) // whole + 1, sizes)
+    offsets = np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
+    prefixes = tokens[np.repeat(bounds[:-1] - offsets[:-1], lengths) + np.arange(offsets[-1])].astype(np.int32)
+    bits = np.zeros((len(lines), len(BITMAP)), np.int64)
+    np.bitwise_xor.at(bits.ravel(), owners * len(BITMAP) + (tokens >> 6 & len(BITMAP) - 1), 1 << (tokens & 63))
+    bits[:, 0] = np.bitwise_xor.reduce(bits, axis=1)
+    bitmap = {name: word * (sizes > fewest) for word, (name, fewest) in zip(bits.T, BITMAP.items())}
+    return struct_of(size=sizes.astype(np.int32), prefix=pa.ListArray.from_arrays(offsets, prefixes), **bitmap)
+
 
-    A token is a word's hash with its counter replaced by that counter's rank, so that sorting puts
-    the rarest first. Words with equal tokens stay separate entries, and can only add candidates.
+def _rarest_first(lines: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the token of each line's distinct words, sorted.
+
+    One 64-bit key holds the line's number, the rank of the word's counter and as much more of its hash as
+    fits, so words of a line are told apart by about 50 bits. A token is the first 32 of those. Words with
+    equal tokens stay separate entries, and can only add candidates.
     """
-    words, spare_bits = split_words(lines), 32 - _COUNTER_BITS
-    codes, distinct = factorize(words.values)
-    hashes = (hash_strings(distinct) >> 32).astype(np.uint32)
-    known = ranks[hashes >> spare_bits] << spare_bits | hashes % (1 << spare_bits)
-    by_rarity, places = np.argsort(known), np.empty(len(known), np.int64)
-    places[by_rarity] = np.arange(len(known))
-    entries = np.sort(words.owners.astype(np.int64) << 32 | places[codes])
-    entries = entries[np.diff(entries, prepend=-1) != 0]
-    owners, tokens = entries >> 32, known[by_rarity][entries & 0xFFFFFFFF]
-
-    sizes = np.bincount(owners, minlength=len(lines))
-    bounds = np.cumulative_sum(sizes, include_initial=True)
-    part, whole = similarity.as_integer_ratio()
-    lengths = np.minimum(sizes * (whole - part) // whole + 1, sizes)
-    prefixes = pa.ListArray.from_arrays(
-        np.cumulative_sum(lengths, dtype=np.int32, include_initial=True),
-        tokens[np.arange(len(tokens)) < (bounds[:-1] + lengths)[owners]].view(np.int32),
-    )
-    flips, homes, bitmap = np.int64(1) << (tokens & 63), (tokens >> 6) % len(BITMAP), {}
-    for word, (name, fewest) in enumerate(BITMAP.items()):
-        flipped = np.append(0, np.bitwise_xor.accumulate(flips * (homes == word) if word else flips))
-        bitmap[name] = (flipped[bounds[1:]] ^ flipped[bounds[:-1]]) * (sizes > fewest)
-    return struct_of(size=sizes.astype(np.int32), prefix=prefixes, **bitmap)
+    (hashes, counts), spare_bits, line_bits = hash_words(lines), 64 - _COUNTER_BITS, len(lines).bit_length()
+    keys = ranks.take((hashes >> spare_bits).view(np.int64)).astype(np.uint64) << spare_bits
+    keys |= hashes & 2**spare_bits - 1
+    keys >>= line_bits
+    keys |= np.repeat(np.arange(len(lines), dtype=np.uint64) << 64 - line_bits, counts)
+    keys.sort()
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = keys[1:] != keys[:-1]
+    entries = (keys.compress(is_new) >> 32 - line_bits).view(np.int64)
+    return entries >> 32, entries & 0xFFFFFFFF

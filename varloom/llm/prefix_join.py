@@ -5,15 +5,16 @@ they are sorted by line size, so that the partners which the smaller line's leng
 are one range, and no other pair of the token is ever formed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from varloom.llm.line_sketches import BITMAP
-from varloom.llm.texts import binary_slices, hash_columns, struct_of
+from varloom.functions import named
+from varloom.llm.line_sketches import BITMAP, SKETCH
+from varloom.llm.texts import hash_columns, struct_of
 
 # A posting's `role`: it looks for an earlier match, it serves as one, or both.
 PROBING, BOTH, INDEXED = range(3)
@@ -27,66 +28,115 @@ POSTING = np.dtype(
 
 _POSTINGS_PER_BUCKET = 400_000
 _PACKED_AT_ONCE = 250_000
-_PAIRS_AT_ONCE = 250_000
+_PAIRS_AT_ONCE = 50_000
+# Hot tokens are told by their last bits, so that their table has 8 MB however many they are.
+_SLOTS = 1 << 20
 _PLACE = "struct<doc: long, line_no: int>"
 
-Columns = dict[str, np.ndarray]
 
+def join_prefixes(lines: DataFrame, postings: int, hot_tokens: DataFrame, similarity: Fraction) -> DataFrame:
+    """The `earlier` and `later` places (doc, line_no) of the lines that may match, unless the later `is_settled`.
 
-def join_postings(postings: DataFrame, count: int, similarity: Fraction) -> DataFrame:
-    """The `earlier` and `later` places (doc, line_no) of the lines that may match, from about `count` postings.
-
-    No token may have more postings than a task can hold; deal those of a hot token into tiles first.
+    `lines` have a place and a sketch, and make about so many `postings`. Each of the `hot_tokens` has its
+    probes dealt into `across` slices and its index into `down`, and each two slices meet in a tile of their own.
     """
-    buckets = max(count // _POSTINGS_PER_BUCKET + 1, postings.sparkSession.sparkContext.defaultParallelism)
+    context = lines.sparkSession.sparkContext
+    buckets = max(postings // _POSTINGS_PER_BUCKET + 1, context.defaultParallelism)
+    slices = context.broadcast(_slices_by_slot(hot_tokens))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _PACKED_AT_ONCE:
-                yield _blocks(pa.concat_batches(held), buckets)
-                held = []
-        if held:
-            yield _blocks(pa.concat_batches(held), buckets)
+        dealt = (part for batch in batches for part in _in_tiles(_postings(batch, similarity), slices.value))
+        return (_blocks(part, buckets) for part in _gathered(dealt))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = b"".join(block.as_buffer() for batch in batches for block in batch["block"])
-        yield from candidate_pairs(np.frombuffer(packed, POSTING), similarity)
+        blocks = (np.frombuffer(block.as_buffer(), np.uint8) for batch in batches for block in batch["block"])
+        packed = b"".join(block.reshape(POSTING.itemsize, -1).T.copy() for block in blocks)
+        return candidate_pairs(np.frombuffer(packed, POSTING), similarity)
 
-    blocks = postings.select(*POSTING.names).mapInArrow(pack, "bucket int, block binary")
+    blocks = lines.select("doc", "line_no", "is_settled", *SKETCH).mapInArrow(pack, "bucket int, block binary")
     return blocks.repartitionById(buckets, "bucket").mapInArrow(join, f"earlier {_PLACE}, later {_PLACE}")
 
 
-def _blocks(postings: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    homes = (hash_columns(postings["token"].to_numpy().view(np.uint32)) % buckets).astype(np.int32)
-    order, packed = np.argsort(homes), np.empty(len(postings), POSTING)
-    for name in POSTING.names:
-        packed[name] = postings[name].to_numpy()[order]
-    firsts = np.flatnonzero(np.diff(homes[order], prepend=-1))
-    blocks = binary_slices(packed.view(np.uint8), np.append(firsts, len(packed)) * POSTING.itemsize)
-    return pa.record_batch({"bucket": homes[order[firsts]], "block": blocks.cast(pa.binary())})
+def _slices_by_slot(hot_tokens: DataFrame) -> np.ndarray:
+    by_slot = hot_tokens.groupBy(*named(slot=f"pmod(token, {_SLOTS})")).max("across", "down")
+    slots, across, down = (column.to_numpy() for column in by_slot.toArrow().columns)
+    slices = np.zeros((2, _SLOTS), np.int32)
+    slices[:, slots] = across, down
+    return slices
+
+
+def _postings(lines: pa.RecordBatch, similarity: Fraction) -> np.ndarray:
+    """A posting for each prefix token, with its `reach`: the longest line that the tokens from there on can match."""
+    own, lengths = np.zeros(len(lines), POSTING), lines["prefix"].value_lengths().to_numpy()
+    for name in ("doc", "line_no", "size", *BITMAP):
+        own[name] = lines[name].to_numpy()
+    own["role"] = np.where(lines["is_settled"], INDEXED, BOTH)
+    postings, (part, whole) = np.repeat(own, lengths), similarity.as_integer_ratio()
+    remaining = np.repeat(own["size"] + np.cumsum(lengths) - lengths, lengths) - np.arange(len(postings))
+    postings["reach"] = np.minimum((whole + part) * remaining // part - postings["size"], np.iinfo(np.int32).max)
+    postings["token"] = lines["prefix"].flatten().to_numpy()
+    return postings
+
+
+def _in_tiles(postings: np.ndarray, slices: np.ndarray) -> Iterator[np.ndarray]:
+    """The postings, with those of a hot token repeated along their row and column of tiles, one tile at a time."""
+    slots = postings["token"] & _SLOTS - 1
+    is_hot = slices[0].take(slots) > 0
+    yield postings.compress(~is_hot)
+    hot, (across, down) = postings.compress(is_hot), slices[:, slots[is_hot]].astype(np.uint64)
+    draws = hash_columns(hot["doc"].view(np.uint64), hot["line_no"].view(np.uint32))
+
+    def in_tile(role: int, is_wanted: np.ndarray, row: np.ndarray | int, column: np.ndarray | int) -> np.ndarray:
+        copies, tokens = hot.compress(is_wanted), hash_columns(hot["token"].view(np.uint32), row, column)
+        copies["role"], copies["token"] = role, tokens[is_wanted].astype(np.int32)
+        return copies
+
+    for row in range(across.max(initial=0)):
+        yield in_tile(INDEXED, row < across, row, draws % down)
+    for column in range(down.max(initial=0)):
+        yield in_tile(PROBING, (column < down) & (hot["role"] == BOTH), draws % across, column)
+
+
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held = bytearray()
+    for part in parts:
+        held += part.tobytes()
+        if len(held) >= _PACKED_AT_ONCE * POSTING.itemsize:
+            yield np.frombuffer(held, POSTING)
+            held = bytearray()
+    if held:
+        yield np.frombuffer(held, POSTING)
+
+
+def _blocks(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A block has the first bytes of all its postings, then the second, and so on, which compresses far better."""
+    homes = (hash_columns(postings["token"].view(np.uint32)) % buckets).view(np.int64)
+    entries = np.sort(homes << 32 | np.arange(len(homes)))
+    firsts, rows = np.flatnonzero(np.diff(entries >> 32, prepend=-1)), postings.view(np.uint8).reshape(len(homes), -1)
+    blocks = [rows.take(own, axis=0).T.copy().tobytes() for own in np.split(entries & 0xFFFFFFFF, firsts[1:])]
+    return pa.record_batch({"bucket": (entries[firsts] >> 32).astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
 
 def candidate_pairs(postings: np.ndarray, similarity: Fraction) -> Iterator[pa.RecordBatch]:
     """The pairs that share a token and pass the filters, in which the later line probes and the earlier is indexed."""
-    order = np.argsort(postings["token"].astype(np.int64) << 32 | postings["size"])
-    rows = {name: postings[name][order] for name in POSTING.names}
-    docs, line_nos, roles = rows["doc"], rows["line_no"], rows["role"]
-    for a, b in _within_reach(rows):
-        a, b = _filtered(rows, a, b, similarity)
-        apart = np.where(docs[a] == docs[b], line_nos[b] - line_nos[a], np.where(docs[a] < docs[b], 1, -1))
-        earlier, later = np.where(apart > 0, [a, b], [b, a])
-        kept = (apart != 0) & (roles[earlier] != PROBING) & (roles[later] != INDEXED)
-        sides = {"earlier": earlier[kept], "later": later[kept]}
-        yield pa.record_batch({side: struct_of(doc=docs[at], line_no=line_nos[at]) for side, at in sides.items()})
-
-
-def _within_reach(rows: Columns) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each posting with those after it, of its token, that it can reach. Two of one single role do not meet."""
-    tokens, roles = rows["token"].astype(np.int64) << 32, rows["role"]
-    ends = np.searchsorted(tokens | rows["size"], tokens | rows["reach"], side="right")
-    for role in (PROBING, BOTH, INDEXED):
+    postings = postings.take(np.argsort(postings["token"].astype(np.int64) << 32 | postings["size"]))
+    (part, whole), sizes = similarity.as_integer_ratio(), postings["size"].astype(np.int64)
+    bits = postings["bits0"].astype(np.uint64)
+    for a, b in _within_reach(postings):
+        allowed = (sizes[a] + sizes[b]) * (whole - part) // (whole + part)
+        # The bitmap's first word alone rules out most pairs.
+        near = np.flatnonzero(np.bitwise_count(bits[a] ^ bits[b]) <= allowed)
+        smaller, larger = postings.take(a[near]), postings.take(b[near])
+        may_match = (smaller["size"] <= larger["reach"]) & (_fewest_differences(smaller, larger) <= allowed[near])
+        if may_match.any():
+            yield _in_order(smaller.compress(may_match), larger.compress(may_match))
+
+
+def _within_reach(postings: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each sorted posting with those after it, of its token, that it can reach. Two of one single role do not meet."""
+    tokens, roles = postings["token"].astype(np.int64) << 32, postings["role"].copy()
+    ends = np.searchsorted(tokens | postings["size"], tokens | postings["reach"], side="right")
+    for role in np.flatnonzero(np.bincount(roles)):
         is_partner = (roles != role) | (role == BOTH)
         partners, before = np.flatnonzero(is_partner), np.cumulative_sum(is_partner, include_initial=True)
         counts = before[ends] - before[1:]
@@ -98,16 +148,17 @@ def _within_reach(rows: Columns) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.repeat(block, own), partners[shifts + np.arange(len(shifts))]
 
 
-def _filtered(rows: Columns, a: np.ndarray, b: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a smaller and a larger line whose bitmaps agree, and in which the larger reaches the smaller."""
-    (part, whole), sizes, (first, *others) = similarity.as_integer_ratio(), rows["size"], BITMAP
-    allowed = (sizes[a].astype(np.int64) + sizes[b]) * (whole - part) // (whole + part)
-    rest = rows[first][a] ^ rows[first][b]
-    # The first word alone rules out most pairs. It then stands in for the parts that the smaller line lacks.
-    kept = np.flatnonzero(np.bitwise_count(rest.view(np.uint64)) <= allowed)
-    a, b, rest, allowed = a[kept], b[kept], rest[kept], allowed[kept]
-    for name in others:
-        differing = (rows[name][a] ^ rows[name][b]) * (sizes[a] > BITMAP[name])
-        rest, allowed = rest ^ differing, allowed - np.bitwise_count(differing.view(np.uint64))
-    kept = (np.bitwise_count(rest.view(np.uint64)) <= allowed) & (sizes[a] <= rows["reach"][b])
-    return a[kept], b[kept]
+def _fewest_differences(smaller: np.ndarray, larger: np.ndarray) -> np.ndarray:
+    """In how many tokens the bitmaps show two lines to differ. Word 0 stands in for the parts that either lacks."""
+    parts = np.array([(smaller[name] ^ larger[name]) * (smaller["size"] > fewest) for name, fewest in BITMAP.items()])
+    parts[0] = np.bitwise_xor.reduce(parts)
+    return np.bitwise_count(parts.view(np.uint64)).sum(axis=0, dtype=np.int64)
+
+
+def _in_order(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    earlier, later = np.concatenate([one, other]), np.concatenate([other, one])
+    precedes = earlier["doc"] < later["doc"]
+    precedes |= (earlier["doc"] == later["doc"]) & (earlier["line_no"] < later["line_no"])
+    kept = precedes & (earlier["role"] != PROBING) & (later["role"] != INDEXED)
+    places = [struct_of(doc=side["doc"][kept], line_no=side["line_no"][kept]) for side in (earlier, later)]
+    return pa.record_batch(places, ["earlier", "later"])
