@@ -144,6 +144,16 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
 def test_no_address_phone_number_or_secret_of_the_corpus_survives(spark, corpus):
     private = re.compile(r"(?i)\d+@\w+\.example\.com|\(\d+\) 555-\d+|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}")
     before = {doc_id: private.findall(text or "") for doc_id, text in column_by_id(corpus, "documents", "text").items()}
-    after = {row.doc_id: row.text for row in rows_of(jobs.pseudonymize_documents(spark, corpus))}
+    after = {row.doc_id: row.text for row in rows_of(jobs.pseudonymize_documents(spark, corpus, b"key"))}
     assert any(before.values())
     assert not [value for doc_id, values in before.items() for value in values if value in after[doc_id]]
+
+
+def test_the_job_takes_the_sessions_key_and_refuses_to_run_without_one(spark, corpus):
+    with pytest.raises(ValueError, match=jobs.PSEUDONYM_SECRET):
+        jobs.pseudonymize_documents(spark, corpus)
+    spark.conf.set(jobs.PSEUDONYM_SECRET, "key")
+    try:
+        assert jobs.pseudonym_key(spark) == b"key"
+    finally:
+        spark.conf.unset(jobs.PSEUDONYM_SECRET)

@@ -3,7 +3,6 @@
 The models are fitted on one fold of the documents, so that the other fold can tell how good they are.
 """
 
-import logging
 import os
 from pathlib import Path
 
@@ -32,7 +31,6 @@ DECISION_THRESHOLD = 0.3
 # The session setting that holds the key of the pseudonyms. Spark hides settings with such names in its logs.
 PSEUDONYM_SECRET = "spark.varloom.pseudonymSecret"
 
-_PUBLIC_TRIAL_KEY = "for trials only"
 # Spark does not cut a table into splits much smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -90,10 +88,10 @@ def tokenizer_file(name: str) -> Path:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key in the session's settings. Without one, a public key is used and a warning is logged."""
+    """The key in the session's settings. There is no default, since a known key lets anyone reverse the pseudonyms."""
     if not (secret := spark.conf.get(PSEUDONYM_SECRET, None)):
-        logging.getLogger(__name__).warning("%s is not set, so anyone can reverse these pseudonyms", PSEUDONYM_SECRET)
-    return (secret or _PUBLIC_TRIAL_KEY).encode()
+        raise ValueError(f"Set {PSEUDONYM_SECRET} to the secret key of the pseudonyms.")
+    return secret.encode()
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -123,9 +121,10 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
-def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same format, and list where they stand."""
-    return pii.pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark)).select("doc_id", "text", "pii_spans")
+def pseudonymize_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Replace personal data by pseudonyms of the same format, under `key` or the session's, and list their places."""
+    replaced = pii.pseudonymize(read_documents(spark, data_dir), key or pseudonym_key(spark))
+    return replaced.select("doc_id", "text", "pii_spans")
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
