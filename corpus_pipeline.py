@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever their names.
 texts of any length whole, ranks a null id after all others, and leaves an empty table empty.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,21 @@ from varloom.execution import releasing_shuffles, save
 from varloom.llm import exact_dedup, jobs, pii, simhash, toxicity
 from varloom.storage import output_folder
 
+_PUBLIC_TRIAL_KEY = b"for trials only"
+
+
+def _pseudonym_key(spark: SparkSession) -> bytes:
+    """The session's key. So that the pipeline can be tried without one, a public key stands in, with a warning."""
+    if spark.conf.get(jobs.PSEUDONYM_SECRET, None):
+        return jobs.pseudonym_key(spark)
+    logging.getLogger(__name__).warning("%s is not set, so anyone can reverse these pseudonyms", jobs.PSEUDONYM_SECRET)
+    return _PUBLIC_TRIAL_KEY
+
+
+def review_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the pseudonyms that the pipeline would give it, and where they stand."""
+    return jobs.pseudonymize_documents(spark, sf_dir, _pseudonym_key(spark))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones predicts to be toxic.
@@ -42,7 +59,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A null text becomes empty, and `n_chars` follows the new text.
     """
-    replaced = docs.withColumn("text", pii.pseudonyms(jobs.pseudonym_key(spark))["text"])
+    replaced = docs.withColumn("text", pii.pseudonyms(_pseudonym_key(spark))["text"])
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
