@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.naive.alignments import aligned_bases
@@ -12,8 +13,10 @@ from tests.odd_rows import random_bases
 from tests.support import assert_same_rows, frame, genome_of, report_of, rows_of, without_broadcasts
 from varloom.execution import in_parallel
 from varloom.functions import derive
+from varloom.functions.pages import HeldPages
+from varloom.functions.vectorized import gathered
 from varloom.operators.mapping import ReadPairs, map_pairs
-from varloom.operators.seeds import Seeding, seed_index
+from varloom.operators.seeds import SeedIndex, Seeding, seed_index
 from varloom.operators.votes import SideBySide, vote
 from varloom.schemas import READS
 
@@ -41,6 +44,23 @@ def windows_of(result):
     return result.effort.groupBy().sum("windows").first()[0]
 
 
+def test_held_pages_give_the_text_under_any_span_and_only_within_the_broadcast_limit(spark, tmp_path):
+    rng = random.Random(3)
+    contigs = {"z": random_bases(rng, 5000), "a": random_bases(rng, 2048).lower(), "m": "ACN"}
+    index = seed_index(genome_of(spark, **contigs), path=str(tmp_path))
+    spans = [(name, start, start + 90) for name in contigs for start in (-200, -30, 0, 2000, 2048, 4950, 9000)]
+    names, starts, ends = zip(*spans)
+    windows = HeldPages(index.broadcast_pages.value).windows(pa.array(names), np.array(starts), np.array(ends))
+    expected = [("N" * 200 + contigs[name].upper())[start + 200 : end + 200] for name, start, end in spans]
+    assert windows.to_pylist() == expected
+    assert SeedIndex(without_broadcasts(spark), str(tmp_path)).broadcast_pages is None
+
+
+def test_gathered_batches_keep_their_rows_in_order():
+    batches = [pa.record_batch({"n": np.arange(first, end)}) for first, end in [(0, 0), (0, 2), (2, 5), (5, 6), (6, 6)]]
+    assert [batch["n"].to_pylist() for batch in gathered(iter(batches), 32)] == [[0, 1, 2, 3, 4], [5]]
+
+
 def test_results_equal_a_full_search_though_most_candidates_fetch_no_window(spark):
     rng = random.Random(1)
     element = random_bases(rng, 500)

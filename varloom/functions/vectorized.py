@@ -44,6 +44,18 @@ def starts_group(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.append(True, np.any(changes, axis=0))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least `size` bytes, but for the last. None is empty."""
+    held, held_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (held_bytes := held_bytes + batch.nbytes) >= size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def similar_sizes(sizes: np.ndarray, budget: int) -> Iterator[np.ndarray]:
     """Row numbers in groups of similar size, each holding about `budget` cells when padded."""
     classes = np.ceil(2 * np.log2(np.maximum(sizes, 1)))

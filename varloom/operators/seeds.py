@@ -12,10 +12,11 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.execution import (
+    can_broadcast,
     checkpoint_measuring,
     fan_out,
     in_parallel,
@@ -101,6 +102,14 @@ class SeedIndex:
     def families_bytes(self) -> int:
         return self._second_level[1]
 
+    @cached_property
+    def broadcast_pages(self) -> Broadcast | None:
+        """The table for `HeldPages`, or None if the measured pages are beyond the broadcast limit."""
+        if not can_broadcast(self._spark, self.pages_bytes):
+            return None
+        pages = self.pages.selectExpr("chrom", "page_start", f"substr(page_bases, 1, {PAGE}) AS page_bases").toArrow()
+        return self._spark.sparkContext.broadcast(pages.sort_by([("chrom", "ascending"), ("page_start", "ascending")]))
+
     def look_up(self, seeds: DataFrame, row_key: str, count: int) -> DataFrame:
         """Join about `count` seeds by `word`: a rare one to each `chrom` and `pos`, another to a `family` and `pos`."""
         rare = self.words.where(f"occurrences <= {self.seeding.rare_occurrences}").select("word", "chrom", "pos")
