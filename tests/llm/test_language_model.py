@@ -99,6 +99,20 @@ def test_a_stored_model_with_repeated_rows_null_ids_and_clashing_columns(spark,
     assert_same_rows(scores, [{"doc_id": n, "shard": "mine", "score": expected.score(text)} for n, text in rows])
 
 
+def test_models_in_a_store_that_is_not_mounted_are_fetched_and_kept_apart(spark, tmp_path):
+    # Only Hadoop's readers can open a viewfs path.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./models", tmp_path.as_uri())
+    rows = [(n, prose(random.Random(n), 30, 50)) for n in range(40)]
+    training = {"one": rows[:20], "other": rows[20:]}
+    scores = {}
+    for name, own in training.items():
+        model = train_language_model(documents(spark, own), 2, f"viewfs://store/models/{name}/model")
+        scores[name] = score_texts(documents(spark, rows), model).select("doc_id", "score")
+    for name, own in training.items():
+        expected = BruteForceModel([text for _, text in own], 2)
+        assert_same_rows(scores[name], [{"doc_id": n, "score": expected.score(text)} for n, text in rows])
+
+
 def test_routed_lookups_give_the_scores_of_the_mapped_model(spark):
     rows = [*((n, prose(random.Random(n), n % 90)) for n in range(300)), *odd_rows(), (None, None), (1, "w1 w2")]
     docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("score", "batch", "row_no")})
