@@ -13,17 +13,18 @@ Unlike the pileup, this judges each event on its own against everything else at
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.execution import checkpoint, fan_out, in_parallel, lookup_table, union_all
+from varloom.execution import checkpoint, fan_out, in_parallel, join_groups, lookup_table, union_all
 from varloom.functions import derive, named, only_if
 from varloom.functions.alleles import is_symbolic
 from varloom.functions.genotypes import genotype_quality
 from varloom.functions.haplotypes import find_detours
 from varloom.functions.local_alignment import align_in_band
-from varloom.functions.text import matches
+from varloom.functions.text import joined, matches
 from varloom.functions.vectorized import mask_poor_bases
 from varloom.operators.breakpoints import Breakpoints
 from varloom.operators.calling import active_regions, call_genotypes, rounded_pl
@@ -33,9 +34,14 @@ from varloom.operators.intervals import POSITION, SPAN, overlap_join
 from varloom.operators.normalization import VARIANT, left_align
 from varloom.operators.pileup import Pileup
 
+NO_CHANGE = "'='"
+
 _CONTIG = ["sample_name", "chrom"]
 # `leap` is the distance between a spliced window's breakpoints, negative if backwards, and 0 in a plain window.
 _WINDOW = ["own_start", "leap", *_CONTIG]
+_CALL = ["event_id", "pos", "ref_allele", "alt_allele", "resumes", "is_duplication"]
+_READ_ID = "xxhash64(offset, clipped_left, bases) AS read_id"
+_IS_REF_READ = "lead < 0 AND shows_ref AND (resumes < pos) IS NOT TRUE"
 
 _BAND = 8
 # A read must score this much on some haplotype to count as a read of the locus.
@@ -65,17 +71,62 @@ class Assembly:
     min_support_percent: int = 2
 
 
-def call_assembled_haplotypes(
-    pileup: Pileup, settings: Assembly = Assembly(), pileup_calls: DataFrame | None = None
-) -> DataFrame:
-    """One biallelic call per sample and core variant that it carries, with the `haplotype_count` of its locus.
+class Reassembly:
+    """The `calls` from a pileup's reassembled reads at any ploidy, and which of their alleles each read shows.
 
     Pass the stored rows of `call_genotypes` as `pileup_calls` if they are at hand.
     """
+
+    def __init__(
+        self, pileup: Pileup, settings: Assembly = Assembly(), pileup_calls: DataFrame | None = None, ploidy: int = 2
+    ):
+        self.genome = pileup.genome
+        self._names, reads, loci = _assemble(pileup, settings, pileup_calls, ploidy)
+        self._leads = checkpoint(_weigh_reads(_score_reads(reads, loci), loci))
+        called = _normalized(checkpoint(_unspliced(checkpoint(_genotype(self._leads, ploidy)), pileup)), pileup)
+        core = pileup.pieces.select("chrom", "piece_start", "piece_end")
+        self._calls = overlap_join(called, core, POSITION, ("piece_start", "piece_end")).select(*called.columns)
+
+    @property
+    def calls(self) -> DataFrame:
+        """One biallelic call per sample and core variant that it carries, with the `haplotype_count` of its locus."""
+        return self._calls.drop("event_id")
+
+    def observations_at(self, sites: DataFrame) -> DataFrame:
+        """For the calls at each `chrom` and `pos` of the sites: the reads whose `allele` is their change, or REF.
+
+        A read counts by the haplotypes that it fits, so clipped bases and unmapped mates count too.
+        """
+        calls = self._calls.join(sites.hint("merge"), ["chrom", "pos"], "left_semi")
+        calls = calls.select(*_CONTIG, "event_id", "pos", *named(change=change_of("ref_allele", "alt_allele")))
+        read = [*_WINDOW, "read_id"]
+        shown = (
+            self._leads.where(f"lead > 0 OR {_IS_REF_READ}")
+            .select(*read, "event_id", "lead", "copies")
+            .join(lookup_table(calls), [*_CONTIG, "event_id"])
+            .select(*read, "pos", *named(allele=f"if(lead > 0, change, {NO_CHANGE})", group_size="copies"))
+        )
+        return join_groups(self._names, shown, read, "read_name").select(*_CONTIG, "pos", "read_name", "allele")
+
+
+def change_of(ref: str, alt: str) -> str:
+    """SQL for an alternate allele as `Reassembly.observations_at` spells it."""
+    return f"concat({ref}, '>', {alt})"
+
+
+def call_assembled_haplotypes(pileup: Pileup, settings: Assembly = Assembly(), ploidy: int = 2) -> DataFrame:
+    """The calls of a `Reassembly`."""
+    return Reassembly(pileup, settings, ploidy=ploidy).calls
+
+
+def _assemble(
+    pileup: Pileup, settings: Assembly, pileup_calls: DataFrame | None, ploidy: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The names behind each `read_id` of a window, the windows' distinct reads, and their loci with the haplotypes."""
     breakpoints = Breakpoints(pileup)
     calls, jumps, mates = in_parallel(
         pileup.reads.sparkSession,
-        lambda: pileup_calls or checkpoint(call_genotypes(pileup)),
+        lambda: pileup_calls or checkpoint(call_genotypes(pileup, ploidy)),
         lambda: checkpoint(breakpoints.junctions().select(*_CONTIG, "jump_start", "leap", "verdict")),
         lambda: checkpoint(breakpoints.unmapped_mates()),
     )
@@ -87,14 +138,14 @@ def call_assembled_haplotypes(
     plain = _windows(union_all(calls, breakpoints.clip_points, jump_ends), near, pileup, settings)
     windows = checkpoint(union_all(plain, _spliced_windows(far, pileup, settings)))
     extents = lookup_table(_extents(windows))
-    window_reads = checkpoint(
+    placed = (
         overlap_join(reads, extents, ("pos - 1", "read_end"), SPAN, _CONTIG, width=512)
         .where("leap = 0 OR breakpoint BETWEEN pos - clipped_left AND read_end + clipped_right - 1")
         .withColumn("bases", mask_poor_bases("bases", "quals", settings.min_quality))
-        .groupBy(*_WINDOW, "clipped_left", "bases", *named(offset="pos - 1 - origin"))
-        .agg(*named(copies="count(*)"))
-        .transform(fan_out, *_WINDOW, "bases")
+        .transform(derive, offset="pos - 1 - origin")
     )
+    distinct = placed.groupBy(*_WINDOW, "clipped_left", "bases", "offset").agg(*named(copies="count(*)"))
+    window_reads = checkpoint(fan_out(distinct, *_WINDOW, "bases"))
     window = [*_WINDOW, "own_end", "start_pos", "seam", "skipped", "window"]
     graphs = fan_out(windows, *_WINDOW).join(_supported_words(window_reads, windows, settings), _WINDOW)
     detours = graphs.select(*window, F.inline(find_detours("window", "words", settings.max_haplotypes)))
@@ -105,10 +156,7 @@ def call_assembled_haplotypes(
     )
     spelled = _with_whole_duplications(spell_events(changes))
     loci = checkpoint(candidate_haplotypes(spelled, window, settings.max_haplotypes).drop("window"))
-    genotyped = checkpoint(_genotype(_score_reads(window_reads, loci), loci))
-    called = _normalized(checkpoint(_unspliced(genotyped, pileup)), pileup)
-    core = pileup.pieces.select("chrom", "piece_start", "piece_end")
-    return overlap_join(called, core, POSITION, ("piece_start", "piece_end")).select(*called.columns)
+    return placed.selectExpr(*_WINDOW, "read_name", _READ_ID), window_reads, loci
 
 
 def _windows(active: DataFrame, jumps: DataFrame, pileup: Pileup, settings: Assembly) -> DataFrame:
@@ -233,7 +281,7 @@ def _normalized(called: DataFrame, pileup: Pileup) -> DataFrame:
 
     A call across a seam goes first, as it has weighed the reads of both breakpoints.
     """
-    call = "struct(resumes IS NOT NULL AS is_spliced, ad[1] AS carrying, gt, ad, dp, gq, pl, haplotype_count)"
+    call = "struct(resumes IS NOT NULL AS is_spliced, ad[1] AS carrying, gt, ad, dp, gq, pl, haplotype_count, event_id)"
     best = left_align(called, pileup.genome).groupBy("sample_name", *VARIANT).agg(*named(call=f"max({call})"))
     return best.select("sample_name", *VARIANT, "call.*").drop("is_spliced", "carrying")
 
@@ -264,11 +312,7 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
     return (
         reads.join(lookup_table(extents), _WINDOW)
         .where(f"offset - clipped_left - band < high AND low < offset + length(bases) + {_BAND}")
-        .selectExpr(
-            "*",
-            "xxhash64(offset, clipped_left, bases) AS read_id",
-            "posexplode_outer(haplotypes) AS (number, haplotype)",
-        )
+        .selectExpr("*", _READ_ID, "posexplode_outer(haplotypes) AS (number, haplotype)")
         .transform(derive, start=start)
         .select(*read, "number", "start", fit.alias("fit"))
         .transform(derive, first="start + fit.window_start", last="start + fit.window_end")
@@ -279,13 +323,11 @@ def _score_reads(reads: DataFrame, loci: DataFrame) -> DataFrame:
     )
 
 
-def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
-    """Genotype each event by how much better every read fits the haplotypes with it than those without.
+def _weigh_reads(scores: DataFrame, loci: DataFrame) -> DataFrame:
+    """For each read and event, the `lead` by which it fits the haplotypes with that event better than those without.
 
-    A read that fits another change at the same place better is no read of REF. A long duplication keeps
-    both its old ends, so its junction has a third of the breakpoints' reads if homozygous, and else a fifth.
-    Beside a long change, one allele is longer and has more reads, so only those count that cross the event's
-    first breakpoint. Every strain has a duplication's old end, so REF has what its junction leaves of those.
+    A read that fits another change at the same place better is no read of REF. Beside a long change, one
+    allele is longer and has more reads, so only those count that cross the event's first breakpoint.
     A spliced window reports only its junctions and the events that never come without one.
     """
     lacks_junction = f"NOT exists(h.events, other -> {_crosses_seam('other')})"
@@ -296,7 +338,6 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
     moved_by = "if(e.offset < event.offset, greatest(length(e.alt) - length(e.ref), e.offset - event.offset), 0)"
     repeats_what_follows = f"""length(event.alt) > {_LONG_CHANGE + 1}
         AND event.alt = substr(haplotypes[0].bases, event.offset + 1, length(event.alt))"""
-    call = ["pos", "ref_allele", "alt_allele", "resumes", "is_duplication"]
     events = derive(
         loci,
         event=f"explode(filter(array_distinct(flatten(haplotypes.events)), e -> {is_own}))",
@@ -309,7 +350,8 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
         anchors=f"transform(haplotypes, h -> aggregate(h.events, event.offset + 1, (at, e) -> at + {moved_by}))",
         has_long_change=f"exists(flatten(haplotypes.events), e -> abs(length(e.alt) - length(e.ref)) > {_LONG_CHANGE})",
         is_duplication=f"coalesce(resumes < pos, {repeats_what_follows})",
-    ).select(*_WINDOW, "locus", *call, "carriers", "unchanged", "anchors", "has_long_change")
+        event_id="xxhash64(pos, ref_allele, alt_allele, resumes)",
+    ).select(*_WINDOW, "locus", *_CALL, "carriers", "unchanged", "anchors", "has_long_change")
     leads = derive(
         scores.join(lookup_table(events), [*_WINDOW, "locus"]),
         haplotype_count="size(carriers)",
@@ -320,19 +362,58 @@ def _genotype(scores: DataFrame, loci: DataFrame) -> DataFrame:
         best="int(array_position(scores, array_max(scores))) - 1",
         crosses=f"anchors[best] BETWEEN fits[best].first + {_FLANK} AND fits[best].last - {_FLANK}",
     ).where("crosses OR is_duplication OR NOT has_long_change")
+    return leads.select(*_WINDOW, "read_id", "copies", *_CALL, "haplotype_count", "lead", "shows_ref", "crosses")
+
+
+def _genotype(leads: DataFrame, ploidy: int) -> DataFrame:
+    """Find each event's likeliest number of copies, and leave out those that have none.
+
+    A long duplication keeps both its old ends, so with k copies its junction has k of every 2 * ploidy + k
+    reads at the breakpoints. Every strain has its old end, so REF has what the junction leaves of the reads there.
+    """
+
+    def support(share: Fraction) -> str:
+        """How much likelier the reads are, as a Phred score, if this share of them comes from the event."""
+        if share == 1:
+            return "sum(copies * lead)"
+        part, whole = share.as_integer_ratio()
+        return f"sum(copies * 10 * log10(({whole - part} + {part} * pow(10, lead / 10)) / {whole}))"
+
+    doses = range(1, ploidy + 1)
+    of_junction = ", ".join(support(Fraction(dose, 2 * ploidy + dose)) for dose in doses)
+    of_others = ", ".join(support(Fraction(dose, ploidy)) for dose in doses)
     alt_reads = "sum(if(lead > 0, copies, 0))"
     ref_reads = f"""greatest(
-        sum(if(lead < 0 AND shows_ref AND (resumes < pos) IS NOT TRUE, copies, 0)),
+        sum(if({_IS_REF_READ}, copies, 0)),
         sum(if(is_duplication AND crosses AND (resumes IS NULL OR lead < 0), copies, 0)) - {alt_reads})"""
-    one_in = "sum(copies * 10 * log10(({0} - 1 + pow(10, lead / 10)) / {0}))".format
     totals = named(
         ad=f"cast(array({ref_reads}, {alt_reads}) AS array<int>)",
-        support=f"if(resumes < pos, array(0D, {one_in(5)}, {one_in(3)}), array(0D, {one_in(2)}, sum(copies * lead)))",
+        support=f"if(resumes < pos, array(0D, {of_junction}), array(0D, {of_others}))",
+        at_junction=f"sum(if(lead = {_MAX_READ_PHRED}, copies, 0))",
+        at_old_end="sum(if(crosses, copies, 0))",
     )
+    carried = leads.groupBy(*_CONTIG, *_CALL, "haplotype_count").agg(*totals).where("array_max(support) >= 0.5")
     return derive(
-        leads.groupBy(*_CONTIG, *call, "haplotype_count").agg(*totals).where("array_max(support) >= 0.5"),
+        _with_duplicated_doses(carried, ploidy) if ploidy > 2 else carried,
         pl=f"transform(support, value -> {rounded_pl('array_max(support) - value')})",
-        gt="if(pl[1] = 0, '0/1', '1/1')",
+        dose=f"int(array_position(slice(pl, 2, {ploidy}), 0))",
+        gt=joined(f"concat(array_repeat(0, {ploidy} - dose), array_repeat(1, dose))", "/"),
         dp="ad[0] + ad[1]",
         gq=genotype_quality("pl"),
-    ).select(*_CONTIG, *call, "gt", "ad", "dp", "gq", "pl", "haplotype_count")
+    ).select(*_CONTIG, *_CALL, "gt", "ad", "dp", "gq", "pl", "haplotype_count")
+
+
+def _with_duplicated_doses(events: DataFrame, ploidy: int) -> DataFrame:
+    """Rank the doses between none and all of a short duplication by its junction's reads against its old end's.
+
+    Only a read that spans the whole stretch proves REF, so the reads' own leads favour too many copies.
+    """
+    reads = f"at_junction * log10(dose) + at_old_end * log10({ploidy})"
+    likelihood = f"10 * ({reads} - (at_junction + at_old_end) * log10({ploidy} + dose))"
+    mixed = f"transform(by_dose, value -> value - array_max(by_dose) + array_max(slice(support, 2, {ploidy - 1})))"
+    restated = f"concat(array(0D), {mixed}, array(support[{ploidy}]))"
+    return derive(
+        events,
+        by_dose=f"transform(sequence(1, {ploidy - 1}), dose -> {likelihood})",
+        support=f"if(is_duplication AND resumes IS NULL, {restated}, support)",
+    )
