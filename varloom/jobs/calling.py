@@ -148,7 +148,7 @@ def all_sites_confidence(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     pileup, folder = _pileup(spark, data_dir), output_folder(spark, out_dir, "all-sites")
     samples = checkpoint(samples_of(pileup.alignments))
-    records = save(sample_gvcfs(pileup, samples, confidence="BP_RESOLUTION"), f"{folder}/records")
+    records = save(sample_gvcfs(pileup, samples, confidence="BP_RESOLUTION", folded=True), f"{folder}/records")
     in_parallel(
         spark,
         lambda: write_gvcfs(records, samples, pileup.genome, f"{folder}/g.vcf"),
