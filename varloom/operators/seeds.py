@@ -20,6 +20,7 @@ from varloom.execution import (
     checkpoint_measuring,
     fan_out,
     in_parallel,
+    in_slices,
     join_groups,
     join_skewed,
     save_measuring,
@@ -130,9 +131,13 @@ def building_index(genome: Genome, seeding: Seeding = Seeding(), path: str | Non
     """Like `seed_index`, but mapping can begin on the words while the families are still being written."""
     spark = genome.tiles.sparkSession
     path, pages = output_folder(spark, path, "index"), genome.pages()
-    pages, of_pages = save_measuring(pages, f"{path}/pages", size=total_bytes(pages))
-    words = genome_words(pages, seeding.word_length)
-    repeated = words.groupBy(*_WORD).agg(*named(group_size="count(*)")).where("group_size > 1")
+    pages, of_pages = save_measuring(pages, f"{path}/pages", size=total_bytes(pages), rows="count(*)")
+    # Stored pages are so compact that a file split would hold tens of millions of words.
+    count = PAGE * of_pages["rows"]
+    paged = genome_words(in_slices(pages, "chrom", "page_start", yielding=count), seeding.word_length, "page_start")
+    words, by_page = paged.drop("page_start"), paged.groupBy("chrom", "page_start", *_WORD).count()
+    by_word = in_slices(by_page.select(*_WORD, "count"), "word", yielding=count).groupBy(*_WORD)
+    repeated = by_word.agg(*named(group_size="sum(count)")).where("group_size > 1")
     repeated, of_repeated = checkpoint_measuring(repeated, size=total_bytes(repeated))
 
     def write_words() -> None:
@@ -189,7 +194,7 @@ def family_report(index: SeedIndex) -> DataFrame:
     return by_contig.agg(*named(contig_copies="count(*)", **extent)).join(wholes.hint("merge"), FAMILY)
 
 
-def genome_words(pages: DataFrame, length: int) -> DataFrame:
+def genome_words(pages: DataFrame, length: int, *carried: str) -> DataFrame:
     """From the stored rows of `Genome.pages`: each `kmer` of A, C, G and T with its hash `word`, `chrom` and `pos`."""
     words = derive(
         pages.where(f"length(page_bases) >= {length}"),
@@ -198,4 +203,4 @@ def genome_words(pages: DataFrame, length: int) -> DataFrame:
         word="xxhash64(kmer)",
         pos="page_start + at",
     )
-    return words.where(f"is_clean OR {matches('kmer', '[ACGT]*')}").select(*_WORD, "chrom", "pos")
+    return words.where(f"is_clean OR {matches('kmer', '[ACGT]*')}").select(*_WORD, "chrom", "pos", *carried)
