@@ -20,3 +20,17 @@ def test_no_task_holds_many_more_words_than_a_slice(spark, tmp_path):
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("words/part-*")) < 3 * slice_rows
     expected = Counter(contig[start : start + 19] for start in range(len(contig) - 18))
     assert dict(zip(table["kmer"].to_pylist(), table["occurrences"].to_pylist())) == expected
+
+
+def test_nor_does_any_when_the_repeated_words_are_too_many_to_broadcast(spark, tmp_path):
+    session, slice_rows = spark.newSession(), 10_000
+    session.conf.set("spark.varloom.rowsPerSlice", str(slice_rows))
+    session.conf.set("spark.varloom.broadcastLimitBytes", "0")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    rng = random.Random(2)
+    element = random_bases(rng, 19)
+    contig = "".join(random_bases(rng, 5000) + element for _ in range(20))
+    index = seed_index(genome_of(session, c=contig), path=str(tmp_path))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("words/part-*")]
+    assert sum(sizes) == len(contig) - 18 and max(sizes) < 2 * slice_rows
+    assert index.families.where("consensus IS NULL").count() == 20

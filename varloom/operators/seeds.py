@@ -16,9 +16,9 @@ from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.execution import (
+    broadcast_if_small,
     can_broadcast,
     checkpoint_measuring,
-    fan_out,
     in_parallel,
     in_slices,
     join_groups,
@@ -38,6 +38,9 @@ from varloom.storage import Folder, output_folder
 FAMILY = ["family", "part"]
 
 _WORD = ["word", "kmer"]
+_PAGE = ["chrom", "page_start"]
+# About what a word takes in a sort. Wider rows count as several words when tasks are sized.
+_WORD_BYTES = 64
 _TABLES = {
     "pages": "chrom string, page_start bigint, page_bases binary, is_clean boolean",
     "words": "word bigint, kmer string, chrom string, pos bigint, occurrences bigint",
@@ -143,24 +146,28 @@ def building_index(genome: Genome, seeding: Seeding = Seeding(), path: str | Non
         repeated, of_repeated = checkpoint_measuring(repeated, size=total_bytes(repeated))
 
     def write_words() -> None:
-        counted = join_groups(words, repeated, _WORD, "pos", of_repeated["size"], "left")
+        counted = join_groups(words, repeated, _WORD, "pos", of_repeated["size"], "left", count)
         derive(counted, occurrences="coalesce(group_size, 1)").drop("group_size").write.parquet(f"{path}/words")
 
     def write_homes() -> tuple[DataFrame, dict]:
         frequent = repeated.where(f"group_size > {seeding.rare_occurrences}")
-        homes = _homes(join_groups(words, frequent, _WORD, "pos"), seeding)
-        return save_measuring(homes, f"{path}/homes", size=total_bytes(homes))
+        homes = _homes(join_groups(words, frequent, _WORD, "pos", count=count), seeding)
+        return save_measuring(homes, f"{path}/homes", size=total_bytes(homes), places="coalesce(sum(group_size), 0)")
 
     def describe(copies: pa.Table) -> pa.Table:
         return describe_family(copies, seeding.span)
 
     def write_families(homes: DataFrame, of_homes: dict) -> None:
-        places = join_groups(words, homes, ["word"], "pos", of_homes["size"])
+        places = join_groups(words, homes, ["word"], "pos", of_homes["size"], count=count)
+        span = ("origin", f"origin + {seeding.span}")
         copies = derive(places, origin="pos - 1 - offset", part="pmod(xxhash64(chrom, origin), parts)")
-        copies, span = copies.select(*FAMILY, "chrom", "origin").distinct(), ("origin", f"origin + {seeding.span}")
-        # A page has no more copies than words, so none is hot.
-        windows = _with_windows(copies, pages, of_pages["size"], span, "origin", count=0)
-        families = fan_out(windows, *FAMILY).groupBy(*FAMILY).applyInArrow(describe, _TABLES["families"])
+        copies = derive(copies, page_start=page_start(span)).select(*FAMILY, *_PAGE, "origin")
+        copies = in_slices(copies, *_PAGE, yielding=of_homes["places"] + of_pages["size"] // _WORD_BYTES).distinct()
+        windows = copies.join(broadcast_if_small(pages, of_pages["size"]), _PAGE).select(
+            *FAMILY, "chrom", "origin", *named(window=window_of("page_bases", "page_start", span))
+        )
+        windows = in_slices(windows, *FAMILY, yielding=of_homes["places"] * (1 + seeding.span // _WORD_BYTES))
+        families = windows.groupBy(*FAMILY).applyInArrow(describe, _TABLES["families"])
         families.write.parquet(f"{path}/families")
 
     with releasing_shuffles(spark):
