@@ -8,7 +8,7 @@ bitmap filter of Sandes et al., "Bitmap Filter" (2020). What passes is verified
 A line needs only one earlier match. Identical lines are settled by an aggregate, and each line in a
 crowd of near copies by a semi-join that stops at its first verified match among the crowd's earliest.
 Settled lines still serve as matches, but search no further. Only the others go through the full join.
-Counting and ordering words (`line_sketches`) and that join's filters (`prefix_join`) run in NumPy.
+All steps, with the order of words (`line_sketches`) and that join (`prefix_join`), use only built-in functions.
 """
 
 from fractions import Fraction
@@ -28,16 +28,16 @@ from varloom.execution import (
     union_all,
 )
 from varloom.functions import bind, derive, named
-from varloom.llm.line_sketches import BITMAP, SKETCH, sketch
-from varloom.llm.prefix_join import join_prefixes
-from varloom.llm.rows import with_fields
-from varloom.storage import output_folder
+from varloom.llm.line_sketches import BITMAP, SKETCH, hash_words, rank_counters, split_words, with_sketch
+from varloom.llm.prefix_join import bitmaps_agree, join_prefixes, may_match, postings_of
+from varloom.storage import output_folder, scratch_folder
 
 _PLACE = ["doc", "line_no"]
 _LINE = [*_PLACE, "digest"]
 _LINES = r"split(text, '\n')"
 _AFTER_EVERY_ID = 2**63 - 1
-_LONGEST_REACH = 2**31 - 1
+# One number is aggregated without a sort. Where rounding makes a later copy the first, the joins find those before it.
+_ROUGH_ORDER = "double(doc) - 1 / (line_no + 1)"
 # Crowds and hot tokens are looked for in one of so many lines. That decides only which join finds a match.
 _PROBED_ONE_IN = 8
 _IS_PROBED = f"pmod(digest, {_PROBED_ONE_IN}) = 0"
@@ -73,17 +73,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, slice_rows: int =
     return _without(texts, union_all(sketches.where("is_copy").select(*_LINE), followers, rest))
 
 
-def _words(line: str) -> str:
-    """SQL for a line's lower-cased words, with an empty one between adjacent spaces. This avoids the regex engine."""
-    spaced, others = line, [f"chr({code})" for code in b"\t\v\f\r"]
-    for other in others:
-        spaced = f"replace({spaced}, {other}, ' ')"
-    has_other = " OR ".join(f"contains({line}, {other})" for other in others)
-    return f"split(lower(if({has_other}, {spaced}, {line})), ' ')"
-
-
 def _word_set(line: str) -> str:
-    return f"array_except({_words(line)}, array(''))"
+    return f"array_except({split_words(line)}, array(''))"
 
 
 def _sketch_lines(texts: DataFrame, similarity: Fraction) -> tuple[DataFrame, int]:
@@ -91,49 +82,37 @@ def _sketch_lines(texts: DataFrame, similarity: Fraction) -> tuple[DataFrame, in
     lines = texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)")
     lines = lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
     lines = derive(lines, digest="xxhash64(line)", second_digest="xxhash64(1, line)")
+    lines = derive(lines, hashes=hash_words(split_words("line"))).drop("line")
+    # Splitting is the costliest step, so the words are stored for the three passes over them.
+    with scratch_folder(texts.sparkSession) as folder:
+        lines.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/words")
+        return _sketch_words(texts.sparkSession.read.schema(lines.schema).parquet(f"{folder}/words"), similarity)
+
+
+def _sketch_words(lines: DataFrame, similarity: Fraction) -> tuple[DataFrame, int]:
     contents = lines.groupBy("digest", "second_digest")
-    contents = contents.agg(*named(first="min(struct(doc, line_no))", group_size="count(1)"))
+    first = f"struct(min_by(doc, {_ROUGH_ORDER}) AS doc, min_by(line_no, {_ROUGH_ORDER}) AS line_no)"
+    contents = contents.agg(*named(first=first, group_size="count(1)"))
     repeated, figures = checkpoint_measuring(contents.where("group_size > 1"), size="64 * count(1)")
 
     def with_first_copy(rows: DataFrame) -> DataFrame:
         return join_groups(rows, repeated, ["digest", "second_digest"], "doc, line_no", figures["size"], "left")
 
-    is_copy, text = "coalesce(first < struct(doc, line_no), false)", "lower(line)"
-    # Copies are spared the work on their words, unless finding them would take a shuffle of all texts.
-    if marks_first := can_broadcast(texts.sparkSession, figures["size"]):
-        lines, text = with_first_copy(lines), f"if({is_copy}, '', {text})"
-    sketches = with_fields(lines, sketch(F.expr(text), texts, similarity)).drop("line")
+    is_copy, hashes = "coalesce(first < struct(doc, line_no), false)", "hashes"
+    to_rank = rank_counters(lines)
+    # Copies are spared the work on their words, unless finding them would take a shuffle of all words.
+    if marks_first := can_broadcast(lines.sparkSession, figures["size"]):
+        lines, hashes = with_first_copy(lines), f"if({is_copy}, array(), {hashes})"
+    sketches = with_sketch(lines, hashes, to_rank, similarity).drop("hashes")
     sketches = sketches if marks_first else with_first_copy(sketches)
     sketches, stored = save_measuring(
         sketches.select(*_LINE, *named(is_copy=is_copy), *SKETCH),
-        output_folder(texts.sparkSession, None, "line-sketches"),
+        output_folder(lines.sparkSession, None, "line-sketches"),
         postings="coalesce(sum(size(prefix)), 0)",
     )
     return sketches, stored["postings"]
 
 
-def _postings(sketches: DataFrame, similarity: Fraction) -> DataFrame:
-    """A row for each prefix `token`, with its `reach`: the longest line that the tokens from there on can match."""
-    part, whole = similarity.numerator, similarity.denominator
-    exploded = sketches.selectExpr("*", "posexplode(prefix) AS (position, token)")
-    reach = f"int(least({whole + part}L * (size - position) div {part} - size, {_LONGEST_REACH}))"
-    return derive(exploded, reach=reach).drop("prefix", "is_copy")
-
-
-def _bitmaps_agree(similarity: Fraction) -> str:
-    """SQL for the bitmap filter on the lines `a` and `b`. They differ in at least as many tokens as it shows bits."""
-    part, whole = similarity.numerator, similarity.denominator
-    # Word 0 stands in for the parts that either line lacks.
-    parts = [f"if(least(a.size, b.size) > {fewest}, a.{name} ^ b.{name}, 0L)" for name, fewest in BITMAP.items()]
-    differing = " + ".join(f"bit_count({bits})" for bits in [" ^ ".join(parts), *parts[1:]])
-    return f"{whole + part}L * ({differing}) <= {whole - part}L * (a.size + b.size)"
-
-
-def _may_match(similarity: Fraction) -> str:
-    """SQL for what holds at the first token that two similar lines share. Reach is length and positional filter."""
-    return f"b.size <= a.reach AND a.size <= b.reach AND {_bitmaps_agree(similarity)}"
-
-
 def _are_similar(one: str, other: str, similarity: Fraction) -> str:
     """SQL for the exact test on two arrays of distinct words."""
     part, whole, sizes = similarity.numerator, similarity.denominator, f"(size({one}) + size({other}))"
@@ -146,13 +125,13 @@ def _crowded_tokens(sketches: DataFrame, similarity: Fraction, slice_rows: int)
     Each probed line is compared with one other of its token, at random. Two successes mean that a line
     has about twice `_PROBED_ONE_IN` matches there.
     """
-    probed = _postings(sketches.where(_IS_PROBED), similarity)
+    probed = postings_of(sketches.where(_IS_PROBED), similarity)
     line = f"struct(size, reach, {', '.join(BITMAP)}) AS a"
     paired = derive(
         probed.selectExpr("token", line, "hash(digest, token) AS draw", "spark_partition_id() div 256 AS source"),
         b="lag(a) OVER (PARTITION BY token, source ORDER BY draw)",
     )
-    counts = paired.groupBy("token").agg(*named(probed="count(1)", is_dense=f"count_if({_may_match(similarity)}) > 1"))
+    counts = paired.groupBy("token").agg(*named(probed="count(1)", is_dense=f"count_if({may_match(similarity)}) > 1"))
     return derive(counts, slices=f"ceil(probed * {_PROBED_ONE_IN} / {slice_rows})").where("is_dense OR slices > 1")
 
 
@@ -170,7 +149,7 @@ def _followers(sketches: DataFrame, dense_tokens: DataFrame, texts: DataFrame, s
     ranked = derive(members, rank="row_number() OVER (PARTITION BY token ORDER BY doc, line_no)")
     leaders = derive(ranked.where(f"rank <= {_LEADERS}"), slice="explode(sequence(0, slices - 1))")
     matches = f"""a.token = b.token AND a.slice = b.slice AND (b.doc < a.doc OR b.doc = a.doc AND b.line_no < a.line_no)
-        AND {_bitmaps_agree(similarity)} AND {_are_similar("a.words", "b.words", similarity)}"""
+        AND {bitmaps_agree(similarity)} AND {_are_similar("a.words", "b.words", similarity)}"""
     dealt = derive(members, slice="pmod(digest, slices)").alias("a")
     return dealt.join(leaders.alias("b").hint("merge"), F.expr(matches), "left_semi").select(*_LINE)
 
@@ -187,14 +166,15 @@ def _prefix_pairs(
     sketches: DataFrame, postings: int, settled: DataFrame, hot: DataFrame, similarity: Fraction, slice_rows: int
 ) -> DataFrame:
     """The places of all lines that may match. Unsettled lines probe an index of all, in tiles for `hot` tokens."""
-    flags = lookup_table(settled.selectExpr("digest", "true AS is_settled").distinct())
-    lines = derive(sketches.join(flags, "digest", "left"), is_settled="is_settled IS NOT NULL")
+    flags = lookup_table(settled.selectExpr(*_LINE, "true AS is_settled").distinct())
+    lines = derive(sketches.join(flags, _LINE, "left"), is_settled="is_settled IS NOT NULL")
     probes = lines.where(f"{_IS_PROBED} AND NOT is_settled").selectExpr("explode(prefix) AS token")
     probes = probes.join(lookup_table(hot.select("token")), "token", "left_semi").groupBy("token").count()
     across = f"coalesce(count, 0) * {_PROBED_ONE_IN} div {slice_rows} + 1"
     hot = hot.join(probes, "token", "left").select("token", *named(across=across, down="slices"))
     hot, figures = checkpoint_measuring(hot, tiles="coalesce(sum(across * down), 0)")
-    return join_prefixes(lines, postings + 2 * slice_rows * figures["tiles"], hot, similarity)
+    tiles = figures["tiles"]
+    return join_prefixes(lines, postings + 2 * slice_rows * tiles, hot if tiles else None, similarity)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:

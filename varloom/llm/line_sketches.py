@@ -4,125 +4,69 @@ Word frequencies are kept in a fixed number of hashed counters. Words that share
 than they are, which costs no match: any order is correct if all lines use it.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from varloom.execution import fan_out
-from varloom.functions.vectorized import flat_bytes
-from varloom.llm.texts import binary_slices, chunks, hash_columns, struct_of
+from varloom.execution import checkpoint
+from varloom.functions import named
 
 # A line has each 64-bit word of its bitmap if it has more tokens than this. Each token flips one bit of
 # the first word, and the same bit of at most one other.
 BITMAP = {"bits0": 0, "bits1": 64, "bits2": 144, "bits3": 224}
-SKETCH = {"size": "int", "prefix": "array<int>", **dict.fromkeys(BITMAP, "long")}
-
-# The counters take 8 MB, and the table of their ranks 4 MB, whatever the size of the corpus.
-_COUNTER_BITS = 20
-_PIECES = 256
-_PIECE_SCHEMA = "piece long, counts binary"
-# The arrays of so much text stay in the processor's cache.
-_CHUNK_BYTES = 512 * 1024
-_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
-
-
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of all the bytes of each word between ASCII white space, and each text's number of words."""
-    data, bounds = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
-    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
-    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
-    # With the space as zero, a word that is padded to 16 bytes still tells its length.
-    padded, lengths = np.append(data ^ ord(" "), np.zeros(16, np.uint8)), ends - starts
-    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-    hashes = hash_columns(*(eights[starts + at] & _FIRST_BYTES.take(lengths - at, mode="clip") for at in (0, 8)))
-    long = np.flatnonzero(lengths > 16)
-    hashes[long] = [xxhash.xxh64_intdigest(data[start:end]) for start, end in zip(starts[long], ends[long])]
-    return hashes, np.diff(np.searchsorted(starts, bounds))
-
-
-def rank_counters(texts: DataFrame) -> np.ndarray:
-    """Each counter's rank, from 0 for the rarest, over all words of all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _COUNTER_BITS, np.int64)
-        for batch in batches:
-            for rows in chunks(batch["text"], _CHUNK_BYTES):
-                hashes, _ = hash_words(pc.ascii_lower(batch["text"][rows]))
-                np.add.at(counts, (hashes >> (64 - _COUNTER_BITS)).view(np.int64), 1)
-        yield _in_pieces(counts)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _in_pieces(_total(batches))
-
-    pieces = texts.select("text").mapInArrow(count, _PIECE_SCHEMA)
-    counts = _total(fan_out(pieces, "piece").mapInArrow(add_up, _PIECE_SCHEMA).toArrow().to_batches())
-    ranks = np.empty(len(counts), np.uint32)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    return ranks
-
-
-def _in_pieces(counts: np.ndarray) -> pa.RecordBatch:
-    pieces = counts.reshape(_PIECES, -1)
-    used = np.flatnonzero(pieces.any(axis=1))
-    packed = binary_slices(pieces[used].ravel(), np.arange(len(used) + 1) * pieces.shape[1])
-    return pa.record_batch({"piece": used, "counts": packed.cast(pa.binary())})
-
-
-def _total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    pieces = np.zeros(1 << _COUNTER_BITS, np.int64).reshape(_PIECES, -1)
-    for batch in batches:
-        for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
-            pieces[piece] += np.frombuffer(counts.as_buffer(), np.int64)
-    return pieces.ravel()
-
-
-def sketch(line: Column, texts: DataFrame, similarity: Fraction) -> Column:
-    """The `SKETCH` of a lower-cased line, by the word frequencies of `texts`. Neither may be null."""
-    ranks = texts.sparkSession.sparkContext.broadcast(rank_counters(texts))
-
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lines in batches:
-            for rows in chunks(lines, _CHUNK_BYTES):
-                yield sketch_lines(lines[rows], ranks.value, similarity)
-
-    return F.arrow_udf(compute, ", ".join(f"{name} {kind}" for name, kind in SKETCH.items()))(line)
-
-
-def sketch_lines(lines: pa.Array, ranks: np.ndarray, similarity: Fraction) -> pa.StructArray:
-    """Each line's `SKETCH`. Two lines of that similarity share a token of their prefixes."""
-    owners, tokens = _rarest_first(lines, ranks)
-    bounds, (part, whole) = np.searchsorted(owners, np.arange(len(lines) + 1)), similarity.as_integer_ratio()
-    sizes = np.diff(bounds)
-    lengths = np.minimum(sizes * (whole - part) // whole + 1, sizes)
-    offsets = np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
-    prefixes = tokens[np.repeat(bounds[:-1] - offsets[:-1], lengths) + np.arange(offsets[-1])].astype(np.int32)
-    bits = np.zeros((len(lines), len(BITMAP)), np.int64)
-    np.bitwise_xor.at(bits.ravel(), owners * len(BITMAP) + (tokens >> 6 & len(BITMAP) - 1), 1 << (tokens & 63))
-    bits[:, 0] = np.bitwise_xor.reduce(bits, axis=1)
-    bitmap = {name: word * (sizes > fewest) for word, (name, fewest) in zip(bits.T, BITMAP.items())}
-    return struct_of(size=sizes.astype(np.int32), prefix=pa.ListArray.from_arrays(offsets, prefixes), **bitmap)
-
-
-def _rarest_first(lines: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The line and the token of each line's distinct words, sorted.
-
-    One 64-bit key holds the line's number, the rank of the word's counter and as much more of its hash as
-    fits, so words of a line are told apart by about 50 bits. A token is the first 32 of those. Words with
-    equal tokens stay separate entries, and can only add candidates.
+SKETCH = ["size", "prefix", *BITMAP]
+
+# The table of the counters' ranks takes 1 MB, whatever the size of the corpus.
+_COUNTER_BITS = 18
+_COUNTER = f"shiftrightunsigned(h, {64 - _COUNTER_BITS})"
+
+
+def split_words(line: str) -> str:
+    """SQL for a line's lower-cased words, with an empty one between adjacent spaces. This avoids the regex engine."""
+    spaced, others = line, [f"chr({code})" for code in b"\t\n\v\f\r"]
+    for other in others:
+        spaced = f"replace({spaced}, {other}, ' ')"
+    has_other = " OR ".join(f"contains({line}, {other})" for other in others)
+    return f"split(lower(if({has_other}, {spaced}, {line})), ' ')"
+
+
+def hash_words(words: str) -> str:
+    """SQL for a 64-bit hash of each of the distinct `words` but the empty one, in order of first appearance."""
+    return f"array_except(transform({words}, word -> xxhash64(word)), array(xxhash64('')))"
+
+
+def rank_counters(lines: DataFrame) -> Column:
+    """For each counter, the bits to flip in the upper half of a hash so that it sorts by the counter's rank.
+
+    All `hashes` of all lines are counted, and the rarest come first.
+    """
+    words, last = lines.selectExpr("explode(hashes) AS h"), (1 << _COUNTER_BITS) - 1
+    counters = words.select(*named(counter=_COUNTER)).union(lines.sparkSession.range(last + 1))
+    by_rank = f"sort_array(collect_list(shiftleft(count, {_COUNTER_BITS}) | counter))"
+    by_counter = f"transform({by_rank}, (entry, rank) -> shiftleft(entry & {last}, {_COUNTER_BITS}) | rank)"
+    # Flipping the sign bit too makes rank 0 the least of the signed tokens.
+    flips = f"shiftleft(int(entry & {last}) ^ counter, {32 - _COUNTER_BITS}) ^ shiftleft(1, 31)"
+    table = f"transform(sort_array({by_counter}), (entry, counter) -> {flips}) AS flips"
+    return checkpoint(counters.groupBy("counter").count().selectExpr(table)).scalar()
+
+
+def with_sketch(lines: DataFrame, hashes: str, to_rank: Column, similarity: Fraction) -> DataFrame:
+    """Add the `SKETCH` of the words with these `hashes`. Two lines of that similarity share a token of their prefixes.
+
+    A token has 32 bits: the rank of a word's counter, by `rank_counters`, and as much more of its hash as fits.
+    Words with equal tokens stay separate entries, and can only add candidates.
     """
-    (hashes, counts), spare_bits, line_bits = hash_words(lines), 64 - _COUNTER_BITS, len(lines).bit_length()
-    keys = ranks.take((hashes >> spare_bits).view(np.int64)).astype(np.uint64) << spare_bits
-    keys |= hashes & 2**spare_bits - 1
-    keys >>= line_bits
-    keys |= np.repeat(np.arange(len(lines), dtype=np.uint64) << 64 - line_bits, counts)
-    keys.sort()
-    is_new = np.ones(len(keys), bool)
-    is_new[1:] = keys[1:] != keys[:-1]
-    entries = (keys.compress(is_new) >> 32 - line_bits).view(np.int64)
-    return entries >> 32, entries & 0xFFFFFFFF
+    part, whole = similarity.as_integer_ratio()
+    # Spark sorts an array without boxing only if its type rules out nulls.
+    tokens = f"sort_array(transform({hashes}, h -> coalesce(int(shiftright(h, 32)) ^ to_rank[{_COUNTER}], 0)))"
+    ranked = lines.withColumn("to_rank", to_rank).select(*lines.columns, *named(tokens=tokens))
+    prefix = f"slice(tokens, 1, int(size(tokens) * {whole - part}L div {whole} + 1))"
+    bitmap = {name: _bitmap_word(word, fewest) for word, (name, fewest) in enumerate(BITMAP.items())}
+    return ranked.select(*lines.columns, *named(size="size(tokens)", prefix=prefix, **bitmap))
+
+
+def _bitmap_word(word: int, fewest: int) -> str:
+    flipped = "bits ^ shiftleft(1L, t)"
+    if word:
+        flipped = f"if(t & {64 * (len(BITMAP) - 1)} = {64 * word}, {flipped}, bits)"
+    return f"if(size(tokens) > {fewest}, aggregate(tokens, 0L, (bits, t) -> {flipped}), 0L)"

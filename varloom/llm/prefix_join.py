@@ -1,164 +1,116 @@
 """The self-join of prefix postings under the length, positional and bitmap filters.
 
-Postings are packed into blocks by a hash of their token, and Spark shuffles the blocks. Within a token
-they are sorted by line size, so that the partners which the smaller line's length and position allow
-are one range, and no other pair of the token is ever formed.
+Postings are joined on their token and a band of line sizes. Each asks for partners in its own band, and
+answers in the bands that its length and position allow, so lines of very different sizes never meet.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from varloom.functions import named
-from varloom.llm.line_sketches import BITMAP, SKETCH
-from varloom.llm.texts import hash_columns, struct_of
+from varloom.execution import lookup_table
+from varloom.functions import derive, named
+from varloom.llm.line_sketches import BITMAP
 
 # A posting's `role`: it looks for an earlier match, it serves as one, or both.
 PROBING, BOTH, INDEXED = range(3)
-POSTING = np.dtype(
-    [
-        *((name, np.int32) for name in ("token", "size", "reach", "line_no")),
-        *((name, np.int64) for name in ("doc", *BITMAP)),
-        ("role", np.int8),
-    ]
-)
-
-_POSTINGS_PER_BUCKET = 400_000
-_PACKED_AT_ONCE = 250_000
-_PAIRS_AT_ONCE = 50_000
-# Hot tokens are told by their last bits, so that their table has 8 MB however many they are.
-_SLOTS = 1 << 20
-_PLACE = "struct<doc: long, line_no: int>"
-
-
-def join_prefixes(lines: DataFrame, postings: int, hot_tokens: DataFrame, similarity: Fraction) -> DataFrame:
+
+# A task sorts its postings twice, once for each side of the join.
+_POSTINGS_PER_TASK = 200_000
+_LONGEST_REACH = 2**31 - 1
+_ASKS, _ANSWERS = 1, 2
+
+
+def join_prefixes(lines: DataFrame, count: int, hot_tokens: DataFrame | None, similarity: Fraction) -> DataFrame:
     """The `earlier` and `later` places (doc, line_no) of the lines that may match, unless the later `is_settled`.
 
-    `lines` have a place and a sketch, and make about so many `postings`. Each of the `hot_tokens` has its
+    `lines` have a place and a sketch, and make about `count` postings. Each of the `hot_tokens` has its
     probes dealt into `across` slices and its index into `down`, and each two slices meet in a tile of their own.
     """
-    context = lines.sparkSession.sparkContext
-    buckets = max(postings // _POSTINGS_PER_BUCKET + 1, context.defaultParallelism)
-    slices = context.broadcast(_slices_by_slot(hot_tokens))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealt = (part for batch in batches for part in _in_tiles(_postings(batch, similarity), slices.value))
-        return (_blocks(part, buckets) for part in _gathered(dealt))
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (np.frombuffer(block.as_buffer(), np.uint8) for batch in batches for block in batch["block"])
-        packed = b"".join(block.reshape(POSTING.itemsize, -1).T.copy() for block in blocks)
-        return candidate_pairs(np.frombuffer(packed, POSTING), similarity)
-
-    blocks = lines.select("doc", "line_no", "is_settled", *SKETCH).mapInArrow(pack, "bucket int, block binary")
-    return blocks.repartitionById(buckets, "bucket").mapInArrow(join, f"earlier {_PLACE}, later {_PLACE}")
-
-
-def _slices_by_slot(hot_tokens: DataFrame) -> np.ndarray:
-    by_slot = hot_tokens.groupBy(*named(slot=f"pmod(token, {_SLOTS})")).max("across", "down")
-    slots, across, down = (column.to_numpy() for column in by_slot.toArrow().columns)
-    slices = np.zeros((2, _SLOTS), np.int32)
-    slices[:, slots] = across, down
-    return slices
-
-
-def _postings(lines: pa.RecordBatch, similarity: Fraction) -> np.ndarray:
-    """A posting for each prefix token, with its `reach`: the longest line that the tokens from there on can match."""
-    own, lengths = np.zeros(len(lines), POSTING), lines["prefix"].value_lengths().to_numpy()
-    for name in ("doc", "line_no", "size", *BITMAP):
-        own[name] = lines[name].to_numpy()
-    own["role"] = np.where(lines["is_settled"], INDEXED, BOTH)
-    postings, (part, whole) = np.repeat(own, lengths), similarity.as_integer_ratio()
-    remaining = np.repeat(own["size"] + np.cumsum(lengths) - lengths, lengths) - np.arange(len(postings))
-    postings["reach"] = np.minimum((whole + part) * remaining // part - postings["size"], np.iinfo(np.int32).max)
-    postings["token"] = lines["prefix"].flatten().to_numpy()
-    return postings
-
-
-def _in_tiles(postings: np.ndarray, slices: np.ndarray) -> Iterator[np.ndarray]:
-    """The postings, with those of a hot token repeated along their row and column of tiles, one tile at a time."""
-    slots = postings["token"] & _SLOTS - 1
-    is_hot = slices[0].take(slots) > 0
-    yield postings.compress(~is_hot)
-    hot, (across, down) = postings.compress(is_hot), slices[:, slots[is_hot]].astype(np.uint64)
-    draws = hash_columns(hot["doc"].view(np.uint64), hot["line_no"].view(np.uint32))
-
-    def in_tile(role: int, is_wanted: np.ndarray, row: np.ndarray | int, column: np.ndarray | int) -> np.ndarray:
-        copies, tokens = hot.compress(is_wanted), hash_columns(hot["token"].view(np.uint32), row, column)
-        copies["role"], copies["token"] = role, tokens[is_wanted].astype(np.int32)
-        return copies
-
-    for row in range(across.max(initial=0)):
-        yield in_tile(INDEXED, row < across, row, draws % down)
-    for column in range(down.max(initial=0)):
-        yield in_tile(PROBING, (column < down) & (hot["role"] == BOTH), draws % across, column)
-
-
-def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held = bytearray()
-    for part in parts:
-        held += part.tobytes()
-        if len(held) >= _PACKED_AT_ONCE * POSTING.itemsize:
-            yield np.frombuffer(held, POSTING)
-            held = bytearray()
-    if held:
-        yield np.frombuffer(held, POSTING)
-
-
-def _blocks(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A block has the first bytes of all its postings, then the second, and so on, which compresses far better."""
-    homes = (hash_columns(postings["token"].view(np.uint32)) % buckets).view(np.int64)
-    entries = np.sort(homes << 32 | np.arange(len(homes)))
-    firsts, rows = np.flatnonzero(np.diff(entries >> 32, prepend=-1)), postings.view(np.uint8).reshape(len(homes), -1)
-    blocks = [rows.take(own, axis=0).T.copy().tobytes() for own in np.split(entries & 0xFFFFFFFF, firsts[1:])]
-    return pa.record_batch({"bucket": (entries[firsts] >> 32).astype(np.int32), "block": pa.array(blocks, pa.binary())})
-
-
-def candidate_pairs(postings: np.ndarray, similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    postings = postings_of(derive(lines, role=f"if(is_settled, {INDEXED}, {BOTH})"), similarity)
+    return candidate_pairs(postings if hot_tokens is None else _in_tiles(postings, hot_tokens), similarity, count)
+
+
+def postings_of(lines: DataFrame, similarity: Fraction) -> DataFrame:
+    """A row for each prefix `token`, with its `reach`: the longest line that the tokens from there on can match."""
+    part, whole = similarity.as_integer_ratio()
+    exploded = lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
+    reach = f"int(least({whole + part}L * (size - position) div {part} - size, {_LONGEST_REACH}))"
+    return derive(exploded, reach=reach).drop("prefix")
+
+
+def bitmaps_agree(similarity: Fraction) -> str:
+    """SQL for the bitmap filter on the lines `a` and `b`. They differ in at least as many tokens as it shows bits."""
+    part, whole = similarity.as_integer_ratio()
+    # Word 0 stands in for the parts that either line lacks, and alone rules out most pairs.
+    parts = [f"if(least(a.size, b.size) > {fewest}, a.{name} ^ b.{name}, 0L)" for name, fewest in BITMAP.items()]
+    differing = " + ".join(f"bit_count({bits})" for bits in [" ^ ".join(parts), *parts[1:]])
+    allowed = f"{whole - part}L * (a.size + b.size)"
+    return " AND ".join(f"{whole + part}L * ({n}) <= {allowed}" for n in ("bit_count(a.bits0 ^ b.bits0)", differing))
+
+
+def may_match(similarity: Fraction) -> str:
+    """SQL for what holds at the first token that two similar lines share. Reach is length and positional filter."""
+    return f"b.size <= a.reach AND a.size <= b.reach AND {bitmaps_agree(similarity)}"
+
+
+def _in_tiles(postings: DataFrame, hot_tokens: DataFrame) -> DataFrame:
+    """The postings, with those of a hot token repeated along their row and column of tiles. A tile is a new token."""
+    draw = "xxhash64(doc, line_no)"
+    return derive(
+        postings.join(lookup_table(hot_tokens), "token", "left"),
+        step=f"explode(sequence(0L, coalesce(across + if(role = {BOTH}, down, 0) - 1, 0)))",
+        tile_row=f"if(step < across, step, pmod({draw}, across))",
+        tile_column=f"if(step < across, pmod({draw}, down), step - across)",
+        role=f"CASE WHEN across IS NULL THEN role WHEN step < across THEN {INDEXED} ELSE {PROBING} END",
+        token="xxhash64(token, tile_row, tile_column)",
+    ).select(*postings.columns)
+
+
+def candidate_pairs(postings: DataFrame, similarity: Fraction, count: int = 0) -> DataFrame:
     """The pairs that share a token and pass the filters, in which the later line probes and the earlier is indexed."""
-    postings = postings.take(np.argsort(postings["token"].astype(np.int64) << 32 | postings["size"]))
-    (part, whole), sizes = similarity.as_integer_ratio(), postings["size"].astype(np.int64)
-    bits = postings["bits0"].astype(np.uint64)
-    for a, b in _within_reach(postings):
-        allowed = (sizes[a] + sizes[b]) * (whole - part) // (whole + part)
-        # The bitmap's first word alone rules out most pairs.
-        near = np.flatnonzero(np.bitwise_count(bits[a] ^ bits[b]) <= allowed)
-        smaller, larger = postings.take(a[near]), postings.take(b[near])
-        may_match = (smaller["size"] <= larger["reach"]) & (_fewest_differences(smaller, larger) <= allowed[near])
-        if may_match.any():
-            yield _in_order(smaller.compress(may_match), larger.compress(may_match))
-
-
-def _within_reach(postings: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each sorted posting with those after it, of its token, that it can reach. Two of one single role do not meet."""
-    tokens, roles = postings["token"].astype(np.int64) << 32, postings["role"].copy()
-    ends = np.searchsorted(tokens | postings["size"], tokens | postings["reach"], side="right")
-    for role in np.flatnonzero(np.bincount(roles)):
-        is_partner = (roles != role) | (role == BOTH)
-        partners, before = np.flatnonzero(is_partner), np.cumulative_sum(is_partner, include_initial=True)
-        counts = before[ends] - before[1:]
-        asking = np.flatnonzero((roles == role) & (counts > 0))
-        cuts = np.flatnonzero(np.diff(np.cumsum(counts[asking]) // _PAIRS_AT_ONCE)) + 1
-        for block in np.split(asking, cuts):
-            own = counts[block]
-            shifts = np.repeat(before[ends[block]] - np.cumsum(own), own)
-            yield np.repeat(block, own), partners[shifts + np.arange(len(shifts))]
-
-
-def _fewest_differences(smaller: np.ndarray, larger: np.ndarray) -> np.ndarray:
-    """In how many tokens the bitmaps show two lines to differ. Word 0 stands in for the parts that either lacks."""
-    parts = np.array([(smaller[name] ^ larger[name]) * (smaller["size"] > fewest) for name, fewest in BITMAP.items()])
-    parts[0] = np.bitwise_xor.reduce(parts)
-    return np.bitwise_count(parts.view(np.uint64)).sum(axis=0, dtype=np.int64)
-
-
-def _in_order(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    earlier, later = np.concatenate([one, other]), np.concatenate([other, one])
-    precedes = earlier["doc"] < later["doc"]
-    precedes |= (earlier["doc"] == later["doc"]) & (earlier["line_no"] < later["line_no"])
-    kept = precedes & (earlier["role"] != PROBING) & (later["role"] != INDEXED)
-    places = [struct_of(doc=side["doc"][kept], line_no=side["line_no"][kept]) for side in (earlier, later)]
-    return pa.record_batch(places, ["earlier", "later"])
+    tasks = max(count // _POSTINGS_PER_TASK + 1, postings.sparkSession.sparkContext.defaultParallelism)
+    cells = _in_cells(postings, similarity).repartition(tasks, "cell")
+
+    def side(part: int) -> DataFrame:
+        # A nondeterministic filter is not moved ahead of the shuffle, so one shuffle serves both sides.
+        own = cells.where(f"tag & {part} != 0 OR spark_partition_id() < 0")
+        sizes = {"size": "shiftright(extent, 32)", "reach": f"extent & {_LONGEST_REACH}"}
+        return derive(own, **sizes, line_no="int(shiftright(tag, 4))", role="shiftright(tag, 2) & 3")
+
+    def serves(one: str, other: str) -> str:
+        precedes = f"{one}.doc < {other}.doc OR {one}.doc = {other}.doc AND {one}.line_no < {other}.line_no"
+        return f"({precedes}) AND {one}.role != {PROBING} AND {other}.role != {INDEXED}"
+
+    is_once = f"b.role = {INDEXED} OR (b.size, b.doc, b.line_no) < (a.size, a.doc, a.line_no)"
+    # As one CASE, the filters are tried in this order.
+    is_wanted = f"CASE WHEN {may_match(similarity)} THEN ({is_once}) AND ({serves('a', 'b')} OR {serves('b', 'a')}) END"
+    pairs = side(_ASKS).alias("a").join(side(_ANSWERS).alias("b").hint("merge"), "cell").where(is_wanted)
+    places = "struct(a.doc, a.line_no), struct(b.doc, b.line_no)"
+    return pairs.select(*named(earlier=f"least({places})", later=f"greatest({places})"))
+
+
+def _in_cells(postings: DataFrame, similarity: Fraction) -> DataFrame:
+    """A narrow row for each `cell`, a token and a band of sizes, in which a posting asks or answers.
+
+    Two postings that both ask meet in the band of the larger, so these need answer no smaller line.
+    """
+    part, whole = similarity.as_integer_ratio()
+
+    def band(size: str) -> str:
+        return f"int(log({max(1.5, (whole / part) ** 2)}D, greatest({size}, 1)))"
+
+    spread = derive(
+        postings,
+        home=band("size"),
+        lowest=f"if(role = {INDEXED}, home - 1, home)",
+        highest=f"if(role != {INDEXED} AND reach < size, -1, {band('reach')})",
+        band="explode(sequence(lowest, greatest(highest, home)))",
+        sides=f"if(role != {INDEXED} AND band = home, {_ASKS}, 0) + if(band <= highest, {_ANSWERS}, 0)",
+    )
+    packed = named(
+        cell="xxhash64(token, band)",
+        extent="shiftleft(bigint(size), 32) | reach",
+        tag="shiftleft(bigint(line_no), 4) | shiftleft(role, 2) | sides",
+    )
+    return spread.where("sides > 0").select(*packed, "doc", *BITMAP)
